@@ -1,0 +1,47 @@
+"""Finding container numbers in a declaration's text, and checking them."""
+
+from string import ascii_uppercase, digits
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quaytally.functions.text import strip
+
+# On the printed form: the caption of the goods box, and the label in front of a number.
+FORM_CAPTION = "- Container No(s) -"
+CONTAINER_LABEL = "Container No"
+# What clerks enter while the container is still to be assigned.
+PLACEHOLDER_CONTAINER = "TBAU0000000"
+
+_NUMBER = "[A-Z]{4}[0-9]{7}"
+# ISO 6346 values: digits count as themselves, letters from 10 upwards without multiples of 11.
+_SYMBOLS = digits + ascii_uppercase
+_SYMBOL_VALUES = [*range(10), *(value for value in range(10, 39) if value % 11)]
+
+
+def declared_container(page_text: Column) -> Column:
+    """The last word of the first labelled line, unvalidated, or null without such a line."""
+    without_caption = F.replace(page_text, F.lit(FORM_CAPTION))
+    rest_of_line = F.regexp_substr(without_caption, F.lit(rf"\Q{CONTAINER_LABEL}\E[^\n]*"))
+    return strip(F.substring_index(rest_of_line, " ", -1))
+
+
+def listed_containers(page_text: Column) -> Column:
+    """Every distinct well-formed number anywhere in the text, in ascending order."""
+    free_standing = F.lit(f"(?<![A-Za-z0-9]){_NUMBER}(?![A-Za-z0-9])")
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(page_text, free_standing, 0)))
+
+
+def is_well_formed(number: Column) -> Column:
+    """Whether the whole value is four capital letters and seven digits."""
+    return number.rlike(rf"\A{_NUMBER}\z")
+
+
+def expected_check_digit(number: Column) -> Column:
+    """The ISO 6346 check digit of a well-formed number, else null."""
+    values = F.lit(_SYMBOL_VALUES)
+    weighted = [
+        F.get(values, F.instr(F.lit(_SYMBOLS), F.substring(number, place + 1, 1)) - 1) * 2**place
+        for place in range(10)
+    ]
+    return F.when(is_well_formed(number), sum(weighted) % 11 % 10).cast("bigint")

@@ -1,0 +1,22 @@
+"""Rules about the cells of a customs listing."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quaytally.functions.text import strip
+
+# The listing status of a declaration that customs has accepted.
+ACCEPTED_STATUS = "AG"
+
+# A whole number, which may be written like `+3`, `1_000` or `3.0`.
+_WHOLE_NUMBER = r"\A\p{IsWhite_Space}*+([+-]?[0-9]++(?:_[0-9]++)*+)(?:\.0+)?\p{IsWhite_Space}*+\z"
+
+
+def clean_reference(text: Column) -> Column:
+    """A reference number without its hyphens and outer white space."""
+    return strip(F.replace(text, F.lit("-")))
+
+
+def parse_container_count(text: Column) -> Column:
+    """A container count, or null unless it is a 64-bit whole number. Its range is not checked."""
+    return F.replace(F.regexp_extract(text, _WHOLE_NUMBER, 1), F.lit("_")).try_cast("bigint")

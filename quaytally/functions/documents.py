@@ -1,0 +1,62 @@
+"""Rules about a declaration's detail page."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quaytally.functions.rules import is_true
+
+# The portal's wording: its error page, its container types and the unit of a shared container.
+SERVER_ERROR_TEXT = "The page cannot be displayed because an internal server error has occurred."
+FULL_CONTAINER = "FCL"
+SHARED_CONTAINER = "LCL"
+PACKAGE_LABEL = " PK - PACKAGE"
+
+RELEASED = "Released"
+APPROVED = "Approved"
+
+
+@dataclass(frozen=True)
+class ReleaseRule:
+    """Which cells of the customs progress table mean what."""
+
+    released_cells: tuple[str, ...] = ("Released", "Transferred")
+    approved_cells: tuple[str, ...] = ("Approved", "Auto-Inspected")
+    # The statuses at which a full container no longer has to be traced to a terminal.
+    settled_statuses: tuple[str, ...] = (RELEASED,)
+
+
+STANDARD_RULE = ReleaseRule()
+# Only an explicit approval counts, and it settles the shipment.
+STRICT_RULE = ReleaseRule(approved_cells=("Approved",), settled_statuses=(RELEASED, APPROVED))
+
+
+def is_error_page(html: Column) -> Column:
+    """Whether the portal answered with its server error page."""
+    return is_true(html.contains(SERVER_ERROR_TEXT))
+
+
+def release_status(cells: Column, rule: ReleaseRule = STANDARD_RULE) -> Column:
+    """`Released`, `Approved` or null. Only whole cells count, so `Not Released` means nothing."""
+    released = F.arrays_overlap(cells, F.lit(list(rule.released_cells)))
+    approved = F.arrays_overlap(cells, F.lit(list(rule.approved_cells)))
+    return F.when(released, RELEASED).when(approved, APPROVED)
+
+
+def lenient_status(status: Column) -> Column:
+    """The release status for readers who take every unreleased document as approved."""
+    return F.coalesce(status, F.lit(APPROVED))
+
+
+def needs_container(
+    container_type: Column, status: Column, rule: ReleaseRule = STANDARD_RULE
+) -> Column:
+    """Whether a shipment is a full container that still has to be traced to a terminal."""
+    return container_type.eqNullSafe(FULL_CONTAINER) & ~is_true(status.isin(*rule.settled_statuses))
+
+
+def label_quantity(quantity: Column, container_type: Column) -> Column:
+    """The quantity, with its unit if the goods travel in a shared container."""
+    labelled = F.concat(quantity, F.lit(PACKAGE_LABEL))
+    return F.when(container_type == SHARED_CONTAINER, labelled).otherwise(quantity)

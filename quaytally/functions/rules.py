@@ -1,0 +1,19 @@
+"""Turning named conditions into the reasons that are recorded beside a row."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def first_reason(**conditions: Column) -> Column:
+    """The name of the first condition that holds, or null if none does."""
+    return F.coalesce(*(F.when(holds, name) for name, holds in conditions.items()))
+
+
+def all_reasons(**conditions: Column) -> Column:
+    """The names of all conditions that hold, as an array."""
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+
+
+def is_true(condition: Column) -> Column:
+    """The condition with unknown counted as false."""
+    return F.coalesce(condition, F.lit(False))

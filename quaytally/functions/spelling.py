@@ -1,0 +1,58 @@
+"""Typing errors: plain forms, and join keys under which near spellings meet."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quaytally.functions.rules import first_reason
+from quaytally.functions.text import ascii_lower, ascii_upper
+
+_MAX_MASKS = 16
+
+
+def plain_number(text: Column) -> Column:
+    """A container number reduced to its ASCII letters and digits, in upper case."""
+    return ascii_upper(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
+
+
+def plain_name(text: Column) -> Column:
+    """A name without ASCII case, spacing or punctuation. Other scripts stay as they are."""
+    return ascii_lower(F.regexp_replace(text, r"[\p{ASCII}&&[^A-Za-z0-9]]+", ""))
+
+
+def without_character(text: Column, position: Column) -> Column:
+    """The text without its character at a position counted from 1; position 0 leaves it whole."""
+    return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
+
+
+def masked_keys(text: Column, length: Column) -> Column:
+    """Keys that `text` shares with every text of `length` characters that is one edit away.
+
+    Each key hides a short stretch and hashes what lies before and after it. Stretches overlap by
+    one character, so one of them covers any edit, a swap included. Long texts get longer stretches
+    rather than more keys. Sharing a key is necessary but not sufficient: confirm with `edit_kind`.
+    """
+    step = F.ceil(length / _MAX_MASKS).cast("int")
+    return F.transform(
+        F.sequence(F.lit(0), F.greatest(length - 2, F.lit(0)), step),
+        lambda kept: F.xxhash64(
+            length, kept, F.left(text, kept), F.right(text, length - kept - step - 1)
+        ),
+    )
+
+
+def edit_kind(source: Column, target: Column) -> Column:
+    """The single edit that turns one plain form into another, `format` if equal, else null."""
+    distance = F.levenshtein(source, target, 2)
+    growth = F.length(target) - F.length(source)
+
+    def swap_matches(position: Column) -> Column:
+        pair = F.substring(source, position, 2)
+        return F.overlay(source, F.reverse(pair), position) == target
+
+    return first_reason(
+        format=source == target,
+        replace=(growth == 0) & (distance == 1),
+        insert=(growth == 1) & (distance == 1),
+        delete=(growth == -1) & (distance == 1),
+        swap=(distance == 2) & F.exists(F.sequence(F.lit(1), F.length(source)), swap_matches),
+    )

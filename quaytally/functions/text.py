@@ -1,0 +1,33 @@
+"""Text rules that do not depend on the machine's language."""
+
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
+def strip(text: Column) -> Column:
+    """Remove outer Unicode white space; Spark's own `trim` removes only spaces."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def ascii_upper(text: Column) -> Column:
+    """Raise a to z and leave every other character alone."""
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
+
+
+def ascii_lower(text: Column) -> Column:
+    """Lower A to Z and leave every other character alone."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def fingerprint(text: Column) -> Column:
+    """Sixteen bytes that stand in for a text of any length in shuffles."""
+    return F.unhex(F.md5(text))

@@ -1,0 +1,93 @@
+"""Reading the portals' dates, and clock arithmetic on times without a zone.
+
+`date_trunc`, `timestampdiff` and `to_timestamp` pass through the session's time zone, which moves
+times that fall into a daylight-saving gap. Nothing here does.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quaytally.functions.text import ascii_lower
+
+MINUTES_PER_DAY = 24 * 60
+
+# The listing's creation time, like `3/4/2024 1:02:03 PM`. The groups are month, day and year.
+_CREATION_TIME = (
+    r"([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\p{IsWhite_Space}+"
+    r"(?:0?[1-9]|1[0-2]):[0-5]?[0-9]:[0-5]?[0-9]\p{IsWhite_Space}+[AaPp][Mm]"
+)
+# A terminal's event time, like `05-Mar-24 14:07`. Years from 70 belong to the 1900s.
+_EVENT_TIME = r"\A[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2} [0-9]{1,2}:[0-9]{1,2}\z"
+_MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
+_CENTURY_PIVOT = 70
+# A date in a ledger file, like `2024-03-04`.
+_LEDGER_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
+def parse_creation_date(text: Column) -> Column:
+    """The day of a listing's creation time, or null unless the whole text is a real time."""
+    # Any other text is swallowed by the second branch and leaves `--`, which is not a date.
+    iso = F.regexp_replace(text, rf"\A(?:{_CREATION_TIME}\z|(?s:.*))", "$3-$1-$2")
+    return iso.try_cast("date")
+
+
+def parse_event_time(text: Column) -> Column:
+    """A terminal's event time, or null unless the whole text is a real time."""
+    from_month = F.substring_index(text, "-", -2)
+    month = F.find_in_set(ascii_lower(F.substring(from_month, 1, 3)), F.lit(_MONTHS))
+    year = F.substring(from_month, 5, 2)
+    iso = F.concat(
+        F.when(year >= str(_CENTURY_PIVOT), "19").otherwise("20"),
+        F.concat_ws("-", year, month, F.substring_index(text, "-", 1)),
+        F.substring(from_month, 7, 6),
+    )
+    return F.when(text.rlike(_EVENT_TIME), iso.try_cast("timestamp_ntz"))
+
+
+def parse_ledger_date(text: Column) -> Column:
+    """A date as ledger files spell it, or null for any other spelling."""
+    return F.when(text.rlike(_LEDGER_DATE), text.try_cast("date"))
+
+
+def day_of(moment: Column) -> Column:
+    """The calendar day of a time."""
+    return moment.cast("date")
+
+
+def midnight(day: Column) -> Column:
+    """The first moment of a day."""
+    return day.cast("timestamp_ntz")
+
+
+def duration(*, days: int = 0, hours: int = 0) -> Column:
+    """A fixed length of time to add to a time or to compare a gap with."""
+    seconds = int(timedelta(days=days, hours=hours).total_seconds())
+    return F.expr(f"INTERVAL '{seconds}' SECOND")
+
+
+def hour_start(moment: Column) -> Column:
+    """The first moment of a time's clock hour."""
+    return midnight(day_of(moment)) + F.make_dt_interval(hours=F.hour(moment))
+
+
+def week_start(day: Column) -> Column:
+    """The Monday on or before a day."""
+    return F.trunc(day, "week")
+
+
+def month_start(day: Column) -> Column:
+    """The first day of a day's month."""
+    return F.trunc(day, "month")
+
+
+def period_number(day: Column, days: int) -> Column:
+    """Number the calendar in periods of `days` days, so that a range can be joined by equality."""
+    return F.floor(F.unix_date(day) / days)
+
+
+def minutes_since(day: Column, moment: Column) -> Column:
+    """Whole minutes from the start of `day` to `moment`."""
+    days = F.datediff(day_of(moment), day).cast("bigint")
+    return days * MINUTES_PER_DAY + F.hour(moment) * 60 + F.minute(moment)

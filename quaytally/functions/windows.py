@@ -1,0 +1,32 @@
+"""Rules about a window: the range of days, both ends included, that one run reconciles."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quaytally.functions.rules import first_reason
+
+MAX_WINDOW_SPAN_DAYS = 7
+
+
+def is_too_long(start: Column, end: Column) -> Column:
+    """Whether the end lies more than a week after the start. Eight calendar days still pass."""
+    return F.datediff(end, start) > MAX_WINDOW_SPAN_DAYS
+
+
+def window_defect(start: Column, end: Column) -> Column:
+    """Why a window is refused, or null. A reversed window is valid and contains no day."""
+    return first_reason(
+        missing_bound=start.isNull() | end.isNull(), too_long=is_too_long(start, end)
+    )
+
+
+def folder_name(start: Column, end: Column) -> Column:
+    """The name under which people file a window, like `Mar 03 2025 - Mar 10 2025`."""
+    return F.concat(
+        F.date_format(start, "MMM dd yyyy"), F.lit(" - "), F.date_format(end, "MMM dd yyyy")
+    )
+
+
+def search_date(day: Column) -> Column:
+    """A day as the terminal portal's search form takes it, like `10/3/2025`."""
+    return F.date_format(day, "d/M/yyyy")

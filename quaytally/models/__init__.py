@@ -1,0 +1 @@
+"""Models that are learned by aggregation and kept as tables, so they can have any size."""

@@ -1,0 +1,106 @@
+"""Declarations that do not look like their consignee's other ones.
+
+A profile holds counts and sums, so the declaration under review can be taken out of it exactly and
+cannot excuse itself. Where a consignee has little history, the declarations of the same type fill
+the gap.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaytally.functions.rules import all_reasons
+from quaytally.functions.spelling import plain_name
+from quaytally.operators.keyed import lookup
+
+# How many of its own declarations the profile of the type is worth to a consignee.
+PRIOR_DECLARATIONS = 10
+MAX_DEVIATIONS = 3.5
+MIN_WEEKDAY_SHARE = 0.01
+# On the log scale. It keeps a second container from being an outlier after many single ones.
+_MIN_SPREAD = 0.25
+_MEASURES = ("containers", "quantity")
+
+
+def shipment_measures(declarations: DataFrame, classified: DataFrame) -> DataFrame:
+    """Each declaration's `party`, `kind`, `weekday`, and its container count and quantity as logs."""
+    digits = F.regexp_extract("quantity", r"\A\s*([0-9][0-9,]*)", 1)
+    packages = F.replace(digits, F.lit(",")).try_cast("bigint")
+    return declarations.join(
+        classified.select("reference_number", "quantity"), "reference_number", "left"
+    ).withColumns(
+        {
+            "party": F.nullif(plain_name(F.col("consignee")), F.lit("")),
+            "kind": F.coalesce("document_declaration_type", F.lit("")),
+            "weekday": F.weekday("creation_date"),
+            "log_containers": F.log1p("number_of_containers"),
+            "log_quantity": F.log1p(packages),
+        }
+    )
+
+
+def profiles(measures: DataFrame, key: str) -> DataFrame:
+    """Per value of `key`: a struct with the moments of each measure and the count per weekday."""
+    moments = [
+        F.struct(
+            F.count(f"log_{name}").alias("count"),
+            F.sum(f"log_{name}").alias("sum"),
+            F.sum(F.col(f"log_{name}") ** 2).alias("squares"),
+        ).alias(name)
+        for name in _MEASURES
+    ]
+    weekdays = F.array(*(F.count_if(F.col("weekday") == day) for day in range(7))).alias("weekdays")
+    profile = F.struct(F.count("*").alias("count"), weekdays, *moments)
+    return measures.where(F.isnotnull(key)).groupBy(key).agg(profile.alias(f"{key}_profile"))
+
+
+def flag_unusual(measures: DataFrame, by_party: DataFrame, by_kind: DataFrame) -> DataFrame:
+    """The declarations to review, with their `reasons`. The profiles must include them all."""
+    profiled = lookup(
+        lookup(measures, by_kind, ["kind"]), by_party, ["party"], scatter_nulls_by="reference_number"
+    )
+    scored = profiled.select(
+        "reference_number",
+        "consignee",
+        "creation_date",
+        "number_of_containers",
+        "quantity",
+        _others(F.col("party_profile.count"), F.lit(1)).alias("other_declarations"),
+        *(_deviations(name).alias(f"{name}_deviations") for name in _MEASURES),
+        _weekday_share().alias("weekday_share"),
+    )
+    reasons = all_reasons(
+        negative_container_count=F.col("number_of_containers") < 0,
+        container_count=F.abs("containers_deviations") > MAX_DEVIATIONS,
+        quantity=F.abs("quantity_deviations") > MAX_DEVIATIONS,
+        weekday=F.col("weekday_share") < MIN_WEEKDAY_SHARE,
+    )
+    return scored.withColumn("reasons", F.concat_ws(",", reasons)).where(F.col("reasons") != "")
+
+
+def _others(total: Column, own: Column) -> Column:
+    return F.coalesce(total - own, F.lit(0))
+
+
+def _blend(party_total: Column, own: Column, party_count: Column, kind_mean: Column) -> Column:
+    """A mean over the consignee's other declarations, drawn towards that of the type."""
+    return (_others(party_total, own) + PRIOR_DECLARATIONS * kind_mean) / (
+        _others(party_count, F.lit(1)) + PRIOR_DECLARATIONS
+    )
+
+
+def _deviations(measure: str) -> Column:
+    """How many standard deviations a measure lies from what the consignee usually has."""
+    value = F.col(f"log_{measure}")
+    party, kind = F.col("party_profile")[measure], F.col("kind_profile")[measure]
+    mean, mean_square = (
+        _blend(party[moment], own, party["count"], F.try_divide(kind[moment], kind["count"]))
+        for moment, own in (("sum", value), ("squares", value**2))
+    )
+    return (value - mean) / F.sqrt(F.greatest(mean_square - mean**2, F.lit(_MIN_SPREAD**2)))
+
+
+def _weekday_share() -> Column:
+    """The share of its declarations that the consignee usually lodges on this weekday."""
+    party, kind, weekday = F.col("party_profile"), F.col("kind_profile"), F.col("weekday")
+    kind_share = kind["weekdays"][weekday] / kind["count"]
+    return _blend(party["weekdays"][weekday], F.lit(1), party["count"], kind_share)

@@ -1,0 +1,121 @@
+"""An additive model of shipments: a base score plus one effect per trait of the declaration.
+
+Traits are fitted one after another, each by a single Newton step on what the earlier ones left
+unexplained. A step is one aggregation, and its result is a table rather than a vector, so millions
+of consignees can have an effect each. Rare values are shrunk towards no effect; unseen ones have
+none.
+"""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaytally.functions.spelling import plain_name
+from quaytally.operators.keyed import lookup
+from quaytally.sources.scratch import materialize
+
+# The ledger fields that the traits are drawn from, beside `creation_date`.
+TRAIT_FIELDS = ("document_declaration_type", "number_of_containers", "consignee")
+TRAITS = ("kind", "weekday", "size", "party")
+_BASE = "base"
+_LARGEST_SIZE = 5
+
+
+@dataclass(frozen=True)
+class Objective:
+    """How a score relates to the target, and how much evidence an effect needs."""
+
+    score_of_mean: Callable[[float], float]
+    mean_of_score: Callable[[Column], Column]
+    curvature: Callable[[Column], Column]
+    # The mean that is assumed without any example, and the curvature that backs "no effect".
+    prior_mean: float
+    prior_weight: float
+
+
+PROBABILITY = Objective(
+    score_of_mean=lambda mean: math.log(mean / (1 - mean)),
+    mean_of_score=lambda score: 1 / (1 + F.exp(-score)),
+    curvature=lambda mean: mean * (1 - mean),
+    prior_mean=0.5,
+    prior_weight=4.0,
+)
+
+
+def amount(prior_mean: float) -> Objective:
+    """Least squares on a numeric target."""
+    return Objective(float, lambda score: score, lambda _: F.lit(1.0), prior_mean, prior_weight=5.0)
+
+
+def with_traits(declarations: DataFrame) -> DataFrame:
+    """Replace the trait fields by the traits, as text that is never null."""
+    count = F.col("number_of_containers")
+    values = (
+        F.col("document_declaration_type"),
+        F.weekday("creation_date"),
+        F.least(F.greatest(count, F.lit(0)), F.lit(_LARGEST_SIZE)),
+        plain_name(F.col("consignee")),
+    )
+    traits = {
+        name: F.coalesce(value.cast("string"), F.lit("")) for name, value in zip(TRAITS, values)
+    }
+    return declarations.withColumns(traits).drop(*TRAIT_FIELDS)
+
+
+@dataclass(frozen=True)
+class EffectsModel:
+    """The base score and, per trait, a table of `value` and `effect`."""
+
+    objective: Objective
+    base: float
+    effects: dict[str, DataFrame]
+
+    @classmethod
+    def fit(cls, examples: DataFrame, target: Column, objective: Objective) -> "EffectsModel":
+        """Learn from rows with traits. They are read once per trait, so store them first."""
+        total, count = examples.agg(F.sum(target), F.count(target)).first()
+        mean = ((total or 0) + objective.prior_mean) / (count + 1)
+        model = cls(objective, objective.score_of_mean(mean), {})
+        expected = F.col("prediction")
+        evidence = F.sum(objective.curvature(expected)) + objective.prior_weight
+        for trait in TRAITS:
+            step = (
+                model.predict(examples)
+                .groupBy(F.col(trait).alias("value"))
+                .agg((F.sum(target - expected) / evidence).alias("effect"))
+            )
+            model = cls(objective, model.base, {**model.effects, trait: materialize(step)})
+        return model
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add `prediction` to rows with traits."""
+        scored = rows.withColumn("score", F.lit(self.base))
+        for trait, effects in self.effects.items():
+            scored = (
+                lookup(scored, effects.withColumnRenamed("value", trait), [trait])
+                .withColumn("score", F.col("score") + F.coalesce("effect", F.lit(0.0)))
+                .drop("effect")
+            )
+        prediction = self.objective.mean_of_score(F.col("score"))
+        return scored.select(*rows.columns, prediction.alias("prediction"))
+
+    def to_table(self) -> DataFrame:
+        """The whole model as rows of `trait`, `value` and `effect`."""
+        tables = [
+            effects.select(F.lit(trait).alias("trait"), "value", "effect")
+            for trait, effects in self.effects.items()
+        ]
+        base = tables[0].sparkSession.sql("SELECT ?, '', ?", [_BASE, self.base])
+        return reduce(DataFrame.union, [*tables, base])
+
+    @classmethod
+    def from_table(cls, table: DataFrame, objective: Objective) -> "EffectsModel":
+        def rows_of(trait: str) -> DataFrame:
+            return table.where(F.col("trait") == trait).select("value", "effect")
+
+        base = rows_of(_BASE).first()["effect"]
+        return cls(objective, base, {trait: rows_of(trait) for trait in TRAITS})

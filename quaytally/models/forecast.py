@@ -1,0 +1,62 @@
+"""A forecast of daily arrivals: each terminal's recent weekly volume, spread over its weekdays."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Older days, and with them stray dates from other decades, play no part.
+HISTORY_WEEKS = 26
+# Each week counts this much of the week after it towards the volume.
+WEEKLY_DECAY = 0.6
+# The weekday pattern of all terminals counts as this many arrivals towards that of each one.
+POOLED_ARRIVALS = 300
+BASELINE_DAYS = 28
+
+
+def weekday_forecasts(daily: DataFrame, first_day: date) -> DataFrame:
+    """Per terminal with a history, and `weekday`: the `forecast`, and the plain mean `baseline`."""
+    age = F.datediff(F.lit(first_day), "arrival_date") - 1
+    week, arrivals = F.floor(age / 7), F.col("arrivals")
+    recent = F.when(week < HISTORY_WEEKS, arrivals).otherwise(0)
+    # The weights of a young terminal add up over only the weeks since it opened.
+    active_weeks = F.max(F.when(week < HISTORY_WEEKS, week).otherwise(0)) + 1
+    total_weight = (1 - F.pow(WEEKLY_DECAY, active_weeks)) / (1 - WEEKLY_DECAY)
+    by_weekday = [
+        F.sum(F.when(F.weekday("arrival_date") == weekday, recent).otherwise(0))
+        for weekday in range(7)
+    ]
+    weekdays = (
+        daily.where(age >= 0)
+        .groupBy("terminal")
+        .agg(
+            (F.sum(recent * F.pow(WEEKLY_DECAY, week)) / total_weight).alias("weekly_volume"),
+            (F.sum(F.when(age < BASELINE_DAYS, arrivals).otherwise(0)) / BASELINE_DAYS).alias("baseline"),
+            F.sum(recent).alias("history"),
+            F.array(*by_weekday).alias("by_weekday"),
+        )
+        .select("*", F.posexplode("by_weekday").alias("weekday", "on_weekday"))
+    )
+    all_terminals = Window.partitionBy("weekday")
+    pooled_share = (F.sum("on_weekday").over(all_terminals) + 1) / (
+        F.sum("history").over(all_terminals) + 7
+    )
+    share = (F.col("on_weekday") + POOLED_ARRIVALS * pooled_share) / (
+        F.col("history") + POOLED_ARRIVALS
+    )
+    return weekdays.select(
+        "terminal", "weekday", (F.col("weekly_volume") * share).alias("forecast"), "baseline"
+    )
+
+
+def forecast_days(daily: DataFrame, first_day: date, days: int) -> DataFrame:
+    """The forecast and baseline for `days` days from `first_day`, beside the true `arrivals`."""
+    horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
+    return (
+        weekday_forecasts(daily, first_day)
+        .withColumn("arrival_date", F.explode(horizon))
+        .where(F.weekday("arrival_date") == F.col("weekday"))
+        .join(daily, ["terminal", "arrival_date"], "left")
+        .fillna(0, ["arrivals"])
+        .select("terminal", "arrival_date", "arrivals", "forecast", "baseline")
+    )

@@ -1,0 +1,46 @@
+"""How well predictions hold on rows that were not learned from. Each result is one row."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_PROBABILITY_DECIMALS = 4
+
+
+def ranking_quality(predictions: DataFrame) -> DataFrame:
+    """The area under the ROC curve and the Brier score of `probability` against known `label`s.
+
+    Probabilities are rounded first, so the window ranks ten thousand groups at most.
+    """
+    positives, negatives = F.col("positives"), F.col("negatives")
+    groups = (
+        predictions.where(F.isnotnull("label"))
+        .groupBy(F.round("probability", _PROBABILITY_DECIMALS).alias("level"))
+        .agg(
+            F.count_if(F.col("label") == 1).cast("double").alias("positives"),
+            F.count_if(F.col("label") == 0).cast("double").alias("negatives"),
+            F.sum((F.col("probability") - F.col("label")) ** 2).alias("squared_error"),
+        )
+    )
+    outranked = F.sum(negatives).over(Window.orderBy("level")) - negatives / 2
+    rows = F.sum(positives + negatives)
+    return groups.withColumn("wins", positives * outranked).agg(
+        F.coalesce(rows.cast("bigint"), F.lit(0)).alias("held_out_rows"),
+        F.try_divide(F.sum("wins"), F.sum(positives) * F.sum(negatives)).alias("area_under_roc"),
+        (F.sum("squared_error") / rows).alias("brier_score"),
+    )
+
+
+def error_against_baseline(
+    predictions: DataFrame, actual: str, predicted: str, baseline: Column
+) -> DataFrame:
+    """The mean absolute error of a model and of a `baseline`, and the ratio of the two."""
+    errors = predictions.where(F.isnotnull(actual)).select(
+        F.abs(F.col(actual) - F.col(predicted)).alias("model"),
+        F.abs(F.col(actual) - baseline).alias("baseline"),
+    )
+    return errors.agg(
+        F.count("*").alias("held_out_rows"),
+        F.avg("model").alias("model_error"),
+        F.avg("baseline").alias("baseline_error"),
+        F.try_divide(F.avg("model"), F.avg("baseline")).alias("error_ratio"),
+    )

@@ -1,0 +1,150 @@
+"""Matching declared containers with the arrivals that terminals recorded.
+
+A placeholder number is hot on both sides. Arrivals are therefore reduced per container before they
+meet declarations, or declarations before they meet arrivals, and never paired row by row.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quaytally.functions.spelling import edit_kind, masked_keys, plain_number
+from quaytally.functions.times import day_of, minutes_since, period_number
+from quaytally.operators.events import arrival_rows, distinct_arrivals
+from quaytally.operators.keyed import as_of_day, first_per_key, lookup, with_costly_columns
+from quaytally.operators.ledger import master_list
+from quaytally.schemas import ARRIVAL, WINDOW
+
+WINDOW_CONTAINER = [*WINDOW, "container_number"]
+# How many days after its declaration an arrival still belongs to it.
+ARRIVAL_HORIZON_DAYS = 14
+
+
+def arrival_summary(events: DataFrame) -> DataFrame:
+    """Per window and container: its arrivals, the first and last time, and the first terminal."""
+    return (
+        arrival_rows(events)
+        .groupBy(*WINDOW_CONTAINER)
+        .agg(
+            F.count("*").alias("arrivals"),
+            F.min("event_ts").alias("first_arrival"),
+            F.max("event_ts").alias("last_arrival"),
+            F.min(F.struct("event_ts", "terminal"))["terminal"].alias("terminal"),
+        )
+    )
+
+
+def container_lookups(ledger: DataFrame, containers: DataFrame) -> DataFrame:
+    """The distinct containers that each window's declarations name."""
+    named = containers.where(F.isnotnull("container_number"))
+    return (
+        lookup(ledger, named, ["reference_number"], "inner").select(*WINDOW_CONTAINER).distinct()
+    )
+
+
+def all_arrivals(lookups: DataFrame, events: DataFrame) -> DataFrame:
+    """Every filed arrival of each lookup, or one row with `found` false if it has none."""
+    arrivals = arrival_rows(events).select(*WINDOW_CONTAINER, "terminal", "event_ts")
+    # An outer join would be shorter, but Spark cannot split a hot key on its optional side.
+    found = lookup(arrivals, lookups, WINDOW_CONTAINER, "left_semi")
+    return found.unionByName(never_arrived(lookups, events), allowMissingColumns=True).select(
+        *WINDOW_CONTAINER, F.isnotnull("event_ts").alias("found"), "terminal", "event_ts"
+    )
+
+
+def never_arrived(lookups: DataFrame, events: DataFrame) -> DataFrame:
+    """The lookups without an arrival in their window's exports."""
+    return lookups.join(_arrived_containers(events), WINDOW_CONTAINER, "left_anti")
+
+
+def typo_candidates(missing: DataFrame, events: DataFrame) -> DataFrame:
+    """Pair missing numbers with their window's arrived numbers that are one typing error away."""
+    plain = F.col("plain")
+    length = F.length(plain)
+
+    def plain_forms(numbers: DataFrame) -> DataFrame:
+        forms = with_costly_columns(numbers, plain=plain_number(F.col("container_number")))
+        return forms.where(plain != "")
+
+    declared_keys = F.concat(*(masked_keys(plain, length + growth) for growth in (-1, 0, 1)))
+    declared = plain_forms(missing).withColumn("key", F.explode(declared_keys))
+    arrived = plain_forms(_arrived_containers(events)).select(
+        *WINDOW,
+        F.col("container_number").alias("candidate"),
+        plain.alias("candidate_plain"),
+        F.explode(masked_keys(plain, length)).alias("key"),
+    )
+    pairs = declared.join(arrived, ["key", *WINDOW])
+    return (
+        with_costly_columns(pairs, edit_kind=edit_kind(plain, F.col("candidate_plain")))
+        .where(F.isnotnull("edit_kind"))
+        .select(*WINDOW_CONTAINER, "candidate", "edit_kind")
+        .distinct()
+    )
+
+
+def first_arrivals(
+    ledger: DataFrame,
+    containers: DataFrame,
+    events: DataFrame,
+    *fields: str,
+    horizon_days: int = ARRIVAL_HORIZON_DAYS,
+) -> DataFrame:
+    """Each declaration's first arrival within the horizon, under whatever window it was filed.
+
+    The first arrival of a container's day answers for the creation dates since its previous day.
+    These spans do not overlap, so a declaration matches one at most, and they are joined within
+    calendar periods, so it is compared with few. `fields` are further ledger fields to carry along.
+    """
+    day = F.col("day")
+    arrivals = arrival_rows(events).select(*ARRIVAL, day_of(F.col("event_ts")).alias("day"))
+    previous_day = F.lag(day).over(Window.partitionBy("container_number").orderBy(day))
+    spans = first_per_key(arrivals, ["container_number", "day"], ["event_ts", "terminal"]).withColumn(
+        "answers_from", F.greatest(F.date_add(previous_day, 1), F.date_sub(day, horizon_days - 1))
+    )
+    periods = F.sequence(*(period_number(end, horizon_days) for end in (F.col("answers_from"), day)))
+    created = F.col("creation_date")
+    declarations = (
+        master_list(ledger, "creation_date", *fields)
+        .join(containers.where(F.col("container_number") != ""), "reference_number")
+        .withColumn("period", period_number(created, horizon_days))
+    )
+    return lookup(
+        declarations,
+        spans.withColumn("period", F.explode(periods)),
+        ["container_number", "period"],
+        only_if=created.between(F.col("answers_from"), day),
+    ).select(
+        "reference_number",
+        created,
+        *fields,
+        "container_number",
+        F.col("event_ts").alias("arrived_at"),
+        "terminal",
+        minutes_since(created, F.col("event_ts")).alias("lag_minutes"),
+    )
+
+
+def arrivals_without_declaration(
+    events: DataFrame,
+    ledger: DataFrame,
+    container_lists: DataFrame,
+    horizon_days: int = ARRIVAL_HORIZON_DAYS,
+) -> DataFrame:
+    """The arrivals whose container no declaration named within the horizon before them."""
+    container_day = ["container_number", "day"]
+    declared = (
+        lookup(ledger, container_lists, ["reference_number"], "inner")
+        .select(F.explode("containers").alias("container_number"), F.col("creation_date").alias("day"))
+        .distinct()
+        .withColumn("last_declared", F.col("day"))
+    )
+    arrivals = distinct_arrivals(events).withColumn("day", day_of(F.col("event_ts")))
+    arrival_days = arrivals.select(*container_day).distinct()
+    uncovered = as_of_day(arrival_days, declared, ["container_number"], "day").where(
+        F.isnull("last_declared") | (F.datediff("day", "last_declared") >= horizon_days)
+    )
+    return lookup(arrivals, uncovered, container_day, "inner").select(*ARRIVAL, "last_declared")
+
+
+def _arrived_containers(events: DataFrame) -> DataFrame:
+    return arrival_rows(events).select(*WINDOW_CONTAINER).distinct()

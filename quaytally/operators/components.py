@@ -1,0 +1,69 @@
+"""Connected components of a graph of any size and diameter, by repeated contraction."""
+
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quaytally.operators.keyed import lookup
+from quaytally.sources.scratch import materialize
+
+# A task contracts this many Arrow batches at a time: a million edges at the default batch size.
+_BATCHES_PER_CHUNK = 100
+
+
+def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add `component`, which is equal for rows whose `node` values are connected by `edges`.
+
+    `edges` has the columns `node` and `neighbour`. Nodes are fingerprints: their order is as good
+    as random, which is what makes even a long chain shrink by a constant factor in every pass.
+    """
+    labelled = lookup(rows, _roots(edges), ["node"])
+    return labelled.withColumn("component", F.coalesce("root", "node")).drop("root")
+
+
+def _roots(edges: DataFrame) -> DataFrame:
+    """Map every node that has an edge to one `root` per component.
+
+    Each task contracts the edges that it holds into stars. A node that several tasks saw ties
+    their roots together, and these ties form a smaller graph, which is solved in the same way.
+    """
+    stars = materialize(
+        edges.where(F.col("node") != F.col("neighbour"))
+        .select("node", "neighbour")
+        .hint("rebalance", "neighbour")
+        .mapInArrow(_contract, "node BINARY, root BINARY")
+    )
+    # A node has one row per chunk that saw it, however many edges it has.
+    lowest = F.min("root").over(Window.partitionBy("node"))
+    ties = materialize(
+        stars.select("root", lowest.alias("neighbour"))
+        .where(F.col("root") != F.col("neighbour"))
+        .withColumnRenamed("root", "node")
+    )
+    nearest = stars.groupBy("node").agg(F.min("root").alias("root"))
+    if ties.isEmpty():
+        return nearest
+    further = _roots(ties).toDF("root", "final_root")
+    return lookup(nearest, further, ["root"]).select(
+        "node", F.coalesce("final_root", "root").alias("root")
+    )
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Point each node of a chunk of edges at the lowest node that it reaches within the chunk."""
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        ends = pa.Table.from_batches(chunk).columns
+        nodes = pa.chunked_array(ends[0].chunks + ends[1].chunks).unique().sort()
+        left, right = (pc.index_in(end, nodes).to_numpy() for end in ends)
+        root = np.arange(len(nodes))
+        while not np.array_equal(root[left], root[right]):
+            left, right = root[left], root[right]
+            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "root": nodes.take(root)})

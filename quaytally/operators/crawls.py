@@ -1,0 +1,154 @@
+"""Crawls: passes through one branch's listing, newest declaration first, for one window.
+
+Every `crawls` argument holds the crawls of valid windows, as `windows.crawl_windows` gives them.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaytally.functions.rules import first_reason, is_true
+from quaytally.operators.keyed import lookup
+from quaytally.operators.ledger import without_keys_in
+from quaytally.operators.listings import first_sightings, is_accepted, parse_rows
+from quaytally.operators.ordered import with_previous
+from quaytally.operators.windows import has_days, in_window
+from quaytally.schemas import LEDGER_COLUMNS, LEDGER_KEY, WINDOW
+from quaytally.sources.pages import ROWS_PER_PAGE, listing_rows
+from quaytally.sources.scratch import materialize
+
+
+def crawl_stops(accepted: DataFrame, crawls: DataFrame) -> DataFrame:
+    """Each crawl's window and `stop_seq`: where it first meets an accepted row that is too old."""
+    windows = crawls.select("crawl_id", *WINDOW)
+    first_of_day = accepted.groupBy("crawl_id", "creation_date").agg(F.min("seq").alias("seq"))
+    return (
+        windows.join(first_of_day, "crawl_id", "left")
+        .groupBy("crawl_id", *WINDOW)
+        .agg(F.min(F.when(_is_too_old(), F.col("seq"))).alias("stop_seq"))
+    )
+
+
+def apply_cutoff(accepted: DataFrame, crawls: DataFrame) -> DataFrame:
+    """The accepted rows within their crawl's window; `kept` marks those before its stop."""
+    return (
+        lookup(accepted, crawl_stops(accepted, crawls), ["crawl_id"], "inner")
+        .where(in_window(F.col("creation_date")))
+        .withColumn("kept", ~_is_past_stop())
+    )
+
+
+def kept_rows(accepted: DataFrame, crawls: DataFrame) -> DataFrame:
+    """The rows that their crawl takes."""
+    return apply_cutoff(accepted, crawls).where("kept").drop("kept", "stop_seq")
+
+
+def admit_pages(
+    pages: DataFrame, crawls: DataFrame, stored: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Split the rows of saved listing pages into new ledger rows and skipped ones.
+
+    The first row that a crawl keeps for a key is new, unless the key is `stored`. Every other row
+    is skipped with a `stage` and a `reject_reason`. Each page is parsed once.
+    """
+    place = ["page_id", "seq"]
+    parsed = materialize(parse_rows(listing_rows(pages)))
+    rows = lookup(parsed, crawl_stops(parsed.where(is_accepted()), crawls), ["crawl_id"])
+    reason = F.coalesce(
+        "reject_reason",
+        first_reason(
+            no_valid_window=F.isnull("window_start"),
+            not_ag=~is_accepted(),
+            out_of_window=~in_window(F.col("creation_date")),
+            past_cutoff=_is_past_stop(),
+        ),
+    )
+    new = first_sightings(rows.where(reason.isNull()), ["captured_at", *place])
+    if stored is not None:
+        new = without_keys_in(new, stored)
+    new = materialize(new.select(*LEDGER_COLUMNS, *place))
+    skipped = rows.join(new, place, "left_anti").select(
+        F.when(F.isnull("reject_reason"), "eligibility").otherwise("parse").alias("stage"),
+        *place,
+        *LEDGER_KEY,
+        F.coalesce(reason, F.lit("duplicate")).alias("reject_reason"),
+    )
+    return new.drop(*place), skipped
+
+
+def unfinished_crawls(rows: DataFrame, crawls: DataFrame, branches: DataFrame) -> DataFrame:
+    """The crawls that met no stop before their first missing page, and that page's address."""
+    page = F.col("seq") - F.pmod("seq", F.lit(ROWS_PER_PAGE))
+    oldest_accepted = F.min(F.when(is_accepted(), F.col("creation_date")))
+    pages = (
+        parse_rows(rows)
+        .groupBy("crawl_id", page.alias("page"))
+        .agg(oldest_accepted.alias("creation_date"))
+    )
+    # The first gap is page 0 or follows a page that was read, so it is found without sorting.
+    is_read = F.col("step") == 0
+    pages_and_successors = (
+        pages.withColumn("step", F.explode(F.lit([0, ROWS_PER_PAGE])))
+        .groupBy("crawl_id", (F.col("page") + F.col("step")).alias("page"))
+        .agg(
+            F.bool_or(is_read).alias("is_read"),
+            F.min(F.when(is_read, F.col("creation_date"))).alias("creation_date"),
+        )
+    )
+    page, is_read = F.col("page"), F.col("is_read")
+    first_gap = F.min(F.when(~is_read & (page > 0), page))
+    progress = (
+        lookup(pages_and_successors, crawls.where(has_days()), ["crawl_id"], "inner")
+        .groupBy("crawl_id")
+        .agg(
+            F.count_if(is_read).alias("pages_read"),
+            F.when(F.bool_or(is_read & (page == 0)), first_gap).alias("next_offset"),
+            F.min(F.when(_is_too_old(), page)).alias("stop_page"),
+        )
+    )
+    unfinished = (
+        crawls.where(has_days())
+        .join(progress, "crawl_id", "left")
+        .fillna(0, ["pages_read", "next_offset"])
+        .where(~is_true(F.col("stop_page") < F.col("next_offset")))
+    )
+    next_url = F.concat("listing_url", F.col("next_offset").cast("string"))
+    return lookup(unfinished, branches, ["branch"]).select(
+        "crawl_id", "branch", "pages_read", "next_offset", next_url.alias("next_url")
+    )
+
+
+def changes_between_runs(kept: DataFrame, crawls: DataFrame) -> DataFrame:
+    """The references that a crawl gained or lost against the last crawl of its branch and window.
+
+    Crawls that took no row are passed over, since a failed run says nothing about the listing.
+    """
+    listing = ["branch", *WINDOW]
+    references = kept.select("crawl_id", "reference_number").distinct()
+    runs = crawls.join(references.select("crawl_id").distinct(), "crawl_id")
+    reruns = with_previous(runs, listing, ["started_at", "crawl_id"], ["crawl_id"]).where(
+        F.isnotnull("previous")
+    )
+    comparisons = reruns.select(
+        F.col("crawl_id").alias("rerun_id"),
+        F.col("previous.crawl_id").alias("previous_crawl_id"),
+        *listing,
+        F.explode(F.array("crawl_id", "previous.crawl_id")).alias("crawl_id"),
+    )
+    kind = F.when(F.col("crawl_id") == F.col("rerun_id"), "appeared").otherwise("vanished")
+    return (
+        lookup(references, comparisons, ["crawl_id"], "inner")
+        .groupBy("rerun_id", "previous_crawl_id", *listing, "reference_number")
+        .agg(F.count("*").alias("sides"), F.min("crawl_id").alias("crawl_id"))
+        .where(F.col("sides") == 1)
+        .withColumn("change_kind", kind)
+        .drop("sides", "crawl_id")
+        .withColumnRenamed("rerun_id", "crawl_id")
+    )
+
+
+def _is_too_old() -> Column:
+    return F.col("creation_date") < F.col("window_start")
+
+
+def _is_past_stop() -> Column:
+    return is_true(F.col("seq") >= F.col("stop_seq"))

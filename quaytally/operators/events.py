@@ -1,0 +1,152 @@
+"""Terminal events: typing the filed records and removing the overlap between exports."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quaytally.functions.rules import first_reason
+from quaytally.functions.times import day_of, duration, parse_event_time
+from quaytally.operators.keyed import with_costly_columns
+from quaytally.schemas import ARRIVAL, EVENT
+
+# The event with which a terminal records that a container came through its gate.
+ARRIVAL_EVENT = "ARRIVE"
+
+
+def type_events(records: DataFrame) -> DataFrame:
+    """Add `event_ts`, null where `event_date` is unreadable, and name the `container_number`."""
+    named = records.withColumnRenamed("container", "container_number")
+    return with_costly_columns(named, event_ts=parse_event_time(F.col("event_date")))
+
+
+def event_defect() -> Column:
+    """Why a typed record is not an event, or null."""
+    return first_reason(
+        no_container=F.isnull("container_number"),
+        no_point_event=F.isnull("point_event"),
+        bad_event_date=F.isnull("event_ts"),
+    )
+
+
+def complete_events(events: DataFrame) -> DataFrame:
+    """The typed records that have a container, a kind of event and a time."""
+    return events.where(
+        F.isnotnull("container_number") & F.isnotnull("point_event") & F.isnotnull("event_ts")
+    )
+
+
+def is_arrival() -> Column:
+    """Whether a typed record tells when a known container arrived."""
+    return (
+        F.col("point_event").eqNullSafe(ARRIVAL_EVENT)
+        & F.isnotnull("container_number")
+        & F.isnotnull("event_ts")
+    )
+
+
+def arrival_rows(events: DataFrame) -> DataFrame:
+    """The arrivals among typed records, as often as they are filed."""
+    return events.where(is_arrival())
+
+
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Each event once, however many exports list it."""
+    return complete_events(events).select(*EVENT).distinct()
+
+
+def distinct_arrivals(events: DataFrame) -> DataFrame:
+    """Each arrival once, however many exports list it."""
+    return arrival_rows(events).select(*ARRIVAL).distinct()
+
+
+def event_history(events: DataFrame) -> DataFrame:
+    """Each event once, with the exports that list it and the most often that one of them does."""
+    return (
+        complete_events(events)
+        .groupBy(*EVENT, "export_id")
+        .agg(
+            F.count("*").alias("listed"),
+            F.min("downloaded_at").alias("earliest"),
+            F.max("downloaded_at").alias("latest"),
+        )
+        .groupBy(*EVENT)
+        .agg(
+            F.count("*").alias("exports"),
+            F.max("listed").alias("occurrences"),
+            F.min("earliest").alias("first_downloaded_at"),
+            F.max("latest").alias("last_downloaded_at"),
+        )
+    )
+
+
+def terminal_visits(events: DataFrame, max_gap_days: int = 2) -> DataFrame:
+    """Split each container's events at a terminal wherever more than `max_gap_days` pass.
+
+    No such gap fits into one calendar day, so events are first reduced to a row per day. The window
+    then holds a container's active days, however many events a placeholder number gathers.
+    """
+    if max_gap_days < 1:
+        raise ValueError("max_gap_days must be at least 1")
+    stay = ["terminal", "container_number"]
+    moment = F.col("event_ts")
+    days = (
+        distinct_events(events)
+        .groupBy(*stay, day_of(moment).alias("day"))
+        .agg(
+            F.min(moment).alias("started_at"),
+            F.max(moment).alias("ended_at"),
+            F.count("*").alias("event_count"),
+            F.min(F.when(F.col("point_event") == ARRIVAL_EVENT, moment)).alias("arrived_at"),
+        )
+    )
+    by_day = Window.partitionBy(*stay).orderBy("day")
+    gap = F.col("started_at") - F.lag("ended_at").over(by_day)
+    return (
+        days.withColumn("follows_gap", gap > duration(days=max_gap_days))
+        .withColumn("visit_no", F.count_if("follows_gap").over(by_day) + 1)
+        .groupBy(*stay, "visit_no")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("event_count").alias("event_count"),
+            F.min("arrived_at").alias("arrived_at"),
+        )
+    )
+
+
+def daily_arrival_counts(events: DataFrame) -> DataFrame:
+    """The `arrivals` of each terminal and `arrival_date` that has any."""
+    return (
+        distinct_arrivals(events)
+        .groupBy("terminal", day_of(F.col("event_ts")).alias("arrival_date"))
+        .agg(F.count("*").alias("arrivals"))
+    )
+
+
+def daily_traffic(events: DataFrame) -> DataFrame:
+    """Per terminal and day: arrivals, containers, the trailing week's containers and its share.
+
+    A container's day counts towards the following week, but only until its next day takes over.
+    No container is then counted twice for any date, and the distinct count becomes a plain sum.
+    """
+    day, week = F.col("arrival_date"), 7
+    next_day = F.lead(day).over(Window.partitionBy("terminal", "container_number").orderBy(day))
+    reach = (
+        distinct_arrivals(events)
+        .groupBy("terminal", "container_number", day_of(F.col("event_ts")).alias("arrival_date"))
+        .agg(F.count("*").alias("arrivals"))
+        .withColumn("days_counted", F.least(F.datediff(next_day, day), F.lit(week)))
+        .groupBy("terminal", day, "days_counted")
+        .agg(F.sum("arrivals").alias("arrivals"), F.count("*").alias("containers"))
+    )
+    on_the_day = F.col("days_later") == 0
+    return (
+        reach.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.col("days_counted") - 1)))
+        .groupBy("terminal", F.date_add(day, "days_later").alias("arrival_date"))
+        .agg(
+            F.sum(F.when(on_the_day, F.col("arrivals"))).alias("arrivals"),
+            F.sum(F.when(on_the_day, F.col("containers"))).alias("containers"),
+            F.sum("containers").alias("containers_7d"),
+        )
+        .where(F.isnotnull("arrivals"))
+        .withColumn("day_share", F.col("arrivals") / F.sum("arrivals").over(Window.partitionBy(day)))
+    )

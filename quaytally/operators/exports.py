@@ -1,0 +1,115 @@
+"""Downloaded exports: which one a slot should hold, and how it differs from the filed one."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quaytally.functions.rules import first_reason
+from quaytally.functions.times import day_of
+from quaytally.functions.windows import search_date
+from quaytally.operators.events import complete_events, type_events
+from quaytally.operators.keyed import latest_per_key, lookup
+from quaytally.operators.windows import has_days
+from quaytally.schemas import FILED_EVENT_COLUMNS, SLOT, WINDOW
+from quaytally.sources.terminal_csv import export_records, is_finished
+
+DOWNLOAD_ORDER = ["downloaded_at", "export_id"]
+
+
+def finished_downloads(files: DataFrame) -> DataFrame:
+    return files.where(is_finished(F.col("file_name")))
+
+
+def latest_downloads(files: DataFrame) -> DataFrame:
+    """The slot, time and id of each slot's latest finished download. No file content is read."""
+    receipts = finished_downloads(files).select(*SLOT, *DOWNLOAD_ORDER)
+    return latest_per_key(receipts, SLOT, DOWNLOAD_ORDER)
+
+
+def superseding_downloads(files: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The latest downloads that are newer than what the `receipts` say their slot holds."""
+    version = F.struct(*DOWNLOAD_ORDER)
+    return (
+        latest_downloads(files)
+        .join(receipts.select(*SLOT, version.alias("filed")), SLOT, "left")
+        .where(F.isnull("filed") | (version > F.col("filed")))
+        .drop("filed")
+    )
+
+
+def receipts_of_records(records: DataFrame) -> DataFrame:
+    """Receipts for records that were filed elsewhere.
+
+    Their ids say nothing about new downloads, so the id is left null and a download wins a tie.
+    """
+    return records.groupBy(*SLOT).agg(
+        F.max("downloaded_at").alias("downloaded_at"), F.lit(None).cast("bigint").alias("export_id")
+    )
+
+
+def events_of_downloads(files: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The typed records of the chosen downloads; no other file is parsed."""
+    chosen = files.join(downloads.select("export_id"), "export_id", "left_semi")
+    return type_events(export_records(chosen))
+
+
+def filing(events: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Typed records together with the receipts of their slots, as the event store keeps them."""
+    records = events.select(*FILED_EVENT_COLUMNS, "downloaded_at", F.lit(False).alias("is_receipt"))
+    return records.unionByName(
+        receipts.withColumn("is_receipt", F.lit(True)), allowMissingColumns=True
+    )
+
+
+def revision_differences(
+    files: DataFrame, filed_events: DataFrame, receipts: DataFrame
+) -> DataFrame:
+    """For slots both filed and downloaded again: the events that the two list unequally often."""
+    downloads = latest_downloads(files).join(receipts.select(*SLOT), SLOT)
+    event = [*SLOT, "container_number", "point_event", "event_ts"]
+    filed = lookup(filed_events, downloads.select(*SLOT), SLOT, "left_semi")
+    both = filed.select(*event, F.lit(True).alias("is_filed")).unionByName(
+        events_of_downloads(files, downloads).select(*event, F.lit(False).alias("is_filed"))
+    )
+    return (
+        complete_events(both)
+        .groupBy(*event)
+        .agg(
+            F.count_if("is_filed").alias("filed_rows"),
+            F.count_if(~F.col("is_filed")).alias("new_rows"),
+        )
+        .where(F.col("filed_rows") != F.col("new_rows"))
+    )
+
+
+def outstanding_exports(
+    crawls: DataFrame, branches: DataFrame, receipts: DataFrame, files: DataFrame, url_pattern: str
+) -> DataFrame:
+    """The slots of crawled windows that have no download from after the window's last day.
+
+    In `url_pattern`, `{terminal}` and `{TERMINAL}` stand for the name in lower and upper case.
+    """
+    terminals = branches.select(
+        "branch", F.explode(F.array_distinct(F.array_compact("terminals"))).alias("terminal")
+    )
+    needed = crawls.where(has_days()).select("branch", *WINDOW).distinct().join(terminals, "branch")
+    last_downloads = (
+        receipts.select(*SLOT, "downloaded_at")
+        .unionByName(finished_downloads(files).select(*SLOT, "downloaded_at"))
+        .groupBy(*SLOT)
+        .agg(F.max("downloaded_at").alias("last_downloaded_at"))
+    )
+    last = F.col("last_downloaded_at")
+    reason = first_reason(missing=last.isNull(), premature=day_of(last) <= F.col("window_end"))
+    template = url_pattern.replace("%", "%%").format(terminal="%1$s", TERMINAL="%2$s")
+    return (
+        needed.join(last_downloads, SLOT, "left")
+        .select(
+            *SLOT,
+            reason.alias("reason"),
+            last,
+            F.format_string(template, F.lower("terminal"), F.upper("terminal")).alias("url"),
+            search_date(F.col("window_start")).alias("search_from"),
+            search_date(F.col("window_end")).alias("search_to"),
+        )
+        .where(F.isnotnull("reason"))
+    )

@@ -1,0 +1,105 @@
+"""Per-key building blocks that stay parallel when one key holds a large share of the rows."""
+
+from collections.abc import Callable
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def first_per_key(
+    rows: DataFrame, keys: list[str], order: list[str], **measures: Column
+) -> DataFrame:
+    """Each key's first row in `order`, with any further aggregates over all its rows."""
+    return _pick(F.min_by, rows, keys, order, measures)
+
+
+def latest_per_key(
+    rows: DataFrame, keys: list[str], order: list[str], **measures: Column
+) -> DataFrame:
+    """Each key's last row in `order`, with any further aggregates over all its rows."""
+    return _pick(F.max_by, rows, keys, order, measures)
+
+
+def _pick(
+    choose: Callable[[Column, Column], Column],
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str],
+    measures: dict[str, Column],
+) -> DataFrame:
+    """An aggregate rather than a ranking, so every task sends on one row per key at most."""
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    aggregates = [measure.alias(name) for name, measure in measures.items()]
+    return (
+        rows.groupBy(*keys)
+        .agg(choose(values, F.struct(*order)).alias("_picked"), *aggregates)
+        .select(*keys, "_picked.*", *measures)
+    )
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "left",
+    *,
+    only_if: Column | None = None,
+    scatter_nulls_by: str | None = None,
+) -> DataFrame:
+    """Join `rows`, in which a key may be hot, to a `table` that has few rows per key.
+
+    Adaptive execution broadcasts a side that turns out small and otherwise splits oversized
+    partitions, but it splits only when both sides come straight from the join's own shuffle. A
+    table that was just grouped by the same keys does not, and the hot key would stay in one task.
+    Joining on a hash of the keys as well gives both sides that shuffle, and a cheap sort key.
+
+    `only_if` is a further condition for a match. Rows with a null key match nothing; where they
+    are common, `scatter_nulls_by` names a column that spreads them evenly.
+    """
+    key_hash = row_hash = F.xxhash64(*keys)
+    if scatter_nulls_by:
+        has_null = reduce(or_, (F.isnull(key) for key in keys))
+        row_hash = F.when(has_null, F.xxhash64(scatter_nulls_by)).otherwise(key_hash)
+    twins = {name: f"_table_{name}" for name in ("_key_hash", *keys)}
+    conditions = [F.col(name) == F.col(twin) for name, twin in twins.items()]
+    if only_if is not None:
+        conditions.append(only_if)
+    table = table.withColumn("_key_hash", key_hash).withColumnsRenamed(twins)
+    return (
+        rows.withColumn("_key_hash", row_hash)
+        .join(table, reduce(and_, conditions), how)
+        .drop("_key_hash", *twins.values())
+    )
+
+
+def as_of_day(probes: DataFrame, facts: DataFrame, keys: list[str], day: str) -> DataFrame:
+    """Add to each probe the last non-null value of every fact column on or before its `day`.
+
+    Both sides are sorted into one timeline per key, so no probe is paired with every fact. Reduce
+    them to a few rows per key and day first; the calendar then bounds the length of a timeline.
+    """
+    values = [name for name in facts.columns if name not in (*keys, day)]
+    so_far = (
+        Window.partitionBy(*keys)
+        .orderBy(day, "_is_probe")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        probes.withColumn("_is_probe", F.lit(True))
+        .unionByName(facts.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True)
+        .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in values})
+        .where("_is_probe")
+        .drop("_is_probe")
+    )
+
+
+def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are evaluated once per row, however often they are used afterwards.
+
+    Spark copies a projected expression into every filter that it pushes down, which would run a
+    regular expression several times. It does not push filters into a generator's output.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))

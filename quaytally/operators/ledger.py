@@ -1,0 +1,180 @@
+"""The ledgers: per window, every accepted declaration stored once under its reference.
+
+A stored key may repeat, but only as an exact copy.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quaytally.functions.declarations import clean_reference
+from quaytally.functions.rules import all_reasons
+from quaytally.functions.times import month_start
+from quaytally.functions.windows import is_too_long
+from quaytally.operators.keyed import first_per_key, latest_per_key, lookup
+from quaytally.operators.listings import is_accepted
+from quaytally.operators.ordered import with_previous
+from quaytally.operators.windows import in_window
+from quaytally.schemas import DECLARATION_FIELDS, LEDGER_COLUMNS, LEDGER_KEY, WINDOW
+
+CALL_ORDER = ["called_at", "call_id"]
+
+
+def entries(ledger: DataFrame, *fields: str) -> DataFrame:
+    """One row per key, with just the fields asked for."""
+    return ledger.select(*LEDGER_KEY, *fields).distinct()
+
+
+def whole_entries(ledger: DataFrame) -> DataFrame:
+    """One row per key, with all its fields."""
+    return ledger.select(*LEDGER_COLUMNS).distinct()
+
+
+def with_keys_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose ledger key occurs in `others`."""
+    return lookup(rows, entries(others), LEDGER_KEY, "left_semi")
+
+
+def without_keys_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose ledger key does not occur in `others`."""
+    return lookup(rows, entries(others), LEDGER_KEY, "left_anti")
+
+
+def calls_of_type(calls: DataFrame, call_type: str) -> DataFrame:
+    """The id and key of the calls of one type, copies included."""
+    return calls.where(F.col("call_type") == call_type).select("call_id", *LEDGER_KEY)
+
+
+def answer_probes(probes: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add `match_count`, `cached` and `scraped`. The flag is given only for a single match."""
+    stored = ledger.groupBy(*LEDGER_KEY).agg(
+        F.count("*").alias("match_count"), F.bool_or("scraped").alias("scraped")
+    )
+    matches = F.coalesce("match_count", F.lit(0))
+    return lookup(probes, stored, LEDGER_KEY).select(
+        *probes.columns,
+        matches.alias("match_count"),
+        (matches > 0).alias("cached"),
+        F.when(matches == 1, F.col("scraped")).alias("scraped"),
+    )
+
+
+def judge_calls(ledger: DataFrame, calls: DataFrame) -> DataFrame:
+    """The stored rows and all adds and removes as one log, in which `refused` marks void adds.
+
+    A key is present exactly if the entry before was an add, whether or not that one took effect,
+    so no call has to wait for the outcome of another. Stored rows count as adds before all time.
+    """
+    is_add = F.col("call_type") == "add"
+    requests = calls.where(
+        (is_add & F.isnotnull("declaration")) | (F.col("call_type") == "remove")
+    ).select(*LEDGER_KEY, "declaration.*", F.lit(False).alias("scraped"), "call_type", *CALL_ORDER)
+    stored = ledger.select(*LEDGER_COLUMNS, F.lit("add").alias("call_type"))
+    log = requests.unionByName(stored, allowMissingColumns=True).distinct()
+    return (
+        with_previous(log, LEDGER_KEY, CALL_ORDER, ["call_type"])
+        .withColumn("refused", is_add & F.col("previous.call_type").eqNullSafe("add"))
+        .drop("previous")
+    )
+
+
+def ledger_after(judged_calls: DataFrame) -> DataFrame:
+    """The ledger that a judged log leaves, with the `call_id` that stored each row."""
+    last_effect = latest_per_key(judged_calls.where(~F.col("refused")), LEDGER_KEY, CALL_ORDER)
+    return last_effect.where(F.col("call_type") == "add").select(*LEDGER_COLUMNS, "call_id")
+
+
+def flag_scraped(ledger: DataFrame, finished: DataFrame) -> DataFrame:
+    """Set `scraped` on the keys of `finished`, which has one row per key; add `newly_marked`."""
+    marks = finished.select(*LEDGER_KEY, F.lit(True).alias("is_finished"))
+    is_finished = F.isnotnull("is_finished")
+    return (
+        whole_entries(ledger)
+        .join(marks, LEDGER_KEY, "left")
+        .withColumns(
+            {
+                "scraped": F.col("scraped") | is_finished,
+                "newly_marked": ~F.col("scraped") & is_finished,
+            }
+        )
+        .drop("is_finished")
+    )
+
+
+def master_list(ledger: DataFrame, *fields: str) -> DataFrame:
+    """One row per reference with the fields asked for, as its earliest window has them."""
+    rows = ledger.select(*LEDGER_KEY, *fields)
+    return first_per_key(rows, ["reference_number"], WINDOW).drop(*WINDOW)
+
+
+def consolidate(ledger: DataFrame) -> DataFrame:
+    """The whole master list, with each reference's `window_count` and whether they conflict."""
+    fields = F.struct(*DECLARATION_FIELDS)
+    leading = first_per_key(
+        whole_entries(ledger),
+        ["reference_number"],
+        WINDOW,
+        scraped_anywhere=F.bool_or("scraped"),
+        window_count=F.count("*"),
+        conflicting=F.min(fields) != F.max(fields),
+    )
+    return leading.drop("scraped").withColumnRenamed("scraped_anywhere", "scraped")
+
+
+def rule_breaches(ledger: DataFrame) -> DataFrame:
+    """One row per key and ingest rule that it breaks."""
+    reference = F.col("reference_number")
+    texts = F.concat("document_declaration_type", "consignee", "waybill", "document_number")
+    row_rules = {
+        "unclean_reference": (reference == "") | (reference != clean_reference(reference)),
+        "not_ag": ~is_accepted(),
+        "out_of_window": ~in_window(F.col("creation_date")),
+        "window_too_long": is_too_long(*map(F.col, WINDOW)),
+        "null_field": texts.isNull(),
+    }
+    keys = ledger.groupBy(*LEDGER_KEY).agg(
+        F.count("*").alias("stored_rows"),
+        *(F.bool_or(broken).alias(name) for name, broken in row_rules.items()),
+    )
+    broken = all_reasons(
+        repeated_key=F.col("stored_rows") > 1, **{name: F.col(name) for name in row_rules}
+    )
+    return keys.select(*LEDGER_KEY, F.explode(broken).alias("rule_name"), "stored_rows")
+
+
+def stale_fields(ledger: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per key and field in which the ledger differs from the `current` declaration."""
+    portal = current.select("reference_number", F.struct(*DECLARATION_FIELDS).alias("portal"))
+    comparisons = [
+        F.struct(
+            F.lit(name).alias("field_name"),
+            F.col(name).cast("string").alias("stored_value"),
+            F.col("portal")[name].cast("string").alias("current_value"),
+        )
+        for name in DECLARATION_FIELDS
+    ]
+    # Copies are dropped last, when only the few differences are left to shuffle.
+    return (
+        lookup(ledger, portal, ["reference_number"], "inner")
+        .where(F.struct(*DECLARATION_FIELDS) != F.col("portal"))
+        .select(*LEDGER_KEY, F.inline(F.array(*comparisons)))
+        .where(~F.col("stored_value").eqNullSafe(F.col("current_value")))
+        .distinct()
+    )
+
+
+def volume_rollup(ledger: DataFrame) -> DataFrame:
+    """Declarations, containers and waybills by month, type and consignee, with subtotals."""
+    levels = ["month_start", "document_declaration_type", "consignee"]
+    declarations = master_list(
+        ledger, *levels[1:], "creation_date", "number_of_containers", "waybill"
+    ).withColumn("month_start", month_start(F.col("creation_date")))
+    return (
+        declarations.rollup(*levels)
+        .agg(
+            (len(levels) - F.bit_count(F.grouping_id())).cast("bigint").alias("depth"),
+            F.count("*").alias("declarations"),
+            F.try_sum("number_of_containers").alias("containers"),
+            F.count_distinct(F.nullif("waybill", F.lit(""))).alias("waybills"),
+        )
+        .select("depth", *levels, "declarations", "containers", "waybills")
+    )

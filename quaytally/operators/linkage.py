@@ -1,0 +1,89 @@
+"""Grouping records that belong together through chains of links.
+
+Members of one link are each tied to a single anchor, never to each other, so the number of edges
+grows with the number of records even if most of them share one waybill.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quaytally.functions.containers import PLACEHOLDER_CONTAINER, is_well_formed
+from quaytally.functions.spelling import plain_name, without_character
+from quaytally.functions.text import fingerprint
+from quaytally.operators.components import with_component
+from quaytally.operators.keyed import lookup
+from quaytally.schemas import WINDOW
+from quaytally.sources.scratch import materialize
+
+# Shorter names differ by one character too easily to be taken for each other.
+MIN_TYPO_LENGTH = 8
+
+
+def consignments(ledger: DataFrame, containers: DataFrame) -> DataFrame:
+    """Group references that share a waybill, or a real container within one window."""
+    number = F.col("container_number")
+    real = containers.where(is_well_formed(number) & (number != PLACEHOLDER_CONTAINER))
+    node = fingerprint(F.col("reference_number")).alias("node")
+    by_waybill = ledger.where(F.col("waybill") != "").select(
+        node, F.concat(F.lit("waybill "), "waybill").alias("link")
+    )
+    by_container = lookup(ledger, real, ["reference_number"], "inner").select(
+        node, F.concat_ws(" ", F.lit("container"), number, *WINDOW).alias("link")
+    )
+    members = by_waybill.unionByName(by_container).distinct()
+    anchors = (
+        members.groupBy("link")
+        .agg(F.min("node").alias("neighbour"), F.count("*").alias("members"))
+        .where(F.col("members") > 1)
+    )
+    references = ledger.select("reference_number").distinct().select("reference_number", node)
+    grouped = with_component(references, lookup(members, anchors, ["link"], "inner"))
+    groups = grouped.groupBy("component").agg(
+        F.min("reference_number").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return lookup(grouped, groups, ["component"]).select(
+        "reference_number", "group_id", "group_size"
+    )
+
+
+def name_clusters(ledger: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH) -> DataFrame:
+    """Cluster consignee spellings, and name each cluster after its most declared one."""
+    plain = F.col("plain")
+    # A spelling with nothing left in its plain form stands for itself; no plain form looks like it.
+    node = fingerprint(F.when(plain == "", F.col("consignee")).otherwise(plain))
+    spellings = materialize(
+        ledger.where(F.isnotnull("consignee"))
+        .groupBy("consignee")
+        .agg(F.count_distinct("reference_number").alias("declarations"))
+        .withColumn("plain", plain_name(F.col("consignee")))
+        .withColumn("node", node)
+    )
+    forms = spellings.where(F.length(plain) >= min_typo_length).select("node", plain).distinct()
+    clustered = with_component(spellings, one_edit_links(forms))
+    most_declared_first = F.struct(-F.col("declarations"), "consignee")
+    clusters = clustered.groupBy("component").agg(
+        F.min_by("consignee", most_declared_first).alias("canonical_name"),
+        F.count("*").alias("spellings"),
+    )
+    return lookup(clustered, clusters, ["component"]).select(
+        "consignee", "declarations", "canonical_name", "spellings"
+    )
+
+
+def one_edit_links(forms: DataFrame) -> DataFrame:
+    """Edges that connect exactly those distinct `plain` forms which single edits connect.
+
+    Every form is listed whole and without each of its characters. Forms that leave the same rest
+    at the same position differ by a replacement; a form that is another's rest differs from it by
+    an insertion. As forms are distinct, the length and the alphabet bound the rows of one rest.
+    """
+    position = F.col("position")
+    rests = forms.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("plain")))).select(
+        "node", position, fingerprint(without_character(F.col("plain"), position)).alias("rest")
+    )
+    whole_form = F.max(F.when(position == 0, F.col("node"))).over(Window.partitionBy("rest"))
+    same_position = F.min("node").over(Window.partitionBy("rest", position))
+    return (
+        rests.withColumn("whole_form", whole_form)
+        .select("node", F.coalesce("whole_form", same_position).alias("neighbour"))
+    )

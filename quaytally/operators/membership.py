@@ -1,0 +1,55 @@
+"""A split-block Bloom filter over ledger keys, kept as a table so that it can have any size.
+
+A key's hash chooses one block of its window and one bit in each of the block's words. At 16 bits
+per key, about one absent key in a thousand is mistaken for a stored one.
+"""
+
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaytally.functions.rules import is_true
+from quaytally.operators.keyed import lookup
+from quaytally.operators.ledger import entries
+from quaytally.schemas import LEDGER_KEY, WINDOW
+
+_WORDS = [f"word_{index}" for index in range(8)]
+_KEYS_PER_BLOCK = 32
+
+
+def summarise_keys(ledger: DataFrame) -> DataFrame:
+    """One row per window and `block` that holds a key, with the window's `block_count`."""
+    keys = entries(ledger)
+    sizes = keys.groupBy(*WINDOW).agg(F.ceil(F.count("*") / _KEYS_PER_BLOCK).alias("block_count"))
+    return (
+        _with_block(keys, sizes)
+        .groupBy(*WINDOW, "block_count", "block")
+        .agg(*(F.bit_or(bit).alias(word) for word, bit in _bits().items()))
+    )
+
+
+def with_maybe_cached(probes: DataFrame, summary: DataFrame) -> DataFrame:
+    """Add `maybe_cached`, which is false only for keys that are certainly not stored."""
+    sizes = summary.select(*WINDOW, "block_count").distinct()
+    blocks = summary.drop("block_count")
+    all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items()))
+    return lookup(
+        _with_block(probes, sizes), blocks, [*WINDOW, "block"], scatter_nulls_by="reference_number"
+    ).select(*probes.columns, is_true(all_set).alias("maybe_cached"))
+
+
+def _with_block(keys: DataFrame, sizes: DataFrame) -> DataFrame:
+    block = F.pmod(F.xxhash64(F.lit("block"), *LEDGER_KEY), "block_count")
+    return lookup(keys, sizes, WINDOW).withColumns(
+        {"block": block, "bit_hash": F.xxhash64(F.lit("bits"), *LEDGER_KEY)}
+    )
+
+
+def _bits() -> dict[str, Column]:
+    """The key's bit in each word, chosen by six bits of its hash apiece."""
+    return {
+        word: F.expr(f"shiftleft(1L, int(shiftright(bit_hash, {6 * index}) & 63))")
+        for index, word in enumerate(_WORDS)
+    }

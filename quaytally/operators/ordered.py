@@ -1,0 +1,102 @@
+"""Walking through each key's rows in order without sending a whole key to one task.
+
+A window partitioned by the key alone would do just that. Here the rows are first cut by range into
+blocks of even size, so a hot key spans many blocks even if all its rows share one timestamp. Each
+block is handled alone, and only its first and last rows meet those of the key's other blocks.
+
+Results do not depend on where the cuts fall. `order` must identify a row within its key.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+
+def with_previous(
+    rows: DataFrame, keys: list[str], order: list[str], carried: list[str]
+) -> DataFrame:
+    """Add `previous`, a struct of the `carried` columns of the row before; null for a first row."""
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    value = F.struct(*carried)
+    is_edge = F.col("previous").isNull() | F.col("_is_last")
+    return (
+        _in_blocks(rows, keys, order)
+        .withColumns(
+            {
+                "previous": F.lag(value).over(in_block),
+                "_is_last": F.lead("_block").over(in_block).isNull(),
+            }
+        )
+        .withColumn("_across", F.lag(value).over(_edges(keys, is_edge).orderBy(*order)))
+        .withColumn("previous", F.coalesce("previous", "_across"))
+        .drop("_block", "_is_last", "_across")
+    )
+
+
+def collapse_runs(
+    rows: DataFrame, keys: list[str], order: list[str], fields: list[str]
+) -> DataFrame:
+    """One row per longest run of consecutive rows that are equal in `fields`.
+
+    `run_no` counts from 1 per key and `run_rows` is the run's length. `run_from` is the first
+    `order` column at the run's first row; `run_to` is the next run's `run_from`.
+    """
+    pieces = _runs_per_block(rows, keys, order, fields)
+    is_first = F.col("_piece") == 1
+    is_edge = is_first | F.col("_is_last")
+
+    # Along the edges, a block's first piece either continues the run before it or starts the next,
+    # and its last piece lies as many runs further as the block has pieces in between.
+    edges = _edges(keys, is_edge).orderBy("_block", "_piece")
+    continues = F.col("_value").eqNullSafe(F.lag("_value").over(edges))
+    advance = F.when(is_first, (~continues).cast("bigint")).otherwise(F.col("_piece") - 1)
+    stitched = pieces.withColumns(
+        {"_advance": advance, "run_to": F.coalesce("run_to", F.lead("run_from").over(edges))}
+    ).withColumn("_edge_run_no", F.sum("_advance").over(edges))
+
+    first_run_no = F.first("_edge_run_no").over(_running(keys, ["_piece"]))
+    return (
+        stitched.withColumn("run_no", first_run_no + F.col("_piece") - 1)
+        .groupBy(*keys, "run_no", "_value")
+        .agg(
+            F.min("run_from").alias("run_from"),
+            F.max_by("run_to", "_block").alias("run_to"),
+            F.sum("run_rows").alias("run_rows"),
+        )
+        .select(*keys, "run_no", "_value.*", "run_from", "run_to", "run_rows")
+    )
+
+
+def _runs_per_block(
+    rows: DataFrame, keys: list[str], order: list[str], fields: list[str]
+) -> DataFrame:
+    """Collapse runs as far as one block can see them, and number these pieces from 1."""
+    by_row = Window.partitionBy(*keys, "_block").orderBy(*order)
+    by_piece = Window.partitionBy(*keys, "_block").orderBy("_piece")
+    return (
+        _in_blocks(rows.select(*keys, *order, F.struct(*fields).alias("_value")), keys, order)
+        .withColumn("_changed", ~F.col("_value").eqNullSafe(F.lag("_value").over(by_row)))
+        .withColumn("_piece", F.count_if("_changed").over(_running(keys, order)))
+        .groupBy(*keys, "_block", "_piece", "_value")
+        .agg(F.min(order[0]).alias("run_from"), F.count("*").alias("run_rows"))
+        .withColumns(
+            {
+                "run_to": F.lead("run_from").over(by_piece),
+                "_is_last": F.lead("_piece").over(by_piece).isNull(),
+            }
+        )
+    )
+
+
+def _in_blocks(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Number the ranges. Their bounds are fixed with the shuffle, so a retried task agrees."""
+    return rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
+
+
+def _running(keys: list[str], order: list[str]) -> WindowSpec:
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    return in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _edges(keys: list[str], is_edge: Column) -> WindowSpec:
+    """Put a key's edge rows, two per block, into one partition; inner rows stay by block."""
+    return Window.partitionBy(*keys, F.when(~is_edge, F.col("_block")))

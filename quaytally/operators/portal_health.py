@@ -1,0 +1,88 @@
+"""Signs that the customs portal, or the reading of its pages, has stopped working."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quaytally.functions.documents import is_error_page
+from quaytally.functions.rules import first_reason
+from quaytally.functions.times import day_of, duration, hour_start
+from quaytally.operators.documents import READ_ORDER
+from quaytally.operators.keyed import latest_per_key
+from quaytally.operators.listings import parse_rows
+from quaytally.sources.pages import ROWS_PER_PAGE, with_listing_grid
+
+_PAGE_CLASSES = ["blank_pages", "error_pages", "rowless_pages", "short_pages", "full_pages"]
+
+
+def page_health(pages: DataFrame) -> DataFrame:
+    """Per capture day: the listing pages of each class, and how many of their rows fail to parse."""
+    html = F.coalesce("html", F.lit(""))
+    screened = pages.select(
+        day_of(F.col("captured_at")).alias("capture_date"),
+        first_reason(blank_pages=html == "", error_pages=is_error_page(html)).alias("page_class"),
+        "html",
+    ).withColumn("html", F.when(F.isnull("page_class"), html))
+    row_count = F.array_size("grid")
+    by_length = first_reason(
+        rowless_pages=row_count == 0,
+        short_pages=row_count < ROWS_PER_PAGE,
+        full_pages=row_count == ROWS_PER_PAGE,
+    )
+    rows = (
+        with_listing_grid(screened)
+        .withColumn("page_class", F.coalesce("page_class", by_length))
+        .select("capture_date", "page_class", F.posexplode_outer("grid").alias("position", "cells"))
+    )
+    is_row = F.isnotnull("position")
+    opens_page = F.coalesce("position", F.lit(0)) == 0
+    return (
+        parse_rows(rows)
+        .groupBy("capture_date")
+        .agg(
+            F.count_if(opens_page).alias("pages"),
+            *(
+                F.count_if(opens_page & (F.col("page_class") == name)).alias(name)
+                for name in _PAGE_CLASSES
+            ),
+            F.count_if(is_row).alias("extracted_rows"),
+            F.count_if(is_row & F.isnotnull("reject_reason")).alias("unparsable_rows"),
+        )
+    )
+
+
+def outages(reads: DataFrame, failure_share: float = 0.5) -> DataFrame:
+    """Runs of clock hours in which reads mostly failed, and the references that each stranded."""
+    attempts = reads.select("reference_number", *READ_ORDER, "server_error")
+    bad_hours = (
+        attempts.drop("reference_number")
+        .distinct()
+        .groupBy(_hour_of_capture())
+        .agg(F.count("*").alias("read_count"), F.count_if("server_error").alias("failed_reads"))
+        .where(F.col("failed_reads") >= F.col("read_count") * failure_share)
+    )
+    stranded = (
+        latest_per_key(attempts, ["reference_number"], READ_ORDER)
+        .where("server_error")
+        .groupBy(_hour_of_capture())
+        .agg(F.count("*").alias("stranded"))
+    )
+    # Consecutive hours keep their distance to their rank. The window sees one row per bad hour.
+    one_hour = duration(hours=1)
+    outage = F.col("hour") - F.row_number().over(Window.orderBy("hour")) * one_hour
+    return (
+        bad_hours.join(stranded, "hour", "left")
+        .withColumn("outage", outage)
+        .groupBy("outage")
+        .agg(
+            F.min("hour").alias("outage_start"),
+            (F.max("hour") + one_hour).alias("outage_end"),
+            F.sum("read_count").alias("read_count"),
+            F.sum("failed_reads").alias("failed_reads"),
+            F.coalesce(F.sum("stranded"), F.lit(0)).alias("stranded_references"),
+        )
+        .drop("outage")
+    )
+
+
+def _hour_of_capture() -> Column:
+    return hour_start(F.col("captured_at")).alias("hour")

@@ -1,0 +1,119 @@
+"""How declarations move through customs, seen over all their visits."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quaytally.functions.documents import APPROVED, FULL_CONTAINER, RELEASED, release_status
+from quaytally.functions.times import day_of
+from quaytally.operators.documents import READ_ORDER
+from quaytally.operators.keyed import latest_per_key
+from quaytally.operators.ledger import master_list
+from quaytally.operators.ordered import with_previous
+
+
+def is_usable() -> Column:
+    """Whether a read shows the progress table, and so says something about the release."""
+    return ~F.col("server_error") & F.isnotnull("release_cells")
+
+
+def with_status(reads: DataFrame) -> DataFrame:
+    """Add `release_status`, which is null for a read that is not usable."""
+    status = F.when(is_usable(), release_status(F.col("release_cells")))
+    return reads.withColumn("release_status", status)
+
+
+def first_time_with(status: str) -> Column:
+    """An aggregate: when a status was first seen."""
+    return F.min(F.when(F.col("release_status") == status, F.col("captured_at")))
+
+
+def milestones(reads: DataFrame) -> DataFrame:
+    """Per reference: first and last visit, first approval and release, changes and reversals."""
+    visits = (
+        with_status(reads.where(is_usable()))
+        .select("reference_number", *READ_ORDER, "release_status")
+        .distinct()
+    )
+    before = F.col("previous.release_status")
+    changed = F.isnotnull("previous") & ~before.eqNullSafe(F.col("release_status"))
+    return (
+        with_previous(visits, ["reference_number"], READ_ORDER, ["release_status"])
+        .groupBy("reference_number")
+        .agg(
+            F.count("*").alias("read_count"),
+            F.min("captured_at").alias("first_read_at"),
+            F.max("captured_at").alias("last_read_at"),
+            first_time_with(APPROVED).alias("approved_at"),
+            first_time_with(RELEASED).alias("released_at"),
+            F.count_if(changed).alias("status_changes"),
+            F.count_if(changed & (before == RELEASED)).alias("reversals"),
+        )
+    )
+
+
+def survival_curve(ledger: DataFrame, reads: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate, per declaration type, of the share still unreleased at each age.
+
+    The windows run over one row per type and day of age, not over declarations.
+    """
+    kind = "document_declaration_type"
+    outcomes = (
+        with_status(reads.where(is_usable()))
+        .groupBy("reference_number")
+        .agg(first_time_with(RELEASED).alias("released_at"), F.max("captured_at").alias("seen_at"))
+    )
+    age = F.datediff(day_of(F.coalesce("released_at", "seen_at")), "creation_date")
+    by_age = (
+        master_list(ledger, kind, "creation_date")
+        .join(outcomes, "reference_number")
+        .withColumn("age_days", age.cast("bigint"))
+        .where(F.isnotnull(kind) & (F.col("age_days") >= 0))
+        .groupBy(kind, "age_days")
+        .agg(F.count("*").alias("ended"), F.count("released_at").alias("released"))
+    )
+    oldest_first = Window.partitionBy(kind).orderBy(F.desc("age_days"))
+    youngest_first = Window.partitionBy(kind).orderBy("age_days")
+    staying = 1 - F.col("released") / F.col("at_risk")
+    return by_age.withColumn("at_risk", F.sum("ended").over(oldest_first)).select(
+        kind,
+        "age_days",
+        "at_risk",
+        "released",
+        (F.col("ended") - F.col("released")).alias("censored"),
+        F.product(staying).over(youngest_first).alias("unreleased_share"),
+    )
+
+
+def daily_backlog(reads: DataFrame) -> DataFrame:
+    """For every calendar day, how many references were last seen released and unreleased.
+
+    A reference is not repeated for each day on which it waits. It contributes a step of plus or
+    minus one when its state changes, and the steps are summed along the calendar.
+    """
+    is_released = F.col("release_status").eqNullSafe(RELEASED)
+    states = {
+        "released": is_released,
+        "unreleased": ~is_released,
+        "unreleased_fcl": ~is_released & F.col("container_type").eqNullSafe(FULL_CONTAINER),
+    }
+    visits = with_status(reads.where(is_usable())).select(
+        "reference_number",
+        day_of(F.col("captured_at")).alias("day"),
+        *READ_ORDER,
+        *(state.cast("int").alias(name) for name, state in states.items()),
+    )
+    # Both windows see one row per day at most: the first per reference, the second in all.
+    own_days = Window.partitionBy("reference_number").orderBy("day")
+    calendar = Window.orderBy("day")
+    steps = (
+        latest_per_key(visits, ["reference_number", "day"], READ_ORDER)
+        .withColumns({name: F.col(name) - F.lag(name, 1, 0).over(own_days) for name in states})
+        .groupBy("day")
+        .agg(*(F.sum(name).alias(name) for name in states))
+    )
+    holds_until = F.coalesce(F.date_sub(F.lead("day").over(calendar), 1), "day")
+    levels = steps.select(
+        F.sequence("day", holds_until).alias("days"),
+        *(F.sum(name).over(calendar).alias(name) for name in states),
+    )
+    return levels.select(F.explode("days").alias("backlog_date"), *states)

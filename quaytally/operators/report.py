@@ -1,0 +1,176 @@
+"""Reconciliation: the outcome of every ledger key, and the report and summaries drawn from it.
+
+An outcome has a `stage` and a `reject_reason` if the key drops out, and is a report row otherwise.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quaytally.functions.containers import declared_container
+from quaytally.functions.rules import first_reason
+from quaytally.functions.times import day_of, midnight
+from quaytally.operators.arrivals import WINDOW_CONTAINER, arrival_summary
+from quaytally.operators.containers import TEXT_ORDER
+from quaytally.operators.documents import LEDGER_CHECKS, READ_ORDER, judge_documents, with_document
+from quaytally.operators.keyed import as_of_day, latest_per_key, lookup
+from quaytally.operators.ledger import entries
+from quaytally.schemas import LEDGER_KEY, REPORT_COLUMNS, REPORT_FIELDS, WINDOW
+
+CONTAINER_CHECKS = ("no_container_number", "container_not_found")
+# The ledger fields that a report row shows.
+REPORTED_LEDGER_FIELDS = ("status", "document_number", "creation_date")
+
+
+def reconcile(
+    ledger: DataFrame,
+    documents: DataFrame,
+    containers: DataFrame,
+    events: DataFrame,
+    fields: tuple[str, ...] = REPORTED_LEDGER_FIELDS,
+) -> DataFrame:
+    """The outcome of every ledger key, with the ledger `fields` asked for.
+
+    `documents` and `containers` have one row per reference, and a reference has one key per window
+    at most, so the two joins on it share one partitioning and cannot be skewed.
+    """
+    keys = (
+        entries(ledger, "scraped", *fields)
+        .join(documents.select("reference_number", "document"), "reference_number", "left")
+        .join(containers.select("reference_number", "container_number"), "reference_number", "left")
+    )
+    return _trace(judge_documents(keys, LEDGER_CHECKS), events)
+
+
+def reconcile_as_of(
+    ledger: DataFrame, reads: DataFrame, texts: DataFrame, events: DataFrame, grace_days: int
+) -> DataFrame:
+    """The outcome of every key as it was known `grace_days` after the end of its window."""
+    last_day = F.date_add("window_end", grace_days)
+
+    def state_by_day(captures: DataFrame, order: list[str], state: str) -> DataFrame:
+        days = captures.select(
+            "reference_number", day_of(F.col("captured_at")).alias("day"), *order, state
+        )
+        return latest_per_key(days, ["reference_number", "day"], order).drop(*order)
+
+    # The struct tells a text that names no container from a day without a text.
+    text = F.struct(declared_container(F.col("first_page_text")).alias("container_number"))
+    states = state_by_day(with_document(reads), READ_ORDER, "document").unionByName(
+        state_by_day(texts.withColumn("text", text), TEXT_ORDER, "text"), allowMissingColumns=True
+    )
+    keys = entries(ledger, "scraped", *REPORTED_LEDGER_FIELDS).withColumn("day", last_day)
+    known = (
+        as_of_day(keys, states, ["reference_number"], "day")
+        .withColumn("container_number", F.col("text.container_number"))
+        .drop("text", "day")
+    )
+    filed_in_time = events.where(day_of(F.col("downloaded_at")) <= last_day)
+    return _trace(judge_documents(known, LEDGER_CHECKS), filed_in_time)
+
+
+def open_shipments(ledger: DataFrame, containers: DataFrame, events: DataFrame) -> DataFrame:
+    """The unfinished keys with their container and its first arrival: all but their document."""
+    keys = entries(ledger.where(~F.col("scraped")), *REPORTED_LEDGER_FIELDS).join(
+        containers.select("reference_number", "container_number"), "reference_number", "left"
+    )
+    return _with_arrivals(keys, events).select(*keys.columns, "first_arrival")
+
+
+def _trace(judged: DataFrame, events: DataFrame) -> DataFrame:
+    """Follow to the terminal only the containers that need it."""
+    followed = F.when(F.col("needs_container"), F.col("container_number"))
+    return judge_containers(_with_arrivals(judged.withColumn("container_number", followed), events))
+
+
+def _with_arrivals(keys: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the summary of the arrivals that each key's container has in the key's window."""
+    summary = arrival_summary(events)
+    return lookup(keys, summary, WINDOW_CONTAINER, scatter_nulls_by="reference_number")
+
+
+def judge_containers(traced: DataFrame) -> DataFrame:
+    """Finish the outcome of keys that have a judged document, a container and its arrivals."""
+    needed = F.col("needs_container")
+    failures = (F.isnull("container_number"), F.isnull("first_arrival"))
+    reason = F.when(needed, first_reason(**dict(zip(CONTAINER_CHECKS, failures))))
+    return traced.withColumns(
+        {
+            "stage": first_reason(
+                document=F.isnotnull("reject_reason"), container=reason.isNotNull()
+            ),
+            "reject_reason": F.coalesce("reject_reason", reason),
+        }
+    )
+
+
+def as_report_rows(outcomes: DataFrame, *extra: str) -> DataFrame:
+    """Outcomes in the report's columns, rejected ones too, followed by the `extra` columns."""
+    needed = F.col("needs_container")
+    return outcomes.withColumns(
+        {
+            "container_number": F.when(needed, F.col("container_number")),
+            "creation_date": midnight(F.col("creation_date")),
+            "document_status": F.col("status"),
+            "checked_date": F.when(needed, F.col("first_arrival")),
+        }
+    ).select(*REPORT_COLUMNS, *extra)
+
+
+def report_rows(outcomes: DataFrame) -> DataFrame:
+    """The shipment report: one row per key that was not rejected."""
+    return as_report_rows(outcomes.where(F.isnull("reject_reason")))
+
+
+def rejected_keys(outcomes: DataFrame) -> DataFrame:
+    """The keys that the report leaves out, with their stage and reason."""
+    rejected = outcomes.where(F.isnotnull("reject_reason"))
+    return rejected.select("stage", *LEDGER_KEY, "reject_reason")
+
+
+def funnel(outcomes: DataFrame) -> DataFrame:
+    """Per window: how many keys ended in each way, and the share that was reported."""
+    reason, needed = F.col("reject_reason"), F.col("needs_container")
+    reasons = (*LEDGER_CHECKS, *CONTAINER_CHECKS)
+    return outcomes.groupBy(*WINDOW).agg(
+        F.count("*").alias("ledger_keys"),
+        *(F.count_if(reason == name).alias(name) for name in reasons),
+        F.count_if(reason.isNull() & needed).alias("reported_with_arrival"),
+        F.count_if(reason.isNull() & ~needed).alias("reported_without_lookup"),
+        (F.count_if(reason.isNull()) / F.count("*")).alias("reported_share"),
+    )
+
+
+def most_waiting(outcomes: DataFrame, places: int) -> DataFrame:
+    """Per window, the consignees with the most unreleased full containers.
+
+    Spark applies the limit on the rank in every task first, so no window is sorted as a whole.
+    """
+    ranking = Window.partitionBy(*WINDOW).orderBy(F.desc("waiting"), "consignee")
+    measures = {
+        "waiting": F.count("*"),
+        "at_terminal": F.count("first_arrival"),
+        "containers": F.try_sum("number_of_containers"),
+        "oldest_creation_date": F.min("creation_date"),
+    }
+    return (
+        outcomes.where(F.col("needs_container") & F.isnotnull("consignee"))
+        .groupBy(*WINDOW, "consignee")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .select(*WINDOW, F.col("place").cast("bigint"), "consignee", *measures)
+    )
+
+
+def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that turn one report into another, by `change_kind`. A delete shows the old row."""
+    before, after = F.col("before"), F.col("after")
+    kind = first_reason(insert=before.isNull(), delete=after.isNull(), update=before != after)
+    values = F.struct(*REPORT_FIELDS)
+    return (
+        old.select(*LEDGER_KEY, values.alias("before"))
+        .join(new.select(*LEDGER_KEY, values.alias("after")), LEDGER_KEY, "full")
+        .select(*LEDGER_KEY, F.coalesce(after, before).alias("shown"), kind.alias("change_kind"))
+        .where(F.isnotnull("change_kind"))
+        .select(*LEDGER_KEY, "shown.*", "change_kind")
+    )

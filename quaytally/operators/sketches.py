@@ -1,0 +1,70 @@
+"""Estimates from summaries whose size does not grow with the rows that they describe."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quaytally.functions.times import day_of, month_start, week_start
+
+# 2**14 registers give a standard error of 0.8% in 8 KB.
+_HLL_LOG_REGISTERS = 14
+# The rank of a quantile is off by one part in this many at most.
+_QUANTILE_ACCURACY = 2000
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+
+def weekly_container_sketches(events: DataFrame) -> DataFrame:
+    """Per terminal and week: its `event_rows`, and a HyperLogLog `sketch` of its containers."""
+    # The sketch skips empty text, so it is given the hash of each number.
+    sketch = F.hll_sketch_agg(F.xxhash64("container_number"), _HLL_LOG_REGISTERS)
+    return (
+        events.where(F.isnotnull("container_number") & F.isnotnull("event_ts"))
+        .groupBy("terminal", week_start(day_of(F.col("event_ts"))).alias("week_start"))
+        .agg(F.count("*").alias("event_rows"), sketch.alias("sketch"))
+    )
+
+
+def container_estimates(sketches: DataFrame) -> DataFrame:
+    """Distinct containers per week and to date, from the weekly sketches alone."""
+    to_date = F.hll_union_agg("sketch").over(Window.partitionBy("terminal").orderBy("week_start"))
+    return sketches.select(
+        "terminal",
+        "week_start",
+        "event_rows",
+        F.hll_sketch_estimate("sketch").alias("containers"),
+        F.hll_sketch_estimate(to_date).alias("containers_to_date"),
+    )
+
+
+def lag_quantiles(first_arrivals: DataFrame) -> DataFrame:
+    """Per terminal and month of declaration: the typical and the worst waits for an arrival."""
+    estimates = F.percentile_approx("lag_minutes", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    return (
+        first_arrivals.where(F.isnotnull("arrived_at"))
+        .groupBy("terminal", month_start(F.col("creation_date")).alias("month_start"))
+        .agg(
+            F.count("*").alias("shipments"),
+            *(estimates[index].alias(name) for index, name in enumerate(_QUANTILES)),
+        )
+    )
+
+
+def frequent_containers(events: DataFrame, share: float = 0.002) -> DataFrame:
+    """Per terminal, every container with `share` of its rows, and none with less than half that.
+
+    The frequent-items sketch miscounts by 3.5 rows in every `tracked` at most, which is kept below
+    a quarter of `share`. Only one sketch per task and terminal is shuffled.
+    """
+    threshold = 0.75 * share
+    reported, tracked = round(2 / share), round(16 / share)
+    return (
+        events.where(F.isnotnull("container_number"))
+        .groupBy("terminal")
+        .agg(
+            F.count("*").alias("terminal_rows"),
+            F.expr(f"approx_top_k(container_number, {reported}, {tracked})").alias("top"),
+        )
+        .select(
+            "terminal", F.inline("top").alias("container_number", "estimated_rows"), "terminal_rows"
+        )
+        .where(F.col("estimated_rows") >= F.col("terminal_rows") * threshold)
+    )

@@ -1,0 +1,65 @@
+"""The requested windows, and matching rows to them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaytally.functions.windows import folder_name, search_date, window_defect
+from quaytally.operators.keyed import lookup
+from quaytally.schemas import WINDOW
+
+
+def judge_windows(requests: DataFrame) -> DataFrame:
+    """Add `reject_reason`, which is null for a valid window."""
+    return requests.withColumn("reject_reason", window_defect(*map(F.col, WINDOW)))
+
+
+def valid_windows(requests: DataFrame) -> DataFrame:
+    """The requests that may be served."""
+    return judge_windows(requests).where(F.isnull("reject_reason")).drop("reject_reason")
+
+
+def describe_windows(requests: DataFrame) -> DataFrame:
+    """Judge each request and give the valid ones their length, folder name and search dates."""
+    start, end = map(F.col, WINDOW)
+    descriptions = {
+        "day_count": F.greatest(F.datediff(end, start) + 1, F.lit(0)).cast("bigint"),
+        "folder_name": folder_name(start, end),
+        "search_from": search_date(start),
+        "search_to": search_date(end),
+    }
+    is_valid = F.isnull("reject_reason")
+    return judge_windows(requests).withColumns(
+        {name: F.when(is_valid, value) for name, value in descriptions.items()}
+    )
+
+
+def has_days() -> Column:
+    """Whether a row's window is not reversed."""
+    return F.col("window_start") <= F.col("window_end")
+
+
+def in_window(day: Column) -> Column:
+    """Whether a row's window contains `day`."""
+    return day.between(*map(F.col, WINDOW))
+
+
+def assign_windows(
+    rows: DataFrame, day: Column, requests: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Repeat each row for every distinct valid window that contains its `day`.
+
+    A valid window has eight days at most, so listing them turns the range test into an equi-join.
+    """
+    window_days = (
+        valid_windows(requests)
+        .where(has_days())
+        .select(*WINDOW)
+        .distinct()
+        .withColumn("_day", F.explode(F.sequence(*WINDOW)))
+    )
+    return lookup(rows.withColumn("_day", day), window_days, ["_day"], how).drop("_day")
+
+
+def crawl_windows(crawls: DataFrame, requests: DataFrame) -> DataFrame:
+    """The crawls that serve a valid window, with its dates."""
+    return lookup(crawls, valid_windows(requests), ["window_id"], "inner").drop("window_id")

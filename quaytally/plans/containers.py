@@ -1,0 +1,80 @@
+"""Containers: which ones declarations name, and when they reached a terminal."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quaytally.operators import arrivals, containers
+from quaytally.operators.documents import classify
+from quaytally.plans.workspace import Workspace
+
+
+def extract_container_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each declaration's container number from the text of its PDF's first page."""
+    return Workspace(spark, data_dir).containers()
+
+
+def declared_container_counts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """List all containers that a declaration names against its count; the report follows one."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    return containers.compare_counts(work.ledger(), work.read("declaration_texts"))
+
+
+def container_number_checks(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Test the form and check digit of every number on either side, to explain failed lookups."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    return containers.check_numbers(work.events(), work.containers())
+
+
+def double_declared_containers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Flag full containers that two declarations claim within a week; one arrival fits both."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    classified = classify(work.read("detail_reads"))
+    return containers.double_claims(work.ledger(), classified, work.containers())
+
+
+def container_arrivals(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Look up all arrivals of every declared container in its window's exports."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    lookups = arrivals.container_lookups(work.ledger(), work.containers())
+    return arrivals.all_arrivals(lookups, work.events())
+
+
+def containers_not_found(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """List the declared containers that have no arrival in their window's exports."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    lookups = arrivals.container_lookups(work.ledger(), work.containers())
+    return arrivals.never_arrived(lookups, work.events())
+
+
+def container_typo_candidates(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Suggest arrived containers that are one typing error away from a number not found."""
+    missing = containers_not_found(spark, data_dir, warehouse_dir)
+    return arrivals.typo_candidates(missing, Workspace(spark, data_dir, warehouse_dir).events())
+
+
+def arrivals_across_windows(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Find each declared container's first arrival, also where a later window's export has it."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    return arrivals.first_arrivals(work.ledger(), work.containers(), work.events())
+
+
+def undeclared_arrivals(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Reconcile the other way: find containers that arrived without a recent declaration."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    listed = containers.latest_container_lists(work.read("declaration_texts"))
+    return arrivals.arrivals_without_declaration(work.events(), work.ledger(), listed)

@@ -1,0 +1,115 @@
+"""Detail pages: what they say about each declaration and its release."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quaytally.functions.documents import STRICT_RULE, lenient_status
+from quaytally.operators import documents, portal_health, releases
+from quaytally.operators.crawls import kept_rows
+from quaytally.operators.keyed import lookup
+from quaytally.operators.ledger import whole_entries
+from quaytally.operators.listings import accepted_declarations
+from quaytally.plans.workspace import Workspace
+from quaytally.schemas import DOCUMENT_FIELDS, FORM_FIELDS, LEDGER_KEY
+from quaytally.sources.captures import Captures
+from quaytally.sources.pages import detail_visits
+from quaytally.sources.scratch import materialize
+
+DETAIL_URL_PREFIX = "https://customs.example/detail?ApplNo="
+PDF_URL_PREFIX = "https://customs.example/pdf?aplid="
+
+
+def extract_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the error state, form values and progress table of every saved detail page."""
+    pages = Captures(spark, data_dir).read_for_parsing("detail_pages")
+    return detail_visits(pages.drop("captured_at"))
+
+
+def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each declaration its current release status and say whether it needs a follow-up."""
+    lenient = F.when(F.isnull("reject_reason"), lenient_status(F.col("release_status")))
+    return documents.classify(Captures(spark, data_dir).read("detail_reads")).select(
+        "reference_number",
+        "read_id",
+        "reject_reason",
+        *FORM_FIELDS,
+        "release_status",
+        lenient.alias("lenient_status"),
+        "needs_container",
+    )
+
+
+def process_ledger_documents(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Check every ledger key's latest detail page, and prune the invalid and finished keys.
+
+    Writes `removed_keys` and `ledger`. Returns the verdict and document of every key checked.
+    """
+    work = Workspace(spark, data_dir, warehouse_dir)
+    page_visits = detail_visits(work.captures.read_for_parsing("detail_pages"))
+    latest = documents.latest_of_pages_and_reads(page_visits, work.read("detail_reads"))
+    checked = materialize(documents.check_entries(whole_entries(work.ledger()), latest))
+    # A removal is recorded before it is made, so a stop in between loses neither row nor reason.
+    work.warehouse.removed_keys().merge(checked.where(F.isnotnull("reject_reason")))
+    work.replace_ledger(checked.where(F.isnull("reject_reason")))
+    return checked.select(*LEDGER_KEY, "reject_reason", *DOCUMENT_FIELDS)
+
+
+def crawl_and_scrape_direct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the rows that crawls keep straight to their documents, by the strict release rule."""
+    work = Workspace(spark, data_dir)
+    rows = kept_rows(accepted_declarations(work.read("listing_cells")), work.crawls())
+    latest = documents.latest_documents(work.read("detail_reads"), STRICT_RULE).drop("read_id")
+    visited = lookup(
+        rows.select("row_id", "crawl_id", "reference_number"), latest, ["reference_number"]
+    )
+    return documents.judge_documents(visited, documents.DIRECT_CHECKS, STRICT_RULE)
+
+
+def document_fetch_manifest(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    detail_prefix: str = DETAIL_URL_PREFIX,
+    pdf_prefix: str = PDF_URL_PREFIX,
+) -> DataFrame:
+    """List the detail pages and PDFs that are still to be fetched. Writes `document_fetches`."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    pending = documents.pending_fetches(
+        work.ledger(),
+        documents.classify(work.read("detail_reads")),
+        work.containers(),
+        {"detail": detail_prefix, "pdf": pdf_prefix},
+    )
+    return work.warehouse.publish("document_fetches", pending)
+
+
+def reused_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find invoice numbers that stand on more than one declaration, a sign of double filing."""
+    reads = Captures(spark, data_dir).read("detail_reads")
+    return documents.shared_invoices(documents.classify(reads))
+
+
+def release_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each declaration through customs: first approval, first release and reversals."""
+    return releases.milestones(Captures(spark, data_dir).read("detail_reads"))
+
+
+def release_time_curve(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Show how long release takes per declaration type, allowing for those still waiting."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    return releases.survival_curve(work.ledger(), work.read("detail_reads"))
+
+
+def unreleased_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruct for every day how many declarations were known to be waiting for release."""
+    return releases.daily_backlog(Captures(spark, data_dir).read("detail_reads"))
+
+
+def portal_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the hours in which the portal mostly failed, and the references to visit again."""
+    return portal_health.outages(Captures(spark, data_dir).read("detail_reads"))

@@ -1,0 +1,94 @@
+"""The whole reconciliation, from raw captures to the report, as one restartable run."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quaytally.operators import exports, report
+from quaytally.operators.crawls import admit_pages
+from quaytally.operators.documents import latest_documents
+from quaytally.operators.windows import judge_windows
+from quaytally.plans.workspace import Workspace
+from quaytally.schemas import DECLARATION_FIELDS, LEDGER_SCHEMA, WINDOW
+from quaytally.sources.pages import detail_visits
+from quaytally.sources.scratch import materialize
+from quaytally.sources.tables import StoredTable
+from quaytally.sources.terminal_csv import unreadable_exports
+
+_SKIPPED_ROW_SCHEMA = """
+    stage STRING, page_id BIGINT, seq BIGINT, window_start DATE, window_end DATE,
+    reference_number STRING, reject_reason STRING"""
+
+
+def reconcile_from_captures(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Build ledgers, event store and report from saved pages, texts and downloads alone.
+
+    Replaces `ledger`, `events`, `rejects` and `report`, and returns the report. If the last run
+    on this warehouse stopped early, its finished stages are kept and only the others are done.
+    """
+    run = _Run(Workspace(spark, data_dir, warehouse_dir))
+    for stage, last_table in (
+        (run.read_listings, run.listed),
+        (run.file_exports, run.event_store),
+        (run.write_report, run.report),
+    ):
+        if not last_table.has_label(run.label):
+            stage()
+    return run.report.read()
+
+
+class _Run:
+    """The stages of one run. All their writes carry the run's label, and the report comes last."""
+
+    def __init__(self, work: Workspace):
+        warehouse, spark = work.warehouse, work.warehouse.spark
+        self.work = work
+        self.listed = StoredTable(spark, warehouse.path("stages/listed"), LEDGER_SCHEMA)
+        self.skipped = StoredTable(spark, warehouse.path("stages/skipped"), _SKIPPED_ROW_SCHEMA)
+        self.event_store = warehouse.event_store()
+        self.report = warehouse.report()
+        finished_runs = sum(commit.label.startswith("run_") for commit in self.report.commits())
+        self.label = f"run_{finished_runs + 1}"
+
+    def read_listings(self) -> None:
+        pages = self.work.captures.read_for_parsing("listing_pages")
+        listed, skipped = admit_pages(pages, self.work.crawls())
+        self.skipped.replace(skipped, self.label)
+        self.listed.replace(listed, self.label)
+
+    def file_exports(self) -> None:
+        files = self.work.captures.read_for_parsing("export_files")
+        latest = exports.latest_downloads(files)
+        filing = exports.filing(exports.events_of_downloads(files, latest), latest)
+        self.event_store.replace(filing, self.label)
+
+    def write_report(self) -> None:
+        visits = detail_visits(self.work.captures.read_for_parsing("detail_pages"))
+        outcomes = materialize(
+            report.reconcile(
+                self.listed.read(),
+                latest_documents(visits.withColumnRenamed("page_id", "read_id")),
+                self.work.containers(),
+                self.event_store.events(),
+                tuple(DECLARATION_FIELDS),
+            )
+        )
+        has_valid_document = ~F.col("stage").eqNullSafe("document")
+        self.work.warehouse.ledger().replace(outcomes.where(has_valid_document), self.label)
+        self.work.warehouse.publish("rejects", self._rejects(outcomes), ["stage"])
+        self.report.replace(report.report_rows(outcomes), self.label)
+
+    def _rejects(self, outcomes: DataFrame) -> DataFrame:
+        """Refused windows, listing rows, export files and ledger keys, each with its own id."""
+        windows = judge_windows(self.work.read("run_windows")).where(F.isnotnull("reject_reason"))
+        files = unreadable_exports(exports.finished_downloads(self.work.read("export_files")))
+        stages = (
+            report.rejected_keys(outcomes),
+            self.skipped.read(),
+            windows.withColumn("stage", F.lit("window")),
+            files.select(F.lit("export").alias("stage"), "export_id", *WINDOW, "reject_reason"),
+        )
+        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), stages)

@@ -1,0 +1,48 @@
+"""Approximate answers from compact summaries."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quaytally.operators import membership, sketches
+from quaytally.operators.arrivals import first_arrivals
+from quaytally.operators.ledger import calls_of_type
+from quaytally.plans.workspace import Workspace
+
+
+def approx_distinct_containers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Estimate each terminal's distinct containers per week and to date.
+
+    Writes `container_sketches`, which `hll_union_agg` combines over any weeks and terminals.
+    """
+    work = Workspace(spark, data_dir, warehouse_dir)
+    weekly = sketches.weekly_container_sketches(work.events())
+    return sketches.container_estimates(work.warehouse.publish("container_sketches", weekly))
+
+
+def approx_arrival_lag_quantiles(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Estimate the typical and worst waits from declaration to arrival, by terminal and month."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    return sketches.lag_quantiles(first_arrivals(work.ledger(), work.containers(), work.events()))
+
+
+def approx_frequent_containers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Detect numbers that dominate a terminal's exports, such as placeholders."""
+    return sketches.frequent_containers(Workspace(spark, data_dir, warehouse_dir).events())
+
+
+def approx_ledger_membership(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Answer `check` calls from a summary that knows when a key is certainly not stored.
+
+    Writes the summary as `ledger_filter`.
+    """
+    work = Workspace(spark, data_dir, warehouse_dir)
+    summary = work.warehouse.publish("ledger_filter", membership.summarise_keys(work.ledger()))
+    checks = calls_of_type(work.read("ledger_calls"), "check").distinct()
+    return membership.with_maybe_cached(checks, summary)

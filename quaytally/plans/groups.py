@@ -1,0 +1,21 @@
+"""Records that belong together through chains of shared or nearly equal values."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quaytally.operators import linkage
+from quaytally.plans.workspace import Workspace
+
+
+def consignment_groups(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Group declarations tied by waybills or containers, since a hold on one can delay them all."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    return linkage.consignments(work.ledger(), work.containers())
+
+
+def consignee_clusters(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Unite the spellings of each consignee under one name, following chains of typing errors."""
+    return linkage.name_clusters(Workspace(spark, data_dir, warehouse_dir).ledger())

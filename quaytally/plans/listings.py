@@ -1,0 +1,107 @@
+"""From the customs portal's listing to the ledgers."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quaytally.operators import crawls, listings, portal_health, windows
+from quaytally.operators.ledger import whole_entries, without_keys_in
+from quaytally.plans.workspace import Workspace
+from quaytally.schemas import DECLARATION_FIELDS, LEDGER_COLUMNS, WINDOW
+from quaytally.sources.captures import Captures
+from quaytally.sources.pages import listing_rows
+from quaytally.sources.scratch import materialize
+
+
+def validate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check requested windows against the one-week limit; derive folder names and search dates."""
+    return windows.describe_windows(Captures(spark, data_dir).read("run_windows"))
+
+
+def extract_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the declaration rows and their cell texts out of saved listing pages."""
+    pages = Captures(spark, data_dir).read_for_parsing("listing_pages")
+    return listing_rows(pages).select("page_id", "crawl_id", "seq", "cells")
+
+
+def parse_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type every listing row as a declaration, or say why it cannot be one."""
+    parsed = listings.parse_rows(Captures(spark, data_dir).read("listing_cells"))
+    return parsed.select("row_id", "reference_number", *DECLARATION_FIELDS, "reject_reason")
+
+
+def eligible_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign accepted declarations to every requested window in which they were created."""
+    captures = Captures(spark, data_dir)
+    return listings.eligible_sightings(
+        captures.read("listing_cells"), captures.read("run_windows")
+    ).select(*WINDOW, "row_id", "reference_number", *DECLARATION_FIELDS)
+
+
+def crawl_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which eligible rows a crawl keeps, and which it misses by stopping at an old row."""
+    work = Workspace(spark, data_dir)
+    accepted = listings.accepted_declarations(work.read("listing_cells"))
+    return crawls.apply_cutoff(accepted, work.crawls()).select(
+        "row_id", "crawl_id", *WINDOW, "seq", "reference_number", "creation_date", "stop_seq", "kept"
+    )
+
+
+def crawl_listing_to_ledger(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Extend each window's ledger from saved listing pages, storing every reference once.
+
+    Writes `ledger` and `skipped_listing_rows`. Returns the whole ledger; `added` marks new rows.
+    """
+    work = Workspace(spark, data_dir, warehouse_dir)
+    stored = work.ledger()
+    pages = work.captures.read_for_parsing("listing_pages")
+    new, skipped = crawls.admit_pages(pages, work.crawls(), stored)
+    work.warehouse.publish("skipped_listing_rows", skipped)
+    work.extend_ledger(new)
+    return (
+        whole_entries(stored)
+        .withColumn("added", F.lit(False))
+        .unionByName(new.select(*LEDGER_COLUMNS, F.lit(True).alias("added")))
+    )
+
+
+def backfill_ledger(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Fill the gaps in all ledgers from the first sighting among all captured listing rows.
+
+    Writes `ledger`. Returns the added rows, with how many later sightings each one `refused`.
+    """
+    work = Workspace(spark, data_dir, warehouse_dir)
+    sightings = listings.eligible_sightings(work.read("listing_cells"), work.read("run_windows"))
+    missing = without_keys_in(listings.first_sightings(sightings), work.ledger())
+    new = materialize(missing.select(*LEDGER_COLUMNS, "row_id", "refused"))
+    work.extend_ledger(new)
+    return new
+
+
+def crawl_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the unfinished crawls and the listing address at which each has to go on."""
+    work = Workspace(spark, data_dir)
+    columns = ["crawl_id", "seq", "cells"]
+    from_pages = listing_rows(work.captures.read_for_parsing("listing_pages")).select(*columns)
+    rows = work.read("listing_cells").select(*columns).unionByName(from_pages)
+    return crawls.unfinished_crawls(rows, work.crawls(), work.read("branches"))
+
+
+def listing_page_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's blank, failed, rowless, short and full pages, to notice a broken capture."""
+    return portal_health.page_health(Captures(spark, data_dir).read_for_parsing("listing_pages"))
+
+
+def declaration_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build each declaration's versions from repeated crawls; the ledger keeps only the first."""
+    return listings.declaration_versions(Captures(spark, data_dir).read("listing_cells"))
+
+
+def recrawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the references that appeared or vanished between one crawl and its rerun."""
+    work = Workspace(spark, data_dir)
+    accepted = listings.accepted_declarations(work.read("listing_cells"))
+    return crawls.changes_between_runs(crawls.kept_rows(accepted, work.crawls()), work.crawls())

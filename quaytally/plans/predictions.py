@@ -1,0 +1,131 @@
+"""Learning from past shipments. Each job learns from before a day and predicts from that day on."""
+
+import math
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quaytally.functions.documents import RELEASED
+from quaytally.functions.times import MINUTES_PER_DAY
+from quaytally.models import anomalies, effects, forecast, quality
+from quaytally.operators.arrivals import ARRIVAL_HORIZON_DAYS, first_arrivals
+from quaytally.operators.documents import classify
+from quaytally.operators.events import daily_arrival_counts
+from quaytally.operators.ledger import master_list
+from quaytally.plans.workspace import Workspace
+from quaytally.sources.scratch import materialize
+
+FIRST_PREDICTED_DAY = date(2024, 3, 4)
+FIRST_FORECAST_DAY = date(2024, 3, 18)
+
+# Waits are skewed, so their logarithm is modelled. With nothing to learn from, two days are assumed.
+_LOG_LAG = effects.amount(prior_mean=math.log1p(2 * MINUTES_PER_DAY))
+
+
+def predict_unreleased(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    first_day: date = FIRST_PREDICTED_DAY,
+) -> DataFrame:
+    """Estimate how likely each new declaration is to stay unreleased, to order follow-up visits.
+
+    Writes `unreleased_model` and `unreleased_quality`.
+    """
+    work = Workspace(spark, data_dir, warehouse_dir)
+    unreleased = ~F.col("release_status").eqNullSafe(RELEASED)
+    labels = (
+        classify(work.read("detail_reads"))
+        .where(F.isnull("reject_reason"))
+        .select("reference_number", unreleased.cast("bigint").alias("label"))
+    )
+    declarations = master_list(work.ledger(), "creation_date", *effects.TRAIT_FIELDS)
+    past, new = _split(declarations.join(labels, "reference_number", "left"), "label", first_day)
+    model = _learn(work, "unreleased_model", past, F.col("label"), effects.PROBABILITY)
+    predictions = model.predict(new).select(
+        "reference_number", "label", F.col("prediction").alias("probability")
+    )
+    work.warehouse.publish("unreleased_quality", quality.ranking_quality(predictions))
+    return predictions
+
+
+def predict_arrival_lag(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    first_day: date = FIRST_PREDICTED_DAY,
+) -> DataFrame:
+    """Estimate how long after each new declaration its container will reach a terminal.
+
+    Writes `arrival_lag_model`, and `arrival_lag_quality` with the error against the median wait.
+    """
+    work = Workspace(spark, data_dir, warehouse_dir)
+    lags = first_arrivals(work.ledger(), work.containers(), work.events(), *effects.TRAIT_FIELDS)
+    past, new = _split(lags, "lag_minutes", first_day)
+    model = _learn(work, "arrival_lag_model", past, F.log1p("lag_minutes"), _LOG_LAG)
+    longest = F.lit(float(ARRIVAL_HORIZON_DAYS * MINUTES_PER_DAY))
+    minutes = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), longest)
+    predictions = model.predict(new).select(
+        "reference_number", "lag_minutes", minutes.alias("predicted_minutes")
+    )
+    median = past.agg(F.percentile_approx("lag_minutes", 0.5)).scalar()
+    errors = quality.error_against_baseline(predictions, "lag_minutes", "predicted_minutes", median)
+    work.warehouse.publish("arrival_lag_quality", errors)
+    return predictions
+
+
+def forecast_terminal_arrivals(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    first_day: date = FIRST_FORECAST_DAY,
+    days: int = 14,
+) -> DataFrame:
+    """Forecast each terminal's daily arrivals for the coming days.
+
+    Writes `arrival_forecast`, and `arrival_forecast_quality` with the error against a plain mean.
+    """
+    work = Workspace(spark, data_dir, warehouse_dir)
+    daily = materialize(daily_arrival_counts(work.events()))
+    rows = work.warehouse.publish("arrival_forecast", forecast.forecast_days(daily, first_day, days))
+    errors = quality.error_against_baseline(rows, "arrivals", "forecast", F.col("baseline"))
+    work.warehouse.publish("arrival_forecast_quality", errors)
+    return rows.drop("baseline")
+
+
+def unusual_declarations(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Flag declarations whose containers, quantity or weekday are odd for their consignee.
+
+    Writes what it learned as `consignee_profiles` and `declaration_type_profiles`.
+    """
+    work = Workspace(spark, data_dir, warehouse_dir)
+    declarations = master_list(work.ledger(), "creation_date", *effects.TRAIT_FIELDS)
+    classified = classify(work.read("detail_reads"))
+    measures = materialize(anomalies.shipment_measures(declarations, classified))
+    return anomalies.flag_unusual(
+        measures,
+        work.warehouse.publish("consignee_profiles", anomalies.profiles(measures, "party")),
+        work.warehouse.publish("declaration_type_profiles", anomalies.profiles(measures, "kind")),
+    )
+
+
+def _split(declarations: DataFrame, outcome: str, first_day: date) -> tuple[DataFrame, DataFrame]:
+    """The earlier declarations whose outcome is known, and all later ones, with their traits."""
+    rows = materialize(effects.with_traits(declarations))
+    is_past = F.col("creation_date") < F.lit(first_day)
+    return rows.where(is_past & F.isnotnull(outcome)), rows.where(~is_past)
+
+
+def _learn(
+    work: Workspace, name: str, examples: DataFrame, target: Column, objective: effects.Objective
+) -> effects.EffectsModel:
+    """Fit and save a model. Predictions are made from the saved one."""
+    fitted = effects.EffectsModel.fit(examples, target, objective)
+    saved = work.warehouse.publish(name, fitted.to_table(), ["trait"])
+    return effects.EffectsModel.from_table(saved, objective)

@@ -1,0 +1,105 @@
+"""The streaming jobs, run over the archived captures until they have caught up.
+
+Each returns its table as it then stands. Run again on the same warehouse, a job resumes from its
+checkpoint. To follow a live source instead, call the `start_...` functions of `quaytally.streaming`.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quaytally.operators.ledger import whole_entries
+from quaytally.operators.report import open_shipments
+from quaytally.plans.workspace import Workspace
+from quaytally.schemas import FILED_EVENT_COLUMNS, LEDGER_KEY
+from quaytally.sources.scratch import materialize
+from quaytally.streaming import arrivals, ingest, reads
+from quaytally.streaming.replay import replay, replay_in_order
+
+
+def stream_ledger_ingest(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Add listing rows to the ledgers in order of delivery, skipping what is stored already.
+
+    Keeps `ledger`, `ledger_additions` and `unparsable_rows`. `row_id` names an added row's source.
+    """
+    work = Workspace(spark, data_dir, warehouse_dir)
+    warehouse, crawls = work.warehouse, work.crawls()
+    if not warehouse.ledger().exists():
+        work.replace_ledger(whole_entries(work.ledger()))
+    for rows in replay_in_order(work.captures, "listing_cells", "row_id", warehouse):
+        ingest.start_ledger_ingest(rows, crawls, warehouse).awaitTermination()
+    additions = ingest.ledger_additions(warehouse).read()
+    sources = additions.groupBy(*LEDGER_KEY).agg(F.max("row_id").alias("row_id"))
+    return warehouse.ledger().read().join(sources, LEDGER_KEY, "left")
+
+
+def stream_terminal_exports(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Pick up finished downloads and keep the newest export of each slot filed in `events`."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    ingest.start_export_filing(_replay(work, "export_files"), work.warehouse).awaitTermination()
+    return work.warehouse.event_store().events().select(*FILED_EVENT_COLUMNS)
+
+
+def stream_shipment_report(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Keep `live_report` equal to the shipment report while detail reads stream in."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    shipments = materialize(open_shipments(work.ledger(), work.containers(), work.events()))
+    visits = _replay(work, "detail_reads")
+    reads.start_live_report(visits, shipments, work.warehouse).awaitTermination()
+    return reads.live_report(work.warehouse).read()
+
+
+def stream_release_status(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Keep every declaration's last known release status in `release_statuses`."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    reads.start_release_statuses(_replay(work, "detail_reads"), work.warehouse).awaitTermination()
+    return reads.release_statuses(work.warehouse).read()
+
+
+def stream_portal_error_rate(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Keep the portal's reads and failures over sliding six-hour periods in `portal_periods`."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    reads.start_error_rates(_replay(work, "detail_reads"), work.warehouse).awaitTermination()
+    return reads.error_rates(work.warehouse)
+
+
+def stream_overdue_releases(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Keep the full containers still unreleased two weeks after first sight in `overdue_alerts`."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    reads.start_overdue_alerts(_replay(work, "detail_reads"), work.warehouse).awaitTermination()
+    return reads.overdue_alerts(work.warehouse).read()
+
+
+def stream_hourly_arrivals(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Keep each terminal's arrivals per hour in `hourly_arrivals`, however late they are listed."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    records = _replay(work, "terminal_events")
+    arrivals.start_hourly_arrivals(records, work.warehouse).awaitTermination()
+    return arrivals.hourly_arrivals(work.warehouse).read()
+
+
+def stream_arrival_matches(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Match declarations with arrivals into `arrival_matches`, whichever side comes first."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    texts, records = _replay(work, "declaration_texts"), _replay(work, "terminal_events")
+    arrivals.start_arrival_matches(texts, records, work.warehouse).awaitTermination()
+    return arrivals.arrival_matches(work.warehouse).read()
+
+
+def _replay(work: Workspace, table: str) -> DataFrame:
+    return replay(work.captures, table, work.warehouse)

@@ -1,0 +1,126 @@
+"""Terminal exports: filing them, and the history of events that they add up to."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quaytally.functions.times import day_of
+from quaytally.operators import events, exports
+from quaytally.operators.keyed import lookup
+from quaytally.operators.windows import assign_windows
+from quaytally.plans.workspace import Workspace
+from quaytally.schemas import EVENT, FILED_EVENT_COLUMNS, SLOT, WINDOW
+from quaytally.sources.captures import Captures
+from quaytally.sources.scratch import materialize
+from quaytally.sources.terminal_csv import REQUIRED_COLUMNS, export_records, unreadable_exports
+
+EXPORT_URL_PATTERN = "https://{terminal}.gate.example/transactions?facility={TERMINAL}"
+
+
+def scan_terminal_exports(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Read all finished downloads into one table, whatever their column order.
+
+    Writes `unreadable_exports`, the files that lack a required column.
+    """
+    work = Workspace(spark, data_dir, warehouse_dir)
+    files = exports.finished_downloads(work.captures.read_for_parsing("export_files"))
+    work.warehouse.publish("unreadable_exports", unreadable_exports(files))
+    return export_records(files).select("export_id", "record_no", *REQUIRED_COLUMNS.values())
+
+
+def land_terminal_exports(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """File each slot's newest finished download in place of the export that it holds.
+
+    Writes `unreadable_exports` and `events`, and returns all filed records. The first run takes
+    over the captured `terminal_events`; later runs write only the slots that change.
+    """
+    work = Workspace(spark, data_dir, warehouse_dir)
+    store, receipts = work.warehouse.event_store(), work.receipts()
+    files = exports.finished_downloads(work.captures.read_for_parsing("export_files"))
+    work.warehouse.publish("unreadable_exports", unreadable_exports(files))
+
+    newer = materialize(exports.superseding_downloads(files, receipts))
+    landed = exports.filing(exports.events_of_downloads(files, newer), newer)
+    if not store.exists():
+        captured = exports.filing(work.events(), receipts)
+        landed = landed.unionByName(lookup(captured, newer.select(*SLOT), SLOT, "left_anti"))
+    store.append(landed)
+    return store.events().select(*FILED_EVENT_COLUMNS)
+
+
+def parse_terminal_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the time of every captured terminal record and mark the arrivals."""
+    return events.type_events(Captures(spark, data_dir).read("terminal_events")).select(
+        "export_id",
+        "terminal",
+        "container_number",
+        "point_event",
+        "event_date",
+        "event_ts",
+        events.is_arrival().alias("is_arrival"),
+    )
+
+
+def terminal_event_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Merge overlapping exports into a history in which each event stands once.
+
+    Writes `event_history`, and `incomplete_records` for the records that are left out.
+    """
+    work = Workspace(spark, data_dir, warehouse_dir)
+    records = work.events()
+    judged = records.withColumn("reject_reason", events.event_defect())
+    work.warehouse.publish("incomplete_records", judged.where(F.isnotnull("reject_reason")))
+    return work.warehouse.publish("event_history", events.event_history(records))
+
+
+def events_in_window(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Cut the filed events to every requested window, as the portal's date search would."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    return assign_windows(
+        events.distinct_events(work.events()), day_of(F.col("event_ts")), work.read("run_windows")
+    ).select(*WINDOW, *EVENT)
+
+
+def export_fetch_manifest(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    url_pattern: str = EXPORT_URL_PATTERN,
+) -> DataFrame:
+    """List the exports that are missing or were downloaded too early. Writes `export_fetches`."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    outstanding = exports.outstanding_exports(
+        work.crawls(), work.read("branches"), work.receipts(), work.read("export_files"), url_pattern
+    )
+    return work.warehouse.publish("export_fetches", outstanding)
+
+
+def export_revision_diff(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Before downloads replace filed exports, show the events that were added or withdrawn."""
+    work = Workspace(spark, data_dir, warehouse_dir)
+    files = work.captures.read_for_parsing("export_files")
+    return exports.revision_differences(files, work.events(), work.receipts())
+
+
+def container_visits(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Split each container's events into visits, to tell its reuse from a single shipment."""
+    return events.terminal_visits(Workspace(spark, data_dir, warehouse_dir).events())
+
+
+def terminal_daily_arrivals(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Report each terminal's arrivals per day, its share of the day and its trailing week."""
+    return events.daily_traffic(Workspace(spark, data_dir, warehouse_dir).events())

@@ -1,0 +1,77 @@
+"""What a job works on: the captures that it reads and the warehouse that it keeps."""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quaytally.operators.containers import latest_containers
+from quaytally.operators.documents import latest_documents
+from quaytally.operators.events import type_events
+from quaytally.operators.exports import receipts_of_records
+from quaytally.operators.ledger import whole_entries
+from quaytally.operators.report import REPORTED_LEDGER_FIELDS, reconcile
+from quaytally.operators.windows import crawl_windows
+from quaytally.schemas import LEDGER_COLUMNS
+from quaytally.sources.captures import Captures
+from quaytally.sources.warehouse import Warehouse
+
+
+class Workspace:
+    """Captures in `data_dir`, and results in `warehouse_dir`.
+
+    The captured `ledger_rows` and `terminal_events` are the starting state. Once a job has written
+    ledgers or filed events to the warehouse, later jobs on that warehouse read those instead.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None):
+        self.captures = Captures(spark, data_dir)
+        self._warehouse_dir = warehouse_dir
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.captures.spark, self._warehouse_dir)
+
+    def read(self, table: str) -> DataFrame:
+        return self.captures.read(table)
+
+    def ledger(self) -> DataFrame:
+        """The ledgers as the job finds them. Its own later writes do not change this DataFrame."""
+        if self._warehouse_dir and self.warehouse.ledger().exists():
+            return self.warehouse.ledger().read()
+        return self.read("ledger_rows")
+
+    def events(self) -> DataFrame:
+        """The filed terminal records, typed, as the job finds them."""
+        if self._warehouse_dir and self.warehouse.event_store().exists():
+            return self.warehouse.event_store().events()
+        return type_events(self.read("terminal_events"))
+
+    def receipts(self) -> DataFrame:
+        """The filed slots and when their exports were downloaded, as the job finds them."""
+        if self._warehouse_dir and self.warehouse.event_store().exists():
+            return self.warehouse.event_store().receipts()
+        return receipts_of_records(self.read("terminal_events"))
+
+    def crawls(self) -> DataFrame:
+        """The crawls of valid windows, with their dates."""
+        return crawl_windows(self.read("crawls"), self.read("run_windows"))
+
+    def containers(self) -> DataFrame:
+        """The container that each reference's latest text names."""
+        return latest_containers(self.read("declaration_texts"))
+
+    def outcomes(self, fields: tuple[str, ...] = REPORTED_LEDGER_FIELDS) -> DataFrame:
+        """How reconciliation ends for every ledger key."""
+        documents = latest_documents(self.read("detail_reads"))
+        return reconcile(self.ledger(), documents, self.containers(), self.events(), fields)
+
+    def replace_ledger(self, rows: DataFrame) -> None:
+        self.warehouse.ledger().replace(rows)
+
+    def extend_ledger(self, new_rows: DataFrame) -> None:
+        """Add rows for new keys. Stored rows are written only once, when the table is created."""
+        table = self.warehouse.ledger()
+        if table.exists():
+            table.append(new_rows)
+        else:
+            table.replace(whole_entries(self.ledger()).unionByName(new_rows.select(*LEDGER_COLUMNS)))

@@ -1,0 +1,26 @@
+"""A Spark session with the settings that the jobs are designed for."""
+
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
+
+DEFAULT_SETTINGS = {
+    # Joins leave broadcasting and the splitting of hot keys to adaptive execution.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # No capture is ever too late, so stream state has to live on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording a Python call site for every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(
+    app_name: str = "quaytally", settings: dict[str, str] | None = None
+) -> SparkSession:
+    """Start a session, or join the running one. `settings` override the defaults."""
+    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
+    return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()

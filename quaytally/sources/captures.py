@@ -1,0 +1,37 @@
+"""The input folder: one Parquet table per kind of capture, read with its declared schema."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quaytally.schemas import CAPTURE_SCHEMAS
+from quaytally.sources.filesystem import Location
+
+# Spark does not cut files into smaller splits than this by default.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
+
+@dataclass(frozen=True)
+class Captures:
+    """The tables in `folder`. Each is a file or a folder of files named `<table>.parquet`."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(CAPTURE_SCHEMAS[table]).parquet(self.path(table))
+
+    def read_for_parsing(self, table: str) -> DataFrame:
+        """Read a table of whole pages or files so that every core gets a share of them.
+
+        Markup compresses so well that a table too small to be split can still be slow to parse.
+        Only such a table is shuffled; a larger one is parsed where it is read.
+        """
+        rows = self.read(table)
+        cores = self.spark.sparkContext.defaultParallelism
+        if Location(self.spark, self.path(table)).size_in_bytes() >= cores * _SMALLEST_SPLIT_BYTES:
+            return rows
+        return rows.repartition(cores, rows.columns[0])

@@ -1,0 +1,43 @@
+"""The filed terminal events, in folders by window and terminal.
+
+A slot (branch, terminal and window) holds the records of one export. Beside its records every
+export leaves one receipt row, so that an export without records still replaces its predecessor and
+still keeps older downloads out.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quaytally.operators.keyed import lookup
+from quaytally.schemas import EVENT_STORE_SCHEMA, SLOT, WINDOW
+from quaytally.sources.tables import StoredTable
+
+
+class EventStore(StoredTable):
+    """A table in which an appended slot replaces what earlier commits hold for that slot."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, EVENT_STORE_SCHEMA, partition_by=[*WINDOW, "terminal"])
+
+    def events(self) -> DataFrame:
+        """One row per filed record."""
+        return self.read().where(~F.col("is_receipt")).drop("is_receipt")
+
+    def receipts(self, where: Column | None = None) -> DataFrame:
+        """One row per filed slot, with the `downloaded_at` and `export_id` of its export."""
+        return self.read(where).where("is_receipt").select(*SLOT, "downloaded_at", "export_id")
+
+    def _current(self, rows: DataFrame, commit_count: int) -> DataFrame:
+        # An empty name and a null share one partition folder, and a terminal is never null.
+        rows = rows.fillna({"terminal": ""})
+        if commit_count <= 1:
+            return rows
+        refiled = (
+            rows.where("is_receipt")
+            .groupBy(*SLOT)
+            .agg(F.max("commit").alias("latest_commit"), F.count("*").alias("filings"))
+            .where(F.col("filings") > 1)
+        )
+        return lookup(rows, refiled, SLOT).where(
+            F.col("commit") == F.coalesce("latest_commit", "commit")
+        )

@@ -1,0 +1,37 @@
+"""The few file operations that jobs need, on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, addressed through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        context = spark.sparkContext
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The folder's entries in ascending order; none if it does not exist."""
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def size_in_bytes(self) -> int:
+        return self._system.getContentSummary(self._path).getLength()
+
+    def file_count(self) -> int:
+        return self._system.getContentSummary(self._path).getFileCount()
+
+    def create_empty_file(self) -> None:
+        """Create the file and its parent folders. Fails if the file is there already."""
+        self._system.create(self._path, False).close()
+
+    def create_temporary_folder(self) -> None:
+        """Create a folder that goes away with the application. Fails if it is there already."""
+        if self.exists():
+            raise FileExistsError(self._path.toString())
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)

@@ -1,0 +1,43 @@
+"""The file formats of stored tables."""
+
+from dataclasses import dataclass, field
+from uuid import uuid4
+
+
+@dataclass(frozen=True)
+class FileFormat:
+    """A Spark data source and the options under which it gives back what it was given."""
+
+    name: str
+    write_options: dict[str, str] = field(default_factory=dict)
+    read_options: dict[str, str] = field(default_factory=dict)
+
+
+PARQUET = FileFormat("parquet")
+
+_CSV_DIALECT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    # With a fixed record separator, carriage returns inside a value are left alone.
+    "lineSep": "\n",
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# Null is an empty field and the empty text is `""`, so no text has to be reserved for null.
+CSV = FileFormat(
+    "csv",
+    # Files with line breaks inside values cannot be split for reading, so they are kept short.
+    write_options={**_CSV_DIALECT, "maxRecordsPerFile": "1000000"},
+    read_options={
+        **_CSV_DIALECT,
+        "multiLine": "true",
+        # By default the reader takes `""` for null too. A marker that no file holds stops that.
+        "nullValue": uuid4().hex,
+        # Refuse other headers and malformed records instead of binding columns by position.
+        "enforceSchema": "false",
+        "mode": "FAILFAST",
+    },
+)

@@ -1,0 +1,136 @@
+"""Just enough of a browser's reading of HTML to find table cells and form values."""
+
+import re
+from collections.abc import Iterator
+from html import unescape
+from html.entities import html5
+
+from quaytally.functions.text import WHITE_SPACE
+
+# An element is its tag and its children; a child is an element or undecoded text.
+Element = tuple[str, list]
+# A step of a path is a tag and its position among like children, counted from 1, or 0 for any.
+Step = tuple[str, int]
+
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_IMPLIED = frozenset(["html", "head", "body"])
+# How far below its table each part of a table stands, and what is implied on the way down.
+_TABLE_DEPTH = {"table": 0, "caption": 1, "thead": 1, "tbody": 1, "tfoot": 1, "tr": 2, "td": 3, "th": 3}
+_IMPLIED_AT_DEPTH = {1: "tbody", 2: "tr"}
+
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+_MARKUP = re.compile(
+    rf"""<(?:
+        (?:script(?=[\s/>]).*?(?:</script\b[^>]*>|\Z)|style(?=[\s/>]).*?(?:</style\b[^>]*>|\Z))
+      | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>
+      | !--(?:-?>|.*?(?:--!?>|\Z))
+      | [!?/][^>]*>?
+      | [a-z].*  # a tag that the end of the page cut off
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]+[;=]?)")
+_WHITE_SPACE_RUN = re.compile(f"[{WHITE_SPACE}]+")
+
+
+def parse(html: str) -> tuple[Element, dict[str, str]]:
+    """The page's body, and the value of the first element with each `name` attribute."""
+    stack: list[Element] = [("body", [])]
+    tables: list[int] = []
+    values: dict[str, str] = {}
+    parts = iter(_MARKUP.split(html)[1:])
+    for closing, tag, attributes, text in zip(parts, parts, parts, parts):
+        if tag and (tag := tag.lower()) not in _IMPLIED:
+            if closing and tag != "br":
+                _close(tag, stack, tables)
+            else:
+                _open(tag, stack, tables)
+                if attributes and "name" in attributes.lower():
+                    _note_value(attributes, values)
+        if text:
+            stack[-1][1].append(text)
+    return stack[0], values
+
+
+def _open(tag: str, stack: list[Element], tables: list[int]) -> None:
+    """Start an element. `tables` holds the stack positions of the open tables."""
+    if depth := _TABLE_DEPTH.get(tag):
+        if not tables:
+            return
+        table = tables[-1]
+        del stack[table + depth :]
+        while stack[-1][0] not in _TABLE_DEPTH or stack[-1][0] == "caption":
+            stack.pop()
+        while len(stack) < table + depth:
+            _open(_IMPLIED_AT_DEPTH[len(stack) - table], stack, tables)
+    elif tag in ("table", "form", "div"):
+        if tag == "form" and any(element[0] == "form" for element in stack):
+            return
+        _close("p", stack, tables)
+        if tag == "table":
+            if stack[-1][0] in ("table", "tbody", "tr"):
+                _close("table", stack, tables)
+            tables.append(len(stack))
+    element = (tag, [" "] if tag == "br" else [])
+    stack[-1][1].append(element)
+    if tag not in _VOID:
+        stack.append(element)
+
+
+def _close(tag: str, stack: list[Element], tables: list[int]) -> None:
+    """End an element and all inside it. An end tag never reaches out of the innermost table."""
+    for position in range(len(stack) - 1, tables[-1] - 1 if tables else 0, -1):
+        if stack[position][0] == tag:
+            del stack[position:]
+            if tag == "table":
+                tables.pop()
+            return
+
+
+def _note_value(attributes: str, values: dict[str, str]) -> None:
+    found: dict[str, str] = {}
+    for name, *spellings in _ATTRIBUTE.findall(attributes):
+        found.setdefault(name.lower(), _ENTITY.sub(_attribute_entity, "".join(spellings)))
+    if "name" in found:
+        values.setdefault(found["name"], found.get("value", ""))
+
+
+def _attribute_entity(match: re.Match) -> str:
+    """In an attribute only whole entity names count, so `A&copy1` stays as it is."""
+    return unescape(match[0]) if match[1].startswith("#") or match[1] in html5 else match[0]
+
+
+def steps_below_body(path: str) -> list[Step]:
+    """Split a path like `/html/body/form/table/tbody/tr[8]`."""
+    steps = re.findall(r"/(\w+)(?:\[(\d+)])?", path.removeprefix("/html/body"))
+    return [(tag, int(position or 0)) for tag, position in steps]
+
+
+def children(element: Element, *tags: str) -> list[Element]:
+    return [child for child in element[1] if type(child) is tuple and child[0] in tags]
+
+
+def find_all(body: Element, steps: list[Step]) -> list[Element]:
+    """The elements at the end of a path, in document order."""
+    found = [body]
+    for tag, position in steps:
+        chosen = slice(position - 1, position) if position else slice(None)
+        found = [child for element in found for child in children(element, tag)[chosen]]
+    return found
+
+
+def descendants(element: Element) -> Iterator[Element | str]:
+    """Everything inside an element, in document order."""
+    pending = element[1][::-1]
+    while pending:
+        node = pending.pop()
+        yield node
+        if type(node) is tuple:
+            pending += node[1][::-1]
+
+
+def text_of(element: Element) -> str:
+    """An element's visible text, with entities decoded and white space collapsed and trimmed."""
+    text = "".join([unescape(node) for node in descendants(element) if type(node) is str])
+    return _WHITE_SPACE_RUN.sub(" ", text).strip(" ")

@@ -1,0 +1,42 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quaytally.sources.filesystem import Location
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all machines see. Only a single-machine session may go without naming it."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="quaytally-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is written there lasts as long as the session."""
+    return f"{_session_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and read them back, which cuts lineage and gives Spark their size."""
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _session_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent}/quaytally-{uuid4().hex}"
+    Location(spark, folder).create_temporary_folder()
+    return folder

@@ -1,0 +1,169 @@
+"""Tables that jobs update without ever changing or removing a file.
+
+Every write goes to a new `commit=...` folder and counts only once a marker file has been put into
+it. A job that stops halfway therefore leaves the table as it was, and a job may safely read the
+table that it is replacing. A table has one writer at a time.
+"""
+
+from dataclasses import KW_ONLY, dataclass
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quaytally.operators.keyed import latest_per_key
+from quaytally.sources.filesystem import Location
+from quaytally.sources.formats import PARQUET, FileFormat
+
+_MARKER = "_COMMITTED"
+_PREFIX = "commit="
+
+
+class Commit(NamedTuple):
+    """One write. A `full` one holds the whole table; a `part` adds to the commits before it."""
+
+    number: str
+    kind: str
+    attempt: str
+    label: str
+
+    @property
+    def folder(self) -> str:
+        return _PREFIX + "-".join(self)
+
+    @classmethod
+    def of_folder(cls, name: str) -> "Commit":
+        return cls(*name.removeprefix(_PREFIX).split("-", 3))
+
+
+@dataclass
+class StoredTable:
+    """A table that is replaced as a whole or appended to.
+
+    A write may carry a label. A label that has been committed is never written again, which makes
+    a repeated stream batch or a resumed stage harmless.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str | StructType
+    _: KW_ONLY
+    partition_by: list[str] | None = None
+    file_format: FileFormat = PARQUET
+    max_live_commits: int = 64
+
+    def __post_init__(self) -> None:
+        if isinstance(self.schema, str):
+            self.schema = StructType.fromDDL(self.schema)
+
+    def commits(self) -> list[Commit]:
+        """All finished writes, oldest first."""
+        return [
+            Commit.of_folder(name)
+            for name in Location(self.spark, self.path).names()
+            if name.startswith(_PREFIX) and self._marker(name).exists()
+        ]
+
+    def live_commits(self) -> list[Commit]:
+        """The commits that make up the table now. The folders of all others may be archived."""
+        commits = self.commits()
+        last_full = max((at for at, one in enumerate(commits) if one.kind == "full"), default=0)
+        return commits[last_full:]
+
+    def exists(self) -> bool:
+        return bool(self.commits())
+
+    def has_label(self, label: str) -> bool:
+        return any(commit.label == label for commit in self.commits())
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows; none if nothing was ever written.
+
+        `where` is a condition on the partition columns that limits which folders are read.
+        """
+        live = self.live_commits()
+        rows = self._scan(live)
+        if where is not None:
+            rows = rows.where(where)
+        return self._current(rows, len(live)).select(*self.schema.names)
+
+    def replace(self, rows: DataFrame, label: str = "") -> None:
+        self._write(rows, "full", label)
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add rows. Now and then the commits are folded into one, so that reading stays cheap."""
+        self._write(rows, "part", label)
+        if len(self.live_commits()) > self.max_live_commits:
+            self.replace(self.read())
+
+    def _current(self, rows: DataFrame, commit_count: int) -> DataFrame:
+        """Resolve the rows of the live commits, which carry their `commit`, into the table."""
+        return rows
+
+    def _file_schema(self) -> StructType:
+        return StructType(list(self.schema))
+
+    def _scan(self, commits: list[Commit]) -> DataFrame:
+        schema = self._file_schema().add("commit", "string")
+        reader = self.spark.read.format(self.file_format.name).schema(schema)
+        if commits:
+            reader = reader.options(basePath=self.path, **self.file_format.read_options)
+        return reader.load([f"{self.path}/{commit.folder}" for commit in commits])
+
+    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+        earlier = self.commits()
+        if label and any(commit.label == label for commit in earlier):
+            return
+        number = int(earlier[-1].number) + 1 if earlier else 1
+        commit = Commit(f"{number:09d}", kind, uuid4().hex[:8], label)
+        rows = rows.select(*self._file_schema().names)
+        if self.partition_by:
+            # Few files for a small folder, many tasks for a large one.
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.save(
+            f"{self.path}/{commit.folder}",
+            self.file_format.name,
+            partitionBy=self.partition_by,
+            **self.file_format.write_options,
+        )
+        self._marker(commit.folder).create_empty_file()
+
+    def _marker(self, folder: str) -> Location:
+        return Location(self.spark, f"{self.path}/{folder}/{_MARKER}")
+
+
+@dataclass(kw_only=True)
+class KeyedTable(StoredTable):
+    """A table with one row per key, changed at a cost that depends on the change alone."""
+
+    key: list[str]
+
+    def merge(self, changes: DataFrame, label: str = "", *, delete: Column | None = None) -> None:
+        """Insert or update one row per key, and remove the keys for which `delete` holds."""
+        is_deleted = F.lit(False) if delete is None else delete
+        self.append(changes.withColumn("is_deleted", is_deleted), label)
+
+    def replace(self, rows: DataFrame, label: str = "") -> None:
+        super().replace(rows.withColumn("is_deleted", F.lit(False)), label)
+
+    def _current(self, rows: DataFrame, commit_count: int) -> DataFrame:
+        if commit_count > 1:
+            rows = latest_per_key(rows, self.key, ["commit"])
+        return rows.where(~F.col("is_deleted"))
+
+    def _file_schema(self) -> StructType:
+        return super()._file_schema().add("is_deleted", "boolean")
+
+
+@dataclass(kw_only=True)
+class TotalsTable(StoredTable):
+    """A table of running figures: appended contributions are combined per key by `totals`."""
+
+    key: list[str]
+    totals: dict[str, Column]
+
+    def _current(self, rows: DataFrame, commit_count: int) -> DataFrame:
+        totals = (total.alias(name) for name, total in self.totals.items())
+        return rows.groupBy(*self.key).agg(*totals)

@@ -1,0 +1,114 @@
+"""Terminal exports: CSV files whose column order differs by terminal and over time.
+
+Spark's CSV reader binds columns by position, with one header for all files. Here every file is a
+row and is cut up by its own header, with built-in expressions only.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quaytally.functions.rules import first_reason
+from quaytally.operators.keyed import with_costly_columns
+from quaytally.schemas import SLOT
+
+# The columns that an export must have, and what they are called here.
+REQUIRED_COLUMNS = {
+    "Container": "container_number",
+    "Point Event": "point_event",
+    "Event Date": "event_date",
+}
+# A browser gives a download this ending only once it is complete.
+FINISHED_SUFFIX = ".csv"
+
+# All quantifiers are possessive, so matching is linear and needs no stack on long records.
+_QUOTED = r'(?:"[^"]*+")*+'
+_FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
+_RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_FIELD_AND_COMMA = rf"({_QUOTED}[^,]*+),"
+
+
+def is_finished(file_name: Column) -> Column:
+    return file_name.endswith(FINISHED_SUFFIX)
+
+
+def export_records(files: DataFrame) -> DataFrame:
+    """Replace `csv_text` by one row per record: `record_no` and the required columns as text.
+
+    Empty and missing fields are null. A file without the required columns gives no rows.
+    """
+    positions = F.col("positions")
+    records = (
+        with_costly_columns(files, positions=_required_positions(F.col("csv_text")))
+        .where(F.array_min(positions) > 0)
+        .select(
+            "*",
+            F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD))).alias("place", "record"),
+        )
+        .where(F.col("place") > 0)
+    )
+    values = {
+        name: F.nullif(_unquoted(F.get("fields", positions[index] - 1)), F.lit(""))
+        for index, name in enumerate(REQUIRED_COLUMNS.values())
+    }
+    return (
+        with_costly_columns(records.drop("csv_text"), fields=_fields(F.col("record")))
+        .withColumns({"record_no": F.col("place").cast("bigint"), **values})
+        .drop("positions", "place", "record", "fields")
+    )
+
+
+def unreadable_exports(files: DataFrame) -> DataFrame:
+    """The files whose header cannot be used, with `reject_reason` and their `missing_columns`."""
+    text = F.coalesce("csv_text", F.lit(""))
+    missing = F.filter(F.lit(list(REQUIRED_COLUMNS)), lambda _, at: F.col("positions")[at] == 0)
+    return (
+        with_costly_columns(files, positions=_required_positions(text))
+        .where(F.array_min("positions") == 0)
+        .select(
+            "export_id",
+            *SLOT,
+            "file_name",
+            first_reason(empty_file=text == "", missing_column=F.lit(True)).alias("reject_reason"),
+            missing.alias("missing_columns"),
+        )
+    )
+
+
+def read_download_folder(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
+    """Read downloads from disk in the shape of the `export_files` table.
+
+    The layout is `branch=.../terminal=.../window_start=.../window_end=.../<file>`. A file's
+    modification time is its download time. A stream sees each path once, so a repeated download
+    needs a name of its own.
+    """
+    reader = spark.readStream if streaming else spark.read
+    files = (
+        reader.schema(
+            "value STRING, branch STRING, terminal STRING, window_start DATE, window_end DATE"
+        )
+        .option("pathGlobFilter", f"*{FINISHED_SUFFIX}")
+        .text(folder, wholetext=True)
+    )
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("export_id"),
+        *SLOT,
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("downloaded_at"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("csv_text"),
+    )
+
+
+def _required_positions(csv_text: Column) -> Column:
+    """Where the header names each required column, counted from 1, or 0 where it does not."""
+    header = F.transform(_fields(F.regexp_extract(csv_text, _RECORD, 1)), _unquoted)
+    return F.array(*(F.array_position(header, name).cast("int") for name in REQUIRED_COLUMNS))
+
+
+def _fields(record: Column) -> Column:
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

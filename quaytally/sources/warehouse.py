@@ -1,0 +1,48 @@
+"""The output folder: the tables that jobs keep between runs."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quaytally.schemas import LEDGER_KEY, LEDGER_SCHEMA, REPORT_SCHEMA, WINDOW
+from quaytally.sources.event_store import EventStore
+from quaytally.sources.formats import CSV
+from quaytally.sources.scratch import scratch_path
+from quaytally.sources.tables import KeyedTable, StoredTable
+
+
+class Warehouse:
+    """The tables in `folder`. Without a folder they last only as long as the session."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.spark = spark
+        self.folder = folder or scratch_path(spark)
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def ledger(self, name: str = "ledger") -> StoredTable:
+        """The accepted declarations, as CSV with one folder per window."""
+        return StoredTable(
+            self.spark, self.path(name), LEDGER_SCHEMA, partition_by=WINDOW, file_format=CSV
+        )
+
+    def removed_keys(self) -> KeyedTable:
+        """Every key that a document check has ever pruned from the ledgers, and its last reason."""
+        schema = "window_start DATE, window_end DATE, reference_number STRING, reject_reason STRING"
+        return KeyedTable(self.spark, self.path("removed_keys"), schema, key=LEDGER_KEY)
+
+    def event_store(self) -> EventStore:
+        return EventStore(self.spark, self.path("events"))
+
+    def report(self, name: str = "report") -> KeyedTable:
+        """A shipment report, with one folder per window."""
+        return KeyedTable(
+            self.spark, self.path(name), REPORT_SCHEMA, key=LEDGER_KEY, partition_by=WINDOW
+        )
+
+    def publish(
+        self, name: str, rows: DataFrame, partition_by: list[str] | None = None
+    ) -> DataFrame:
+        """Replace the table `name` by `rows`, and return them as they were stored."""
+        table = StoredTable(self.spark, self.path(name), rows.schema, partition_by=partition_by)
+        table.replace(rows)
+        return table.read()

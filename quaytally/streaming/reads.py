@@ -1,0 +1,156 @@
+"""Tables that follow the stream of visits to detail pages.
+
+State is kept by streaming aggregations whose results depend neither on order nor on copies, and
+each batch stores only the groups that it touched.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from quaytally.functions.documents import FULL_CONTAINER, RELEASED
+from quaytally.functions.times import duration, hour_start
+from quaytally.operators import report
+from quaytally.operators.documents import READ_ORDER, VISIT_CHECKS, judge_documents, latest_documents
+from quaytally.operators.releases import first_time_with, is_usable, with_status
+from quaytally.sources.tables import KeyedTable, StoredTable, TotalsTable
+from quaytally.sources.warehouse import Warehouse
+from quaytally.streaming.runner import is_new_group, start_job
+
+ERROR_RATE_PERIOD_HOURS = 6
+RELEASE_DUE_DAYS = 14
+
+
+def live_report(warehouse: Warehouse) -> KeyedTable:
+    return warehouse.report("live_report")
+
+
+def start_live_report(
+    reads: DataFrame, shipments: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Add, change and withdraw report rows whenever a reference is read again.
+
+    `shipments` holds everything else that a row needs, as `report.open_shipments` gives it.
+    """
+    table = live_report(warehouse)
+
+    def store(documents: DataFrame, label: str) -> None:
+        judged = judge_documents(documents, VISIT_CHECKS).join(shipments, "reference_number")
+        rows = report.as_report_rows(report.judge_containers(judged), "reject_reason")
+        table.merge(rows, label, delete=F.isnotnull("reject_reason"))
+
+    return start_job("live_report", latest_documents(reads), warehouse, store, interval)
+
+
+def release_statuses(warehouse: Warehouse) -> KeyedTable:
+    schema = """
+        reference_number STRING, release_status STRING, status_at TIMESTAMP_NTZ,
+        first_released_at TIMESTAMP_NTZ, last_attempt_at TIMESTAMP_NTZ"""
+    path = warehouse.path("release_statuses")
+    return KeyedTable(warehouse.spark, path, schema, key=["reference_number"])
+
+
+def start_release_statuses(
+    reads: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Keep each reference's last known status, which a failed or late read does not disturb."""
+    latest = F.max(F.when(is_usable(), F.struct(*READ_ORDER, "release_status")))
+    statuses = (
+        with_status(reads)
+        .groupBy("reference_number")
+        .agg(
+            latest["release_status"].alias("release_status"),
+            latest["captured_at"].alias("status_at"),
+            first_time_with(RELEASED).alias("first_released_at"),
+            F.max("captured_at").alias("last_attempt_at"),
+        )
+    )
+    table = release_statuses(warehouse)
+    return start_job("release_statuses", statuses, warehouse, table.merge, interval)
+
+
+def error_rates(warehouse: Warehouse) -> DataFrame:
+    """The reads, failures and failure rate of every sliding period so far."""
+    counts = _period_counts(warehouse).read()
+    return counts.withColumn("error_rate", F.col("failed_reads") / F.col("read_count"))
+
+
+def start_error_rates(
+    reads: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Count each read once in all the periods, starting at full hours, that contain it."""
+    table = _period_counts(warehouse)
+    hours_back = F.explode(F.lit(list(range(ERROR_RATE_PERIOD_HOURS))))
+
+    def store(seen: DataFrame, label: str) -> None:
+        hours = (
+            seen.where("is_new")
+            .groupBy("hour")
+            .agg(F.count("*").alias("read_count"), F.count_if("server_error").alias("failed_reads"))
+        )
+        periods = hours.withColumn("hours_back", hours_back).withColumn(
+            "period_start", F.col("hour") - F.col("hours_back") * duration(hours=1)
+        )
+        table.append(periods, label)
+
+    distinct_reads = reads.groupBy(
+        "read_id", "server_error", hour_start(F.col("captured_at")).alias("hour")
+    ).agg(is_new_group().alias("is_new"))
+    return start_job("error_rates", distinct_reads, warehouse, store, interval)
+
+
+def _period_counts(warehouse: Warehouse) -> TotalsTable:
+    return TotalsTable(
+        warehouse.spark,
+        warehouse.path("portal_periods"),
+        "period_start TIMESTAMP_NTZ, read_count BIGINT, failed_reads BIGINT",
+        key=["period_start"],
+        totals={name: F.sum(name) for name in ("read_count", "failed_reads")},
+    )
+
+
+_ALERT_SCHEMA = """
+    reference_number STRING, first_seen_at TIMESTAMP_NTZ, due_at TIMESTAMP_NTZ,
+    last_read_at TIMESTAMP_NTZ"""
+
+
+def overdue_alerts(warehouse: Warehouse) -> StoredTable:
+    return StoredTable(warehouse.spark, warehouse.path("overdue_alerts"), _ALERT_SCHEMA)
+
+
+def start_overdue_alerts(
+    reads: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the list of full containers that are still unreleased when they fall due.
+
+    The clock is the latest capture time seen. An alert can open without a new read of its own, so
+    the deadlines of all unreleased containers are stored and compared with the clock in each batch.
+    Event-time timers would need a watermark, which would drop the late reads that close alerts.
+    """
+    spark, alerts = warehouse.spark, overdue_alerts(warehouse)
+    deadlines = KeyedTable(
+        spark, warehouse.path("release_deadlines"), _ALERT_SCHEMA, key=["reference_number"]
+    )
+    clock = TotalsTable(
+        spark, warehouse.path("release_clock"), "now TIMESTAMP_NTZ", key=[], totals={"now": F.max("now")}
+    )
+
+    def store(references: DataFrame, label: str) -> None:
+        deadlines.merge(references, label, delete=F.isnull("due_at") | F.isnotnull("released_at"))
+        clock.append(references.agg(F.max("now").alias("now")), label)
+        alerts.replace(deadlines.read().where(F.col("due_at") <= clock.read().scalar()), label)
+
+    usable_at = F.when(is_usable(), F.col("captured_at"))
+    first_seen_at = F.min(F.when(F.col("container_type") == FULL_CONTAINER, usable_at))
+    references = (
+        with_status(reads)
+        .groupBy("reference_number")
+        .agg(
+            first_seen_at.alias("first_seen_at"),
+            (first_seen_at + duration(days=RELEASE_DUE_DAYS)).alias("due_at"),
+            F.max(usable_at).alias("last_read_at"),
+            first_time_with(RELEASED).alias("released_at"),
+            F.max("captured_at").alias("now"),
+        )
+    )
+    return start_job("overdue_alerts", references, warehouse, store, interval)

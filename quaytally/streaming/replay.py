@@ -1,0 +1,67 @@
+"""Archived captures as streams, to build a live job's tables and state from history."""
+
+import math
+import sys
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quaytally.schemas import CAPTURE_SCHEMAS
+from quaytally.sources.captures import Captures
+from quaytally.sources.filesystem import Location
+from quaytally.sources.formats import FileFormat
+from quaytally.sources.tables import StoredTable
+from quaytally.sources.warehouse import Warehouse
+
+MIN_BATCHES = 3
+_MAX_FILES_PER_CORE = 8
+
+
+def replay(captures: Captures, table: str, warehouse: Warehouse) -> DataFrame:
+    """A whole table as a stream of several batches, in no particular order.
+
+    A table of many files is streamed from where it lies, and files added later are picked up by
+    the next run. One of too few files is cut into pieces first, once per warehouse.
+    """
+    spark, schema, path = captures.spark, CAPTURE_SCHEMAS[table], captures.path(table)
+    if Location(spark, path).file_count() < MIN_BATCHES:
+        rows = captures.read(table)
+        limit = {"maxRecordsPerFile": str(math.ceil(rows.count() / MIN_BATCHES))}
+        pieces = StoredTable(
+            spark, warehouse.path(f"replays/{table}"), schema, file_format=FileFormat("parquet", limit)
+        )
+        pieces.replace(rows, "pieces")
+        path = f"{pieces.path}/{pieces.commits()[0].folder}"
+    files_per_batch = min(
+        max(Location(spark, path).file_count() // MIN_BATCHES, 1),
+        spark.sparkContext.defaultParallelism * _MAX_FILES_PER_CORE,
+    )
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def replay_in_order(
+    captures: Captures, table: str, id_column: str, warehouse: Warehouse
+) -> Iterator[DataFrame]:
+    """Deliver a table in ascending ranges of ids, yielding the stream after each delivery.
+
+    The caller lets its job catch up before asking for the next one. A delivery is labelled with
+    its last id, so a later run first offers what was delivered already and then goes on from there.
+    """
+    spark, schema, rows = captures.spark, CAPTURE_SCHEMAS[table], captures.read(table)
+    # Folding the deliveries into one would deliver them all again.
+    inbox = StoredTable(
+        spark, warehouse.path(f"replays/{table}_in_order"), schema, max_live_commits=sys.maxsize
+    )
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
+    if delivered := inbox.commits():
+        low = int(delivered[-1].label) + 1
+        yield reader.parquet(inbox.path)
+    if high is None or low > high:
+        return
+    width = (high - low) // MIN_BATCHES + 1
+    for first in range(low, high + 1, width):
+        last = min(first + width - 1, high)
+        inbox.append(rows.where(F.col(id_column).between(first, last)), str(last))
+        yield reader.parquet(inbox.path)

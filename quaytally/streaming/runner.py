@@ -1,0 +1,58 @@
+"""Running a stream into stored tables so that a restart neither loses nor repeats a batch."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from quaytally.sources.warehouse import Warehouse
+
+
+def start_job(
+    name: str,
+    stream: DataFrame,
+    warehouse: Warehouse,
+    store_batch: Callable[[DataFrame, str], None],
+    interval: str | None,
+) -> StreamingQuery:
+    """Call `store_batch(rows, label)` with the rows that each micro-batch adds or updates.
+
+    A repeated batch comes with the same label, which stored tables use to ignore it. The checkpoint
+    lies in the warehouse, since it only makes sense together with those tables. With an `interval`
+    such as `"1 minute"` the job keeps running; without one it stops once it has caught up.
+    """
+
+    def run_batch(rows: DataFrame, batch_id: int) -> None:
+        rows.persist()
+        try:
+            # Counting also advances the stream's state if every write below is a skipped repeat.
+            if rows.count():
+                store_batch(rows, f"{name}_{batch_id}")
+        finally:
+            rows.unpersist()
+
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
+        .trigger(**trigger)
+        .foreachBatch(run_batch)
+        .start()
+    )
+
+
+def is_new_group() -> Column:
+    """An aggregate over a stream: whether the group first appeared in the current micro-batch.
+
+    It does the work of `dropDuplicates`, but an aggregation combines copies before the shuffle,
+    so a flood of them does not land on one task. On a stream the current time is that of the
+    batch, and is restored from the checkpoint when the batch is repeated.
+    """
+    return F.min(F.current_timestamp()) == F.max(F.current_timestamp())
+
+
+def spanned_by(rows: DataFrame, column: str, margin: int = 0) -> Column:
+    """A condition for the range of values that `rows` have, to prune a stored table's folders."""
+    low, high = rows.agg(F.min(column) - margin, F.max(column) + margin).first()
+    return F.col(column).between(F.lit(low), F.lit(high))
