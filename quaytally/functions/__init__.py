@@ -1 +1 @@
-"""Rules about single values, each a function from columns to a column of built-in expressions."""
+"""Rules about single values, as Column expressions that several jobs share."""

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""
+"""Checks and analyses of listings, ledgers, documents, terminal events and containers."""

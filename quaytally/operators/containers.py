@@ -1,101 +1,351 @@
-"""The containers that declarations name."""
+"""Container numbers: taken from declarations, checked, and matched with terminal arrivals.
 
-from pyspark.sql import Column, DataFrame
+The placeholder container holds a large share of both declarations and events. Every match below
+therefore reduces at least one side to a few rows per container before the two sides meet.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.functions.containers import (
+from quaytally.folders import ensure_checkpoint_dir
+from quaytally.functions.values import (
+    CONTAINER_FORM,
+    FULL_CONTAINER,
     declared_container,
-    expected_check_digit,
-    is_well_formed,
     listed_containers,
 )
-from quaytally.functions.documents import FULL_CONTAINER
-from quaytally.functions.rules import first_reason
-from quaytally.operators.keyed import latest_per_key, lookup
-from quaytally.operators.ledger import entries, master_list
-from quaytally.operators.ordered import with_previous
-from quaytally.schemas import LEDGER_KEY
+from quaytally.operators.documents import latest_documents
+from quaytally.operators.hot_keys import with_previous
+from quaytally.operators.terminals import ARRIVAL, typed_events
+from quaytally.schemas import (
+    DECLARATION_TEXTS,
+    DETAIL_READS,
+    LEDGER_KEY,
+    LEDGER_ROWS,
+    TERMINAL_EVENTS,
+    WINDOW,
+)
 
-TEXT_ORDER = ["captured_at", "text_id"]
+WELL_FORMED = rf"\A{CONTAINER_FORM}\z"
+# ISO 6346: a character is worth its position here. Letters skip the multiples of 11.
+CHARACTER_VALUES = "0123456789A.BCDEFGHIJK.LMNOPQRSTU.VWXYZ"
 
+# A declaration accounts for arrivals on this many days, counted from its own.
+ARRIVAL_HORIZON_DAYS = 14
+# A container cannot be exported twice within this many days.
+MIN_REUSE_DAYS = 7
 
-def latest_containers(texts: DataFrame) -> DataFrame:
-    """Each reference's `text_id` and `container_number` from its latest text."""
-    return _from_latest_text(texts, "container_number", declared_container(F.col("first_page_text")))
 
+def extract_container_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each declaration's container number from the latest text of its PDF."""
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    return latest_containers(texts)
 
-def latest_container_lists(texts: DataFrame) -> DataFrame:
-    """Each reference's `containers`: all the numbers in its latest text."""
-    lists = _from_latest_text(texts, "containers", listed_containers(F.col("first_page_text")))
-    return lists.drop("text_id")
 
+def latest_containers(texts: DataFrame) -> DataFrame:
+    """Give each reference the `text_id` and `container_number` of its latest text.
+
+    The number is taken before the shuffle, so the texts themselves never move.
+    """
+    number = declared_container(F.col("first_page_text")).alias("container_number")
+    return (
+        texts.select("reference_number", F.struct("captured_at", "text_id", number).alias("text"))
+        .groupBy("reference_number")
+        .agg(F.max("text").alias("latest"))
+        .select("reference_number", "latest.text_id", "latest.container_number")
+    )
 
-def _from_latest_text(texts: DataFrame, name: str, finding: Column) -> DataFrame:
-    """Read every text where it lies, so that only the findings are shuffled."""
-    findings = texts.select("reference_number", *TEXT_ORDER, finding.alias(name))
-    return latest_per_key(findings, ["reference_number"], TEXT_ORDER).drop("captured_at")
 
+def declared_container_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all containers that each declaration names, and compare them with its declared count."""
+    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
 
-def compare_counts(ledger: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per ledger key: the containers that its text lists, against the number that it declares."""
     listed, declared = F.array_size("containers"), F.col("number_of_containers")
-    verdict = first_reason(
-        no_text=listed.isNull(),
-        equal=listed == declared,
-        fewer=listed < declared,
-        more=listed > declared,
+    verdict = (
+        F.when(listed == declared, "equal")
+        .when(listed < declared, "fewer")
+        .when(listed > declared, "more")
+        .otherwise("no_text")
+    )
+    return (
+        ledger.select(*LEDGER_KEY, "number_of_containers")
+        .distinct()
+        .join(_latest_container_lists(texts), "reference_number", "left")
+        .select(*LEDGER_KEY, "number_of_containers", "containers", verdict.alias("verdict"))
+    )
+
+
+def _latest_container_lists(texts: DataFrame) -> DataFrame:
+    """Give each reference the `containers` that its latest text names anywhere."""
+    numbers = listed_containers(F.col("first_page_text")).alias("containers")
+    return (
+        texts.select("reference_number", F.struct("captured_at", "text_id", numbers).alias("text"))
+        .groupBy("reference_number")
+        .agg(F.max("text").alias("latest"))
+        .select("reference_number", "latest.containers")
+    )
+
+
+def container_number_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the form and the ISO 6346 check digit of every number on either side."""
+    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+
+    number = F.col("container_number")
+    numbers = (
+        latest_containers(texts)
+        .select("container_number", F.lit(True).alias("is_declared"))
+        .union(records.select("container", F.lit(False)))
+        .where(number.isNotNull())
+        .groupBy("container_number")
+        .agg(
+            F.count_if(~F.col("is_declared")).alias("event_rows"),
+            F.count_if("is_declared").alias("declarations"),
+        )
+    )
+    weighted_sum = sum(
+        (F.instr(F.lit(CHARACTER_VALUES), F.substring(number, place + 1, 1)) - 1) * 2**place
+        for place in range(10)
+    )
+    expected = F.when(number.rlike(WELL_FORMED), weighted_sum % 11 % 10).cast("bigint")
+    verdict = (
+        F.when(F.col("expected_digit").isNull(), "bad_form")
+        .when(number.endswith(F.col("expected_digit").cast("string")), "valid")
+        .otherwise("bad_check_digit")
+    )
+    return numbers.withColumn("expected_digit", expected).withColumn("verdict", verdict)
+
+
+def container_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up every arrival of each declared container in the exports of its window.
+
+    Repeated arrivals all stay. A container without any gives one row with `found` false.
+    """
+    ensure_checkpoint_dir(spark)
+    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+
+    lookup = [*WINDOW, "container_number"]
+    lookups = (
+        ledger.select(*LEDGER_KEY)
+        .distinct()
+        .join(latest_containers(texts), "reference_number")
+        .select(*lookup)
+        .where(F.col("container_number").isNotNull())
+        .distinct()
+        .checkpoint()
+    )
+    arrivals = typed_events(records).where(F.col("is_arrival"))
+
+    # In one left join the arrivals would be the side that adaptive execution cannot split.
+    found = arrivals.join(lookups, lookup, "left_semi").select(
+        *lookup, F.lit(True).alias("found"), "terminal", "event_ts"
+    )
+    missing = lookups.join(arrivals.select(*lookup).distinct(), lookup, "left_anti")
+    return found.unionByName(missing.withColumn("found", F.lit(False)), allowMissingColumns=True)
+
+
+def arrivals_across_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each declared container's first arrival in two weeks, under whatever window it is filed."""
+    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+
+    declarations = ledger.groupBy("reference_number").agg(
+        F.min_by("creation_date", F.struct(*WINDOW)).alias("creation_date")
+    )
+    return with_first_arrival(declarations, texts, records).select(
+        "reference_number",
+        "creation_date",
+        "container_number",
+        "arrived_at",
+        "terminal",
+        "lag_minutes",
     )
+
+
+def with_first_arrival(declarations: DataFrame, texts: DataFrame, records: DataFrame) -> DataFrame:
+    """Keep the declarations that name a container; add `arrived_at`, `terminal` and `lag_minutes`.
+
+    This is a forward as-of join. A container's first arrival of a day answers the declarations
+    since its previous arrival day, as far back as the horizon. Those ranges do not overlap, so a
+    declaration matches one at most, and numbering the calendar in periods as long as the horizon
+    limits the ranges that it is compared with.
+    """
+    previous_day = F.lag("day").over(Window.partitionBy("container_number").orderBy("day"))
+    answers_from = F.greatest(
+        F.date_add(previous_day, 1), F.date_sub("day", ARRIVAL_HORIZON_DAYS - 1)
+    )
+    first_period, last_period, own_period = (
+        F.floor(F.unix_date(day) / ARRIVAL_HORIZON_DAYS)
+        for day in ("answers_from", "day", "creation_date")
+    )
+    arrival_days = (
+        typed_events(records)
+        .where(F.col("is_arrival"))
+        .groupBy("container_number", F.col("event_ts").cast("date").alias("day"))
+        .agg(F.min(F.struct("event_ts", "terminal")).alias("first"))
+        .withColumn("answers_from", answers_from)
+        .withColumn("period", F.explode(F.sequence(first_period, last_period)))
+        .withColumnRenamed("container_number", "arrived_container")
+    )
+    is_answer = (
+        (F.col("container_number") == F.col("arrived_container"))
+        & (own_period == F.col("period"))
+        & F.col("creation_date").between(F.col("answers_from"), F.col("day"))
+    )
+    arrived_at = F.col("first.event_ts")
+    lag_hours = F.datediff("day", "creation_date") * 24 + F.hour(arrived_at)
     return (
-        entries(ledger, "number_of_containers")
-        .join(latest_container_lists(texts), "reference_number", "left")
-        .select(*LEDGER_KEY, declared, "containers", verdict.alias("verdict"))
+        declarations.join(latest_containers(texts), "reference_number")
+        .where(F.col("container_number") != "")
+        .join(arrival_days, is_answer, "left")
+        .select(
+            *declarations.columns,
+            "container_number",
+            arrived_at.alias("arrived_at"),
+            "first.terminal",
+            (lag_hours * 60 + F.minute(arrived_at)).cast("bigint").alias("lag_minutes"),
+        )
     )
 
 
-def check_numbers(events: DataFrame, containers: DataFrame) -> DataFrame:
-    """Every distinct number on either side, how often each has it, and whether it is valid."""
-    mentions = (
-        events.select("container_number", F.lit(True).alias("is_event"))
-        .unionByName(containers.select("container_number", F.lit(False).alias("is_event")))
-        .where(F.isnotnull("container_number"))
+def undeclared_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the arrivals that no declaration of the two weeks before accounts for."""
+    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+
+    arrivals = (
+        typed_events(records)
+        .where(F.col("is_arrival"))
+        .select(*ARRIVAL)
+        .distinct()
+        .withColumn("day", F.col("event_ts").cast("date"))
+    )
+    declared_days = (
+        ledger.select("reference_number", "creation_date")
+        .distinct()
+        .join(_latest_container_lists(texts), "reference_number")
+        .select(
+            F.explode("containers").alias("container_number"),
+            F.col("creation_date").alias("day"),
+            F.col("creation_date").alias("declared_on"),
+        )
+    )
+
+    # A backward as-of join: both sides share one timeline per container, with one row per day.
+    so_far = Window.partitionBy("container_number").orderBy("day")
+    days_since = F.datediff("day", "last_declared")
+    uncovered_days = (
+        arrivals.select("container_number", "day")
+        .unionByName(declared_days, allowMissingColumns=True)
+        .groupBy("container_number", "day")
+        .agg(F.max("declared_on").alias("declared_on"))
+        .withColumn("last_declared", F.max("declared_on").over(so_far))
+        .where(days_since.isNull() | (days_since >= ARRIVAL_HORIZON_DAYS))
     )
-    expected = F.col("expected_digit")
-    verdict = first_reason(
-        bad_form=expected.isNull(),
-        valid=F.col("container_number").endswith(expected.cast("string")),
-        bad_check_digit=F.lit(True),
+    return arrivals.join(uncovered_days, ["container_number", "day"]).select(
+        *ARRIVAL, "last_declared"
     )
+
+
+def container_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest arrived containers that are one typing error away from a number that was not found.
+
+    Two numbers one edit apart become equal when one character at most is dropped from each. So each
+    number is listed whole and without each of its characters, and the lists are joined by equality.
+    The positions of the dropped characters then tell the kind of edit.
+    """
+    ensure_checkpoint_dir(spark)
+    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+
+    declared = (
+        ledger.select(*LEDGER_KEY)
+        .distinct()
+        .join(latest_containers(texts), "reference_number")
+        .select(*WINDOW, "container_number", F.lit(False).alias("is_arrival"))
+    )
+    arrived = typed_events(records).where(F.col("is_arrival")).select(*declared.columns)
+    plain, has_arrived = F.col("plain"), F.col("has_arrived")
+    numbers = (
+        declared.union(arrived)
+        .groupBy(*WINDOW, "container_number")
+        .agg(F.bool_or("is_arrival").alias("has_arrived"))
+        .withColumn("plain", F.upper(F.regexp_replace("container_number", "[^A-Za-z0-9]+", "")))
+        .checkpoint()
+    )
+
+    # A stray line of text cannot be one edit away from anything if the other side has nothing of
+    # nearly its length, and it would have as many variants as characters.
+    longest = numbers.agg(
+        F.max(F.when(has_arrived, F.length(plain))), F.max(F.when(~has_arrived, F.length(plain)))
+    ).first()
+    position = F.col("position")
+    variants = (
+        numbers.where(F.length(plain).between(1, min(length or 0 for length in longest) + 1))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(plain))))
+        .withColumns(
+            {
+                "rest": F.concat(F.left(plain, position - 1), F.substr(plain, position + 1)),
+                "dropped": F.substr(plain, position, F.lit(1)),
+            }
+        )
+    )
+
+    typed_at, seen_at = F.col("typed.position"), F.col("seen.position")
+    same_character = F.col("typed.dropped") == F.col("seen.dropped")
+    edit_kind = (
+        F.when((typed_at == 0) & (seen_at == 0), "format")
+        .when(typed_at == 0, "insert")
+        .when(seen_at == 0, "delete")
+        .when((seen_at == typed_at) & ~same_character, "replace")
+        .when((seen_at == typed_at + 1) & same_character, "swap")
+    )
+    # Repeated characters let a pair meet more than once. Swapping two equal ones is no edit, and
+    # such a pair also meets as `format`, which sorts first.
     return (
-        mentions.groupBy("container_number")
-        .agg(
-            F.count_if("is_event").alias("event_rows"),
-            F.count_if(~F.col("is_event")).alias("declarations"),
+        variants.where(~has_arrived)
+        .alias("typed")
+        .join(variants.where(has_arrived).alias("seen"), [*WINDOW, "rest"])
+        .where(edit_kind.isNotNull())
+        .groupBy(
+            *WINDOW, "typed.container_number", F.col("seen.container_number").alias("candidate")
         )
-        .withColumn("expected_digit", expected_check_digit(F.col("container_number")))
-        .withColumn("verdict", verdict)
+        .agg(F.min(edit_kind).alias("edit_kind"))
     )
 
 
-def double_claims(
-    ledger: DataFrame, classified: DataFrame, containers: DataFrame, within_days: int = 7
-) -> DataFrame:
-    """The full-container declarations whose container was last claimed `within_days` before."""
-    full = classified.where(F.col("container_type") == FULL_CONTAINER)
-    order = ["creation_date", "reference_number"]
+def double_declared_containers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag full containers that two declarations claim within a week.
+
+    One arrival would satisfy both. Each declaration is compared with its direct predecessor only.
+    """
+    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+
+    full_containers = latest_documents(reads).where(F.col("container_type") == FULL_CONTAINER)
     claims = (
-        master_list(ledger, "creation_date")
-        .join(full, "reference_number", "left_semi")
-        .join(containers.where(is_well_formed(F.col("container_number"))), "reference_number")
-        .select("container_number", *order)
+        ledger.groupBy("reference_number")
+        .agg(F.min_by("creation_date", F.struct(*WINDOW)).alias("creation_date"))
+        .join(full_containers, "reference_number")
+        .join(latest_containers(texts), "reference_number")
+        .where(F.col("container_number").rlike(WELL_FORMED))
+        .select("reference_number", "container_number", "creation_date")
     )
+    order = ["creation_date", "reference_number"]
+    days_apart = F.datediff("creation_date", "previous.creation_date")
     return (
-        with_previous(claims, ["container_number"], order, order)
+        with_previous(claims, ["container_number"], order, carried=order)
+        .where(days_apart <= MIN_REUSE_DAYS)
         .select(
-            "reference_number",
-            "container_number",
-            "creation_date",
+            *claims.columns,
             F.col("previous.reference_number").alias("previous_reference"),
-            F.datediff("creation_date", "previous.creation_date").cast("bigint").alias("days_apart"),
+            days_apart.cast("bigint").alias("days_apart"),
         )
-        .where(F.col("days_apart") <= within_days)
     )

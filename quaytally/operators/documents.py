@@ -1,139 +1,330 @@
-"""Visits to a declaration's detail page, and what its latest visit says."""
+"""Visits to a declaration's detail page: its document, and its way through customs.
 
-from pyspark.sql import Column, DataFrame
+A read is usable if the portal answered and the page had a progress table.
+"""
+
+from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.functions.documents import (
+from quaytally.functions.values import (
+    APPROVED,
+    FULL_CONTAINER,
+    PACKAGE_LABEL,
     RELEASED,
-    STANDARD_RULE,
-    ReleaseRule,
-    label_quantity,
-    needs_container,
+    SHARED_CONTAINER,
+    WHITE_SPACE,
+    hour_start,
     release_status,
 )
-from quaytally.functions.rules import all_reasons, first_reason
-from quaytally.functions.text import ascii_upper, strip
-from quaytally.operators.keyed import latest_per_key, lookup
-from quaytally.operators.ledger import entries
-from quaytally.schemas import DOCUMENT_FIELDS, FORM_FIELDS
-
-READ_ORDER = ["captured_at", "read_id"]
-
-# The reasons for which a document is refused, in the order in which each kind of run tests them.
-VISIT_CHECKS = ("server_error", "no_release_table", "missing_field")
-LEDGER_CHECKS = (
-    "missing_page",
-    "server_error",
-    "already_scraped",
-    "no_release_table",
-    "missing_field",
+from quaytally.operators.hot_keys import with_group_leader, with_previous
+from quaytally.operators.listings import apply_crawl_rules, typed_declarations
+from quaytally.schemas import (
+    CRAWLS,
+    DETAIL_READS,
+    LEDGER_ROWS,
+    LISTING_CELLS,
+    RUN_WINDOWS,
+    WINDOW,
 )
-DIRECT_CHECKS = ("missing_page", "server_error", "missing_field", "no_release_table")
 
+FORM_FIELDS = ["invoice_number", "container_type", "quantity"]
+DOCUMENT_FIELDS = [*FORM_FIELDS, "release_status", "needs_container"]
 
-def with_document(visits: DataFrame, rule: ReleaseRule = STANDARD_RULE) -> DataFrame:
-    """Reduce what each visit saw to one small struct, `document`, before anything is shuffled."""
-    document = F.struct(
-        "server_error",
-        F.isnotnull("release_cells").alias("has_release_table"),
+
+def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each declaration the document and release status of its latest read.
+
+    `lenient_status` is for readers who take every sound, unreleased document as approved.
+    """
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+    is_sound = F.col("reject_reason").isNull()
+    return latest_documents(reads).select(
+        "reference_number",
+        "read_id",
+        "reject_reason",
+        *FORM_FIELDS,
+        "release_status",
+        F.when(is_sound, F.coalesce("release_status", F.lit(APPROVED))).alias("lenient_status"),
+        "needs_container",
+    )
+
+
+def latest_documents(
+    visits: DataFrame,
+    keys: Sequence[str] = ("reference_number",),
+    order: Sequence[str] = ("captured_at", "read_id"),
+) -> DataFrame:
+    """Judge each key's last visit in `order`, even if that visit failed.
+
+    A rejected visit has a `reject_reason` and null document fields. `needs_container` marks the
+    full containers that customs has not released, which have to be traced to a terminal.
+    """
+    container_type, quantity = F.col("container_type"), F.col("quantity")
+    reason = (
+        F.when(F.col("server_error"), "server_error")
+        .when(F.col("release_cells").isNull(), "no_release_table")
+        .when(F.concat(*FORM_FIELDS).isNull(), "missing_field")
+    )
+    visit = F.struct(
+        *order,
+        reason.alias("reject_reason"),
         *FORM_FIELDS,
-        release_status(F.col("release_cells"), rule).alias("release_status"),
+        release_status(F.col("release_cells")).alias("release_status"),
     )
-    return visits.withColumn("document", document).drop(
-        "server_error", "release_cells", *FORM_FIELDS
+    unit = F.when(container_type == SHARED_CONTAINER, PACKAGE_LABEL).otherwise("")
+    is_unreleased = ~F.col("release_status").eqNullSafe(RELEASED)
+    is_sound = F.col("reject_reason").isNull()
+    return (
+        visits.groupBy(*keys)
+        .agg(F.max(visit).alias("latest"))
+        .select(*keys, "latest.*")
+        .withColumns(
+            {
+                "quantity": F.concat(quantity, unit),
+                "needs_container": (container_type == FULL_CONTAINER) & is_unreleased,
+            }
+        )
+        .withColumns({name: F.when(is_sound, F.col(name)) for name in DOCUMENT_FIELDS})
     )
 
 
-def latest_documents(reads: DataFrame, rule: ReleaseRule = STANDARD_RULE) -> DataFrame:
-    """Each reference's `read_id` and `document` from its latest read, even a failed one."""
-    latest = latest_per_key(with_document(reads, rule), ["reference_number"], READ_ORDER)
-    return latest.select("reference_number", "read_id", "document")
+def judge_ledger_keys(keys: DataFrame) -> DataFrame:
+    """Extend `reject_reason` on ledger rows that were left-joined to their latest document.
 
+    A key also fails if its page was never visited, or if an earlier run has finished it.
+    """
+    reason = (
+        F.when(F.col("captured_at").isNull(), "missing_page")
+        .when(F.col("reject_reason") == "server_error", "server_error")
+        .when(F.col("scraped"), "already_scraped")
+        .otherwise(F.col("reject_reason"))
+    )
+    is_sound = F.col("reject_reason").isNull()
+    return keys.withColumn("reject_reason", reason).withColumns(
+        {name: F.when(is_sound, F.col(name)) for name in DOCUMENT_FIELDS}
+    )
 
-def latest_of_pages_and_reads(page_visits: DataFrame, reads: DataFrame) -> DataFrame:
-    """Each reference's latest `document` from either kind of visit. A saved page wins a tie."""
-    pages = page_visits.withColumnRenamed("page_id", "read_id").withColumn("is_page", F.lit(True))
-    visits = with_document(pages.unionByName(reads.withColumn("is_page", F.lit(False))))
-    latest = latest_per_key(visits, ["reference_number"], ["captured_at", "is_page", "read_id"])
-    return latest.select("reference_number", "document")
 
+def crawl_and_scrape_direct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the rows that a crawl keeps straight to their documents, without a ledger.
 
-def judge_documents(
-    rows: DataFrame, checks: tuple[str, ...], rule: ReleaseRule = STANDARD_RULE
-) -> DataFrame:
-    """Replace `document` by `reject_reason` and the document's fields, null for a reject."""
-    document = F.col("document")
-    container_type, status = document["container_type"], document["release_status"]
-    failures = {
-        "missing_page": document.isNull(),
-        "server_error": document["server_error"],
-        "already_scraped": F.col("scraped"),
-        "no_release_table": ~document["has_release_table"],
-        "missing_field": F.concat(*(document[name] for name in FORM_FIELDS)).isNull(),
-    }
-    fields: dict[str, Column] = {
-        "invoice_number": document["invoice_number"],
-        "container_type": container_type,
-        "quantity": label_quantity(document["quantity"], container_type),
-        "release_status": status,
-        "needs_container": needs_container(container_type, status, rule),
-    }
-    is_sound = F.isnull("reject_reason")
-    return (
-        rows.withColumn("reject_reason", first_reason(**{name: failures[name] for name in checks}))
-        .withColumns({name: F.when(is_sound, fields[name]) for name in DOCUMENT_FIELDS})
-        .drop("document")
+    This mode is stricter about approval and more trusting after it: `Auto-Inspected` does not
+    approve a shipment, and an approved container is not traced. The form is checked before the
+    progress table.
+    """
+    cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
+    crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
+    requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+
+    kept = (
+        apply_crawl_rules(typed_declarations(cells), crawls, requests)
+        .where(F.col("reject_reason").isNull())
+        .select("row_id", "crawl_id", "reference_number")
     )
 
+    container_type = F.col("container_type")
+    status = release_status(F.col("release_cells"), approved_cells=[APPROVED])
+    unit = F.when(container_type == SHARED_CONTAINER, PACKAGE_LABEL).otherwise("")
+    reason = (
+        F.when(F.col("server_error"), "server_error")
+        .when(F.concat(*FORM_FIELDS).isNull(), "missing_field")
+        .when(F.col("release_cells").isNull(), "no_release_table")
+    )
+    document = F.struct(
+        "invoice_number",
+        "container_type",
+        F.concat("quantity", unit).alias("quantity"),
+        status.alias("release_status"),
+        ((container_type == FULL_CONTAINER) & status.isNull()).alias("needs_container"),
+    )
+    outcome = F.struct(reason.alias("reason"), F.when(reason.isNull(), document).alias("document"))
+    latest = reads.groupBy("reference_number").agg(
+        F.max_by(outcome, F.struct("captured_at", "read_id")).alias("latest")
+    )
+
+    unread = F.when(F.col("latest").isNull(), "missing_page")
+    # Once `latest` is rebalanced, adaptive execution can split a reference that is listed often.
+    return kept.join(latest.hint("rebalance"), "reference_number", "left").select(
+        "row_id",
+        "crawl_id",
+        "reference_number",
+        F.coalesce(unread, "latest.reason").alias("reject_reason"),
+        "latest.document.*",
+    )
 
-def classify(reads: DataFrame) -> DataFrame:
-    """The verdict on each reference's latest read, whatever ledger it stands in."""
-    return judge_documents(latest_documents(reads), VISIT_CHECKS)
 
+def release_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each declaration over its usable reads: first approval, first release and reversals."""
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
 
-def check_entries(ledger_entries: DataFrame, documents: DataFrame) -> DataFrame:
-    """The verdict on each ledger entry, which must carry its `scraped` flag."""
-    visited = lookup(
-        ledger_entries, documents.select("reference_number", "document"), ["reference_number"]
+    statuses = (
+        reads.where(~F.col("server_error") & F.col("release_cells").isNotNull())
+        .withColumn("status", release_status(F.col("release_cells")))
+        .select("reference_number", "captured_at", "read_id", "status")
+        .distinct()
+    )
+    status, captured_at = F.col("status"), F.col("captured_at")
+    is_change = F.col("previous").isNotNull() & ~status.eqNullSafe(F.col("previous.status"))
+    return (
+        with_previous(statuses, ["reference_number"], ["captured_at", "read_id"], ["status"])
+        .groupBy("reference_number")
+        .agg(
+            F.count("*").alias("read_count"),
+            F.min(captured_at).alias("first_read_at"),
+            F.max(captured_at).alias("last_read_at"),
+            F.min(F.when(status == APPROVED, captured_at)).alias("approved_at"),
+            F.min(F.when(status == RELEASED, captured_at)).alias("released_at"),
+            F.count_if(is_change).alias("status_changes"),
+            F.count_if(is_change & (F.col("previous.status") == RELEASED)).alias("reversals"),
+        )
     )
-    return judge_documents(visited, LEDGER_CHECKS)
 
 
-def pending_fetches(
-    ledger: DataFrame, classified: DataFrame, containers: DataFrame, prefixes: dict[str, str]
-) -> DataFrame:
-    """What each unfinished reference still needs, by `kind`, addressed by that kind's prefix."""
-    unfinished = (
-        entries(ledger.where(~F.col("scraped")))
+def release_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per declaration type the share that is still unreleased at each age (Kaplan-Meier).
+
+    A declaration that was never seen released counts as waiting up to its last usable read.
+    """
+    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+
+    leading = F.struct(*WINDOW, "document_declaration_type", "creation_date")
+    declarations = (
+        ledger.groupBy("reference_number")
+        .agg(F.min(leading).alias("leading"))
+        .select("reference_number", "leading.*")
+        .where(F.col("document_declaration_type").isNotNull())
+    )
+    day = F.col("captured_at").cast("date")
+    is_release = release_status(F.col("release_cells")) == RELEASED
+    observations = (
+        reads.where(~F.col("server_error") & F.col("release_cells").isNotNull())
         .groupBy("reference_number")
-        .agg(F.count("*").alias("window_count"))
+        .agg(F.min(F.when(is_release, day)).alias("released_on"), F.max(day).alias("last_read_on"))
+    )
+    age = F.datediff(F.coalesce("released_on", "last_read_on"), "creation_date")
+    by_age = (
+        declarations.join(observations, "reference_number")
+        .where(age >= 0)
+        .groupBy("document_declaration_type", age.cast("bigint").alias("age_days"))
+        .agg(
+            F.count("released_on").alias("released"),
+            F.count_if(F.col("released_on").isNull()).alias("censored"),
+        )
+    )
+
+    # A type has one row per day of age by now, however many declarations it has.
+    of_type = Window.partitionBy("document_declaration_type")
+    at_risk = F.sum(F.col("released") + F.col("censored")).over(of_type.orderBy(F.desc("age_days")))
+    survival = 1 - F.col("released") / F.col("at_risk")
+    return by_age.withColumn("at_risk", at_risk).select(
+        "document_declaration_type",
+        "age_days",
+        "at_risk",
+        "released",
+        "censored",
+        F.product(survival).over(of_type.orderBy("age_days")).alias("unreleased_share"),
+    )
+
+
+def unreleased_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruct for every day how many declarations were known to be released or waiting.
+
+    A declaration contributes only its changes of state, and the daily figures are their running
+    sums. So no declaration is repeated for every day on which it waits.
+    """
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+
+    is_released = release_status(F.col("release_cells")).eqNullSafe(RELEASED)
+    states = {
+        "released": is_released,
+        "unreleased": ~is_released,
+        "unreleased_fcl": ~is_released & F.col("container_type").eqNullSafe(FULL_CONTAINER),
+    }
+    state = F.struct(*(holds.cast("int").alias(name) for name, holds in states.items()))
+    # A reference has one row per day here, however often it was read.
+    day_before = F.lag("state").over(Window.partitionBy("reference_number").orderBy("day"))
+    changes = (
+        reads.where(~F.col("server_error") & F.col("release_cells").isNotNull())
+        .groupBy("reference_number", F.col("captured_at").cast("date").alias("day"))
+        .agg(F.max_by(state, F.struct("captured_at", "read_id")).alias("state"))
+        .withColumn("before", day_before)
+        .groupBy("day")
+        .agg(
+            *(
+                F.sum(F.col("state")[name] - F.zeroifnull(F.col("before")[name])).alias(name)
+                for name in states
+            )
+        )
     )
-    kinds = all_reasons(
-        detail=~F.col("release_status").eqNullSafe(RELEASED),
-        pdf=F.col("needs_container") & (F.coalesce("container_number", F.lit("")) == ""),
+
+    # One row per calendar day is left. Its totals also stand for the days up to the next read.
+    by_day = Window.orderBy("day")
+    last_day = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day")
+    return changes.select(
+        F.sequence("day", last_day).alias("days"),
+        *(F.sum(name).over(by_day).alias(name) for name in states),
+    ).select(F.explode("days").alias("backlog_date"), *states)
+
+
+def reused_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the declarations that share an invoice number, a sign of double filing."""
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+
+    trimmed = F.btrim("invoice_number", F.lit(WHITE_SPACE))
+    invoices = (
+        latest_documents(reads)
+        .select("reference_number", "invoice_number")
+        .withColumn("invoice_key", F.translate(trimmed, ascii_lowercase, ascii_uppercase))
+        .where(trimmed != "")
     )
-    prefix = F.coalesce(*(F.when(F.col("kind") == kind, url) for kind, url in prefixes.items()))
     return (
-        unfinished.join(classified, "reference_number", "left")
-        .join(containers, "reference_number", "left")
-        .withColumn("kind", F.explode(kinds))
-        .withColumn("url", F.concat(prefix, "reference_number"))
-        .select("reference_number", "kind", "url", "window_count")
+        with_group_leader(invoices, ["invoice_key"], F.col("reference_number"))
+        .where(F.col("group_size") > 1)
+        .select(
+            "reference_number",
+            "invoice_number",
+            "invoice_key",
+            F.col("group_size").alias("declarations"),
+            F.col("leader").alias("first_reference"),
+        )
     )
 
 
-def shared_invoices(classified: DataFrame) -> DataFrame:
-    """The references whose invoice number, apart from case and padding, another one has too."""
-    invoices = classified.select(
-        "reference_number",
-        "invoice_number",
-        ascii_upper(strip(F.col("invoice_number"))).alias("invoice_key"),
-    ).where(F.col("invoice_key") != "")
-    shared = (
-        invoices.groupBy("invoice_key")
-        .agg(F.count("*").alias("declarations"), F.min("reference_number").alias("first_reference"))
-        .where(F.col("declarations") > 1)
-    )
-    return lookup(invoices, shared, ["invoice_key"], "inner").select(
-        *invoices.columns, "declarations", "first_reference"
+def portal_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs of hours in which at least half of the reads failed.
+
+    `stranded_references` were last read, in vain, during the outage and need another visit.
+    """
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+
+    attempts = reads.select("reference_number", "captured_at", "read_id", "server_error").distinct()
+    bad_hours = (
+        attempts.groupBy(hour_start(F.col("captured_at")).alias("hour"))
+        .agg(F.count("*").alias("read_count"), F.count_if("server_error").alias("failed_reads"))
+        .where(2 * F.col("failed_reads") >= F.col("read_count"))
+    )
+    stranded = (
+        attempts.groupBy("reference_number")
+        .agg(F.max(F.struct("captured_at", "read_id", "server_error")).alias("latest"))
+        .where(F.col("latest.server_error"))
+        .groupBy(hour_start(F.col("latest.captured_at")).alias("hour"))
+        .agg(F.count("*").alias("stranded"))
+    )
+    # Consecutive hours start 60 minutes apart, and any others at least 120.
+    return (
+        bad_hours.join(stranded, "hour", "left")
+        .groupBy(F.session_window("hour", "90 minutes"))
+        .agg(
+            F.min("hour").alias("outage_start"),
+            (F.max("hour") + F.make_dt_interval(hours=F.lit(1))).alias("outage_end"),
+            F.sum("read_count").alias("read_count"),
+            F.sum("failed_reads").alias("failed_reads"),
+            F.sum(F.zeroifnull("stranded")).alias("stranded_references"),
+        )
+        .drop("session_window")
     )

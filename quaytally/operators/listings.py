@@ -1,120 +1,373 @@
-"""Listing rows: typing their cells as declarations and deciding which ones count."""
+"""The customs listing: which rows a run accepts, where a crawl stops, and what changes over time.
 
-from pyspark.sql import Column, DataFrame
+A crawl reads one branch's listing for one window, newest declaration first and ten rows to a page.
+"""
+
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.functions.declarations import (
+from quaytally.folders import ensure_checkpoint_dir
+from quaytally.functions.values import (
     ACCEPTED_STATUS,
-    clean_reference,
-    parse_container_count,
+    SEARCH_DATE_FORMAT,
+    SERVER_ERROR_TEXT,
+    WHITE_SPACE,
 )
-from quaytally.functions.rules import first_reason
-from quaytally.functions.times import parse_creation_date
-from quaytally.operators.keyed import first_per_key, latest_per_key, with_costly_columns
-from quaytally.operators.ordered import collapse_runs
-from quaytally.operators.windows import assign_windows
-from quaytally.schemas import DECLARATION_FIELDS, LEDGER_KEY
-
-# The cells of a listing row, from left to right.
-CELL_NAMES = ["reference_number", *DECLARATION_FIELDS]
-SIGHTING_ORDER = ["captured_at", "row_id"]
-
-
-def cell(name: str) -> Column:
-    """The raw text of one of a row's `cells`, or null if the row is too short."""
-    return F.get("cells", CELL_NAMES.index(name))
-
-
-def parse_rows(rows: DataFrame) -> DataFrame:
-    """Replace `cells` by typed fields and `reject_reason`. A reject keeps only its reference."""
-    typed = with_costly_columns(
-        rows,
-        reference_number=clean_reference(cell("reference_number")),
-        number_of_containers=parse_container_count(cell("number_of_containers")),
-        creation_date=parse_creation_date(cell("creation_date")),
-    )
-    filled_cells = F.array_size(F.array_compact(F.slice("cells", 1, len(CELL_NAMES))))
-    reason = first_reason(
-        short_row=~filled_cells.eqNullSafe(len(CELL_NAMES)),
-        bad_creation_date=F.isnull("creation_date"),
-        bad_container_count=F.isnull("number_of_containers"),
-    )
-    converted = ("number_of_containers", "creation_date")
-    fields = {
-        name: F.when(F.isnull("reject_reason"), F.col(name) if name in converted else cell(name))
-        for name in DECLARATION_FIELDS
-    }
-    return typed.withColumn("reject_reason", reason).withColumns(fields).drop("cells")
+from quaytally.operators.hot_keys import with_previous
+from quaytally.schemas import (
+    BRANCHES,
+    CRAWLS,
+    DECLARATION_FIELDS,
+    LISTING_CELLS,
+    LISTING_PAGES,
+    RUN_WINDOWS,
+    WINDOW,
+)
+from quaytally.sources.pages import ROWS_PER_PAGE, listing_rows
 
+# A window may end at most a week after its start, and is filed under a name made of its two dates.
+MAX_WINDOW_SPAN_DAYS = 7
+FOLDER_DATE_FORMAT = "MMM dd yyyy"
 
-def readable_declarations(rows: DataFrame) -> DataFrame:
-    """The rows that parse, of any status."""
-    return parse_rows(rows).where(F.isnull("reject_reason")).drop("reject_reason")
+# A creation time like `3/4/2024 1:02:03 PM`, whose groups are month, day and year, and a container
+# count, which may be written like `+3`, `1_000` or `3.0`.
+CREATION_TIME_FORM = (
+    r"([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\p{IsWhite_Space}+"
+    r"(?:0?[1-9]|1[0-2]):[0-5]?[0-9]:[0-5]?[0-9]\p{IsWhite_Space}+[AaPp][Mm]"
+)
+COUNT_FORM = r"\A\p{IsWhite_Space}*+([+-]?[0-9]++(?:_[0-9]++)*+)(?:\.0+)?\p{IsWhite_Space}*+\z"
 
 
-def is_accepted() -> Column:
-    """Whether customs has accepted a parsed declaration."""
-    return F.col("status") == ACCEPTED_STATUS
+def validate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each requested window, and give the valid ones their folder name and search dates."""
+    requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
+    labels = {
+        "day_count": F.greatest(F.col("span_days") + 1, F.lit(0)).cast("bigint"),
+        "folder_name": F.concat_ws(" - ", *(F.date_format(d, FOLDER_DATE_FORMAT) for d in WINDOW)),
+        "search_from": F.date_format("window_start", SEARCH_DATE_FORMAT),
+        "search_to": F.date_format("window_end", SEARCH_DATE_FORMAT),
+    }
+    is_valid = F.col("reject_reason").isNull()
+    return checked_windows(requests).select(
+        "window_id",
+        *WINDOW,
+        "reject_reason",
+        *(F.when(is_valid, label).alias(name) for name, label in labels.items()),
+    )
 
 
-def accepted_declarations(rows: DataFrame) -> DataFrame:
-    """The rows that parse and that customs has accepted. Others are dropped before parsing."""
-    return readable_declarations(rows.where(cell("status") == ACCEPTED_STATUS))
+def checked_windows(requests: DataFrame) -> DataFrame:
+    """Add `span_days` and `reject_reason`. A reversed window is valid but contains no day."""
+    span = F.col("span_days")
+    reason = F.when(span.isNull(), "missing_bound").when(span > MAX_WINDOW_SPAN_DAYS, "too_long")
+    return requests.withColumn("span_days", F.datediff("window_end", "window_start")).withColumn(
+        "reject_reason", reason
+    )
 
 
-def eligible_sightings(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each accepted row, once for every requested window in which it was created."""
-    return assign_windows(accepted_declarations(rows), F.col("creation_date"), requests)
+def window_days(requests: DataFrame) -> DataFrame:
+    """Spell out each distinct valid window as one row per `day`, so a date joins it by equality.
+
+    That is at most eight rows for each of the few dozen requests, and so safe to broadcast.
+    """
+    return (
+        checked_windows(requests)
+        .where(F.col("reject_reason").isNull() & (F.col("span_days") >= 0))
+        .select(*WINDOW)
+        .distinct()
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.datediff(*reversed(WINDOW)))))
+        .withColumn("day", F.date_add("window_start", "day"))
+    )
 
 
-def first_sightings(sightings: DataFrame, order: list[str] = SIGHTING_ORDER) -> DataFrame:
-    """The row that each ledger key is stored from, and how many later ones are `refused`."""
-    rows = sightings.select(*LEDGER_KEY, *DECLARATION_FIELDS, *order)
-    firsts = first_per_key(rows, LEDGER_KEY, order, refused=F.count("*") - 1)
-    return firsts.withColumn("scraped", F.lit(False))
+def parse_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type every captured listing row as a declaration, or say why it is not one."""
+    cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
+    return typed_declarations(cells).select(
+        "row_id", "reference_number", *DECLARATION_FIELDS, "reject_reason"
+    )
+
 
+def typed_declarations(rows: DataFrame) -> DataFrame:
+    """Replace `cells` by `reference_number`, the declaration's fields and a `reject_reason`.
 
-def skipped_rows(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows that no window would store, with the `stage` and `reject_reason` of each."""
-    slim = ["row_id", "captured_at", "reference_number"]
-    sightings = eligible_sightings(rows, requests).select(*LEDGER_KEY, *SIGHTING_ORDER)
-    stored = first_per_key(sightings, LEDGER_KEY, SIGHTING_ORDER).select("row_id")
-    skipped = (
-        parse_rows(rows)
-        .select(*slim, "status", "creation_date", "reject_reason")
-        .join(stored, "row_id", "left_anti")
+    A rejected row keeps its reference; its other fields are null.
+    """
+    cells = [F.get("cells", position) for position in range(8)]
+    reference, status, declaration_type, consignee, waybill, count, document, created = cells
+
+    # Any text that is not wholly a creation time is swallowed and leaves `--`, which is no date.
+    iso_date = F.regexp_replace(created, rf"\A(?:{CREATION_TIME_FORM}\z|(?s:.*))", "$3-$1-$2")
+    digits = F.replace(F.regexp_extract(count, COUNT_FORM, 1), F.lit("_"))
+    parsed = F.struct(
+        iso_date.try_cast("date").alias("creation_date"),
+        digits.try_cast("bigint").alias("number_of_containers"),
     )
-    eligibility = first_reason(
-        not_ag=~is_accepted(), out_of_window=F.isnull("window_start"), duplicate=F.lit(True)
+    reason = (
+        F.when(reduce(or_, (cell.isNull() for cell in cells)), "short_row")
+        .when(F.col("creation_date").isNull(), "bad_creation_date")
+        .when(F.col("number_of_containers").isNull(), "bad_container_count")
     )
+    fields = {
+        "status": status,
+        "document_declaration_type": declaration_type,
+        "consignee": consignee,
+        "waybill": waybill,
+        "number_of_containers": F.col("number_of_containers"),
+        "document_number": document,
+        "creation_date": F.col("creation_date"),
+    }
+    is_sound = F.col("reject_reason").isNull()
+    clean_reference = F.btrim(F.replace(reference, F.lit("-")), F.lit(WHITE_SPACE))
+    # Spark copies a projected expression into every filter that it pushes down. As the output of a
+    # generator, the two patterns run once per row.
+    return (
+        rows.select("*", F.inline(F.array(parsed)))
+        .withColumns({"reference_number": clean_reference, "reject_reason": reason})
+        .withColumns({name: F.when(is_sound, value) for name, value in fields.items()})
+        .drop("cells")
+    )
+
+
+def eligible_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign each accepted listing row to every requested window that contains its date."""
+    cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
+    requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
+    return (
+        typed_declarations(cells)
+        .where(F.col("status") == ACCEPTED_STATUS)
+        .join(F.broadcast(window_days(requests)), F.col("creation_date") == F.col("day"))
+        .select(*WINDOW, "row_id", "reference_number", *DECLARATION_FIELDS)
+    )
+
+
+def crawl_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each accepted row in its crawl's window whether the crawl's early stop keeps it."""
+    cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
+    crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
+    requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
     return (
-        assign_windows(skipped, F.col("creation_date"), requests, "left")
+        apply_crawl_rules(typed_declarations(cells), crawls, requests)
+        .where(F.col("status") == ACCEPTED_STATUS)
+        .where(F.col("creation_date").between(F.col("window_start"), F.col("window_end")))
         .select(
-            F.when(F.isnull("reject_reason"), "eligibility").otherwise("parse").alias("stage"),
             "row_id",
+            "crawl_id",
+            *WINDOW,
+            "seq",
             "reference_number",
-            F.coalesce("reject_reason", eligibility).alias("reject_reason"),
+            "creation_date",
+            "stop_seq",
+            F.col("reject_reason").isNull().alias("kept"),
         )
-        .distinct()
     )
 
 
-def current_declarations(rows: DataFrame) -> DataFrame:
-    """Each reference's fields as the portal last showed them."""
-    sightings = readable_declarations(rows).select(*CELL_NAMES, *SIGHTING_ORDER)
-    return latest_per_key(sightings, ["reference_number"], SIGHTING_ORDER).select(*CELL_NAMES)
+def apply_crawl_rules(declarations: DataFrame, crawls: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add each typed row's crawl, window and `stop_seq`, and extend its `reject_reason`.
+
+    The listing is meant to be newest first, so a crawl stops at its first accepted row that is
+    older than the window. It keeps the accepted rows of the window that come before that one.
+    """
+    valid_windows = checked_windows(requests).where(F.col("reject_reason").isNull())
+    first_per_day = (
+        declarations.where(F.col("status") == ACCEPTED_STATUS)
+        .groupBy("crawl_id", "creation_date")
+        .agg(F.min("seq").alias("seq"))
+    )
+    is_too_old = F.col("creation_date") < F.col("window_start")
+    stops = (
+        crawls.join(F.broadcast(valid_windows), "window_id")
+        .join(first_per_day, "crawl_id", "left")
+        .groupBy("crawl_id", "branch", "started_at", *WINDOW)
+        .agg(F.min(F.when(is_too_old, F.col("seq"))).alias("stop_seq"))
+    )
+    reason = (
+        F.when(F.col("window_start").isNull(), "no_valid_window")
+        .when(F.col("status") != ACCEPTED_STATUS, "not_ag")
+        .when(is_too_old | (F.col("creation_date") > F.col("window_end")), "out_of_window")
+        .when(F.col("seq") >= F.col("stop_seq"), "after_cutoff")
+    )
+    # Adaptive execution splits a hot key only if both sides are shuffled for the join itself. The
+    # hint takes away the partitioning that `stops` has from its aggregation.
+    return declarations.join(stops.hint("rebalance"), "crawl_id", "left").withColumn(
+        "reject_reason", F.coalesce("reject_reason", reason)
+    )
+
 
+def crawl_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the crawls that have not reached their stop, and the page at which each must go on.
 
-def declaration_versions(rows: DataFrame) -> DataFrame:
-    """One row per reference and stretch of sightings in which none of its fields changed."""
-    runs = collapse_runs(
-        readable_declarations(rows), ["reference_number"], SIGHTING_ORDER, DECLARATION_FIELDS
+    A crawl goes on at its first missing page. An old row behind such a gap does not finish it.
+    """
+    cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
+    pages = spark.read.schema(LISTING_PAGES).parquet(f"{data_dir}/listing_pages.parquet")
+    crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
+    requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
+    branches = spark.read.schema(BRANCHES).parquet(f"{data_dir}/branches.parquet")
+
+    captured = ["crawl_id", "seq", "cells"]
+    rows = typed_declarations(cells.select(*captured).union(listing_rows(pages).select(*captured)))
+    own_page = F.col("seq") - F.pmod("seq", ROWS_PER_PAGE)
+    accepted_date = F.when(F.col("status") == ACCEPTED_STATUS, F.col("creation_date"))
+    is_read = F.col("is_read")
+
+    # The first missing page is page 0 or follows a page that was read. Listing those candidates
+    # finds it by aggregation alone, without sorting a crawl's pages in one task.
+    candidates = (
+        rows.withColumn("page", F.explode(F.array(own_page, own_page + ROWS_PER_PAGE)))
+        .withColumn("is_read", F.col("page") == own_page)
+        .select("crawl_id", "page", "is_read", F.when(is_read, accepted_date).alias("oldest"))
+        .union(crawls.select("crawl_id", F.lit(0), F.lit(False), F.lit(None)))
+        .groupBy("crawl_id", "page")
+        .agg(F.bool_or("is_read").alias("is_read"), F.min("oldest").alias("oldest"))
+    )
+    by_oldest_date = candidates.groupBy("crawl_id", "oldest").agg(
+        F.count_if(is_read).alias("pages_read"),
+        F.min("page").alias("first_page"),
+        F.min(F.when(~is_read & (F.col("page") >= 0), F.col("page"))).alias("first_gap"),
+    )
+    windows = checked_windows(requests).where(F.col("span_days").between(0, MAX_WINDOW_SPAN_DAYS))
+    stop_page = F.when(F.col("oldest") < F.col("window_start"), F.col("first_page"))
+    unfinished = (
+        crawls.join(F.broadcast(windows), "window_id")
+        .join(by_oldest_date, "crawl_id")
+        .groupBy("crawl_id", "branch")
+        .agg(
+            F.sum("pages_read").alias("pages_read"),
+            F.min("first_gap").alias("next_offset"),
+            F.min(stop_page).alias("stop_page"),
+        )
+        .where(F.col("stop_page").isNull() | (F.col("stop_page") > F.col("next_offset")))
+    )
+    next_url = F.concat("listing_url", F.col("next_offset").cast("string"))
+    return unfinished.join(branches, "branch", "left").select(
+        "crawl_id", "branch", "pages_read", "next_offset", next_url.alias("next_url")
+    )
+
+
+def listing_page_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's listing pages by what they yield, to notice lost sessions and new layouts."""
+    pages = spark.read.schema(LISTING_PAGES).parquet(f"{data_dir}/listing_pages.parquet")
+
+    html = F.coalesce("html", F.lit(""))
+    flagged = pages.withColumns(
+        {"is_blank": html == "", "is_error": html.contains(SERVER_ERROR_TEXT)}
+    ).withColumn("html", F.when(~F.col("is_error"), html))
+    rows = typed_declarations(listing_rows(flagged, keep_rowless_pages=True))
+
+    # A page is represented by its first row, and a full page is one that has a last row.
+    position = F.col("seq") - F.col("page_offset")
+    is_row = F.col("seq").isNotNull()
+    pages_with_rows = F.count_if(position == 0)
+    full_pages = F.count_if(position == ROWS_PER_PAGE - 1)
+    return rows.groupBy(F.col("captured_at").cast("date").alias("capture_date")).agg(
+        (pages_with_rows + F.count_if(~is_row)).alias("pages"),
+        F.count_if("is_blank").alias("blank_pages"),
+        F.count_if("is_error").alias("error_pages"),
+        F.count_if(~is_row & ~F.col("is_blank") & ~F.col("is_error")).alias("rowless_pages"),
+        (pages_with_rows - full_pages).alias("short_pages"),
+        full_pages.alias("full_pages"),
+        F.count_if(is_row).alias("extracted_rows"),
+        F.count_if(is_row & F.col("reject_reason").isNotNull()).alias("unparsable_rows"),
+    )
+
+
+def declaration_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build each declaration's versions from repeated crawls, with the time that each was current.
+
+    A version is a run of consecutive sightings with equal fields. The sightings are cut by range
+    into blocks of even size, so that a reference with very many spans several tasks. Versions are
+    found per block and then stitched together across the cuts.
+    """
+    ensure_checkpoint_dir(spark)
+    cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
+
+    fields = F.col("fields")
+    in_block = Window.partitionBy("reference_number", "block")
+    by_sighting = in_block.orderBy("captured_at", "row_id")
+    runs = (
+        typed_declarations(cells)
+        .where(F.col("reject_reason").isNull())
+        .withColumn("fields", F.struct(*DECLARATION_FIELDS))
+        .select("reference_number", "captured_at", "row_id", "fields")
+        .repartitionByRange("reference_number", "captured_at", "row_id")
+        .withColumn("block", F.spark_partition_id())
+        .withColumn("is_change", ~fields.eqNullSafe(F.lag(fields).over(by_sighting)))
+        .withColumn("run_no", F.count_if("is_change").over(by_sighting))
+        .groupBy("reference_number", "block", "run_no", "fields")
+        .agg(F.min("captured_at").alias("valid_from"), F.count("*").alias("sightings"))
+        .withColumn("valid_to", F.lead("valid_from").over(in_block.orderBy("run_no")))
+        # Both uses below have to see the same cuts.
+        .checkpoint()
     )
-    return runs.withColumnsRenamed(
-        {
-            "run_no": "version_no",
-            "run_from": "valid_from",
-            "run_to": "valid_to",
-            "run_rows": "sightings",
-        }
+
+    # A block's first run continues the last one of the block before it if their fields are equal.
+    by_block = Window.partitionBy("reference_number").orderBy("block")
+    continues = F.col("first_fields").eqNullSafe(F.lag("last_fields").over(by_block))
+    stitches = (
+        runs.groupBy("reference_number", "block")
+        .agg(
+            F.count("*").alias("runs"),
+            F.min("valid_from").alias("block_from"),
+            F.min_by("fields", "run_no").alias("first_fields"),
+            F.max_by("fields", "run_no").alias("last_fields"),
+        )
+        .withColumn("new_versions", F.col("runs") - continues.cast("bigint"))
+        .select(
+            "reference_number",
+            "block",
+            (F.sum("new_versions").over(by_block) - F.col("runs")).alias("versions_before"),
+            F.lead("block_from").over(by_block).alias("next_block_from"),
+        )
+        .where((F.col("versions_before") > 0) | F.col("next_block_from").isNotNull())
+    )
+    version_no = F.col("run_no") + F.coalesce("versions_before", F.lit(0))
+    return (
+        runs.join(stitches, ["reference_number", "block"], "left")
+        .groupBy("reference_number", version_no.alias("version_no"), "fields")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by(F.coalesce("valid_to", "next_block_from"), "block").alias("valid_to"),
+            F.sum("sightings").alias("sightings"),
+        )
+        .select("reference_number", "version_no", "fields.*", "valid_from", "valid_to", "sightings")
+    )
+
+
+def recrawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each rerun of a crawl with the run before: which references appeared or vanished."""
+    ensure_checkpoint_dir(spark)
+    cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
+    crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
+    requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
+
+    series = ["branch", *WINDOW]
+    kept = (
+        apply_crawl_rules(typed_declarations(cells), crawls, requests)
+        .where(F.col("reject_reason").isNull())
+        .select(*series, "started_at", "crawl_id", "reference_number")
+        .checkpoint()
+    )
+    productive_crawls = kept.drop("reference_number").distinct()
+    comparisons = (
+        with_previous(productive_crawls, series, ["started_at", "crawl_id"], ["crawl_id"])
+        .where(F.col("previous").isNotNull())
+        .select("crawl_id", F.col("previous.crawl_id").alias("previous_crawl_id"), *series)
+        .withColumn("seen_by", F.explode(F.array("crawl_id", "previous_crawl_id")))
+    )
+    return (
+        kept.select(F.col("crawl_id").alias("seen_by"), "reference_number")
+        .join(comparisons, "seen_by")
+        .groupBy("crawl_id", "previous_crawl_id", *series, "reference_number")
+        .agg(
+            F.bool_or(F.col("seen_by") == F.col("crawl_id")).alias("in_later"),
+            F.bool_or(F.col("seen_by") == F.col("previous_crawl_id")).alias("in_earlier"),
+        )
+        .where(F.col("in_later") != F.col("in_earlier"))
+        .withColumn("change_kind", F.when(F.col("in_later"), "appeared").otherwise("vanished"))
+        .drop("in_later", "in_earlier")
     )

@@ -1,6 +1 @@
-"""Runnable jobs and queries: operators wired to a folder of captures.
-
-Every public function here takes `(spark, data_dir)` and returns its result as a DataFrame. Those
-that write tables, or read the ledgers or the filed events, also take `warehouse_dir`; see
-`workspace.Workspace`. Beside a module, `<module>_sql` states the same results in DuckDB's SQL.
-"""
+"""The reconciliation itself: jobs that keep the ledgers, the event store and the report."""

@@ -1,82 +1,367 @@
-"""Keeping, questioning and checking the ledgers."""
+"""Jobs that keep the ledgers: each window's accepted declarations, every reference stored once.
+
+The ledgers live in `<output_dir>/ledger` as CSV with a header, one folder per window. Each job
+starts from the current ledgers and writes them anew as the next version. So a job that stops loses
+no row, and a ledger that loses its last row is simply absent from the new version. Until a first
+version exists, the `ledger_rows` table of the data folder is the starting point.
+
+Rows are rebalanced by window before they are written, which gives a small window one file and
+splits a large one over many tasks.
+"""
+
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quaytally.operators import ledger
-from quaytally.operators.listings import current_declarations
-from quaytally.plans.workspace import Workspace
-from quaytally.schemas import LEDGER_KEY
-from quaytally.sources.scratch import materialize
+from quaytally.folders import (
+    complete_versions,
+    ensure_checkpoint_dir,
+    next_version,
+    scratch_folder,
+)
+from quaytally.functions.values import ACCEPTED_STATUS, RELEASED
+from quaytally.operators.containers import latest_containers
+from quaytally.operators.documents import DOCUMENT_FIELDS, judge_ledger_keys, latest_documents
+from quaytally.operators.hot_keys import with_previous
+from quaytally.operators.listings import apply_crawl_rules, typed_declarations, window_days
+from quaytally.schemas import (
+    CRAWLS,
+    DECLARATION_FIELDS,
+    DECLARATION_TEXTS,
+    DETAIL_PAGES,
+    DETAIL_READS,
+    LEDGER_CALLS,
+    LEDGER_COLUMNS,
+    LEDGER_KEY,
+    LEDGER_ROWS,
+    LISTING_CELLS,
+    LISTING_PAGES,
+    RUN_WINDOWS,
+    WINDOW,
+)
+from quaytally.sources.pages import detail_visits, listing_rows
 
+_CSV_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    # With a fixed record separator, carriage returns inside a value are left alone.
+    "lineSep": "\n",
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+# Null is written as an empty field and the empty text as `""`, so no text is reserved for null.
+# Files with line breaks inside values cannot be split for reading, so they are kept short.
+CSV_WRITE_OPTIONS = {**_CSV_DIALECT, "maxRecordsPerFile": 1_000_000}
+CSV_READ_OPTIONS = {
+    **_CSV_DIALECT,
+    "multiLine": True,
+    # By default the reader takes `""` for null too. A marker that no file holds stops that.
+    "nullValue": uuid4().hex,
+    # Refuse other headers and malformed records instead of binding columns by position.
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+}
 
-def ledger_csv_round_trip(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Export the ledgers as CSV, one folder per window, and load them again value for value.
+# The portal's addresses, to which a reference number is appended.
+DETAIL_URL_PREFIX = "https://customs.example/detail?ApplNo="
+PDF_URL_PREFIX = "https://customs.example/pdf?aplid="
 
-    Writes `ledger_export`. A window that has no folder there loads as an empty ledger.
+
+def current_ledger(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Put together the ledgers as they stand: the newest version, and what was streamed in since.
+
+    Streamed rows carry the `row_id` of their listing row. The next version takes them over.
     """
-    work = Workspace(spark, data_dir, warehouse_dir)
-    export = work.warehouse.ledger("ledger_export")
-    export.replace(ledger.whole_entries(work.ledger()))
-    return export.read()
+    versions = complete_versions(spark, f"{output_dir}/ledger")
+    if versions:
+        stored = spark.read.schema(LEDGER_ROWS).options(**CSV_READ_OPTIONS).csv(versions[-1])
+    else:
+        stored = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
+    ledger = stored.select(*LEDGER_COLUMNS, F.lit(None).cast("bigint").alias("row_id"))
+    streamed = complete_versions(spark, streamed_rows_dir(spark, output_dir))
+    if streamed:
+        ledger = ledger.unionByName(spark.read.schema(ledger.schema).parquet(*streamed))
+    return ledger
+
 
+def streamed_rows_dir(spark: SparkSession, output_dir: str) -> str:
+    """Name the table to which a stream adds rows on top of the newest version of the ledgers."""
+    version_count = len(complete_versions(spark, f"{output_dir}/ledger"))
+    return f"{output_dir}/streamed_ledger_rows/ledger_versions={version_count}"
 
-def ledger_lookups(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+
+def crawl_listing_to_ledger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Answer every `check` call: is the reference stored in that window, and is it scraped?"""
-    work = Workspace(spark, data_dir, warehouse_dir)
-    checks = ledger.calls_of_type(work.read("ledger_calls"), "check").distinct()
-    return ledger.answer_probes(checks, work.ledger())
+    """Add the declarations on saved listing pages to the ledger of the window that was crawled.
+
+    Writes `ledger`, and `skipped_listing_rows` with the reason for each row that was not added.
+    Returns the resulting ledgers, with `added` true for the new rows.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or scratch_folder(spark)
+    pages = spark.read.schema(LISTING_PAGES).parquet(f"{data_dir}/listing_pages.parquet")
+    crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
+    requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
+    stored = current_ledger(spark, data_dir, output_dir).select(*LEDGER_COLUMNS).distinct()
+
+    # Only first sightings have a ledger key that they do not share, so only they are looked up.
+    judged = judge_listing_pages(pages, crawls, requests).checkpoint()
+    is_first = F.col("reject_reason").isNull()
+    added = judged.where(is_first).join(stored, LEDGER_KEY, "left_anti")
+    known = judged.where(is_first).join(stored, LEDGER_KEY, "left_semi")
+    skipped = (
+        judged.where(~is_first)
+        .unionByName(known.withColumn("reject_reason", F.lit("already_stored")))
+        .select("page_id", "crawl_id", "seq", *LEDGER_KEY, "reject_reason")
+    )
+    ledger = (
+        added.select(*LEDGER_KEY, *DECLARATION_FIELDS)
+        .withColumns({"scraped": F.lit(False), "added": F.lit(True)})
+        .unionByName(stored.withColumn("added", F.lit(False)))
+        .hint("rebalance", *WINDOW)
+        .checkpoint()
+    )
+
+    skipped.write.parquet(next_version(spark, f"{output_dir}/skipped_listing_rows"))
+    ledger_path = next_version(spark, f"{output_dir}/ledger")
+    ledger.drop("added").write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
+    return ledger
+
+
+def judge_listing_pages(pages: DataFrame, crawls: DataFrame, requests: DataFrame) -> DataFrame:
+    """Type the rows of listing pages, leaving `reject_reason` null for one row per ledger key.
+
+    All branches share a window's ledger. Among the rows that their crawls keep, the first one
+    captured wins, even if later ones differ.
+    """
+    # The crawl rules read the rows twice, and the HTML should be parsed only once.
+    rows = typed_declarations(listing_rows(pages)).checkpoint()
+    crawled = apply_crawl_rules(rows, crawls, requests).checkpoint()
+    first_sightings = (
+        crawled.where(F.col("reject_reason").isNull())
+        .groupBy(*LEDGER_KEY)
+        .agg(F.min(F.struct("captured_at", "page_id", "seq")).alias("first"))
+        .select("first.page_id", "first.seq", F.lit(True).alias("is_first"))
+    )
+    duplicate = F.when(F.col("is_first").isNull(), "duplicate")
+    return crawled.join(first_sightings, ["page_id", "seq"], "left").select(
+        "page_id",
+        "crawl_id",
+        "seq",
+        *LEDGER_KEY,
+        *DECLARATION_FIELDS,
+        F.coalesce("reject_reason", duplicate).alias("reject_reason"),
+    )
+
+
+def backfill_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fill the gaps in all ledgers from every listing row ever captured, by whatever crawl.
+
+    The first sighting wins and stored rows never change. Writes `ledger` and returns the added
+    rows, with `refused` counting their later sightings.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or scratch_folder(spark)
+    cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
+    requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
+    stored = current_ledger(spark, data_dir, output_dir).select(*LEDGER_COLUMNS)
+
+    sighting = F.struct("captured_at", "row_id", *DECLARATION_FIELDS)
+    added = (
+        typed_declarations(cells)
+        .where(F.col("status") == ACCEPTED_STATUS)
+        .join(F.broadcast(window_days(requests)), F.col("creation_date") == F.col("day"))
+        .groupBy(*LEDGER_KEY)
+        .agg(F.min(sighting).alias("first"), (F.count("*") - 1).alias("refused"))
+        .join(stored.select(*LEDGER_KEY).distinct(), LEDGER_KEY, "left_anti")
+        .select(*LEDGER_KEY, "first.*", F.lit(False).alias("scraped"), "refused")
+        .select(*LEDGER_COLUMNS, "row_id", "refused")
+        .checkpoint()
+    )
+
+    ledger = stored.distinct().unionByName(added.select(*LEDGER_COLUMNS)).hint("rebalance", *WINDOW)
+    ledger_path = next_version(spark, f"{output_dir}/ledger")
+    ledger.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
+    return added
 
 
 def delete_references(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Remove every key that a `remove` call names. Writes `ledger` and returns what remains."""
-    work = Workspace(spark, data_dir, warehouse_dir)
-    removals = ledger.calls_of_type(work.read("ledger_calls"), "remove")
-    work.replace_ledger(ledger.without_keys_in(work.ledger(), removals))
-    return work.warehouse.ledger().read()
+    output_dir = output_dir or scratch_folder(spark)
+    calls = spark.read.schema(LEDGER_CALLS).parquet(f"{data_dir}/ledger_calls.parquet")
+    stored = current_ledger(spark, data_dir, output_dir).select(*LEDGER_COLUMNS)
+
+    removed = calls.where(F.col("call_type") == "remove").select(*LEDGER_KEY).distinct()
+    # Once `removed` is rebalanced, adaptive execution can split a row that has very many copies.
+    remaining = stored.join(removed.hint("rebalance"), LEDGER_KEY, "left_anti")
+
+    ledger = remaining.hint("rebalance", *WINDOW)
+    ledger_path = next_version(spark, f"{output_dir}/ledger")
+    ledger.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
+    return current_ledger(spark, data_dir, output_dir).select(*LEDGER_COLUMNS)
 
 
 def replay_ledger_calls(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply a log of adds and removes in the order in which they were made.
+    """Apply a log of adds and removes to the ledgers in the order in which they were called.
 
-    Writes `ledger` and `refused_adds`. Returns the ledger, with the call that stored each row.
+    A key is present after any add and absent after any remove. So an add is refused exactly if the
+    entry before it is an add, with a stored row standing for an add before all calls, and nothing
+    has to be replayed one by one.
+
+    Writes `ledger` and `refused_adds`. Returns the ledgers with the `call_id` that stored each row.
     """
-    work = Workspace(spark, data_dir, warehouse_dir)
-    judged = materialize(ledger.judge_calls(work.ledger(), work.read("ledger_calls")))
-    refused = judged.where("refused").select(*ledger.CALL_ORDER, *LEDGER_KEY)
-    work.warehouse.publish("refused_adds", refused)
-    result = ledger.ledger_after(judged)
-    work.replace_ledger(result)
-    return result
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or scratch_folder(spark)
+    calls = spark.read.schema(LEDGER_CALLS).parquet(f"{data_dir}/ledger_calls.parquet")
+    stored = current_ledger(spark, data_dir, output_dir).select(*LEDGER_COLUMNS).distinct()
+
+    is_add = (F.col("call_type") == "add") & F.col("declaration").isNotNull()
+    changes = (
+        calls.where(is_add | (F.col("call_type") == "remove"))
+        .select(*LEDGER_KEY, "called_at", "call_id", is_add.alias("is_add"), "declaration.*")
+        .distinct()
+    )
+    # Null times sort first, which puts the stored rows before all calls.
+    present_at_start = (
+        stored.select(*LEDGER_KEY)
+        .join(changes.select(*LEDGER_KEY).distinct(), LEDGER_KEY)
+        .withColumn("is_add", F.lit(True))
+    )
+    entries = changes.unionByName(present_at_start, allowMissingColumns=True)
+    log = (
+        with_previous(entries, LEDGER_KEY, ["called_at", "call_id"], ["is_add"])
+        .where(F.col("call_id").isNotNull())
+        .withColumn("is_refused", F.col("is_add") & F.col("previous.is_add").eqNullSafe(True))
+        .checkpoint()
+    )
+    last_changes = (
+        log.where(~F.col("is_refused"))
+        .groupBy(*LEDGER_KEY)
+        .agg(F.max(F.struct("called_at", "call_id", "is_add", *DECLARATION_FIELDS)).alias("last"))
+    )
+    is_untouched = F.col("last").isNull()
+    ledger = (
+        stored.join(last_changes, LEDGER_KEY, "full")
+        .where(is_untouched | F.col("last.is_add"))
+        .select(
+            *LEDGER_KEY,
+            *(
+                F.when(is_untouched, F.col(name)).otherwise(F.col("last")[name]).alias(name)
+                for name in DECLARATION_FIELDS
+            ),
+            (is_untouched & F.col("scraped")).alias("scraped"),
+            "last.call_id",
+        )
+        .hint("rebalance", *WINDOW)
+        .checkpoint()
+    )
+
+    refused = log.where(F.col("is_refused")).select("call_id", "called_at", *LEDGER_KEY)
+    refused.write.parquet(next_version(spark, f"{output_dir}/refused_adds"))
+    ledger_path = next_version(spark, f"{output_dir}/ledger")
+    ledger.drop("call_id").write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
+    return ledger
 
 
-def consolidate_ledgers(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+def process_ledger_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fold the ledgers of overlapping windows into one master list with a row per declaration."""
-    return ledger.consolidate(Workspace(spark, data_dir, warehouse_dir).ledger())
+    """Judge every ledger key by the last visit to its detail page, and prune the keys that fail.
+
+    Saved pages and browser reads both count as visits; at equal times the page wins. Writes
+    `removed_keys` and then `ledger`. Returns every key with its document or its reason.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or scratch_folder(spark)
+    pages = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+    stored = current_ledger(spark, data_dir, output_dir).select(*LEDGER_COLUMNS).distinct()
 
+    page_visits = detail_visits(pages).withColumnRenamed("page_id", "visit_id")
+    read_visits = reads.withColumnRenamed("read_id", "visit_id")
+    visits = page_visits.withColumn("is_page", F.lit(True)).unionByName(
+        read_visits.withColumn("is_page", F.lit(False))
+    )
+    documents = latest_documents(visits, order=["captured_at", "is_page", "visit_id"])
+    judged = (
+        judge_ledger_keys(stored.join(documents, "reference_number", "left"))
+        .select(*LEDGER_COLUMNS, "reject_reason", *DOCUMENT_FIELDS)
+        .hint("rebalance", *WINDOW)
+        .checkpoint()
+    )
 
-def ledger_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """List every stored key that breaks a rule which ingest is meant to enforce."""
-    return ledger.rule_breaches(Workspace(spark, data_dir, warehouse_dir).ledger())
+    is_sound = F.col("reject_reason").isNull()
+    removed = judged.where(~is_sound).select(*LEDGER_KEY, "reject_reason")
+    removed.write.parquet(next_version(spark, f"{output_dir}/removed_keys"))
+    ledger = judged.where(is_sound).select(*LEDGER_COLUMNS)
+    ledger_path = next_version(spark, f"{output_dir}/ledger")
+    ledger.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
+    return judged.select(*LEDGER_KEY, "reject_reason", *DOCUMENT_FIELDS)
 
 
-def ledger_drift(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Find the stored fields that the portal has since shown with another value."""
-    work = Workspace(spark, data_dir, warehouse_dir)
-    return ledger.stale_fields(work.ledger(), current_declarations(work.read("listing_cells")))
+def ledger_csv_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the ledgers as CSV to `ledger_export`, and load them again without changing a value.
+
+    The ledgers of all exported and all requested windows are loaded. A window without a folder has
+    an empty ledger, and a file with another header is refused.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
+    stored = current_ledger(spark, data_dir, output_dir).select(*LEDGER_COLUMNS)
+
+    ledger = stored.distinct().hint("rebalance", *WINDOW)
+    export_path = next_version(spark, f"{output_dir}/ledger_export")
+    ledger.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(export_path)
 
+    wanted = stored.select(*WINDOW).union(requests.select(*WINDOW).dropna()).distinct()
+    loaded = spark.read.schema(LEDGER_ROWS).options(**CSV_READ_OPTIONS).csv(export_path)
+    return loaded.join(wanted.hint("rebalance"), WINDOW, "left_semi").select(*LEDGER_COLUMNS)
 
-def declaration_volume_rollup(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+
+def document_fetch_manifest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    detail_url_prefix: str = DETAIL_URL_PREFIX,
+    pdf_url_prefix: str = PDF_URL_PREFIX,
 ) -> DataFrame:
-    """Total declarations, containers and waybills by month, type and consignee."""
-    return ledger.volume_rollup(Workspace(spark, data_dir, warehouse_dir).ledger())
+    """List the detail pages and PDFs that the unfinished ledger rows still need.
+
+    A page is visited until it shows a release. A PDF is needed while a shipment that has to be
+    traced has no container number. Writes `document_fetch_manifest`; nothing is fetched.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    ledger = current_ledger(spark, data_dir, output_dir)
+
+    needs_detail = ~F.col("release_status").eqNullSafe(RELEASED)
+    needs_pdf = F.col("needs_container") & (F.coalesce("container_number", F.lit("")) == "")
+    kinds = F.array(F.when(needs_detail, "detail"), F.when(needs_pdf, "pdf"))
+    prefix = F.when(F.col("kind") == "pdf", pdf_url_prefix).otherwise(detail_url_prefix)
+    manifest = (
+        ledger.where(~F.col("scraped"))
+        .groupBy("reference_number")
+        .agg(F.count_distinct(*WINDOW).alias("window_count"))
+        .join(latest_documents(reads), "reference_number", "left")
+        .join(latest_containers(texts), "reference_number", "left")
+        .withColumn("kind", F.explode(kinds))
+        .where(F.col("kind").isNotNull())
+        .withColumn("url", F.concat(prefix, "reference_number"))
+        .select("reference_number", "kind", "url", "window_count")
+    )
+
+    manifest_path = next_version(spark, f"{output_dir}/document_fetch_manifest")
+    manifest.write.parquet(manifest_path)
+    return spark.read.schema(manifest.schema).parquet(manifest_path)

@@ -1,136 +1,500 @@
-"""The shipment report, and the account of everything that it leaves out."""
+"""The shipment report, and the jobs that explain, refresh and rebuild it.
+
+Every ledger key ends in the report or among the rejects. It needs a sound document, and a full
+container that customs has not released also needs a container number with an arrival in the exports
+of its window. `shipment_outcomes` decides that for all jobs here.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.operators import report
+from quaytally.folders import (
+    complete_versions,
+    ensure_checkpoint_dir,
+    next_version,
+    scratch_folder,
+)
+from quaytally.functions.values import ACCEPTED_STATUS, declared_container
 from quaytally.operators.containers import latest_containers
-from quaytally.operators.documents import latest_documents
-from quaytally.operators.ledger import flag_scraped
-from quaytally.operators.listings import skipped_rows
-from quaytally.plans.workspace import Workspace
-from quaytally.schemas import LEDGER_KEY
-from quaytally.sources.scratch import materialize
+from quaytally.operators.documents import judge_ledger_keys, latest_documents
+from quaytally.operators.listings import typed_declarations, window_days
+from quaytally.operators.terminals import typed_events
+from quaytally.plans.exports import current_events, file_exports, stored_events
+from quaytally.plans.ledgers import (
+    CSV_READ_OPTIONS,
+    CSV_WRITE_OPTIONS,
+    current_ledger,
+    judge_listing_pages,
+)
+from quaytally.schemas import (
+    CRAWLS,
+    DECLARATION_FIELDS,
+    DECLARATION_TEXTS,
+    DETAIL_PAGES,
+    DETAIL_READS,
+    EXPORT_FILES,
+    LEDGER_COLUMNS,
+    LEDGER_KEY,
+    LEDGER_ROWS,
+    LISTING_CELLS,
+    LISTING_PAGES,
+    RUN_WINDOWS,
+    TERMINAL_EVENTS,
+    WINDOW,
+)
+from quaytally.sources.pages import detail_visits
 
-FIRST_REPORT_AS_OF = datetime(2024, 3, 20)
+REPORT = """
+    window_start DATE, window_end DATE, reference_number STRING, document_number STRING,
+    invoice_number STRING, container_number STRING, container_type STRING, quantity STRING,
+    creation_date TIMESTAMP_NTZ, document_status STRING, release_status STRING,
+    checked_date TIMESTAMP_NTZ
+"""
+REPORT_FIELDS = [
+    "document_number",
+    "invoice_number",
+    "container_number",
+    "container_type",
+    "quantity",
+    "creation_date",
+    "document_status",
+    "release_status",
+    "checked_date",
+]
+REPORT_COLUMNS = [*LEDGER_KEY, *REPORT_FIELDS]
 
+# Why a ledger key is left out of the report, in the order in which the reasons are tried.
+REJECT_REASONS = [
+    "missing_page",
+    "server_error",
+    "already_scraped",
+    "no_release_table",
+    "missing_field",
+    "no_container_number",
+    "container_not_found",
+]
 
-def shipment_report(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+
+def shipment_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report declaration, document, release status, container and arrival for all ledgers.
 
-    Writes `report`, which it returns, and `unreported_keys`.
+    `checked_date` is the first arrival of a container that had to be traced. Writes `report` by
+    window, and `unreported_keys` with the reason for each key that is left out.
     """
-    work = Workspace(spark, data_dir, warehouse_dir)
-    outcomes = materialize(report.as_report_rows(work.outcomes(), "stage", "reject_reason"))
-    work.warehouse.publish("unreported_keys", report.rejected_keys(outcomes))
-    table = work.warehouse.report()
-    table.replace(outcomes.where(F.isnull("reject_reason")))
-    return table.read()
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or scratch_folder(spark)
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    ledger = current_ledger(spark, data_dir, output_dir)
+    events = current_events(spark, data_dir, output_dir)
+
+    outcomes = (
+        shipment_outcomes(ledger, reads, texts, events)
+        .select(*LEDGER_KEY, "report.*", "stage", "reject_reason")
+        .hint("rebalance", *WINDOW)
+        .checkpoint()
+    )
+
+    is_reported = F.col("reject_reason").isNull()
+    unreported = outcomes.where(~is_reported).select(*LEDGER_KEY, "stage", "reject_reason")
+    unreported.write.parquet(next_version(spark, f"{output_dir}/unreported_keys"))
+    report = outcomes.where(is_reported).select(*REPORT_COLUMNS)
+    report_path = next_version(spark, f"{output_dir}/report")
+    report.write.partitionBy(*WINDOW).parquet(report_path)
+    return spark.read.schema(REPORT).parquet(report_path).select(*REPORT_COLUMNS)
 
 
-def check_fcl_arrivals(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+def shipment_outcomes(
+    ledger: DataFrame, reads: DataFrame, texts: DataFrame, events: DataFrame
 ) -> DataFrame:
-    """For each unreleased full container, find when it reached a terminal, or why that is unknown."""
-    outcomes = Workspace(spark, data_dir, warehouse_dir).outcomes(fields=())
-    return outcomes.where("needs_container").select(
-        *LEDGER_KEY,
-        "container_number",
-        F.coalesce("arrivals", F.lit(0)).alias("arrivals"),
-        "first_arrival",
-        "last_arrival",
-        "terminal",
-        "reject_reason",
+    """Follow each ledger key to its document, its container and that container's arrivals."""
+    shipments = (
+        ledger.dropDuplicates(LEDGER_KEY)
+        .join(latest_documents(reads), "reference_number", "left")
+        .join(latest_containers(texts), "reference_number", "left")
     )
+    return judge_shipments(trace_containers(shipments, events))
 
 
-def rejected_records(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Gather every listing row and ledger key that a run skips. Writes `rejected_records`."""
-    work = Workspace(spark, data_dir, warehouse_dir)
-    rows = skipped_rows(work.read("listing_cells"), work.read("run_windows"))
-    keys = report.rejected_keys(work.outcomes(fields=()))
-    rejects = rows.unionByName(keys, allowMissingColumns=True).select(
-        "stage", "row_id", *LEDGER_KEY, "reject_reason"
+def trace_containers(shipments: DataFrame, events: DataFrame) -> DataFrame:
+    """Add what the exports of each shipment's window say about the arrivals of its container."""
+    arrivals = (
+        events.where(F.col("is_arrival"))
+        .groupBy(*WINDOW, "container_number")
+        .agg(
+            F.count("*").alias("arrivals"),
+            F.min("event_ts").alias("first_arrival"),
+            F.max("event_ts").alias("last_arrival"),
+            F.min_by("terminal", F.struct("event_ts", "terminal")).alias("terminal"),
+        )
+        .withColumn("spread", F.xxhash64("container_number"))
+    )
+    # The extra join key scatters the shipments without a container. It also has both sides shuffled
+    # for this join, which lets adaptive execution split the placeholder container.
+    spread = F.xxhash64(F.coalesce("container_number", "reference_number"))
+    return (
+        shipments.withColumn("spread", spread)
+        .join(arrivals, ["spread", *WINDOW, "container_number"], "left")
+        .drop("spread")
     )
-    return work.warehouse.publish("rejected_records", rejects, ["stage"])
 
 
-def window_funnel(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Summarise each window's run: how many keys were reported and where the others dropped out."""
-    return report.funnel(Workspace(spark, data_dir, warehouse_dir).outcomes(fields=()))
+def judge_shipments(shipments: DataFrame) -> DataFrame:
+    """Give each traced shipment either its `report` fields, or a `stage` and a `reject_reason`."""
+    is_traced = F.col("needs_container")
+    container_defect = F.when(
+        is_traced & F.col("container_number").isNull(), "no_container_number"
+    ).when(is_traced & F.col("first_arrival").isNull(), "container_not_found")
+    is_rejected = F.col("reject_reason").isNotNull()
+    report = F.struct(
+        "document_number",
+        "invoice_number",
+        F.when(is_traced, F.col("container_number")).alias("container_number"),
+        "container_type",
+        "quantity",
+        F.col("creation_date").cast("timestamp_ntz").alias("creation_date"),
+        F.col("status").alias("document_status"),
+        "release_status",
+        F.when(is_traced, F.col("first_arrival")).alias("checked_date"),
+    )
+    stage = F.when(is_rejected & is_traced, "container").when(is_rejected, "document")
+    return (
+        judge_ledger_keys(shipments)
+        .withColumn("reject_reason", F.coalesce("reject_reason", container_defect))
+        .withColumns({"stage": stage, "report": F.when(~is_rejected, report)})
+    )
 
 
-def top_waiting_consignees(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, places: int = 10
-) -> DataFrame:
-    """Rank, per window, the consignees with the most full containers waiting for release."""
-    fields = ("consignee", "number_of_containers", "creation_date")
-    return report.most_waiting(Workspace(spark, data_dir, warehouse_dir).outcomes(fields), places)
+def check_fcl_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each unreleased full-container shipment when its container reached a terminal."""
+    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+    return (
+        shipment_outcomes(ledger.where(~F.col("scraped")), reads, texts, typed_events(records))
+        .where(F.col("needs_container"))
+        .select(
+            *LEDGER_KEY,
+            "container_number",
+            F.zeroifnull("arrivals").alias("arrivals"),
+            "first_arrival",
+            "last_arrival",
+            "terminal",
+            "reject_reason",
+        )
+    )
+
 
+def window_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each window how many ledger keys were reported, and where the others dropped out."""
+    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
 
-def report_as_of(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, grace_days: int = 3
+    reason = F.col("reject_reason")
+    return (
+        shipment_outcomes(ledger, reads, texts, typed_events(records))
+        .groupBy(*WINDOW)
+        .agg(
+            F.count("*").alias("ledger_keys"),
+            *(F.count_if(reason == name).alias(name) for name in REJECT_REASONS),
+            F.count_if(reason.isNull() & F.col("needs_container")).alias("reported_with_arrival"),
+            F.count_if(~F.col("needs_container")).alias("reported_without_lookup"),
+            (F.count_if(reason.isNull()) / F.count("*")).alias("reported_share"),
+        )
+    )
+
+
+def top_waiting_consignees(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
+    """Rank per window the consignees with the most full containers that still await release."""
+    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+
+    unfinished = ledger.where(~F.col("scraped") & F.col("consignee").isNotNull())
+    totals = {
+        "waiting": F.count("*"),
+        "at_terminal": F.count("first_arrival"),
+        "containers": F.try_sum("number_of_containers"),
+        "oldest_creation_date": F.min("creation_date"),
+    }
+    # Spark applies the limit on the rank in every task before the shuffle, so a window with very
+    # many consignees does not end up in one task.
+    ranking = Window.partitionBy(*WINDOW).orderBy(F.desc("waiting"), "consignee")
+    return (
+        shipment_outcomes(unfinished, reads, texts, typed_events(records))
+        .where(F.col("needs_container"))
+        .groupBy(*WINDOW, "consignee")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .select(*WINDOW, F.col("place").cast("bigint"), "consignee", *totals)
+    )
+
+
+def rejected_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Reproduce each window's report as it could be known a few days after its end, for audits."""
-    work = Workspace(spark, data_dir, warehouse_dir)
-    reads, texts = work.read("detail_reads"), work.read("declaration_texts")
-    return report.report_rows(
-        report.reconcile_as_of(work.ledger(), reads, texts, work.events(), grace_days)
+    """Gather every record that a run skips, with its stage and first reason, in `rejects`.
+
+    Listing rows fail at the stages `parse` and `eligibility`, ledger keys at `document` and
+    `container`. A listing row is a duplicate if it comes first in none of its windows.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or scratch_folder(spark)
+    cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
+    requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    ledger = current_ledger(spark, data_dir, output_dir)
+    events = current_events(spark, data_dir, output_dir)
+
+    is_accepted = F.col("status") == ACCEPTED_STATUS
+    is_eligible = is_accepted & (F.col("creation_date") == F.col("day"))
+    sightings = (
+        typed_declarations(cells)
+        .join(F.broadcast(window_days(requests)), is_eligible, "left")
+        .select("row_id", "captured_at", *LEDGER_KEY, "status", "reject_reason")
+        .checkpoint()
+    )
+    eligibility_reason = F.when(is_accepted, "out_of_window").otherwise("not_ag")
+    ineligible = sightings.where(F.col("window_start").isNull()).select(
+        F.when(F.col("reject_reason").isNull(), "eligibility").otherwise("parse").alias("stage"),
+        "row_id",
+        "reference_number",
+        F.coalesce("reject_reason", eligibility_reason).alias("reject_reason"),
+    )
+    eligible = sightings.where(F.col("window_start").isNotNull())
+    first_sightings = eligible.groupBy(*LEDGER_KEY).agg(
+        F.min_by("row_id", F.struct("captured_at", "row_id")).alias("row_id")
+    )
+    duplicates = (
+        eligible.select("row_id", "reference_number")
+        .join(first_sightings, "row_id", "left_anti")
+        .distinct()
+        .withColumns({"stage": F.lit("eligibility"), "reject_reason": F.lit("duplicate")})
+    )
+    rejects = (
+        shipment_outcomes(ledger, reads, texts, events)
+        .where(F.col("reject_reason").isNotNull())
+        .select("stage", *LEDGER_KEY, "reject_reason")
+        .unionByName(ineligible, allowMissingColumns=True)
+        .unionByName(duplicates, allowMissingColumns=True)
+        .select("stage", "row_id", *LEDGER_KEY, "reject_reason")
+    )
+
+    rejects_path = next_version(spark, f"{output_dir}/rejects")
+    rejects.write.partitionBy("stage").parquet(rejects_path)
+    return spark.read.schema(rejects.schema).parquet(rejects_path).select(*rejects.columns)
+
+
+def mark_scraped(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Flag the reported keys in the ledgers, so that the next run handles only what is left.
+
+    The report rows go to `finished_shipments` first and the flags to `ledger` after that, so no key
+    is ever flagged without its row. The versions of `finished_shipments` add up; a run after a stop
+    does not repeat rows. Returns the ledgers with `newly_marked`.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or scratch_folder(spark)
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    stored = current_ledger(spark, data_dir, output_dir)
+    events = current_events(spark, data_dir, output_dir)
+
+    outcomes = (
+        shipment_outcomes(stored, reads, texts, events)
+        .select(*LEDGER_COLUMNS, "report")
+        .hint("rebalance", *WINDOW)
+        .checkpoint()
+    )
+    is_reported = F.col("report").isNotNull()
+    finished = outcomes.where(is_reported).select(*LEDGER_KEY, "report.*")
+    earlier_runs = complete_versions(spark, f"{output_dir}/finished_shipments")
+    if earlier_runs:
+        finished = finished.subtract(spark.read.schema(REPORT).parquet(*earlier_runs))
+    marked = outcomes.select(
+        *LEDGER_KEY,
+        *DECLARATION_FIELDS,
+        (F.col("scraped") | is_reported).alias("scraped"),
+        is_reported.alias("newly_marked"),
     )
 
+    finished.write.parquet(next_version(spark, f"{output_dir}/finished_shipments"))
+    ledger = marked.drop("newly_marked")
+    ledger_path = next_version(spark, f"{output_dir}/ledger")
+    ledger.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
+    return marked
 
-def mark_scraped(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Report what can be reported and flag those keys, so that the next run handles only the rest.
 
-    Adds to `finished_shipments` first and writes `ledger` second, so that no key is ever flagged
-    without its report row. Returns the whole ledger; `newly_marked` shows the changes.
+def report_as_of(spark: SparkSession, data_dir: str, *, days_after_window: int = 3) -> DataFrame:
+    """Reproduce each window's report from what had been captured a few days after it closed.
+
+    Deadlines fall at midnight, so only a reference's last read and last text of each day matter.
+    Each is current until the day of the next, and a ledger key takes the one that is current on the
+    last day that it may see.
     """
-    work = Workspace(spark, data_dir, warehouse_dir)
-    reported = materialize(report.report_rows(work.outcomes()))
-    work.warehouse.report("finished_shipments").merge(reported)
-    updated = flag_scraped(work.ledger(), reported)
-    work.replace_ledger(updated)
-    return updated
+    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+
+    capture = {"captured_for": F.col("reference_number"), "day": F.col("captured_at").cast("date")}
+    next_day = F.lead("day").over(Window.partitionBy("captured_for").orderBy("day"))
+    documents = latest_documents(reads.withColumns(capture), keys=list(capture))
+    containers = (
+        texts.withColumns({**capture, "number": declared_container(F.col("first_page_text"))})
+        .groupBy(*capture)
+        .agg(F.max_by("number", F.struct("captured_at", "text_id")).alias("container_number"))
+    )
+
+    last_day = F.date_add("window_end", days_after_window)
+    is_current = (
+        (F.col("captured_for") == F.col("reference_number"))
+        & (F.col("day") <= last_day)
+        & (F.col("next_day").isNull() | (F.col("next_day") > last_day))
+    )
+    shipments = (
+        ledger.where(~F.col("scraped"))
+        .dropDuplicates(LEDGER_KEY)
+        .join(documents.withColumn("next_day", next_day), is_current)
+        .drop(*capture, "next_day")
+        .join(containers.withColumn("next_day", next_day), is_current, "left")
+    )
+    events = typed_events(records.where(F.col("downloaded_at").cast("date") <= last_day))
+    return (
+        judge_shipments(trace_containers(shipments, events))
+        .where(F.col("reject_reason").isNull())
+        .select(*LEDGER_KEY, "report.*")
+    )
 
 
 def refresh_report_changes(
     spark: SparkSession,
     data_dir: str,
-    warehouse_dir: str | None = None,
+    output_dir: str | None = None,
     *,
-    first_as_of: datetime = FIRST_REPORT_AS_OF,
+    first_report_before: datetime = datetime(2024, 3, 20),
+) -> DataFrame:
+    """Bring the stored report up to date, and publish the inserts, updates and deletes.
+
+    If no report is stored yet, one is built first from the captures before `first_report_before`.
+    Writes `report_changes` and then `report`, and returns the changes.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    ledger = current_ledger(spark, data_dir, output_dir).where(~F.col("scraped"))
+    events = current_events(spark, data_dir, output_dir)
+
+    report_dir = f"{output_dir}/report"
+    is_reported = F.col("reject_reason").isNull()
+    if not complete_versions(spark, report_dir):
+        cutoff = F.lit(first_report_before.isoformat()).cast("timestamp_ntz")
+        outcomes_then = shipment_outcomes(
+            ledger,
+            reads.where(F.col("captured_at") < cutoff),
+            texts.where(F.col("captured_at") < cutoff),
+            events.where(F.col("downloaded_at") < cutoff),
+        )
+        first_report = outcomes_then.where(is_reported).select(*LEDGER_KEY, "report.*")
+        first_report.hint("rebalance", *WINDOW).write.partitionBy(*WINDOW).parquet(
+            next_version(spark, report_dir)
+        )
+    stored = spark.read.schema(REPORT).parquet(complete_versions(spark, report_dir)[-1])
+
+    old, new = F.col("old"), F.col("report")
+    change_kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    changes = (
+        shipment_outcomes(ledger, reads, texts, events)
+        .where(is_reported)
+        .select(*LEDGER_KEY, "report")
+        .join(stored.select(*LEDGER_KEY, F.struct(*REPORT_FIELDS).alias("old")), LEDGER_KEY, "full")
+        .where(~old.eqNullSafe(new))
+        .withColumns({"values": F.coalesce(new, old), "change_kind": change_kind})
+        .select(*LEDGER_KEY, "values.*", "change_kind")
+    )
+    changes_path = next_version(spark, f"{output_dir}/report_changes")
+    changes.write.parquet(changes_path)
+
+    published = spark.read.schema(changes.schema).parquet(changes_path)
+    report = apply_report_changes(stored, published).hint("rebalance", *WINDOW)
+    report.write.partitionBy(*WINDOW).parquet(next_version(spark, report_dir))
+    return published
+
+
+def apply_report_changes(report: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge published changes into a copy of the report. Applying them again changes nothing."""
+    upserts = changes.where(F.col("change_kind") != "delete").select(*REPORT_COLUMNS)
+    return upserts.unionByName(report.join(changes, LEDGER_KEY, "left_anti"))
+
+
+def reconcile_from_captures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored report up to date with all captures, and return what changed.
+    """Run the whole reconciliation from raw pages, texts and downloads, and return the report.
 
-    Writes `report_changes` and merges them into `report`. Where no report is stored yet, one is
-    first built from what was captured before `first_as_of`.
+    A run starts without ledgers or filed exports and has a folder of its own, `runs/run=N`, with
+    `ledger`, the event store, `skipped_listing_rows`, `unreported_keys` and `report`. Starting the
+    job after a stop goes on with the unfinished run and skips the stages that it has completed.
     """
-    work = Workspace(spark, data_dir, warehouse_dir)
-    table = work.warehouse.report()
-    if not table.exists():
-        table.replace(_report_before(work, first_as_of))
-    changes = work.warehouse.publish(
-        "report_changes", report.report_changes(table.read(), report.report_rows(work.outcomes()))
-    )
-    table.merge(changes, delete=F.col("change_kind") == "delete")
-    return changes
-
-
-def _report_before(work: Workspace, moment: datetime) -> DataFrame:
-    cutoff = F.lit(moment.isoformat()).cast("timestamp_ntz")
-    captured_before = F.col("captured_at") < cutoff
-    outcomes = report.reconcile(
-        work.ledger(),
-        latest_documents(work.read("detail_reads").where(captured_before)),
-        latest_containers(work.read("declaration_texts").where(captured_before)),
-        work.events().where(F.col("downloaded_at") < cutoff),
-    )
-    return report.report_rows(outcomes)
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or scratch_folder(spark)
+    requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
+    crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
+    listings = spark.read.schema(LISTING_PAGES).parquet(f"{data_dir}/listing_pages.parquet")
+    details = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    downloads = spark.read.schema(EXPORT_FILES).parquet(f"{data_dir}/export_files.parquet")
+
+    finished_runs = complete_versions(spark, f"{output_dir}/runs/run=*/report")
+    run_dir = f"{output_dir}/runs/run={len(finished_runs) + 1}"
+    ledger_dir = f"{run_dir}/ledger"
+    is_rejected = F.col("reject_reason").isNotNull()
+
+    # Stage 1: listing pages to ledgers. Rows that could not be typed have no status.
+    if not complete_versions(spark, ledger_dir):
+        rows = judge_listing_pages(listings, crawls, requests).checkpoint()
+        stage = F.when(F.col("status").isNull(), "parse").otherwise("eligibility")
+        skipped = rows.where(is_rejected).select(
+            "page_id", "crawl_id", "seq", *LEDGER_KEY, stage.alias("stage"), "reject_reason"
+        )
+        skipped.write.parquet(next_version(spark, f"{run_dir}/skipped_listing_rows"))
+        accepted = (
+            rows.where(~is_rejected)
+            .select(*LEDGER_KEY, *DECLARATION_FIELDS, F.lit(False).alias("scraped"))
+            .hint("rebalance", *WINDOW)
+        )
+        ledger_path = next_version(spark, ledger_dir)
+        accepted.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
+
+    # Stage 2: downloads to the event store.
+    if not complete_versions(spark, f"{run_dir}/filed_slots"):
+        file_exports(downloads, run_dir)
+
+    # Stage 3: documents and containers. It always starts from the ledgers as stage 1 left them.
+    unpruned_path = complete_versions(spark, ledger_dir)[0]
+    ledger = spark.read.schema(LEDGER_ROWS).options(**CSV_READ_OPTIONS).csv(unpruned_path)
+    visits = detail_visits(details).withColumnRenamed("page_id", "read_id")
+    outcomes = (
+        shipment_outcomes(ledger, visits, texts, stored_events(spark, run_dir))
+        .select(*LEDGER_COLUMNS, "report", "stage", "reject_reason")
+        .hint("rebalance", *WINDOW)
+        .checkpoint()
+    )
+    unreported = outcomes.where(is_rejected).select(*LEDGER_KEY, "stage", "reject_reason")
+    unreported.write.parquet(next_version(spark, f"{run_dir}/unreported_keys"))
+    pruned = outcomes.where(~F.col("stage").eqNullSafe("document")).select(*LEDGER_COLUMNS)
+    pruned_path = next_version(spark, ledger_dir)
+    pruned.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(pruned_path)
+
+    # The report comes last and finishes the run.
+    report = outcomes.where(~is_rejected).select(*LEDGER_KEY, "report.*")
+    report_path = next_version(spark, f"{run_dir}/report")
+    report.write.partitionBy(*WINDOW).parquet(report_path)
+    return spark.read.schema(REPORT).parquet(report_path).select(*REPORT_COLUMNS)

@@ -1,14 +1,13 @@
-"""Column groups and declared schemas.
+"""The input tables, and the groups of columns that jobs use as keys.
 
-Nothing is ever read with an inferred schema: inference would turn document number `007` into 7.
+A window is a range of days, both ends included, that one run reconciles. A ledger holds the
+accepted declarations of one window. A slot is the place of one terminal export: a branch, a
+terminal and a window. All times are local and carry no zone.
 """
 
 WINDOW = ["window_start", "window_end"]
 LEDGER_KEY = [*WINDOW, "reference_number"]
 SLOT = ["branch", "terminal", *WINDOW]
-EVENT = ["terminal", "container_number", "point_event", "event_ts"]
-ARRIVAL = ["terminal", "container_number", "event_ts"]
-
 DECLARATION_FIELDS = [
     "status",
     "document_declaration_type",
@@ -19,65 +18,63 @@ DECLARATION_FIELDS = [
     "creation_date",
 ]
 LEDGER_COLUMNS = [*LEDGER_KEY, *DECLARATION_FIELDS, "scraped"]
-FORM_FIELDS = ["invoice_number", "container_type", "quantity"]
-DOCUMENT_FIELDS = [*FORM_FIELDS, "release_status", "needs_container"]
-FILED_EVENT_COLUMNS = [*SLOT, "export_id", "container_number", "point_event", "event_ts"]
-REPORT_FIELDS = [
-    "document_number",
-    "invoice_number",
-    "container_number",
-    "container_type",
-    "quantity",
-    "creation_date",
-    "document_status",
-    "release_status",
-    "checked_date",
-]
-REPORT_COLUMNS = [*LEDGER_KEY, *REPORT_FIELDS]
 
-_WINDOW = "window_start DATE, window_end DATE"
-_DECLARATION = """
-    status STRING, document_declaration_type STRING, consignee STRING, waybill STRING,
-    number_of_containers BIGINT, document_number STRING, creation_date DATE"""
-_DOWNLOAD = f"""
-    export_id BIGINT, branch STRING, terminal STRING, {_WINDOW}, downloaded_at TIMESTAMP_NTZ"""
+# The windows that users asked for: a few dozen rows, whatever the volume of the captures.
+RUN_WINDOWS = "window_id BIGINT, window_start DATE, window_end DATE"
 
-LEDGER_SCHEMA = f"{_WINDOW}, reference_number STRING, {_DECLARATION}, scraped BOOLEAN"
+# The exporter's sites. Each has its own listing address and uses some of the terminals.
+BRANCHES = "branch STRING, listing_url STRING, terminals ARRAY<STRING>"
 
-EVENT_STORE_SCHEMA = f"""
-    {_DOWNLOAD}, container_number STRING, point_event STRING, event_ts TIMESTAMP_NTZ,
-    is_receipt BOOLEAN"""
+# One pass through one branch's listing for one window, newest declaration first.
+CRAWLS = "crawl_id BIGINT, branch STRING, window_id BIGINT, started_at TIMESTAMP_NTZ"
 
-REPORT_SCHEMA = f"""
-    {_WINDOW}, reference_number STRING, document_number STRING, invoice_number STRING,
-    container_number STRING, container_type STRING, quantity STRING, creation_date TIMESTAMP_NTZ,
-    document_status STRING, release_status STRING, checked_date TIMESTAMP_NTZ"""
+# A branch either keeps the cell texts that its browser read or saves the whole page.
+LISTING_CELLS = """
+    row_id BIGINT, crawl_id BIGINT, seq BIGINT, captured_at TIMESTAMP_NTZ, cells ARRAY<STRING>
+"""
+LISTING_PAGES = """
+    page_id BIGINT, crawl_id BIGINT, page_offset BIGINT, captured_at TIMESTAMP_NTZ, html STRING
+"""
+
+# The ledgers that earlier runs left. Rows with the same ledger key are exact copies.
+LEDGER_ROWS = """
+    reference_number STRING, window_start DATE, window_end DATE, status STRING,
+    document_declaration_type STRING, consignee STRING, waybill STRING,
+    number_of_containers BIGINT, document_number STRING, creation_date DATE, scraped BOOLEAN
+"""
 
-CAPTURE_SCHEMAS = {
-    "run_windows": f"window_id BIGINT, {_WINDOW}",
-    "branches": "branch STRING, listing_url STRING, terminals ARRAY<STRING>",
-    "crawls": "crawl_id BIGINT, branch STRING, window_id BIGINT, started_at TIMESTAMP_NTZ",
-    "listing_cells": """
-        row_id BIGINT, crawl_id BIGINT, seq BIGINT, captured_at TIMESTAMP_NTZ,
-        cells ARRAY<STRING>""",
-    "listing_pages": """
-        page_id BIGINT, crawl_id BIGINT, page_offset BIGINT, captured_at TIMESTAMP_NTZ,
-        html STRING""",
-    "ledger_rows": LEDGER_SCHEMA,
-    "ledger_calls": f"""
-        call_id BIGINT, called_at TIMESTAMP_NTZ, call_type STRING, {_WINDOW},
-        reference_number STRING, declaration STRUCT<{_DECLARATION}>""",
-    "detail_reads": """
-        read_id BIGINT, reference_number STRING, captured_at TIMESTAMP_NTZ, server_error BOOLEAN,
-        invoice_number STRING, container_type STRING, quantity STRING,
-        release_cells ARRAY<STRING>""",
-    "detail_pages": """
-        page_id BIGINT, reference_number STRING, captured_at TIMESTAMP_NTZ, html STRING""",
-    "declaration_texts": """
-        text_id BIGINT, reference_number STRING, captured_at TIMESTAMP_NTZ,
-        first_page_text STRING""",
-    "terminal_events": f"""
-        {_DOWNLOAD}, container STRING, point_event STRING, event_date STRING, booking STRING,
-        truck STRING, points STRING""",
-    "export_files": f"{_DOWNLOAD}, file_name STRING, csv_text STRING",
-}
+# Requests to add, remove or check a ledger key. Rows with the same call_id are exact copies.
+LEDGER_CALLS = """
+    call_id BIGINT, called_at TIMESTAMP_NTZ, call_type STRING, window_start DATE, window_end DATE,
+    reference_number STRING,
+    declaration STRUCT<
+        status: STRING, document_declaration_type: STRING, consignee: STRING, waybill: STRING,
+        number_of_containers: BIGINT, document_number: STRING, creation_date: DATE
+    >
+"""
+
+# Visits to a declaration's detail page, again as read or as saved. Rows with the same read_id are
+# exact copies.
+DETAIL_READS = """
+    read_id BIGINT, reference_number STRING, captured_at TIMESTAMP_NTZ, server_error BOOLEAN,
+    invoice_number STRING, container_type STRING, quantity STRING, release_cells ARRAY<STRING>
+"""
+DETAIL_PAGES = "page_id BIGINT, reference_number STRING, captured_at TIMESTAMP_NTZ, html STRING"
+
+# Page one of a declaration's PDF, one row per download.
+DECLARATION_TEXTS = """
+    text_id BIGINT, reference_number STRING, captured_at TIMESTAMP_NTZ, first_page_text STRING
+"""
+
+# The records of the terminal exports that were filed so far, as raw text.
+TERMINAL_EVENTS = """
+    export_id BIGINT, branch STRING, terminal STRING, window_start DATE, window_end DATE,
+    downloaded_at TIMESTAMP_NTZ, container STRING, point_event STRING, event_date STRING,
+    booking STRING, truck STRING, points STRING
+"""
+
+# Downloaded terminal exports that wait to be filed, one whole file per row.
+EXPORT_FILES = """
+    export_id BIGINT, branch STRING, terminal STRING, window_start DATE, window_end DATE,
+    downloaded_at TIMESTAMP_NTZ, file_name STRING, csv_text STRING
+"""

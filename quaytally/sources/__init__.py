@@ -1 +1 @@
-"""Reading captures in their raw formats, and keeping the tables that jobs write."""
+"""Jobs that turn raw captures (HTML pages, CSV downloads and PDFs) into rows."""

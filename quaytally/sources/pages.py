@@ -1,98 +1,179 @@
 """Saved pages of the customs portal, turned into the rows that a browser would have read.
 
-Spark's XPath functions need well-formed XML, which these pages are not. So each page passes once
-through Python, in Arrow batches, and only the few values that are wanted come back.
+Spark's XPath functions need well-formed XML, and these pages leave out `tbody`, end tags and at
+times their whole second half. So each page passes through Python once, in Arrow batches, and only
+the wanted cell texts and form values come back.
 """
 
-from dataclasses import dataclass
+import re
+from html import unescape
+from html.entities import html5
+from xml.etree.ElementTree import Element, SubElement
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytally.functions.documents import is_error_page
-from quaytally.schemas import FORM_FIELDS
-from quaytally.sources import markup
+from quaytally.functions.values import SERVER_ERROR_TEXT, WHITE_SPACE
+from quaytally.schemas import DETAIL_PAGES, LISTING_PAGES
 
+# Where the portal puts things, below the page's body and counted from 1: the listing grid and its
+# declaration rows, the customs progress table, and the inputs of the declaration form.
+LISTING_GRID = "form/table/tbody/tr[9]/td[2]/table/tbody/tr/td/div/table/tbody/tr/td/table/tbody"
+FIRST_LISTING_ROW = 15
 ROWS_PER_PAGE = 10
+PROGRESS_TABLE = "form/table/tbody/tr[8]/td[2]"
+FORM_INPUTS = {
+    "invoice_number": "txtInvNo",
+    "container_type": "txtTotContType",
+    "quantity": "txtPackages",
+}
 
-_TEXT_LISTS = pa.list_(pa.list_(pa.string()))
 
+def extract_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the declaration rows of every saved listing page, with the text of their cells."""
+    pages = spark.read.schema(LISTING_PAGES).parquet(f"{data_dir}/listing_pages.parquet")
+    return listing_rows(pages).select("page_id", "crawl_id", "seq", "cells")
 
-@dataclass(frozen=True)
-class PageLayout:
-    """Where the portal puts things: the listing grid, the progress table and the form inputs."""
 
-    listing_path: str = (
-        "/html/body/form/table/tbody/tr[9]/td[2]"
-        "/table/tbody/tr/td/div/table/tbody/tr/td/table/tbody"
+def extract_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the error state, the form values and the progress table of every saved detail page."""
+    pages = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    return detail_visits(pages).select(
+        "page_id", "reference_number", "server_error", *FORM_INPUTS, "release_cells"
     )
-    first_listing_row: int = 15
-    release_path: str = "/html/body/form/table/tbody/tr[8]/td[2]"
-    input_names: tuple[str, str, str] = ("txtInvNo", "txtTotContType", "txtPackages")
 
 
-PORTAL_LAYOUT = PageLayout()
-
-
-def with_listing_grid(pages: DataFrame, layout: PageLayout = PORTAL_LAYOUT) -> DataFrame:
-    """Replace `html` by `grid`: the cell texts of each declaration row, empty without any."""
-    steps = markup.steps_below_body(layout.listing_path)
-    first = layout.first_listing_row - 1
-
-    def grid_of(html: str | None) -> list[list[str]]:
-        body, _ = markup.parse(html or "")
-        rows: list[markup.Element] = []
-        for section in markup.find_all(body, steps):
-            rows += markup.children(section, "tr")[first + len(rows) : first + ROWS_PER_PAGE]
-        return [[markup.text_of(cell) for cell in markup.children(row, "td", "th")] for row in rows]
-
-    return pages.withColumn("grid", _per_page(grid_of)("html")).drop("html")
+def listing_rows(pages: DataFrame, keep_rowless_pages: bool = False) -> DataFrame:
+    """Replace each page by its declaration rows: their `cells`, and their `seq` in the crawl.
 
+    With `keep_rowless_pages`, a page without any stays as one row in which both are null.
+    """
 
-def listing_rows(pages: DataFrame, layout: PageLayout = PORTAL_LAYOUT) -> DataFrame:
-    """One row per declaration row of a page, with its `cells` and its `seq` in the crawl."""
+    @F.arrow_udf("array<array<string>>")
+    def read_grid(html: pa.Array) -> pa.Array:
+        grids = []
+        for page in html:
+            rows: list[Element] = []
+            # Should several tables fit the path, each position is filled by the first that has it.
+            for grid in _parse_body(page.as_py() or "").iterfind(LISTING_GRID):
+                rows += grid.findall("tr")[FIRST_LISTING_ROW - 1 :][len(rows) : ROWS_PER_PAGE]
+            grids.append([[_text(cell) for cell in row if cell.tag in _CELLS] for row in rows])
+        return pa.array(grids, pa.list_(pa.list_(pa.string())))
+
+    explode = F.posexplode_outer if keep_rowless_pages else F.posexplode
     return (
-        with_listing_grid(pages, layout)
-        .select("*", F.posexplode("grid").alias("position", "cells"))
+        pages.select("*", explode(read_grid("html")).alias("position", "cells"))
         .withColumn("seq", F.col("page_offset") + F.col("position"))
-        .drop("grid", "position", "page_offset")
+        .drop("html", "position")
     )
 
 
-def detail_visits(pages: DataFrame, layout: PageLayout = PORTAL_LAYOUT) -> DataFrame:
-    """Replace `html` by `server_error`, the form fields and `release_cells`.
+def detail_visits(pages: DataFrame) -> DataFrame:
+    """Replace `html` by `server_error`, the three form values and `release_cells`.
 
     What a page does not have is null. Error pages are recognised in Spark and never parsed.
     """
-    steps = markup.steps_below_body(layout.release_path)
-    names = layout.input_names
-
-    def form_and_cells_of(html: str | None) -> list[list[str | None] | None]:
-        body, values = markup.parse(html or "")
-        cells = None
-        if holders := markup.find_all(body, steps):
-            inside = (node for node in markup.descendants(holders[0]) if type(node) is tuple)
-            cells = [markup.text_of(element) for element in inside if element[0] == "td"]
-        return [[values.get(name) for name in names], cells]
-
-    sound_html = F.when(~F.col("server_error"), F.col("html"))
-    form, cells = F.col("parsed")[0], F.col("parsed")[1]
+
+    @F.arrow_udf("form ARRAY<STRING>, release_cells ARRAY<STRING>")
+    def read_details(html: pa.Array) -> pa.Array:
+        forms, release_cells = [], []
+        for page in html:
+            body = _parse_body(page.as_py() or "")
+            values: dict[str | None, str] = {}
+            for element in body.iter():
+                values.setdefault(element.get("name"), element.get("value", ""))
+            forms.append([values.get(name) for name in FORM_INPUTS.values()])
+            table = body.find(PROGRESS_TABLE)
+            cells = None if table is None else [_text(cell) for cell in table.iterfind(".//td")]
+            release_cells.append(cells)
+        columns = [pa.array(texts, pa.list_(pa.string())) for texts in (forms, release_cells)]
+        return pa.StructArray.from_arrays(columns, ["form", "release_cells"])
+
+    is_error_page = F.coalesce(F.col("html").contains(SERVER_ERROR_TEXT), F.lit(False))
     return (
-        pages.withColumn("server_error", is_error_page(F.col("html")))
-        .withColumn("parsed", _per_page(form_and_cells_of)(sound_html))
-        .withColumns({name: form[position] for position, name in enumerate(FORM_FIELDS)})
-        .withColumn("release_cells", cells)
-        .drop("html", "parsed")
+        pages.withColumn("server_error", is_error_page)
+        .withColumn("details", read_details(F.when(~F.col("server_error"), F.col("html"))))
+        .withColumns({name: F.col("details.form")[at] for at, name in enumerate(FORM_INPUTS)})
+        .withColumn("release_cells", F.col("details.release_cells"))
+        .drop("html", "details")
     )
 
 
-def _per_page(extract):
-    """Wrap a function from one page to lists of texts as a column function."""
-
-    @F.arrow_udf("array<array<string>>")
-    def parse_pages(html: pa.Array) -> pa.Array:
-        return pa.array([extract(page.as_py()) for page in html], _TEXT_LISTS)
-
-    # The result is deterministic, but saying so would let Spark parse a page again in each filter.
-    return parse_pages.asNondeterministic()
+# Each part of a table, and the elements that have to stand between the table and it.
+_TABLE_PARTS = {
+    "thead": (),
+    "tbody": (),
+    "tfoot": (),
+    "tr": ("tbody",),
+    "td": ("tbody", "tr"),
+    "th": ("tbody", "tr"),
+}
+_CELLS = {"td", "th"}
+_BETWEEN_CELLS = {"table", "thead", "tbody", "tfoot", "tr"}
+# Elements without an end tag. A paragraph counts as one because any block ends it.
+_CHILDLESS = set("area base col embed hr img input link meta p param source track wbr".split())
+_MARKUP = re.compile(
+    r"""<(?:
+        (script|style|title)(?=[\s/>]).*?(?:</\1\b[^>]*>|\Z)
+      | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>
+      | !--(?:-?>|.*?(?:--!?>|\Z))
+      | (?:[!?]|/(?!\Z))[^>]*>?
+      | [a-z].*  # a tag that the end of the page cut off
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]+[;=]?)")
+_WHITE_SPACE_RUN = re.compile(f"[{WHITE_SPACE}]+")
+
+
+def _parse_body(html: str) -> Element:
+    """Build a page's tree, supplying the table tags that a browser would supply."""
+    stack = [Element("body")]
+    open_tables: list[int] = []
+    parts = _MARKUP.split(html)
+    for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        tag = tag and tag.lower()
+        if tag == "br":
+            text = " " + text
+        elif closing:
+            # An end tag never reaches out of the innermost table.
+            for depth in range(len(stack) - 1, open_tables[-1] - 1 if open_tables else 0, -1):
+                if stack[depth].tag == tag:
+                    del stack[open_tables.pop() if tag == "table" else depth :]
+                    break
+        elif tag in _TABLE_PARTS:
+            if open_tables:
+                parents, inside = _TABLE_PARTS[tag], open_tables[-1] + 1
+                del stack[inside + len(parents) :]
+                for opened in (*parents[len(stack) - inside :], tag):
+                    stack.append(SubElement(stack[-1], opened))
+        elif tag not in (None, "html", "head", "body"):
+            if tag == "table":
+                if stack[-1].tag in _BETWEEN_CELLS:
+                    del stack[open_tables.pop() :]
+                open_tables.append(len(stack))
+            named = _attributes(attributes) if "name" in attributes.lower() else {}
+            element = SubElement(stack[-1], tag, named)
+            if tag not in _CHILDLESS and stack[-1].tag not in _BETWEEN_CELLS:
+                stack.append(element)
+        if text:
+            SubElement(stack[-1], "#text").text = unescape(text)
+    return stack[0]
+
+
+def _attributes(source: str) -> dict[str, str]:
+    """Read a tag's attributes. The first of equal names counts, and so do whole entities only."""
+
+    def decode(entity: re.Match) -> str:
+        return unescape(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
+
+    return {
+        name.lower(): _ENTITY.sub(decode, "".join(spellings))
+        for name, *spellings in reversed(_ATTRIBUTE.findall(source))
+    }
+
+
+def _text(cell: Element) -> str:
+    return _WHITE_SPACE_RUN.sub(" ", "".join(cell.itertext())).strip(" ")

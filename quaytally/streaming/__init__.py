@@ -1,5 +1,8 @@
-"""Jobs that keep warehouse tables current while captures arrive.
+"""Structured Streaming jobs that keep tables current while captures come in.
 
-Each `start_...` function takes streaming DataFrames from any source and returns the running query.
-Captures are delivered days late and none may be dropped, so no job sets a watermark.
+Each job takes what has arrived, in several micro-batches, and then stops. Its checkpoint lies in
+the output folder, so the next run with that folder goes on where the last one ended or failed.
+
+Captures come days late and none is ever too late, so there are no watermarks and state is kept for
+good. Use the RocksDB state store on a cluster; the command line does.
 """

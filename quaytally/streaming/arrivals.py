@@ -1,121 +1,169 @@
-"""Tables that follow the stream of terminal events."""
+"""Streams over terminal events: hourly arrival counts, and matches with declarations.
 
-from pyspark.sql import DataFrame
+Exports overlap, so the same arrival comes again in later files. Both jobs count it once.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from quaytally.functions.containers import PLACEHOLDER_CONTAINER, declared_container
-from quaytally.functions.times import day_of, duration, hour_start, period_number
-from quaytally.operators.events import arrival_rows, type_events
-from quaytally.operators.keyed import lookup, with_costly_columns
-from quaytally.sources.tables import StoredTable, TotalsTable
-from quaytally.sources.warehouse import Warehouse
-from quaytally.streaming.runner import is_new_group, spanned_by, start_job
+from quaytally.folders import complete_versions, next_version, scratch_folder
+from quaytally.functions.values import PLACEHOLDER_CONTAINER, declared_container, hour_start
+from quaytally.operators.terminals import ARRIVAL, typed_events
+from quaytally.schemas import DECLARATION_TEXTS, TERMINAL_EVENTS
+from quaytally.streaming.ingest import plan_batches
 
-# How far a declaration's download and an arrival may lie apart, either way, and still match.
+# A text matches the arrivals of its container from this many days before it to as many after.
 MATCH_DAYS = 7
 
+HOURLY_ARRIVALS = """
+    terminal STRING, hour_start TIMESTAMP_NTZ, arrivals BIGINT, listed_rows BIGINT, batch_id BIGINT
+"""
 
-def hourly_arrivals(warehouse: Warehouse) -> TotalsTable:
-    """Each batch contributes an hour's new arrivals, and its listed rows so far."""
-    return TotalsTable(
-        warehouse.spark,
-        warehouse.path("hourly_arrivals"),
-        "terminal STRING, hour_start TIMESTAMP_NTZ, arrivals BIGINT, listed_rows BIGINT",
-        key=["terminal", "hour_start"],
-        totals={"arrivals": F.sum("arrivals"), "listed_rows": F.max("listed_rows")},
-    )
 
+def stream_hourly_arrivals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count each terminal's distinct arrivals per hour, and the export rows that list them.
 
-def start_hourly_arrivals(
-    records: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
-    """Count distinct arrivals, and the rows that list them, per terminal and clock hour."""
-    table = hourly_arrivals(warehouse)
-    hour = ["terminal", "hour_start"]
-    arrival = [*hour, "container_number", "event_ts"]
+    The newest version of `hourly_arrivals` holds the current counts, which are returned.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    inbox, files_per_batch = plan_batches(
+        spark,
+        f"{data_dir}/terminal_events.parquet",
+        TERMINAL_EVENTS,
+        f"{output_dir}/inbox/terminal_events",
+    )
+    reader = spark.readStream.schema(TERMINAL_EVENTS).option("maxFilesPerTrigger", files_per_batch)
+    records = reader.parquet(inbox)
+
+    listed = typed_events(records).where(F.col("is_arrival")).select(*ARRIVAL)
+    # This lets each arrival through once, like `dropDuplicates`, but combines copies before the
+    # shuffle. On a stream the current time is that of the batch, also when a batch is repeated.
+    new_arrivals = (
+        listed.withColumn("batch_at", F.current_timestamp())
+        .groupBy(*ARRIVAL)
+        .agg(F.min("batch_at").alias("first_batch_at"))
+        .where(F.col("first_batch_at") == F.current_timestamp())
+        .select(*ARRIVAL, F.lit(True).alias("is_new"))
+    )
+    sightings = new_arrivals.union(listed.withColumn("is_new", F.lit(False))).select(
+        "terminal", hour_start(F.col("event_ts")).alias("hour_start"), "is_new"
+    )
 
-    def store(groups: DataFrame, label: str) -> None:
-        counts = groups.groupBy(*hour).agg(
-            F.count_if(F.isnotnull("event_ts") & F.col("is_new")).alias("arrivals"),
-            F.max("listed_rows").alias("listed_rows"),
+    table_dir = f"{output_dir}/hourly_arrivals"
+
+    def add_sightings(batch: DataFrame, batch_id: int) -> None:
+        newest = complete_versions(spark, table_dir)[-1:]
+        stored = spark.read.schema(HOURLY_ARRIVALS).parquet(*newest)
+        # An hour remembers the last batch that it took in, and takes nothing from that one again.
+        additions = (
+            batch.groupBy("terminal", "hour_start")
+            .agg(
+                F.count_if("is_new").alias("arrivals"),
+                F.count_if(~F.col("is_new")).alias("listed_rows"),
+            )
+            .withColumn("batch_id", F.lit(batch_id))
+            .join(stored, ["terminal", "hour_start", "batch_id"], "left_anti")
+        )
+        counts = (
+            stored.unionByName(additions)
+            .groupBy("terminal", "hour_start")
+            .agg(
+                F.sum("arrivals").alias("arrivals"),
+                F.sum("listed_rows").alias("listed_rows"),
+                F.max("batch_id").alias("batch_id"),
+            )
         )
-        table.append(counts, label)
-
-    # One state holds a group per arrival, to recognise repeats, and a running total per hour.
-    groups = (
-        arrival_rows(type_events(records))
-        .withColumn("hour_start", hour_start(F.col("event_ts")))
-        .groupingSets([arrival, hour], *arrival)
-        .agg(is_new_group().alias("is_new"), F.count("*").alias("listed_rows"))
+        counts.write.parquet(next_version(spark, table_dir))
+
+    (
+        sightings.writeStream.outputMode("update")
+        .foreachBatch(add_sightings)
+        .option("checkpointLocation", f"{output_dir}/checkpoints/hourly_arrivals")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
     )
-    return start_job("hourly_arrivals", groups, warehouse, store, interval)
-
-
-def arrival_matches(warehouse: Warehouse) -> StoredTable:
-    schema = """
-        text_id BIGINT, reference_number STRING, container_number STRING, terminal STRING,
-        event_ts TIMESTAMP_NTZ"""
-    return StoredTable(warehouse.spark, warehouse.path("arrival_matches"), schema)
+    counts = spark.read.schema(HOURLY_ARRIVALS).parquet(*complete_versions(spark, table_dir)[-1:])
+    return counts.drop("batch_id")
 
 
-def start_arrival_matches(
-    texts: DataFrame, records: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
-    """Match each declaration text with the arrivals of its container around that time.
+def stream_arrival_matches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Match each declaration text with its container's arrivals, whichever of them comes first.
 
-    A stream-stream join without a watermark would hold both histories in state and could not split
-    a hot container. Mentions of containers are kept in a table instead: a batch reads only the
-    periods that it can match, and joins them adaptively.
+    The placeholder container matches nothing. Matches are appended to `arrival_matches` as they
+    become known, exactly once, and the whole table is returned.
     """
-    matches = arrival_matches(warehouse)
-    mentions = StoredTable(
-        warehouse.spark,
-        warehouse.path("container_mentions"),
-        """container_number STRING, seen_at TIMESTAMP_NTZ, text_id BIGINT, reference_number STRING,
-        terminal STRING, period BIGINT, batch STRING""",
-        partition_by=["period"],
+    output_dir = output_dir or scratch_folder(spark)
+    text_inbox, texts_per_batch = plan_batches(
+        spark,
+        f"{data_dir}/declaration_texts.parquet",
+        DECLARATION_TEXTS,
+        f"{output_dir}/inbox/declaration_texts",
+    )
+    event_inbox, events_per_batch = plan_batches(
+        spark,
+        f"{data_dir}/terminal_events.parquet",
+        TERMINAL_EVENTS,
+        f"{output_dir}/inbox/terminal_events",
+    )
+    texts = (
+        spark.readStream.schema(DECLARATION_TEXTS)
+        .option("maxFilesPerTrigger", texts_per_batch)
+        .parquet(text_inbox)
+    )
+    records = (
+        spark.readStream.schema(TERMINAL_EVENTS)
+        .option("maxFilesPerTrigger", events_per_batch)
+        .parquet(event_inbox)
     )
 
-    def store(batch: DataFrame, label: str) -> None:
-        nearby = spanned_by(batch, "period", margin=1)
-        unseen = batch.distinct().subtract(mentions.read(nearby).select(*batch.columns))
-        mentions.append(unseen.withColumn("batch", F.lit(label)), label)
-        known, is_new = mentions.read(nearby), F.col("batch") == label
-        new, old = known.where(is_new), known.where(~is_new)
-        matches.append(_match(new, known).unionByName(_match(old, new)), label)
-
-    return start_job("arrival_matches", _mentions(texts, records), warehouse, store, interval)
-
-
-def _mentions(texts: DataFrame, records: DataFrame) -> DataFrame:
-    """Texts and arrivals of real containers as one stream; only a text has a `text_id`."""
+    # The calendar is numbered in periods as long as a text's range, which then touches two of them.
+    # As part of the join key, the period keeps a much-reused container's past out of each lookup.
     number = F.col("container_number")
-    declared = with_costly_columns(
-        texts, container_number=declared_container(F.col("first_page_text"))
-    ).select(number, F.col("captured_at").alias("seen_at"), "text_id", "reference_number")
-    arrived = arrival_rows(type_events(records)).select(
-        number, F.col("event_ts").alias("seen_at"), "terminal"
-    )
-    return (
-        declared.unionByName(arrived, allowMissingColumns=True)
+    text_day, arrival_day = (F.unix_date(F.col(t).cast("date")) for t in ("captured_at", "event_ts"))
+    first_period = F.floor((text_day - MATCH_DAYS) / (2 * MATCH_DAYS))
+    declared = (
+        texts.withColumn("container_number", declared_container(F.col("first_page_text")))
+        .withColumn("period", F.explode(F.array(first_period, first_period + 1)))
         .where(~number.isin("", PLACEHOLDER_CONTAINER))
-        .withColumn("period", period_number(day_of(F.col("seen_at")), MATCH_DAYS))
+        .select("text_id", "reference_number", "container_number", "captured_at", "period")
+    )
+    listed = (
+        typed_events(records)
+        .where(F.col("is_arrival") & ~number.isin("", PLACEHOLDER_CONTAINER))
+        .select(*ARRIVAL)
     )
 
+    # On a stream `dropDuplicates` shuffles every copy, and a join cannot follow an aggregation. So
+    # copies are combined within each Arrow batch first.
+    def combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(ARRIVAL, use_threads=False).aggregate([]).to_batches()
 
-def _match(with_texts: DataFrame, with_arrivals: DataFrame) -> DataFrame:
-    """Match the texts among the first mentions with the arrivals among the second."""
-    period = F.col("period")
-    texts = with_texts.where(F.isnotnull("text_id")).select(
-        "text_id",
-        "reference_number",
-        "container_number",
-        "seen_at",
-        F.explode(F.sequence(period - 1, period + 1)).alias("period"),
+    arrivals = (
+        listed.mapInArrow(combine_copies, listed.schema)
+        .dropDuplicates()
+        .withColumn("period", F.floor(arrival_day / (2 * MATCH_DAYS)))
     )
-    arrivals = with_arrivals.where(F.isnull("text_id")).select(
-        "container_number", period, "terminal", F.col("seen_at").alias("event_ts")
+    distance = F.abs(F.col("event_ts") - F.col("captured_at"))
+    matches = (
+        declared.join(arrivals, ["container_number", "period"])
+        .where(distance <= F.make_dt_interval(days=F.lit(MATCH_DAYS)))
+        .select("text_id", "reference_number", "container_number", "terminal", "event_ts")
+    )
+
+    (
+        matches.writeStream.format("parquet")
+        .option("checkpointLocation", f"{output_dir}/checkpoints/arrival_matches")
+        .trigger(availableNow=True)
+        .start(f"{output_dir}/arrival_matches")
+        .awaitTermination()
     )
-    is_close = F.abs(F.col("event_ts") - F.col("seen_at")) <= duration(days=MATCH_DAYS)
-    return lookup(arrivals, texts, ["container_number", "period"], "inner", only_if=is_close)
+    return spark.read.schema(matches.schema).parquet(f"{output_dir}/arrival_matches")

@@ -1,66 +1,153 @@
-"""Filing listing rows and terminal downloads as they are captured."""
+"""Streams that take in raw captures: listing rows for the ledgers, downloads for the event store.
 
-from pyspark.sql import DataFrame
+Both keep no state in Spark. The stored tables are their state, so they follow what batch jobs do to
+those tables: a reference that was deleted from a ledger is accepted again.
+"""
+
+import math
+from posixpath import basename
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from quaytally.operators import exports
-from quaytally.operators.keyed import lookup
-from quaytally.operators.ledger import without_keys_in
-from quaytally.operators.listings import first_sightings, is_accepted, parse_rows
-from quaytally.operators.windows import in_window
-from quaytally.schemas import LEDGER_SCHEMA
-from quaytally.sources.tables import KeyedTable, StoredTable
-from quaytally.sources.warehouse import Warehouse
-from quaytally.streaming.runner import spanned_by, start_job
+from quaytally.folders import (
+    complete_versions,
+    ensure_checkpoint_dir,
+    next_version,
+    scratch_folder,
+)
+from quaytally.functions.values import ACCEPTED_STATUS
+from quaytally.operators.listings import checked_windows, typed_declarations
+from quaytally.plans.exports import RECORD_COLUMNS, file_exports, stored_events
+from quaytally.plans.ledgers import current_ledger, streamed_rows_dir
+from quaytally.schemas import (
+    CRAWLS,
+    DECLARATION_FIELDS,
+    EXPORT_FILES,
+    LEDGER_KEY,
+    LISTING_CELLS,
+    RUN_WINDOWS,
+)
 
+# A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
+MIN_BATCHES = 3
+MAX_FILES_PER_CORE = 8
 
-def unparsable_rows(warehouse: Warehouse) -> KeyedTable:
-    """The listing rows that the ledger ingest could not read."""
-    schema = "row_id BIGINT, crawl_id BIGINT, reference_number STRING, reject_reason STRING"
-    return KeyedTable(warehouse.spark, warehouse.path("unparsable_rows"), schema, key=["row_id"])
 
+def plan_batches(
+    spark: SparkSession, table_path: str, schema: str, staging_dir: str
+) -> tuple[str, int]:
+    """Choose the folder from which a table is streamed, and the number of files per batch.
 
-def ledger_additions(warehouse: Warehouse) -> StoredTable:
-    """The rows that the ledger ingest added, each with the `row_id` that it came from."""
-    schema = f"{LEDGER_SCHEMA}, row_id BIGINT, batch STRING"
-    return StoredTable(warehouse.spark, warehouse.path("ledger_additions"), schema)
+    A folder is streamed where it lies, and a later run picks up the files that were added to it.
+    Spark cannot stream a single file, so that is cut into pieces in `staging_dir`, once.
+    """
+    table = spark.read.schema(schema).parquet(table_path)
+    folder, files = table_path, table.inputFiles()
+    if [basename(file) for file in files] == [basename(table_path)]:
+        if not complete_versions(spark, staging_dir):
+            pieces = table.write.option("maxRecordsPerFile", math.ceil(table.count() / MIN_BATCHES))
+            pieces.parquet(next_version(spark, staging_dir))
+        folder = complete_versions(spark, staging_dir)[0]
+        files = spark.read.schema(schema).parquet(folder).inputFiles()
+    most_files = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    return folder, min(max(len(files) // MIN_BATCHES, 1), most_files)
 
 
-def start_ledger_ingest(
-    listing_cells: DataFrame, crawls: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
-    """Add accepted rows to the ledger of their crawl's window, unless it has their reference.
+def stream_terminal_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """File downloads as they finish, keeping the newest export of each slot, and return the store.
 
-    The ledger itself is the job's memory. Stream state would refuse a reference for ever, whereas
-    one that was removed from the ledger may be stored again.
+    A batch that is repeated after a stop finds its exports filed already and changes nothing.
     """
-    ledger = warehouse.ledger()
-    additions, unparsable = ledger_additions(warehouse), unparsable_rows(warehouse)
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or scratch_folder(spark)
+    inbox, files_per_batch = plan_batches(
+        spark, f"{data_dir}/export_files.parquet", EXPORT_FILES, f"{output_dir}/inbox/export_files"
+    )
+    downloads = spark.readStream.schema(EXPORT_FILES).option("maxFilesPerTrigger", files_per_batch)
 
-    def store(parsed: DataFrame, label: str) -> None:
-        unparsable.merge(parsed.where(F.isnotnull("reject_reason")), label)
-        sightings = lookup(parsed.where(is_accepted()), crawls, ["crawl_id"], "inner").where(
-            in_window(F.col("creation_date"))
-        )
-        stored = ledger.read(spanned_by(sightings, "window_start"))
-        new = without_keys_in(first_sightings(sightings, ["row_id"]), stored)
-        additions.append(new.withColumn("batch", F.lit(label)), label)
-        ledger.append(additions.read().where(F.col("batch") == label), label)
+    (
+        downloads.parquet(inbox)
+        .writeStream.foreachBatch(lambda batch, _: file_exports(batch, output_dir))
+        .option("checkpointLocation", f"{output_dir}/checkpoints/terminal_exports")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    return stored_events(spark, output_dir).select(*RECORD_COLUMNS)
+
+
+def stream_ledger_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the listing rows that are new since the last run into the ledgers, and return those.
+
+    The first row for a key wins, so order matters, and the files of a table have none. The new rows
+    are therefore handed to the stream in ascending ranges of `row_id`, one range after the other.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
+
+    row_id = F.col("row_id")
+    inbox = f"{output_dir}/inbox/listing_cells"
+    delivered = complete_versions(spark, inbox)
+    if delivered:
+        # The last run may have stopped between a delivery and its batch.
+        ingest_listing_inbox(spark, data_dir, output_dir, inbox=f"{inbox}/version=*")
+        last_delivery = spark.read.schema(LISTING_CELLS).parquet(delivered[-1])
+        cells = cells.where(row_id > last_delivery.agg(F.max(row_id)).first()[0])
 
-    return start_job("ledger_ingest", parse_rows(listing_cells), warehouse, store, interval)
+    first_id, last_id = cells.agg(F.min(row_id), F.max(row_id)).first()
+    if first_id is not None:
+        width = (last_id - first_id) // MIN_BATCHES + 1
+        for start in range(first_id, last_id + 1, width):
+            delivery = cells.where(row_id.between(start, min(start + width - 1, last_id)))
+            if not delivery.isEmpty():
+                delivery.write.parquet(next_version(spark, inbox))
+                ingest_listing_inbox(spark, data_dir, output_dir, inbox=f"{inbox}/version=*")
+    return current_ledger(spark, data_dir, output_dir).distinct()
 
 
-def start_export_filing(
-    export_files: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
-    """Keep each slot's newest finished download in the event store."""
-    event_store = warehouse.event_store()
+def ingest_listing_inbox(spark: SparkSession, data_dir: str, output_dir: str, *, inbox: str) -> None:
+    """Add the accepted rows of the files that are new in `inbox` to the ledger of their crawl.
+
+    Stored keys are skipped, so a batch that is repeated after a stop adds nothing twice. Writes
+    `streamed_ledger_rows`, and `unparsable_listing_rows` by batch.
+    """
+    crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
+    requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
+    cells = spark.readStream.schema(LISTING_CELLS).parquet(inbox)
 
-    def store(files: DataFrame, label: str) -> None:
-        filed = event_store.receipts(spanned_by(files, "window_start"))
-        newer = exports.superseding_downloads(files, filed)
-        event_store.append(exports.filing(exports.events_of_downloads(files, newer), newer), label)
+    valid_windows = checked_windows(requests).where(F.col("reject_reason").isNull())
+    crawl_windows = crawls.join(F.broadcast(valid_windows), "window_id")
+
+    def extend_ledger(rows: DataFrame, batch_id: int) -> None:
+        rejects_dir = f"{output_dir}/unparsable_listing_rows/batch={batch_id}"
+        if not complete_versions(spark, rejects_dir):
+            unparsable = rows.where(F.col("reject_reason").isNotNull()).select(
+                "row_id", "crawl_id", "reference_number", "reject_reason"
+            )
+            unparsable.write.parquet(next_version(spark, rejects_dir))
+
+        stored_keys = current_ledger(spark, data_dir, output_dir).select(*LEDGER_KEY).distinct()
+        added = (
+            rows.where(F.col("status") == ACCEPTED_STATUS)
+            .join(crawl_windows, "crawl_id")
+            .where(F.col("creation_date").between(F.col("window_start"), F.col("window_end")))
+            .groupBy(*LEDGER_KEY)
+            .agg(F.min(F.struct("row_id", *DECLARATION_FIELDS)).alias("first"))
+            .join(stored_keys, LEDGER_KEY, "left_anti")
+            .select(*LEDGER_KEY, "first.*", F.lit(False).alias("scraped"))
+        )
+        added.write.parquet(next_version(spark, streamed_rows_dir(spark, output_dir)))
 
-    finished = exports.finished_downloads(export_files)
-    return start_job("export_filing", finished, warehouse, store, interval)
+    (
+        typed_declarations(cells)
+        .writeStream.foreachBatch(extend_ledger)
+        .option("checkpointLocation", f"{output_dir}/checkpoints/ledger_ingest")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
