@@ -24,6 +24,7 @@ APPROVED_CELLS = ("Approved", "Auto-Inspected")
 GOODS_CAPTION = "- Container No(s) -"
 CONTAINER_LABEL = "Container No"
 CONTAINER_FORM = "[A-Z]{4}[0-9]{7}"
+WHOLE_CONTAINER_FORM = rf"\A{CONTAINER_FORM}\z"
 PLACEHOLDER_CONTAINER = "TBAU0000000"
 
 # The terminal portal: the event at the gate, event times like `05-Mar-24 14:07` with the first
@@ -34,6 +35,14 @@ MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 FIRST_EVENT_YEAR = 1970
 SEARCH_DATE_FORMAT = "d/M/yyyy"
 
+# People file a window in a folder that is named like `Mar 03 2025 - Mar 10 2025`. It holds the
+# ledger, and one export per terminal that is named after the terminal.
+FOLDER_DATE_FORMAT = "MMM dd yyyy"
+LEDGER_FILE_NAME = "rows.csv"
+
+# ISO 6346: a character is worth its position here. Letters skip the multiples of 11.
+CHARACTER_VALUES = "0123456789A.BCDEFGHIJK.LMNOPQRSTU.VWXYZ"
+
 # The characters with the Unicode property White_Space. Spark's own `trim` removes only spaces.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680"
@@ -71,6 +80,15 @@ def listed_containers(page_text: Column) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(page_text, free_standing, 0)))
 
 
+def check_digit(number: Column) -> Column:
+    """Compute the ISO 6346 check digit that a container number should end in, or null if malformed."""
+    weighted_sum = sum(
+        (F.instr(F.lit(CHARACTER_VALUES), F.substring(number, place + 1, 1)) - 1) * 2**place
+        for place in range(10)
+    )
+    return F.when(number.rlike(WHOLE_CONTAINER_FORM), weighted_sum % 11 % 10).cast("bigint")
+
+
 def event_time(text: Column) -> Column:
     """Read a terminal's event time, or null unless the whole text is a real date and time.
 
@@ -96,6 +114,16 @@ def hour_start(moment: Column) -> Column:
     return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
+def folder_window(path: Column) -> dict[str, Column]:
+    """Read `window_start` and `window_end` from a window's folder in a path, or null without one."""
+    folder = r".*/(\w{3} \d\d \d{4}) - (\w{3} \d\d \d{4})/"
+    plain_path = F.replace(path, F.lit("%20"), F.lit(" "))
+    return {
+        "window_start": F.try_to_date(F.regexp_extract(plain_path, folder, 1), FOLDER_DATE_FORMAT),
+        "window_end": F.try_to_date(F.regexp_extract(plain_path, folder, 2), FOLDER_DATE_FORMAT),
+    }
+
+
 def plain_name(name: Column) -> Column:
     """Drop a name's ASCII case, spacing and punctuation. Other scripts stay as they are."""
     letters_and_digits = F.regexp_replace(name, r"[\p{ASCII}&&[^A-Za-z0-9]]+", "")

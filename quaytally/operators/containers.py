@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from quaytally.folders import ensure_checkpoint_dir
 from quaytally.functions.values import (
-    CONTAINER_FORM,
     FULL_CONTAINER,
+    WHOLE_CONTAINER_FORM,
+    check_digit,
     declared_container,
     listed_containers,
 )
@@ -26,10 +27,6 @@ from quaytally.schemas import (
     WINDOW,
 )
 
-WELL_FORMED = rf"\A{CONTAINER_FORM}\z"
-# ISO 6346: a character is worth its position here. Letters skip the multiples of 11.
-CHARACTER_VALUES = "0123456789A.BCDEFGHIJK.LMNOPQRSTU.VWXYZ"
-
 # A declaration accounts for arrivals on this many days, counted from its own.
 ARRIVAL_HORIZON_DAYS = 14
 # A container cannot be exported twice within this many days.
@@ -104,17 +101,12 @@ def container_number_checks(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if("is_declared").alias("declarations"),
         )
     )
-    weighted_sum = sum(
-        (F.instr(F.lit(CHARACTER_VALUES), F.substring(number, place + 1, 1)) - 1) * 2**place
-        for place in range(10)
-    )
-    expected = F.when(number.rlike(WELL_FORMED), weighted_sum % 11 % 10).cast("bigint")
     verdict = (
         F.when(F.col("expected_digit").isNull(), "bad_form")
         .when(number.endswith(F.col("expected_digit").cast("string")), "valid")
         .otherwise("bad_check_digit")
     )
-    return numbers.withColumn("expected_digit", expected).withColumn("verdict", verdict)
+    return numbers.withColumn("expected_digit", check_digit(number)).withColumn("verdict", verdict)
 
 
 def container_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,21 +145,17 @@ def arrivals_across_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
     records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
 
-    declarations = ledger.groupBy("reference_number").agg(
-        F.min_by("creation_date", F.struct(*WINDOW)).alias("creation_date")
-    )
-    return with_first_arrival(declarations, texts, records).select(
-        "reference_number",
-        "creation_date",
-        "container_number",
-        "arrived_at",
-        "terminal",
-        "lag_minutes",
+    declared = (
+        ledger.groupBy("reference_number")
+        .agg(F.min_by("creation_date", F.struct(*WINDOW)).alias("creation_date"))
+        .join(latest_containers(texts).drop("text_id"), "reference_number")
+        .where(F.col("container_number") != "")
     )
+    return with_first_arrival(declared, typed_events(records))
 
 
-def with_first_arrival(declarations: DataFrame, texts: DataFrame, records: DataFrame) -> DataFrame:
-    """Keep the declarations that name a container; add `arrived_at`, `terminal` and `lag_minutes`.
+def with_first_arrival(declared: DataFrame, events: DataFrame) -> DataFrame:
+    """Add `arrived_at`, `terminal` and `lag_minutes` to rows with a container and a creation date.
 
     This is a forward as-of join. A container's first arrival of a day answers the declarations
     since its previous arrival day, as far back as the horizon. Those ranges do not overlap, so a
@@ -183,8 +171,7 @@ def with_first_arrival(declarations: DataFrame, texts: DataFrame, records: DataF
         for day in ("answers_from", "day", "creation_date")
     )
     arrival_days = (
-        typed_events(records)
-        .where(F.col("is_arrival"))
+        events.where(F.col("is_arrival"))
         .groupBy("container_number", F.col("event_ts").cast("date").alias("day"))
         .agg(F.min(F.struct("event_ts", "terminal")).alias("first"))
         .withColumn("answers_from", answers_from)
@@ -198,17 +185,11 @@ def with_first_arrival(declarations: DataFrame, texts: DataFrame, records: DataF
     )
     arrived_at = F.col("first.event_ts")
     lag_hours = F.datediff("day", "creation_date") * 24 + F.hour(arrived_at)
-    return (
-        declarations.join(latest_containers(texts), "reference_number")
-        .where(F.col("container_number") != "")
-        .join(arrival_days, is_answer, "left")
-        .select(
-            *declarations.columns,
-            "container_number",
-            arrived_at.alias("arrived_at"),
-            "first.terminal",
-            (lag_hours * 60 + F.minute(arrived_at)).cast("bigint").alias("lag_minutes"),
-        )
+    return declared.join(arrival_days, is_answer, "left").select(
+        *declared.columns,
+        arrived_at.alias("arrived_at"),
+        "first.terminal",
+        (lag_hours * 60 + F.minute(arrived_at)).cast("bigint").alias("lag_minutes"),
     )
 
 
@@ -335,7 +316,7 @@ def double_declared_containers(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min_by("creation_date", F.struct(*WINDOW)).alias("creation_date"))
         .join(full_containers, "reference_number")
         .join(latest_containers(texts), "reference_number")
-        .where(F.col("container_number").rlike(WELL_FORMED))
+        .where(F.col("container_number").rlike(WHOLE_CONTAINER_FORM))
         .select("reference_number", "container_number", "creation_date")
     )
     order = ["creation_date", "reference_number"]

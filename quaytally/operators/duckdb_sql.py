@@ -364,6 +364,36 @@ SELECT *,
 FROM daily
 """
 
+BOOKING_OUTCOMES = f"""
+SELECT terminal, date_trunc('week', booked_at)::DATE AS week_start, count(*) AS bookings,
+    count(*) FILTER ('ARRIVE' IN kinds) AS arrived, count(*) FILTER ('LATE' IN kinds) AS late,
+    count(*) FILTER ('AMEND' IN kinds) AS amended, count(*) FILTER ('CANCEL' IN kinds) AS cancelled,
+    count(*) FILTER ('NOSHOW' IN kinds) AS no_shows,
+    avg(date_diff('minute', came_at, left_at)) FILTER (came_at <= left_at) AS mean_turn_minutes
+FROM (
+    SELECT terminal, min(event_ts) AS booked_at, list(point_event) AS kinds,
+        min(event_ts) FILTER (point_event = 'ARRIVE') AS came_at,
+        max(event_ts) FILTER (point_event = 'LEAVE') AS left_at
+    FROM ({TYPED_EVENTS}) WHERE booking <> '' AND event_ts IS NOT NULL GROUP BY terminal, booking
+)
+GROUP BY terminal, week_start
+"""
+
+POINTS_STATEMENT = rf"""
+SELECT branch, terminal, date_trunc('month', event_ts)::DATE AS month_start,
+    count(*) AS transactions, sum(amount)::DOUBLE AS points,
+    coalesce(sum(amount) FILTER (point_event IN ('LATE', 'NOSHOW')), 0)::DOUBLE AS penalty_points,
+    (sum(sum(amount)) OVER (PARTITION BY branch, terminal ORDER BY month_start))::DOUBLE
+        AS points_to_date
+FROM (
+    SELECT DISTINCT branch, terminal, booking, container, point_event, event_ts,
+        try_cast(points AS DECIMAL(11, 2)) AS amount
+    FROM ({TYPED_EVENTS})
+    WHERE event_ts IS NOT NULL AND regexp_full_match(points, '-?\d{{1,9}}(\.\d\d?)?')
+)
+GROUP BY branch, terminal, month_start
+"""
+
 DECLARED_CONTAINERS = f"""
 SELECT *, regexp_replace(string_split(line, ' ')[-1], '{OUTER_SPACE}', '', 'g') AS container_number
 FROM (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaytally.folders import next_version, scratch_folder
-from quaytally.operators.containers import with_first_arrival
+from quaytally.operators.containers import latest_containers, with_first_arrival
 from quaytally.operators.terminals import typed_events
 from quaytally.schemas import (
     DECLARATION_TEXTS,
@@ -75,13 +75,16 @@ def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
     records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
 
-    declarations = ledger.groupBy("reference_number").agg(
-        F.min_by("creation_date", F.struct(*WINDOW)).alias("creation_date")
+    declared = (
+        ledger.groupBy("reference_number")
+        .agg(F.min_by("creation_date", F.struct(*WINDOW)).alias("creation_date"))
+        .join(latest_containers(texts).drop("text_id"), "reference_number")
+        .where(F.col("container_number") != "")
     )
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("lag_minutes", list(shares.values()), QUANTILE_ACCURACY)
     return (
-        with_first_arrival(declarations, texts, records)
+        with_first_arrival(declared, typed_events(records))
         .where(F.col("lag_minutes").isNotNull())
         .groupBy("terminal", F.trunc("creation_date", "month").alias("month_start"))
         .agg(

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaytally.folders import ensure_checkpoint_dir
-from quaytally.functions.values import PLACEHOLDER_CONTAINER, plain_name
-from quaytally.operators.containers import WELL_FORMED, latest_containers
+from quaytally.functions.values import PLACEHOLDER_CONTAINER, WHOLE_CONTAINER_FORM, plain_name
+from quaytally.operators.containers import latest_containers
 from quaytally.operators.hot_keys import with_group_leader
 from quaytally.schemas import DECLARATION_TEXTS, LEDGER_KEY, LEDGER_ROWS, WINDOW
 
@@ -43,7 +43,7 @@ def consignment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         ledger.select(*LEDGER_KEY)
         .distinct()
         .join(latest_containers(texts), "reference_number")
-        .where(number.rlike(WELL_FORMED) & (number != PLACEHOLDER_CONTAINER))
+        .where(number.rlike(WHOLE_CONTAINER_FORM) & (number != PLACEHOLDER_CONTAINER))
         .select("reference_number", F.concat_ws(" ", F.lit("container"), number, *WINDOW))
     )
     links = waybill_links.union(container_links)

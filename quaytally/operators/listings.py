@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quaytally.folders import ensure_checkpoint_dir
 from quaytally.functions.values import (
     ACCEPTED_STATUS,
+    FOLDER_DATE_FORMAT,
     SEARCH_DATE_FORMAT,
     SERVER_ERROR_TEXT,
     WHITE_SPACE,
@@ -28,9 +29,8 @@ from quaytally.schemas import (
 )
 from quaytally.sources.pages import ROWS_PER_PAGE, listing_rows
 
-# A window may end at most a week after its start, and is filed under a name made of its two dates.
+# A window may end at most a week after its start, so it can hold eight calendar days.
 MAX_WINDOW_SPAN_DAYS = 7
-FOLDER_DATE_FORMAT = "MMM dd yyyy"
 
 # A creation time like `3/4/2024 1:02:03 PM`, whose groups are month, day and year, and a container
 # count, which may be written like `+3`, `1_000` or `3.0`.

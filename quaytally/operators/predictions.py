@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from quaytally.folders import ensure_checkpoint_dir, next_version, scratch_folder
 from quaytally.functions.values import RELEASED, plain_name
-from quaytally.operators.containers import ARRIVAL_HORIZON_DAYS, with_first_arrival
+from quaytally.operators.containers import (
+    ARRIVAL_HORIZON_DAYS,
+    latest_containers,
+    with_first_arrival,
+)
 from quaytally.operators.documents import latest_documents
 from quaytally.operators.terminals import typed_events
 from quaytally.schemas import (
@@ -114,8 +118,13 @@ def predict_arrival_lag(
 
     traits = ["kind", "weekday", "party"]
     lag = F.col("lag_minutes")
+    declared = (
+        declaration_traits(ledger)
+        .join(latest_containers(texts), "reference_number")
+        .where(F.col("container_number") != "")
+    )
     shipments = (
-        with_first_arrival(declaration_traits(ledger), texts, records)
+        with_first_arrival(declared, typed_events(records))
         .select("reference_number", "creation_date", *traits, "lag_minutes")
         .checkpoint()
     )

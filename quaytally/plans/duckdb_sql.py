@@ -5,7 +5,9 @@ Jobs that read HTML or CSV text have no statement. The tests compare those with
 
 from quaytally.operators.duckdb_sql import (
     CLASSIFY_DOCUMENTS,
+    CONTAINER_NUMBER_CHECKS,
     DECLARED_CONTAINERS,
+    DISTINCT_ARRIVALS,
     ELIGIBLE_DECLARATIONS,
     EXTRACT_CONTAINER_NUMBERS,
     FIELDS,
@@ -38,7 +40,8 @@ WITH calls AS (
 )
 SELECT DISTINCT *, NULL::BIGINT AS call_id FROM ({DELETE_REFERENCES})
 UNION ALL
-SELECT {KEY}, declaration.*, false, call_id FROM calls
+SELECT {KEY}, declaration.*, false, call_id
+FROM calls ANTI JOIN ({DELETE_REFERENCES}) USING ({KEY})
 WHERE call_type = 'add' AND declaration IS NOT NULL AND later_removes = 0
 QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY called_at, call_id) = 1
 """
@@ -116,6 +119,25 @@ SELECT {KEY}, container_number, coalesce(arrivals, 0) AS arrivals, first_arrival
 FROM ({SHIPMENT_OUTCOMES}) WHERE needs_container AND NOT scraped
 """
 
+EXPLAIN_MISSING_ARRIVALS = f"""
+SELECT {KEY}, missing.container_number,
+    CASE WHEN 'ARRIVE' IN kinds THEN 'unreadable_arrival_time'
+         WHEN event_ts IS NOT NULL THEN 'arrived_in_other_window'
+         WHEN list_has_any(kinds, ['CANCEL', 'NOSHOW']) THEN 'booking_fell_through'
+         WHEN kinds IS NOT NULL THEN 'booked_not_arrived'
+         WHEN verdict = 'valid' THEN 'unknown_to_terminals' ELSE 'invalid_number' END AS cause,
+    event_ts AS arrived_at, arrived.terminal
+FROM ({SHIPMENT_OUTCOMES}) missing JOIN ({CONTAINER_NUMBER_CHECKS}) USING (container_number)
+LEFT JOIN (
+    SELECT {WINDOW}, container AS container_number, list(point_event) AS kinds
+    FROM terminal_events GROUP BY ALL
+) USING ({WINDOW}, container_number)
+LEFT JOIN ({DISTINCT_ARRIVALS}) arrived ON arrived.container_number = missing.container_number
+    AND event_ts >= creation_date AND event_ts < creation_date + 14
+WHERE outcome = 'container_not_found'
+QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY event_ts, arrived.terminal) = 1
+"""
+
 WINDOW_FUNNEL = f"""
 SELECT {WINDOW}, count(*) AS ledger_keys,
     count(*) FILTER (outcome = 'missing_page') AS missing_page,

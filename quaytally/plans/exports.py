@@ -18,7 +18,7 @@ from quaytally.folders import (
     next_version,
     scratch_folder,
 )
-from quaytally.functions.values import SEARCH_DATE_FORMAT
+from quaytally.functions.values import LEDGER_FILE_NAME, SEARCH_DATE_FORMAT, folder_window
 from quaytally.operators.listings import MAX_WINDOW_SPAN_DAYS, checked_windows
 from quaytally.operators.terminals import typed_events
 from quaytally.schemas import (
@@ -67,6 +67,41 @@ def land_terminal_exports(
     return stored_events(spark, output_dir).select(*RECORD_COLUMNS)
 
 
+def land_download_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, branch: str = "main"
+) -> DataFrame:
+    """File one branch's `<terminal>.csv` files from window folders, and return the whole store.
+
+    Window folders are named like `Mar 03 2025 - Mar 10 2025`. A file's modification time is taken
+    as its download time, so a file that was saved again replaces its slot.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or scratch_folder(spark)
+    files = (
+        spark.read.format("binaryFile")
+        .options(pathGlobFilter=f"*{FINISHED_SUFFIX}", recursiveFileLookup=True)
+        .load(data_dir)
+    )
+
+    file_name = F.substring_index("path", "/", -1)
+    downloads = (
+        files.where(file_name != LEDGER_FILE_NAME)
+        .withColumns(folder_window(F.col("path")))
+        .dropna(subset=WINDOW)
+        .select(
+            F.xxhash64("path", "modificationTime").alias("export_id"),
+            F.lit(branch).alias("branch"),
+            F.left(file_name, F.length(file_name) - len(FINISHED_SUFFIX)).alias("terminal"),
+            *WINDOW,
+            F.col("modificationTime").cast("timestamp_ntz").alias("downloaded_at"),
+            file_name.alias("file_name"),
+            F.col("content").cast("string").alias("csv_text"),
+        )
+    )
+    file_exports(downloads, output_dir)
+    return stored_events(spark, output_dir).select(*RECORD_COLUMNS)
+
+
 def file_exports(
     downloads: DataFrame, output_dir: str, earlier_events: DataFrame | None = None
 ) -> None:

@@ -13,6 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quaytally.folders import (
     complete_versions,
@@ -20,7 +21,7 @@ from quaytally.folders import (
     next_version,
     scratch_folder,
 )
-from quaytally.functions.values import ACCEPTED_STATUS, RELEASED
+from quaytally.functions.values import ACCEPTED_STATUS, LEDGER_FILE_NAME, RELEASED, folder_window
 from quaytally.operators.containers import latest_containers
 from quaytally.operators.documents import DOCUMENT_FIELDS, judge_ledger_keys, latest_documents
 from quaytally.operators.hot_keys import with_previous
@@ -328,6 +329,31 @@ def ledger_csv_round_trip(
     return loaded.join(wanted.hint("rebalance"), WINDOW, "left_semi").select(*LEDGER_COLUMNS)
 
 
+def import_ledger_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Make the files `<window folder>/cache/rows.csv` below `data_dir` the current ledgers.
+
+    Window folders are named like `Mar 03 2025 - Mar 10 2025`. Writes `ledger` and returns it.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    file_schema = StructType([f for f in StructType.fromDDL(LEDGER_ROWS) if f.name not in WINDOW])
+    rows = (
+        spark.read.schema(file_schema)
+        .options(**CSV_READ_OPTIONS, pathGlobFilter=LEDGER_FILE_NAME, recursiveFileLookup=True)
+        .csv(data_dir)
+    )
+
+    ledger = (
+        rows.withColumns(folder_window(F.col("_metadata.file_path")))
+        .dropna(subset=WINDOW)
+        .hint("rebalance", *WINDOW)
+    )
+    ledger_path = next_version(spark, f"{output_dir}/ledger")
+    ledger.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
+    return current_ledger(spark, data_dir, output_dir).select(*LEDGER_COLUMNS)
+
+
 def document_fetch_manifest(
     spark: SparkSession,
     data_dir: str,

@@ -16,8 +16,13 @@ from quaytally.folders import (
     next_version,
     scratch_folder,
 )
-from quaytally.functions.values import ACCEPTED_STATUS, declared_container
-from quaytally.operators.containers import latest_containers
+from quaytally.functions.values import (
+    ACCEPTED_STATUS,
+    ARRIVAL_EVENT,
+    check_digit,
+    declared_container,
+)
+from quaytally.operators.containers import latest_containers, with_first_arrival
 from quaytally.operators.documents import judge_ledger_keys, latest_documents
 from quaytally.operators.listings import typed_declarations, window_days
 from quaytally.operators.terminals import typed_events
@@ -188,6 +193,49 @@ def check_fcl_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explain_missing_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the likely cause for each shipment whose container was not found in its window.
+
+    The causes call for different steps: nothing if the container came in another window, a new
+    export if its time was unreadable, a call to the haulier, or a corrected declaration.
+    """
+    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+
+    events = typed_events(records)
+    not_found = (
+        shipment_outcomes(ledger.where(~F.col("scraped")), reads, texts, events)
+        .where(F.col("needs_container") & (F.col("reject_reason") == "container_not_found"))
+        .select(*LEDGER_KEY, "container_number", "creation_date")
+    )
+    kind, number = F.col("point_event"), F.col("container_number")
+    seen_in_window = (
+        records.groupBy(*WINDOW, F.col("container").alias("container_number"))
+        .agg(
+            F.count("*").alias("event_rows"),
+            F.bool_or(kind == ARRIVAL_EVENT).alias("has_arrival_row"),
+            F.bool_or(kind.isin("CANCEL", "NOSHOW")).alias("fell_through"),
+        )
+        # Once this is rebalanced, adaptive execution can split a number that is missing often.
+        .hint("rebalance")
+    )
+    cause = (
+        F.when(F.col("has_arrival_row"), "unreadable_arrival_time")
+        .when(F.col("arrived_at").isNotNull(), "arrived_in_other_window")
+        .when(F.col("fell_through"), "booking_fell_through")
+        .when(F.col("event_rows").isNotNull(), "booked_not_arrived")
+        .when(number.endswith(check_digit(number).cast("string")), "unknown_to_terminals")
+        .otherwise("invalid_number")
+    )
+    return (
+        with_first_arrival(not_found, events)
+        .join(seen_in_window, [*WINDOW, "container_number"], "left")
+        .select(*LEDGER_KEY, "container_number", cause.alias("cause"), "arrived_at", "terminal")
+    )
+
+
 def window_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each window how many ledger keys were reported, and where the others dropped out."""
     ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")

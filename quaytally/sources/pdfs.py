@@ -17,23 +17,33 @@ from quaytally.folders import ensure_checkpoint_dir, next_version, scratch_folde
 from quaytally.functions.values import SERVER_ERROR_TEXT
 
 
-def decode_pdf_folder(spark: SparkSession, pdf_dir: str, output_dir: str | None = None) -> DataFrame:
+def decode_pdf_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Decode every `<reference>.pdf` below a folder. Unfinished downloads have another ending."""
     output_dir = output_dir or scratch_folder(spark)
     files = (
         spark.read.format("binaryFile")
         .options(pathGlobFilter="*.[pP][dD][fF]", recursiveFileLookup=True)
-        .load(pdf_dir)
+        .load(data_dir)
     )
-    return decode_pdfs(files, output_dir)
+    # A browser names a repeated download like `XD24000012345 (1).pdf`.
+    reference = F.regexp_extract("path", r"(?i)/([^/]*?)(?: \([0-9]+\))?\.pdf\z", 1)
+    downloads = files.select(
+        F.xxhash64("path").alias("text_id"),
+        reference.alias("reference_number"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("captured_at"),
+        "content",
+    )
+    return decode_pdfs(downloads, output_dir)
 
 
-def decode_pdfs(files: DataFrame, output_dir: str) -> DataFrame:
-    """Decode files, given by `path`, `modificationTime` and `content`, and return the texts.
+def decode_pdfs(downloads: DataFrame, output_dir: str) -> DataFrame:
+    """Replace the `content` of each download by its `first_page_text`, and return those rows.
 
-    Writes `declaration_texts`, in the shape of that input table, and `unreadable_pdfs`.
+    Writes `declaration_texts`, and `unreadable_pdfs` with a reason for each file that is set aside.
     """
-    spark = files.sparkSession
+    spark = downloads.sparkSession
     ensure_checkpoint_dir(spark)
 
     @F.arrow_udf("string")
@@ -52,26 +62,19 @@ def decode_pdfs(files: DataFrame, output_dir: str) -> DataFrame:
         .when(~F.contains(F.substring(content, 1, 1024), F.lit(b"%PDF-")), "not_a_pdf")
         .when(~F.contains(content, F.lit(b"%%EOF")), "cut_off")
     )
-    # Paths are URIs, and a browser names a repeated download like `XD24000012345 (1).pdf`.
-    file_name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
-    reference = F.regexp_replace(file_name, r"(?i)( \([0-9]+\))?\.pdf\z", "")
+    sound_content = F.when(F.col("reject_reason").isNull(), content)
     decoded = (
-        files.withColumn("reject_reason", defect)
-        .select(
-            F.xxhash64("path").alias("text_id"),
-            reference.alias("reference_number"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("captured_at"),
-            read_first_page(F.when(F.isnull("reject_reason"), content)).alias("first_page_text"),
-            "path",
-            F.coalesce("reject_reason", F.lit("undecodable")).alias("reject_reason"),
-        )
+        downloads.withColumn("reject_reason", defect)
+        .withColumn("first_page_text", read_first_page(sound_content))
+        .drop("content")
         .checkpoint()
     )
 
     is_read = F.col("first_page_text").isNotNull()
-    unreadable = decoded.where(~is_read).select("path", "reference_number", "reject_reason")
-    unreadable.write.parquet(next_version(spark, f"{output_dir}/unreadable_pdfs"))
-    texts = decoded.where(is_read).drop("path", "reject_reason")
+    unreadable = decoded.where(~is_read).fillna({"reject_reason": "undecodable"})
+    unreadable_path = next_version(spark, f"{output_dir}/unreadable_pdfs")
+    unreadable.drop("first_page_text").write.parquet(unreadable_path)
+    texts = decoded.where(is_read).drop("reject_reason")
     texts_path = next_version(spark, f"{output_dir}/declaration_texts")
     texts.write.parquet(texts_path)
     return spark.read.schema(texts.schema).parquet(texts_path)
