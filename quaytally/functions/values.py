@@ -30,7 +30,7 @@ PLACEHOLDER_CONTAINER = "TBAU0000000"
 # The terminal portal: the event at the gate, event times like `05-Mar-24 14:07` with the first
 # year that two digits can mean, and the dates of its search form.
 ARRIVAL_EVENT = "ARRIVE"
-EVENT_TIME_FORM = r"\A[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2} [0-9]{1,2}:[0-9]{1,2}\z"
+EVENT_TIME_FORM = r"\A\d\d?+-\p{Alpha}{3}-\d\d \d\d?+:\d\d?+\z"
 MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 FIRST_EVENT_YEAR = 1970
 SEARCH_DATE_FORMAT = "d/M/yyyy"
@@ -76,12 +76,13 @@ def declared_container(page_text: Column) -> Column:
 
 def listed_containers(page_text: Column) -> Column:
     """List the distinct well-formed container numbers anywhere in a text, in ascending order."""
-    free_standing = F.lit(f"(?<![A-Za-z0-9]){CONTAINER_FORM}(?![A-Za-z0-9])")
+    # Looking behind the eleven characters only after they have matched takes half the time.
+    free_standing = F.lit(CONTAINER_FORM + "(?![A-Za-z0-9])(?<![A-Za-z0-9].{11})")
     return F.sort_array(F.array_distinct(F.regexp_extract_all(page_text, free_standing, 0)))
 
 
 def check_digit(number: Column) -> Column:
-    """Compute the ISO 6346 check digit that a container number should end in, or null if malformed."""
+    """Compute the ISO 6346 digit that a container number should end in, or null if malformed."""
     weighted_sum = sum(
         (F.instr(F.lit(CHARACTER_VALUES), F.substring(number, place + 1, 1)) - 1) * 2**place
         for place in range(10)
@@ -115,7 +116,7 @@ def hour_start(moment: Column) -> Column:
 
 
 def folder_window(path: Column) -> dict[str, Column]:
-    """Read `window_start` and `window_end` from a window's folder in a path, or null without one."""
+    """Read `window_start` and `window_end` from the window folder in a path, or else null."""
     folder = r".*/(\w{3} \d\d \d{4}) - (\w{3} \d\d \d{4})/"
     plain_path = F.replace(path, F.lit("%20"), F.lit(" "))
     return {
@@ -127,4 +128,7 @@ def folder_window(path: Column) -> dict[str, Column]:
 def plain_name(name: Column) -> Column:
     """Drop a name's ASCII case, spacing and punctuation. Other scripts stay as they are."""
     letters_and_digits = F.regexp_replace(name, r"[\p{ASCII}&&[^A-Za-z0-9]]+", "")
-    return F.translate(letters_and_digits, ascii_uppercase, ascii_lowercase)
+    # For the many names in plain ASCII, `lower` does the same and is much faster.
+    is_ascii = F.octet_length(name) == F.length(name)
+    lowered = F.translate(letters_and_digits, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(letters_and_digits)).otherwise(lowered)

@@ -140,7 +140,7 @@ def container_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrivals_across_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each declared container's first arrival in two weeks, under whatever window it is filed."""
+    """Find each declared container's first arrival within two weeks, in any window's exports."""
     ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
     texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
     records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
@@ -195,6 +195,7 @@ def with_first_arrival(declared: DataFrame, events: DataFrame) -> DataFrame:
 
 def undeclared_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the arrivals that no declaration of the two weeks before accounts for."""
+    ensure_checkpoint_dir(spark)
     ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
     texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
     records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
@@ -202,9 +203,9 @@ def undeclared_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = (
         typed_events(records)
         .where(F.col("is_arrival"))
-        .select(*ARRIVAL)
+        .select(*ARRIVAL, F.col("event_ts").cast("date").alias("day"))
         .distinct()
-        .withColumn("day", F.col("event_ts").cast("date"))
+        .checkpoint()
     )
     declared_days = (
         ledger.select("reference_number", "creation_date")
@@ -292,7 +293,7 @@ def container_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         variants.where(~has_arrived)
         .alias("typed")
-        .join(variants.where(has_arrived).alias("seen"), [*WINDOW, "rest"])
+        .join(variants.where(has_arrived).alias("seen"), ["rest", *WINDOW])
         .where(edit_kind.isNotNull())
         .groupBy(
             *WINDOW, "typed.container_number", F.col("seen.container_number").alias("candidate")

@@ -57,7 +57,7 @@ def latest_documents(
     keys: Sequence[str] = ("reference_number",),
     order: Sequence[str] = ("captured_at", "read_id"),
 ) -> DataFrame:
-    """Judge each key's last visit in `order`, even if that visit failed.
+    """Take the document of each key's last visit in `order`, even if that visit failed.
 
     A rejected visit has a `reject_reason` and null document fields. `needs_container` marks the
     full containers that customs has not released, which have to be traced to a terminal.
@@ -91,7 +91,7 @@ def latest_documents(
     )
 
 
-def judge_ledger_keys(keys: DataFrame) -> DataFrame:
+def reject_ledger_keys(keys: DataFrame) -> DataFrame:
     """Extend `reject_reason` on ledger rows that were left-joined to their latest document.
 
     A key also fails if its page was never visited, or if an earlier run has finished it.

@@ -1,4 +1,4 @@
-"""Estimates from small, mergeable summaries, for questions where an exact answer costs a shuffle."""
+"""Estimates from small, mergeable summaries, where an exact answer would cost a large shuffle."""
 
 import math
 from functools import reduce
@@ -70,7 +70,7 @@ def approx_distinct_containers(
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the typical and the worst minutes from declaration to arrival, by terminal and month."""
+    """Estimate typical and worst minutes from declaration to arrival, by terminal and month."""
     ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
     texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
     records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")

@@ -128,10 +128,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where(node != F.col("neighbour"))
     passes = []
     while True:
+        pairs = edges.select("node", F.col("neighbour").alias("component"))
         stars = (
-            edges.select("node", F.col("neighbour").alias("component"))
-            .hint("rebalance", "component")
-            .transform(lambda pairs: pairs.mapInPandas(_contract, pairs.schema))
+            pairs.hint("rebalance", "component")
+            # Sorted, a task that is run again forms the same chunks and so the same stars.
+            .sortWithinPartitions("component", "node")
+            .mapInPandas(_contract, pairs.schema)
             # A node has one row per chunk that saw it, however many edges it has.
             .withColumn("lowest_root", F.min(root).over(Window.partitionBy("node")))
             .distinct()
@@ -156,7 +158,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Point each node of a chunk of edges at the node with the lowest hash that it reaches there."""
+    """Point each node in a chunk of edges at the node with the lowest hash that it reaches."""
     while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
         ends, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel())
         by_hash = np.argsort(pd.util.hash_array(nodes, categorize=False))

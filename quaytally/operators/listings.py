@@ -250,7 +250,7 @@ def crawl_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_page_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each day's listing pages by what they yield, to notice lost sessions and new layouts."""
+    """Count each day's listing pages by their yield, to notice lost sessions and new layouts."""
     pages = spark.read.schema(LISTING_PAGES).parquet(f"{data_dir}/listing_pages.parquet")
 
     html = F.coalesce("html", F.lit(""))

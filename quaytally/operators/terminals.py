@@ -161,7 +161,7 @@ def container_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def terminal_daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each terminal's daily arrivals, its share of the day and its containers of the week."""
+    """Report each terminal's daily arrivals, its share of the day and its week's containers."""
     records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
 
     container_days = (

@@ -1,10 +1,10 @@
 """Jobs that keep the event store: the records of the newest export of every slot.
 
-Each filing adds one version to two tables in the output folder. `events` gets the records of the
-slots that it replaces, in folders by window and terminal, and then `filed_slots` lists those slots.
-A filing counts only once that list is complete, and a slot's records are those of the last filing
-that lists it. So filing costs only as much as is new, an export without records still empties its
-slot, and a stop during the write harms no slot.
+Each filing adds one version to two tables in the output folder. `filed_slots` lists the slots that
+it replaces, and then `events` gets their records, in folders by window and terminal. A filing
+counts only once its records are complete, and a slot's records are those of the last filing that
+lists it. So filing costs only as much as is new, an export without records still empties its slot,
+and a stop during the write harms no slot.
 """
 
 from posixpath import basename
@@ -12,12 +12,7 @@ from posixpath import basename
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.folders import (
-    complete_versions,
-    ensure_checkpoint_dir,
-    next_version,
-    scratch_folder,
-)
+from quaytally.folders import complete_versions, next_version, scratch_folder
 from quaytally.functions.values import LEDGER_FILE_NAME, SEARCH_DATE_FORMAT, folder_window
 from quaytally.operators.listings import MAX_WINDOW_SPAN_DAYS, checked_windows
 from quaytally.operators.terminals import typed_events
@@ -54,16 +49,14 @@ def land_terminal_exports(
 
     The first run takes over the records that the `terminal_events` table holds.
     """
-    ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_folder(spark)
     downloads = spark.read.schema(EXPORT_FILES).parquet(f"{data_dir}/export_files.parquet")
 
-    earlier_events = None
-    if not complete_versions(spark, f"{output_dir}/filed_slots"):
-        records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
-        earlier_events = typed_events(records)
+    earlier = None
+    if not complete_versions(spark, f"{output_dir}/events"):
+        earlier = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
 
-    file_exports(downloads, output_dir, earlier_events)
+    file_exports(downloads, output_dir, earlier)
     return stored_events(spark, output_dir).select(*RECORD_COLUMNS)
 
 
@@ -75,7 +68,6 @@ def land_download_folder(
     Window folders are named like `Mar 03 2025 - Mar 10 2025`. A file's modification time is taken
     as its download time, so a file that was saved again replaces its slot.
     """
-    ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_folder(spark)
     files = (
         spark.read.format("binaryFile")
@@ -102,67 +94,68 @@ def land_download_folder(
     return stored_events(spark, output_dir).select(*RECORD_COLUMNS)
 
 
-def file_exports(
-    downloads: DataFrame, output_dir: str, earlier_events: DataFrame | None = None
-) -> None:
+def file_exports(downloads: DataFrame, output_dir: str, earlier: DataFrame | None = None) -> None:
     """Add one filing, with each slot's latest finished download unless a newer one is filed.
 
-    `earlier_events` are typed records from before the store. They fill the slots for which they are
-    newer than every download. Files that lack a required column are listed in `unusable_exports`.
+    `earlier` are raw records from before the store. They fill the slots for which they are newer
+    than every download. Files that lack a required column are listed in `unusable_exports`.
     """
     spark = downloads.sparkSession
     finished = downloads.where(F.col("file_name").endswith(FINISHED_SUFFIX))
+    unusable_exports(finished).write.parquet(next_version(spark, f"{output_dir}/unusable_exports"))
 
-    # An export that is filed already beats its own copy, so filing the same files again does
-    # nothing. Earlier events have no comparable id and lose a tie.
+    # An export that is filed already has a version and so beats its own copy: filing the same files
+    # again does nothing. The ids of earlier records are not comparable, and they lose a tie.
     offers = finished.select(*SLOT, "downloaded_at", "export_id")
-    if earlier_events is not None:
-        earlier_slots = earlier_events.select(*SLOT, "downloaded_at").distinct()
+    if earlier is not None:
+        earlier_slots = earlier.select(*SLOT, "downloaded_at").distinct()
         offers = offers.unionByName(earlier_slots, allowMissingColumns=True)
-    new_slots = (
+    winners = (
         offers.unionByName(filed_slots(spark, output_dir), allowMissingColumns=True)
         .groupBy(*SLOT)
         .agg(F.max(F.struct("downloaded_at", "export_id", "version")).alias("newest"))
         .where(F.col("newest.version").isNull())
         .select(*SLOT, "newest.downloaded_at", "newest.export_id")
-        .checkpoint()
     )
+    slots_path = next_version(spark, f"{output_dir}/filed_slots")
+    winners.write.parquet(slots_path)
+
+    # Read back, the list has a known size. While that is small, Spark broadcasts it and the records
+    # are not shuffled for these joins.
+    new_slots = spark.read.schema(winners.schema).parquet(slots_path)
     newest_files = finished.join(new_slots, "export_id", "left_semi")
     events = typed_events(export_records(newest_files)).select(*STORED_COLUMNS)
-    if earlier_events is not None:
-        unreplaced = new_slots.where(F.col("export_id").isNull())
-        taken_over = earlier_events.join(unreplaced, SLOT, "left_semi")
-        events = events.unionByName(taken_over.select(*STORED_COLUMNS))
+    if earlier is not None:
+        taken_over = earlier.join(new_slots.where(F.col("export_id").isNull()), SLOT, "left_semi")
+        events = events.unionByName(typed_events(taken_over).select(*STORED_COLUMNS))
 
     folders = [*WINDOW, "terminal"]
-    unusable_exports(finished).write.parquet(next_version(spark, f"{output_dir}/unusable_exports"))
-    events_path = next_version(spark, f"{output_dir}/events")
+    events_path = f"{output_dir}/events/{basename(slots_path)}"
     events.hint("rebalance", *folders).write.partitionBy(*folders).parquet(events_path)
-    new_slots.write.parquet(f"{output_dir}/filed_slots/{basename(events_path)}")
 
 
 def filed_slots(spark: SparkSession, output_dir: str) -> DataFrame:
     """List the slots of every complete filing, each with the filing's `version`."""
-    slots_dir = f"{output_dir}/filed_slots"
-    filings = complete_versions(spark, slots_dir)
+    filings = complete_versions(spark, f"{output_dir}/events")
     if not filings:
         return spark.createDataFrame([], FILED_SLOTS).limit(0)
-    return spark.read.schema(FILED_SLOTS).option("basePath", slots_dir).parquet(*filings)
+    slots_dir = f"{output_dir}/filed_slots"
+    return (
+        spark.read.schema(FILED_SLOTS)
+        .option("basePath", slots_dir)
+        .parquet(*(f"{slots_dir}/{basename(filing)}" for filing in filings))
+    )
 
 
 def stored_events(spark: SparkSession, output_dir: str) -> DataFrame:
     """Merge the complete filings, leaving out the records of slots that were filed again later."""
-    filings = complete_versions(spark, f"{output_dir}/filed_slots")
-    if not filings:
-        return spark.createDataFrame([], STORED_EVENTS).limit(0)
     events_dir = f"{output_dir}/events"
-    events = (
-        spark.read.schema(STORED_EVENTS)
-        .option("basePath", events_dir)
-        .parquet(*(f"{events_dir}/{basename(filing)}" for filing in filings))
-        # The folder of an empty name reads as null, and a terminal is never null.
-        .fillna({"terminal": ""})
-    )
+    filings = complete_versions(spark, events_dir)
+    if not filings:
+        return spark.createDataFrame([], STORED_EVENTS)
+    records = spark.read.schema(STORED_EVENTS).option("basePath", events_dir).parquet(*filings)
+    # The folder of an empty name reads as null, and a terminal is never null.
+    events = records.fillna({"terminal": ""})
     if len(filings) == 1:
         return events
     replaced = (
@@ -175,7 +168,7 @@ def stored_events(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def current_events(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Take the typed events from the store, or from `terminal_events` while there is no store."""
-    if complete_versions(spark, f"{output_dir}/filed_slots"):
+    if complete_versions(spark, f"{output_dir}/events"):
         return stored_events(spark, output_dir)
     records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
     return typed_events(records)
@@ -183,17 +176,20 @@ def current_events(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
 
 def export_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which events a slot's latest download would add or withdraw, before it is filed."""
-    ensure_checkpoint_dir(spark)
     downloads = spark.read.schema(EXPORT_FILES).parquet(f"{data_dir}/export_files.parquet")
     records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
 
-    revised_slots = (
+    latest_downloads = (
         downloads.where(F.col("file_name").endswith(FINISHED_SUFFIX))
         .groupBy(*SLOT)
         .agg(F.max_by("export_id", F.struct("downloaded_at", "export_id")).alias("export_id"))
         .join(records.select(*SLOT).distinct(), SLOT)
-        .checkpoint()
     )
+    # Written out, the list is computed once for both sides and has a size that Spark can check.
+    slots_path = f"{scratch_folder(spark)}/revised_slots"
+    latest_downloads.write.parquet(slots_path)
+    revised_slots = spark.read.schema(latest_downloads.schema).parquet(slots_path)
+
     filed = typed_events(records.join(revised_slots, SLOT, "left_semi"))
     new = typed_events(export_records(downloads.join(revised_slots, "export_id", "left_semi")))
 

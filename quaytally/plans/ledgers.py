@@ -23,7 +23,7 @@ from quaytally.folders import (
 )
 from quaytally.functions.values import ACCEPTED_STATUS, LEDGER_FILE_NAME, RELEASED, folder_window
 from quaytally.operators.containers import latest_containers
-from quaytally.operators.documents import DOCUMENT_FIELDS, judge_ledger_keys, latest_documents
+from quaytally.operators.documents import DOCUMENT_FIELDS, reject_ledger_keys, latest_documents
 from quaytally.operators.hot_keys import with_previous
 from quaytally.operators.listings import apply_crawl_rules, typed_declarations, window_days
 from quaytally.schemas import (
@@ -46,7 +46,9 @@ from quaytally.sources.pages import detail_visits, listing_rows
 _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
+    # Quotes are doubled. Left at its default, the second option would swallow NUL characters.
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     # With a fixed record separator, carriage returns inside a value are left alone.
     "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
@@ -107,57 +109,50 @@ def crawl_listing_to_ledger(
     pages = spark.read.schema(LISTING_PAGES).parquet(f"{data_dir}/listing_pages.parquet")
     crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
-    stored = current_ledger(spark, data_dir, output_dir).select(*LEDGER_COLUMNS).distinct()
-
-    # Only first sightings have a ledger key that they do not share, so only they are looked up.
-    judged = judge_listing_pages(pages, crawls, requests).checkpoint()
-    is_first = F.col("reject_reason").isNull()
-    added = judged.where(is_first).join(stored, LEDGER_KEY, "left_anti")
-    known = judged.where(is_first).join(stored, LEDGER_KEY, "left_semi")
-    skipped = (
-        judged.where(~is_first)
-        .unionByName(known.withColumn("reject_reason", F.lit("already_stored")))
-        .select("page_id", "crawl_id", "seq", *LEDGER_KEY, "reject_reason")
-    )
-    ledger = (
-        added.select(*LEDGER_KEY, *DECLARATION_FIELDS)
-        .withColumns({"scraped": F.lit(False), "added": F.lit(True)})
-        .unionByName(stored.withColumn("added", F.lit(False)))
-        .hint("rebalance", *WINDOW)
-        .checkpoint()
-    )
-
-    skipped.write.parquet(next_version(spark, f"{output_dir}/skipped_listing_rows"))
-    ledger_path = next_version(spark, f"{output_dir}/ledger")
-    ledger.drop("added").write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
-    return ledger
+    stored = current_ledger(spark, data_dir, output_dir)
+    return add_listing_pages(stored, pages, crawls, requests, output_dir)
 
 
-def judge_listing_pages(pages: DataFrame, crawls: DataFrame, requests: DataFrame) -> DataFrame:
-    """Type the rows of listing pages, leaving `reject_reason` null for one row per ledger key.
+def add_listing_pages(
+    stored: DataFrame, pages: DataFrame, crawls: DataFrame, requests: DataFrame, output_dir: str
+) -> DataFrame:
+    """Extend the `stored` ledgers by the rows that the crawls keep, write them, and return them.
 
-    All branches share a window's ledger. Among the rows that their crawls keep, the first one
-    captured wins, even if later ones differ.
+    All branches share a window's ledger. The first row captured for a key wins even if later ones
+    differ, and a stored row comes before them all.
     """
-    # The crawl rules read the rows twice, and the HTML should be parsed only once.
+    spark = pages.sparkSession
+    # Each of these is used twice, and the HTML should be parsed only once.
     rows = typed_declarations(listing_rows(pages)).checkpoint()
-    crawled = apply_crawl_rules(rows, crawls, requests).checkpoint()
-    first_sightings = (
+    crawled = apply_crawl_rules(rows, crawls, requests).drop("branch", "started_at").checkpoint()
+
+    # Stored rows have no capture time, and null sorts first.
+    sighting = F.struct("captured_at", "page_id", "seq", *DECLARATION_FIELDS, "scraped")
+    winners = (
         crawled.where(F.col("reject_reason").isNull())
+        .withColumn("scraped", F.lit(False))
+        .unionByName(stored, allowMissingColumns=True)
         .groupBy(*LEDGER_KEY)
-        .agg(F.min(F.struct("captured_at", "page_id", "seq")).alias("first"))
-        .select("first.page_id", "first.seq", F.lit(True).alias("is_first"))
+        .agg(F.min(sighting).alias("first"))
+        .select(*LEDGER_KEY, "first.*", F.col("first.page_id").isNotNull().alias("added"))
+        .hint("rebalance", *WINDOW)
+        .checkpoint()
     )
-    duplicate = F.when(F.col("is_first").isNull(), "duplicate")
-    return crawled.join(first_sightings, ["page_id", "seq"], "left").select(
+    skipped = crawled.join(winners.where(F.col("added")), ["page_id", "seq"], "left_anti").select(
         "page_id",
         "crawl_id",
         "seq",
         *LEDGER_KEY,
-        *DECLARATION_FIELDS,
-        F.coalesce("reject_reason", duplicate).alias("reject_reason"),
+        F.when(F.col("status").isNull(), "parse").otherwise("eligibility").alias("stage"),
+        F.coalesce("reject_reason", F.lit("duplicate")).alias("reject_reason"),
     )
 
+    skipped.write.parquet(next_version(spark, f"{output_dir}/skipped_listing_rows"))
+    ledger = winners.select(*LEDGER_COLUMNS)
+    ledger_path = next_version(spark, f"{output_dir}/ledger")
+    ledger.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
+    return winners.select(*LEDGER_COLUMNS, "added")
+
 
 def backfill_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the gaps in all ledgers from every listing row ever captured, by whatever crawl.
@@ -171,23 +166,25 @@ def backfill_ledger(spark: SparkSession, data_dir: str, output_dir: str | None =
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
     stored = current_ledger(spark, data_dir, output_dir).select(*LEDGER_COLUMNS)
 
-    sighting = F.struct("captured_at", "row_id", *DECLARATION_FIELDS)
-    added = (
+    # Stored rows have no capture time, and null sorts first.
+    sighting = F.struct("captured_at", "row_id", *DECLARATION_FIELDS, "scraped")
+    winners = (
         typed_declarations(cells)
         .where(F.col("status") == ACCEPTED_STATUS)
         .join(F.broadcast(window_days(requests)), F.col("creation_date") == F.col("day"))
+        .withColumn("scraped", F.lit(False))
+        .unionByName(stored, allowMissingColumns=True)
         .groupBy(*LEDGER_KEY)
         .agg(F.min(sighting).alias("first"), (F.count("*") - 1).alias("refused"))
-        .join(stored.select(*LEDGER_KEY).distinct(), LEDGER_KEY, "left_anti")
-        .select(*LEDGER_KEY, "first.*", F.lit(False).alias("scraped"), "refused")
-        .select(*LEDGER_COLUMNS, "row_id", "refused")
+        .select(*LEDGER_KEY, "first.*", "refused")
+        .hint("rebalance", *WINDOW)
         .checkpoint()
     )
 
-    ledger = stored.distinct().unionByName(added.select(*LEDGER_COLUMNS)).hint("rebalance", *WINDOW)
+    ledger = winners.select(*LEDGER_COLUMNS)
     ledger_path = next_version(spark, f"{output_dir}/ledger")
     ledger.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
-    return added
+    return winners.where(F.col("row_id").isNotNull()).select(*LEDGER_COLUMNS, "row_id", "refused")
 
 
 def delete_references(
@@ -275,7 +272,7 @@ def replay_ledger_calls(
 def process_ledger_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Judge every ledger key by the last visit to its detail page, and prune the keys that fail.
+    """Check every ledger key against the last visit to its detail page, and prune those that fail.
 
     Saved pages and browser reads both count as visits; at equal times the page wins. Writes
     `removed_keys` and then `ledger`. Returns every key with its document or its reason.
@@ -292,20 +289,20 @@ def process_ledger_documents(
         read_visits.withColumn("is_page", F.lit(False))
     )
     documents = latest_documents(visits, order=["captured_at", "is_page", "visit_id"])
-    judged = (
-        judge_ledger_keys(stored.join(documents, "reference_number", "left"))
+    checked = (
+        reject_ledger_keys(stored.join(documents, "reference_number", "left"))
         .select(*LEDGER_COLUMNS, "reject_reason", *DOCUMENT_FIELDS)
         .hint("rebalance", *WINDOW)
         .checkpoint()
     )
 
     is_sound = F.col("reject_reason").isNull()
-    removed = judged.where(~is_sound).select(*LEDGER_KEY, "reject_reason")
+    removed = checked.where(~is_sound).select(*LEDGER_KEY, "reject_reason")
     removed.write.parquet(next_version(spark, f"{output_dir}/removed_keys"))
-    ledger = judged.where(is_sound).select(*LEDGER_COLUMNS)
+    ledger = checked.where(is_sound).select(*LEDGER_COLUMNS)
     ledger_path = next_version(spark, f"{output_dir}/ledger")
     ledger.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
-    return judged.select(*LEDGER_KEY, "reject_reason", *DOCUMENT_FIELDS)
+    return checked.select(*LEDGER_KEY, "reject_reason", *DOCUMENT_FIELDS)
 
 
 def ledger_csv_round_trip(

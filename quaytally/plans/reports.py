@@ -23,15 +23,15 @@ from quaytally.functions.values import (
     declared_container,
 )
 from quaytally.operators.containers import latest_containers, with_first_arrival
-from quaytally.operators.documents import judge_ledger_keys, latest_documents
+from quaytally.operators.documents import reject_ledger_keys, latest_documents
 from quaytally.operators.listings import typed_declarations, window_days
 from quaytally.operators.terminals import typed_events
 from quaytally.plans.exports import current_events, file_exports, stored_events
 from quaytally.plans.ledgers import (
     CSV_READ_OPTIONS,
     CSV_WRITE_OPTIONS,
+    add_listing_pages,
     current_ledger,
-    judge_listing_pages,
 )
 from quaytally.schemas import (
     CRAWLS,
@@ -120,7 +120,7 @@ def shipment_outcomes(
         .join(latest_documents(reads), "reference_number", "left")
         .join(latest_containers(texts), "reference_number", "left")
     )
-    return judge_shipments(trace_containers(shipments, events))
+    return settle_shipments(trace_containers(shipments, events))
 
 
 def trace_containers(shipments: DataFrame, events: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def trace_containers(shipments: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def judge_shipments(shipments: DataFrame) -> DataFrame:
+def settle_shipments(shipments: DataFrame) -> DataFrame:
     """Give each traced shipment either its `report` fields, or a `stage` and a `reject_reason`."""
     is_traced = F.col("needs_container")
     container_defect = F.when(
@@ -166,7 +166,7 @@ def judge_shipments(shipments: DataFrame) -> DataFrame:
     )
     stage = F.when(is_rejected & is_traced, "container").when(is_rejected, "document")
     return (
-        judge_ledger_keys(shipments)
+        reject_ledger_keys(shipments)
         .withColumn("reject_reason", F.coalesce("reject_reason", container_defect))
         .withColumns({"stage": stage, "report": F.when(~is_rejected, report)})
     )
@@ -237,7 +237,7 @@ def explain_missing_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for each window how many ledger keys were reported, and where the others dropped out."""
+    """Count per window how many ledger keys were reported, and where the others dropped out."""
     ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
     reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
     texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
@@ -416,7 +416,7 @@ def report_as_of(spark: SparkSession, data_dir: str, *, days_after_window: int =
     )
     events = typed_events(records.where(F.col("downloaded_at").cast("date") <= last_day))
     return (
-        judge_shipments(trace_containers(shipments, events))
+        settle_shipments(trace_containers(shipments, events))
         .where(F.col("reject_reason").isNull())
         .select(*LEDGER_KEY, "report.*")
     )
@@ -503,26 +503,14 @@ def reconcile_from_captures(
     finished_runs = complete_versions(spark, f"{output_dir}/runs/run=*/report")
     run_dir = f"{output_dir}/runs/run={len(finished_runs) + 1}"
     ledger_dir = f"{run_dir}/ledger"
-    is_rejected = F.col("reject_reason").isNotNull()
 
-    # Stage 1: listing pages to ledgers. Rows that could not be typed have no status.
+    # Stage 1: listing pages to ledgers.
     if not complete_versions(spark, ledger_dir):
-        rows = judge_listing_pages(listings, crawls, requests).checkpoint()
-        stage = F.when(F.col("status").isNull(), "parse").otherwise("eligibility")
-        skipped = rows.where(is_rejected).select(
-            "page_id", "crawl_id", "seq", *LEDGER_KEY, stage.alias("stage"), "reject_reason"
-        )
-        skipped.write.parquet(next_version(spark, f"{run_dir}/skipped_listing_rows"))
-        accepted = (
-            rows.where(~is_rejected)
-            .select(*LEDGER_KEY, *DECLARATION_FIELDS, F.lit(False).alias("scraped"))
-            .hint("rebalance", *WINDOW)
-        )
-        ledger_path = next_version(spark, ledger_dir)
-        accepted.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
+        no_ledger = spark.createDataFrame([], LEDGER_ROWS).limit(0)
+        add_listing_pages(no_ledger, listings, crawls, requests, run_dir)
 
     # Stage 2: downloads to the event store.
-    if not complete_versions(spark, f"{run_dir}/filed_slots"):
+    if not complete_versions(spark, f"{run_dir}/events"):
         file_exports(downloads, run_dir)
 
     # Stage 3: documents and containers. It always starts from the ledgers as stage 1 left them.
@@ -535,6 +523,7 @@ def reconcile_from_captures(
         .hint("rebalance", *WINDOW)
         .checkpoint()
     )
+    is_rejected = F.col("reject_reason").isNotNull()
     unreported = outcomes.where(is_rejected).select(*LEDGER_KEY, "stage", "reject_reason")
     unreported.write.parquet(next_version(spark, f"{run_dir}/unreported_keys"))
     pruned = outcomes.where(~F.col("stage").eqNullSafe("document")).select(*LEDGER_COLUMNS)

@@ -54,16 +54,18 @@ def listing_rows(pages: DataFrame, keep_rowless_pages: bool = False) -> DataFram
     def read_grid(html: pa.Array) -> pa.Array:
         grids = []
         for page in html:
+            body, _ = _parse_page(page.as_py() or "")
             rows: list[Element] = []
             # Should several tables fit the path, each position is filled by the first that has it.
-            for grid in _parse_body(page.as_py() or "").iterfind(LISTING_GRID):
+            for grid in body.iterfind(LISTING_GRID):
                 rows += grid.findall("tr")[FIRST_LISTING_ROW - 1 :][len(rows) : ROWS_PER_PAGE]
             grids.append([[_text(cell) for cell in row if cell.tag in _CELLS] for row in rows])
         return pa.array(grids, pa.list_(pa.list_(pa.string())))
 
     explode = F.posexplode_outer if keep_rowless_pages else F.posexplode
     return (
-        pages.select("*", explode(read_grid("html")).alias("position", "cells"))
+        _on_all_cores(pages)
+        .select("*", explode(read_grid("html")).alias("position", "cells"))
         .withColumn("seq", F.col("page_offset") + F.col("position"))
         .drop("html", "position")
     )
@@ -79,10 +81,10 @@ def detail_visits(pages: DataFrame) -> DataFrame:
     def read_details(html: pa.Array) -> pa.Array:
         forms, release_cells = [], []
         for page in html:
-            body = _parse_body(page.as_py() or "")
+            body, named = _parse_page(page.as_py() or "")
             values: dict[str | None, str] = {}
-            for element in body.iter():
-                values.setdefault(element.get("name"), element.get("value", ""))
+            for attributes in map(_attributes, named):
+                values.setdefault(attributes.get("name"), attributes.get("value", ""))
             forms.append([values.get(name) for name in FORM_INPUTS.values()])
             table = body.find(PROGRESS_TABLE)
             cells = None if table is None else [_text(cell) for cell in table.iterfind(".//td")]
@@ -92,7 +94,8 @@ def detail_visits(pages: DataFrame) -> DataFrame:
 
     is_error_page = F.coalesce(F.col("html").contains(SERVER_ERROR_TEXT), F.lit(False))
     return (
-        pages.withColumn("server_error", is_error_page)
+        _on_all_cores(pages)
+        .withColumn("server_error", is_error_page)
         .withColumn("details", read_details(F.when(~F.col("server_error"), F.col("html"))))
         .withColumns({name: F.col("details.form")[at] for at, name in enumerate(FORM_INPUTS)})
         .withColumn("release_cells", F.col("details.release_cells"))
@@ -100,6 +103,15 @@ def detail_visits(pages: DataFrame) -> DataFrame:
     )
 
 
+def _on_all_cores(pages: DataFrame) -> DataFrame:
+    """Spread a table that has fewer splits than there are cores. A larger one is never shuffled.
+
+    HTML compresses so well that a single split can hold many seconds of parsing.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(cores, "page_id") if pages.rdd.getNumPartitions() < cores else pages
+
+
 # Each part of a table, and the elements that have to stand between the table and it.
 _TABLE_PARTS = {
     "thead": (),
@@ -114,9 +126,11 @@ _BETWEEN_CELLS = {"table", "thead", "tbody", "tfoot", "tr"}
 # Elements without an end tag. A paragraph counts as one because any block ends it.
 _CHILDLESS = set("area base col embed hr img input link meta p param source track wbr".split())
 _MARKUP = re.compile(
-    r"""<(?:
+    r"""<
+    (?:/td><(?=td>)|/td></tr><(?=tr>))?+  # end tags that the next tag implies anyway
+    (?:
         (script|style|title)(?=[\s/>]).*?(?:</\1\b[^>]*>|\Z)
-      | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>
+      | (/?[a-z][^\s/>]*+)(?:>|((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)++)>)
       | !--(?:-?>|.*?(?:--!?>|\Z))
       | (?:[!?]|/(?!\Z))[^>]*>?
       | [a-z].*  # a tag that the end of the page cut off
@@ -128,39 +142,48 @@ _ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]+[;=]?)")
 _WHITE_SPACE_RUN = re.compile(f"[{WHITE_SPACE}]+")
 
 
-def _parse_body(html: str) -> Element:
-    """Build a page's tree, supplying the table tags that a browser would supply."""
+def _parse_page(html: str) -> tuple[Element, list[str]]:
+    """Build the tree of a page's body, supplying the table tags that a browser would supply.
+
+    The attributes of the elements that may have a name are returned beside it, still as text.
+    """
     stack = [Element("body")]
     open_tables: list[int] = []
+    named: list[str] = []
     parts = _MARKUP.split(html)
-    for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+    for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
         tag = tag and tag.lower()
-        if tag == "br":
+        if tag in _TABLE_PARTS:
+            if open_tables:
+                parents, inside = _TABLE_PARTS[tag], open_tables[-1] + 1
+                for implied in parents[len(stack) - inside :]:
+                    stack.append(SubElement(stack[-1], implied))
+                del stack[inside + len(parents) :]
+                stack.append(SubElement(stack[-1], tag))
+        elif tag in ("br", "/br"):
             text = " " + text
-        elif closing:
+        elif tag and tag[0] == "/":
             # An end tag never reaches out of the innermost table.
             for depth in range(len(stack) - 1, open_tables[-1] - 1 if open_tables else 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[open_tables.pop() if tag == "table" else depth :]
+                if stack[depth].tag == tag[1:]:
+                    del stack[open_tables.pop() if tag == "/table" else depth :]
                     break
-        elif tag in _TABLE_PARTS:
-            if open_tables:
-                parents, inside = _TABLE_PARTS[tag], open_tables[-1] + 1
-                del stack[inside + len(parents) :]
-                for opened in (*parents[len(stack) - inside :], tag):
-                    stack.append(SubElement(stack[-1], opened))
         elif tag not in (None, "html", "head", "body"):
             if tag == "table":
                 if stack[-1].tag in _BETWEEN_CELLS:
                     del stack[open_tables.pop() :]
                 open_tables.append(len(stack))
-            named = _attributes(attributes) if "name" in attributes.lower() else {}
-            element = SubElement(stack[-1], tag, named)
+            element = SubElement(stack[-1], tag)
+            if attributes and "name" in attributes.lower():
+                named.append(attributes)
             if tag not in _CHILDLESS and stack[-1].tag not in _BETWEEN_CELLS:
                 stack.append(element)
         if text:
-            SubElement(stack[-1], "#text").text = unescape(text)
-    return stack[0]
+            holder = stack[-1]
+            if holder.text or len(holder):
+                holder = SubElement(holder, "#text")
+            holder.text = unescape(text)
+    return stack[0], named
 
 
 def _attributes(source: str) -> dict[str, str]:

@@ -127,7 +127,8 @@ def stream_arrival_matches(
     # The calendar is numbered in periods as long as a text's range, which then touches two of them.
     # As part of the join key, the period keeps a much-reused container's past out of each lookup.
     number = F.col("container_number")
-    text_day, arrival_day = (F.unix_date(F.col(t).cast("date")) for t in ("captured_at", "event_ts"))
+    text_day = F.unix_date(F.col("captured_at").cast("date"))
+    arrival_day = F.unix_date(F.col("event_ts").cast("date"))
     first_period = F.floor((text_day - MATCH_DAYS) / (2 * MATCH_DAYS))
     declared = (
         texts.withColumn("container_number", declared_container(F.col("first_page_text")))
@@ -145,7 +146,8 @@ def stream_arrival_matches(
     # copies are combined within each Arrow batch first.
     def combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(ARRIVAL, use_threads=False).aggregate([]).to_batches()
+            distinct = pa.table(batch).group_by(ARRIVAL, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
 
     arrivals = (
         listed.mapInArrow(combine_copies, listed.schema)

@@ -110,12 +110,13 @@ def stream_ledger_ingest(
     return current_ledger(spark, data_dir, output_dir).distinct()
 
 
-def ingest_listing_inbox(spark: SparkSession, data_dir: str, output_dir: str, *, inbox: str) -> None:
+def ingest_listing_inbox(spark: SparkSession, data_dir: str, output_dir: str, inbox: str) -> None:
     """Add the accepted rows of the files that are new in `inbox` to the ledger of their crawl.
 
     Stored keys are skipped, so a batch that is repeated after a stop adds nothing twice. Writes
     `streamed_ledger_rows`, and `unparsable_listing_rows` by batch.
     """
+    ensure_checkpoint_dir(spark)
     crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
     cells = spark.readStream.schema(LISTING_CELLS).parquet(inbox)
@@ -131,16 +132,20 @@ def ingest_listing_inbox(spark: SparkSession, data_dir: str, output_dir: str, *,
             )
             unparsable.write.parquet(next_version(spark, rejects_dir))
 
-        stored_keys = current_ledger(spark, data_dir, output_dir).select(*LEDGER_KEY).distinct()
-        added = (
+        candidates = (
             rows.where(F.col("status") == ACCEPTED_STATUS)
             .join(crawl_windows, "crawl_id")
             .where(F.col("creation_date").between(F.col("window_start"), F.col("window_end")))
             .groupBy(*LEDGER_KEY)
             .agg(F.min(F.struct("row_id", *DECLARATION_FIELDS)).alias("first"))
-            .join(stored_keys, LEDGER_KEY, "left_anti")
             .select(*LEDGER_KEY, "first.*", F.lit(False).alias("scraped"))
+            .checkpoint()
         )
+        # Only the ledgers of the batch's windows are read. These are among the few dozen requests.
+        starts = candidates.agg(F.collect_set("window_start")).first()[0]
+        ledger = current_ledger(spark, data_dir, output_dir)
+        stored = ledger.where(F.col("window_start").isin(starts))
+        added = candidates.join(stored.select(*LEDGER_KEY).distinct(), LEDGER_KEY, "left_anti")
         added.write.parquet(next_version(spark, streamed_rows_dir(spark, output_dir)))
 
     (

@@ -19,7 +19,7 @@ from quaytally.operators.containers import latest_containers
 from quaytally.operators.documents import latest_documents
 from quaytally.plans.exports import current_events
 from quaytally.plans.ledgers import current_ledger
-from quaytally.plans.reports import judge_shipments, trace_containers
+from quaytally.plans.reports import settle_shipments, trace_containers
 from quaytally.schemas import DECLARATION_TEXTS, DETAIL_READS, LEDGER_KEY
 from quaytally.streaming.ingest import plan_batches
 
@@ -193,7 +193,7 @@ def stream_shipment_report(
         .repartition("reference_number")
         .persist()
     )
-    outcomes = judge_shipments(latest_documents(reads).join(traced, "reference_number")).select(
+    outcomes = settle_shipments(latest_documents(reads).join(traced, "reference_number")).select(
         *LEDGER_KEY, "report", "reject_reason"
     )
 

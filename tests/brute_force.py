@@ -107,7 +107,8 @@ class Page(HTMLParser):
         return [
             " ".join(text.split())
             for path, text in self.texts.items()
-            if (path[-1][0] == "td" and path[:-1][: len(top)] == top if nested else path[:-1] == top)
+            if path[:-1][: len(top)] == top
+            and (path[-1][0] == "td" if nested else path[:-1] == top)
         ]
 
 
@@ -207,7 +208,8 @@ def export_records(file: dict) -> list[dict]:
         return []
     rows = []
     for number, record in enumerate(records, 1):
-        container, kind, when = (dict(enumerate(record)).get(header.index(n)) or None for n in names)
+        fields = dict(enumerate(record))
+        container, kind, when = (fields.get(header.index(name)) or None for name in names)
         values = {"container_number": container, "point_event": kind, "event_date": when}
         rows.append({**file, "record_no": number, **values, "event_ts": event_time(when)})
     return rows

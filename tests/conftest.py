@@ -8,6 +8,8 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.made_up import awkward_tables, write_tables
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -18,6 +20,9 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # The same plans run on several sets of tables, and compiling them takes most of the time.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         # The clocks of this zone skip an hour on 2024-03-10, which no result may show.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

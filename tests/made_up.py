@@ -63,7 +63,10 @@ def ledger_row(reference: str, **changes) -> dict:
 
 
 def listing_cells(
-    reference: str = "R-1", status: str = "AG", count: str = "1", created: str = "3/5/2024 1:02:03 PM"
+    reference: str = "R-1",
+    status: str = "AG",
+    count: str = "1",
+    created: str = "3/5/2024 1:02:03 PM",
 ) -> list[str]:
     return [reference, status, "EX1", "Acme Ltd.", "WB1", count, "007", created]
 
@@ -150,7 +153,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return date(2024, 2, 29) + timedelta(draw.randrange(26))
 
     def moment():
-        usual = datetime(2024, 3, draw.randrange(2, 32, 2)) + timedelta(minutes=pick(-1, 0, 0, 1, 60))
+        midnight = datetime(2024, 3, draw.randrange(2, 32, 2))
+        usual = midnight + timedelta(minutes=pick(-1, 0, 0, 1, 60))
         return mostly(usual, datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 3, 30))
 
     def fields():
@@ -167,7 +171,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def cells():
         created = f"{mostly(date(2024, 3, draw.randrange(7, 12)), day()):%m/%d/%Y} 1:02:03 pm"
         count = mostly("1", "1.0", " +1 ", "1_0", "x")
-        row = listing_cells(f" {reference()}-", mostly("AG", "ER"), count, mostly(created, created, ""))
+        row = listing_cells(
+            f" {reference()}-", mostly("AG", "ER"), count, mostly(created, created, "")
+        )
         return mostly(row, row[:7], [*row, "more"], row, row, row)
 
     def form():

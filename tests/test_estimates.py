@@ -55,7 +55,8 @@ def test_frequent_containers(spark, data_dir):
     totals = Counter(row["terminal"] for row in records)
     counts = Counter((row["terminal"], row["container"]) for row in records)
 
-    found = {row[:2]: row for row in estimates.approx_frequent_containers(spark, data_dir).collect()}
+    result = estimates.approx_frequent_containers(spark, data_dir)
+    found = {row[:2]: row for row in result.collect()}
     assert found.keys() >= {key for key, count in counts.items() if count >= 0.002 * totals[key[0]]}
     for key, row in found.items():
         assert row.terminal_rows == totals[row.terminal]

@@ -79,7 +79,7 @@ def test_revision_diff_equals_counting_both_sides(session_and_data):
     files = brute_force.latest_files(table(data_dir, "export_files"))
     slots = files.keys() & set(map(slot_of, records))
     filed = Counter(event_of(row) for row in records if slot_of(row) in slots)
-    new = Counter(event_of(row) for slot in slots for row in brute_force.export_records(files[slot]))
+    new = Counter(event_of(r) for slot in slots for r in brute_force.export_records(files[slot]))
     expected = [
         {**dict(zip(columns, event)), "filed_rows": filed[event], "new_rows": new[event]}
         for event in filed + new

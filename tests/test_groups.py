@@ -18,7 +18,8 @@ def clusters_by_comparing_all_pairs(data_dir: str) -> list[dict]:
     used = {(row["consignee"], row["reference_number"]) for row in table(data_dir, "ledger_rows")}
     declarations = Counter(name for name, _ in used if name is not None)
     lower = str.maketrans(ascii_uppercase, ascii_lowercase)
-    plain = {name: re.sub(r"(?![a-z0-9])[\0-\x7f]", "", name.translate(lower)) for name in declarations}
+    punctuation = re.compile(r"(?![a-z0-9])[\0-\x7f]")
+    plain = {name: punctuation.sub("", name.translate(lower)) for name in declarations}
 
     def is_linked(short, long):
         if short == long or len(short) < 8 or len(long) > len(short) + 1:
@@ -41,7 +42,8 @@ def clusters_by_comparing_all_pairs(data_dir: str) -> list[dict]:
 
 def test_consignee_clusters_equal_comparing_all_pairs(session_and_data):
     spark, data_dir = session_and_data
-    assert_rows(groups.consignee_clusters(spark, data_dir), clusters_by_comparing_all_pairs(data_dir))
+    expected = clusters_by_comparing_all_pairs(data_dir)
+    assert_rows(groups.consignee_clusters(spark, data_dir), expected)
 
 
 def test_no_link_between_near_spellings_is_missed_or_invented(spread_spark, tmp_path):

@@ -63,16 +63,20 @@ def test_each_page_is_parsed_once(spark, sample_dir, capsys, job):
     ],
 )
 def test_adaptive_execution_splits_a_hot_join_key(spread_spark, tmp_path, capsys, job):
-    numbers, created = range(6000), "3/5/2024 1:02:03 PM"
-    check = {"called_at": made_up.NOON, "call_type": "check", **made_up.WEEK, "reference_number": "R1"}
+    numbers = range(6000)
+    check = {"call_type": "check", **made_up.WEEK, "reference_number": "R1"}
     tables = {
         **made_up.one_crawl(),
-        "listing_cells": made_up.cell_rows(*[made_up.listing_cells(created=created)] * len(numbers)),
+        "listing_cells": made_up.cell_rows(*(made_up.listing_cells() for _ in numbers)),
         "ledger_rows": [made_up.ledger_row(f"R{n}") for n in numbers],
         "ledger_calls": [{"call_id": n, **check} for n in numbers],
         "detail_reads": [made_up.detail_read(n, f"R{n}", release_cells=[]) for n in numbers],
-        "declaration_texts": [made_up.declaration_text(n, f"R{n}", "Container No X") for n in numbers],
-        "terminal_events": [made_up.terminal_event("X", f"6-Mar-24 {n % 23}:{n % 59}") for n in numbers],
+        "declaration_texts": [
+            made_up.declaration_text(n, f"R{n}", "Container No X") for n in numbers
+        ],
+        "terminal_events": [
+            made_up.terminal_event("X", f"6-Mar-24 {n % 23}:{n % 59}") for n in numbers
+        ],
     }
     # A partition is split between the tasks that wrote it, so each table needs several files.
     for name, rows in tables.items():

@@ -69,7 +69,7 @@ def test_replay_equals_applying_the_calls_one_by_one(session_and_data, output_di
     assert_rows(newest(spark, f"{output_dir}/refused_adds"), refused)
 
 
-def test_documents_are_judged_by_their_last_visit_and_failures_pruned(session_and_data, output_dir):
+def test_keys_are_checked_by_their_last_visit_and_failures_pruned(session_and_data, output_dir):
     spark, data_dir = session_and_data
     visits = [(r["captured_at"], 0, r["read_id"], r) for r in table(data_dir, "detail_reads")]
     visits += [(p["captured_at"], 1, p["page_id"], p) for p in brute_force.detail_visits(data_dir)]
@@ -99,7 +99,8 @@ def test_documents_are_judged_by_their_last_visit_and_failures_pruned(session_an
     assert_rows(ledgers.process_ledger_documents(spark, data_dir, output_dir), expected)
     removed = [row for row in expected if row["reject_reason"]]
     assert_rows(newest(spark, f"{output_dir}/removed_keys"), removed)
-    assert_rows(stored(spark, data_dir, output_dir), [r for r in expected if not r["reject_reason"]])
+    kept = [row for row in expected if not row["reject_reason"]]
+    assert_rows(stored(spark, data_dir, output_dir), kept)
 
 
 @pytest.mark.parametrize("job", [ledgers.delete_references, ledgers.process_ledger_documents])
@@ -107,7 +108,7 @@ def test_a_ledger_can_lose_every_row_but_not_by_a_stop(
     spark, tmp_path, output_dir, stop_during_write, job
 ):
     rows = [ledger_row("R1"), ledger_row("R1")]
-    call = {"call_id": 1, "called_at": NOON, "call_type": "remove", **WEEK, "reference_number": "R1"}
+    call = {"call_id": 1, "called_at": NOON, "call_type": "remove", "reference_number": "R1"} | WEEK
     data_dir = write_tables(tmp_path, ledger_rows=rows, ledger_calls=[call])
     ledgers.backfill_ledger(spark, data_dir, output_dir)
 

@@ -48,7 +48,8 @@ def test_arrival_lags_beat_the_median(spark, large_dir, output_dir):
     rows = pd.DataFrame(rows_of(result))
     assert rows.predicted_minutes.between(0, 20_160).all()
     error = (rows.lag_minutes - rows.predicted_minutes).abs().mean()
-    baseline_error = (rows.lag_minutes - median(lag for lag in past if lag is not None)).abs().mean()
+    baseline = median(lag for lag in past if lag is not None)
+    baseline_error = (rows.lag_minutes - baseline).abs().mean()
     assert error <= 0.9 * baseline_error
     reported = newest(spark, f"{output_dir}/arrival_lag_quality").first()
     assert reported[1:] == pytest.approx((error, baseline_error), rel=0.001)
@@ -74,8 +75,9 @@ def test_forecast_beats_the_mean_of_four_weeks(spark, large_dir, output_dir):
 def test_later_labels_do_not_change_the_probabilities(spark, awkward_dir, tmp_path):
     with_labels = rows_of(predictions.predict_unreleased(spark, awkward_dir))
     predicted = {row["reference_number"] for row in with_labels}
-    reads = [r for r in table(awkward_dir, "detail_reads") if r["reference_number"] not in predicted]
-    data_dir = write_tables(tmp_path, ledger_rows=table(awkward_dir, "ledger_rows"), detail_reads=reads)
+    ledger, all_reads = table(awkward_dir, "ledger_rows"), table(awkward_dir, "detail_reads")
+    reads = [read for read in all_reads if read["reference_number"] not in predicted]
+    data_dir = write_tables(tmp_path, ledger_rows=ledger, detail_reads=reads)
     assert_rows(predictions.predict_unreleased(spark, data_dir).drop("label"), with_labels)
 
 
@@ -95,7 +97,8 @@ def test_later_arrivals_do_not_change_the_forecast(spark, awkward_dir, tmp_path)
     with_future = rows_of(predictions.forecast_terminal_arrivals(spark, awkward_dir))
     dated = [row for row in filed_records(awkward_dir) if row["event_ts"]]
     past = [row for row in dated if row["event_ts"].date() < FIRST_FORECAST_DAY]
-    result = predictions.forecast_terminal_arrivals(spark, write_tables(tmp_path, terminal_events=past))
+    data_dir = write_tables(tmp_path, terminal_events=past)
+    result = predictions.forecast_terminal_arrivals(spark, data_dir)
     assert_rows(result.drop("arrivals"), with_future)
 
 
@@ -109,10 +112,15 @@ def test_declarations_are_unusual_only_for_their_own_consignee(spark, tmp_path):
         "negative": (None, -1, "", 5),
     }
     ledger = [
-        ledger_row(name, consignee=party, number_of_containers=count, creation_date=date(2024, 3, day))
+        ledger_row(
+            name, consignee=party, number_of_containers=count, creation_date=date(2024, 3, day)
+        )
         for name, (party, count, _, day) in shipments.items()
     ]
-    reads = [detail_read(n, name, quantity=str(shipments[name][2])) for n, name in enumerate(shipments)]
+    reads = [
+        detail_read(number, name, quantity=str(shipments[name][2]))
+        for number, name in enumerate(shipments)
+    ]
     data_dir = write_tables(tmp_path, ledger_rows=ledger, detail_reads=reads)
 
     flagged = predictions.unusual_declarations(spark, data_dir).collect()

@@ -12,7 +12,7 @@ from tests.brute_force import assert_rows, newest, rows_of, run_sql, table
 
 def unreported(data_dir: str) -> list[dict]:
     return [
-        {**row, "reject_reason": reason, "stage": "container" if "container" in reason else "document"}
+        dict(row, reject_reason=reason, stage="container" if "container" in reason else "document")
         for row in run_sql(data_dir, duckdb_sql.SHIPMENT_OUTCOMES)
         if not (reason := row["outcome"]).startswith("reported")
     ]
@@ -54,7 +54,7 @@ def test_the_report_uses_what_earlier_jobs_stored(spark, tmp_path, output_dir):
     assert (row["container_number"], row["checked_date"]) == ("A1", made_up.NOON)
 
 
-def test_no_key_is_flagged_without_its_report_row(spark, awkward_dir, output_dir, stop_during_write):
+def test_no_key_is_flagged_before_its_report_row(spark, awkward_dir, output_dir, stop_during_write):
     for interrupted_table in ("finished_shipments", "ledger"):
         with stop_during_write(interrupted_table):
             reports.mark_scraped(spark, awkward_dir, output_dir)
@@ -83,7 +83,8 @@ def test_changes_turn_the_old_report_into_the_new_one(spark, awkward_dir, output
 def test_the_whole_run_reports_or_rejects_every_key(session_and_data, tmp_path, output_dir):
     spark, data_dir = session_and_data
     extracted_dir = extracted_by_hand(data_dir, tmp_path)
-    expected, rejects = run_sql(extracted_dir, duckdb_sql.SHIPMENT_REPORT), unreported(extracted_dir)
+    expected = run_sql(extracted_dir, duckdb_sql.SHIPMENT_REPORT)
+    rejects = unreported(extracted_dir)
     assert expected and rejects
 
     assert_rows(reports.reconcile_from_captures(spark, data_dir, output_dir), expected)
@@ -96,7 +97,7 @@ def test_the_whole_run_reports_or_rejects_every_key(session_and_data, tmp_path,
 def test_the_whole_run_resumes_after_a_stop_in_any_stage(
     spark, awkward_dir, tmp_path, output_dir, stop_during_write
 ):
-    for interrupted_table in ("ledger", "filed_slots", "report"):
+    for interrupted_table in ("ledger", "events", "report"):
         with stop_during_write(interrupted_table):
             reports.reconcile_from_captures(spark, awkward_dir, output_dir)
 
@@ -105,4 +106,4 @@ def test_the_whole_run_resumes_after_a_stop_in_any_stage(
     assert_rows(report, run_sql(extracted_dir, duckdb_sql.SHIPMENT_REPORT))
     run_dir = f"{output_dir}/runs/run=1"
     assert_rows(newest(spark, f"{run_dir}/unreported_keys"), unreported(extracted_dir))
-    assert len(complete_versions(spark, f"{run_dir}/filed_slots")) == 1
+    assert len(complete_versions(spark, f"{run_dir}/events")) == 1

@@ -106,7 +106,8 @@ def test_crawls_resume_at_their_first_missing_page(session_and_data):
         offset = 0
         while offset in pages:
             offset += 10
-        read = filter(None, (brute_force.declaration(r["cells"]) for r in rows if r["seq"] < offset))
+        before_gap = [row["cells"] for row in rows if row["seq"] < offset]
+        read = filter(None, map(brute_force.declaration, before_gap))
         is_finished = any(
             row["status"] == "AG" and row["creation_date"] < crawl["window_start"] for row in read
         )
@@ -161,7 +162,8 @@ def test_bad_exports_are_recorded_and_do_not_fail_the_run(spark, tmp_path, outpu
 
 def pdf(first_page: bytes, font: bytes = b"", trailer: bytes = b"") -> bytes:
     """A document whose first page stands last in the file, below a nested page tree."""
-    unicode_map = b"1 beginbfchar <0001> <4e8b> endbfchar 1 beginbfrange <0010> <0012> <0041> endbfrange"
+    unicode_map = b"1 beginbfchar <0001> <4e8b> endbfchar"
+    unicode_map += b" 1 beginbfrange <0010> <0012> <0041> endbfrange"
     objects = [
         b"<</Type/Catalog/Pages 2 0 R>>",
         b"<</Type/Pages/Kids[3 0 R 4 0 R]/Resources 6 0 R>>",

@@ -77,7 +77,7 @@ def test_the_newest_export_stays_filed_across_a_restart(cluster_spark, awkward_d
 def test_a_single_file_is_streamed_in_several_batches(spark, sample_dir, output_dir):
     store = ingest.stream_terminal_exports(spark, sample_dir, output_dir)
     assert_rows(store, brute_force.landed_events(table(sample_dir, "export_files"), filed=[]))
-    assert len(complete_versions(spark, f"{output_dir}/filed_slots")) == ingest.MIN_BATCHES
+    assert len(complete_versions(spark, f"{output_dir}/events")) == ingest.MIN_BATCHES
 
 
 def test_a_batch_that_fails_while_writing_is_counted_once(
@@ -95,7 +95,10 @@ def test_the_ledger_stream_accepts_a_deleted_reference_again(spark, tmp_path, ou
 
     def stream(*rows):
         data_dir = made_up.write_tables(
-            tmp_path, **made_up.one_crawl(), ledger_calls=[removal], listing_cells=made_up.cell_rows(*rows)
+            tmp_path,
+            **made_up.one_crawl(),
+            ledger_calls=[removal],
+            listing_cells=made_up.cell_rows(*rows),
         )
         ledger = ingest.stream_ledger_ingest(spark, data_dir, output_dir)
         return sorted((row.reference_number, row.row_id) for row in ledger.collect())

@@ -74,7 +74,8 @@ def test_check_digit(spark):
 
 
 def test_release_status_needs_whole_cells(spark):
-    tables = [["Approved", "Transferred"], [None, "Auto-Inspected"], ["Released "], [None], [], None]
+    tables = [["Approved", "Transferred"], [None, "Auto-Inspected"]]
+    tables += [["Released "], [None], [], None]
     statuses = results(spark, values.release_status, tables, "array<string>")
     assert statuses == ["Released", "Approved", None, None, None, None]
 
@@ -112,7 +113,8 @@ def test_creation_dates(spark, tmp_path):
 
 def test_the_first_reason_rejects_a_listing_row(spark, tmp_path):
     bad = listing_cells(count="x", created="x")
-    rows = [None, bad[:7], [None, *bad[1:]], bad, listing_cells(count="x"), [*listing_cells(), None]]
+    rows = [None, bad[:7], [None, *bad[1:]]]
+    rows += [bad, listing_cells(count="x"), [*listing_cells(), None]]
     reasons = ["short_row"] * 3 + ["bad_creation_date", "bad_container_count", None]
     assert parsed(spark, tmp_path, rows, "reject_reason") == reasons
 
