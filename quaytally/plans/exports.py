@@ -35,6 +35,7 @@ STORED_EVENTS = f"""
     {FILED_SLOTS}, container_number STRING, point_event STRING, event_date STRING,
     event_ts TIMESTAMP_NTZ, is_arrival BOOLEAN
 """
+FOLDERS = [*WINDOW, "terminal"]
 RECORD_COLUMNS = [*SLOT, "export_id", "container_number", "point_event", "event_ts"]
 STORED_COLUMNS = [*RECORD_COLUMNS, "downloaded_at", "event_date", "is_arrival"]
 
@@ -129,9 +130,8 @@ def file_exports(downloads: DataFrame, output_dir: str, earlier: DataFrame | Non
         taken_over = earlier.join(new_slots.where(F.col("export_id").isNull()), SLOT, "left_semi")
         events = events.unionByName(typed_events(taken_over).select(*STORED_COLUMNS))
 
-    folders = [*WINDOW, "terminal"]
     events_path = f"{output_dir}/events/{basename(slots_path)}"
-    events.hint("rebalance", *folders).write.partitionBy(*folders).parquet(events_path)
+    events.hint("rebalance", *FOLDERS).write.partitionBy(*FOLDERS).parquet(events_path)
 
 
 def filed_slots(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -174,6 +174,27 @@ def current_events(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
     return typed_events(records)
 
 
+def compact_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File all that the store in `data_dir` holds once more, so that older filings can be expired.
+
+    Empty slots stay listed and keep older downloads out. Returns the slots.
+    """
+    if len(complete_versions(spark, f"{data_dir}/events")) < 2:
+        return filed_slots(spark, data_dir).drop("version")
+    slots = (
+        filed_slots(spark, data_dir)
+        .groupBy(*SLOT)
+        .agg(F.max_by(F.struct("downloaded_at", "export_id"), "version").alias("last"))
+        .select(*SLOT, "last.*")
+    )
+    events = stored_events(spark, data_dir).select(*STORED_COLUMNS).hint("rebalance", *FOLDERS)
+
+    slots_path = next_version(spark, f"{data_dir}/filed_slots")
+    slots.write.parquet(slots_path)
+    events.write.partitionBy(*FOLDERS).parquet(f"{data_dir}/events/{basename(slots_path)}")
+    return spark.read.schema(slots.schema).parquet(slots_path)
+
+
 def export_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which events a slot's latest download would add or withdraw, before it is filed."""
     downloads = spark.read.schema(EXPORT_FILES).parquet(f"{data_dir}/export_files.parquet")

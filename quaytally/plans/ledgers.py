@@ -9,6 +9,7 @@ Rows are rebalanced by window before they are written, which gives a small windo
 splits a large one over many tasks.
 """
 
+from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from quaytally.folders import (
 )
 from quaytally.functions.values import ACCEPTED_STATUS, LEDGER_FILE_NAME, RELEASED, folder_window
 from quaytally.operators.containers import latest_containers
-from quaytally.operators.documents import DOCUMENT_FIELDS, reject_ledger_keys, latest_documents
+from quaytally.operators.documents import DOCUMENT_FIELDS, latest_documents, reject_ledger_keys
 from quaytally.operators.hot_keys import with_previous
 from quaytally.operators.listings import apply_crawl_rules, typed_declarations, window_days
 from quaytally.schemas import (
@@ -92,8 +93,9 @@ def current_ledger(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
 
 def streamed_rows_dir(spark: SparkSession, output_dir: str) -> str:
     """Name the table to which a stream adds rows on top of the newest version of the ledgers."""
-    version_count = len(complete_versions(spark, f"{output_dir}/ledger"))
-    return f"{output_dir}/streamed_ledger_rows/ledger_versions={version_count}"
+    versions = complete_versions(spark, f"{output_dir}/ledger")
+    newest = basename(versions[-1]) if versions else "version=none"
+    return f"{output_dir}/streamed_ledger_rows/ledger_{newest}"
 
 
 def crawl_listing_to_ledger(

@@ -23,7 +23,7 @@ from quaytally.functions.values import (
     declared_container,
 )
 from quaytally.operators.containers import latest_containers, with_first_arrival
-from quaytally.operators.documents import reject_ledger_keys, latest_documents
+from quaytally.operators.documents import latest_documents, reject_ledger_keys
 from quaytally.operators.listings import typed_declarations, window_days
 from quaytally.operators.terminals import typed_events
 from quaytally.plans.exports import current_events, file_exports, stored_events
@@ -500,8 +500,9 @@ def reconcile_from_captures(
     texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
     downloads = spark.read.schema(EXPORT_FILES).parquet(f"{data_dir}/export_files.parquet")
 
-    finished_runs = complete_versions(spark, f"{output_dir}/runs/run=*/report")
-    run_dir = f"{output_dir}/runs/run={len(finished_runs) + 1}"
+    reported = complete_versions(spark, f"{output_dir}/runs/run=*/report")
+    finished_runs = [int(path.rpartition("/run=")[2].partition("/")[0]) for path in reported]
+    run_dir = f"{output_dir}/runs/run={max(finished_runs, default=0) + 1}"
     ledger_dir = f"{run_dir}/ledger"
 
     # Stage 1: listing pages to ledgers.

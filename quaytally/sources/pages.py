@@ -2,7 +2,7 @@
 
 Spark's XPath functions need well-formed XML, and these pages leave out `tbody`, end tags and at
 times their whole second half. So each page passes through Python once, in Arrow batches, and only
-the wanted cell texts and form values come back.
+the wanted cell texts and form values come back. A page may even be cut inside a character.
 """
 
 import re
@@ -65,7 +65,7 @@ def listing_rows(pages: DataFrame, keep_rowless_pages: bool = False) -> DataFram
     explode = F.posexplode_outer if keep_rowless_pages else F.posexplode
     return (
         _on_all_cores(pages)
-        .select("*", explode(read_grid("html")).alias("position", "cells"))
+        .select("*", explode(read_grid(F.make_valid_utf8("html"))).alias("position", "cells"))
         .withColumn("seq", F.col("page_offset") + F.col("position"))
         .drop("html", "position")
     )
@@ -93,10 +93,11 @@ def detail_visits(pages: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays(columns, ["form", "release_cells"])
 
     is_error_page = F.coalesce(F.col("html").contains(SERVER_ERROR_TEXT), F.lit(False))
+    sound_html = F.when(~F.col("server_error"), F.make_valid_utf8("html"))
     return (
         _on_all_cores(pages)
         .withColumn("server_error", is_error_page)
-        .withColumn("details", read_details(F.when(~F.col("server_error"), F.col("html"))))
+        .withColumn("details", read_details(sound_html))
         .withColumns({name: F.col("details.form")[at] for at, name in enumerate(FORM_INPUTS)})
         .withColumn("release_cells", F.col("details.release_cells"))
         .drop("html", "details")
@@ -129,7 +130,7 @@ _MARKUP = re.compile(
     r"""<
     (?:/td><(?=td>)|/td></tr><(?=tr>))?+  # end tags that the next tag implies anyway
     (?:
-        (script|style|title)(?=[\s/>]).*?(?:</\1\b[^>]*>|\Z)
+        (script|style|title)(?=[\s/>]).*?(?:</\1\b[^>]*>?|\Z)
       | (/?[a-z][^\s/>]*+)(?:>|((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)++)>)
       | !--(?:-?>|.*?(?:--!?>|\Z))
       | (?:[!?]|/(?!\Z))[^>]*>?

@@ -5,7 +5,6 @@ form generator writes: plain objects, Flate compression, and fonts that are Wind
 Unicode map. Any other file is set aside with a reason and does not fail the run.
 """
 
-import codecs
 import re
 import zlib
 
@@ -52,7 +51,7 @@ def decode_pdfs(downloads: DataFrame, output_dir: str) -> DataFrame:
         for pdf in contents:
             try:
                 texts.append(_first_page_text(pdf.as_py()) if pdf.is_valid else None)
-            except (LookupError, TypeError, ValueError, zlib.error):
+            except (LookupError, OverflowError, TypeError, ValueError, zlib.error):
                 texts.append(None)
         return pa.array(texts, pa.string())
 
@@ -88,6 +87,8 @@ _TOKEN = re.compile(
     rb"|[A-Za-z*'\"]+",
     re.S,
 )
+_ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(.))", re.S)
+_ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
 _HEX = rb"<([0-9A-Fa-f]+)>\s*"
 # Inside a line, a shift of this many thousandths of the font size stands for a space.
 _WORD_GAP = 200
@@ -179,8 +180,9 @@ def _decode_string(token: bytes, font: dict[bytes, str] | None) -> str:
     if token.startswith(b"<"):
         codes = bytes.fromhex(token[1:-1].decode())
     else:
-        # Apart from parentheses, a literal string has the escapes of C.
-        codes = codecs.escape_decode(re.sub(rb"\\([()])|(\\\\)", rb"\1\2", token[1:-1]))[0]
+        codes = _ESCAPE.sub(
+            lambda m: bytes([int(m[1], 8) % 256]) if m[1] else _ESCAPED.get(m[2], m[2]), token[1:-1]
+        )
     if not font:
         return codes.decode("cp1252", "replace")
     width = len(next(iter(font)))

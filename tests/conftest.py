@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -63,6 +64,24 @@ def session_and_data(request: pytest.FixtureRequest) -> tuple[SparkSession, str]
     return request.getfixturevalue(session), request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def side_by_side(request: pytest.FixtureRequest, spark: SparkSession):
+    """Give a function that runs a check for all selected cases of a test at the same time.
+
+    On small tables a job mostly waits for planning, so this takes a fraction of the time. It
+    returns the finished futures by case id.
+    """
+    # A session's first `foreachBatch` call is not safe to make from several threads at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+
+    def run_cases(test: Callable, check: Callable) -> dict[str, Future]:
+        cases = [item.callspec for item in request.session.items if item.function is test]
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            return {case.id: pool.submit(check, **case.params) for case in cases}
+
+    return run_cases
+
+
 @pytest.fixture
 def stop_during_write():
     """Give a context in which a job dies while writing a table, just before the write is whole."""

@@ -69,10 +69,21 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(side_by_side, spark, spread_spark, sample_dir, awkward_dir):
+    setups = {"sample": (spark, sample_dir), "awkward": (spread_spark, awkward_dir)}
+
+    def compare(job, tables):
+        session, data_dir = setups[tables]
+        expected = run_sql(data_dir, STATEMENTS[job])
+        result = job(session, data_dir)
+        assert result.columns == list(expected[0])
+        assert_rows(result, expected)
+
+    return side_by_side(test_job_equals_its_statement, compare)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_equals_its_statement(session_and_data, job):
-    spark, data_dir = session_and_data
-    expected = run_sql(data_dir, STATEMENTS[job])
-    result = job(spark, data_dir)
-    assert result.columns == list(expected[0])
-    assert_rows(result, expected)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_job_equals_its_statement(request, comparisons, job, tables):
+    comparisons[request.node.callspec.id].result()

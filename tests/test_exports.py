@@ -1,6 +1,7 @@
 """The event store: which download holds a slot, and what stops and reruns do to it."""
 
 import os
+import shutil
 from collections import Counter
 from datetime import timedelta
 from operator import itemgetter
@@ -35,10 +36,10 @@ def test_a_slot_is_replaced_as_a_whole_and_only_by_a_newer_export(
 ):
     filed = [terminal_event("OLD"), terminal_event("OTHER", branch="south")]
 
-    def land(export_id, records, downloaded_at):
+    def land(export_id, records, downloaded_at, store_dir=output_dir):
         file = export_file(export_id, EXPORT_HEADER + records, downloaded_at=downloaded_at)
         data_dir = write_tables(tmp_path, terminal_events=filed, export_files=[file])
-        return containers_by_branch(exports.land_terminal_exports(spark, data_dir, output_dir))
+        return containers_by_branch(exports.land_terminal_exports(spark, data_dir, store_dir))
 
     after_tie = [("north", "A"), ("north", "B"), ("south", "OTHER")]
     assert land(1, "A\nB", NOON) == after_tie
@@ -49,6 +50,13 @@ def test_a_slot_is_replaced_as_a_whole_and_only_by_a_newer_export(
     assert land(3, "", NOON + 2 * HOUR) == [("south", "OTHER")]
     assert land(4, "LATE", NOON + HOUR) == [("south", "OTHER")]
 
+    # After compaction, the last filing alone is the whole store.
+    exports.compact_event_store(spark, output_dir)
+    last_filing = max(Path(output_dir, "events").iterdir()).name
+    for name in ("events", "filed_slots"):
+        shutil.copytree(Path(output_dir, name, last_filing), tmp_path / "kept" / name / last_filing)
+    assert land(4, "LATE", NOON + HOUR, str(tmp_path / "kept")) == [("south", "OTHER")]
+
 
 def test_downloads_are_filed_from_window_folders(spark, tmp_path, output_dir):
     documents_dir = str(tmp_path / "documents")

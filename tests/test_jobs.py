@@ -18,8 +18,11 @@ JOBS = find_jobs()
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+def results_on_empty_tables(side_by_side, spark, tmp_path_factory):
+    empty_dir = made_up.write_tables(tmp_path_factory.mktemp("empty"))
+    return side_by_side(
+        test_empty_tables_give_an_empty_result, lambda name: JOBS[name](spark, empty_dir).collect()
+    )
 
 
 def plan_of(result, capsys) -> str:
@@ -28,8 +31,8 @@ def plan_of(result, capsys) -> str:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_an_empty_result(results_on_empty_tables, name):
+    assert results_on_empty_tables[name].result() == []
 
 
 def test_scans_are_pruned_and_filtered(spread_spark, sample_dir, capsys):

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 from quaytally.operators.listings import crawl_resume_points, listing_page_health
 from quaytally.sources.downloads import scan_terminal_exports
-from quaytally.sources.pages import extract_detail_pages, extract_listing_rows
+from quaytally.sources.pages import extract_detail_pages, extract_listing_rows, listing_rows
 from quaytally.sources.pdfs import decode_pdf_folder
 from tests import brute_force
 from tests.brute_force import assert_rows, newest, rows_of, table
@@ -76,6 +76,14 @@ def test_detail_pages_are_read_as_a_browser_would(spark, tmp_path):
     assert found == list(cases.values())
 
 
+def test_a_page_that_is_cut_inside_a_character_is_still_read(spark):
+    whole = listing_page("<tr><td>caf\xe9").encode()
+    cut = [(1, 0, whole[: whole.index(b"\xa9")])]
+    pages = spark.createDataFrame(cut, "page_id BIGINT, page_offset BIGINT, html BINARY")
+    (row,) = listing_rows(pages.withColumn("html", pages.html.cast("string"))).collect()
+    assert row.cells == ["caf\N{REPLACEMENT CHARACTER}"]
+
+
 def test_page_health_puts_every_page_into_one_class(session_and_data):
     spark, data_dir = session_and_data
     days = defaultdict(Counter)
