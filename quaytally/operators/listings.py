@@ -78,8 +78,7 @@ def window_days(requests: DataFrame) -> DataFrame:
         .where(F.col("reject_reason").isNull() & (F.col("span_days") >= 0))
         .select(*WINDOW)
         .distinct()
-        .withColumn("day", F.explode(F.sequence(F.lit(0), F.datediff(*reversed(WINDOW)))))
-        .withColumn("day", F.date_add("window_start", "day"))
+        .withColumn("day", F.explode(F.sequence("window_start", "window_end")))
     )
 
 
@@ -345,9 +344,16 @@ def recrawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
 
+    # Of the repeats of a row within a crawl, only the first can matter to the crawl's stop.
+    sightings = (
+        typed_declarations(cells)
+        .where(F.col("status") == ACCEPTED_STATUS)
+        .groupBy("crawl_id", "reference_number", "status", "creation_date", "reject_reason")
+        .agg(F.min("seq").alias("seq"))
+    )
     series = ["branch", *WINDOW]
     kept = (
-        apply_crawl_rules(typed_declarations(cells), crawls, requests)
+        apply_crawl_rules(sightings, crawls, requests)
         .where(F.col("reject_reason").isNull())
         .select(*series, "started_at", "crawl_id", "reference_number")
         .checkpoint()

@@ -188,19 +188,24 @@ def fit_effects(
     explains what the ones before it left over. An effect is the mean of those residuals as if there
     were `prior_weight` more examples without any, so rare values hardly count.
     """
-    base = examples.agg(
-        F.lit("base").alias("trait"),
-        F.lit("").alias("value"),
-        F.coalesce(F.avg(target), F.lit(default)).alias("effect"),
-    ).checkpoint()
-    model = base
-    residuals = examples.select(*traits, (target - base.first().effect).alias("residual"))
+    # Examples with equal traits are pooled first, so the steps below see each combination once.
+    cells = (
+        examples.groupBy(*traits)
+        .agg(F.count("*").alias("examples"), F.avg(target).alias("residual"))
+        .checkpoint()
+    )
+    total, count = F.sum(F.col("residual") * F.col("examples")), F.sum("examples")
+    mean = F.coalesce(total / count, F.lit(default))
+    model = cells.agg(F.lit("base").alias("trait"), F.lit("").alias("value"), mean.alias("effect"))
+    cells = cells.withColumn("residual", F.col("residual") - model.first().effect)
     for trait in traits:
-        effect = F.sum("residual") / (F.count("*") + prior_weight)
-        effects = residuals.groupBy(trait).agg(effect.alias("effect")).checkpoint()
+        effect = total / (count + prior_weight)
+        effects = cells.groupBy(trait).agg(effect.alias("effect")).checkpoint()
         model = model.union(effects.select(F.lit(trait), trait, "effect"))
-        residuals = residuals.join(effects, trait).select(
-            *traits, (F.col("residual") - F.col("effect")).alias("residual")
+        cells = (
+            cells.join(effects, trait)
+            .withColumn("residual", F.col("residual") - F.col("effect"))
+            .drop("effect")
         )
     return model
 

@@ -17,6 +17,9 @@ from quaytally.streaming.ingest import plan_batches
 
 # A text matches the arrivals of its container from this many days before it to as many after.
 MATCH_DAYS = 7
+# The texts of a container that has this share of all texts are spread over this many join keys.
+HOT_SHARE = 0.01
+HOT_SALTS = 64
 
 HOURLY_ARRIVALS = """
     terminal STRING, hour_start TIMESTAMP_NTZ, arrivals BIGINT, listed_rows BIGINT, batch_id BIGINT
@@ -124,39 +127,38 @@ def stream_arrival_matches(
         .parquet(event_inbox)
     )
 
+    # Adaptive execution does not split the keys of a stream. A hot container's texts are salted
+    # instead, and each of its arrivals is offered to every salt.
+    number = F.col("container_number")
+    hot = _hot_containers(spark, text_inbox, f"{output_dir}/hot_containers")
+    salts = F.when(number.isin(hot), HOT_SALTS).otherwise(1)
+
     # The calendar is numbered in periods as long as a text's range, which then touches two of them.
     # As part of the join key, the period keeps a much-reused container's past out of each lookup.
-    number = F.col("container_number")
     text_day = F.unix_date(F.col("captured_at").cast("date"))
     arrival_day = F.unix_date(F.col("event_ts").cast("date"))
     first_period = F.floor((text_day - MATCH_DAYS) / (2 * MATCH_DAYS))
     declared = (
         texts.withColumn("container_number", declared_container(F.col("first_page_text")))
-        .withColumn("period", F.explode(F.array(first_period, first_period + 1)))
+        .select("text_id", "reference_number", "container_number", "captured_at")
         .where(~number.isin("", PLACEHOLDER_CONTAINER))
-        .select("text_id", "reference_number", "container_number", "captured_at", "period")
+        .withColumn("period", F.explode(F.array(first_period, first_period + 1)))
+        .withColumn("salt", F.pmod(F.hash("text_id"), salts))
     )
     listed = (
         typed_events(records)
         .where(F.col("is_arrival") & ~number.isin("", PLACEHOLDER_CONTAINER))
         .select(*ARRIVAL)
     )
-
-    # On a stream `dropDuplicates` shuffles every copy, and a join cannot follow an aggregation. So
-    # copies are combined within each Arrow batch first.
-    def combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(ARRIVAL, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
-
     arrivals = (
-        listed.mapInArrow(combine_copies, listed.schema)
+        listed.mapInArrow(_combine_copies, listed.schema)
         .dropDuplicates()
         .withColumn("period", F.floor(arrival_day / (2 * MATCH_DAYS)))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     )
     distance = F.abs(F.col("event_ts") - F.col("captured_at"))
     matches = (
-        declared.join(arrivals, ["container_number", "period"])
+        declared.join(arrivals, ["container_number", "period", "salt"])
         .where(distance <= F.make_dt_interval(days=F.lit(MATCH_DAYS)))
         .select("text_id", "reference_number", "container_number", "terminal", "event_ts")
     )
@@ -169,3 +171,32 @@ def stream_arrival_matches(
         .awaitTermination()
     )
     return spark.read.schema(matches.schema).parquet(f"{output_dir}/arrival_matches")
+
+
+def _hot_containers(spark: SparkSession, text_inbox: str, table_dir: str) -> list[str]:
+    """List the containers that fill a large share of the texts: a hundred at most.
+
+    They are taken from the backlog of the first run and kept, since join state depends on them.
+    """
+    if not complete_versions(spark, table_dir):
+        backlog = spark.read.schema(DECLARATION_TEXTS).parquet(text_inbox)
+        number = declared_container(F.col("first_page_text"))
+        most_frequent = F.call_function("approx_top_k", number, F.lit(round(1 / HOT_SHARE)))
+        hot = (
+            backlog.agg(most_frequent.alias("most_frequent"), F.count("*").alias("texts"))
+            .select(F.inline("most_frequent").alias("container_number", "count"), "texts")
+            .where(F.col("count") >= HOT_SHARE * F.col("texts"))
+        )
+        hot.write.parquet(next_version(spark, table_dir))
+    saved_path = complete_versions(spark, table_dir)[0]
+    saved = spark.read.schema("container_number STRING").parquet(saved_path)
+    return [row.container_number for row in saved.collect()]
+
+
+def _combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the repeated arrivals within each Arrow batch, ahead of the shuffle.
+
+    On a stream `dropDuplicates` shuffles every copy, and a join cannot follow an aggregation.
+    """
+    for batch in batches:
+        yield from pa.table(batch).group_by(ARRIVAL, use_threads=False).aggregate([]).to_batches()
