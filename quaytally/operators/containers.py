@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from quaytally.folders import ensure_checkpoint_dir
 from quaytally.functions.values import (
     FULL_CONTAINER,
+    PLACEHOLDER_CONTAINER,
+    RELEASED,
     WHOLE_CONTAINER_FORM,
     check_digit,
     declared_container,
     listed_containers,
+    release_status,
 )
 from quaytally.operators.documents import latest_documents
 from quaytally.operators.hot_keys import with_previous
@@ -193,6 +196,51 @@ def with_first_arrival(declared: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def customs_hold_days(spark: SparkSession, data_dir: str, *, free_days: int = 3) -> DataFrame:
+    """List the containers that stood at a terminal unreleased, and the storage days that it cost.
+
+    A hold is counted only up to the last read that showed the full container unreleased, so the
+    figures are lower bounds. The placeholder container is left out, as its arrivals are of others.
+    """
+    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+
+    waits = (
+        reads.where(~F.col("server_error") & F.col("release_cells").isNotNull())
+        .where(F.col("container_type") == FULL_CONTAINER)
+        .where(~release_status(F.col("release_cells")).eqNullSafe(RELEASED))
+        .groupBy("reference_number")
+        .agg(F.max("captured_at").alias("last_unreleased_at"))
+    )
+    declared = (
+        ledger.groupBy("reference_number")
+        .agg(F.min_by(F.struct("consignee", "creation_date"), F.struct(*WINDOW)).alias("leading"))
+        .select("reference_number", "leading.*")
+        .join(waits, "reference_number")
+        .join(latest_containers(texts), "reference_number")
+        .where(~F.col("container_number").isin("", PLACEHOLDER_CONTAINER))
+    )
+    held_days = F.datediff(
+        F.col("last_unreleased_at").cast("date"), F.col("arrived_at").cast("date")
+    )
+    return (
+        with_first_arrival(declared, typed_events(records))
+        .where(F.col("arrived_at") < F.col("last_unreleased_at"))
+        .select(
+            "reference_number",
+            "consignee",
+            "container_number",
+            "terminal",
+            "arrived_at",
+            "last_unreleased_at",
+            held_days.cast("bigint").alias("held_days"),
+            F.greatest(held_days - free_days, F.lit(0)).cast("bigint").alias("chargeable_days"),
+        )
+    )
+
+
 def undeclared_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the arrivals that no declaration of the two weeks before accounts for."""
     ensure_checkpoint_dir(spark)

@@ -9,6 +9,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quaytally.folders import ensure_checkpoint_dir
 from quaytally.functions.values import (
     APPROVED,
     FULL_CONTAINER,
@@ -78,8 +79,9 @@ def latest_documents(
     is_unreleased = ~F.col("release_status").eqNullSafe(RELEASED)
     is_sound = F.col("reject_reason").isNull()
     return (
-        visits.groupBy(*keys)
-        .agg(F.max(visit).alias("latest"))
+        visits.select(*keys, visit.alias("visit"))
+        .groupBy(*keys)
+        .agg(F.max("visit").alias("latest"))
         .select(*keys, "latest.*")
         .withColumns(
             {
@@ -142,8 +144,10 @@ def crawl_and_scrape_direct(spark: SparkSession, data_dir: str) -> DataFrame:
         ((container_type == FULL_CONTAINER) & status.isNull()).alias("needs_container"),
     )
     outcome = F.struct(reason.alias("reason"), F.when(reason.isNull(), document).alias("document"))
-    latest = reads.groupBy("reference_number").agg(
-        F.max_by(outcome, F.struct("captured_at", "read_id")).alias("latest")
+    latest = (
+        reads.withColumn("outcome", outcome)
+        .groupBy("reference_number")
+        .agg(F.max_by("outcome", F.struct("captured_at", "read_id")).alias("latest"))
     )
 
     unread = F.when(F.col("latest").isNull(), "missing_page")
@@ -250,8 +254,9 @@ def unreleased_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     day_before = F.lag("state").over(Window.partitionBy("reference_number").orderBy("day"))
     changes = (
         reads.where(~F.col("server_error") & F.col("release_cells").isNotNull())
-        .groupBy("reference_number", F.col("captured_at").cast("date").alias("day"))
-        .agg(F.max_by(state, F.struct("captured_at", "read_id")).alias("state"))
+        .withColumns({"day": F.col("captured_at").cast("date"), "state": state})
+        .groupBy("reference_number", "day")
+        .agg(F.max_by("state", F.struct("captured_at", "read_id")).alias("state"))
         .withColumn("before", day_before)
         .groupBy("day")
         .agg(
@@ -273,6 +278,7 @@ def unreleased_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reused_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the declarations that share an invoice number, a sign of double filing."""
+    ensure_checkpoint_dir(spark)
     reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
 
     trimmed = F.btrim("invoice_number", F.lit(WHITE_SPACE))
@@ -281,6 +287,7 @@ def reused_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("reference_number", "invoice_number")
         .withColumn("invoice_key", F.translate(trimmed, ascii_lowercase, ascii_uppercase))
         .where(trimmed != "")
+        .checkpoint()
     )
     return (
         with_group_leader(invoices, ["invoice_key"], F.col("reference_number"))
@@ -315,7 +322,7 @@ def portal_outages(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(hour_start(F.col("latest.captured_at")).alias("hour"))
         .agg(F.count("*").alias("stranded"))
     )
-    # Consecutive hours start 60 minutes apart, and any others at least 120.
+    # One row per bad hour is left. Consecutive ones start 60 minutes apart, others at least 120.
     return (
         bad_hours.join(stranded, "hour", "left")
         .groupBy(F.session_window("hour", "90 minutes"))

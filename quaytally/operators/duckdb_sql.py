@@ -379,6 +379,24 @@ FROM (
 GROUP BY terminal, week_start
 """
 
+PEAK_TRUCKS_DAILY = f"""
+WITH stays AS (
+    SELECT terminal AS place, min(event_ts) FILTER (point_event = 'ARRIVE') AS came_at,
+        max(event_ts) FILTER (point_event = 'LEAVE') AS left_at
+    FROM ({TYPED_EVENTS}) WHERE booking <> '' GROUP BY terminal, booking HAVING came_at < left_at
+), counted AS (
+    SELECT terminal, moment::DATE AS gate_date,
+        (SELECT count(*) FROM stays
+         WHERE place = terminal AND came_at < moment::DATE AND left_at >= moment::DATE)
+            AS overnight_trucks,
+        (SELECT count(*) FROM stays
+         WHERE place = terminal AND came_at <= moment AND left_at > moment) AS inside
+    FROM (SELECT place AS terminal, unnest([came_at, left_at]) AS moment FROM stays)
+)
+SELECT terminal, gate_date, overnight_trucks, max(greatest(inside, overnight_trucks)) AS peak_trucks
+FROM counted GROUP BY ALL
+"""
+
 POINTS_STATEMENT = rf"""
 SELECT branch, terminal, date_trunc('month', event_ts)::DATE AS month_start,
     count(*) AS transactions, sum(amount)::DOUBLE AS points,
@@ -465,6 +483,18 @@ WHERE declared.container_number <> ''
 QUALIFY row_number() OVER (PARTITION BY reference_number ORDER BY event_ts, terminal) = 1
 """
 
+CUSTOMS_HOLD_DAYS = f"""
+SELECT reference_number, consignee, container_number, terminal, arrived_at, last_unreleased_at,
+    last_unreleased_at::DATE - arrived_at::DATE AS held_days,
+    greatest(held_days - 3, 0) AS chargeable_days
+FROM ({ARRIVALS_ACROSS_WINDOWS}) JOIN ({CONSOLIDATE_LEDGERS}) USING (reference_number)
+JOIN (
+    SELECT reference_number, max(captured_at) AS last_unreleased_at FROM ({USABLE_READS})
+    WHERE container_type = 'FCL' AND status IS DISTINCT FROM 'Released' GROUP BY reference_number
+) USING (reference_number)
+WHERE container_number <> 'TBAU0000000' AND arrived_at < last_unreleased_at
+"""
+
 UNDECLARED_ARRIVALS = f"""
 WITH declared AS (
     SELECT DISTINCT unnest(containers) AS number, creation_date

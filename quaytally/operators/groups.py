@@ -46,7 +46,7 @@ def consignment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(number.rlike(WHOLE_CONTAINER_FORM) & (number != PLACEHOLDER_CONTAINER))
         .select("reference_number", F.concat_ws(" ", F.lit("container"), number, *WINDOW))
     )
-    links = waybill_links.union(container_links)
+    links = waybill_links.union(container_links).checkpoint()
     edges = (
         with_group_leader(links, ["link"], F.col("reference_number"))
         .where(F.col("group_size") > 1)

@@ -50,7 +50,8 @@ def with_group_leader(rows: DataFrame, keys: list[str], member: Column) -> DataF
     rest of its group, and the totals travel back by piece. A group has only the pieces that its
     rows fall into, so small groups are not multiplied.
 
-    `member` has to differ between the rows of a group, and no key may be null.
+    `member` has to differ between the rows of a group, and no key may be null. The rows are read
+    twice, so checkpoint them first if they are costly.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(member), SALTS))
     whole_group = Window.partitionBy(*keys)

@@ -223,6 +223,46 @@ def booking_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def peak_trucks_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how many trucks were inside each terminal at once, on each day with a gate move.
+
+    A booking's truck is inside from its first arrival until its last departure. Trucks are counted
+    by a running sum over those moves, first within each day and then from day to day, so that no
+    task sorts more than the minutes of a day or the days of a terminal.
+    """
+    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+
+    kind, event_ts = F.col("point_event"), F.col("event_ts")
+    stays = (
+        typed_events(records)
+        .where(kind.isin(ARRIVAL_EVENT, DEPARTURE_EVENT) & (F.col("booking") != ""))
+        .groupBy("terminal", "booking")
+        .agg(
+            F.min(F.when(kind == ARRIVAL_EVENT, event_ts)).alias("came_at"),
+            F.max(F.when(kind == DEPARTURE_EVENT, event_ts)).alias("left_at"),
+        )
+        .where(F.col("came_at") < F.col("left_at"))
+    )
+    within_day = Window.partitionBy("terminal", "gate_date").orderBy("moment")
+    days = (
+        stays.unpivot("terminal", ["came_at", "left_at"], "move", "moment")
+        .groupBy("terminal", "moment")
+        .agg(F.sum(F.when(F.col("move") == "came_at", 1).otherwise(-1)).alias("change"))
+        .withColumn("gate_date", F.col("moment").cast("date"))
+        .withColumn("since_midnight", F.sum("change").over(within_day))
+        .groupBy("terminal", "gate_date")
+        .agg(F.sum("change").alias("change"), F.max("since_midnight").alias("highest_rise"))
+    )
+    by_day = Window.partitionBy("terminal").orderBy("gate_date")
+    overnight = F.sum("change").over(by_day) - F.col("change")
+    return days.withColumn("overnight_trucks", overnight).select(
+        "terminal",
+        "gate_date",
+        "overnight_trucks",
+        (F.col("overnight_trucks") + F.greatest("highest_rise", F.lit(0))).alias("peak_trucks"),
+    )
+
+
 def points_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the booking points that each terminal charged each branch, by month and to date.
 

@@ -323,9 +323,12 @@ def ledger_csv_round_trip(
     export_path = next_version(spark, f"{output_dir}/ledger_export")
     ledger.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(export_path)
 
-    wanted = stored.select(*WINDOW).union(requests.select(*WINDOW).dropna()).distinct()
+    # Each window is one folder, so the list is short, and the filter picks folders and not rows.
+    window = F.concat_ws("/", *WINDOW)
+    windows = stored.select(window).union(requests.dropna(subset=WINDOW).select(window)).distinct()
+    wanted = [row[0] for row in windows.collect()]
     loaded = spark.read.schema(LEDGER_ROWS).options(**CSV_READ_OPTIONS).csv(export_path)
-    return loaded.join(wanted.hint("rebalance"), WINDOW, "left_semi").select(*LEDGER_COLUMNS)
+    return loaded.where(window.isin(wanted)).select(*LEDGER_COLUMNS)
 
 
 def import_ledger_files(

@@ -41,6 +41,26 @@ def scan_terminal_exports(
     return export_records(finished).select("export_id", "record_no", *REQUIRED_COLUMNS.values())
 
 
+def export_layout_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the headers that each terminal's exports have had, and when, to notice a new layout.
+
+    An export whose header is not usable gives no records, and so empties its slot when it is filed.
+    """
+    files = spark.read.schema(EXPORT_FILES).parquet(f"{data_dir}/export_files.parquet")
+
+    header = F.regexp_extract(F.coalesce("csv_text", F.lit("")), _RECORD, 1)
+    return (
+        files.where(F.col("file_name").endswith(FINISHED_SUFFIX))
+        .groupBy("terminal", header.alias("header"))
+        .agg(
+            F.count("*").alias("files"),
+            F.min("downloaded_at").alias("first_downloaded_at"),
+            F.max("downloaded_at").alias("last_downloaded_at"),
+        )
+        .withColumn("is_usable", F.array_min(_column_positions(F.col("header"))) >= 0)
+    )
+
+
 def export_records(files: DataFrame) -> DataFrame:
     """Replace `csv_text` by one row per record: `record_no` and the required columns as text.
 

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from quaytally.functions.values import SERVER_ERROR_TEXT, WHITE_SPACE
 from quaytally.schemas import DETAIL_PAGES, LISTING_PAGES
 
-# Where the portal puts things, below the page's body and counted from 1: the listing grid and its
-# declaration rows, the customs progress table, and the inputs of the declaration form.
-LISTING_GRID = "form/table/tbody/tr[9]/td[2]/table/tbody/tr/td/div/table/tbody/tr/td/table/tbody"
+# Where the portal puts things, counted from 1: the listing grid and its declaration rows, the
+# customs progress table, and the inputs of the declaration form.
+LISTING_GRID = (
+    "/html/body/form/table/tbody/tr[9]/td[2]/table/tbody/tr/td/div/table/tbody/tr/td/table/tbody"
+)
 FIRST_LISTING_ROW = 15
 ROWS_PER_PAGE = 10
-PROGRESS_TABLE = "form/table/tbody/tr[8]/td[2]"
+PROGRESS_TABLE = "/html/body/form/table/tbody/tr[8]/td[2]"
 FORM_INPUTS = {
     "invoice_number": "txtInvNo",
     "container_type": "txtTotContType",
@@ -54,10 +56,10 @@ def listing_rows(pages: DataFrame, keep_rowless_pages: bool = False) -> DataFram
     def read_grid(html: pa.Array) -> pa.Array:
         grids = []
         for page in html:
-            body, _ = _parse_page(page.as_py() or "")
+            document, _ = _parse_page(page.as_py() or "")
             rows: list[Element] = []
             # Should several tables fit the path, each position is filled by the first that has it.
-            for grid in body.iterfind(LISTING_GRID):
+            for grid in document.iterfind(f".{LISTING_GRID}"):
                 rows += grid.findall("tr")[FIRST_LISTING_ROW - 1 :][len(rows) : ROWS_PER_PAGE]
             grids.append([[_text(cell) for cell in row if cell.tag in _CELLS] for row in rows])
         return pa.array(grids, pa.list_(pa.list_(pa.string())))
@@ -81,12 +83,12 @@ def detail_visits(pages: DataFrame) -> DataFrame:
     def read_details(html: pa.Array) -> pa.Array:
         forms, release_cells = [], []
         for page in html:
-            body, named = _parse_page(page.as_py() or "")
+            document, named = _parse_page(page.as_py() or "")
             values: dict[str | None, str] = {}
             for attributes in map(_attributes, named):
                 values.setdefault(attributes.get("name"), attributes.get("value", ""))
             forms.append([values.get(name) for name in FORM_INPUTS.values()])
-            table = body.find(PROGRESS_TABLE)
+            table = document.find(f".{PROGRESS_TABLE}")
             cells = None if table is None else [_text(cell) for cell in table.iterfind(".//td")]
             release_cells.append(cells)
         columns = [pa.array(texts, pa.list_(pa.string())) for texts in (forms, release_cells)]
@@ -144,11 +146,12 @@ _WHITE_SPACE_RUN = re.compile(f"[{WHITE_SPACE}]+")
 
 
 def _parse_page(html: str) -> tuple[Element, list[str]]:
-    """Build the tree of a page's body, supplying the table tags that a browser would supply.
+    """Build a page's tree, supplying the tags that a browser would supply.
 
     The attributes of the elements that may have a name are returned beside it, still as text.
     """
-    stack = [Element("body")]
+    document = Element("document")
+    stack = [SubElement(SubElement(document, "html"), "body")]
     open_tables: list[int] = []
     named: list[str] = []
     parts = _MARKUP.split(html)
@@ -184,7 +187,7 @@ def _parse_page(html: str) -> tuple[Element, list[str]]:
             if holder.text or len(holder):
                 holder = SubElement(holder, "#text")
             holder.text = unescape(text)
-    return stack[0], named
+    return document, named
 
 
 def _attributes(source: str) -> dict[str, str]:

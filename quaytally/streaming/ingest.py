@@ -60,17 +60,17 @@ def stream_terminal_exports(
     """File downloads as they finish, keeping the newest export of each slot, and return the store.
 
     A batch that is repeated after a stop finds its exports filed already and changes nothing.
+    A new store starts empty; `land_terminal_exports` can fill it with the earlier records first.
     """
-    ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_folder(spark)
     inbox, files_per_batch = plan_batches(
         spark, f"{data_dir}/export_files.parquet", EXPORT_FILES, f"{output_dir}/inbox/export_files"
     )
-    downloads = spark.readStream.schema(EXPORT_FILES).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(EXPORT_FILES).option("maxFilesPerTrigger", files_per_batch)
+    downloads = reader.parquet(inbox)
 
     (
-        downloads.parquet(inbox)
-        .writeStream.foreachBatch(lambda batch, _: file_exports(batch, output_dir))
+        downloads.writeStream.foreachBatch(lambda batch, _: file_exports(batch, output_dir))
         .option("checkpointLocation", f"{output_dir}/checkpoints/terminal_exports")
         .trigger(availableNow=True)
         .start()
@@ -82,10 +82,11 @@ def stream_terminal_exports(
 def stream_ledger_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the listing rows that are new since the last run into the ledgers, and return those.
+    """Stream the listing rows that are new since the last run into the ledgers.
 
     The first row for a key wins, so order matters, and the files of a table have none. The new rows
     are therefore handed to the stream in ascending ranges of `row_id`, one range after the other.
+    Returns the ledgers, with the `row_id` of each streamed row.
     """
     output_dir = output_dir or scratch_folder(spark)
     cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")

@@ -36,6 +36,8 @@ STATEMENTS = {
     terminals.terminal_daily_arrivals: operators_sql.TERMINAL_DAILY_ARRIVALS,
     terminals.booking_outcomes: operators_sql.BOOKING_OUTCOMES,
     terminals.points_statement: operators_sql.POINTS_STATEMENT,
+    terminals.peak_trucks_daily: operators_sql.PEAK_TRUCKS_DAILY,
+    containers.customs_hold_days: operators_sql.CUSTOMS_HOLD_DAYS,
     containers.extract_container_numbers: operators_sql.EXTRACT_CONTAINER_NUMBERS,
     containers.declared_container_counts: operators_sql.DECLARED_CONTAINER_COUNTS,
     containers.container_number_checks: operators_sql.CONTAINER_NUMBER_CHECKS,

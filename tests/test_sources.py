@@ -5,9 +5,10 @@ import io
 import random
 import zlib
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 from quaytally.operators.listings import crawl_resume_points, listing_page_health
-from quaytally.sources.downloads import scan_terminal_exports
+from quaytally.sources.downloads import export_layout_history, scan_terminal_exports
 from quaytally.sources.pages import extract_detail_pages, extract_listing_rows, listing_rows
 from quaytally.sources.pdfs import decode_pdf_folder
 from tests import brute_force
@@ -15,6 +16,7 @@ from tests.brute_force import assert_rows, newest, rows_of, table
 from tests.made_up import (
     ERROR_PAGE,
     EXPORT_HEADER,
+    NOON,
     detail_page,
     export_file,
     listing_page,
@@ -168,6 +170,23 @@ def test_bad_exports_are_recorded_and_do_not_fail_the_run(spark, tmp_path, outpu
     }
 
 
+def test_layouts_are_told_apart_by_their_header_alone(spark, tmp_path):
+    header, later = EXPORT_HEADER.strip(), NOON + timedelta(days=9)
+    files = [
+        export_file(1, f"{header}\nA,ARRIVE,x"),
+        export_file(2, f"\N{BYTE ORDER MARK}\r\n{header}\r\nB", downloaded_at=later),
+        export_file(3, 'Container,"Event\nKind"\nA,B', downloaded_at=later),
+        export_file(4, None, terminal="pier"),
+        export_file(5, "Cont", file_name="a.csv.tmp"),
+    ]
+    layouts = export_layout_history(spark, write_tables(tmp_path, export_files=files))
+    assert {tuple(row.values()) for row in rows_of(layouts)} == {
+        ("quay", header, 2, NOON, later, True),
+        ("quay", 'Container,"Event\nKind"', 1, later, later, False),
+        ("pier", "", 1, NOON, NOON, False),
+    }
+
+
 def pdf(first_page: bytes, font: bytes = b"", trailer: bytes = b"") -> bytes:
     """A document whose first page stands last in the file, below a nested page tree."""
     unicode_map = b"1 beginbfchar <0001> <4e8b> endbfchar"
