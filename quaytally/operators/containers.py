@@ -37,7 +37,11 @@ MIN_REUSE_DAYS = 7
 
 
 def extract_container_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take each declaration's container number from the latest text of its PDF."""
+    """Take each declaration's container number from the latest text of its PDF.
+
+    Only the first container line is read, and its value is not validated.
+    `declared_container_counts` and `container_number_checks` show where that is too little.
+    """
     texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
     return latest_containers(texts)
 
@@ -57,7 +61,11 @@ def latest_containers(texts: DataFrame) -> DataFrame:
 
 
 def declared_container_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all containers that each declaration names, and compare them with its declared count."""
+    """List all containers that each declaration names, and compare them with its declared count.
+
+    The report follows only one container per declaration, so the others go untraced. A `verdict` of
+    `fewer` or `more` means that the PDF and the listing disagree.
+    """
     ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
     texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
 
@@ -88,7 +96,10 @@ def _latest_container_lists(texts: DataFrame) -> DataFrame:
 
 
 def container_number_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the form and the ISO 6346 check digit of every number on either side."""
+    """Validate the form and the ISO 6346 check digit of every number on either side.
+
+    A mistyped number is a common reason why a declared container is not found at any terminal.
+    """
     records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
     texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
 
@@ -143,7 +154,11 @@ def container_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrivals_across_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each declared container's first arrival within two weeks, in any window's exports."""
+    """Find each declared container's first arrival within two weeks, in any window's exports.
+
+    A container that is declared late in a week often arrives in the next, where the report does not
+    look. `lag_minutes` counts from the midnight that starts the declaration's day.
+    """
     ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
     texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
     records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
@@ -242,7 +257,11 @@ def customs_hold_days(spark: SparkSession, data_dir: str, *, free_days: int = 3)
 
 
 def undeclared_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the arrivals that no declaration of the two weeks before accounts for."""
+    """Find the arrivals that no declaration of the two weeks before accounts for.
+
+    This reconciles in the other direction. Every container that a declaration names counts, and
+    `last_declared` is the container's latest declaration up to the arrival, if there is one.
+    """
     ensure_checkpoint_dir(spark)
     ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
     texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")

@@ -162,7 +162,11 @@ def crawl_and_scrape_direct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each declaration over its usable reads: first approval, first release and reversals."""
+    """Trace each declaration over its usable reads: first approval, first release and reversals.
+
+    `status_changes` counts the reads whose status differs from the one before, and `reversals`
+    those of them that took back a release.
+    """
     reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
 
     statuses = (
@@ -277,7 +281,11 @@ def unreleased_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reused_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the declarations that share an invoice number, a sign of double filing."""
+    """Find the declarations that share an invoice number, a sign of double filing.
+
+    Numbers are compared without outer white space and ASCII case. Each declaration is returned with
+    the size of its group and the group's smallest reference, not with all its partners.
+    """
     ensure_checkpoint_dir(spark)
     reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
 

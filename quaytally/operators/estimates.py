@@ -70,7 +70,10 @@ def approx_distinct_containers(
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and worst minutes from declaration to arrival, by terminal and month."""
+    """Estimate typical and worst minutes from declaration to arrival, by terminal and month.
+
+    Each declaration with an arrival counts once. Tasks send on sketches, so no group is sorted.
+    """
     ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
     texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
     records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")

@@ -42,7 +42,10 @@ def ledger_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold all ledgers into one row per declaration, and flag those whose ledgers disagree."""
+    """Fold all ledgers into one row per declaration, and flag those whose ledgers disagree.
+
+    The fields come from the leading row. A declaration counts as scraped if it is in any window.
+    """
     ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
 
     fields = F.struct(*DECLARATION_FIELDS)
@@ -60,7 +63,10 @@ def consolidate_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every rule of ingest that a stored ledger key breaks, usually after an edit by hand."""
+    """List every rule of ingest that a stored ledger key breaks, usually after an edit by hand.
+
+    Returns one row per key and broken rule, and nothing for a sound key.
+    """
     ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
 
     reference = F.col("reference_number")
@@ -90,7 +96,11 @@ def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored fields that differ from what the portal's listing showed last."""
+    """List the stored fields that differ from what the portal's listing showed last.
+
+    A ledger keeps a declaration as it was first seen, so later cancellations and amendments show up
+    only here. Both values are given as text.
+    """
     ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
     cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
 

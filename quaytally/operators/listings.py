@@ -42,7 +42,11 @@ COUNT_FORM = r"\A\p{IsWhite_Space}*+([+-]?[0-9]++(?:_[0-9]++)*+)(?:\.0+)?\p{IsWh
 
 
 def validate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each requested window, and give the valid ones their folder name and search dates."""
+    """Check each requested window, and give the valid ones their folder name and search dates.
+
+    A request is refused as `missing_bound` or `too_long`. The search dates are spelled as the
+    terminal portal's form takes them.
+    """
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
     labels = {
         "day_count": F.greatest(F.col("span_days") + 1, F.lit(0)).cast("bigint"),
@@ -83,7 +87,11 @@ def window_days(requests: DataFrame) -> DataFrame:
 
 
 def parse_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type every captured listing row as a declaration, or say why it is not one."""
+    """Type every captured listing row as a declaration, or say why it is not one.
+
+    The reasons are tried in the order `short_row`, `bad_creation_date`, `bad_container_count`.
+    References lose their hyphens and outer white space, so that they match the other captures.
+    """
     cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
     return typed_declarations(cells).select(
         "row_id", "reference_number", *DECLARATION_FIELDS, "reject_reason"
@@ -132,7 +140,11 @@ def typed_declarations(rows: DataFrame) -> DataFrame:
 
 
 def eligible_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign each accepted listing row to every requested window that contains its date."""
+    """Assign each accepted listing row to every requested window that contains its date.
+
+    It does not matter which crawl captured the row. A row in two overlapping windows comes twice,
+    and a window that was requested twice counts once.
+    """
     cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
     return (
@@ -144,7 +156,10 @@ def eligible_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each accepted row in its crawl's window whether the crawl's early stop keeps it."""
+    """Show for each accepted row in its crawl's window whether the crawl's early stop keeps it.
+
+    Rows with `kept` false are the ones that a crawl misses because the listing was out of order.
+    """
     cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
     crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
@@ -249,7 +264,10 @@ def crawl_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_page_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each day's listing pages by their yield, to notice lost sessions and new layouts."""
+    """Count each day's listing pages by their yield, to notice lost sessions and new layouts.
+
+    Each page is blank, an error page, rowless, short or full, whichever applies first.
+    """
     pages = spark.read.schema(LISTING_PAGES).parquet(f"{data_dir}/listing_pages.parquet")
 
     html = F.coalesce("html", F.lit(""))
@@ -338,7 +356,11 @@ def declaration_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recrawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each rerun of a crawl with the run before: which references appeared or vanished."""
+    """Compare each rerun of a crawl with the run before: which references appeared or vanished.
+
+    A rerun is a later crawl of the same branch and dates. Only the rows that a crawl keeps count,
+    and a crawl that keeps none takes no part.
+    """
     ensure_checkpoint_dir(spark)
     cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
     crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")

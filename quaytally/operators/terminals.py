@@ -33,7 +33,10 @@ POINTS_FORM = r"\A-?[0-9]{1,9}(\.[0-9]{1,2})?\z"
 
 
 def parse_terminal_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type every filed record: read its time, and mark the arrivals."""
+    """Type every filed record: read its time, and mark the arrivals.
+
+    No record is dropped. One with an unreadable date has a null `event_ts` and is not an arrival.
+    """
     records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
     return typed_events(records).select(
         "export_id",
@@ -110,7 +113,11 @@ def terminal_event_history(
 
 
 def events_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the filed events to every requested window, as the portal's date search would."""
+    """Cut the filed events to every requested window, as the portal's date search would.
+
+    An event belongs to each window that contains its date, whatever window it was filed under. That
+    answers a new request without downloading anything again.
+    """
     records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
     return (
@@ -161,7 +168,10 @@ def container_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def terminal_daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each terminal's daily arrivals, its share of the day and its week's containers."""
+    """Report each terminal's daily arrivals, its share of the day and its week's containers.
+
+    `containers_7d` counts the distinct containers of the day and the six days before it, exactly.
+    """
     records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
 
     container_days = (

@@ -196,7 +196,11 @@ def compact_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which events a slot's latest download would add or withdraw, before it is filed."""
+    """Show which events a slot's latest download would add or withdraw, before it is filed.
+
+    Returns each event that the filed export and the download list a different number of times. Only
+    slots that have both are compared, and incomplete records are ignored.
+    """
     downloads = spark.read.schema(EXPORT_FILES).parquet(f"{data_dir}/export_files.parquet")
     records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
 

@@ -173,7 +173,11 @@ def settle_shipments(shipments: DataFrame) -> DataFrame:
 
 
 def check_fcl_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each unreleased full-container shipment when its container reached a terminal."""
+    """Show for each unreleased full-container shipment when its container reached a terminal.
+
+    Only the exports of the shipment's own window count, and `arrivals` includes their repeats. A
+    shipment without a container number or without an arrival has a `reject_reason`.
+    """
     ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
     reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
     texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
@@ -237,7 +241,11 @@ def explain_missing_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per window how many ledger keys were reported, and where the others dropped out."""
+    """Count per window how many ledger keys were reported, and where the others dropped out.
+
+    Each key counts once, under its first reject reason or as reported. A sudden drop in
+    `reported_share` points to a failing portal or a missing export.
+    """
     ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
     reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
     texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
@@ -258,7 +266,11 @@ def window_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_waiting_consignees(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
-    """Rank per window the consignees with the most full containers that still await release."""
+    """Rank per window the consignees with the most full containers that still await release.
+
+    These are the parties to chase first. `at_terminal` counts the waiting shipments that have
+    arrived already. Equal counts are ranked by name.
+    """
     ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
     reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
     texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
@@ -431,6 +443,7 @@ def refresh_report_changes(
 ) -> DataFrame:
     """Bring the stored report up to date, and publish the inserts, updates and deletes.
 
+    Every key is settled anew, since an export or a ledger may also have lost rows in the meantime.
     If no report is stored yet, one is built first from the captures before `first_report_before`.
     Writes `report_changes` and then `report`, and returns the changes.
     """
@@ -470,18 +483,19 @@ def refresh_report_changes(
     changes_path = next_version(spark, f"{output_dir}/report_changes")
     changes.write.parquet(changes_path)
 
+    # Each changed key is taken out and, unless deleted, put back as published. Applying the same
+    # changes again would therefore change nothing.
     published = spark.read.schema(changes.schema).parquet(changes_path)
-    report = apply_report_changes(stored, published).hint("rebalance", *WINDOW)
+    report = (
+        published.where(F.col("change_kind") != "delete")
+        .select(*REPORT_COLUMNS)
+        .unionByName(stored.join(published, LEDGER_KEY, "left_anti"))
+        .hint("rebalance", *WINDOW)
+    )
     report.write.partitionBy(*WINDOW).parquet(next_version(spark, report_dir))
     return published
 
 
-def apply_report_changes(report: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge published changes into a copy of the report. Applying them again changes nothing."""
-    upserts = changes.where(F.col("change_kind") != "delete").select(*REPORT_COLUMNS)
-    return upserts.unionByName(report.join(changes, LEDGER_KEY, "left_anti"))
-
-
 def reconcile_from_captures(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

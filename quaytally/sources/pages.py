@@ -33,13 +33,21 @@ FORM_INPUTS = {
 
 
 def extract_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the declaration rows of every saved listing page, with the text of their cells."""
+    """Extract the declaration rows of every saved listing page, with the text of their cells.
+
+    Every row in the declaration positions is returned, even a pager, and a page that was saved
+    twice counts twice. `seq` is the row's position in its crawl.
+    """
     pages = spark.read.schema(LISTING_PAGES).parquet(f"{data_dir}/listing_pages.parquet")
     return listing_rows(pages).select("page_id", "crawl_id", "seq", "cells")
 
 
 def extract_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the error state, the form values and the progress table of every saved detail page."""
+    """Read the error state, the form values and the progress table of every saved detail page.
+
+    A missing input or table is null, and an empty one is empty. Later jobs reject a document for
+    the first but not for the second.
+    """
     pages = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
     return detail_visits(pages).select(
         "page_id", "reference_number", "server_error", *FORM_INPUTS, "release_cells"

@@ -26,9 +26,9 @@ from quaytally.streaming.ingest import plan_batches
 OVERDUE_AFTER_DAYS = 14
 PERIOD_HOURS = 6
 
-RELEASE_DEADLINES = """
+DEADLINES = """
     reference_number STRING, first_seen_at TIMESTAMP_NTZ, due_at TIMESTAMP_NTZ,
-    last_read_at TIMESTAMP_NTZ, is_overdue BOOLEAN
+    last_read_at TIMESTAMP_NTZ, is_released BOOLEAN, batch_id BIGINT
 """
 ERROR_RATES = """
     period_start TIMESTAMP_NTZ, read_count BIGINT, failed_reads BIGINT, error_rate DOUBLE,
@@ -99,8 +99,11 @@ def stream_overdue_releases(
     """Keep a list of the full containers still unreleased two weeks after they were first seen.
 
     Time is that of the latest read of any reference, so an alert opens without a further read of
-    its own. A release closes it for good, however late that read comes. The newest version of
-    `release_deadlines` holds the shipments that still wait; those with `is_overdue` are returned.
+    its own. A release closes it for good, however late that read comes.
+
+    Each batch adds the alerts that it opens, changes or closes to `overdue_alerts`, in which a
+    reference's row with the highest `batch_id` is the current one. It then replaces
+    `pending_deadlines`, which holds two weeks of shipments at most. Returns the open alerts.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_folder(spark)
@@ -122,27 +125,27 @@ def stream_overdue_releases(
         F.max("captured_at").alias("last_attempt_at"),
     )
 
-    table_dir = f"{output_dir}/release_deadlines"
+    alerts_dir, pending_dir = f"{output_dir}/overdue_alerts", f"{output_dir}/pending_deadlines"
     due_at = F.col("first_seen_at") + F.make_dt_interval(days=F.lit(OVERDUE_AFTER_DAYS))
-    deadline = ["reference_number", "first_seen_at", due_at.alias("due_at"), "last_read_at"]
 
-    def update_deadlines(batch: DataFrame, _: int) -> None:
+    def update_deadlines(batch: DataFrame, batch_id: int) -> None:
         changed = batch.checkpoint()
         is_total = F.col("reference_number").isNull()
         total = changed.where(is_total).select(F.col("last_attempt_at").cast("string")).first()
         if total is None:
             return
-        clock = F.lit(total[0]).cast("timestamp_ntz")
-        newest = complete_versions(spark, table_dir)[-1:]
-        stored = spark.read.schema(RELEASE_DEADLINES).parquet(*newest)
-        still_waits = ~is_total & F.col("first_seen_at").isNotNull() & ~F.col("is_released")
+        is_due = F.col("due_at") <= F.lit(total[0]).cast("timestamp_ntz")
+        pending = spark.read.schema(DEADLINES).parquet(*complete_versions(spark, pending_dir)[-1:])
         deadlines = (
-            stored.join(changed, "reference_number", "left_anti")
-            .select(*deadline)
-            .union(changed.where(still_waits).select(*deadline))
-            .withColumn("is_overdue", F.col("due_at") <= clock)
+            pending.join(changed, "reference_number", "left_anti")
+            .unionByName(changed.where(~is_total), allowMissingColumns=True)
+            .withColumns({"due_at": due_at, "batch_id": F.lit(batch_id).cast("bigint")})
+            .drop("last_attempt_at")
         )
-        deadlines.write.parquet(next_version(spark, table_dir))
+        # The alerts come first, so that a deadline never leaves the pending ones unrecorded.
+        deadlines.where(is_due).write.parquet(next_version(spark, alerts_dir))
+        still_pending = deadlines.where(~is_due & ~F.col("is_released"))
+        still_pending.write.parquet(next_version(spark, pending_dir))
 
     (
         shipments.writeStream.outputMode("update")
@@ -152,11 +155,14 @@ def stream_overdue_releases(
         .start()
         .awaitTermination()
     )
+    alert = F.struct("first_seen_at", "due_at", "last_read_at")
     return (
-        spark.read.schema(RELEASE_DEADLINES)
-        .parquet(*complete_versions(spark, table_dir)[-1:])
-        .where(F.col("is_overdue"))
-        .drop("is_overdue")
+        spark.read.schema(DEADLINES)
+        .parquet(*complete_versions(spark, alerts_dir))
+        .groupBy("reference_number")
+        .agg(F.max_by(alert, "batch_id").alias("alert"), F.bool_or("is_released").alias("closed"))
+        .where(~F.col("closed"))
+        .select("reference_number", "alert.*")
     )
 
 
@@ -180,7 +186,7 @@ def stream_shipment_report(
     reads = reader.parquet(inbox)
 
     # All that does not depend on the reads is worked out once, and is kept partitioned like the
-    # stream's state so that no batch has to shuffle it.
+    # stream's state so that later batches need not shuffle or sort it.
     unfinished = (
         ledger.where(~F.col("scraped"))
         .select(*LEDGER_KEY, "status", "document_number", "creation_date", "scraped")
@@ -191,6 +197,7 @@ def stream_shipment_report(
         trace_containers(unfinished, events)
         .select(*unfinished.columns, "first_arrival")
         .repartition("reference_number")
+        .sortWithinPartitions("reference_number")
         .persist()
     )
     outcomes = settle_shipments(latest_documents(reads).join(traced, "reference_number")).select(

@@ -69,15 +69,19 @@ def test_no_key_is_flagged_before_its_report_row(spark, awkward_dir, output_dir,
     assert_rows(finished, run_sql(awkward_dir, duckdb_sql.SHIPMENT_REPORT))
 
 
-def test_changes_turn_the_old_report_into_the_new_one(spark, awkward_dir, output_dir):
-    expected = run_sql(awkward_dir, duckdb_sql.SHIPMENT_REPORT)
+def test_changes_turn_the_old_report_into_the_new_one(
+    spark, awkward_dir, output_dir, stop_during_write
+):
+    with stop_during_write("report_changes"):
+        reports.refresh_report_changes(spark, awkward_dir, output_dir)
     changes = reports.refresh_report_changes(spark, awkward_dir, output_dir)
+    assert_rows(changes, run_sql(awkward_dir, duckdb_sql.REFRESH_REPORT_CHANGES))
     assert {row["change_kind"] for row in rows_of(changes)} == {"insert", "update", "delete"}
 
-    report = newest(spark, f"{output_dir}/report")
-    assert_rows(report, expected)
-    assert_rows(reports.apply_report_changes(report, changes), expected)
+    expected = run_sql(awkward_dir, duckdb_sql.SHIPMENT_REPORT)
+    assert_rows(newest(spark, f"{output_dir}/report"), expected)
     assert reports.refresh_report_changes(spark, awkward_dir, output_dir).isEmpty()
+    assert_rows(newest(spark, f"{output_dir}/report"), expected)
 
 
 def test_the_whole_run_reports_or_rejects_every_key(session_and_data, tmp_path, output_dir):
