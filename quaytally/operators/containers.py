@@ -34,6 +34,8 @@ from quaytally.schemas import (
 ARRIVAL_HORIZON_DAYS = 14
 # A container cannot be exported twice within this many days.
 MIN_REUSE_DAYS = 7
+# In a join, the declarations that name the placeholder are spread over this many keys.
+PLACEHOLDER_SALTS = 64
 
 
 def extract_container_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +180,7 @@ def with_first_arrival(declared: DataFrame, events: DataFrame) -> DataFrame:
     This is a forward as-of join. A container's first arrival of a day answers the declarations
     since its previous arrival day, as far back as the horizon. Those ranges do not overlap, so a
     declaration matches one at most, and numbering the calendar in periods as long as the horizon
-    limits the ranges that it is compared with.
+    limits the ranges that it is compared with. The placeholder container is salted.
     """
     previous_day = F.lag("day").over(Window.partitionBy("container_number").orderBy("day"))
     answers_from = F.greatest(
@@ -188,17 +190,21 @@ def with_first_arrival(declared: DataFrame, events: DataFrame) -> DataFrame:
         F.floor(F.unix_date(day) / ARRIVAL_HORIZON_DAYS)
         for day in ("answers_from", "day", "creation_date")
     )
+    is_placeholder = F.col("container_number") == PLACEHOLDER_CONTAINER
+    salts = F.when(is_placeholder, PLACEHOLDER_SALTS).otherwise(1)
     arrival_days = (
         events.where(F.col("is_arrival"))
         .groupBy("container_number", F.col("event_ts").cast("date").alias("day"))
         .agg(F.min(F.struct("event_ts", "terminal")).alias("first"))
         .withColumn("answers_from", answers_from)
         .withColumn("period", F.explode(F.sequence(first_period, last_period)))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         .withColumnRenamed("container_number", "arrived_container")
     )
     is_answer = (
         (F.col("container_number") == F.col("arrived_container"))
         & (own_period == F.col("period"))
+        & (F.pmod(F.hash("reference_number"), salts) == F.col("salt"))
         & F.col("creation_date").between(F.col("answers_from"), F.col("day"))
     )
     arrived_at = F.col("first.event_ts")

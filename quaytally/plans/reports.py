@@ -19,10 +19,11 @@ from quaytally.folders import (
 from quaytally.functions.values import (
     ACCEPTED_STATUS,
     ARRIVAL_EVENT,
+    PLACEHOLDER_CONTAINER,
     check_digit,
     declared_container,
 )
-from quaytally.operators.containers import latest_containers, with_first_arrival
+from quaytally.operators.containers import PLACEHOLDER_SALTS, latest_containers, with_first_arrival
 from quaytally.operators.documents import latest_documents, reject_ledger_keys
 from quaytally.operators.listings import typed_declarations, window_days
 from quaytally.operators.terminals import typed_events
@@ -134,15 +135,16 @@ def trace_containers(shipments: DataFrame, events: DataFrame) -> DataFrame:
             F.max("event_ts").alias("last_arrival"),
             F.min_by("terminal", F.struct("event_ts", "terminal")).alias("terminal"),
         )
-        .withColumn("spread", F.xxhash64("container_number"))
     )
-    # The extra join key scatters the shipments without a container. It also has both sides shuffled
-    # for this join, which lets adaptive execution split the placeholder container.
-    spread = F.xxhash64(F.coalesce("container_number", "reference_number"))
+    # Very many shipments have the placeholder or no number at all, so these are salted. The salt
+    # also has both sides shuffled for this join, so adaptive execution can split other hot keys.
+    number = F.coalesce("container_number", F.lit(PLACEHOLDER_CONTAINER))
+    salts = F.when(number == PLACEHOLDER_CONTAINER, PLACEHOLDER_SALTS).otherwise(1)
+    for_every_salt = arrivals.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return (
-        shipments.withColumn("spread", spread)
-        .join(arrivals, ["spread", *WINDOW, "container_number"], "left")
-        .drop("spread")
+        shipments.withColumn("salt", F.pmod(F.hash("reference_number"), salts))
+        .join(for_every_salt, ["container_number", *WINDOW, "salt"], "left")
+        .drop("salt")
     )
 
 

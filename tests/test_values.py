@@ -1,12 +1,18 @@
 """The rules about single values, at their edges. The damaged values are made up for the tests."""
 
+import random
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from quaytally.functions import values
-from quaytally.operators.listings import crawl_cutoff, parse_declarations, validate_windows
-from tests.brute_force import rows_of
+from quaytally.operators.listings import (
+    crawl_cutoff,
+    eligible_declarations,
+    parse_declarations,
+    validate_windows,
+)
+from tests.brute_force import assert_rows, rows_of
 from tests.made_up import cell_rows, listing_cells, one_crawl, write_tables
 
 
@@ -138,3 +144,15 @@ def test_only_an_old_accepted_row_stops_a_crawl(spark, tmp_path):
     data_dir = write_tables(tmp_path, listing_cells=cell_rows(*rows), **one_crawl())
     kept = {row.creation_date.day: row.kept for row in crawl_cutoff(spark, data_dir).collect()}
     assert kept == {10: True, 4: True, 5: False}
+
+
+def test_a_crawl_of_a_sorted_listing_keeps_all_eligible_rows(spark, tmp_path):
+    draw = random.Random(6)
+    days = sorted(draw.choices(range(1, 15), k=200), reverse=True)
+    rows = [
+        listing_cells(status=draw.choice(["AG", "ER"]), created=f"3/{day}/2024 1:02:03 PM")
+        for day in days
+    ]
+    data_dir = write_tables(tmp_path, listing_cells=cell_rows(*rows), **one_crawl())
+    kept = crawl_cutoff(spark, data_dir).where(F.col("kept")).select("row_id")
+    assert_rows(kept, rows_of(eligible_declarations(spark, data_dir)))
