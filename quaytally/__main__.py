@@ -49,6 +49,10 @@ SESSION_SETTINGS = {
     # Adaptive execution broadcasts a side only after measuring it, and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Even a few rows may go to hundreds of folders, so small stages should still use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # The longer jobs and the streams come back to the same generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # No capture is ever too late, so stream state has to live on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

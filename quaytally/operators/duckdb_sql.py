@@ -383,7 +383,8 @@ PEAK_TRUCKS_DAILY = f"""
 WITH stays AS (
     SELECT terminal AS place, min(event_ts) FILTER (point_event = 'ARRIVE') AS came_at,
         max(event_ts) FILTER (point_event = 'LEAVE') AS left_at
-    FROM ({TYPED_EVENTS}) WHERE booking <> '' GROUP BY terminal, booking HAVING came_at < left_at
+    FROM ({TYPED_EVENTS}) WHERE booking <> '' GROUP BY terminal, booking
+    HAVING came_at < left_at AND left_at <= came_at + INTERVAL 3 DAY
 ), counted AS (
     SELECT terminal, moment::DATE AS gate_date,
         (SELECT count(*) FROM stays

@@ -18,6 +18,8 @@ ARRIVAL = ["terminal", "container_number", "event_ts"]
 # A container that is silent for longer than this has left the terminal.
 VISIT_GAP_HOURS = 48
 TRAILING_DAYS = 7
+# No truck stays inside for longer. Where one seems to, one of its two dates is wrong.
+MAX_STAY_DAYS = 3
 
 # The booking portal's other events, and how it writes the points that an event costs.
 DEPARTURE_EVENT = "LEAVE"
@@ -252,6 +254,7 @@ def peak_trucks_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(F.when(kind == DEPARTURE_EVENT, event_ts)).alias("left_at"),
         )
         .where(F.col("came_at") < F.col("left_at"))
+        .where(F.col("left_at") - F.col("came_at") <= F.make_dt_interval(days=F.lit(MAX_STAY_DAYS)))
     )
     within_day = Window.partitionBy("terminal", "gate_date").orderBy("moment")
     days = (

@@ -96,22 +96,26 @@ def stream_ledger_ingest(
     delivered = complete_versions(spark, inbox)
     if delivered:
         # The last run may have stopped between a delivery and its batch.
-        ingest_listing_inbox(spark, data_dir, output_dir, inbox=f"{inbox}/version=*")
         last_delivery = spark.read.schema(LISTING_CELLS).parquet(delivered[-1])
-        cells = cells.where(row_id > last_delivery.agg(F.max(row_id)).first()[0])
+        delivered_up_to = last_delivery.agg(F.max(row_id)).first()[0]
+        _ingest_deliveries(spark, data_dir, output_dir, inbox, delivered_up_to)
+        cells = cells.where(row_id > delivered_up_to)
 
     first_id, last_id = cells.agg(F.min(row_id), F.max(row_id)).first()
     if first_id is not None:
         width = (last_id - first_id) // MIN_BATCHES + 1
         for start in range(first_id, last_id + 1, width):
-            delivery = cells.where(row_id.between(start, min(start + width - 1, last_id)))
+            end = min(start + width - 1, last_id)
+            delivery = cells.where(row_id.between(start, end))
             if not delivery.isEmpty():
                 delivery.write.parquet(next_version(spark, inbox))
-                ingest_listing_inbox(spark, data_dir, output_dir, inbox=f"{inbox}/version=*")
+                _ingest_deliveries(spark, data_dir, output_dir, inbox, end)
     return current_ledger(spark, data_dir, output_dir).distinct()
 
 
-def ingest_listing_inbox(spark: SparkSession, data_dir: str, output_dir: str, inbox: str) -> None:
+def _ingest_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str, inbox: str, delivered_up_to: int
+) -> None:
     """Add the accepted rows of the files that are new in `inbox` to the ledger of their crawl.
 
     Stored keys are skipped, so a batch that is repeated after a stop adds nothing twice. Writes
@@ -120,7 +124,9 @@ def ingest_listing_inbox(spark: SparkSession, data_dir: str, output_dir: str, in
     ensure_checkpoint_dir(spark)
     crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
-    cells = spark.readStream.schema(LISTING_CELLS).parquet(inbox)
+    deliveries = spark.readStream.schema(LISTING_CELLS).parquet(f"{inbox}/version=*")
+    # Higher ids can only be left over from a delivery that broke off. They come again in order.
+    cells = deliveries.where(F.col("row_id") <= delivered_up_to)
 
     valid_windows = checked_windows(requests).where(F.col("reject_reason").isNull())
     crawl_windows = crawls.join(F.broadcast(valid_windows), "window_id")
@@ -128,8 +134,10 @@ def ingest_listing_inbox(spark: SparkSession, data_dir: str, output_dir: str, in
     def extend_ledger(rows: DataFrame, batch_id: int) -> None:
         rejects_dir = f"{output_dir}/unparsable_listing_rows/batch={batch_id}"
         if not complete_versions(spark, rejects_dir):
-            unparsable = rows.where(F.col("reject_reason").isNotNull()).select(
-                "row_id", "crawl_id", "reference_number", "reject_reason"
+            unparsable = (
+                rows.where(F.col("reject_reason").isNotNull())
+                .select("row_id", "crawl_id", "reference_number", "reject_reason")
+                .distinct()
             )
             unparsable.write.parquet(next_version(spark, rejects_dir))
 

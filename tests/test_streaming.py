@@ -33,7 +33,7 @@ def cluster_spark(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
     for name, value in SESSION_SETTINGS.items():
-        if name.startswith("spark.sql."):
+        if name.startswith("spark.sql.streaming."):
             session.conf.set(name, value)
     return session
 
@@ -109,3 +109,16 @@ def test_the_ledger_stream_accepts_a_deleted_reference_again(spark, tmp_path, ou
     batches = complete_versions(spark, f"{output_dir}/unparsable_listing_rows/batch=*")
     rejects = spark.read.parquet(*batches).select("row_id", "reject_reason")
     assert_rows(rejects, [{"row_id": 2, "reject_reason": "short_row"}])
+
+
+def test_the_ledger_stream_ignores_a_half_written_delivery(spark, tmp_path, output_dir):
+    listed = [["short"], *(made_up.listing_cells(name) for name in ("R-1", "R-2", "R-2"))]
+    rows = made_up.cell_rows(*listed, ["short"])
+    data_dir = made_up.write_tables(tmp_path, **made_up.one_crawl(), listing_cells=rows)
+    leftover = Path(output_dir, "inbox/listing_cells/version=00000001/part.parquet")
+    made_up.write_rows(leftover, "listing_cells", [rows[0], rows[3], rows[4]])
+
+    ledger = ingest.stream_ledger_ingest(spark, data_dir, output_dir)
+    assert {row.reference_number: row.row_id for row in ledger.collect()} == {"R1": 1, "R2": 2}
+    batches = complete_versions(spark, f"{output_dir}/unparsable_listing_rows/batch=*")
+    assert sorted(row.row_id for row in spark.read.parquet(*batches).collect()) == [0, 4]

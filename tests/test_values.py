@@ -12,8 +12,9 @@ from quaytally.operators.listings import (
     parse_declarations,
     validate_windows,
 )
+from quaytally.operators.terminals import peak_trucks_daily
 from tests.brute_force import assert_rows, rows_of
-from tests.made_up import cell_rows, listing_cells, one_crawl, write_tables
+from tests.made_up import cell_rows, listing_cells, one_crawl, terminal_event, write_tables
 
 
 def results(spark, rule, inputs, input_type="string") -> list:
@@ -156,3 +157,18 @@ def test_a_crawl_of_a_sorted_listing_keeps_all_eligible_rows(spark, tmp_path):
     data_dir = write_tables(tmp_path, listing_cells=cell_rows(*rows), **one_crawl())
     kept = crawl_cutoff(spark, data_dir).where(F.col("kept")).select("row_id")
     assert_rows(kept, rows_of(eligible_declarations(spark, data_dir)))
+
+
+def test_a_stray_date_does_not_keep_a_truck_inside_for_years(spark, tmp_path):
+    stays = {
+        "overnight": ("05-Mar-24 23:00", "06-Mar-24 01:00"),
+        "takes its place": ("06-Mar-24 01:00", "06-Mar-24 02:00"),
+        "stray": ("01-Jan-70 10:00", "06-Mar-24 09:00"),
+    }
+    events = [
+        terminal_event("A", when, booking=booking, point_event=kind)
+        for booking, times in stays.items()
+        for kind, when in zip(["ARRIVE", "LEAVE"], times)
+    ]
+    days = peak_trucks_daily(spark, write_tables(tmp_path, terminal_events=events)).collect()
+    assert sorted(row[1:] for row in days) == [(date(2024, 3, 5), 0, 1), (date(2024, 3, 6), 1, 1)]
