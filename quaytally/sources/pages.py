@@ -150,7 +150,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]+[;=]?)")
-_WHITE_SPACE_RUN = re.compile(f"[{WHITE_SPACE}]+")
+_WORD = re.compile(f"[^{WHITE_SPACE}]+")
 
 
 def _parse_page(html: str) -> tuple[Element, list[str]]:
@@ -211,4 +211,5 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 def _text(cell: Element) -> str:
-    return _WHITE_SPACE_RUN.sub(" ", "".join(cell.itertext())).strip(" ")
+    text = "".join(cell.itertext()) if len(cell) else cell.text or ""
+    return " ".join(_WORD.findall(text))
