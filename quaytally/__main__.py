@@ -45,6 +45,7 @@ JOB_MODULES = [
     arrivals,
 ]
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SESSION_SETTINGS = {
     # Adaptive execution broadcasts a side only after measuring it, and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
@@ -109,6 +110,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     settings = SparkConf().setAppName(job.__name__).setAll(list(SESSION_SETTINGS.items()))
     spark = SparkSession.builder.config(conf=settings).getOrCreate()
+    # On one machine the default of 200 is far too many: a stream keeps state files for each.
+    context = spark.sparkContext
+    if context.master.startswith("local") and not spark.conf.get(SHUFFLE_PARTITIONS, None):
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+
     result = job(spark, **arguments)
     if not discard_result:
         result_path = next_version(spark, result_dir)
