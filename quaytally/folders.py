@@ -6,7 +6,6 @@ versions. So a job may read the table that it replaces, and a job that stops hal
 nothing. No version is ever overwritten or deleted. A table has one writer at a time.
 """
 
-import tempfile
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,14 +16,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the folder that all machines share, and make sure that `checkpoint()` uses one.
 
-    A cluster has to name the folder. Only a single-machine session falls back to a temporary one.
+    A cluster has to name the folder. A single-machine session that names none gets one in its
+    warehouse, for as long as the application runs.
     """
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        shared = tempfile.mkdtemp(prefix="quaytally-")
+        shared = _create_until_exit(spark, spark.conf.get("spark.sql.warehouse.dir"))
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared)
     return shared
@@ -32,11 +32,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create a shared folder for output that need not outlive the application."""
-    folder = f"{ensure_checkpoint_dir(spark)}/quaytally-{uuid4().hex}"
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+    return _create_until_exit(spark, ensure_checkpoint_dir(spark))
+
+
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """Spell a location out as Spark understands it, for libraries that open files themselves."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
 def complete_versions(spark: SparkSession, table_dir: str) -> list[str]:
@@ -51,6 +53,14 @@ def next_version(spark: SparkSession, table_dir: str) -> str:
     return f"{table_dir}/version={max(taken, default=0) + 1:08d}"
 
 
+def _create_until_exit(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent}/quaytally-{uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def _glob(spark: SparkSession, pattern: str) -> list[str]:
     file_system, path = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
