@@ -148,23 +148,30 @@ def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
 def _count_repeat_words(words: Column) -> Column:
     """Count the words that some repeated window of three words covers.
 
-    Each window is written out with its position. Sorted, equal windows are neighbours, so a text
-    of n words takes n log n steps.
+    Sorted, equal windows are neighbours, so a text of n words takes n log n steps. All windows are
+    first sorted as numbers, a hash above their position. Only those that share a hash are then
+    written out and sorted as text, so that a collision cannot change the count.
     """
-    windows = F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda word, at: F.concat_ws(" ", word, words[at + 1], words[at + 2], at.cast("string")),
-    )
-
-    def count_covered(ordered: Column) -> Column:
-        def pair_with_previous(window: Column, at: Column) -> Column:
-            previous = F.get(ordered, at - 1)
-            is_equal = F.substring_index(window, " ", 3) == F.substring_index(previous, " ", 3)
-            return F.when(is_equal, F.array(previous, window))
-
-        repeated = F.flatten(F.array_compact(F.transform(ordered, pair_with_previous)))
-        starts = F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
-        covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
-        return F.size(F.array_distinct(covered))
-
-    return computed_once(F.sort_array(windows), count_covered)
+
+    def with_a_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+        def select(ordered: Column) -> Column:
+            def has_twin(entry: Column, at: Column) -> Column:
+                return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+            return F.filter(ordered, has_twin)
+
+        return computed_once(F.sort_array(entries), select)
+
+    def as_number(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), 32) + at
+
+    def as_text(number: Column) -> Column:
+        at = F.pmod(number, 2**32).cast("int")
+        return F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at.cast("string"))
+
+    numbers = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), as_number)
+    suspects = with_a_twin(numbers, key=lambda number: F.shiftright(number, 32))
+    repeated = with_a_twin(F.transform(suspects, as_text), lambda x: F.substring_index(x, " ", 3))
+    starts = F.transform(repeated, lambda window: F.substring_index(window, " ", -1).cast("int"))
+    covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
+    return F.size(F.array_distinct(covered))
