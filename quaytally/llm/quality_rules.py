@@ -26,6 +26,7 @@ class Rule(NamedTuple):
     maximum: float | None = None
 
 
+BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # These always apply, since the other ratios say little about a text that is short or one loop.
 BASE_RULES = (
     Rule("too_short", "n_words", minimum=50),
@@ -59,7 +60,9 @@ def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and say whether the rules keep it and which of them it fails."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     checked = docs.select("doc_id", rule_verdict(F.col("text")).alias("verdict"))
-    return checked.select("doc_id", "verdict.*")
+    leading = [*BASE_MEASURES, "base_failed", "kept", "failed_rules"]
+    names = dict.fromkeys([*leading, *checked.select("verdict.*").columns])
+    return checked.select("doc_id", *(f"verdict.{name}" for name in names))
 
 
 def filter_by_rules(
