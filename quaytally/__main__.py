@@ -6,12 +6,14 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 from quaytally.folders import next_version
 from quaytally.operators import (
+    bookings,
     containers,
     documents,
     estimates,
@@ -21,7 +23,7 @@ from quaytally.operators import (
     predictions,
     terminals,
 )
-from quaytally.plans import exports, ledgers, reports
+from quaytally.plans import exports, history, ledgers, reports
 from quaytally.sources import downloads, pages, pdfs
 from quaytally.streaming import arrivals, ingest, releases
 
@@ -29,6 +31,7 @@ JOB_MODULES = [
     reports,
     ledgers,
     exports,
+    history,
     pages,
     downloads,
     pdfs,
@@ -36,6 +39,7 @@ JOB_MODULES = [
     ledger_checks,
     documents,
     terminals,
+    bookings,
     containers,
     groups,
     estimates,
@@ -66,25 +70,30 @@ SESSION_SETTINGS = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Collect the jobs: the functions that need nothing but a session and an input folder."""
     jobs = {}
-    for module in JOB_MODULES:
+    for module in modules:
         for name, function in vars(module).items():
-            if inspect.isfunction(function):
+            if inspect.isfunction(function) and function.__module__ == module.__name__:
                 parameters = inspect.signature(function).parameters.values()
                 if [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]:
                     jobs[name] = function
     return jobs
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     parser = argparse.ArgumentParser(prog="quaytally", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name,
+            help=summary,
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the job's input")
         command.add_argument("output_dir", help="the folder with the tables that jobs keep")
@@ -95,11 +104,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         )
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY:
+                if option.annotation is bool:
+                    parsing = {"action": argparse.BooleanOptionalAction}
+                else:
+                    kind = option.annotation
+                    parsing = {"type": getattr(kind, "fromisoformat", kind)}
+                flag = f"--{option.name.replace('_', '-')}"
                 command.add_argument(
-                    f"--{option.name.replace('_', '-')}",
-                    type=getattr(option.annotation, "fromisoformat", option.annotation),
-                    default=option.default,
-                    help="default: %(default)s",
+                    flag, default=option.default, help="default: %(default)s", **parsing
                 )
 
     arguments = vars(parser.parse_args(argv))

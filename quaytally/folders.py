@@ -4,13 +4,20 @@ An output table is a folder of numbered versions, such as `report/version=000000
 the next free number, Spark adds `_SUCCESS` once the write is whole, and readers consider only such
 versions. So a job may read the table that it replaces, and a job that stops halfway changes
 nothing. No version is ever overwritten or deleted. A table has one writer at a time.
+
+A version need not repeat what has not changed. Its file `_kept` then lists the folders of earlier
+versions that are still part of the table.
 """
 
+from collections.abc import Sequence
+from contextlib import closing
+from posixpath import dirname
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+KEPT_LIST = "_kept"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -35,22 +42,76 @@ def scratch_folder(spark: SparkSession) -> str:
     return _create_until_exit(spark, ensure_checkpoint_dir(spark))
 
 
-def qualified_uri(spark: SparkSession, location: str) -> str:
-    """Spell a location out as Spark understands it, for libraries that open files themselves."""
-    file_system, path = _resolve(spark, location)
-    return file_system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
-
-
 def complete_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """List the versions of a table that were written in full, oldest first."""
-    markers = _glob(spark, f"{table_dir}/version=*/_SUCCESS")
-    return [marker.removesuffix("/_SUCCESS") for marker in markers]
+    return [dirname(marker) for marker in list_paths(spark, f"{table_dir}/version=*/_SUCCESS")]
+
+
+def newest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Find a table's last complete version, without looking into any of the earlier ones."""
+    versions = _matches(spark, f"{table_dir}/version=*")
+    folders = (versions[at].getPath().toString() for at in reversed(range(len(versions))))
+    return next((folder for folder in folders if is_file(spark, f"{folder}/_SUCCESS")), None)
+
+
+def current_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    """List the folders that make up a table now. There are none before its first version."""
+    newest = newest_version(spark, table_dir)
+    return version_folders(spark, newest) if newest else []
+
+
+def version_folders(spark: SparkSession, version: str) -> list[str]:
+    """List the folders that a version keeps from earlier ones, followed by its own."""
+    file_system, path = _resolve(spark, f"{version}/{KEPT_LIST}")
+    if not file_system.exists(path):
+        return [version]
+    with closing(file_system.open(path)) as stream:
+        kept = stream.readAllBytes().decode().splitlines()
+    return [*(f"{dirname(version)}/{folder}" for folder in kept), version]
 
 
 def next_version(spark: SparkSession, table_dir: str) -> str:
     """Name the folder for a table's next version. Numbers of broken-off writes are not reused."""
-    taken = [int(folder.rpartition("=")[2]) for folder in _glob(spark, f"{table_dir}/version=*")]
-    return f"{table_dir}/version={max(taken, default=0) + 1:08d}"
+    versions = _matches(spark, f"{table_dir}/version=*")
+    last = version_number(versions[len(versions) - 1].getPath().getName()) if versions else 0
+    return f"{table_dir}/version={last + 1:08d}"
+
+
+def keep_folders(spark: SparkSession, version: str, kept: Sequence[str]) -> None:
+    """Start a version that keeps folders of earlier ones. Its own rows are then appended to it."""
+    if kept:
+        file_system, path = _resolve(spark, f"{version}/{KEPT_LIST}")
+        lines = (folder[folder.rindex("version=") :] + "\n" for folder in kept)
+        with closing(file_system.create(path, False)) as stream:
+            stream.write("".join(lines).encode())
+
+
+def version_number(version: str) -> int:
+    return int(version.rpartition("=")[2])
+
+
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    return [status.getPath().toString() for status in _matches(spark, pattern)]
+
+
+def count_paths(spark: SparkSession, pattern: str) -> int:
+    return len(_matches(spark, pattern))
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
+def create_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """Spell a location out as Spark understands it, for libraries that open files themselves."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
 def _create_until_exit(spark: SparkSession, parent: str) -> str:
@@ -61,9 +122,10 @@ def _create_until_exit(spark: SparkSession, parent: str) -> str:
     return folder
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
+def _matches(spark: SparkSession, pattern: str):
+    """Expand a pattern to a sorted array that stays in the JVM."""
     file_system, path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    return file_system.globStatus(path) or []
 
 
 def _resolve(spark: SparkSession, location: str):

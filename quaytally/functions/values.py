@@ -125,6 +125,11 @@ def folder_window(path: Column) -> dict[str, Column]:
     }
 
 
+def percent_decoded(name: Column) -> Column:
+    """Undo escapes like `%2F` in the name of a file or folder. A name with a stray `%` stays."""
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+
 def plain_name(name: Column) -> Column:
     """Drop a name's ASCII case, spacing and punctuation. Other scripts stay as they are."""
     letters_and_digits = F.regexp_replace(name, r"[\p{ASCII}&&[^A-Za-z0-9]]+", "")

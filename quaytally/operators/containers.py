@@ -4,6 +4,8 @@ The placeholder container holds a large share of both declarations and events. E
 therefore reduces at least one side to a few rows per container before the two sides meet.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from quaytally.functions.values import (
     release_status,
 )
 from quaytally.operators.documents import latest_documents
-from quaytally.operators.hot_keys import with_previous
+from quaytally.operators.hot_keys import with_offsets, with_previous
 from quaytally.operators.terminals import ARRIVAL, typed_events
 from quaytally.schemas import (
     DECLARATION_TEXTS,
@@ -29,6 +31,7 @@ from quaytally.schemas import (
     TERMINAL_EVENTS,
     WINDOW,
 )
+from quaytally.stores import current_events, current_ledger, current_texts
 
 # A declaration accounts for arrivals on this many days, counted from its own.
 ARRIVAL_HORIZON_DAYS = 14
@@ -81,12 +84,12 @@ def declared_container_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         ledger.select(*LEDGER_KEY, "number_of_containers")
         .distinct()
-        .join(_latest_container_lists(texts), "reference_number", "left")
+        .join(latest_container_lists(texts), "reference_number", "left")
         .select(*LEDGER_KEY, "number_of_containers", "containers", verdict.alias("verdict"))
     )
 
 
-def _latest_container_lists(texts: DataFrame) -> DataFrame:
+def latest_container_lists(texts: DataFrame) -> DataFrame:
     """Give each reference the `containers` that its latest text names anywhere."""
     numbers = listed_containers(F.col("first_page_text")).alias("containers")
     return (
@@ -125,15 +128,18 @@ def container_number_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbers.withColumn("expected_digit", check_digit(number)).withColumn("verdict", verdict)
 
 
-def container_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def container_arrivals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Look up every arrival of each declared container in the exports of its window.
 
-    Repeated arrivals all stay. A container without any gives one row with `found` false.
+    Repeated arrivals all stay. A container without any gives one row with `found` false. With an
+    output folder, the lookup uses the ledgers and exports that are stored there.
     """
     ensure_checkpoint_dir(spark)
-    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
-    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
-    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+    ledger = current_ledger(spark, data_dir, output_dir)
+    texts = current_texts(spark, data_dir, output_dir)
+    events = current_events(spark, data_dir, output_dir)
 
     lookup = [*WINDOW, "container_number"]
     lookups = (
@@ -145,7 +151,7 @@ def container_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    arrivals = typed_events(records).where(F.col("is_arrival"))
+    arrivals = events.where(F.col("is_arrival"))
 
     # In one left join the arrivals would be the side that adaptive execution cannot split.
     found = arrivals.join(lookups, lookup, "left_semi").select(
@@ -174,21 +180,21 @@ def arrivals_across_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_first_arrival(declared, typed_events(records))
 
 
-def with_first_arrival(declared: DataFrame, events: DataFrame) -> DataFrame:
+def with_first_arrival(
+    declared: DataFrame, events: DataFrame, horizon_days: int | None = ARRIVAL_HORIZON_DAYS
+) -> DataFrame:
     """Add `arrived_at`, `terminal` and `lag_minutes` to rows with a container and a creation date.
 
     This is a forward as-of join. A container's first arrival of a day answers the declarations
-    since its previous arrival day, as far back as the horizon. Those ranges do not overlap, so a
-    declaration matches one at most, and numbering the calendar in periods as long as the horizon
-    limits the ranges that it is compared with. The placeholder container is salted.
+    since its previous arrival day, as far back as the horizon if there is one. Those ranges do not
+    overlap, so a declaration matches one at most, and numbering the calendar in periods as long as
+    the horizon limits the ranges that it is compared with. The placeholder container is salted.
     """
+    horizon_days = horizon_days or date.max.toordinal()
     previous_day = F.lag("day").over(Window.partitionBy("container_number").orderBy("day"))
-    answers_from = F.greatest(
-        F.date_add(previous_day, 1), F.date_sub("day", ARRIVAL_HORIZON_DAYS - 1)
-    )
+    answers_from = F.greatest(F.date_add(previous_day, 1), F.date_sub("day", horizon_days - 1))
     first_period, last_period, own_period = (
-        F.floor(F.unix_date(day) / ARRIVAL_HORIZON_DAYS)
-        for day in ("answers_from", "day", "creation_date")
+        F.floor(F.unix_date(day) / horizon_days) for day in ("answers_from", "day", "creation_date")
     )
     is_placeholder = F.col("container_number") == PLACEHOLDER_CONTAINER
     salts = F.when(is_placeholder, PLACEHOLDER_SALTS).otherwise(1)
@@ -217,21 +223,33 @@ def with_first_arrival(declared: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def customs_hold_days(spark: SparkSession, data_dir: str, *, free_days: int = 3) -> DataFrame:
+def customs_hold_days(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, free_days: int = 3
+) -> DataFrame:
     """List the containers that stood at a terminal unreleased, and the storage days that it cost.
 
-    A hold is counted only up to the last read that showed the full container unreleased, so the
-    figures are lower bounds. The placeholder container is left out, as its arrivals are of others.
+    A hold starts with the container's first arrival since its declaration, however late that is.
+    It is counted up to the last read that showed the full container unreleased before any read
+    showed a release, so a release that later vanishes from the page prolongs nothing. The
+    placeholder container is left out, as its arrivals are those of other shipments.
     """
-    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
+    ensure_checkpoint_dir(spark)
     reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
-    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
-    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+    ledger = current_ledger(spark, data_dir, output_dir)
+    texts = current_texts(spark, data_dir, output_dir)
+    events = current_events(spark, data_dir, output_dir)
 
-    waits = (
+    is_release = release_status(F.col("release_cells")).eqNullSafe(RELEASED)
+    moments = (
         reads.where(~F.col("server_error") & F.col("release_cells").isNotNull())
-        .where(F.col("container_type") == FULL_CONTAINER)
-        .where(~release_status(F.col("release_cells")).eqNullSafe(RELEASED))
+        .where(is_release | (F.col("container_type") == FULL_CONTAINER))
+        .groupBy("reference_number", "captured_at")
+        .agg(F.count_if(is_release).alias("releases"))
+    )
+    releases_before = {"releases_before": F.col("releases")}
+    waits = (
+        with_offsets(moments, ["captured_at"], releases_before, keys=["reference_number"])
+        .where(F.col("releases_before") + F.col("releases") == 0)
         .groupBy("reference_number")
         .agg(F.max("captured_at").alias("last_unreleased_at"))
     )
@@ -247,7 +265,7 @@ def customs_hold_days(spark: SparkSession, data_dir: str, *, free_days: int = 3)
         F.col("last_unreleased_at").cast("date"), F.col("arrived_at").cast("date")
     )
     return (
-        with_first_arrival(declared, typed_events(records))
+        with_first_arrival(declared, events, horizon_days=None)
         .where(F.col("arrived_at") < F.col("last_unreleased_at"))
         .select(
             "reference_number",
@@ -283,7 +301,7 @@ def undeclared_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     declared_days = (
         ledger.select("reference_number", "creation_date")
         .distinct()
-        .join(_latest_container_lists(texts), "reference_number")
+        .join(latest_container_lists(texts), "reference_number")
         .select(
             F.explode("containers").alias("container_number"),
             F.col("creation_date").alias("day"),

@@ -30,6 +30,7 @@ from quaytally.schemas import (
     RUN_WINDOWS,
     WINDOW,
 )
+from quaytally.sources.pages import detail_visits
 
 FORM_FIELDS = ["invoice_number", "container_type", "quantity"]
 DOCUMENT_FIELDS = [*FORM_FIELDS, "release_status", "needs_container"]
@@ -93,6 +94,16 @@ def latest_documents(
     )
 
 
+def latest_of_pages_and_reads(pages: DataFrame, reads: DataFrame) -> DataFrame:
+    """Take each reference's latest document, saved or read. At equal times the saved page wins."""
+    page_visits = detail_visits(pages).withColumnRenamed("page_id", "visit_id")
+    read_visits = reads.withColumnRenamed("read_id", "visit_id")
+    visits = page_visits.withColumn("is_page", F.lit(True)).unionByName(
+        read_visits.withColumn("is_page", F.lit(False))
+    )
+    return latest_documents(visits, order=["captured_at", "is_page", "visit_id"])
+
+
 def reject_ledger_keys(keys: DataFrame) -> DataFrame:
     """Extend `reject_reason` on ledger rows that were left-joined to their latest document.
 

@@ -364,51 +364,88 @@ SELECT *,
 FROM daily
 """
 
+BOOKED_EVENTS = f"""
+SELECT * REPLACE (nullif(booking, '') AS booking),
+    if(event_ts::DATE BETWEEN window_start - 60 AND window_end + 60, event_ts, NULL) AS moment,
+    if(booking <> '', [booking], [container, point_event, event_date]) AS truck_key
+FROM ({TYPED_EVENTS})
+"""
+
 BOOKING_OUTCOMES = f"""
-SELECT terminal, date_trunc('week', booked_at)::DATE AS week_start, count(*) AS bookings,
-    count(*) FILTER ('ARRIVE' IN kinds) AS arrived, count(*) FILTER ('LATE' IN kinds) AS late,
-    count(*) FILTER ('AMEND' IN kinds) AS amended, count(*) FILTER ('CANCEL' IN kinds) AS cancelled,
-    count(*) FILTER ('NOSHOW' IN kinds) AS no_shows,
-    avg(date_diff('minute', came_at, left_at)) FILTER (came_at <= left_at) AS mean_turn_minutes
+SELECT terminal, date_trunc('week', coalesce(booked_at::DATE, listed_from))::DATE AS week_start,
+    count(booking) AS bookings,
+    count(booking) FILTER ('ARRIVE' IN kinds) AS arrived,
+    count(booking) FILTER ('LATE' IN kinds) AS late,
+    count(booking) FILTER ('AMEND' IN kinds) AS amended,
+    count(booking) FILTER ('CANCEL' IN kinds) AS cancelled,
+    count(booking) FILTER ('NOSHOW' IN kinds) AS no_shows,
+    count(booking) FILTER (booked_at IS NULL) AS undated,
+    count(*) FILTER (came_at <= left_at) AS timed_turns,
+    avg(date_diff('minute', came_at, left_at)) FILTER (came_at <= left_at) AS mean_turn_minutes,
+    count(*) FILTER (booking IS NULL) AS unbooked_events
 FROM (
-    SELECT terminal, min(event_ts) AS booked_at, list(point_event) AS kinds,
-        min(event_ts) FILTER (point_event = 'ARRIVE') AS came_at,
-        max(event_ts) FILTER (point_event = 'LEAVE') AS left_at
-    FROM ({TYPED_EVENTS}) WHERE booking <> '' AND event_ts IS NOT NULL GROUP BY terminal, booking
+    SELECT terminal, booking, min(moment) AS booked_at, min(window_start) AS listed_from,
+        list(point_event) AS kinds, min(moment) FILTER (point_event = 'ARRIVE') AS came_at,
+        max(moment) FILTER (point_event = 'LEAVE') AS left_at
+    FROM ({BOOKED_EVENTS}) GROUP BY terminal, booking, truck_key
 )
 GROUP BY terminal, week_start
 """
 
 PEAK_TRUCKS_DAILY = f"""
-WITH stays AS (
-    SELECT terminal AS place, min(event_ts) FILTER (point_event = 'ARRIVE') AS came_at,
-        max(event_ts) FILTER (point_event = 'LEAVE') AS left_at
-    FROM ({TYPED_EVENTS}) WHERE booking <> '' GROUP BY terminal, booking
-    HAVING came_at < left_at AND left_at <= came_at + INTERVAL 3 DAY
-), counted AS (
-    SELECT terminal, moment::DATE AS gate_date,
-        (SELECT count(*) FROM stays
-         WHERE place = terminal AND came_at < moment::DATE AND left_at >= moment::DATE)
-            AS overnight_trucks,
-        (SELECT count(*) FROM stays
-         WHERE place = terminal AND came_at <= moment AND left_at > moment) AS inside
-    FROM (SELECT place AS terminal, unnest([came_at, left_at]) AS moment FROM stays)
+WITH moves AS (FROM ({BOOKED_EVENTS}) WHERE point_event IN ('ARRIVE', 'LEAVE')),
+stays AS MATERIALIZED (
+    SELECT terminal AS place, min(moment) FILTER (point_event = 'ARRIVE') AS came_at,
+        max(moment) FILTER (point_event = 'LEAVE') AS left_at,
+        coalesce(came_at::DATE, left_at::DATE, min(window_start)) AS known_on,
+        coalesce(came_at, left_at - INTERVAL 1 HOUR) AS entered,
+        if(entered < left_at, left_at, entered + INTERVAL 1 HOUR) AS exited
+    FROM moves GROUP BY terminal, truck_key
+), days AS (
+    SELECT terminal, moment::DATE AS gate_date FROM moves WHERE moment IS NOT NULL
+    UNION
+    SELECT place, known_on FROM stays
+), instants AS (
+    SELECT terminal, gate_date::TIMESTAMP AS instant FROM days
+    UNION
+    SELECT place, entered FROM stays WHERE entered IS NOT NULL
+), peaks AS (
+    SELECT terminal, instant::DATE AS gate_date, max(inside) AS most_inside
+    FROM (
+        SELECT terminal, instant, count(place) AS inside FROM instants
+        LEFT JOIN stays ON place = terminal AND entered <= instant AND exited > instant GROUP BY ALL
+    )
+    GROUP BY ALL
+), move_counts AS (
+    SELECT terminal, moment::DATE AS gate_date, count(*) AS moves
+    FROM (SELECT DISTINCT terminal, truck_key, point_event, moment FROM moves) GROUP BY ALL
 )
-SELECT terminal, gate_date, overnight_trucks, max(greatest(inside, overnight_trucks)) AS peak_trucks
-FROM counted GROUP BY ALL
-"""
-
-POINTS_STATEMENT = rf"""
-SELECT branch, terminal, date_trunc('month', event_ts)::DATE AS month_start,
-    count(*) AS transactions, sum(amount)::DOUBLE AS points,
+SELECT terminal, gate_date,
+    count(*) FILTER (entered < gate_date AND exited >= gate_date) AS overnight_trucks,
+    greatest(most_inside, overnight_trucks) AS peak_trucks, coalesce(moves, 0) AS gate_moves,
+    count(*) FILTER (known_on = gate_date AND (came_at IS NULL) <> (left_at IS NULL)) AS open_stays,
+    count(*) FILTER (known_on = gate_date AND left_at <= came_at) AS bad_stays,
+    count(*) FILTER (known_on = gate_date AND entered IS NULL) AS undated_stays
+FROM days JOIN peaks USING (terminal, gate_date) LEFT JOIN move_counts USING (terminal, gate_date)
+JOIN stays ON place = terminal
+GROUP BY terminal, gate_date, most_inside, moves
+"""
+
+POINTS_STATEMENT = f"""
+SELECT branch, terminal, date_trunc('month', coalesce(moment::DATE, listed_from))::DATE
+        AS month_start,
+    count(*) AS transactions, count(*) - count(moment) AS undated,
+    count(*) - count(amount) AS unpriced, coalesce(sum(amount), 0)::DOUBLE AS points,
     coalesce(sum(amount) FILTER (point_event IN ('LATE', 'NOSHOW')), 0)::DOUBLE AS penalty_points,
-    (sum(sum(amount)) OVER (PARTITION BY branch, terminal ORDER BY month_start))::DOUBLE
+    coalesce(sum(sum(amount)) OVER (PARTITION BY branch, terminal ORDER BY month_start), 0)::DOUBLE
         AS points_to_date
 FROM (
-    SELECT DISTINCT branch, terminal, booking, container, point_event, event_ts,
-        try_cast(points AS DECIMAL(11, 2)) AS amount
-    FROM ({TYPED_EVENTS})
-    WHERE event_ts IS NOT NULL AND regexp_full_match(points, '-?\d{{1,9}}(\.\d\d?)?')
+    SELECT branch, terminal, point_event, try_cast(points AS DECIMAL(28, 9)) AS amount,
+        min(moment) AS moment, min(window_start) AS listed_from
+    FROM ({BOOKED_EVENTS})
+    GROUP BY branch, terminal, booking, container, point_event, event_ts, amount,
+        if(event_ts IS NULL, event_date, NULL),
+        if(try_cast(points AS DECIMAL(28, 9)) IS NULL, points, NULL)
 )
 GROUP BY branch, terminal, month_start
 """
@@ -485,15 +522,20 @@ QUALIFY row_number() OVER (PARTITION BY reference_number ORDER BY event_ts, term
 """
 
 CUSTOMS_HOLD_DAYS = f"""
-SELECT reference_number, consignee, container_number, terminal, arrived_at, last_unreleased_at,
-    last_unreleased_at::DATE - arrived_at::DATE AS held_days,
+SELECT reference_number, consignee, container_number, terminal, event_ts AS arrived_at,
+    last_unreleased_at, last_unreleased_at::DATE - arrived_at::DATE AS held_days,
     greatest(held_days - 3, 0) AS chargeable_days
-FROM ({ARRIVALS_ACROSS_WINDOWS}) JOIN ({CONSOLIDATE_LEDGERS}) USING (reference_number)
+FROM ({CONSOLIDATE_LEDGERS}) JOIN ({EXTRACT_CONTAINER_NUMBERS}) USING (reference_number)
+JOIN ({DISTINCT_ARRIVALS}) USING (container_number)
 JOIN (
-    SELECT reference_number, max(captured_at) AS last_unreleased_at FROM ({USABLE_READS})
-    WHERE container_type = 'FCL' AND status IS DISTINCT FROM 'Released' GROUP BY reference_number
+    SELECT reference_number, max(captured_at) AS last_unreleased_at
+    FROM ({USABLE_READS}) JOIN ({RELEASE_MILESTONES}) USING (reference_number)
+    WHERE container_type = 'FCL' AND (released_at IS NULL OR captured_at < released_at)
+    GROUP BY reference_number
 ) USING (reference_number)
-WHERE container_number <> 'TBAU0000000' AND arrived_at < last_unreleased_at
+WHERE container_number NOT IN ('', 'TBAU0000000')
+    AND event_ts >= creation_date AND event_ts < last_unreleased_at
+QUALIFY row_number() OVER (PARTITION BY reference_number ORDER BY event_ts, terminal) = 1
 """
 
 UNDECLARED_ARRIVALS = f"""

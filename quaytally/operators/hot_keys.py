@@ -1,10 +1,12 @@
-"""Two window computations, rebuilt to stay parallel when one key holds most of the rows.
+"""Window computations, rebuilt to stay parallel when one key holds most of the rows.
 
 A window partitioned by a key sends all rows of that key to one task, and adaptive execution cannot
 split it. The placeholder container or a reference that is visited over and over would then decide
 how long a job takes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,3 +68,34 @@ def with_group_leader(rows: DataFrame, keys: list[str], member: Column) -> DataF
         )
     )
     return salted.join(totals, [*keys, "salt"]).drop("salt")
+
+
+def with_offsets(
+    rows: DataFrame, order: Sequence[str], amounts: dict[str, Column], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add, for each of `amounts`, its total over the earlier rows that have the same `keys`.
+
+    An amount of 1 gives a rank from 0. The rows are cut into ranges of even size, so a hot key
+    spans many. Only one total per key and range meets the others; each range then adds up its own
+    rows. The checkpoint fixes the cuts, which come from a sample, for both uses and for retries.
+
+    `order` has to identify a row within its keys, and no key may be null.
+    """
+    ranges = (
+        rows.repartitionByRange(*keys, *order)
+        .withColumn("range_id", F.spark_partition_id())
+        .checkpoint()
+    )
+    before = (Window.unboundedPreceding, -1)
+    earlier_ranges = Window.partitionBy(*keys).orderBy("range_id").rowsBetween(*before)
+    earlier_rows = Window.partitionBy(*keys, "range_id").orderBy(*order).rowsBetween(*before)
+    range_offsets = (
+        ranges.groupBy(*keys, "range_id")
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .withColumns({name: F.zeroifnull(F.sum(name).over(earlier_ranges)) for name in amounts})
+    )
+    row_offsets = {
+        name: F.col(name) + F.zeroifnull(F.sum(amount).over(earlier_rows))
+        for name, amount in amounts.items()
+    }
+    return ranges.join(range_offsets, [*keys, "range_id"]).withColumns(row_offsets).drop("range_id")

@@ -17,15 +17,17 @@ from quaytally.schemas import (
     LISTING_CELLS,
     WINDOW,
 )
+from quaytally.stores import current_ledger
 
 
-def ledger_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_lookups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every `check` call: is the reference stored in that window, and is it scraped?
 
-    The flag is given only if exactly one row matches.
+    The flag is given only if exactly one row matches. With an output folder, the answers come from
+    the ledgers as the jobs on that folder have left them.
     """
     calls = spark.read.schema(LEDGER_CALLS).parquet(f"{data_dir}/ledger_calls.parquet")
-    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
+    ledger = current_ledger(spark, data_dir, output_dir)
 
     checks = calls.where(F.col("call_type") == "check").select("call_id", *LEDGER_KEY).distinct()
     stored = ledger.groupBy(*LEDGER_KEY).agg(

@@ -28,14 +28,11 @@ from quaytally.schemas import (
     WINDOW,
 )
 
-# Shipments of this many containers or more count as one size.
-LARGEST_SIZE = 5
-
-# The forecast looks back this far, which also keeps out stray dates from other decades. Each week
-# counts a fixed share of the week after it, and the weekday pattern of all terminals counts as a
-# number of arrivals towards that of each one.
-HISTORY_WEEKS = 26
-WEEKLY_DECAY = 0.7
+# In the forecast each week counts a fixed share of the week after it. The volume follows the last
+# few weeks and the weekday pattern about half a year, so stray dates from other decades fade to
+# nothing. The pattern of all terminals counts as a number of arrivals towards that of each one.
+VOLUME_DECAY = 0.7
+PATTERN_DECAY = 0.97
 POOLED_ARRIVALS = 1_000
 BASELINE_DAYS = 28
 
@@ -158,12 +155,13 @@ def predict_arrival_lag(
 def declaration_traits(ledger: DataFrame) -> DataFrame:
     """Describe each declaration, by its earliest ledger row, in traits that are never null.
 
-    `kind` is its type, `size` its number of containers and `party` its consignee's plain name.
+    `kind` is its type and `party` its consignee's plain name. `size` classes its number of
+    containers as none, 1, 2, up to 4, up to 8 and so on.
     """
     fields = F.struct(
         "document_declaration_type", "consignee", "number_of_containers", "creation_date"
     )
-    size = F.least(F.greatest("number_of_containers", F.lit(0)), F.lit(LARGEST_SIZE))
+    size = F.zeroifnull(F.ceil(F.log2("number_of_containers")) + 1)
     return (
         ledger.groupBy("reference_number")
         .agg(F.min_by(fields, F.struct(*WINDOW)).alias("leading"))
@@ -248,21 +246,21 @@ def forecast_terminal_arrivals(
     )
 
     # Weeks count backwards from the day before the forecast. The weights of a young terminal add up
-    # over only the weeks since its first arrival.
+    # over only the weeks that it has been open, which is twice the mean age of its arrivals.
     age = F.datediff(F.lit(first_day), "arrival_date") - 1
     week, weekday = F.floor(age / 7), F.weekday("arrival_date")
-    is_recent = week < HISTORY_WEEKS
-    recent = F.when(is_recent, F.col("arrivals")).otherwise(0)
-    weeks_open = F.max(F.when(is_recent, week).otherwise(0)) + 1
-    total_weight = (1 - F.pow(WEEKLY_DECAY, weeks_open)) / (1 - WEEKLY_DECAY)
+    faded = F.col("arrivals") * F.pow(PATTERN_DECAY, week)
+    weeks_open = 2 * F.zeroifnull(F.try_divide(F.sum(faded * week), F.sum(faded))) + 1
+    total_weight = (1 - F.pow(VOLUME_DECAY, weeks_open)) / (1 - VOLUME_DECAY)
+    volume = F.sum(F.col("arrivals") * F.pow(VOLUME_DECAY, week)) / total_weight
     baseline = F.sum(F.when(age < BASELINE_DAYS, F.col("arrivals")).otherwise(0)) / BASELINE_DAYS
-    by_weekday = [F.sum(F.when(weekday == day, recent).otherwise(0)) for day in range(7)]
+    by_weekday = [F.sum(F.when(weekday == day, faded).otherwise(0)) for day in range(7)]
     terminals = (
         daily.where(age >= 0)
         .groupBy("terminal")
         .agg(
-            (F.sum(recent * F.pow(WEEKLY_DECAY, week)) / total_weight).alias("weekly_volume"),
-            F.sum(recent).alias("history"),
+            volume.alias("weekly_volume"),
+            F.sum(faded).alias("history"),
             F.array(*by_weekday).alias("by_weekday"),
             baseline.alias("baseline"),
         )

@@ -18,20 +18,6 @@ ARRIVAL = ["terminal", "container_number", "event_ts"]
 # A container that is silent for longer than this has left the terminal.
 VISIT_GAP_HOURS = 48
 TRAILING_DAYS = 7
-# No truck stays inside for longer. Where one seems to, one of its two dates is wrong.
-MAX_STAY_DAYS = 3
-
-# The booking portal's other events, and how it writes the points that an event costs.
-DEPARTURE_EVENT = "LEAVE"
-PENALTY_EVENTS = ("LATE", "NOSHOW")
-BOOKING_EVENTS = {
-    "arrived": ARRIVAL_EVENT,
-    "late": "LATE",
-    "amended": "AMEND",
-    "cancelled": "CANCEL",
-    "no_shows": "NOSHOW",
-}
-POINTS_FORM = r"\A-?[0-9]{1,9}(\.[0-9]{1,2})?\z"
 
 
 def parse_terminal_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,109 +189,3 @@ def terminal_daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     all_terminals = F.sum("arrivals").over(Window.partitionBy("arrival_date"))
     return daily.withColumn("day_share", F.col("arrivals") / all_terminals)
-
-
-def booking_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per terminal and week how truck bookings ended, and how long trucks stayed inside.
-
-    A booking belongs to the week of its first event. Its turn runs from its first arrival to its
-    last departure.
-    """
-    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
-
-    kind, event_ts = F.col("point_event"), F.col("event_ts")
-    turn = F.max(F.when(kind == DEPARTURE_EVENT, event_ts)) - F.min(
-        F.when(kind == ARRIVAL_EVENT, event_ts)
-    )
-    bookings = (
-        typed_events(records)
-        .where((F.col("booking") != "") & event_ts.isNotNull())
-        .groupBy("terminal", "booking")
-        .agg(
-            F.trunc(F.min(event_ts).cast("date"), "week").alias("week_start"),
-            (turn.cast("bigint") / 60).alias("turn_minutes"),
-            *(F.bool_or(kind == event).alias(name) for name, event in BOOKING_EVENTS.items()),
-        )
-    )
-    turn_minutes = F.when(F.col("turn_minutes") >= 0, F.col("turn_minutes"))
-    return bookings.groupBy("terminal", "week_start").agg(
-        F.count("*").alias("bookings"),
-        *(F.count_if(name).alias(name) for name in BOOKING_EVENTS),
-        F.avg(turn_minutes).alias("mean_turn_minutes"),
-    )
-
-
-def peak_trucks_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many trucks were inside each terminal at once, on each day with a gate move.
-
-    A booking's truck is inside from its first arrival until its last departure. Trucks are counted
-    by a running sum over those moves, first within each day and then from day to day, so that no
-    task sorts more than the minutes of a day or the days of a terminal.
-    """
-    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
-
-    kind, event_ts = F.col("point_event"), F.col("event_ts")
-    stays = (
-        typed_events(records)
-        .where(kind.isin(ARRIVAL_EVENT, DEPARTURE_EVENT) & (F.col("booking") != ""))
-        .groupBy("terminal", "booking")
-        .agg(
-            F.min(F.when(kind == ARRIVAL_EVENT, event_ts)).alias("came_at"),
-            F.max(F.when(kind == DEPARTURE_EVENT, event_ts)).alias("left_at"),
-        )
-        .where(F.col("came_at") < F.col("left_at"))
-        .where(F.col("left_at") - F.col("came_at") <= F.make_dt_interval(days=F.lit(MAX_STAY_DAYS)))
-    )
-    within_day = Window.partitionBy("terminal", "gate_date").orderBy("moment")
-    days = (
-        stays.unpivot("terminal", ["came_at", "left_at"], "move", "moment")
-        .groupBy("terminal", "moment")
-        .agg(F.sum(F.when(F.col("move") == "came_at", 1).otherwise(-1)).alias("change"))
-        .withColumn("gate_date", F.col("moment").cast("date"))
-        .withColumn("since_midnight", F.sum("change").over(within_day))
-        .groupBy("terminal", "gate_date")
-        .agg(F.sum("change").alias("change"), F.max("since_midnight").alias("highest_rise"))
-    )
-    by_day = Window.partitionBy("terminal").orderBy("gate_date")
-    overnight = F.sum("change").over(by_day) - F.col("change")
-    return days.withColumn("overnight_trucks", overnight).select(
-        "terminal",
-        "gate_date",
-        "overnight_trucks",
-        (F.col("overnight_trucks") + F.greatest("highest_rise", F.lit(0))).alias("peak_trucks"),
-    )
-
-
-def points_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the booking points that each terminal charged each branch, by month and to date.
-
-    Adding up the exports would charge overlapping windows twice, so each transaction counts once.
-    Charges are negative. `penalty_points` is the part that late and missing trucks caused.
-    """
-    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
-
-    points = F.col("points")
-    penalty = F.when(F.col("point_event").isin(*PENALTY_EVENTS), points).otherwise(0)
-    month_start = F.trunc(F.col("event_ts").cast("date"), "month").alias("month_start")
-    monthly = (
-        typed_events(records.where(points.rlike(POINTS_FORM)))
-        .where(F.col("event_ts").isNotNull())
-        .select("branch", "booking", *EVENT, points.cast("decimal(11, 2)"))
-        .distinct()
-        .groupBy("branch", "terminal", month_start)
-        .agg(
-            F.count("*").alias("transactions"),
-            F.sum(points).alias("points"),
-            F.sum(penalty).alias("penalty_points"),
-        )
-    )
-    to_date = F.sum(points).over(Window.partitionBy("branch", "terminal").orderBy("month_start"))
-    return monthly.select(
-        "branch",
-        "terminal",
-        "month_start",
-        "transactions",
-        points.cast("double"),
-        F.col("penalty_points").cast("double"),
-        to_date.cast("double").alias("points_to_date"),
-    )

@@ -5,7 +5,10 @@ Jobs that read HTML or CSV text have no statement. The tests compare those with
 
 from quaytally.operators.duckdb_sql import (
     CLASSIFY_DOCUMENTS,
+    CONSOLIDATE_LEDGERS,
     CONTAINER_NUMBER_CHECKS,
+    DECLARATION_HISTORY,
+    DECLARED_CONTAINER_COUNTS,
     DECLARED_CONTAINERS,
     DISTINCT_ARRIVALS,
     ELIGIBLE_DECLARATIONS,
@@ -14,6 +17,8 @@ from quaytally.operators.duckdb_sql import (
     KEY,
     PARSE_DECLARATIONS,
     READ_STATUS,
+    RELEASE_MILESTONES,
+    TERMINAL_EVENT_HISTORY,
     TYPED_EVENTS,
     WINDOW,
 )
@@ -120,22 +125,28 @@ FROM ({SHIPMENT_OUTCOMES}) WHERE needs_container AND NOT scraped
 """
 
 EXPLAIN_MISSING_ARRIVALS = f"""
-SELECT {KEY}, missing.container_number,
+SELECT {KEY}, container_number,
     CASE WHEN 'ARRIVE' IN kinds THEN 'unreadable_arrival_time'
-         WHEN event_ts IS NOT NULL THEN 'arrived_in_other_window'
+         WHEN event_ts >= creation_date + 14 THEN 'arrived_after_horizon'
+         WHEN event_ts >= creation_date THEN 'arrived_in_other_window'
          WHEN list_has_any(kinds, ['CANCEL', 'NOSHOW']) THEN 'booking_fell_through'
          WHEN kinds IS NOT NULL THEN 'booked_not_arrived'
+         WHEN event_ts < creation_date THEN 'arrived_before_declaration'
+         WHEN event_rows > 0 THEN 'booked_in_other_window'
          WHEN verdict = 'valid' THEN 'unknown_to_terminals' ELSE 'invalid_number' END AS cause,
     event_ts AS arrived_at, arrived.terminal
-FROM ({SHIPMENT_OUTCOMES}) missing JOIN ({CONTAINER_NUMBER_CHECKS}) USING (container_number)
+FROM ({SHIPMENT_OUTCOMES}) JOIN ({CONTAINER_NUMBER_CHECKS}) USING (container_number)
 LEFT JOIN (
     SELECT {WINDOW}, container AS container_number, list(point_event) AS kinds
     FROM terminal_events GROUP BY ALL
 ) USING ({WINDOW}, container_number)
-LEFT JOIN ({DISTINCT_ARRIVALS}) arrived ON arrived.container_number = missing.container_number
-    AND event_ts >= creation_date AND event_ts < creation_date + 14
+LEFT JOIN ({DISTINCT_ARRIVALS}) arrived USING (container_number)
 WHERE outcome = 'container_not_found'
-QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY event_ts, arrived.terminal) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY {KEY}
+    ORDER BY if(event_ts >= creation_date, event_ts, NULL) NULLS LAST,
+        if(event_ts >= creation_date, arrived.terminal, NULL), event_ts DESC, arrived.terminal DESC
+) = 1
 """
 
 WINDOW_FUNNEL = f"""
@@ -228,3 +239,62 @@ SELECT *, 'delete' FROM old_report ANTI JOIN new_report USING ({KEY})
 UNION ALL
 SELECT *, 'update' FROM (FROM new_report EXCEPT FROM old_report) SEMI JOIN old_report USING ({KEY})
 """
+
+SHIPMENT_TIMELINE = f"""
+WITH declarations AS MATERIALIZED ({CONSOLIDATE_LEDGERS}), entries AS (
+    SELECT reference_number, creation_date::TIMESTAMP AS happened_at, 1 AS source_no,
+        0 AS version_no, status AS detail, NULL AS terminal, NULL AS container_number
+    FROM declarations
+    UNION ALL
+    SELECT reference_number, valid_from, 2, version_no, status, NULL, NULL
+    FROM ({DECLARATION_HISTORY})
+    UNION ALL
+    SELECT reference_number, unnest([approved_at, released_at]), 3, 0,
+        unnest(['Approved', 'Released']), NULL, NULL
+    FROM ({RELEASE_MILESTONES})
+    UNION ALL
+    SELECT reference_number, event_ts, 4, 0, point_event, terminal, container_number
+    FROM (
+        SELECT DISTINCT reference_number, unnest(containers) AS container_number
+        FROM ({DECLARED_CONTAINER_COUNTS})
+    )
+    JOIN declarations USING (reference_number)
+    JOIN ({TERMINAL_EVENT_HISTORY}) USING (container_number)
+    WHERE container_number <> 'TBAU0000000'
+        AND event_ts::DATE BETWEEN creation_date AND creation_date + 13
+)
+SELECT reference_number,
+    row_number() OVER (
+        PARTITION BY reference_number
+        ORDER BY happened_at, source_no, version_no, detail, terminal, container_number
+    ) AS step_no,
+    happened_at, ['ledger', 'listing', 'customs', 'gate'][source_no] AS source, detail, terminal,
+    container_number
+FROM entries SEMI JOIN declarations USING (reference_number) WHERE happened_at IS NOT NULL
+"""
+
+ARCHIVE_COUNTS = f"""
+WITH crawled AS (
+    SELECT crawl_id, {WINDOW} FROM crawls JOIN run_windows USING (window_id)
+    WHERE window_start IS NOT NULL AND window_end IS NOT NULL
+), last_needed AS (
+    FROM (SELECT {KEY} FROM ledger_rows UNION SELECT {KEY} FROM ledger_calls)
+    QUALIFY row_number() OVER (
+        PARTITION BY reference_number ORDER BY window_end DESC, window_start DESC) = 1
+)
+SELECT table_name, {WINDOW}, coalesce(window_end < '2024-02-01', false) AS archived,
+    count(*) AS row_count
+FROM (
+    SELECT 'ledger_rows' AS table_name, {WINDOW} FROM ledger_rows
+    UNION ALL SELECT 'ledger_calls', {WINDOW} FROM ledger_calls
+    UNION ALL SELECT 'terminal_events', {WINDOW} FROM terminal_events
+    UNION ALL SELECT 'export_files', {WINDOW} FROM export_files
+    UNION ALL SELECT 'listing_cells', {WINDOW} FROM listing_cells NATURAL LEFT JOIN crawled
+    UNION ALL SELECT 'listing_pages', {WINDOW} FROM listing_pages NATURAL LEFT JOIN crawled
+    UNION ALL SELECT 'detail_reads', {WINDOW} FROM detail_reads NATURAL LEFT JOIN last_needed
+    UNION ALL SELECT 'detail_pages', {WINDOW} FROM detail_pages NATURAL LEFT JOIN last_needed
+    UNION ALL
+    SELECT 'declaration_texts', {WINDOW} FROM declaration_texts NATURAL LEFT JOIN last_needed
+)
+GROUP BY table_name, {WINDOW}
+"""

@@ -1,18 +1,23 @@
 """Jobs that keep the event store: the records of the newest export of every slot.
 
-Each filing adds one version to two tables in the output folder. `filed_slots` lists the slots that
-it replaces, and then `events` gets their records, in folders by window and terminal. A filing
-counts only once its records are complete, and a slot's records are those of the last filing that
-lists it. So filing costs only as much as is new, an export without records still empties its slot,
-and a stop during the write harms no slot.
+`quaytally.stores` describes the store. A filing costs as much as is new: it reads only the slots of
+the windows that its downloads are for, and writes only the exports that win their slot. A window
+that has been filed into many times is compacted on the way.
 """
 
+from collections import Counter
 from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytally.folders import complete_versions, next_version, scratch_folder
+from quaytally.folders import (
+    ensure_checkpoint_dir,
+    keep_folders,
+    newest_version,
+    next_version,
+    scratch_folder,
+)
 from quaytally.functions.values import LEDGER_FILE_NAME, SEARCH_DATE_FORMAT, folder_window
 from quaytally.operators.listings import MAX_WINDOW_SPAN_DAYS, checked_windows
 from quaytally.operators.terminals import typed_events
@@ -25,19 +30,31 @@ from quaytally.schemas import (
     TERMINAL_EVENTS,
     WINDOW,
 )
-from quaytally.sources.downloads import FINISHED_SUFFIX, export_records, unusable_exports
+from quaytally.sources.downloads import (
+    FINISHED_SUFFIX,
+    OPTIONAL_COLUMNS,
+    describe_exports,
+    export_records,
+)
+from quaytally.stores import (
+    filed_slots,
+    filing_folders,
+    in_windows,
+    stored_events,
+    window_folders,
+    windows_of,
+    without_windows,
+)
 
-FILED_SLOTS = """
-    branch STRING, terminal STRING, window_start DATE, window_end DATE,
-    downloaded_at TIMESTAMP_NTZ, export_id BIGINT, version INT
-"""
-STORED_EVENTS = f"""
-    {FILED_SLOTS}, container_number STRING, point_event STRING, event_date STRING,
-    event_ts TIMESTAMP_NTZ, is_arrival BOOLEAN
-"""
 FOLDERS = [*WINDOW, "terminal"]
 RECORD_COLUMNS = [*SLOT, "export_id", "container_number", "point_event", "event_ts"]
-STORED_COLUMNS = [*RECORD_COLUMNS, "downloaded_at", "event_date", "is_arrival"]
+BOOKING_COLUMNS = list(OPTIONAL_COLUMNS.values())
+STORED_COLUMNS = [*RECORD_COLUMNS, *BOOKING_COLUMNS, "downloaded_at", "event_date", "is_arrival"]
+
+# A window's records are never spread over more filings than this.
+MAX_FILINGS_PER_WINDOW = 8
+# The list of winning exports, at about 100 bytes each, is broadcast up to this many downloads.
+MAX_BROADCAST_EXPORTS = 500_000
 
 # A terminal's search page. The two places take its name in lower case and in upper case.
 EXPORT_URL_PATTERN = "https://%s.gate.example/transactions?facility=%s"
@@ -54,7 +71,7 @@ def land_terminal_exports(
     downloads = spark.read.schema(EXPORT_FILES).parquet(f"{data_dir}/export_files.parquet")
 
     earlier = None
-    if not complete_versions(spark, f"{output_dir}/events"):
+    if not newest_version(spark, f"{output_dir}/events"):
         earlier = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
 
     file_exports(downloads, output_dir, earlier)
@@ -67,7 +84,8 @@ def land_download_folder(
     """File one branch's `<terminal>.csv` files from window folders, and return the whole store.
 
     Window folders are named like `Mar 03 2025 - Mar 10 2025`. A file's modification time is taken
-    as its download time, so a file that was saved again replaces its slot.
+    as its download time, so a file that was saved again replaces its slot. Files outside such a
+    folder are listed in `stray_files`.
     """
     output_dir = output_dir or scratch_folder(spark)
     files = (
@@ -77,20 +95,20 @@ def land_download_folder(
     )
 
     file_name = F.substring_index("path", "/", -1)
-    downloads = (
-        files.where(file_name != LEDGER_FILE_NAME)
-        .withColumns(folder_window(F.col("path")))
-        .dropna(subset=WINDOW)
-        .select(
-            F.xxhash64("path", "modificationTime").alias("export_id"),
-            F.lit(branch).alias("branch"),
-            F.left(file_name, F.length(file_name) - len(FINISHED_SUFFIX)).alias("terminal"),
-            *WINDOW,
-            F.col("modificationTime").cast("timestamp_ntz").alias("downloaded_at"),
-            file_name.alias("file_name"),
-            F.col("content").cast("string").alias("csv_text"),
-        )
+    exports = files.where(file_name != LEDGER_FILE_NAME).withColumns(folder_window(F.col("path")))
+    has_window = F.col("window_start").isNotNull() & F.col("window_end").isNotNull()
+    downloads = exports.where(has_window).select(
+        F.xxhash64("path", "modificationTime").alias("export_id"),
+        F.lit(branch).alias("branch"),
+        F.left(file_name, F.length(file_name) - len(FINISHED_SUFFIX)).alias("terminal"),
+        *WINDOW,
+        F.col("modificationTime").cast("timestamp_ntz").alias("downloaded_at"),
+        file_name.alias("file_name"),
+        F.col("content").cast("string").alias("csv_text"),
     )
+
+    strays = exports.where(~has_window).select("path")
+    strays.write.parquet(next_version(spark, f"{output_dir}/stray_files"))
     file_exports(downloads, output_dir)
     return stored_events(spark, output_dir).select(*RECORD_COLUMNS)
 
@@ -98,80 +116,61 @@ def land_download_folder(
 def file_exports(downloads: DataFrame, output_dir: str, earlier: DataFrame | None = None) -> None:
     """Add one filing, with each slot's latest finished download unless a newer one is filed.
 
-    `earlier` are raw records from before the store. They fill the slots for which they are newer
-    than every download. Files that lack a required column are listed in `unusable_exports`.
+    `earlier` are raw records for the first filing to take over. They fill the slots for which they
+    are newer than every download. Files that lack a required column are listed in
+    `unusable_exports`. The downloads are read twice, to choose and to parse, and never shuffled.
     """
     spark = downloads.sparkSession
+    ensure_checkpoint_dir(spark)
     finished = downloads.where(F.col("file_name").endswith(FINISHED_SUFFIX))
-    unusable_exports(finished).write.parquet(next_version(spark, f"{output_dir}/unusable_exports"))
+    described = describe_exports(finished).checkpoint()
+    unusable = described.where(F.size("missing_columns") > 0)
+    unusable.write.parquet(next_version(spark, f"{output_dir}/unusable_exports"))
+
+    slot_folders, event_folders = filing_folders(spark, output_dir)
+    windows = windows_of(described) if slot_folders else set()
+    filings = Counter(window for path in slot_folders for window in window_folders(spark, path))
+    crowded = {window for window in windows if filings[window] >= MAX_FILINGS_PER_WINDOW}
 
     # An export that is filed already has a version and so beats its own copy: filing the same files
     # again does nothing. The ids of earlier records are not comparable, and they lose a tie.
-    offers = finished.select(*SLOT, "downloaded_at", "export_id")
+    offers = described.select(*SLOT, "downloaded_at", "export_id")
     if earlier is not None:
         earlier_slots = earlier.select(*SLOT, "downloaded_at").distinct()
         offers = offers.unionByName(earlier_slots, allowMissingColumns=True)
+    filed = filed_slots(spark, output_dir).where(in_windows(windows))
     winners = (
-        offers.unionByName(filed_slots(spark, output_dir), allowMissingColumns=True)
+        offers.unionByName(filed, allowMissingColumns=True)
         .groupBy(*SLOT)
         .agg(F.max(F.struct("downloaded_at", "export_id", "version")).alias("newest"))
-        .where(F.col("newest.version").isNull())
-        .select(*SLOT, "newest.downloaded_at", "newest.export_id")
+        .withColumn("is_new", F.col("newest.version").isNull())
+        .where(F.col("is_new") | in_windows(crowded))
+        .select(*SLOT, "newest.downloaded_at", "newest.export_id", "is_new")
     )
     slots_path = next_version(spark, f"{output_dir}/filed_slots")
-    winners.write.parquet(slots_path)
-
-    # Read back, the list has a known size. While that is small, Spark broadcasts it and the records
-    # are not shuffled for these joins.
-    new_slots = spark.read.schema(winners.schema).parquet(slots_path)
-    newest_files = finished.join(new_slots, "export_id", "left_semi")
-    events = typed_events(export_records(newest_files)).select(*STORED_COLUMNS)
+    keep_folders(spark, slots_path, without_windows(spark, slot_folders, crowded))
+    winners.hint("rebalance", *WINDOW).write.partitionBy(*WINDOW).parquet(slots_path, mode="append")
+
+    slots = spark.read.schema(winners.schema).parquet(slots_path)
+    download = [*SLOT, "downloaded_at", "export_id"]
+    new = slots.where(F.col("is_new")).select(*download).dropna()
+    if described.count() <= MAX_BROADCAST_EXPORTS:
+        records = export_records(finished.join(F.broadcast(new), download, "left_semi"))
+    else:
+        records = export_records(finished).join(new, download)
+    events = typed_events(records).select(*STORED_COLUMNS)
     if earlier is not None:
-        taken_over = earlier.join(new_slots.where(F.col("export_id").isNull()), SLOT, "left_semi")
+        taken_over = earlier.join(slots.where(F.col("export_id").isNull()), SLOT, "left_semi")
         events = events.unionByName(typed_events(taken_over).select(*STORED_COLUMNS))
+    if crowded:
+        in_crowded = stored_events(spark, output_dir).where(in_windows(crowded))
+        carried_on = in_crowded.join(slots.where(F.col("is_new")), SLOT, "left_anti")
+        events = events.unionByName(carried_on.select(*STORED_COLUMNS))
 
     events_path = f"{output_dir}/events/{basename(slots_path)}"
-    events.hint("rebalance", *FOLDERS).write.partitionBy(*FOLDERS).parquet(events_path)
-
-
-def filed_slots(spark: SparkSession, output_dir: str) -> DataFrame:
-    """List the slots of every complete filing, each with the filing's `version`."""
-    filings = complete_versions(spark, f"{output_dir}/events")
-    if not filings:
-        return spark.createDataFrame([], FILED_SLOTS).limit(0)
-    slots_dir = f"{output_dir}/filed_slots"
-    return (
-        spark.read.schema(FILED_SLOTS)
-        .option("basePath", slots_dir)
-        .parquet(*(f"{slots_dir}/{basename(filing)}" for filing in filings))
-    )
-
-
-def stored_events(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Merge the complete filings, leaving out the records of slots that were filed again later."""
-    events_dir = f"{output_dir}/events"
-    filings = complete_versions(spark, events_dir)
-    if not filings:
-        return spark.createDataFrame([], STORED_EVENTS).limit(0)
-    records = spark.read.schema(STORED_EVENTS).option("basePath", events_dir).parquet(*filings)
-    # The folder of an empty name reads as null, and a terminal is never null.
-    events = records.fillna({"terminal": ""})
-    if len(filings) == 1:
-        return events
-    replaced = (
-        filed_slots(spark, output_dir)
-        .withColumn("last_version", F.max("version").over(Window.partitionBy(*SLOT)))
-        .where(F.col("version") < F.col("last_version"))
-    )
-    return events.join(replaced, [*SLOT, "version"], "left_anti")
-
-
-def current_events(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Take the typed events from the store, or from `terminal_events` while there is no store."""
-    if complete_versions(spark, f"{output_dir}/events"):
-        return stored_events(spark, output_dir)
-    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
-    return typed_events(records)
+    keep_folders(spark, events_path, without_windows(spark, event_folders, crowded))
+    by_folder = events.hint("rebalance", *FOLDERS)
+    by_folder.write.partitionBy(*FOLDERS).parquet(events_path, mode="append")
 
 
 def compact_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +178,7 @@ def compact_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Empty slots stay listed and keep older downloads out. Returns the slots.
     """
-    if len(complete_versions(spark, f"{data_dir}/events")) < 2:
+    if len(filing_folders(spark, data_dir)[0]) < 2:
         return filed_slots(spark, data_dir).drop("version")
     slots = (
         filed_slots(spark, data_dir)
@@ -190,9 +189,9 @@ def compact_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     events = stored_events(spark, data_dir).select(*STORED_COLUMNS).hint("rebalance", *FOLDERS)
 
     slots_path = next_version(spark, f"{data_dir}/filed_slots")
-    slots.write.parquet(slots_path)
+    slots.hint("rebalance", *WINDOW).write.partitionBy(*WINDOW).parquet(slots_path)
     events.write.partitionBy(*FOLDERS).parquet(f"{data_dir}/events/{basename(slots_path)}")
-    return spark.read.schema(slots.schema).parquet(slots_path)
+    return spark.read.schema(slots.schema).parquet(slots_path).select(*slots.columns)
 
 
 def export_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,36 +1,27 @@
 """Jobs that keep the ledgers: each window's accepted declarations, every reference stored once.
 
-The ledgers live in `<output_dir>/ledger` as CSV with a header, one folder per window. Each job
-starts from the current ledgers and writes them anew as the next version. So a job that stops loses
-no row, and a ledger that loses its last row is simply absent from the new version. Until a first
-version exists, the `ledger_rows` table of the data folder is the starting point.
-
-Rows are rebalanced by window before they are written, which gives a small window one file and
-splits a large one over many tasks.
+Each job starts from the current ledgers in its output folder, which `quaytally.stores` describes.
+It works out the keys that change, reading only the ledgers of the windows concerned, and writes
+only the windows in which something did change. A job that stops loses no row.
 """
 
-from posixpath import basename
-from uuid import uuid4
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quaytally.folders import (
-    complete_versions,
-    ensure_checkpoint_dir,
-    next_version,
-    scratch_folder,
-)
+from quaytally.folders import ensure_checkpoint_dir, next_version, scratch_folder
 from quaytally.functions.values import ACCEPTED_STATUS, LEDGER_FILE_NAME, RELEASED, folder_window
 from quaytally.operators.containers import latest_containers
-from quaytally.operators.documents import DOCUMENT_FIELDS, latest_documents, reject_ledger_keys
-from quaytally.operators.hot_keys import with_previous
+from quaytally.operators.documents import (
+    DOCUMENT_FIELDS,
+    latest_documents,
+    latest_of_pages_and_reads,
+    reject_ledger_keys,
+)
 from quaytally.operators.listings import apply_crawl_rules, typed_declarations, window_days
 from quaytally.schemas import (
     CRAWLS,
     DECLARATION_FIELDS,
-    DECLARATION_TEXTS,
     DETAIL_PAGES,
     DETAIL_READS,
     LEDGER_CALLS,
@@ -42,62 +33,25 @@ from quaytally.schemas import (
     RUN_WINDOWS,
     WINDOW,
 )
-from quaytally.sources.pages import detail_visits, listing_rows
-
-_CSV_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    # Quotes are doubled. Left at its default, the second option would swallow NUL characters.
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    # With a fixed record separator, carriage returns inside a value are left alone.
-    "lineSep": "\n",
-    "dateFormat": "yyyy-MM-dd",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-# Null is written as an empty field and the empty text as `""`, so no text is reserved for null.
-# Files with line breaks inside values cannot be split for reading, so they are kept short.
-CSV_WRITE_OPTIONS = {**_CSV_DIALECT, "maxRecordsPerFile": 1_000_000}
-CSV_READ_OPTIONS = {
-    **_CSV_DIALECT,
-    "multiLine": True,
-    # By default the reader takes `""` for null too. A marker that no file holds stops that.
-    "nullValue": uuid4().hex,
-    # Refuse other headers and malformed records instead of binding columns by position.
-    "enforceSchema": False,
-    "mode": "FAILFAST",
-}
+from quaytally.sources.pages import listing_rows
+from quaytally.stores import (
+    CALL,
+    CRAWL,
+    CSV_READ_OPTIONS,
+    CSV_WRITE_OPTIONS,
+    STORED,
+    current_ledger,
+    current_texts,
+    in_windows,
+    store_ledger,
+    windows_of,
+)
 
 # The portal's addresses, to which a reference number is appended.
 DETAIL_URL_PREFIX = "https://customs.example/detail?ApplNo="
 PDF_URL_PREFIX = "https://customs.example/pdf?aplid="
 
 
-def current_ledger(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Put together the ledgers as they stand: the newest version, and what was streamed in since.
-
-    Streamed rows carry the `row_id` of their listing row. The next version takes them over.
-    """
-    versions = complete_versions(spark, f"{output_dir}/ledger")
-    if versions:
-        stored = spark.read.schema(LEDGER_ROWS).options(**CSV_READ_OPTIONS).csv(versions[-1])
-    else:
-        stored = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
-    ledger = stored.select(*LEDGER_COLUMNS, F.lit(None).cast("bigint").alias("row_id"))
-    streamed = complete_versions(spark, streamed_rows_dir(spark, output_dir))
-    if streamed:
-        ledger = ledger.unionByName(spark.read.schema(ledger.schema).parquet(*streamed))
-    return ledger
-
-
-def streamed_rows_dir(spark: SparkSession, output_dir: str) -> str:
-    """Name the table to which a stream adds rows on top of the newest version of the ledgers."""
-    versions = complete_versions(spark, f"{output_dir}/ledger")
-    newest = basename(versions[-1]) if versions else "version=none"
-    return f"{output_dir}/streamed_ledger_rows/ledger_{newest}"
-
-
 def crawl_listing_to_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -124,23 +78,26 @@ def add_listing_pages(
     differ, and a stored row comes before them all.
     """
     spark = pages.sparkSession
-    # Each of these is used twice, and the HTML should be parsed only once.
+    # The rows are used several times, and the HTML should be parsed only once.
     rows = typed_declarations(listing_rows(pages)).checkpoint()
-    crawled = apply_crawl_rules(rows, crawls, requests).drop("branch", "started_at").checkpoint()
+    crawled = apply_crawl_rules(rows, crawls, requests)
 
-    # Stored rows have no capture time, and null sorts first.
-    sighting = F.struct("captured_at", "page_id", "seq", *DECLARATION_FIELDS, "scraped")
-    winners = (
+    crawled_windows = windows_of(
+        requests.join(crawls.join(rows.select("crawl_id").distinct(), "crawl_id"), "window_id")
+    )
+    sighting = F.struct("captured_at", "page_id", "seq", *DECLARATION_FIELDS)
+    stored_keys = stored.where(in_windows(crawled_windows)).select(*LEDGER_KEY)
+    # Stored keys have no capture time, and null sorts first.
+    added = (
         crawled.where(F.col("reject_reason").isNull())
-        .withColumn("scraped", F.lit(False))
-        .unionByName(stored, allowMissingColumns=True)
+        .unionByName(stored_keys, allowMissingColumns=True)
         .groupBy(*LEDGER_KEY)
         .agg(F.min(sighting).alias("first"))
-        .select(*LEDGER_KEY, "first.*", F.col("first.page_id").isNotNull().alias("added"))
-        .hint("rebalance", *WINDOW)
+        .where(F.col("first.page_id").isNotNull())
+        .select(*LEDGER_KEY, "first.*", F.lit(False).alias("scraped"), F.lit(CRAWL).alias("origin"))
         .checkpoint()
     )
-    skipped = crawled.join(winners.where(F.col("added")), ["page_id", "seq"], "left_anti").select(
+    skipped = crawled.join(added, ["page_id", "seq"], "left_anti").select(
         "page_id",
         "crawl_id",
         "seq",
@@ -148,12 +105,15 @@ def add_listing_pages(
         F.when(F.col("status").isNull(), "parse").otherwise("eligibility").alias("stage"),
         F.coalesce("reject_reason", F.lit("duplicate")).alias("reject_reason"),
     )
+    ledger = (
+        stored.select(*LEDGER_COLUMNS, "origin", F.lit(False).alias("added"))
+        .distinct()
+        .union(added.select(*LEDGER_COLUMNS, "origin", F.lit(True)))
+    )
 
     skipped.write.parquet(next_version(spark, f"{output_dir}/skipped_listing_rows"))
-    ledger = winners.select(*LEDGER_COLUMNS)
-    ledger_path = next_version(spark, f"{output_dir}/ledger")
-    ledger.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
-    return winners.select(*LEDGER_COLUMNS, "added")
+    store_ledger(ledger, added, output_dir)
+    return ledger.drop("origin")
 
 
 def backfill_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -166,27 +126,26 @@ def backfill_ledger(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or scratch_folder(spark)
     cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
-    stored = current_ledger(spark, data_dir, output_dir).select(*LEDGER_COLUMNS)
+    stored = current_ledger(spark, data_dir, output_dir).drop("row_id")
 
-    # Stored rows have no capture time, and null sorts first.
-    sighting = F.struct("captured_at", "row_id", *DECLARATION_FIELDS, "scraped")
-    winners = (
+    sighting = F.struct("captured_at", "row_id", *DECLARATION_FIELDS)
+    stored_keys = stored.where(in_windows(windows_of(requests))).select(*LEDGER_KEY)
+    # Stored keys have no capture time, and null sorts first.
+    added = (
         typed_declarations(cells)
         .where(F.col("status") == ACCEPTED_STATUS)
         .join(F.broadcast(window_days(requests)), F.col("creation_date") == F.col("day"))
-        .withColumn("scraped", F.lit(False))
-        .unionByName(stored, allowMissingColumns=True)
+        .unionByName(stored_keys, allowMissingColumns=True)
         .groupBy(*LEDGER_KEY)
         .agg(F.min(sighting).alias("first"), (F.count("*") - 1).alias("refused"))
+        .where(F.col("first.row_id").isNotNull())
         .select(*LEDGER_KEY, "first.*", "refused")
-        .hint("rebalance", *WINDOW)
+        .withColumns({"scraped": F.lit(False), "origin": F.lit(CRAWL)})
         .checkpoint()
     )
 
-    ledger = winners.select(*LEDGER_COLUMNS)
-    ledger_path = next_version(spark, f"{output_dir}/ledger")
-    ledger.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
-    return winners.where(F.col("row_id").isNotNull()).select(*LEDGER_COLUMNS, "row_id", "refused")
+    store_ledger(stored.distinct().union(added.select(*stored.columns)), added, output_dir)
+    return added.select(*LEDGER_COLUMNS, "row_id", "refused")
 
 
 def delete_references(
@@ -195,15 +154,15 @@ def delete_references(
     """Remove every key that a `remove` call names. Writes `ledger` and returns what remains."""
     output_dir = output_dir or scratch_folder(spark)
     calls = spark.read.schema(LEDGER_CALLS).parquet(f"{data_dir}/ledger_calls.parquet")
-    stored = current_ledger(spark, data_dir, output_dir).select(*LEDGER_COLUMNS)
+    stored = current_ledger(spark, data_dir, output_dir)
 
-    removed = calls.where(F.col("call_type") == "remove").select(*LEDGER_KEY).distinct()
-    # Once `removed` is rebalanced, adaptive execution can split a row that has very many copies.
-    remaining = stored.join(removed.hint("rebalance"), LEDGER_KEY, "left_anti")
+    named = calls.where(F.col("call_type") == "remove").select(*LEDGER_KEY)
+    stored_keys = stored.where(in_windows(windows_of(named))).select(*LEDGER_KEY)
+    removed = stored_keys.distinct().join(named.distinct(), LEDGER_KEY)
+    # Once the keys are rebalanced, adaptive execution can split a row that has very many copies.
+    remaining = stored.join(named.distinct().hint("rebalance"), LEDGER_KEY, "left_anti")
 
-    ledger = remaining.hint("rebalance", *WINDOW)
-    ledger_path = next_version(spark, f"{output_dir}/ledger")
-    ledger.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
+    store_ledger(remaining, removed, output_dir)
     return current_ledger(spark, data_dir, output_dir).select(*LEDGER_COLUMNS)
 
 
@@ -212,62 +171,141 @@ def replay_ledger_calls(
 ) -> DataFrame:
     """Apply a log of adds and removes to the ledgers in the order in which they were called.
 
-    A key is present after any add and absent after any remove. So an add is refused exactly if the
-    entry before it is an add, with a stored row standing for an add before all calls, and nothing
-    has to be replayed one by one.
+    An add never changes a row that is present, but a key that was removed may be stored again.
+    Writes `refused_adds` and `ledger`. Returns the ledgers with the `call_id` that stored each row.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or scratch_folder(spark)
+    calls = spark.read.schema(LEDGER_CALLS).parquet(f"{data_dir}/ledger_calls.parquet")
+    stored = current_ledger(spark, data_dir, output_dir)
 
-    Writes `ledger` and `refused_adds`. Returns the ledgers with the `call_id` that stored each row.
+    changes = calls.where(F.col("call_type").isin("add", "remove"))
+    answers = answer_calls(changes, stored).checkpoint()
+
+    refused = answers.where(F.col("outcome") == "refused")
+    refused_path = next_version(spark, f"{output_dir}/refused_adds")
+    refused.select("call_id", "called_at", *LEDGER_KEY).write.parquet(refused_path)
+    return _apply_answers(answers, stored.distinct(), output_dir).drop("origin")
+
+
+def answer_ledger_calls(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer every add, remove and check from the ledger as all earlier calls have left it.
+
+    Writes `call_answers` and then `ledger`, so a run after a stop gives the same answers, and later
+    lookups see the changes. Returns the answers, which `answer_calls` explains.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_folder(spark)
     calls = spark.read.schema(LEDGER_CALLS).parquet(f"{data_dir}/ledger_calls.parquet")
-    stored = current_ledger(spark, data_dir, output_dir).select(*LEDGER_COLUMNS).distinct()
+    stored = current_ledger(spark, data_dir, output_dir)
 
-    is_add = (F.col("call_type") == "add") & F.col("declaration").isNotNull()
-    changes = (
-        calls.where(is_add | (F.col("call_type") == "remove"))
-        .select(*LEDGER_KEY, "called_at", "call_id", is_add.alias("is_add"), "declaration.*")
-        .distinct()
+    answered = answer_calls(calls, stored).checkpoint()
+    answers = answered.select(
+        "call_id", "call_type", *LEDGER_KEY, "match_count", "scraped", "stored_by", "outcome"
     )
-    # Null times sort first, which puts the stored rows before all calls.
-    present_at_start = (
-        stored.select(*LEDGER_KEY)
-        .join(changes.select(*LEDGER_KEY).distinct(), LEDGER_KEY)
-        .withColumn("is_add", F.lit(True))
+
+    answers.write.parquet(next_version(spark, f"{output_dir}/call_answers"))
+    _apply_answers(answered, stored, output_dir)
+    return answers
+
+
+def answer_calls(calls: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to each distinct call what it finds under its key, and its `outcome`.
+
+    `match_count` counts the key's rows just before the call, `scraped` is the flag if there is
+    exactly one, and `stored_by` is the add that stored it, if any did.
+
+    Nothing is replayed one by one. A key holds its `stored` rows until the first remove, and
+    otherwise the first add since the last remove. That deciding call is a maximum over the earlier
+    ones, so it can be found within ranges of even size first, and then from range to range. A key
+    with very many calls is thus spread over many tasks.
+    """
+    kind, order = F.col("call_type"), ["called_at", "call_id"]
+    is_add, is_remove = (kind == "add") & F.col("declaration").isNotNull(), kind == "remove"
+    before = (Window.unboundedPreceding, -1)
+
+    # Most removes up to it, then an add before a remove, and then the earliest: that call decides.
+    in_range = Window.partitionBy(*LEDGER_KEY, "range_id").orderBy(*order)
+    change = F.struct(
+        F.count_if(is_remove).over(in_range).alias("removes"),
+        is_add.alias("is_add"),
+        (-F.row_number().over(in_range)).alias("earliness"),
+        "call_id",
     )
-    entries = changes.unionByName(present_at_start, allowMissingColumns=True)
-    log = (
-        with_previous(entries, LEDGER_KEY, ["called_at", "call_id"], ["is_add"])
-        .where(F.col("call_id").isNotNull())
-        .withColumn("is_refused", F.col("is_add") & F.col("previous.is_add").eqNullSafe(True))
+    ranges = (
+        calls.distinct()
+        .repartitionByRange(*LEDGER_KEY, *order)
+        .withColumn("range_id", F.spark_partition_id())
+        .withColumn("change", F.when(is_add | is_remove, change))
+        .withColumn("decider_in_range", F.max("change").over(in_range.rowsBetween(*before)))
+        # Both uses below have to see the same cuts.
         .checkpoint()
     )
+
+    def across_ranges(name: str) -> Column:
+        removes = F.col(f"{name}.removes") + F.col("earlier_removes")
+        return F.col(name).withField("removes", removes).withField("earliness", -F.col("range_id"))
+
+    earlier_ranges = Window.partitionBy(*LEDGER_KEY).orderBy("range_id").rowsBetween(*before)
+    originals = (
+        stored.where(in_windows(windows_of(ranges)))
+        .groupBy(*LEDGER_KEY)
+        .agg(F.count("*").alias("original_rows"), F.bool_or("scraped").alias("original_flag"))
+    )
+    range_starts = (
+        ranges.groupBy(*LEDGER_KEY, "range_id")
+        .agg(F.max("change").alias("last"))
+        .withColumn("earlier_removes", F.zeroifnull(F.sum("last.removes").over(earlier_ranges)))
+        .withColumn("decider_before_range", F.max(across_ranges("last")).over(earlier_ranges))
+        .join(originals, LEDGER_KEY, "left")
+    )
+
+    decider = F.greatest(F.col("decider_before_range"), across_ranges("decider_in_range"))
+    is_original = F.col("original_rows").isNotNull() & (F.zeroifnull(decider["removes"]) == 0)
+    stored_by = F.when(~is_original & decider["is_add"], decider["call_id"])
+    match_count = F.when(is_original, F.col("original_rows")).otherwise(
+        stored_by.isNotNull().cast("bigint")
+    )
+    is_present = F.col("match_count") > 0
+    outcome = (
+        F.when(kind == "check", F.when(is_present, "cached").otherwise("not_cached"))
+        .when(is_add, F.when(is_present, "refused").otherwise("added"))
+        .when(is_remove, F.when(is_present, "removed").otherwise("not_found"))
+        .otherwise("ignored")
+    )
+    flag = F.when(F.col("match_count") == 1, is_original & F.col("original_flag"))
+    return (
+        ranges.join(range_starts, [*LEDGER_KEY, "range_id"])
+        .withColumns({"match_count": match_count, "stored_by": stored_by})
+        .withColumns({"scraped": flag, "outcome": outcome})
+        .select(*calls.columns, "match_count", "scraped", "stored_by", "outcome")
+    )
+
+
+def _apply_answers(answers: DataFrame, stored: DataFrame, output_dir: str) -> DataFrame:
+    """Store and return the ledgers as each key's last successful add or remove leaves them."""
     last_changes = (
-        log.where(~F.col("is_refused"))
+        answers.where(F.col("outcome").isin("added", "removed"))
         .groupBy(*LEDGER_KEY)
-        .agg(F.max(F.struct("called_at", "call_id", "is_add", *DECLARATION_FIELDS)).alias("last"))
+        .agg(F.max(F.struct("called_at", "call_id", "outcome", "declaration")).alias("last"))
+    )
+    added = last_changes.where(F.col("last.outcome") == "added").select(
+        *LEDGER_KEY,
+        "last.declaration.*",
+        F.lit(False).alias("scraped"),
+        F.lit(CALL).alias("origin"),
+        "last.call_id",
     )
-    is_untouched = F.col("last").isNull()
+    # Once the keys are rebalanced, adaptive execution can split a row that has very many copies.
+    changed_keys = last_changes.select(*LEDGER_KEY).hint("rebalance")
     ledger = (
-        stored.join(last_changes, LEDGER_KEY, "full")
-        .where(is_untouched | F.col("last.is_add"))
-        .select(
-            *LEDGER_KEY,
-            *(
-                F.when(is_untouched, F.col(name)).otherwise(F.col("last")[name]).alias(name)
-                for name in DECLARATION_FIELDS
-            ),
-            (is_untouched & F.col("scraped")).alias("scraped"),
-            "last.call_id",
-        )
-        .hint("rebalance", *WINDOW)
-        .checkpoint()
+        stored.join(changed_keys, LEDGER_KEY, "left_anti")
+        .select(*LEDGER_COLUMNS, "origin")
+        .unionByName(added, allowMissingColumns=True)
     )
-
-    refused = log.where(F.col("is_refused")).select("call_id", "called_at", *LEDGER_KEY)
-    refused.write.parquet(next_version(spark, f"{output_dir}/refused_adds"))
-    ledger_path = next_version(spark, f"{output_dir}/ledger")
-    ledger.drop("call_id").write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
+    store_ledger(ledger, last_changes, output_dir)
     return ledger
 
 
@@ -283,27 +321,19 @@ def process_ledger_documents(
     output_dir = output_dir or scratch_folder(spark)
     pages = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
     reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
-    stored = current_ledger(spark, data_dir, output_dir).select(*LEDGER_COLUMNS).distinct()
+    stored = current_ledger(spark, data_dir, output_dir).distinct()
 
-    page_visits = detail_visits(pages).withColumnRenamed("page_id", "visit_id")
-    read_visits = reads.withColumnRenamed("read_id", "visit_id")
-    visits = page_visits.withColumn("is_page", F.lit(True)).unionByName(
-        read_visits.withColumn("is_page", F.lit(False))
-    )
-    documents = latest_documents(visits, order=["captured_at", "is_page", "visit_id"])
+    documents = latest_of_pages_and_reads(pages, reads)
     checked = (
         reject_ledger_keys(stored.join(documents, "reference_number", "left"))
-        .select(*LEDGER_COLUMNS, "reject_reason", *DOCUMENT_FIELDS)
-        .hint("rebalance", *WINDOW)
+        .select(*LEDGER_COLUMNS, "origin", "reject_reason", *DOCUMENT_FIELDS)
         .checkpoint()
     )
 
     is_sound = F.col("reject_reason").isNull()
     removed = checked.where(~is_sound).select(*LEDGER_KEY, "reject_reason")
     removed.write.parquet(next_version(spark, f"{output_dir}/removed_keys"))
-    ledger = checked.where(is_sound).select(*LEDGER_COLUMNS)
-    ledger_path = next_version(spark, f"{output_dir}/ledger")
-    ledger.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
+    store_ledger(checked.where(is_sound), removed, output_dir)
     return checked.select(*LEDGER_KEY, "reject_reason", *DOCUMENT_FIELDS)
 
 
@@ -312,48 +342,61 @@ def ledger_csv_round_trip(
 ) -> DataFrame:
     """Export the ledgers as CSV to `ledger_export`, and load them again without changing a value.
 
-    The ledgers of all exported and all requested windows are loaded. A window without a folder has
-    an empty ledger, and a file with another header is refused.
+    A window without a folder has an empty ledger, and a file with another header is refused.
     """
     output_dir = output_dir or scratch_folder(spark)
-    requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
     stored = current_ledger(spark, data_dir, output_dir).select(*LEDGER_COLUMNS)
 
     ledger = stored.distinct().hint("rebalance", *WINDOW)
     export_path = next_version(spark, f"{output_dir}/ledger_export")
     ledger.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(export_path)
 
-    # Each window is one folder, so the list is short, and the filter picks folders and not rows.
-    window = F.concat_ws("/", *WINDOW)
-    windows = stored.select(window).union(requests.dropna(subset=WINDOW).select(window)).distinct()
-    wanted = [row[0] for row in windows.collect()]
     loaded = spark.read.schema(LEDGER_ROWS).options(**CSV_READ_OPTIONS).csv(export_path)
-    return loaded.where(window.isin(wanted)).select(*LEDGER_COLUMNS)
+    return loaded.select(*LEDGER_COLUMNS)
 
 
 def import_ledger_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Make the files `<window folder>/cache/rows.csv` below `data_dir` the current ledgers.
+    """Make each file `<window folder>/cache/rows.csv` below `data_dir` its window's ledger.
 
-    Window folders are named like `Mar 03 2025 - Mar 10 2025`. Writes `ledger` and returns it.
+    Window folders are named like `Mar 03 2025 - Mar 10 2025`, and a file's records may end in LF or
+    in CRLF. Writes `stray_files` with the files outside such a folder, and `ledger`, in which other
+    windows stay as they are. Returns the ledgers.
     """
+    ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_folder(spark)
     file_schema = StructType([f for f in StructType.fromDDL(LEDGER_ROWS) if f.name not in WINDOW])
-    rows = (
+    find_files = {"pathGlobFilter": LEDGER_FILE_NAME, "recursiveFileLookup": True}
+    lines = spark.read.options(**find_files).text(data_dir, lineSep="\n")
+
+    # Left to guess the line ending, the CSV reader would also change it inside values.
+    path = F.col("_metadata.file_path")
+    is_crlf_header = F.col("value").endswith(",".join(file_schema.names) + "\r")
+    files = (
+        lines.groupBy(path.alias("path"))
+        .agg(F.when(F.bool_or(is_crlf_header), "\r\n").otherwise("\n").alias("ending"))
+        .withColumns(folder_window(F.col("path")))
+        .checkpoint()
+    )
+    has_window = F.col("window_start").isNotNull() & F.col("window_end").isNotNull()
+    # There is one file per window.
+    imported = files.where(has_window).collect()
+    with_lf, with_crlf = (
         spark.read.schema(file_schema)
-        .options(**CSV_READ_OPTIONS, pathGlobFilter=LEDGER_FILE_NAME, recursiveFileLookup=True)
-        .csv(data_dir)
+        .options(**CSV_READ_OPTIONS, **find_files)
+        .csv(data_dir, lineSep=ending)
+        .where(path.isin([file.path for file in imported if file.ending == ending]))
+        .withColumns({**folder_window(path), "origin": F.lit(STORED)})
+        .select(*LEDGER_COLUMNS, "origin")
+        for ending in ("\n", "\r\n")
     )
+    others = current_ledger(spark, None, output_dir).where(~in_windows(windows_of(files)))
 
-    ledger = (
-        rows.withColumns(folder_window(F.col("_metadata.file_path")))
-        .dropna(subset=WINDOW)
-        .hint("rebalance", *WINDOW)
-    )
-    ledger_path = next_version(spark, f"{output_dir}/ledger")
-    ledger.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
-    return current_ledger(spark, data_dir, output_dir).select(*LEDGER_COLUMNS)
+    strays = files.where(~has_window).select("path")
+    strays.write.parquet(next_version(spark, f"{output_dir}/stray_files"))
+    store_ledger(with_lf.union(with_crlf).union(others.drop("row_id")), files, output_dir)
+    return current_ledger(spark, None, output_dir).select(*LEDGER_COLUMNS)
 
 
 def document_fetch_manifest(
@@ -371,7 +414,7 @@ def document_fetch_manifest(
     """
     output_dir = output_dir or scratch_folder(spark)
     reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
-    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    texts = current_texts(spark, data_dir, output_dir)
     ledger = current_ledger(spark, data_dir, output_dir)
 
     needs_detail = ~F.col("release_status").eqNullSafe(RELEASED)

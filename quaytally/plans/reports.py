@@ -3,16 +3,24 @@
 Every ledger key ends in the report or among the rejects. It needs a sound document, and a full
 container that customs has not released also needs a container number with an arrival in the exports
 of its window. `shipment_outcomes` decides that for all jobs here.
+
+Given an output folder, a job works on the ledgers, exports and decoded PDFs that are stored there.
+Documents come from `detail_reads`, and with `saved_pages` from `detail_pages` as well.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaytally.folders import (
     complete_versions,
+    current_folders,
     ensure_checkpoint_dir,
+    keep_folders,
+    newest_version,
     next_version,
     scratch_folder,
 )
@@ -23,17 +31,20 @@ from quaytally.functions.values import (
     check_digit,
     declared_container,
 )
-from quaytally.operators.containers import PLACEHOLDER_SALTS, latest_containers, with_first_arrival
-from quaytally.operators.documents import latest_documents, reject_ledger_keys
+from quaytally.operators.containers import (
+    ARRIVAL_HORIZON_DAYS,
+    PLACEHOLDER_SALTS,
+    latest_containers,
+)
+from quaytally.operators.documents import (
+    latest_documents,
+    latest_of_pages_and_reads,
+    reject_ledger_keys,
+)
 from quaytally.operators.listings import typed_declarations, window_days
 from quaytally.operators.terminals import typed_events
-from quaytally.plans.exports import current_events, file_exports, stored_events
-from quaytally.plans.ledgers import (
-    CSV_READ_OPTIONS,
-    CSV_WRITE_OPTIONS,
-    add_listing_pages,
-    current_ledger,
-)
+from quaytally.plans.exports import file_exports, land_terminal_exports
+from quaytally.plans.ledgers import add_listing_pages, crawl_listing_to_ledger, replay_ledger_calls
 from quaytally.schemas import (
     CRAWLS,
     DECLARATION_FIELDS,
@@ -51,6 +62,18 @@ from quaytally.schemas import (
     WINDOW,
 )
 from quaytally.sources.pages import detail_visits
+from quaytally.stores import (
+    CSV_READ_OPTIONS,
+    STORED_LEDGER,
+    current_events,
+    current_ledger,
+    current_texts,
+    in_windows,
+    store_ledger,
+    stored_events,
+    windows_of,
+    without_windows,
+)
 
 REPORT = """
     window_start DATE, window_end DATE, reference_number STRING, document_number STRING,
@@ -70,6 +93,9 @@ REPORT_FIELDS = [
     "checked_date",
 ]
 REPORT_COLUMNS = [*LEDGER_KEY, *REPORT_FIELDS]
+# What settling a key needs of its ledger row, and all that such a row holds beside its key.
+SETTLING_FIELDS = ["status", "document_number", "creation_date", "scraped"]
+ALL_LEDGER_FIELDS = [*DECLARATION_FIELDS, "scraped", "origin"]
 
 # Why a ledger key is left out of the report, in the order in which the reasons are tried.
 REJECT_REASONS = [
@@ -83,7 +109,9 @@ REJECT_REASONS = [
 ]
 
 
-def shipment_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def shipment_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, saved_pages: bool = False
+) -> DataFrame:
     """Report declaration, document, release status, container and arrival for all ledgers.
 
     `checked_date` is the first arrival of a container that had to be traced. Writes `report` by
@@ -91,13 +119,13 @@ def shipment_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_folder(spark)
-    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
-    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
     ledger = current_ledger(spark, data_dir, output_dir)
+    documents = current_documents(spark, data_dir, saved_pages)
+    texts = current_texts(spark, data_dir, output_dir)
     events = current_events(spark, data_dir, output_dir)
 
     outcomes = (
-        shipment_outcomes(ledger, reads, texts, events)
+        shipment_outcomes(ledger, documents, texts, events)
         .select(*LEDGER_KEY, "report.*", "stage", "reject_reason")
         .hint("rebalance", *WINDOW)
         .checkpoint()
@@ -112,14 +140,35 @@ def shipment_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return spark.read.schema(REPORT).parquet(report_path).select(*REPORT_COLUMNS)
 
 
+def current_documents(spark: SparkSession, data_dir: str, saved_pages: bool) -> DataFrame:
+    """Give each reference the document of its latest visit.
+
+    A branch that saves its listing pages saves its detail pages too. So the keys that
+    `crawl_listing_to_ledger` adds have a document only with `saved_pages`.
+    """
+    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
+    if not saved_pages:
+        return latest_documents(reads)
+    pages = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    return latest_of_pages_and_reads(pages, reads)
+
+
 def shipment_outcomes(
-    ledger: DataFrame, reads: DataFrame, texts: DataFrame, events: DataFrame
+    ledger: DataFrame,
+    documents: DataFrame,
+    texts: DataFrame,
+    events: DataFrame,
+    fields: Sequence[str] = SETTLING_FIELDS,
 ) -> DataFrame:
-    """Follow each ledger key to its document, its container and that container's arrivals."""
+    """Follow each ledger key, with its `fields`, to its document, container and arrivals."""
+    # One shuffle both drops the copies and prepares the joins. A set has one row per window.
     shipments = (
-        ledger.dropDuplicates(LEDGER_KEY)
-        .join(latest_documents(reads), "reference_number", "left")
+        ledger.groupBy("reference_number")
+        .agg(F.collect_set(F.struct(*WINDOW, *fields)).alias("rows"))
+        .join(documents, "reference_number", "left")
         .join(latest_containers(texts), "reference_number", "left")
+        .select("*", F.inline("rows"))
+        .drop("rows")
     )
     return settle_shipments(trace_containers(shipments, events))
 
@@ -174,18 +223,20 @@ def settle_shipments(shipments: DataFrame) -> DataFrame:
     )
 
 
-def check_fcl_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_fcl_arrivals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, saved_pages: bool = False
+) -> DataFrame:
     """Show for each unreleased full-container shipment when its container reached a terminal.
 
     Only the exports of the shipment's own window count, and `arrivals` includes their repeats. A
     shipment without a container number or without an arrival has a `reject_reason`.
     """
-    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
-    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
-    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
-    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+    ledger = current_ledger(spark, data_dir, output_dir)
+    documents = current_documents(spark, data_dir, saved_pages)
+    texts = current_texts(spark, data_dir, output_dir)
+    events = current_events(spark, data_dir, output_dir)
     return (
-        shipment_outcomes(ledger.where(~F.col("scraped")), reads, texts, typed_events(records))
+        shipment_outcomes(ledger.where(~F.col("scraped")), documents, texts, events)
         .where(F.col("needs_container"))
         .select(
             *LEDGER_KEY,
@@ -199,63 +250,108 @@ def check_fcl_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def explain_missing_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_missing_arrivals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    horizon_days: int = ARRIVAL_HORIZON_DAYS,
+    saved_pages: bool = False,
+) -> DataFrame:
     """Give the likely cause for each shipment whose container was not found in its window.
 
-    The causes call for different steps: nothing if the container came in another window, a new
-    export if its time was unreadable, a call to the haulier, or a corrected declaration.
+    All events of the container count, whatever their window or date. The first cause that applies:
+
+    unreadable_arrival_time     the window's exports list an arrival, but without a readable time
+    arrived_in_other_window     it arrived within `horizon_days` from the declaration's day on
+    arrived_after_horizon       it arrived later than that, perhaps for another shipment
+    booking_fell_through        the window's exports list a cancellation or a no-show
+    booked_not_arrived          they list other events
+    arrived_before_declaration  all its readable arrivals are older than the declaration
+    booked_in_other_window      only other windows know it, and without a readable arrival
+    unknown_to_terminals        no export has ever listed this valid number
+    invalid_number              nor this one, whose form or check digit is wrong
+
+    `arrived_at` and `terminal` are those of the first arrival since the declaration, or else of the
+    last one before it.
     """
-    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
-    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
-    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
-    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+    ensure_checkpoint_dir(spark)
+    ledger = current_ledger(spark, data_dir, output_dir)
+    documents = current_documents(spark, data_dir, saved_pages)
+    texts = current_texts(spark, data_dir, output_dir)
+    events = current_events(spark, data_dir, output_dir)
 
-    events = typed_events(records)
-    not_found = (
-        shipment_outcomes(ledger.where(~F.col("scraped")), reads, texts, events)
-        .where(F.col("needs_container") & (F.col("reject_reason") == "container_not_found"))
-        .select(*LEDGER_KEY, "container_number", "creation_date")
-    )
+    # The events are read once. Even the placeholder is left with one row per window and day.
     kind, number = F.col("point_event"), F.col("container_number")
-    seen_in_window = (
-        records.groupBy(*WINDOW, F.col("container").alias("container_number"))
+    arrival = F.when(F.col("is_arrival"), F.struct("event_ts", "terminal"))
+    sightings = (
+        events.where(number.isNotNull())
+        .groupBy("container_number", *WINDOW, arrival["event_ts"].cast("date").alias("day"))
         .agg(
-            F.count("*").alias("event_rows"),
-            F.bool_or(kind == ARRIVAL_EVENT).alias("has_arrival_row"),
+            F.min(arrival).alias("first"),
+            F.max(arrival).alias("last"),
+            F.bool_or(kind == ARRIVAL_EVENT).alias("lists_arrival"),
             F.bool_or(kind.isin("CANCEL", "NOSHOW")).alias("fell_through"),
         )
-        # Once this is rebalanced, adaptive execution can split a number that is missing often.
-        .hint("rebalance")
+        .checkpoint()
+    )
+    arrivals = sightings.select("*", "first.*", F.col("day").isNotNull().alias("is_arrival"))
+    not_found = (
+        shipment_outcomes(ledger.where(~F.col("scraped")), documents, texts, arrivals)
+        .where(F.col("needs_container") & (F.col("reject_reason") == "container_not_found"))
+        .select(*LEDGER_KEY, "container_number", "creation_date")
     )
+
+    in_window = F.col("listed_in") == F.struct(*WINDOW)
+    days_later = F.datediff(F.col("next.event_ts").cast("date"), "creation_date")
     cause = (
-        F.when(F.col("has_arrival_row"), "unreadable_arrival_time")
-        .when(F.col("arrived_at").isNotNull(), "arrived_in_other_window")
+        F.when(F.col("lists_arrival"), "unreadable_arrival_time")
+        .when(days_later < horizon_days, "arrived_in_other_window")
+        .when(days_later >= horizon_days, "arrived_after_horizon")
         .when(F.col("fell_through"), "booking_fell_through")
-        .when(F.col("event_rows").isNotNull(), "booked_not_arrived")
+        .when(F.col("is_in_window"), "booked_not_arrived")
+        .when(F.col("last").isNotNull(), "arrived_before_declaration")
+        .when(F.col("is_in_window").isNotNull(), "booked_in_other_window")
         .when(number.endswith(check_digit(number).cast("string")), "unknown_to_terminals")
         .otherwise("invalid_number")
     )
+    listed = sightings.withColumn("listed_in", F.struct(*WINDOW)).drop(*WINDOW)
     return (
-        with_first_arrival(not_found, events)
-        .join(seen_in_window, [*WINDOW, "container_number"], "left")
-        .select(*LEDGER_KEY, "container_number", cause.alias("cause"), "arrived_at", "terminal")
+        not_found.join(listed, "container_number", "left")
+        .groupBy(*LEDGER_KEY, "container_number", "creation_date")
+        .agg(
+            F.min(F.when(F.col("day") >= F.col("creation_date"), F.col("first"))).alias("next"),
+            F.max("last").alias("last"),
+            F.bool_or(in_window).alias("is_in_window"),
+            F.bool_or(in_window & F.col("lists_arrival")).alias("lists_arrival"),
+            F.bool_or(in_window & F.col("fell_through")).alias("fell_through"),
+        )
+        .select(
+            *LEDGER_KEY,
+            "container_number",
+            cause.alias("cause"),
+            F.coalesce("next", "last")["event_ts"].alias("arrived_at"),
+            F.coalesce("next", "last")["terminal"].alias("terminal"),
+        )
     )
 
 
-def window_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_funnel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, saved_pages: bool = False
+) -> DataFrame:
     """Count per window how many ledger keys were reported, and where the others dropped out.
 
     Each key counts once, under its first reject reason or as reported. A sudden drop in
     `reported_share` points to a failing portal or a missing export.
     """
-    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
-    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
-    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
-    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+    ledger = current_ledger(spark, data_dir, output_dir)
+    documents = current_documents(spark, data_dir, saved_pages)
+    texts = current_texts(spark, data_dir, output_dir)
+    events = current_events(spark, data_dir, output_dir)
 
     reason = F.col("reject_reason")
     return (
-        shipment_outcomes(ledger, reads, texts, typed_events(records))
+        shipment_outcomes(ledger, documents, texts, events)
         .groupBy(*WINDOW)
         .agg(
             F.count("*").alias("ledger_keys"),
@@ -267,18 +363,26 @@ def window_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_waiting_consignees(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
+def top_waiting_consignees(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    places: int = 10,
+    saved_pages: bool = False,
+) -> DataFrame:
     """Rank per window the consignees with the most full containers that still await release.
 
     These are the parties to chase first. `at_terminal` counts the waiting shipments that have
     arrived already. Equal counts are ranked by name.
     """
-    ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
-    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
-    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
-    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+    ledger = current_ledger(spark, data_dir, output_dir)
+    documents = current_documents(spark, data_dir, saved_pages)
+    texts = current_texts(spark, data_dir, output_dir)
+    events = current_events(spark, data_dir, output_dir)
 
     unfinished = ledger.where(~F.col("scraped") & F.col("consignee").isNotNull())
+    fields = [*SETTLING_FIELDS, "consignee", "number_of_containers"]
     totals = {
         "waiting": F.count("*"),
         "at_terminal": F.count("first_arrival"),
@@ -289,7 +393,7 @@ def top_waiting_consignees(spark: SparkSession, data_dir: str, *, places: int =
     # many consignees does not end up in one task.
     ranking = Window.partitionBy(*WINDOW).orderBy(F.desc("waiting"), "consignee")
     return (
-        shipment_outcomes(unfinished, reads, texts, typed_events(records))
+        shipment_outcomes(unfinished, documents, texts, events, fields)
         .where(F.col("needs_container"))
         .groupBy(*WINDOW, "consignee")
         .agg(*(total.alias(name) for name, total in totals.items()))
@@ -300,7 +404,7 @@ def top_waiting_consignees(spark: SparkSession, data_dir: str, *, places: int =
 
 
 def rejected_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, saved_pages: bool = False
 ) -> DataFrame:
     """Gather every record that a run skips, with its stage and first reason, in `rejects`.
 
@@ -311,9 +415,9 @@ def rejected_records(
     output_dir = output_dir or scratch_folder(spark)
     cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
-    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
-    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
     ledger = current_ledger(spark, data_dir, output_dir)
+    documents = current_documents(spark, data_dir, saved_pages)
+    texts = current_texts(spark, data_dir, output_dir)
     events = current_events(spark, data_dir, output_dir)
 
     is_accepted = F.col("status") == ACCEPTED_STATUS
@@ -342,7 +446,7 @@ def rejected_records(
         .withColumns({"stage": F.lit("eligibility"), "reject_reason": F.lit("duplicate")})
     )
     rejects = (
-        shipment_outcomes(ledger, reads, texts, events)
+        shipment_outcomes(ledger, documents, texts, events)
         .where(F.col("reject_reason").isNotNull())
         .select("stage", *LEDGER_KEY, "reject_reason")
         .unionByName(ineligible, allowMissingColumns=True)
@@ -355,7 +459,9 @@ def rejected_records(
     return spark.read.schema(rejects.schema).parquet(rejects_path).select(*rejects.columns)
 
 
-def mark_scraped(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mark_scraped(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, saved_pages: bool = False
+) -> DataFrame:
     """Flag the reported keys in the ledgers, so that the next run handles only what is left.
 
     The report rows go to `finished_shipments` first and the flags to `ledger` after that, so no key
@@ -364,15 +470,14 @@ def mark_scraped(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_folder(spark)
-    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
-    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
-    stored = current_ledger(spark, data_dir, output_dir)
+    ledger = current_ledger(spark, data_dir, output_dir)
+    documents = current_documents(spark, data_dir, saved_pages)
+    texts = current_texts(spark, data_dir, output_dir)
     events = current_events(spark, data_dir, output_dir)
 
     outcomes = (
-        shipment_outcomes(stored, reads, texts, events)
-        .select(*LEDGER_COLUMNS, "report")
-        .hint("rebalance", *WINDOW)
+        shipment_outcomes(ledger, documents, texts, events, ALL_LEDGER_FIELDS)
+        .select(*LEDGER_COLUMNS, "origin", "report")
         .checkpoint()
     )
     is_reported = F.col("report").isNotNull()
@@ -380,18 +485,12 @@ def mark_scraped(spark: SparkSession, data_dir: str, output_dir: str | None = No
     earlier_runs = complete_versions(spark, f"{output_dir}/finished_shipments")
     if earlier_runs:
         finished = finished.subtract(spark.read.schema(REPORT).parquet(*earlier_runs))
-    marked = outcomes.select(
-        *LEDGER_KEY,
-        *DECLARATION_FIELDS,
-        (F.col("scraped") | is_reported).alias("scraped"),
-        is_reported.alias("newly_marked"),
-    )
+    flags = {"scraped": F.col("scraped") | is_reported, "newly_marked": is_reported}
+    marked = outcomes.withColumns(flags)
 
     finished.write.parquet(next_version(spark, f"{output_dir}/finished_shipments"))
-    ledger = marked.drop("newly_marked")
-    ledger_path = next_version(spark, f"{output_dir}/ledger")
-    ledger.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(ledger_path)
-    return marked
+    store_ledger(marked, outcomes.where(is_reported), output_dir)
+    return marked.select(*LEDGER_COLUMNS, "newly_marked")
 
 
 def report_as_of(spark: SparkSession, data_dir: str, *, days_after_window: int = 3) -> DataFrame:
@@ -445,39 +544,93 @@ def refresh_report_changes(
 ) -> DataFrame:
     """Bring the stored report up to date, and publish the inserts, updates and deletes.
 
-    Every key is settled anew, since an export or a ledger may also have lost rows in the meantime.
+    Only keys that may have changed are settled: those of references with a capture on a day that
+    has gained captures, however late they came, and those of windows whose ledger or arrivals
+    differ. The checksums in `report_inputs` tell which these are. Without them, or if a day has
+    lost captures, every key is settled.
+
     If no report is stored yet, one is built first from the captures before `first_report_before`.
-    Writes `report_changes` and then `report`, and returns the changes.
+    Writes `settled_keys`, `report_changes` and then the changed windows of `report`, and returns
+    the changes.
     """
+    ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_folder(spark)
     reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
-    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
     ledger = current_ledger(spark, data_dir, output_dir).where(~F.col("scraped"))
+    texts = current_texts(spark, data_dir, output_dir)
     events = current_events(spark, data_dir, output_dir)
 
-    report_dir = f"{output_dir}/report"
+    report_dir, inputs_dir = f"{output_dir}/report", f"{output_dir}/report_inputs"
     is_reported = F.col("reject_reason").isNull()
-    if not complete_versions(spark, report_dir):
+    if not newest_version(spark, report_dir):
         cutoff = F.lit(first_report_before.isoformat()).cast("timestamp_ntz")
-        outcomes_then = shipment_outcomes(
-            ledger,
-            reads.where(F.col("captured_at") < cutoff),
-            texts.where(F.col("captured_at") < cutoff),
-            events.where(F.col("downloaded_at") < cutoff),
-        )
-        first_report = outcomes_then.where(is_reported).select(*LEDGER_KEY, "report.*")
-        first_report.hint("rebalance", *WINDOW).write.partitionBy(*WINDOW).parquet(
-            next_version(spark, report_dir)
+        reads_then = reads.where(F.col("captured_at") < cutoff)
+        texts_then = texts.where(F.col("captured_at") < cutoff)
+        events_then = events.where(F.col("downloaded_at") < cutoff)
+        version = next_version(spark, report_dir)
+        (
+            shipment_outcomes(ledger, latest_documents(reads_then), texts_then, events_then)
+            .where(is_reported)
+            .select(*LEDGER_KEY, "report.*")
+            .hint("rebalance", *WINDOW)
+            .write.partitionBy(*WINDOW)
+            .parquet(version)
         )
-    stored = spark.read.schema(REPORT).parquet(complete_versions(spark, report_dir)[-1])
-
+        checksums = _input_checksums(ledger, reads_then, texts_then, events_then)
+        checksums.write.parquet(next_version(spark, f"{inputs_dir}/report_{basename(version)}"))
+
+    # There is one checksum per table and day or window, so they are compared on the driver.
+    folders = current_folders(spark, report_dir)
+    checksums = _input_checksums(ledger, reads, texts, events).checkpoint()
+    saved = current_folders(spark, f"{inputs_dir}/report_{basename(folders[-1])}")
+    then = set(spark.read.schema(checksums.schema).parquet(*saved).collect())
+    now = set(checksums.collect())
+    sizes = {(part.table, part.day): part.rows for part in now}
+    has_lost = any(part.day and part.rows > sizes.get((part.table, part.day), 0) for part in then)
+    days = [part.day for part in now - then if part.day]
+    windows = {(part.window_start, part.window_end) for part in now ^ then if not part.day}
+    is_stale = in_windows(windows) if saved and not has_lost else F.lit(True)
+
+    stored = spark.read.schema(REPORT).option("basePath", report_dir).parquet(*folders)
+    recaptured = (
+        reads.select("reference_number", "captured_at")
+        .union(texts.select("reference_number", "captured_at"))
+        .where(F.col("captured_at").cast("date").cast("string").isin(days))
+        .select("reference_number")
+        .distinct()
+    )
+    touched = (
+        ledger.where(~is_stale)
+        .join(recaptured, "reference_number", "left_semi")
+        .select(*LEDGER_KEY)
+        .union(ledger.where(is_stale).select(*LEDGER_KEY))
+        .union(stored.where(is_stale).select(*LEDGER_KEY))
+        .distinct()
+    )
+    keys_path = next_version(spark, f"{output_dir}/settled_keys")
+    touched.write.parquet(keys_path)
+
+    # Read back, the keys have a known size. While that is small, Spark broadcasts them, and only
+    # the captures of these keys are parsed and shuffled.
+    keys = spark.read.schema(touched.schema).parquet(keys_path)
+    is_touched = in_windows(windows_of(keys))
+    settled = shipment_outcomes(
+        ledger.where(is_touched).join(keys, LEDGER_KEY, "left_semi"),
+        latest_documents(reads.join(keys, "reference_number", "left_semi")),
+        texts.join(keys, "reference_number", "left_semi"),
+        events.where(is_touched),
+    )
+    old_rows = (
+        stored.where(is_touched)
+        .join(keys, LEDGER_KEY, "left_semi")
+        .select(*LEDGER_KEY, F.struct(*REPORT_FIELDS).alias("old"))
+    )
     old, new = F.col("old"), F.col("report")
     change_kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     changes = (
-        shipment_outcomes(ledger, reads, texts, events)
-        .where(is_reported)
+        settled.where(is_reported)
         .select(*LEDGER_KEY, "report")
-        .join(stored.select(*LEDGER_KEY, F.struct(*REPORT_FIELDS).alias("old")), LEDGER_KEY, "full")
+        .join(old_rows, LEDGER_KEY, "full")
         .where(~old.eqNullSafe(new))
         .withColumns({"values": F.coalesce(new, old), "change_kind": change_kind})
         .select(*LEDGER_KEY, "values.*", "change_kind")
@@ -488,16 +641,45 @@ def refresh_report_changes(
     # Each changed key is taken out and, unless deleted, put back as published. Applying the same
     # changes again would therefore change nothing.
     published = spark.read.schema(changes.schema).parquet(changes_path)
-    report = (
+    changed = windows_of(published)
+    unchanged_rows = stored.where(in_windows(changed)).join(published, LEDGER_KEY, "left_anti")
+    version = next_version(spark, report_dir)
+    keep_folders(spark, version, without_windows(spark, folders, changed))
+    (
         published.where(F.col("change_kind") != "delete")
         .select(*REPORT_COLUMNS)
-        .unionByName(stored.join(published, LEDGER_KEY, "left_anti"))
+        .union(unchanged_rows.select(*REPORT_COLUMNS))
         .hint("rebalance", *WINDOW)
+        .write.partitionBy(*WINDOW)
+        .parquet(version, mode="append")
     )
-    report.write.partitionBy(*WINDOW).parquet(next_version(spark, report_dir))
+    checksums.write.parquet(next_version(spark, f"{inputs_dir}/report_{basename(version)}"))
     return published
 
 
+def _input_checksums(
+    ledger: DataFrame, reads: DataFrame, texts: DataFrame, events: DataFrame
+) -> DataFrame:
+    """Count and hash the captures of each day, and the ledger rows and arrivals of each window.
+
+    A capture never changes, so only its id is read. Each task sums up its own rows, and next to
+    nothing is shuffled.
+    """
+    day, unset = F.col("captured_at").cast("date").cast("string"), F.lit(None).cast("string")
+    by_day, by_window = [day, unset, unset], [unset, *(F.col(d).cast("string") for d in WINDOW)]
+    ledger_row = F.to_json(F.struct("reference_number", *SETTLING_FIELDS))
+    arrival = F.xxhash64("container_number", "event_ts")
+    return (
+        reads.select(F.lit("reads"), *by_day, F.xxhash64("read_id"))
+        .union(texts.select(F.lit("texts"), *by_day, F.xxhash64("text_id", "captured_at")))
+        .union(ledger.select(F.lit("ledger"), *by_window, F.xxhash64(ledger_row)))
+        .union(events.where(F.col("is_arrival")).select(F.lit("arrivals"), *by_window, arrival))
+        .toDF("table", "day", *WINDOW, "hash")
+        .groupBy("table", "day", *WINDOW)
+        .agg(F.count("*").alias("rows"), F.sum(F.col("hash").cast("decimal(28, 0)")).alias("sum"))
+    )
+
+
 def reconcile_from_captures(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -523,7 +705,7 @@ def reconcile_from_captures(
 
     # Stage 1: listing pages to ledgers.
     if not complete_versions(spark, ledger_dir):
-        no_ledger = spark.createDataFrame([], LEDGER_ROWS).limit(0)
+        no_ledger = current_ledger(spark, None, run_dir)
         add_listing_pages(no_ledger, listings, crawls, requests, run_dir)
 
     # Stage 2: downloads to the event store.
@@ -532,23 +714,87 @@ def reconcile_from_captures(
 
     # Stage 3: documents and containers. It always starts from the ledgers as stage 1 left them.
     unpruned_path = complete_versions(spark, ledger_dir)[0]
-    ledger = spark.read.schema(LEDGER_ROWS).options(**CSV_READ_OPTIONS).csv(unpruned_path)
-    visits = detail_visits(details).withColumnRenamed("page_id", "read_id")
+    ledger = spark.read.schema(STORED_LEDGER).options(**CSV_READ_OPTIONS).csv(unpruned_path)
+    documents = latest_documents(detail_visits(details), order=["captured_at", "page_id"])
+    events = stored_events(spark, run_dir)
     outcomes = (
-        shipment_outcomes(ledger, visits, texts, stored_events(spark, run_dir))
-        .select(*LEDGER_COLUMNS, "report", "stage", "reject_reason")
+        shipment_outcomes(ledger, documents, texts, events, ALL_LEDGER_FIELDS)
+        .select(*LEDGER_COLUMNS, "origin", "report", "stage", "reject_reason")
         .hint("rebalance", *WINDOW)
         .checkpoint()
     )
     is_rejected = F.col("reject_reason").isNotNull()
     unreported = outcomes.where(is_rejected).select(*LEDGER_KEY, "stage", "reject_reason")
     unreported.write.parquet(next_version(spark, f"{run_dir}/unreported_keys"))
-    pruned = outcomes.where(~F.col("stage").eqNullSafe("document")).select(*LEDGER_COLUMNS)
-    pruned_path = next_version(spark, ledger_dir)
-    pruned.write.partitionBy(*WINDOW).options(**CSV_WRITE_OPTIONS).csv(pruned_path)
+    is_pruned = F.col("stage").eqNullSafe("document")
+    store_ledger(outcomes.where(~is_pruned), outcomes.where(is_pruned), run_dir)
 
     # The report comes last and finishes the run.
     report = outcomes.where(~is_rejected).select(*LEDGER_KEY, "report.*")
     report_path = next_version(spark, f"{run_dir}/report")
     report.write.partitionBy(*WINDOW).parquet(report_path)
     return spark.read.schema(REPORT).parquet(report_path).select(*REPORT_COLUMNS)
+
+
+def reconcile_current_stores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the ledgers and exports up to date, and then report or reject every key.
+
+    The four stages are jobs that can also run alone on the same output folder. Each finished stage
+    is noted in `reconciliation_progress`, and a run that was stopped goes on after the last one.
+    Repeating a stage is harmless. Returns what `report_current_stores` returns.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    progress_dir = f"{output_dir}/reconciliation_progress"
+    last_note = current_folders(spark, progress_dir)
+    progress = spark.read.schema("next_stage INT").parquet(*last_note).first()
+
+    stages = [
+        crawl_listing_to_ledger,
+        replay_ledger_calls,
+        land_terminal_exports,
+        report_current_stores,
+    ]
+    for number in range(progress.next_stage if progress else 0, len(stages)):
+        result = stages[number](spark, data_dir, output_dir)
+        note = spark.range(1).select(
+            F.lit(stages[number].__name__).alias("finished"),
+            F.lit((number + 1) % len(stages)).alias("next_stage"),
+        )
+        note.write.parquet(next_version(spark, progress_dir))
+    return result
+
+
+def report_current_stores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Judge every key of the stores as they stand by its latest visit, saved page or read.
+
+    Writes `unreported_keys`, `report` by window, and `window_counts`. Returns every key with its
+    `origin`, and either its `reject_reason` or its report fields.
+    """
+    ensure_checkpoint_dir(spark)
+    output_dir = output_dir or scratch_folder(spark)
+    ledger = current_ledger(spark, data_dir, output_dir)
+    documents = current_documents(spark, data_dir, saved_pages=True)
+    texts = current_texts(spark, data_dir, output_dir)
+    events = current_events(spark, data_dir, output_dir)
+
+    outcomes = (
+        shipment_outcomes(ledger, documents, texts, events, [*SETTLING_FIELDS, "origin"])
+        .select(*LEDGER_KEY, "origin", "stage", "reject_reason", "report.*")
+        .hint("rebalance", *WINDOW)
+        .checkpoint()
+    )
+    is_reported = F.col("reject_reason").isNull()
+    unreported = outcomes.where(~is_reported).select(*LEDGER_KEY, "stage", "reject_reason")
+    report = outcomes.where(is_reported).select(*REPORT_COLUMNS)
+    counts = outcomes.groupBy(*WINDOW).agg(
+        F.count_if(is_reported).alias("reported"), F.count("reject_reason").alias("rejected")
+    )
+
+    unreported.write.parquet(next_version(spark, f"{output_dir}/unreported_keys"))
+    report.write.partitionBy(*WINDOW).parquet(next_version(spark, f"{output_dir}/report"))
+    counts.write.parquet(next_version(spark, f"{output_dir}/window_counts"))
+    return outcomes.drop("stage")

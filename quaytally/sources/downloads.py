@@ -4,6 +4,8 @@ Spark's CSV reader binds columns by position and takes one header for all files.
 a row and is cut up by its own header, with built-in expressions only.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ REQUIRED_COLUMNS = {
     "Point Event": "point_event",
     "Event Date": "event_date",
 }
+# Further columns that are kept if an export has them.
+OPTIONAL_COLUMNS = {"Booking": "booking", "Truck": "truck", "Points": "points"}
 # A browser gives a download this ending only once it is complete.
 FINISHED_SUFFIX = ".csv"
 
@@ -37,7 +41,8 @@ def scan_terminal_exports(
     files = spark.read.schema(EXPORT_FILES).parquet(f"{data_dir}/export_files.parquet")
     finished = files.where(F.col("file_name").endswith(FINISHED_SUFFIX))
 
-    unusable_exports(finished).write.parquet(next_version(spark, f"{output_dir}/unusable_exports"))
+    unusable = describe_exports(finished).where(F.size("missing_columns") > 0)
+    unusable.write.parquet(next_version(spark, f"{output_dir}/unusable_exports"))
     return export_records(finished).select("export_id", "record_no", *REQUIRED_COLUMNS.values())
 
 
@@ -49,6 +54,7 @@ def export_layout_history(spark: SparkSession, data_dir: str) -> DataFrame:
     files = spark.read.schema(EXPORT_FILES).parquet(f"{data_dir}/export_files.parquet")
 
     header = F.regexp_extract(F.coalesce("csv_text", F.lit("")), _RECORD, 1)
+    positions = _column_positions(F.col("header"), REQUIRED_COLUMNS)
     return (
         files.where(F.col("file_name").endswith(FINISHED_SUFFIX))
         .groupBy("terminal", header.alias("header"))
@@ -57,27 +63,29 @@ def export_layout_history(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("downloaded_at").alias("first_downloaded_at"),
             F.max("downloaded_at").alias("last_downloaded_at"),
         )
-        .withColumn("is_usable", F.array_min(_column_positions(F.col("header"))) >= 0)
+        .withColumn("is_usable", F.array_min(positions) >= 0)
     )
 
 
 def export_records(files: DataFrame) -> DataFrame:
-    """Replace `csv_text` by one row per record: `record_no` and the required columns as text.
+    """Replace `csv_text` by one row per record: `record_no` and the known columns as text.
 
     Empty and missing fields are null. Empty lines are not records.
     """
+    known_columns = REQUIRED_COLUMNS | OPTIONAL_COLUMNS
+    positions = _column_positions(F.col("csv_text"), known_columns)
     records = F.regexp_extract_all("csv_text", F.lit(_RECORD))
     # As the output of a generator, the header is read once per file and not once per record.
     return (
-        files.withColumn("positions", F.explode(F.array(_column_positions(F.col("csv_text")))))
-        .where(F.array_min("positions") >= 0)
+        files.withColumn("positions", F.explode(F.array(positions)))
+        .where(F.array_min(F.slice("positions", 1, len(REQUIRED_COLUMNS))) >= 0)
         .select("*", F.posexplode(records).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         .withColumn("fields", _fields(F.col("record")))
         .withColumns(
             {
                 name: F.nullif(_unquoted(F.get("fields", F.col("positions")[at])), F.lit(""))
-                for at, name in enumerate(REQUIRED_COLUMNS.values())
+                for at, name in enumerate(known_columns.values())
             }
         )
         .withColumn("record_no", F.col("record_no").cast("bigint"))
@@ -85,21 +93,24 @@ def export_records(files: DataFrame) -> DataFrame:
     )
 
 
-def unusable_exports(files: DataFrame) -> DataFrame:
-    """Select the files whose header lacks a required column, and name the `missing_columns`."""
-    positions = _column_positions(F.coalesce("csv_text", F.lit("")))
+def describe_exports(files: DataFrame) -> DataFrame:
+    """Replace each file's text by `missing_columns`: the required ones that its header lacks."""
+    positions = _column_positions(F.coalesce("csv_text", F.lit("")), REQUIRED_COLUMNS)
     missing = F.filter(F.lit(list(REQUIRED_COLUMNS)), lambda _, at: F.col("positions")[at] < 0)
-    return (
-        files.withColumn("positions", F.explode(F.array(positions)))
-        .where(F.array_min("positions") < 0)
-        .select("export_id", *SLOT, "downloaded_at", "file_name", missing.alias("missing_columns"))
+    return files.withColumn("positions", F.explode(F.array(positions))).select(
+        "export_id", *SLOT, "downloaded_at", "file_name", missing.alias("missing_columns")
     )
 
 
-def _column_positions(csv_text: Column) -> Column:
-    """Find each required column in a file's header, counting from 0, with -1 for a missing one."""
+def _column_positions(csv_text: Column, names: Iterable[str]) -> Column:
+    """Find each name in a file's header, counting from 0, with -1 for a missing one."""
     header = F.transform(_fields(F.regexp_extract(csv_text, _RECORD, 1)), _unquoted)
-    return F.array(*(F.array_position(header, name).cast("int") - 1 for name in REQUIRED_COLUMNS))
+
+    def positions(columns: Column) -> Column:
+        return F.array(*(F.array_position(columns, name).cast("int") - 1 for name in names))
+
+    # Passed through a lambda, the header is cut up once and not once per name.
+    return F.transform(F.array(header), positions)[0]
 
 
 def _fields(record: Column) -> Column:

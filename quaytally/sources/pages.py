@@ -136,12 +136,13 @@ _CELLS = {"td", "th"}
 _BETWEEN_CELLS = {"table", "thead", "tbody", "tfoot", "tr"}
 # Elements without an end tag. A paragraph counts as one because any block ends it.
 _CHILDLESS = set("area base col embed hr img input link meta p param source track wbr".split())
+_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)++"""
 _MARKUP = re.compile(
-    r"""<
+    rf"""<
     (?:/td><(?=td>)|/td></tr><(?=tr>))?+  # end tags that the next tag implies anyway
     (?:
-        (script|style|title)(?=[\s/>]).*?(?:</\1\b[^>]*>?|\Z)
-      | (/?[a-z][^\s/>]*+)(?:>|((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)++)>)
+        (?=(script|style|title|textarea)[\s/>]|)  # inside these, nothing is a tag
+        (/?[a-z][^\s/>]*+)({_TAG_BODY})?+>(?(1)(.*?)(?:</\1(?=[\s/>])[^>]*>?|\Z))
       | !--(?:-?>|.*?(?:--!?>|\Z))
       | (?:[!?]|/(?!\Z))[^>]*>?
       | [a-z].*  # a tag that the end of the page cut off
@@ -163,9 +164,16 @@ def _parse_page(html: str) -> tuple[Element, list[str]]:
     open_tables: list[int] = []
     named: list[str] = []
     parts = _MARKUP.split(html)
-    for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
+    for tag, attributes, raw_text, text in zip(*(parts[at::5] for at in range(2, 6))):
         tag = tag and tag.lower()
-        if tag in _TABLE_PARTS:
+        # A browser ignores the attributes of end tags, and table parts outside a table.
+        if attributes and "name" in attributes.lower() and tag[0] != "/":
+            if open_tables or tag not in _TABLE_PARTS:
+                named.append(attributes)
+        if raw_text is not None:
+            if tag == "textarea":
+                SubElement(stack[-1], tag).text = unescape(raw_text)
+        elif tag in _TABLE_PARTS:
             if open_tables:
                 parents, inside = _TABLE_PARTS[tag], open_tables[-1] + 1
                 for implied in parents[len(stack) - inside :]:
@@ -186,8 +194,6 @@ def _parse_page(html: str) -> tuple[Element, list[str]]:
                     del stack[open_tables.pop() :]
                 open_tables.append(len(stack))
             element = SubElement(stack[-1], tag)
-            if attributes and "name" in attributes.lower():
-                named.append(attributes)
             if tag not in _CHILDLESS and stack[-1].tag not in _BETWEEN_CELLS:
                 stack.append(element)
         if text:

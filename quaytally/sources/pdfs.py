@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.folders import ensure_checkpoint_dir, next_version, scratch_folder
-from quaytally.functions.values import SERVER_ERROR_TEXT
+from quaytally.functions.values import SERVER_ERROR_TEXT, percent_decoded
 
 
 def decode_pdf_folder(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Decode every `<reference>.pdf` below a folder. Unfinished downloads have another ending."""
+    """Decode every `<reference>.pdf` below a folder. Unfinished downloads have another ending.
+
+    A file's modification time is taken as its download time. The reports and lookups that share
+    the output folder use these texts together with the table `declaration_texts`.
+    """
     output_dir = output_dir or scratch_folder(spark)
     files = (
         spark.read.format("binaryFile")
@@ -30,7 +34,7 @@ def decode_pdf_folder(
     reference = F.regexp_extract("path", r"(?i)/([^/]*?)(?: \([0-9]+\))?\.pdf\z", 1)
     downloads = files.select(
         F.xxhash64("path").alias("text_id"),
-        reference.alias("reference_number"),
+        percent_decoded(reference).alias("reference_number"),
         F.col("modificationTime").cast("timestamp_ntz").alias("captured_at"),
         "content",
     )
@@ -140,7 +144,9 @@ def _unicode_map(cmap: bytes) -> dict[bytes, str]:
         ranges += re.findall(_HEX * 3, section)
     mapping = {}
     for first, last, target in ranges:
-        for step in range(min(int(last, 16) - int(first, 16), 0xFFFF) + 1):
+        if int(last, 16) - int(first, 16) > 0xFFFF:
+            raise ValueError("A range has more codes than a font can have characters.")
+        for step in range(int(last, 16) - int(first, 16) + 1):
             code = (int(first, 16) + step).to_bytes(len(first) // 2)
             text = (int(target, 16) + step).to_bytes(len(target) // 2)
             mapping[code] = text.decode("utf-16-be", "replace")

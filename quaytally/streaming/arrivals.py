@@ -3,24 +3,30 @@
 Exports overlap, so the same arrival comes again in later files. Both jobs count it once.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytally.folders import complete_versions, next_version, scratch_folder
+from quaytally.folders import current_folders, ensure_checkpoint_dir, next_version, scratch_folder
 from quaytally.functions.values import PLACEHOLDER_CONTAINER, declared_container, hour_start
 from quaytally.operators.terminals import ARRIVAL, typed_events
 from quaytally.schemas import DECLARATION_TEXTS, TERMINAL_EVENTS
-from quaytally.streaming.ingest import plan_batches
+from quaytally.stores import extend_log
+from quaytally.streaming.ingest import distinct_stream, plan_batches
 
-# A text matches the arrivals of its container from this many days before it to as many after.
+# A text matches the arrivals of its container from this many days before it to as many after. The
+# calendar is numbered in periods as long as that range, which then touches two of them.
 MATCH_DAYS = 7
-# The texts of a container that has this share of all texts are spread over this many join keys.
-HOT_SHARE = 0.01
-HOT_SALTS = 64
+PERIOD_DAYS = 2 * MATCH_DAYS
 
+# A container was seen either in a text, which has an id, or arriving at a terminal.
+SIGHTINGS = """
+    container_number STRING, seen_at TIMESTAMP_NTZ, text_id BIGINT, reference_number STRING,
+    terminal STRING, period BIGINT
+"""
+MATCHES = """
+    text_id BIGINT, reference_number STRING, container_number STRING, terminal STRING,
+    event_ts TIMESTAMP_NTZ, batch_id BIGINT
+"""
 HOURLY_ARRIVALS = """
     terminal STRING, hour_start TIMESTAMP_NTZ, arrivals BIGINT, listed_rows BIGINT, batch_id BIGINT
 """
@@ -34,25 +40,12 @@ def stream_hourly_arrivals(
     The newest version of `hourly_arrivals` holds the current counts, which are returned.
     """
     output_dir = output_dir or scratch_folder(spark)
-    inbox, files_per_batch = plan_batches(
-        spark,
-        f"{data_dir}/terminal_events.parquet",
-        TERMINAL_EVENTS,
-        f"{output_dir}/inbox/terminal_events",
-    )
-    reader = spark.readStream.schema(TERMINAL_EVENTS).option("maxFilesPerTrigger", files_per_batch)
-    records = reader.parquet(inbox)
+    table_path = f"{data_dir}/terminal_events.parquet"
+    folder, options = plan_batches(spark, table_path, TERMINAL_EVENTS, output_dir)
+    records = spark.readStream.schema(TERMINAL_EVENTS).options(**options).parquet(folder)
 
     listed = typed_events(records).where(F.col("is_arrival")).select(*ARRIVAL)
-    # This lets each arrival through once, like `dropDuplicates`, but combines copies before the
-    # shuffle. On a stream the current time is that of the batch, also when a batch is repeated.
-    new_arrivals = (
-        listed.withColumn("batch_at", F.current_timestamp())
-        .groupBy(*ARRIVAL)
-        .agg(F.min("batch_at").alias("first_batch_at"))
-        .where(F.col("first_batch_at") == F.current_timestamp())
-        .select(*ARRIVAL, F.lit(True).alias("is_new"))
-    )
+    new_arrivals = distinct_stream(listed).withColumn("is_new", F.lit(True))
     sightings = new_arrivals.union(listed.withColumn("is_new", F.lit(False))).select(
         "terminal", hour_start(F.col("event_ts")).alias("hour_start"), "is_new"
     )
@@ -60,8 +53,7 @@ def stream_hourly_arrivals(
     table_dir = f"{output_dir}/hourly_arrivals"
 
     def add_sightings(batch: DataFrame, batch_id: int) -> None:
-        newest = complete_versions(spark, table_dir)[-1:]
-        stored = spark.read.schema(HOURLY_ARRIVALS).parquet(*newest)
+        stored = spark.read.schema(HOURLY_ARRIVALS).parquet(*current_folders(spark, table_dir))
         # An hour remembers the last batch that it took in, and takes nothing from that one again.
         additions = (
             batch.groupBy("terminal", "hour_start")
@@ -91,7 +83,7 @@ def stream_hourly_arrivals(
         .start()
         .awaitTermination()
     )
-    counts = spark.read.schema(HOURLY_ARRIVALS).parquet(*complete_versions(spark, table_dir)[-1:])
+    counts = spark.read.schema(HOURLY_ARRIVALS).parquet(*current_folders(spark, table_dir))
     return counts.drop("batch_id")
 
 
@@ -100,103 +92,94 @@ def stream_arrival_matches(
 ) -> DataFrame:
     """Match each declaration text with its container's arrivals, whichever of them comes first.
 
-    The placeholder container matches nothing. Matches are appended to `arrival_matches` as they
-    become known, exactly once, and the whole table is returned.
+    The placeholder container matches nothing. Matches are added to the log `arrival_matches` as
+    they become known, exactly once, and all of them are returned.
+
+    A join of two streams would tie each container to one state partition for good. Here the past is
+    the log `container_sightings` instead, and each batch is joined with the periods of it that it
+    can reach. Adaptive execution then splits a container whenever it is hot, on either side.
     """
+    ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_folder(spark)
-    text_inbox, texts_per_batch = plan_batches(
-        spark,
-        f"{data_dir}/declaration_texts.parquet",
-        DECLARATION_TEXTS,
-        f"{output_dir}/inbox/declaration_texts",
+    table_path = f"{data_dir}/declaration_texts.parquet"
+    folder, options = plan_batches(spark, table_path, DECLARATION_TEXTS, output_dir)
+    texts = spark.readStream.schema(DECLARATION_TEXTS).options(**options).parquet(folder)
+    table_path = f"{data_dir}/terminal_events.parquet"
+    folder, options = plan_batches(spark, table_path, TERMINAL_EVENTS, output_dir)
+    records = spark.readStream.schema(TERMINAL_EVENTS).options(**options).parquet(folder)
+
+    declared = texts.select(
+        declared_container(F.col("first_page_text")).alias("container_number"),
+        F.col("captured_at").alias("seen_at"),
+        "text_id",
+        "reference_number",
     )
-    event_inbox, events_per_batch = plan_batches(
-        spark,
-        f"{data_dir}/terminal_events.parquet",
-        TERMINAL_EVENTS,
-        f"{output_dir}/inbox/terminal_events",
-    )
-    texts = (
-        spark.readStream.schema(DECLARATION_TEXTS)
-        .option("maxFilesPerTrigger", texts_per_batch)
-        .parquet(text_inbox)
-    )
-    records = (
-        spark.readStream.schema(TERMINAL_EVENTS)
-        .option("maxFilesPerTrigger", events_per_batch)
-        .parquet(event_inbox)
-    )
-
-    # Adaptive execution does not split the keys of a stream. A hot container's texts are salted
-    # instead, and each of its arrivals is offered to every salt.
-    number = F.col("container_number")
-    hot = _hot_containers(spark, text_inbox, f"{output_dir}/hot_containers")
-    salts = F.when(number.isin(hot), HOT_SALTS).otherwise(1)
-
-    # The calendar is numbered in periods as long as a text's range, which then touches two of them.
-    # As part of the join key, the period keeps a much-reused container's past out of each lookup.
-    text_day = F.unix_date(F.col("captured_at").cast("date"))
-    arrival_day = F.unix_date(F.col("event_ts").cast("date"))
-    first_period = F.floor((text_day - MATCH_DAYS) / (2 * MATCH_DAYS))
-    declared = (
-        texts.withColumn("container_number", declared_container(F.col("first_page_text")))
-        .select("text_id", "reference_number", "container_number", "captured_at")
-        .where(~number.isin("", PLACEHOLDER_CONTAINER))
-        .withColumn("period", F.explode(F.array(first_period, first_period + 1)))
-        .withColumn("salt", F.pmod(F.hash("text_id"), salts))
-    )
-    listed = (
+    arrived = (
         typed_events(records)
-        .where(F.col("is_arrival") & ~number.isin("", PLACEHOLDER_CONTAINER))
-        .select(*ARRIVAL)
-    )
-    arrivals = (
-        listed.mapInArrow(_combine_copies, listed.schema)
-        .dropDuplicates()
-        .withColumn("period", F.floor(arrival_day / (2 * MATCH_DAYS)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .where(F.col("is_arrival"))
+        .select("container_number", F.col("event_ts").alias("seen_at"), "terminal")
     )
-    distance = F.abs(F.col("event_ts") - F.col("captured_at"))
-    matches = (
-        declared.join(arrivals, ["container_number", "period", "salt"])
-        .where(distance <= F.make_dt_interval(days=F.lit(MATCH_DAYS)))
-        .select("text_id", "reference_number", "container_number", "terminal", "event_ts")
+    sightings = (
+        declared.unionByName(arrived, allowMissingColumns=True)
+        .where(~F.col("container_number").isin("", PLACEHOLDER_CONTAINER))
+        .withColumn("period", F.floor(F.unix_date(F.col("seen_at").cast("date")) / PERIOD_DAYS))
     )
 
+    sightings_dir = f"{output_dir}/container_sightings"
+    matches_dir = f"{output_dir}/arrival_matches"
+
+    def match_batch(batch: DataFrame, batch_id: int) -> None:
+        offered = batch.distinct().checkpoint()
+        # There are 26 periods to a year.
+        periods = offered.agg(F.collect_set("period")).first()[0]
+        known = (
+            spark.read.schema(SIGHTINGS)
+            .parquet(*current_folders(spark, sightings_dir))
+            .where(F.col("period").isin([own + step for own in periods for step in (-1, 0, 1)]))
+        )
+        new = offered.subtract(known).checkpoint()
+
+        # The matches come first. If a stop follows, the repeated batch finds them and adds none.
+        stored = spark.read.schema(MATCHES).parquet(*current_folders(spark, matches_dir)[-1:])
+        if stored.where(F.col("batch_id") == batch_id).isEmpty():
+            matches = match_sightings(known, new).union(match_sightings(new, known.union(new)))
+            numbered = matches.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            extend_log(numbered, matches_dir, fold=lambda rows: rows.hint("rebalance"))
+        extend_log(_by_period(new), sightings_dir, fold=_by_period)
+
     (
-        matches.writeStream.format("parquet")
+        sightings.writeStream.foreachBatch(match_batch)
         .option("checkpointLocation", f"{output_dir}/checkpoints/arrival_matches")
         .trigger(availableNow=True)
-        .start(f"{output_dir}/arrival_matches")
+        .start()
         .awaitTermination()
     )
-    return spark.read.schema(matches.schema).parquet(f"{output_dir}/arrival_matches")
+    return spark.read.schema(MATCHES).parquet(*current_folders(spark, matches_dir)).drop("batch_id")
 
 
-def _hot_containers(spark: SparkSession, text_inbox: str, table_dir: str) -> list[str]:
-    """List the containers that fill a large share of the texts: a hundred at most.
+def match_sightings(with_texts: DataFrame, with_arrivals: DataFrame) -> DataFrame:
+    """Match the texts among some sightings with the arrivals among others.
 
-    They are taken from the backlog of the first run and kept, since join state depends on them.
+    As part of the join key, the period keeps a much-reused container's past out of each lookup.
     """
-    if not complete_versions(spark, table_dir):
-        backlog = spark.read.schema(DECLARATION_TEXTS).parquet(text_inbox)
-        number = declared_container(F.col("first_page_text"))
-        most_frequent = F.call_function("approx_top_k", number, F.lit(round(1 / HOT_SHARE)))
-        hot = (
-            backlog.agg(most_frequent.alias("most_frequent"), F.count("*").alias("texts"))
-            .select(F.inline("most_frequent").alias("container_number", "count"), "texts")
-            .where(F.col("count") >= HOT_SHARE * F.col("texts"))
-        )
-        hot.write.parquet(next_version(spark, table_dir))
-    saved_path = complete_versions(spark, table_dir)[0]
-    saved = spark.read.schema("container_number STRING").parquet(saved_path)
-    return [row.container_number for row in saved.collect()]
-
+    first_day = F.unix_date(F.col("seen_at").cast("date")) - MATCH_DAYS
+    first_period = F.floor(first_day / PERIOD_DAYS)
+    texts = (
+        with_texts.where(F.col("text_id").isNotNull())
+        .withColumn("period", F.explode(F.array(first_period, first_period + 1)))
+        .drop("terminal")
+    )
+    arrivals = with_arrivals.where(F.col("text_id").isNull()).select(
+        "container_number", "period", "terminal", F.col("seen_at").alias("event_ts")
+    )
+    distance = F.abs(F.col("event_ts") - F.col("seen_at"))
+    return (
+        texts.join(arrivals, ["container_number", "period"])
+        .where(distance <= F.make_dt_interval(days=F.lit(MATCH_DAYS)))
+        .select("text_id", "reference_number", "container_number", "terminal", "event_ts")
+    )
 
-def _combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the repeated arrivals within each Arrow batch, ahead of the shuffle.
 
-    On a stream `dropDuplicates` shuffles every copy, and a join cannot follow an aggregation.
-    """
-    for batch in batches:
-        yield from pa.table(batch).group_by(ARRIVAL, use_threads=False).aggregate([]).to_batches()
+def _by_period(sightings: DataFrame) -> DataFrame:
+    """Keep each period's rows together, so that a reader skips the row groups of the others."""
+    return sightings.hint("rebalance", "period").sortWithinPartitions("period")

@@ -1,57 +1,113 @@
 """Streams that take in raw captures: listing rows for the ledgers, downloads for the event store.
 
-Both keep no state in Spark. The stored tables are their state, so they follow what batch jobs do to
+They keep no state in Spark. The stored tables are their state, so they follow what batch jobs do to
 those tables: a reference that was deleted from a ledger is accepted again.
 """
 
 import math
+import zlib
+from collections.abc import Iterator
 from posixpath import basename
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.folders import (
-    complete_versions,
+    count_paths,
+    create_folder,
+    current_folders,
     ensure_checkpoint_dir,
+    is_file,
+    newest_version,
     next_version,
+    qualified_uri,
     scratch_folder,
 )
-from quaytally.functions.values import ACCEPTED_STATUS
+from quaytally.functions.values import ACCEPTED_STATUS, percent_decoded
 from quaytally.operators.listings import checked_windows, typed_declarations
-from quaytally.plans.exports import RECORD_COLUMNS, file_exports, stored_events
-from quaytally.plans.ledgers import current_ledger, streamed_rows_dir
+from quaytally.plans.exports import BOOKING_COLUMNS, RECORD_COLUMNS, file_exports
 from quaytally.schemas import (
     CRAWLS,
-    DECLARATION_FIELDS,
     EXPORT_FILES,
     LEDGER_KEY,
     LISTING_CELLS,
     RUN_WINDOWS,
+    TERMINAL_EVENTS,
+)
+from quaytally.sources.downloads import FINISHED_SUFFIX
+from quaytally.stores import (
+    current_ledger,
+    extend_log,
+    first_streamed_rows,
+    in_windows,
+    stored_events,
+    streamed_rows_dir,
+    windows_of,
 )
 
-# A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
+# A backlog is worked off in at least so many batches, so that a stop loses only part of the work.
+# However long the backlog is, a batch has at most so many files for each core.
 MIN_BATCHES = 3
 MAX_FILES_PER_CORE = 8
+# By default, a stream ignores a file whose modification time is a week behind the newest one's.
+ANY_FILE_AGE = "365000d"
+
+BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# Where a download lies, as in
+# `branch=north/terminal=quay/2024-03-04_2024-03-10/2024-03-11T120000_17.csv`. The file is named
+# after the time of the download, which may have a fraction of a second, and the export's id.
+DOWNLOAD_PATH = (
+    r"/branch=([^/]*)/terminal=([^/]*)/(\d{4}-\d\d-\d\d)_(\d{4}-\d\d-\d\d)"
+    r"/(\d{4}-\d\d-\d\dT\d\d)(\d\d)(\d\d(?:\.\d+)?)_(-?\d+)\.csv\z"
+)
 
 
 def plan_batches(
-    spark: SparkSession, table_path: str, schema: str, staging_dir: str
-) -> tuple[str, int]:
-    """Choose the folder from which a table is streamed, and the number of files per batch.
+    spark: SparkSession, table_path: str, schema: str, output_dir: str
+) -> tuple[str, dict[str, int | str]]:
+    """Choose the folder from which a table is streamed, and the options that size its batches.
 
     A folder is streamed where it lies, and a later run picks up the files that were added to it.
-    Spark cannot stream a single file, so that is cut into pieces in `staging_dir`, once.
+    Spark cannot stream a single file, so each run copies the rows of it that `inbox` lacks, in
+    several pieces. The file may thus be replaced by a longer one, and a copy may break off.
     """
-    table = spark.read.schema(schema).parquet(table_path)
-    folder, files = table_path, table.inputFiles()
-    if [basename(file) for file in files] == [basename(table_path)]:
-        if not complete_versions(spark, staging_dir):
-            pieces = table.write.option("maxRecordsPerFile", math.ceil(table.count() / MIN_BATCHES))
-            pieces.parquet(next_version(spark, staging_dir))
-        folder = complete_versions(spark, staging_dir)[0]
-        files = spark.read.schema(schema).parquet(folder).inputFiles()
+    folder, inbox = table_path, f"{output_dir}/inbox/{basename(table_path)}"
+    has_inbox, in_place_marker = count_paths(spark, inbox), f"{inbox}.streamed_in_place"
+    if has_inbox or is_file(spark, table_path):
+        if count_paths(spark, in_place_marker):
+            raise ValueError(f"{table_path} was a folder in earlier runs and has to stay one.")
+        folder, rows = inbox, spark.read.schema(schema).parquet(table_path)
+        if has_inbox:
+            rows = rows.exceptAll(spark.read.schema(schema).parquet(inbox))
+        piece_rows = math.ceil(rows.count() / MIN_BATCHES)
+        if piece_rows or not has_inbox:
+            rows.write.option("maxRecordsPerFile", piece_rows).parquet(inbox, mode="append")
+    elif count_paths(spark, table_path):
+        create_folder(spark, in_place_marker)
+
+    files = count_paths(spark, f"{folder}/*.parquet")
     most_files = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    return folder, min(max(len(files) // MIN_BATCHES, 1), most_files)
+    # A table in subfolders has no files of its own to count.
+    files_per_batch = min(max(files // MIN_BATCHES, 1), most_files) if files else most_files
+    return folder, {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
+
+
+def distinct_stream(rows: DataFrame) -> DataFrame:
+    """Let each row of a stream through once, in the batch in which it first comes.
+
+    On a stream `dropDuplicates` shuffles every copy, and all copies of a row meet in one task. So
+    the copies within each Arrow batch are dropped ahead of the shuffle.
+    """
+    columns = rows.columns
+
+    def combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(columns, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(combine_copies, rows.schema).dropDuplicates()
 
 
 def stream_terminal_exports(
@@ -62,12 +118,11 @@ def stream_terminal_exports(
     A batch that is repeated after a stop finds its exports filed already and changes nothing.
     A new store starts empty; `land_terminal_exports` can fill it with the earlier records first.
     """
+    ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_folder(spark)
-    inbox, files_per_batch = plan_batches(
-        spark, f"{data_dir}/export_files.parquet", EXPORT_FILES, f"{output_dir}/inbox/export_files"
-    )
-    reader = spark.readStream.schema(EXPORT_FILES).option("maxFilesPerTrigger", files_per_batch)
-    downloads = reader.parquet(inbox)
+    table_path = f"{data_dir}/export_files.parquet"
+    folder, options = plan_batches(spark, table_path, EXPORT_FILES, output_dir)
+    downloads = spark.readStream.schema(EXPORT_FILES).options(**options).parquet(folder)
 
     (
         downloads.writeStream.foreachBatch(lambda batch, _: file_exports(batch, output_dir))
@@ -79,83 +134,149 @@ def stream_terminal_exports(
     return stored_events(spark, output_dir).select(*RECORD_COLUMNS)
 
 
-def stream_ledger_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+def watch_download_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    download_dir: str = "",
+    files_per_batch: int = 20_000,
 ) -> DataFrame:
-    """Stream the listing rows that are new since the last run into the ledgers.
+    """File the CSV downloads that have appeared in a folder, and return the store with bookings.
 
-    The first row for a key wins, so order matters, and the files of a table have none. The new rows
-    are therefore handed to the stream in ascending ranges of `row_id`, one range after the other.
-    Returns the ledgers, with the `row_id` of each streamed row.
+    The folder is `download_dir`, by default `downloads` in the data folder. A file lies in it like
+    `branch=north/terminal=quay/2024-03-04_2024-03-10/2024-03-11T120000_17.csv`, which gives its
+    slot, its download time and its export id; names may have percent escapes. Until a file has that
+    ending it is ignored, and afterwards it is read once. Finished files that lie elsewhere are
+    listed in `stray_files`. A new store first takes over the table `terminal_events`.
     """
+    ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_folder(spark)
-    cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
-
-    row_id = F.col("row_id")
-    inbox = f"{output_dir}/inbox/listing_cells"
-    delivered = complete_versions(spark, inbox)
-    if delivered:
-        # The last run may have stopped between a delivery and its batch.
-        last_delivery = spark.read.schema(LISTING_CELLS).parquet(delivered[-1])
-        delivered_up_to = last_delivery.agg(F.max(row_id)).first()[0]
-        _ingest_deliveries(spark, data_dir, output_dir, inbox, delivered_up_to)
-        cells = cells.where(row_id > delivered_up_to)
-
-    first_id, last_id = cells.agg(F.min(row_id), F.max(row_id)).first()
-    if first_id is not None:
-        width = (last_id - first_id) // MIN_BATCHES + 1
-        for start in range(first_id, last_id + 1, width):
-            end = min(start + width - 1, last_id)
-            delivery = cells.where(row_id.between(start, end))
-            if not delivery.isEmpty():
-                delivery.write.parquet(next_version(spark, inbox))
-                _ingest_deliveries(spark, data_dir, output_dir, inbox, end)
-    return current_ledger(spark, data_dir, output_dir).distinct()
-
-
-def _ingest_deliveries(
-    spark: SparkSession, data_dir: str, output_dir: str, inbox: str, delivered_up_to: int
-) -> None:
-    """Add the accepted rows of the files that are new in `inbox` to the ledger of their crawl.
-
-    Stored keys are skipped, so a batch that is repeated after a stop adds nothing twice. Writes
-    `streamed_ledger_rows`, and `unparsable_listing_rows` by batch.
+    download_dir = download_dir or f"{data_dir}/downloads"
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILES)
+        .options(pathGlobFilter=f"*{FINISHED_SUFFIX}", recursiveFileLookup=True)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        .load(download_dir)
+    )
+
+    part = [F.regexp_extract("path", DOWNLOAD_PATH, group) for group in range(9)]
+    named_by_path = {
+        "branch": percent_decoded(part[1]),
+        "terminal": percent_decoded(part[2]),
+        "window_start": part[3].try_cast("date"),
+        "window_end": part[4].try_cast("date"),
+        "downloaded_at": F.concat_ws(":", *part[5:8]).try_cast("timestamp_ntz"),
+        "export_id": part[8].try_cast("bigint"),
+    }
+    has_slot = F.concat(*(F.col(name).cast("string") for name in named_by_path)).isNotNull()
+
+    def file_downloads(batch: DataFrame, earlier: DataFrame | None = None) -> None:
+        # Opening many small files is slow, so a batch is held for the steps that use it.
+        downloads = batch.select(
+            "path",
+            *(value.alias(name) for name, value in named_by_path.items()),
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("content").cast("string").alias("csv_text"),
+        ).persist()
+        try:
+            strays = downloads.where(~has_slot).select("path")
+            strays.write.parquet(next_version(spark, f"{output_dir}/stray_files"))
+            file_exports(downloads.where(has_slot), output_dir, earlier)
+        finally:
+            downloads.unpersist()
+
+    # Spark's readers skip files of no bytes, but such a download empties its slot like any other.
+    empties_dir = f"{output_dir}/empty_downloads"
+    noted = spark.read.schema("path STRING").parquet(*current_folders(spark, empties_dir))
+    empties = _empty_downloads(spark, download_dir).subtract(noted).checkpoint()
+    earlier = None
+    if not newest_version(spark, f"{output_dir}/events"):
+        earlier = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+    if earlier is not None or not empties.isEmpty():
+        file_downloads(empties.withColumn("content", F.lit("")), earlier)
+        extend_log(empties, empties_dir, fold=lambda paths: paths.distinct())
+
+    (
+        files.writeStream.foreachBatch(lambda batch, _: file_downloads(batch))
+        .option("checkpointLocation", f"{output_dir}/checkpoints/download_folder")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    return stored_events(spark, output_dir).select(*RECORD_COLUMNS, *BOOKING_COLUMNS)
+
+
+def _empty_downloads(spark: SparkSession, download_dir: str) -> DataFrame:
+    """List the `path` of each finished file of no bytes. Tasks share out the branches' folders."""
+    folder_uri = qualified_uri(spark, download_dir)
+    # Each task lists the top folder for itself, so more tasks would only repeat that.
+    tasks = min(spark.sparkContext.defaultParallelism, 64)
+
+    def list_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = {share for batch in batches for share in batch["id"].to_pylist()}
+        storage, folder = FileSystem.from_uri(folder_uri)
+        for entry in storage.get_file_info(FileSelector(folder)):
+            if zlib.crc32(entry.path.encode()) % tasks in shares:
+                files = [entry]
+                if entry.type == FileType.Directory:
+                    files = storage.get_file_info(FileSelector(entry.path, recursive=True))
+                paths = [file.path for file in files if file.is_file and file.size == 0]
+                yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    empty_files = spark.range(tasks, numPartitions=tasks).mapInArrow(list_share, "path STRING")
+    return empty_files.where(F.col("path").endswith(FINISHED_SUFFIX))
+
+
+def stream_ledger_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the listing rows that are new since the last run into the ledger of their crawl.
+
+    A stored row never changes. Among streamed rows the lowest `row_id` wins, even if its file comes
+    late, so a batch that is repeated after a stop adds nothing. Writes `streamed_ledger_rows`, and
+    `unparsable_listing_rows` by batch. Returns the ledgers, with the `row_id` of each streamed row.
     """
     ensure_checkpoint_dir(spark)
+    output_dir = output_dir or scratch_folder(spark)
     crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
-    deliveries = spark.readStream.schema(LISTING_CELLS).parquet(f"{inbox}/version=*")
-    # Higher ids can only be left over from a delivery that broke off. They come again in order.
-    cells = deliveries.where(F.col("row_id") <= delivered_up_to)
+    table_path = f"{data_dir}/listing_cells.parquet"
+    folder, options = plan_batches(spark, table_path, LISTING_CELLS, output_dir)
+    cells = spark.readStream.schema(LISTING_CELLS).options(**options).parquet(folder)
 
     valid_windows = checked_windows(requests).where(F.col("reject_reason").isNull())
     crawl_windows = crawls.join(F.broadcast(valid_windows), "window_id")
 
     def extend_ledger(rows: DataFrame, batch_id: int) -> None:
         rejects_dir = f"{output_dir}/unparsable_listing_rows/batch={batch_id}"
-        if not complete_versions(spark, rejects_dir):
-            unparsable = (
-                rows.where(F.col("reject_reason").isNotNull())
-                .select("row_id", "crawl_id", "reference_number", "reject_reason")
-                .distinct()
+        if not newest_version(spark, rejects_dir):
+            unparsable = rows.where(F.col("reject_reason").isNotNull()).select(
+                "row_id", "crawl_id", "reference_number", "reject_reason"
             )
             unparsable.write.parquet(next_version(spark, rejects_dir))
 
-        candidates = (
+        qualifying = (
             rows.where(F.col("status") == ACCEPTED_STATUS)
             .join(crawl_windows, "crawl_id")
             .where(F.col("creation_date").between(F.col("window_start"), F.col("window_end")))
+            .withColumn("scraped", F.lit(False))
+        )
+        candidates = first_streamed_rows(qualifying).checkpoint()
+        # Only the ledgers of the batch's windows are read. A stored row comes before every id.
+        holders = (
+            current_ledger(spark, data_dir, output_dir)
+            .where(in_windows(windows_of(candidates)))
             .groupBy(*LEDGER_KEY)
-            .agg(F.min(F.struct("row_id", *DECLARATION_FIELDS)).alias("first"))
-            .select(*LEDGER_KEY, "first.*", F.lit(False).alias("scraped"))
-            .checkpoint()
+            .agg(F.min(F.coalesce("row_id", F.lit(-(2**63)))).alias("held_by"))
+        )
+        added = (
+            candidates.join(holders, LEDGER_KEY, "left")
+            .where(F.col("held_by").isNull() | (F.col("row_id") < F.col("held_by")))
+            .drop("held_by")
         )
-        # Only the ledgers of the batch's windows are read. These are among the few dozen requests.
-        starts = candidates.agg(F.collect_set("window_start")).first()[0]
-        ledger = current_ledger(spark, data_dir, output_dir)
-        stored = ledger.where(F.col("window_start").isin(starts))
-        added = candidates.join(stored.select(*LEDGER_KEY).distinct(), LEDGER_KEY, "left_anti")
-        added.write.parquet(next_version(spark, streamed_rows_dir(spark, output_dir)))
+        extend_log(added, streamed_rows_dir(spark, output_dir), fold=first_streamed_rows)
 
     (
         typed_declarations(cells)
@@ -165,3 +286,4 @@ def _ingest_deliveries(
         .start()
         .awaitTermination()
     )
+    return current_ledger(spark, data_dir, output_dir).drop("origin").distinct()

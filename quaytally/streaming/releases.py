@@ -1,27 +1,24 @@
 """Streams over the visits to detail pages: release status, overdue alerts, report and error rate.
 
-All state is held by aggregations. They combine a reference's reads before the shuffle and do not
-depend on the order in which reads come. Each batch stores the rows that it changed as the next
-version of a table, in a way that makes repeating the batch after a stop harmless.
+No state depends on the order in which reads come, and a reference's reads are combined before the
+shuffle. Each batch adds the rows that it changed to a log that folds itself, or replaces a small
+table, in a way that makes repeating the batch after a stop harmless.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytally.folders import (
-    complete_versions,
-    ensure_checkpoint_dir,
-    next_version,
-    scratch_folder,
-)
+from quaytally.folders import current_folders, ensure_checkpoint_dir, next_version, scratch_folder
 from quaytally.functions.values import FULL_CONTAINER, RELEASED, hour_start, release_status
 from quaytally.operators.containers import latest_containers
 from quaytally.operators.documents import latest_documents
-from quaytally.plans.exports import current_events
-from quaytally.plans.ledgers import current_ledger
 from quaytally.plans.reports import settle_shipments, trace_containers
-from quaytally.schemas import DECLARATION_TEXTS, DETAIL_READS, LEDGER_KEY
-from quaytally.streaming.ingest import plan_batches
+from quaytally.schemas import DETAIL_READS, LEDGER_KEY
+from quaytally.stores import current_events, current_ledger, current_texts, extend_log
+from quaytally.streaming.ingest import distinct_stream, plan_batches
 
 OVERDUE_AFTER_DAYS = 14
 PERIOD_HOURS = 6
@@ -45,11 +42,9 @@ def stream_release_status(
     with the highest `batch_id` is the current one. Returns the current rows.
     """
     output_dir = output_dir or scratch_folder(spark)
-    inbox, files_per_batch = plan_batches(
-        spark, f"{data_dir}/detail_reads.parquet", DETAIL_READS, f"{output_dir}/inbox/detail_reads"
-    )
-    reader = spark.readStream.schema(DETAIL_READS).option("maxFilesPerTrigger", files_per_batch)
-    reads = reader.parquet(inbox)
+    table_path = f"{data_dir}/detail_reads.parquet"
+    folder, options = plan_batches(spark, table_path, DETAIL_READS, output_dir)
+    reads = spark.readStream.schema(DETAIL_READS).options(**options).parquet(folder)
 
     is_usable = ~F.col("server_error") & F.col("release_cells").isNotNull()
     is_release = is_usable & (F.col("status") == RELEASED)
@@ -74,7 +69,7 @@ def stream_release_status(
 
     def store_changes(changed: DataFrame, batch_id: int) -> None:
         numbered = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        numbered.write.parquet(next_version(spark, table_dir))
+        extend_log(numbered, table_dir, fold=_latest_rows)
 
     (
         statuses.writeStream.outputMode("update")
@@ -84,13 +79,8 @@ def stream_release_status(
         .start()
         .awaitTermination()
     )
-    return (
-        spark.read.schema(f"{statuses.schema.toDDL()}, batch_id BIGINT")
-        .parquet(*complete_versions(spark, table_dir))
-        .groupBy("reference_number")
-        .agg(F.max_by(F.struct(*statuses.columns), "batch_id").alias("current"))
-        .select("current.*")
-    )
+    log = spark.read.schema(f"{statuses.schema.toDDL()}, batch_id BIGINT")
+    return _latest_rows(log.parquet(*current_folders(spark, table_dir))).drop("batch_id")
 
 
 def stream_overdue_releases(
@@ -107,11 +97,9 @@ def stream_overdue_releases(
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_folder(spark)
-    inbox, files_per_batch = plan_batches(
-        spark, f"{data_dir}/detail_reads.parquet", DETAIL_READS, f"{output_dir}/inbox/detail_reads"
-    )
-    reader = spark.readStream.schema(DETAIL_READS).option("maxFilesPerTrigger", files_per_batch)
-    reads = reader.parquet(inbox)
+    table_path = f"{data_dir}/detail_reads.parquet"
+    folder, options = plan_batches(spark, table_path, DETAIL_READS, output_dir)
+    reads = spark.readStream.schema(DETAIL_READS).options(**options).parquet(folder)
 
     is_usable = ~F.col("server_error") & F.col("release_cells").isNotNull()
     usable_at = F.when(is_usable, F.col("captured_at"))
@@ -135,7 +123,7 @@ def stream_overdue_releases(
         if total is None:
             return
         is_due = F.col("due_at") <= F.lit(total[0]).cast("timestamp_ntz")
-        pending = spark.read.schema(DEADLINES).parquet(*complete_versions(spark, pending_dir)[-1:])
+        pending = spark.read.schema(DEADLINES).parquet(*current_folders(spark, pending_dir))
         deadlines = (
             pending.join(changed, "reference_number", "left_anti")
             .unionByName(changed.where(~is_total), allowMissingColumns=True)
@@ -143,7 +131,7 @@ def stream_overdue_releases(
             .drop("last_attempt_at")
         )
         # The alerts come first, so that a deadline never leaves the pending ones unrecorded.
-        deadlines.where(is_due).write.parquet(next_version(spark, alerts_dir))
+        extend_log(deadlines.where(is_due), alerts_dir, fold=_latest_rows)
         still_pending = deadlines.where(~is_due & ~F.col("is_released"))
         still_pending.write.parquet(next_version(spark, pending_dir))
 
@@ -155,15 +143,9 @@ def stream_overdue_releases(
         .start()
         .awaitTermination()
     )
-    alert = F.struct("first_seen_at", "due_at", "last_read_at")
-    return (
-        spark.read.schema(DEADLINES)
-        .parquet(*complete_versions(spark, alerts_dir))
-        .groupBy("reference_number")
-        .agg(F.max_by(alert, "batch_id").alias("alert"), F.bool_or("is_released").alias("closed"))
-        .where(~F.col("closed"))
-        .select("reference_number", "alert.*")
-    )
+    log = spark.read.schema(DEADLINES).parquet(*current_folders(spark, alerts_dir))
+    open_alerts = _latest_rows(log).where(~F.col("is_released"))
+    return open_alerts.select("reference_number", "first_seen_at", "due_at", "last_read_at")
 
 
 def stream_shipment_report(
@@ -176,14 +158,12 @@ def stream_shipment_report(
     current one. Returns the current report.
     """
     output_dir = output_dir or scratch_folder(spark)
-    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
+    texts = current_texts(spark, data_dir, output_dir)
     ledger = current_ledger(spark, data_dir, output_dir)
     events = current_events(spark, data_dir, output_dir)
-    inbox, files_per_batch = plan_batches(
-        spark, f"{data_dir}/detail_reads.parquet", DETAIL_READS, f"{output_dir}/inbox/detail_reads"
-    )
-    reader = spark.readStream.schema(DETAIL_READS).option("maxFilesPerTrigger", files_per_batch)
-    reads = reader.parquet(inbox)
+    table_path = f"{data_dir}/detail_reads.parquet"
+    folder, options = plan_batches(spark, table_path, DETAIL_READS, output_dir)
+    reads = spark.readStream.schema(DETAIL_READS).options(**options).parquet(folder)
 
     # All that does not depend on the reads is worked out once, and is kept partitioned like the
     # stream's state so that later batches need not shuffle or sort it.
@@ -208,7 +188,7 @@ def stream_shipment_report(
 
     def store_changes(changed: DataFrame, batch_id: int) -> None:
         numbered = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        numbered.write.parquet(next_version(spark, table_dir))
+        extend_log(numbered, table_dir, fold=partial(_latest_rows, keys=LEDGER_KEY))
 
     try:
         (
@@ -221,11 +201,9 @@ def stream_shipment_report(
         )
     finally:
         traced.unpersist()
+    log = spark.read.schema(f"{outcomes.schema.toDDL()}, batch_id BIGINT")
     return (
-        spark.read.schema(f"{outcomes.schema.toDDL()}, batch_id BIGINT")
-        .parquet(*complete_versions(spark, table_dir))
-        .groupBy(*LEDGER_KEY)
-        .agg(F.max_by("report", "batch_id").alias("report"))
+        _latest_rows(log.parquet(*current_folders(spark, table_dir)), LEDGER_KEY)
         .where(F.col("report").isNotNull())
         .select(*LEDGER_KEY, "report.*")
     )
@@ -239,20 +217,12 @@ def stream_portal_error_rate(
     The newest version of `portal_error_rates` holds the current figures, which are returned.
     """
     output_dir = output_dir or scratch_folder(spark)
-    inbox, files_per_batch = plan_batches(
-        spark, f"{data_dir}/detail_reads.parquet", DETAIL_READS, f"{output_dir}/inbox/detail_reads"
-    )
-    reader = spark.readStream.schema(DETAIL_READS).option("maxFilesPerTrigger", files_per_batch)
-    reads = reader.parquet(inbox)
-
-    # This lets each read through once, like `dropDuplicates`, but combines copies before the
-    # shuffle. On a stream the current time is that of the batch, also when a batch is repeated.
-    new_reads = (
-        reads.withColumn("batch_at", F.current_timestamp())
-        .groupBy("read_id", hour_start(F.col("captured_at")).alias("hour"), "server_error")
-        .agg(F.min("batch_at").alias("first_batch_at"))
-        .where(F.col("first_batch_at") == F.current_timestamp())
-    )
+    table_path = f"{data_dir}/detail_reads.parquet"
+    folder, options = plan_batches(spark, table_path, DETAIL_READS, output_dir)
+    reads = spark.readStream.schema(DETAIL_READS).options(**options).parquet(folder)
+
+    hour = hour_start(F.col("captured_at")).alias("hour")
+    new_reads = distinct_stream(reads.select("read_id", hour, "server_error"))
 
     table_dir = f"{output_dir}/portal_error_rates"
     period_starts = F.array(
@@ -260,7 +230,7 @@ def stream_portal_error_rate(
     )
 
     def add_reads(batch: DataFrame, batch_id: int) -> None:
-        stored = spark.read.schema(ERROR_RATES).parquet(*complete_versions(spark, table_dir)[-1:])
+        stored = spark.read.schema(ERROR_RATES).parquet(*current_folders(spark, table_dir))
         # A period remembers the last batch that it took in, and takes nothing from that one again.
         additions = (
             batch.groupBy("hour")
@@ -289,5 +259,11 @@ def stream_portal_error_rate(
         .start()
         .awaitTermination()
     )
-    rates = spark.read.schema(ERROR_RATES).parquet(*complete_versions(spark, table_dir)[-1:])
+    rates = spark.read.schema(ERROR_RATES).parquet(*current_folders(spark, table_dir))
     return rates.drop("batch_id")
+
+
+def _latest_rows(log: DataFrame, keys: Sequence[str] = ("reference_number",)) -> DataFrame:
+    """Reduce a log of changes to each key's current row, that with the highest `batch_id`."""
+    latest = F.max_by(F.struct(*log.columns), "batch_id")
+    return log.groupBy(*keys).agg(latest.alias("latest")).select("latest.*")

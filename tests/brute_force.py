@@ -14,13 +14,14 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from quaytally.folders import complete_versions
+from quaytally.folders import current_folders
 from quaytally.schemas import DECLARATION_FIELDS, LEDGER_KEY, SLOT
 from tests.made_up import ERROR_PAGE, TABLES
 
 ERROR_TEXT = re.sub("<.*?>", "", ERROR_PAGE)
 ledger_key = itemgetter(*LEDGER_KEY)
 slot_of = itemgetter(*SLOT)
+call_order = itemgetter("called_at", "call_id")
 
 
 def table(data_dir: str, name: str) -> list[dict]:
@@ -40,7 +41,8 @@ def rows_of(result: DataFrame) -> list[dict]:
 
 
 def newest(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(complete_versions(spark, table_dir)[-1])
+    folders = current_folders(spark, table_dir)
+    return spark.read.option("basePath", table_dir).parquet(*folders).drop("version")
 
 
 def assert_rows(result: DataFrame, expected: Iterable[dict]) -> None:
@@ -189,6 +191,27 @@ def crawled_ledger(data_dir: str, stored: list[dict]) -> list[dict]:
     return list(ledger.values())
 
 
+def apply_calls(stored: list[dict], calls: list[dict]) -> tuple[list[dict], list[dict]]:
+    """Carry the calls out one by one. Returns their answers, and the rows that are left."""
+    ledger: dict[tuple, list[dict]] = {}
+    for row in stored:
+        ledger.setdefault(ledger_key(row), []).append({**row, "call_id": None})
+    answers = []
+    for call in sorted({c["call_id"]: c for c in calls}.values(), key=call_order):
+        rows, outcome = ledger.get(ledger_key(call), []), "ignored"
+        if call["call_type"] == "check":
+            outcome = "cached" if rows else "not_cached"
+        elif call["call_type"] == "remove":
+            outcome = "removed" if ledger.pop(ledger_key(call), None) else "not_found"
+        elif call["call_type"] == "add" and call["declaration"]:
+            outcome = "refused" if rows else "added"
+            ledger.setdefault(ledger_key(call), [{**call, **call["declaration"], "scraped": False}])
+        only = rows[0] if len(rows) == 1 else {}
+        found = {"scraped": only.get("scraped"), "stored_by": only.get("call_id")}
+        answers.append({**call, **found, "match_count": len(rows), "outcome": outcome})
+    return answers, [row for rows in ledger.values() for row in rows]
+
+
 def event_time(text: str | None) -> datetime | None:
     if not re.fullmatch(r"\d\d?-\w{3}-\d\d \d\d?:\d\d?", text or "", re.ASCII):
         return None
@@ -211,6 +234,8 @@ def export_records(file: dict) -> list[dict]:
         fields = dict(enumerate(record))
         container, kind, when = (fields.get(header.index(name)) or None for name in names)
         values = {"container_number": container, "point_event": kind, "event_date": when}
+        for name in ("Booking", "Truck", "Points"):
+            values[name.lower()] = name in header and fields.get(header.index(name)) or None
         rows.append({**file, "record_no": number, **values, "event_ts": event_time(when)})
     return rows
 

@@ -62,6 +62,12 @@ def ledger_row(reference: str, **changes) -> dict:
     }
 
 
+def ledger_call(call_id: int, call_type: str, reference: str, **changes) -> dict:
+    call = {"call_id": call_id, "called_at": NOON, "call_type": call_type}
+    declaration = {name: ledger_row(reference)[name] for name in schemas.DECLARATION_FIELDS}
+    return {**call, **WEEK, "reference_number": reference, "declaration": declaration, **changes}
+
+
 def listing_cells(
     reference: str = "R-1",
     status: str = "AG",

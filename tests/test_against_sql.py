@@ -2,10 +2,10 @@
 
 import pytest
 
-from quaytally.operators import containers, documents, ledger_checks, listings, terminals
+from quaytally.operators import bookings, containers, documents, ledger_checks, listings, terminals
 from quaytally.operators import duckdb_sql as operators_sql
 from quaytally.plans import duckdb_sql as plans_sql
-from quaytally.plans import exports, ledgers, reports
+from quaytally.plans import exports, history, ledgers, reports
 from quaytally.streaming import arrivals, ingest, releases
 from quaytally.streaming import duckdb_sql as streaming_sql
 from tests.brute_force import assert_rows, run_sql
@@ -34,9 +34,9 @@ STATEMENTS = {
     terminals.events_in_window: operators_sql.EVENTS_IN_WINDOW,
     terminals.container_visits: operators_sql.CONTAINER_VISITS,
     terminals.terminal_daily_arrivals: operators_sql.TERMINAL_DAILY_ARRIVALS,
-    terminals.booking_outcomes: operators_sql.BOOKING_OUTCOMES,
-    terminals.points_statement: operators_sql.POINTS_STATEMENT,
-    terminals.peak_trucks_daily: operators_sql.PEAK_TRUCKS_DAILY,
+    bookings.booking_outcomes: operators_sql.BOOKING_OUTCOMES,
+    bookings.points_statement: operators_sql.POINTS_STATEMENT,
+    bookings.peak_trucks_daily: operators_sql.PEAK_TRUCKS_DAILY,
     containers.customs_hold_days: operators_sql.CUSTOMS_HOLD_DAYS,
     containers.extract_container_numbers: operators_sql.EXTRACT_CONTAINER_NUMBERS,
     containers.declared_container_counts: operators_sql.DECLARED_CONTAINER_COUNTS,
@@ -61,6 +61,8 @@ STATEMENTS = {
     reports.report_as_of: plans_sql.REPORT_AS_OF,
     reports.refresh_report_changes: plans_sql.REFRESH_REPORT_CHANGES,
     reports.top_waiting_consignees: plans_sql.TOP_WAITING_CONSIGNEES,
+    history.shipment_timeline: plans_sql.SHIPMENT_TIMELINE,
+    history.archive_expired_windows: plans_sql.ARCHIVE_COUNTS,
     ingest.stream_ledger_ingest: streaming_sql.INGESTED_LEDGERS,
     releases.stream_shipment_report: plans_sql.SHIPMENT_REPORT,
     releases.stream_release_status: streaming_sql.RELEASE_STATUSES,

@@ -5,9 +5,10 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from quaytally.operators import duckdb_sql, estimates
-from tests.brute_force import filed_records, ledger_key, rows_of, run_sql, table
+from tests.brute_force import filed_records, ledger_key, newest, rows_of, run_sql, table
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
@@ -15,14 +16,15 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def test_distinct_containers(spark, data_dir):
+def test_distinct_containers(spark, data_dir, output_dir):
     weeks = defaultdict(list)
     for row in filed_records(data_dir):
         if row["container"] is not None and row["event_ts"]:
             monday = row["event_ts"].date() - timedelta(row["event_ts"].weekday())
             weeks[row["terminal"], monday].append(row["container"])
 
-    found = estimates.approx_distinct_containers(spark, data_dir).orderBy("week_start").collect()
+    result = estimates.approx_distinct_containers(spark, data_dir, output_dir)
+    found = result.orderBy("week_start").collect()
     assert len(found) == len(weeks)
     so_far = defaultdict(set)
     for row in found:
@@ -32,6 +34,10 @@ def test_distinct_containers(spark, data_dir):
         assert row.containers == pytest.approx(len(set(containers)), rel=0.05, abs=2)
         assert row.containers_to_date == pytest.approx(len(so_far[row.terminal]), rel=0.05, abs=2)
 
+    sketches = newest(spark, f"{output_dir}/container_sketches")
+    (merged,) = sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).first()
+    assert merged == pytest.approx(len(set().union(*so_far.values())), rel=0.05, abs=2)
+
 
 def test_lag_quantiles(spark, data_dir):
     groups = defaultdict(list)

@@ -7,9 +7,10 @@ from datetime import timedelta
 from operator import itemgetter
 from pathlib import Path
 
+from quaytally import stores
 from quaytally.plans import exports
 from quaytally.schemas import SLOT
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.brute_force import assert_rows, newest, slot_of, table
 from tests.made_up import EXPORT_HEADER, NOON, WEEK, export_file, terminal_event, write_tables
 
@@ -46,7 +47,7 @@ def test_a_slot_is_replaced_as_a_whole_and_only_by_a_newer_export(
     for interrupted_table in ("events", "filed_slots"):
         with stop_during_write(interrupted_table):
             land(2, "LOST", NOON + HOUR)
-        assert containers_by_branch(exports.stored_events(spark, output_dir)) == after_tie
+        assert containers_by_branch(stores.stored_events(spark, output_dir)) == after_tie
     assert land(3, "", NOON + 2 * HOUR) == [("south", "OTHER")]
     assert land(4, "LATE", NOON + HOUR) == [("south", "OTHER")]
 
@@ -58,6 +59,37 @@ def test_a_slot_is_replaced_as_a_whole_and_only_by_a_newer_export(
     assert land(4, "LATE", NOON + HOUR, str(tmp_path / "kept")) == [("south", "OTHER")]
 
 
+def test_too_many_downloads_to_broadcast_are_filed_alike(spread_spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(exports, "MAX_BROADCAST_EXPORTS", 1)
+    files, filed = table(awkward_dir, "export_files"), brute_force.filed_records(awkward_dir)
+    store = exports.land_terminal_exports(spread_spark, awkward_dir)
+    assert_rows(store, brute_force.landed_events(files, filed))
+
+
+def test_a_window_that_is_filed_into_often_is_compacted(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(exports, "MAX_FILINGS_PER_WINDOW", 2)
+    filed = [terminal_event("OLD"), terminal_event("QUIET", **made_up.NEXT_WEEK)]
+    for export_id, (branch, records) in enumerate([("a", "A"), ("north", ""), ("b", "B")]):
+        file = export_file(export_id, EXPORT_HEADER + records, branch=branch)
+        data_dir = write_tables(tmp_path, terminal_events=filed, export_files=[file])
+        store = exports.land_terminal_exports(spark, data_dir, output_dir)
+
+    assert containers_by_branch(store) == [("a", "A"), ("b", "B"), ("north", "QUIET")]
+    for folders in stores.filing_folders(spark, output_dir):
+        assert [folder.partition("/version=")[2] for folder in folders] == [
+            "00000001/window_start=2024-03-11/window_end=2024-03-17",
+            "00000003",
+        ]
+    assert stores.filed_slots(spark, output_dir).count() == 4
+
+
+def test_the_fetch_manifest_takes_another_address(spark, tmp_path):
+    branch = {"branch": "north", "listing_url": "", "terminals": ["Quay"]}
+    data_dir = write_tables(tmp_path, **made_up.one_crawl(), branches=[branch])
+    (row,) = exports.export_fetch_manifest(spark, data_dir, url_pattern="gate/%s?at=%s").collect()
+    assert (row.url, row.reason, row.search_from) == ("gate/quay?at=QUAY", "missing", "4/3/2024")
+
+
 def test_downloads_are_filed_from_window_folders(spark, tmp_path, output_dir):
     documents_dir = str(tmp_path / "documents")
     folder = Path(documents_dir, "Mar 04 2024 - Mar 10 2024")
@@ -66,6 +98,7 @@ def test_downloads_are_filed_from_window_folders(spark, tmp_path, output_dir):
     (folder / "cache/pier.csv").write_text("Event Date,Point Event,Container\n,BOOK,B\n")
     (folder / "cache/rows.csv").write_text(EXPORT_HEADER + "LEDGER\n")
     (folder / "dock.csv.crdownload").write_text(EXPORT_HEADER + "UNFINISHED\n")
+    folder.with_name("stray.csv").write_text(EXPORT_HEADER + "STRAY\n")
 
     def land():
         store = exports.land_download_folder(spark, documents_dir, output_dir)
@@ -77,6 +110,7 @@ def test_downloads_are_filed_from_window_folders(spark, tmp_path, output_dir):
     later = (folder / "quay.csv").stat().st_mtime + 7200
     os.utime(folder / "quay.csv", (later, later))
     assert_rows(land(), [at_pier])
+    assert newest(spark, f"{output_dir}/stray_files").first().path.endswith("/stray.csv")
 
 
 def test_revision_diff_equals_counting_both_sides(session_and_data):

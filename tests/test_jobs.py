@@ -1,16 +1,23 @@
 """What holds for the jobs as a whole: their folders, their plans and the command line."""
 
 import re
+from configparser import ConfigParser
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from quaytally.__main__ import find_jobs, main
-from quaytally.folders import complete_versions, ensure_checkpoint_dir, next_version
+from quaytally.folders import (
+    complete_versions,
+    current_folders,
+    ensure_checkpoint_dir,
+    next_version,
+)
 from quaytally.operators import containers, ledger_checks, listings
 from quaytally.plans import reports
 from quaytally.sources import pages
+from quaytally.stores import extend_log
 from tests import made_up
 from tests.brute_force import newest
 
@@ -20,9 +27,13 @@ JOBS = find_jobs()
 @pytest.fixture(scope="module")
 def results_on_empty_tables(side_by_side, spark, tmp_path_factory):
     empty_dir = made_up.write_tables(tmp_path_factory.mktemp("empty"))
-    return side_by_side(
-        test_empty_tables_give_an_empty_result, lambda name: JOBS[name](spark, empty_dir).collect()
-    )
+    Path(empty_dir, "downloads").mkdir()
+
+    def run(name):
+        result = JOBS[name](spark, empty_dir)
+        return result.dtypes, result.collect()
+
+    return side_by_side(test_empty_tables_give_an_empty_result_with_all_columns, run)
 
 
 def plan_of(result, capsys) -> str:
@@ -31,8 +42,21 @@ def plan_of(result, capsys) -> str:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_an_empty_result(results_on_empty_tables, name):
-    assert results_on_empty_tables[name].result() == []
+def test_empty_tables_give_an_empty_result_with_all_columns(results_on_empty_tables, name):
+    pinned = ConfigParser()
+    pinned.read(Path(__file__).with_name("result_columns.ini"))
+    columns = [tuple(column.split()) for column in pinned["columns"][name].split(",")]
+    assert results_on_empty_tables[name].result() == (columns, [])
+
+
+@pytest.mark.parametrize(
+    "job, scans, shuffles",
+    [(reports.check_fcl_arrivals, 4, 6), (reports.explain_missing_arrivals, 3, 8)],
+)
+def test_reports_scan_each_table_once(spread_spark, sample_dir, capsys, job, scans, shuffles):
+    plan = plan_of(job(spread_spark, sample_dir), capsys)
+    steps = re.findall(r"\(\d+\) (Scan parquet|Exchange)", plan)
+    assert (steps.count("Scan parquet"), steps.count("Exchange")) == (scans, shuffles)
 
 
 def test_scans_are_pruned_and_filtered(spread_spark, sample_dir, capsys):
@@ -104,6 +128,20 @@ def test_only_whole_versions_count_and_numbers_are_not_reused(spark, output_dir)
     assert next_version(spark, output_dir) == f"{output_dir}/version=00000003"
 
 
+def test_a_log_folds_itself_and_loses_nothing(spark, output_dir, stop_during_write):
+    def add(number):
+        extend_log(spark.range(number, number + 2), output_dir, fold=lambda rows: rows.distinct())
+
+    for number in range(17):
+        add(number)
+    with stop_during_write("output"):
+        add(99)
+    folders = current_folders(spark, output_dir)
+    assert [folder[-2:] for folder in folders] == ["08", "16", "17"]
+    ids = sorted(row.id for row in spark.read.parquet(*folders).collect())
+    assert ids == sorted([*range(18), 8, 16])
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

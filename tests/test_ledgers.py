@@ -7,17 +7,19 @@ from pathlib import Path
 
 import pytest
 
-from quaytally.plans import ledgers
+from quaytally.operators.ledger_checks import ledger_lookups
+from quaytally.plans import ledgers, reports
 from quaytally.schemas import DECLARATION_FIELDS
-from tests import brute_force
+from quaytally.stores import current_ledger
+from tests import brute_force, made_up
 from tests.brute_force import assert_rows, ledger_key, newest, rows_of, table
-from tests.made_up import NEXT_WEEK, NOON, WEEK, ledger_row, write_tables
+from tests.made_up import NEXT_WEEK, NOON, WEEK, ledger_call, ledger_row, write_tables
 
 HEADER = ",".join(["reference_number", *DECLARATION_FIELDS, "scraped"])
 
 
 def stored(spark, data_dir, output_dir):
-    return ledgers.current_ledger(spark, data_dir, output_dir).drop("row_id")
+    return current_ledger(spark, data_dir, output_dir).drop("origin", "row_id")
 
 
 def test_crawl_adds_first_sightings_and_accounts_for_every_row(session_and_data, output_dir):
@@ -69,6 +71,82 @@ def test_replay_equals_applying_the_calls_one_by_one(session_and_data, output_di
     assert_rows(newest(spark, f"{output_dir}/refused_adds"), refused)
 
 
+def test_answers_equal_carrying_the_calls_out_one_by_one(session_and_data, output_dir):
+    spark, data_dir = session_and_data
+    answers, ledger = brute_force.apply_calls(
+        table(data_dir, "ledger_rows"), table(data_dir, "ledger_calls")
+    )
+    assert len({answer["outcome"] for answer in answers}) == 7
+
+    assert_rows(ledgers.answer_ledger_calls(spark, data_dir, output_dir), answers)
+    assert_rows(newest(spark, f"{output_dir}/call_answers"), answers)
+    assert_rows(stored(spark, data_dir, output_dir), ledger)
+
+
+def test_the_calls_for_one_key_may_span_many_tasks(spread_spark, tmp_path):
+    stretches = [["check"], ["add"], ["add", "remove", "check"], ["remove"], ["add"], ["check"]]
+    draw = random.Random(8)
+    calls = [ledger_call(n, draw.choice(stretches[n // 200]), "R1") for n in range(1200)]
+    rows = [ledger_row("R1", scraped=True)] * 2
+    data_dir = write_tables(tmp_path, ledger_rows=rows, ledger_calls=draw.sample(calls, 1200))
+    answers, _ = brute_force.apply_calls(rows, calls)
+    assert_rows(ledgers.answer_ledger_calls(spread_spark, data_dir), answers)
+
+
+@pytest.mark.parametrize(
+    "job, references",
+    [
+        (ledgers.crawl_listing_to_ledger, {"R1", "R2", "PAGE"}),
+        (ledgers.backfill_ledger, {"R1", "R2", "CELLS"}),
+        (ledgers.delete_references, {"R2"}),
+        (ledgers.replay_ledger_calls, {"R2", "CALL"}),
+        (ledgers.process_ledger_documents, {"R2"}),
+        (reports.mark_scraped, {"R1", "R2"}),
+    ],
+)
+def test_a_change_in_one_window_writes_no_row_of_another(
+    spark, tmp_path, output_dir, job, references
+):
+    rows = [ledger_row("R1"), ledger_row("R2"), ledger_row("OTHER", **NEXT_WEEK)]
+    ledgers.delete_references(spark, write_tables(tmp_path / "start", ledger_rows=rows), output_dir)
+
+    html = made_up.listing_page("<tr><td>" + "<td>".join(made_up.listing_cells("PAGE")))
+    data_dir = write_tables(
+        tmp_path / "news",
+        **made_up.one_crawl(),
+        listing_pages=[dict(page_id=1, crawl_id=1, page_offset=0, captured_at=NOON, html=html)],
+        listing_cells=made_up.cell_rows(made_up.listing_cells("CELLS")),
+        ledger_calls=[
+            ledger_call(1, "remove", "R1"),
+            ledger_call(2, "add", "CALL"),
+            ledger_call(3, "remove", "UNKNOWN", **NEXT_WEEK),
+        ],
+        detail_reads=[
+            made_up.detail_read(1, "R2"),
+            made_up.detail_read(2, "OTHER", release_cells=[]),
+        ],
+    )
+    job(spark, data_dir, output_dir)
+    written = Path(output_dir, "ledger/version=00000002").glob("window_start=*")
+    assert [folder.name for folder in written] == ["window_start=2024-03-04"]
+    ledger = stored(spark, data_dir, output_dir).collect()
+    assert sorted(row.reference_number for row in ledger) == sorted({*references, "OTHER"})
+
+
+def test_lookups_see_an_add_and_a_delete(spark, tmp_path, output_dir):
+    calls = [("remove", "OLD"), ("add", "NEW"), ("check", "OLD"), ("check", "NEW")]
+    calls = [ledger_call(number, *call) for number, call in enumerate(calls)]
+    data_dir = write_tables(tmp_path, ledger_rows=[ledger_row("OLD")], ledger_calls=calls)
+
+    def cached():
+        answers = ledger_lookups(spark, data_dir, output_dir).collect()
+        return [row.reference_number for row in answers if row.cached]
+
+    assert cached() == ["OLD"]
+    ledgers.replay_ledger_calls(spark, data_dir, output_dir)
+    assert cached() == ["NEW"]
+
+
 def test_keys_are_checked_by_their_last_visit_and_failures_pruned(session_and_data, output_dir):
     spark, data_dir = session_and_data
     visits = [(r["captured_at"], 0, r["read_id"], r) for r in table(data_dir, "detail_reads")]
@@ -152,6 +230,24 @@ def test_ledger_files_are_imported_from_window_folders(spark, tmp_path, output_d
     assert_rows(stored(spark, documents_dir, output_dir), [ledger_row("001")])
 
 
+def test_imports_take_either_line_ending_and_list_stray_files(spark, tmp_path, output_dir):
+    record = '001,AG,EX1,"a\r\nb\nc","",1,007,2024-03-05,false'
+    files = {
+        "Mar 04 2024 - Mar 10 2024/cache/rows.csv": f"{HEADER}\n{record}\n",
+        "Mar 11 2024 - Mar 17 2024/cache/rows.csv": f"{HEADER}\r\n{record}\r\n",
+        "backup/rows.csv": "not a ledger\n",
+    }
+    for name, text in files.items():
+        (tmp_path / "documents" / name).parent.mkdir(parents=True)
+        (tmp_path / "documents" / name).write_bytes(text.encode())
+
+    imported = ledgers.import_ledger_files(spark, str(tmp_path / "documents"), output_dir)
+    expected = [ledger_row("001", consignee="a\r\nb\nc", **window) for window in (WEEK, NEXT_WEEK)]
+    assert_rows(imported, expected)
+    (stray,) = newest(spark, f"{output_dir}/stray_files").collect()
+    assert stray.path.endswith("backup/rows.csv")
+
+
 def test_fetch_manifest_takes_other_addresses(spark, tmp_path):
     data_dir = write_tables(tmp_path, ledger_rows=[ledger_row("R 1")])
     manifest = ledgers.document_fetch_manifest(spark, data_dir, detail_url_prefix="portal?id=")

@@ -1,5 +1,6 @@
 """The models beat their baselines on held-out data, and learn nothing from that data."""
 
+import math
 from datetime import date, timedelta
 from statistics import mean, median
 
@@ -8,12 +9,20 @@ import pytest
 
 from quaytally.operators import duckdb_sql, predictions
 from tests.brute_force import assert_rows, filed_records, newest, rows_of, run_sql, table
-from tests.made_up import detail_read, ledger_row, write_tables
+from tests.made_up import detail_read, ledger_row, terminal_event, write_tables
 
 FIRST_PREDICTED_DAY = date(2024, 3, 4)
 FIRST_FORECAST_DAY = date(2024, 3, 18)
 
 
+def apply_saved_model(spark, data_dir: str, model_dir: str) -> pd.DataFrame:
+    model = newest(spark, model_dir)
+    traits = list({row.trait for row in model.collect()} - {"base"})
+    ledger = spark.read.parquet(f"{data_dir}/ledger_rows.parquet")
+    predicted = predictions.apply_effects(predictions.declaration_traits(ledger), model, traits)
+    return pd.DataFrame(rows_of(predicted.select("reference_number", "prediction")))
+
+
 def test_unreleased_declarations_are_ranked_first(spark, large_dir, output_dir):
     labels = {
         row["reference_number"]: int(row["release_status"] != "Released")
@@ -36,6 +45,8 @@ def test_unreleased_declarations_are_ranked_first(spark, large_dir, output_dir):
     assert area >= 0.63
     reported = newest(spark, f"{output_dir}/unreleased_quality").first()
     assert reported.area_under_roc == pytest.approx(area, abs=0.002)
+    again = apply_saved_model(spark, large_dir, f"{output_dir}/unreleased_model").merge(rows)
+    assert list(again.prediction.clip(0.01, 0.99)) == pytest.approx(list(again.probability))
 
 
 def test_arrival_lags_beat_the_median(spark, large_dir, output_dir):
@@ -53,6 +64,8 @@ def test_arrival_lags_beat_the_median(spark, large_dir, output_dir):
     assert error <= 0.9 * baseline_error
     reported = newest(spark, f"{output_dir}/arrival_lag_quality").first()
     assert reported[1:] == pytest.approx((error, baseline_error), rel=0.001)
+    again = apply_saved_model(spark, large_dir, f"{output_dir}/arrival_lag_model").merge(rows)
+    assert list(map(math.expm1, again.prediction)) == pytest.approx(list(again.predicted_minutes))
 
 
 def test_forecast_beats_the_mean_of_four_weeks(spark, large_dir, output_dir):
@@ -102,6 +115,19 @@ def test_later_arrivals_do_not_change_the_forecast(spark, awkward_dir, tmp_path)
     assert_rows(result.drop("arrivals"), with_future)
 
 
+def test_the_forecast_weighs_old_arrivals_and_is_blind_to_stray_dates(spark, tmp_path):
+    def forecast(*older_dates):
+        dates = [f"{day}-Mar-24" for day in range(4, 18)] * 20 + [*older_dates] * 300
+        events = [terminal_event(f"C{n}", f"{day} 10:00") for n, day in enumerate(dates)]
+        data_dir = write_tables(tmp_path, terminal_events=events)
+        rows = predictions.forecast_terminal_arrivals(spark, data_dir, days=7).collect()
+        return [row.forecast for row in sorted(rows)]
+
+    assert forecast("5-Mar-98", "1-Jan-70") == pytest.approx([20] * 7, rel=0.02)
+    monday, *other_days = forecast("20-Mar-23")
+    assert monday > 2 * max(other_days)
+
+
 def test_declarations_are_unusual_only_for_their_own_consignee(spark, tmp_path):
     shipments = {f"S{n}": ("Small Ltd.", 1 + n % 2, 10 + n % 9, 5) for n in range(300)}
     shipments |= {f"B{n}": ("Big Inc.", 38 + n % 5, 900 + n, 5) for n in range(40)}

@@ -1,13 +1,20 @@
 """The stored report: reruns, stops, refreshes, and the whole run from raw captures."""
 
+import re
+from collections import Counter
+from datetime import date, timedelta
+from operator import itemgetter
 from pathlib import Path
 
+from quaytally.__main__ import main
 from quaytally.folders import complete_versions
-from quaytally.plans import duckdb_sql, reports
+from quaytally.operators.containers import container_arrivals
+from quaytally.plans import duckdb_sql, history, reports
 from quaytally.plans.exports import land_terminal_exports
-from quaytally.plans.ledgers import backfill_ledger, current_ledger
+from quaytally.plans.ledgers import backfill_ledger
+from quaytally.stores import current_ledger
 from tests import brute_force, made_up
-from tests.brute_force import assert_rows, newest, rows_of, run_sql, table
+from tests.brute_force import assert_rows, ledger_key, newest, rows_of, run_sql, table
 
 
 def unreported(data_dir: str) -> list[dict]:
@@ -52,13 +59,38 @@ def test_the_report_uses_what_earlier_jobs_stored(spark, tmp_path, output_dir):
     land_terminal_exports(spark, data_dir, output_dir)
     (row,) = rows_of(reports.shipment_report(spark, data_dir, output_dir))
     assert (row["container_number"], row["checked_date"]) == ("A1", made_up.NOON)
+    assert reports.check_fcl_arrivals(spark, data_dir, output_dir).first().arrivals == 1
+    assert reports.window_funnel(spark, data_dir, output_dir).first().reported_with_arrival == 1
+    assert container_arrivals(spark, data_dir, output_dir).first().found
+
+
+def test_the_steps_in_the_readme_report_newly_crawled_keys(
+    spark, sample_dir, output_dir, monkeypatch
+):
+    monkeypatch.setattr("quaytally.__main__.SESSION_SETTINGS", {})
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    steps = re.search(r"# Or step by step.*?```", readme, re.DOTALL)[0]
+    for job, options in re.findall(r"python -m quaytally (\w+) data/ output/(.*)", steps):
+        main([job, sample_dir, output_dir, *options.split()])
+
+    crawled = newest(spark, f"{output_dir}/results/crawl_listing_to_ledger")
+    added = crawled.where(crawled.added)
+    reported = added.join(newest(spark, f"{output_dir}/finished_shipments"), reports.LEDGER_KEY)
+    assert reported.count() > 0.7 * added.count() > 0
+
+
+def test_rejects_are_stored_by_stage(spark, awkward_dir, output_dir):
+    reports.rejected_records(spark, awkward_dir, output_dir)
+    expected = Counter(row["stage"] for row in run_sql(awkward_dir, duckdb_sql.REJECTED_RECORDS))
+    folders = Path(output_dir).glob("rejects/*/stage=*")
+    assert {f.name[6:]: spark.read.parquet(str(f)).count() for f in folders} == expected
 
 
 def test_no_key_is_flagged_before_its_report_row(spark, awkward_dir, output_dir, stop_during_write):
     for interrupted_table in ("finished_shipments", "ledger"):
         with stop_during_write(interrupted_table):
             reports.mark_scraped(spark, awkward_dir, output_dir)
-        ledger = current_ledger(spark, awkward_dir, output_dir).drop("row_id")
+        ledger = current_ledger(spark, awkward_dir, output_dir).drop("origin", "row_id")
         assert_rows(ledger, table(awkward_dir, "ledger_rows"))
 
     expected = run_sql(awkward_dir, duckdb_sql.MARK_SCRAPED)
@@ -84,6 +116,101 @@ def test_changes_turn_the_old_report_into_the_new_one(
     assert_rows(newest(spark, f"{output_dir}/report"), expected)
 
 
+def test_a_refresh_settles_and_writes_only_what_is_touched(spark, tmp_path, output_dir):
+    tables = {
+        "ledger_rows": [made_up.ledger_row(name) for name in ("A", "B")]
+        + [made_up.ledger_row(name, **made_up.NEXT_WEEK) for name in ("C", "D")],
+        "detail_reads": [made_up.detail_read(n, name) for n, name in enumerate("ABC", 10)]
+        + [made_up.detail_read(20, "D", release_cells=[])],
+        "declaration_texts": [made_up.declaration_text(1, "D", "Container No X")],
+    }
+
+    def refresh():
+        data_dir = made_up.write_tables(tmp_path, **tables)
+        changes = reports.refresh_report_changes(spark, data_dir, output_dir).collect()
+        report = newest(spark, f"{output_dir}/report")
+        assert_rows(report, run_sql(data_dir, duckdb_sql.SHIPMENT_REPORT))
+        settled = newest(spark, f"{output_dir}/settled_keys").collect()
+        written = max(Path(output_dir, "report").iterdir()).glob("window_start=*")
+        return (
+            "".join(sorted(row.reference_number for row in settled)),
+            {row.reference_number: row.change_kind for row in changes},
+            [folder.name[-2:] for folder in written],
+        )
+
+    assert refresh() == ("", {}, [])
+    # A read that comes late has a low id, and a time from before the last refresh.
+    late = made_up.detail_read(1, "A", captured_at=made_up.NOON + timedelta(1), quantity="13")
+    tables["detail_reads"].append(late)
+    assert refresh() == ("A", {"A": "update"}, ["04"])
+    tables["terminal_events"] = [made_up.terminal_event("X", **made_up.NEXT_WEEK)]
+    assert refresh() == ("CD", {"D": "insert"}, ["11"])
+    del tables["ledger_rows"][1]
+    assert refresh() == ("AB", {"B": "delete"}, ["04"])
+    tables["detail_reads"].remove(late)
+    assert refresh() == ("ACD", {"A": "update"}, ["04"])
+
+
+def test_current_stores_are_reconciled_across_stops(
+    session_and_data, tmp_path, output_dir, stop_during_write
+):
+    spark, data_dir = session_and_data
+    crawled = brute_force.crawled_ledger(data_dir, table(data_dir, "ledger_rows"))
+    _, ledger = brute_force.apply_calls(crawled, table(data_dir, "ledger_calls"))
+    events = brute_force.landed_events(
+        table(data_dir, "export_files"), brute_force.filed_records(data_dir)
+    )
+    pages = [{**v, "read_id": v["page_id"] + 2**62} for v in brute_force.detail_visits(data_dir)]
+    by_hand_dir = made_up.write_tables(
+        tmp_path,
+        ledger_rows=ledger,
+        detail_reads=table(data_dir, "detail_reads") + pages,
+        declaration_texts=table(data_dir, "declaration_texts"),
+        terminal_events=[{**event, "container": event["container_number"]} for event in events],
+    )
+    report, rejects = run_sql(by_hand_dir, duckdb_sql.SHIPMENT_REPORT), unreported(by_hand_dir)
+    origins = {
+        ledger_key(row): {None: "call", True: "crawl", False: "stored"}[row.get("added")]
+        for row in ledger
+    }
+    outcomes = [{**row, "reject_reason": None} for row in report]
+    outcomes += [row | dict.fromkeys(reports.REPORT_FIELDS) for row in rejects]
+    expected = [{**row, "origin": origins[ledger_key(row)]} for row in outcomes]
+
+    for interrupted_table in ("reconciliation_progress", "refused_adds", "events"):
+        with stop_during_write(interrupted_table):
+            reports.reconcile_current_stores(spark, data_dir, output_dir)
+    assert_rows(reports.reconcile_current_stores(spark, data_dir, output_dir), expected)
+    assert len(complete_versions(spark, f"{output_dir}/ledger")) == 2
+    assert_rows(newest(spark, f"{output_dir}/report"), report)
+    assert_rows(newest(spark, f"{output_dir}/unreported_keys"), rejects)
+    reported, rejected = (Counter(map(itemgetter(*made_up.WEEK), x)) for x in (report, rejects))
+    counts = {(*window, reported[window], rejected[window]) for window in reported + rejected}
+    assert set(newest(spark, f"{output_dir}/window_counts").collect()) == counts
+
+
+def test_an_archive_loses_no_row_and_leaves_the_newer_report_as_it_was(
+    spark, awkward_dir, output_dir, stop_during_write
+):
+    cutoff = date(2024, 3, 17)
+    with stop_during_write("kept"):
+        history.archive_expired_windows(spark, awkward_dir, output_dir, cutoff=cutoff)
+    history.archive_expired_windows(spark, awkward_dir, output_dir, cutoff=cutoff)
+    (counted,) = Path(output_dir, "archive_counts").iterdir()
+    archive_dir = f"{output_dir}/archives/{counted.name}"
+
+    for name, (schema, _) in history.ARCHIVED_TABLES.items():
+        reader, columns = spark.read.schema(schema), list(table(awkward_dir, name)[0])
+        archived, kept, whole = (
+            Counter(map(repr, reader.parquet(f"{folder}/{name}.parquet").select(columns).collect()))
+            for folder in (f"{archive_dir}/archived", f"{archive_dir}/kept", awkward_dir)
+        )
+        assert archived and kept and archived + kept == whole
+    whole_report = run_sql(awkward_dir, duckdb_sql.SHIPMENT_REPORT)
+    newer = [row for row in whole_report if row["window_end"] >= cutoff]
+    assert_rows(reports.shipment_report(spark, f"{archive_dir}/kept"), newer)
+
+
 def test_the_whole_run_reports_or_rejects_every_key(session_and_data, tmp_path, output_dir):
     spark, data_dir = session_and_data
     extracted_dir = extracted_by_hand(data_dir, tmp_path)

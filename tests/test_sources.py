@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+from quaytally.operators.containers import container_arrivals
 from quaytally.operators.listings import crawl_resume_points, listing_page_health
 from quaytally.sources.downloads import export_layout_history, scan_terminal_exports
 from quaytally.sources.pages import extract_detail_pages, extract_listing_rows, listing_rows
@@ -19,6 +20,7 @@ from tests.made_up import (
     NOON,
     detail_page,
     export_file,
+    ledger_row,
     listing_page,
     write_tables,
 )
@@ -71,6 +73,13 @@ def test_detail_pages_are_read_as_a_browser_would(spark, tmp_path):
         detail_page("<!-- <input name=txtInvNo value=1> -->", nested): (None, ["ab", "b", ""]),
         detail_page("<input name=TXTINVNO data-name=txtInvNo value=1>", ""): (None, []),
         detail_page("<input name=txtInvNo value=1>", ERROR_PAGE): (None, None),
+        detail_page("<td name=txtInvNo value=X>", ""): ("X", []),
+        detail_page("</b name=txtInvNo><br name=txtInvNo value=X>", ""): ("X", []),
+        detail_page("<textarea name=txtInvNo>X</textarea>", ""): ("", []),
+        detail_page(
+            "<TEXTAREA rows='>'><input name=txtInvNo value=1></textarea ><a name=txtInvNo value=2>",
+            "<textarea><table><tr><td>Released</table></textarea>",
+        ): ("2", []),
     }
     pages = [{"page_id": number, "html": html} for number, html in enumerate(cases)]
     result = extract_detail_pages(spark, write_tables(tmp_path, detail_pages=pages))
@@ -220,6 +229,7 @@ def test_pdf_folder_gives_first_pages_and_sets_other_files_aside(spark, tmp_path
         "R7.pdf": pdf(cells, trailer=b"/Encrypt 8 0 R"),
         "R8.pdf": pdf(cells).replace(b"Kids[9", b"Kids[2"),
         "R9.pdf.crdownload": pdf(cells),
+        "R%2F10.pdf": pdf(cells, b"/ToUnicode 8 0 R").replace(b"<0012>", b"<FF0012>"),
     }
     (tmp_path / "pdfs/later").mkdir(parents=True)
     for name, content in files.items():
@@ -238,4 +248,8 @@ def test_pdf_folder_gives_first_pages_and_sets_other_files_aside(spark, tmp_path
         "R6": "undecodable",
         "R7": "undecodable",
         "R8": "undecodable",
+        "R/10": "undecodable",
     }
+
+    data_dir = write_tables(tmp_path, ledger_rows=[ledger_row("R1")])
+    assert container_arrivals(spark, data_dir, output_dir).first().container_number == "B(2)"

@@ -1,9 +1,12 @@
 """Streams end in the same state whatever the order of delivery, and across stops and restarts."""
 
+import os
 import random
+import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from quaytally.__main__ import SESSION_SETTINGS
 from quaytally.folders import complete_versions
@@ -11,7 +14,7 @@ from quaytally.plans.duckdb_sql import SHIPMENT_REPORT
 from quaytally.plans.ledgers import delete_references
 from quaytally.streaming import arrivals, duckdb_sql, ingest, releases
 from tests import brute_force, made_up
-from tests.brute_force import assert_rows, run_sql, table
+from tests.brute_force import assert_rows, ledger_key, newest, rows_of, run_sql, table
 
 STREAMS = {
     releases.stream_release_status: (["detail_reads"], duckdb_sql.RELEASE_STATUSES),
@@ -45,8 +48,7 @@ def run_with_restart(spark, job, streamed: list[str], source_dir: str, folder: P
     for name in made_up.TABLES:
         rows = table(source_dir, name)
         if name in streamed:
-            if name != "listing_cells":
-                random.Random(name).shuffle(rows)
+            random.Random(name).shuffle(rows)
             rows, second_halves[name] = rows[: len(rows) // 2], rows[len(rows) // 2 :]
         made_up.write_rows(data_dir / f"{name}.parquet/first.parquet", name, rows)
     job(spark, str(data_dir), str(output_dir))
@@ -57,6 +59,8 @@ def run_with_restart(spark, job, streamed: list[str], source_dir: str, folder: P
         file.unlink()
     for name, rows in second_halves.items():
         made_up.write_rows(data_dir / f"{name}.parquet/second.parquet", name, rows)
+        # A file that was copied from an old backup is new all the same.
+        os.utime(data_dir / f"{name}.parquet/second.parquet", (0, 86_400))
         made_up.write_rows(data_dir / f"{name}.parquet/third.parquet", name, [])
     return job(spark, str(data_dir), str(output_dir))
 
@@ -80,6 +84,121 @@ def test_a_single_file_is_streamed_in_several_batches(spark, sample_dir, output_
     assert len(complete_versions(spark, f"{output_dir}/events")) == ingest.MIN_BATCHES
 
 
+@pytest.mark.parametrize("job", [releases.stream_release_status, arrivals.stream_hourly_arrivals])
+def test_a_single_file_that_has_grown_is_taken_in(
+    cluster_spark, awkward_dir, tmp_path, output_dir, job
+):
+    (name,), statement = STREAMS[job]
+    rows = table(awkward_dir, name)
+    job(cluster_spark, made_up.write_tables(tmp_path, **{name: rows[::2]}), output_dir)
+    result = job(cluster_spark, made_up.write_tables(tmp_path, **{name: rows}), output_dir)
+    assert_rows(result, run_sql(awkward_dir, statement))
+
+
+def test_batches_do_not_grow_with_the_backlog_and_a_folder_stays_one(spark, tmp_path, output_dir):
+    folder, file = tmp_path / "old/reads.parquet", tmp_path / "reads.parquet"
+    folder.mkdir(parents=True)
+    most_files = ingest.MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    for path in [file, *(folder / f"{number}.parquet" for number in range(10 * most_files))]:
+        path.touch()
+
+    _, options = ingest.plan_batches(spark, str(folder), "read_id BIGINT", output_dir)
+    assert options["maxFilesPerTrigger"] == most_files
+    with pytest.raises(ValueError, match="was a folder"):
+        ingest.plan_batches(spark, str(file), "read_id BIGINT", output_dir)
+
+
+def test_the_live_report_is_right_after_each_batch(cluster_spark, awkward_dir, tmp_path):
+    reads, data_dir = table(awkward_dir, "detail_reads"), tmp_path / "data"
+    shutil.copytree(awkward_dir, data_dir, ignore=shutil.ignore_patterns("detail_reads*"))
+    for batch in range(3):
+        file = data_dir / f"detail_reads.parquet/{batch}.parquet"
+        made_up.write_rows(file, "detail_reads", reads[130 * batch : 130 * (batch + 1)])
+        os.utime(file, (0, 1000 + batch))
+    releases.stream_shipment_report(cluster_spark, str(data_dir), str(tmp_path / "output"))
+
+    log, stored = rows_of(newest(cluster_spark, str(tmp_path / "output/live_report"))), {}
+    seen_dir = shutil.copytree(awkward_dir, tmp_path / "seen")
+    for batch in range(3):
+        stored |= {ledger_key(row): row["report"] for row in log if row["batch_id"] == batch}
+        so_far = reads[: 130 * (batch + 1)]
+        made_up.write_rows(seen_dir / "detail_reads.parquet", "detail_reads", so_far)
+        expected = {tuple(row.values()) for row in run_sql(str(seen_dir), SHIPMENT_REPORT)}
+        assert {(*key, *report.values()) for key, report in stored.items() if report} == expected
+
+
+def test_matches_are_stored_once_if_their_batch_stops_halfway(
+    cluster_spark, awkward_dir, output_dir, stop_during_write
+):
+    with stop_during_write("container_sightings"):
+        arrivals.stream_arrival_matches(cluster_spark, awkward_dir, output_dir)
+    matches = arrivals.stream_arrival_matches(cluster_spark, awkward_dir, output_dir)
+    assert_rows(matches, run_sql(awkward_dir, duckdb_sql.ARRIVAL_MATCHES))
+
+
+@pytest.mark.parametrize("texts, arrived", [(20_000, 2), (2, 20_000)])
+def test_a_container_that_is_hot_on_either_side_is_split(spark, capsys, texts, arrived):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
+    number = F.col("id")
+
+    def sightings(count, text_id):
+        moment = F.lit("2024-03-11").cast("timestamp_ntz") + F.make_dt_interval(secs=number)
+        return session.range(count).withColumns(
+            {
+                **dict.fromkeys(["container_number", "reference_number", "terminal"], F.lit("X")),
+                "text_id": text_id,
+                "seen_at": moment,
+                "period": F.floor(F.unix_date(moment.cast("date")) / arrivals.PERIOD_DAYS),
+            }
+        )
+
+    matches = arrivals.match_sightings(sightings(texts, number), sightings(arrived, F.lit(None)))
+    assert len(matches.collect()) == 40_000
+    matches.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_download_folder_is_watched(spark, tmp_path, output_dir, stop_during_write):
+    filed = [made_up.terminal_event("OLD", booking="B0"), made_up.terminal_event("K", branch="far")]
+    data_dir = made_up.write_tables(tmp_path, terminal_events=filed)
+    header = "Truck,Container,Booking,Point Event,Event Date\n"
+
+    def download(branch, name, text):
+        folder = tmp_path / f"downloads/branch={branch}/terminal=quay/2024-03-04_2024-03-10"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+        return folder / name
+
+    def watch():
+        store = ingest.watch_download_folder(spark, data_dir, output_dir, files_per_batch=2)
+        return set(store.select("branch", "container_number", "booking", "truck").collect())
+
+    first = download("a%2Fb+c", "2024-03-11T120000.5_1.csv", header + "T1,A,B1,ARRIVE,")
+    unfinished = download("south", "2024-03-11T120000_2.csv.part", header + "T2,B,,BOOK,")
+    download("south", "notes.csv", header)
+    download("west", "2024-03-11T120000_3.csv", "Container\nC")
+    untouched = {("far", "K", None, None), ("a/b+c", "A", "B1", "T1")}
+    assert watch() == {*untouched, ("north", "OLD", "B0", None)}
+
+    first.write_text("Never read again")
+    os.utime(unfinished.rename(unfinished.with_suffix("")), (0, 86_400))
+    download("north", "2024-03-12T000000_4.csv", "")
+    download("north", "2024-03-11T130000_5.csv", header + "T5,LATE,,BOOK,")
+    with stop_during_write("events"):
+        watch()
+    assert watch() == {*untouched, ("south", "B", None, "T2")}
+
+    strays, unusable = (
+        spark.read.parquet(*complete_versions(spark, f"{output_dir}/{name}")).collect()
+        for name in ("stray_files", "unusable_exports")
+    )
+    assert [Path(row.path).name for row in strays] == ["notes.csv"]
+    assert {row.export_id for row in unusable} == {3, 4}
+
+
 def test_a_batch_that_fails_while_writing_is_counted_once(
     cluster_spark, awkward_dir, output_dir, stop_during_write
 ):
@@ -111,14 +230,28 @@ def test_the_ledger_stream_accepts_a_deleted_reference_again(spark, tmp_path, ou
     assert_rows(rejects, [{"row_id": 2, "reject_reason": "short_row"}])
 
 
-def test_the_ledger_stream_ignores_a_half_written_delivery(spark, tmp_path, output_dir):
+def test_the_ledger_stream_completes_a_half_written_delivery(spark, tmp_path, output_dir):
     listed = [["short"], *(made_up.listing_cells(name) for name in ("R-1", "R-2", "R-2"))]
     rows = made_up.cell_rows(*listed, ["short"])
     data_dir = made_up.write_tables(tmp_path, **made_up.one_crawl(), listing_cells=rows)
-    leftover = Path(output_dir, "inbox/listing_cells/version=00000001/part.parquet")
+    leftover = Path(output_dir, "inbox/listing_cells.parquet/part.parquet")
     made_up.write_rows(leftover, "listing_cells", [rows[0], rows[3], rows[4]])
 
     ledger = ingest.stream_ledger_ingest(spark, data_dir, output_dir)
     assert {row.reference_number: row.row_id for row in ledger.collect()} == {"R1": 1, "R2": 2}
     batches = complete_versions(spark, f"{output_dir}/unparsable_listing_rows/batch=*")
     assert sorted(row.row_id for row in spark.read.parquet(*batches).collect()) == [0, 4]
+
+
+def test_a_late_file_with_lower_ids_reaches_the_ledger(spark, tmp_path, output_dir):
+    rows = made_up.cell_rows(*(made_up.listing_cells(name) for name in ("R-1", "R-2", "R-2")))
+    for name in ("run_windows", "crawls", "ledger_rows"):
+        made_up.write_rows(tmp_path / f"{name}.parquet", name, made_up.one_crawl().get(name, []))
+
+    def deliver(file, delivered):
+        made_up.write_rows(tmp_path / "listing_cells.parquet" / file, "listing_cells", delivered)
+        ledger = ingest.stream_ledger_ingest(spark, str(tmp_path), output_dir)
+        return sorted((row.reference_number, row.row_id) for row in ledger.collect())
+
+    assert deliver("first.parquet", rows[2:]) == [("R2", 2)]
+    assert deliver("late.parquet", rows[:2]) == [("R1", 0), ("R2", 1)]
