@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaytally.folders import ensure_checkpoint_dir, next_version, scratch_folder
-from quaytally.llm.offsets import with_offsets
-from quaytally.operators.hot_keys import with_group_leader
+from quaytally.operators.hot_keys import with_group_leader, with_offsets
 
 
 class Run(NamedTuple):
