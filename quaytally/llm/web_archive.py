@@ -57,7 +57,7 @@ RECORDS = """
 """
 
 # Records are read in the order of their files, one task taking a stretch of this length.
-STRETCH_BYTES = 16 * 2**20
+STRETCH_BYTES = 4 * 2**20
 # Python hands rows back to Spark as soon as they are this many, or hold this much payload.
 ROWS_PER_BATCH = 2000
 BYTES_PER_BATCH = 8 * 2**20
@@ -221,10 +221,13 @@ def read_captures(entries: DataFrame, archive_dir: str) -> DataFrame:
     All values come from the records themselves. A payload that does not have its record's digest
     is an error.
     """
-    archive_uri = qualified_uri(entries.sparkSession, archive_dir)
+    spark = entries.sparkSession
+    archive_uri = qualified_uri(spark, archive_dir)
+    # Left to itself, adaptive execution would size the tasks by the entries and not by the records.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     in_file_order = (
         entries.select("location", "original")
-        .repartition("location.file", F.floor(F.col("location.offset") / STRETCH_BYTES))
+        .repartition(tasks, "location.file", F.floor(F.col("location.offset") / STRETCH_BYTES))
         .sortWithinPartitions("location")
     )
     return _map_rows(in_file_order, partial(_read_records, archive_uri), RECORDS)
