@@ -11,6 +11,7 @@ import math
 import re
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -164,7 +165,7 @@ def learn_lexicon(
 
     A term's weight is the probability that it is toxic, given how its uses divide between toxic
     and clean documents. Harmless words that happen to start with a toxic stem become exceptions.
-    The threshold lies halfway between the median densities of the two kinds of document.
+    The threshold is the density that misjudges the fewest examples.
 
     At most `max_examples` labelled documents are used, chosen by a hash of their id, and at most
     `max_terms` terms and as many exceptions are kept. Null labels and null ids are ignored, an id
@@ -233,12 +234,21 @@ def learn_lexicon(
     exceptions = [*EXCEPTION_PHRASES, *(row.word for row in harmless.collect())]
     lexicon = Lexicon(dict(terms.collect()), exceptions)
 
-    medians = (
-        examples.select("is_toxic", term_density(F.col("text"), lexicon).alias("density"))
-        .groupBy("is_toxic")
-        .agg(F.median("density").alias("density"))
-    )
-    return lexicon._replace(threshold=medians.agg(F.avg("density")).first()[0] or lexicon.threshold)
+    judged = examples.select(term_density(F.col("text"), lexicon), "is_toxic").collect()
+    return lexicon._replace(threshold=_best_threshold(judged) or lexicon.threshold)
+
+
+def _best_threshold(judged: list[tuple[float, bool]]) -> float | None:
+    """Cut between two densities where the fewest examples fall on the wrong side.
+
+    Of equally good gaps the widest is taken. There is none if all densities are equal.
+    """
+    cuts, errors = [], sum(not is_toxic for _, is_toxic in judged)
+    for (density, is_toxic), (next_density, _) in pairwise(sorted(judged)):
+        errors += 1 if is_toxic else -1
+        if density < next_density:
+            cuts.append((errors, density - next_density, (density + next_density) / 2))
+    return min(cuts)[2] if cuts else None
 
 
 def _count_uses(examples: DataFrame) -> DataFrame:
