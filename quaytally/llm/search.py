@@ -25,6 +25,24 @@ CANDIDATES_PER_STEP = 4096
 # far more than rounding can add.
 ROUNDING_MARGIN = 1e-9
 
+# What `search_embeddings` returns for vectors of one length, in DuckDB's SQL.
+BEST_MATCHES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT
+    AS rank, vec_id, score
+FROM (
+    SELECT query.vec_id AS query_id, candidate.vec_id,
+        list_inner_product(query.vector, candidate.vector)::BIGINT AS score
+    FROM vectors query JOIN vectors candidate ON candidate.vec_id <> query.vec_id
+    WHERE query.vec_id % 50 = 0
+)
+QUALIFY rank <= 5
+"""
+
 
 def search_embeddings(
     spark: SparkSession, data_dir: str, *, k: int = 5, query_interval: int = 50, scale: int = 256
@@ -106,8 +124,6 @@ def _search_tile(
     ids = tile["vec_id"].to_numpy().astype(np.int64)
     vectors = _as_matrix(tile["vector"].combine_chunks(), math.lcm(*segment_lengths))
     norms = np.square(vectors, dtype=np.float64).sum(axis=1)
-    if norms.max() >= 2.0**63:
-        raise OverflowError("The inner products of these vectors may not fit 64 bits.")
     levels = [segment_statistics(vectors, length) for length in segment_lengths]
 
     # Queries come first in the matrix. An empty place has the row -1 and loses to every score.
@@ -131,6 +147,8 @@ def _search_tile(
                 rows, is_alive = rows[is_wanted], is_alive[:, is_wanted]
             for query, survives in enumerate(is_alive, first_query):
                 survivors = rows[survives]
+                if norms[query] * norms[survivors].max(initial=0) >= 2.0**126:
+                    raise OverflowError(f"A score of query {ids[query]} may not fit 64 bits.")
                 scores = np.concatenate([best_scores[query], vectors[survivors] @ vectors[query]])
                 # A stable sort leaves ties in the order of their ids.
                 top = np.argsort(-scores, kind="stable")[:k]

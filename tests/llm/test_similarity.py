@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -133,6 +134,13 @@ def test_search_equals_scoring_all_pairs(spark, sample_dir, tmp_path, tables):
     assert_rows(search.search_embeddings(spark, data_dir), expected)
 
 
+def test_search_equals_its_statement(spark, large_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{large_dir}/embeddings.parquet").create_view("embeddings")
+        expected = connection.sql(search.BEST_MATCHES_SQL).fetchall()
+    assert sorted(search.search_embeddings(spark, large_dir).collect()) == sorted(expected)
+
+
 def test_search_in_many_blocks_gives_the_same_result(spread_spark):
     embeddings = with_clashing_columns(frame(spread_spark, awkward_embeddings(), "embeddings"))
     vectors = with_clashing_columns(search.quantize(embeddings))
