@@ -39,48 +39,15 @@ def pack_documents(
 ) -> DataFrame:
     """Pack all documents into few sequences, and list each piece with its place and checksum."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return packing_manifest(docs, sequence_length, tokenizer_file, end_id)
-
-
-def packing_manifest(
-    docs: DataFrame,
-    sequence_length: int = SEQUENCE_LENGTH,
-    tokenizer_file: str = TOKENIZER_FILE,
-    end_id: int = END_ID,
-) -> DataFrame:
-    """Cut and pack `docs`, with the CRC-32 of each piece's ids carried along instead of the ids."""
     pieces = cut_pieces(docs, sequence_length, tokenizer_file, end_id)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), sequence_length)
 
 
-def packed_sequences(
+def cut_pieces(
     docs: DataFrame,
     sequence_length: int = SEQUENCE_LENGTH,
     tokenizer_file: str = TOKENIZER_FILE,
     end_id: int = END_ID,
-) -> DataFrame:
-    """Cut and pack `docs` into rows for training: sequence_id, ids, doc_ids and piece_lengths.
-
-    `ids` are little-endian unsigned 32-bit integers, without padding. The lengths of the pieces
-    tell a trainer where attention has to stop.
-    """
-    pieces = cut_pieces(docs, sequence_length, tokenizer_file, end_id)
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    return (
-        pack_pieces(pieces, sequence_length)
-        .groupBy("sequence_id")
-        .agg(in_order.alias("pieces"))
-        .select(
-            "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.length").alias("piece_lengths"),
-        )
-    )
-
-
-def cut_pieces(
-    docs: DataFrame, sequence_length: int, tokenizer_file: str, end_id: int
 ) -> DataFrame:
     """Encode `docs` (doc_id, text) and return (doc_id, piece, start, length, ids).
 
@@ -118,7 +85,7 @@ def cut_pieces(
 
 def pack_pieces(
     pieces: DataFrame,
-    sequence_length: int,
+    sequence_length: int = SEQUENCE_LENGTH,
     *,
     full_share: float = 0.99,
     group_size: int = 100_000,
@@ -189,6 +156,25 @@ def pack_pieces(
     )
 
 
+def join_sequences(packed: DataFrame) -> DataFrame:
+    """Join packed pieces into rows for training: sequence_id, ids, doc_ids and piece_lengths.
+
+    `ids` are little-endian unsigned 32-bit integers, without padding. The lengths of the pieces
+    tell a trainer where attention has to stop.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    return (
+        packed.groupBy("sequence_id")
+        .agg(in_order.alias("pieces"))
+        .select(
+            "sequence_id",
+            F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.length").alias("piece_lengths"),
+        )
+    )
+
+
 def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int], np.ndarray]:
     """Put each item in turn into the fullest bin that has room for it, or else into a new one.
 

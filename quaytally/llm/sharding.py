@@ -108,7 +108,8 @@ def assign_shards(
         capacities = [total // shards + (shard < total % shards) for shard in range(shards)]
     runs = _fill_shards(sorted(loads), [node.shard for node in ring], capacities)
 
-    # The window and the join share the only shuffle of the documents themselves.
+    # The window and the join share the only shuffle of the documents themselves. Their ids spread
+    # the copies of a text over all tasks.
     repeat = F.row_number().over(Window.partitionBy(*identity).orderBy(*identity)) - 1
     run_shards = _constant_array([run.shard for run in runs])
     run_shifts = _constant_array([run.first_slot - run.first_number for run in runs])

@@ -216,7 +216,7 @@ def find_captures(requests: DataFrame, archive_dir: str) -> DataFrame:
 
 
 def read_captures(entries: DataFrame, archive_dir: str) -> DataFrame:
-    """Read the record of each index entry by its byte range, with the full payload also of revisits.
+    """Read each index entry's record by its byte range, with the full payload also of revisits.
 
     All values come from the records themselves. A payload that does not have its record's digest
     is an error.
@@ -341,7 +341,7 @@ def _write_index(archive_uri: str, lines_per_block: int, lines: Iterator[dict])
 def _search_directories(
     archive_uri: str, parts: list[tuple[str, str, str]], requests: Iterator[dict]
 ) -> Iterator[dict]:
-    """Find by binary search the files, and in their directories the blocks, that may hold a prefix."""
+    """Find by binary search the files, and then the blocks, that may hold each prefix."""
     storage, folder = FileSystem.from_uri(f"{archive_uri}/index")
 
     @lru_cache(maxsize=4)

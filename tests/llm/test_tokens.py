@@ -154,8 +154,8 @@ def test_sequences_hold_the_ids_of_every_row(spread_spark):
     rows = [(n, prose(n, n)) for n in range(1, 15)] + [(3, prose(3, 3)), (None, None)]
     docs = with_clashing_columns(frame(spread_spark, rows))
 
-    found = defaultdict(list)
-    for sequence in packing.packed_sequences(docs, 64).collect():
+    packed, found = packing.pack_pieces(packing.cut_pieces(docs, 64), 64), defaultdict(list)
+    for sequence in packing.join_sequences(packed).collect():
         assert len(sequence.ids) == 4 * sum(sequence.piece_lengths) <= 4 * 64
         ends = accumulate(sequence.piece_lengths)
         for doc_id, length, end in zip(sequence.doc_ids, sequence.piece_lengths, ends):
