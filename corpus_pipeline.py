@@ -19,7 +19,7 @@ from quaytally.folders import (
 )
 from quaytally.llm.mixing import DEFAULT_WEIGHTS, mix_sources, repeat_documents
 from quaytally.llm.near_duplicates import drop_near_duplicates
-from quaytally.llm.packing import packing_manifest
+from quaytally.llm.packing import cut_pieces, pack_pieces
 from quaytally.llm.quality_ranking import (
     filter_by_model,
     fit_quality_model,
@@ -60,8 +60,20 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, repeats included, its place in a training sequence."""
-    return packing_manifest(docs, sequence_length=1024)
+    """Give every piece of every document, repeats included, its place in a training sequence.
+
+    Each piece has its token `ids` and their checksum. `packing.join_sequences` makes rows of them.
+    """
+    return pack_pieces(cut_pieces(docs)).select(
+        "doc_id",
+        "piece",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "sequence_id",
+        "offset",
+        "ids",
+    )
 
 
 STAGES = [
