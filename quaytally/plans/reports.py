@@ -10,6 +10,7 @@ Documents come from `detail_reads`, and with `saved_pages` from `detail_pages` a
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -541,6 +542,7 @@ def refresh_report_changes(
     output_dir: str | None = None,
     *,
     first_report_before: datetime = datetime(2024, 3, 20),
+    saved_pages: bool = False,
 ) -> DataFrame:
     """Bring the stored report up to date, and publish the inserts, updates and deletes.
 
@@ -555,33 +557,38 @@ def refresh_report_changes(
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_folder(spark)
+    page_paths = [f"{data_dir}/detail_pages.parquet"] if saved_pages else []
+    pages = spark.read.schema(DETAIL_PAGES).parquet(*page_paths)
     reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
     ledger = current_ledger(spark, data_dir, output_dir).where(~F.col("scraped"))
-    texts = current_texts(spark, data_dir, output_dir)
+    captures = [pages, reads, current_texts(spark, data_dir, output_dir)]
     events = current_events(spark, data_dir, output_dir)
 
+    def settle(rows: DataFrame, captured: list[DataFrame], listed: DataFrame) -> DataFrame:
+        pages, reads, texts = captured
+        visits = latest_of_pages_and_reads(pages, reads) if saved_pages else latest_documents(reads)
+        outcomes = shipment_outcomes(rows, visits, texts, listed)
+        return outcomes.where(F.col("reject_reason").isNull()).select(*LEDGER_KEY, "report")
+
     report_dir, inputs_dir = f"{output_dir}/report", f"{output_dir}/report_inputs"
-    is_reported = F.col("reject_reason").isNull()
     if not newest_version(spark, report_dir):
         cutoff = F.lit(first_report_before.isoformat()).cast("timestamp_ntz")
-        reads_then = reads.where(F.col("captured_at") < cutoff)
-        texts_then = texts.where(F.col("captured_at") < cutoff)
+        captures_then = [rows.where(F.col("captured_at") < cutoff) for rows in captures]
         events_then = events.where(F.col("downloaded_at") < cutoff)
         version = next_version(spark, report_dir)
         (
-            shipment_outcomes(ledger, latest_documents(reads_then), texts_then, events_then)
-            .where(is_reported)
+            settle(ledger, captures_then, events_then)
             .select(*LEDGER_KEY, "report.*")
             .hint("rebalance", *WINDOW)
             .write.partitionBy(*WINDOW)
             .parquet(version)
         )
-        checksums = _input_checksums(ledger, reads_then, texts_then, events_then)
+        checksums = _input_checksums(ledger, *captures_then, events_then)
         checksums.write.parquet(next_version(spark, f"{inputs_dir}/report_{basename(version)}"))
 
     # There is one checksum per table and day or window, so they are compared on the driver.
     folders = current_folders(spark, report_dir)
-    checksums = _input_checksums(ledger, reads, texts, events).checkpoint()
+    checksums = _input_checksums(ledger, *captures, events).checkpoint()
     saved = current_folders(spark, f"{inputs_dir}/report_{basename(folders[-1])}")
     then = set(spark.read.schema(checksums.schema).parquet(*saved).collect())
     now = set(checksums.collect())
@@ -593,8 +600,7 @@ def refresh_report_changes(
 
     stored = spark.read.schema(REPORT).option("basePath", report_dir).parquet(*folders)
     recaptured = (
-        reads.select("reference_number", "captured_at")
-        .union(texts.select("reference_number", "captured_at"))
+        reduce(DataFrame.union, (rows["reference_number", "captured_at"] for rows in captures))
         .where(F.col("captured_at").cast("date").cast("string").isin(days))
         .select("reference_number")
         .distinct()
@@ -614,10 +620,9 @@ def refresh_report_changes(
     # the captures of these keys are parsed and shuffled.
     keys = spark.read.schema(touched.schema).parquet(keys_path)
     is_touched = in_windows(windows_of(keys))
-    settled = shipment_outcomes(
+    settled = settle(
         ledger.where(is_touched).join(keys, LEDGER_KEY, "left_semi"),
-        latest_documents(reads.join(keys, "reference_number", "left_semi")),
-        texts.join(keys, "reference_number", "left_semi"),
+        [rows.join(keys, "reference_number", "left_semi") for rows in captures],
         events.where(is_touched),
     )
     old_rows = (
@@ -628,9 +633,7 @@ def refresh_report_changes(
     old, new = F.col("old"), F.col("report")
     change_kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     changes = (
-        settled.where(is_reported)
-        .select(*LEDGER_KEY, "report")
-        .join(old_rows, LEDGER_KEY, "full")
+        settled.join(old_rows, LEDGER_KEY, "full")
         .where(~old.eqNullSafe(new))
         .withColumns({"values": F.coalesce(new, old), "change_kind": change_kind})
         .select(*LEDGER_KEY, "values.*", "change_kind")
@@ -658,7 +661,7 @@ def refresh_report_changes(
 
 
 def _input_checksums(
-    ledger: DataFrame, reads: DataFrame, texts: DataFrame, events: DataFrame
+    ledger: DataFrame, pages: DataFrame, reads: DataFrame, texts: DataFrame, events: DataFrame
 ) -> DataFrame:
     """Count and hash the captures of each day, and the ledger rows and arrivals of each window.
 
@@ -671,6 +674,7 @@ def _input_checksums(
     arrival = F.xxhash64("container_number", "event_ts")
     return (
         reads.select(F.lit("reads"), *by_day, F.xxhash64("read_id"))
+        .union(pages.select(F.lit("pages"), *by_day, F.xxhash64("page_id")))
         .union(texts.select(F.lit("texts"), *by_day, F.xxhash64("text_id", "captured_at")))
         .union(ledger.select(F.lit("ledger"), *by_window, F.xxhash64(ledger_row)))
         .union(events.where(F.col("is_arrival")).select(F.lit("arrivals"), *by_window, arrival))

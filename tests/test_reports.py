@@ -151,6 +151,12 @@ def test_a_refresh_settles_and_writes_only_what_is_touched(spark, tmp_path, outp
     assert refresh() == ("ACD", {"A": "update"}, ["04"])
 
 
+def test_a_refresh_can_take_saved_pages_in(spark, awkward_dir, output_dir):
+    reports.refresh_report_changes(spark, awkward_dir, output_dir, saved_pages=True)
+    expected = rows_of(reports.shipment_report(spark, awkward_dir, saved_pages=True))
+    assert_rows(newest(spark, f"{output_dir}/report"), expected)
+
+
 def test_current_stores_are_reconciled_across_stops(
     session_and_data, tmp_path, output_dir, stop_during_write
 ):
