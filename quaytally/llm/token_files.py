@@ -26,9 +26,9 @@ TOKEN_FILES = f"{TOKEN_ROWS}, part INT"
 PART_STARTS = "part INT, part_start BIGINT"
 
 # A task encodes about this much text at a time, and a Python worker remembers this much of words
-# and their ids: over a million words.
-BYTES_PER_SLICE = 20 * 2**20
-MAX_KNOWN_BYTES = 64 * 2**20
+# and their ids: some 800,000 words.
+BYTES_PER_SLICE = 8 * 2**20
+MAX_KNOWN_BYTES = 36 * 2**20
 
 # Latin letters, a word of nothing else, and the signs that are cut off the end of such a word.
 LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
@@ -195,6 +195,7 @@ def document_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> E
             _, first_rows = np.unique(offsets[:-1] // slice_bytes, return_index=True)
             for start, end in pairwise([*first_rows, len(texts)]):
                 ids = encode_slice(texts[start:end])
+                pa.default_memory_pool().release_unused()
                 yield pa.record_batch({"doc_id": batch["doc_id"][start:end], "ids": ids})
 
     return encode
