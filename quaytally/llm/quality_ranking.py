@@ -76,8 +76,8 @@ def quality_features(text: Column) -> Column:
             (words, chars),
             (measures["n_symbols"], chars),
             (measures["n_capitals"], chars),
-            (F.regexp_count(text, F.lit("[0-9]")), chars),
-            (F.regexp_count(text, F.lit("[!?]")), chars),
+            (measures["n_digits"], chars),
+            (measures["n_exclamations"], chars),
             (measures["n_stop_words"], words),
             (measures["n_repeat_words"], words),
             (words - measures["n_distinct_words"], words),

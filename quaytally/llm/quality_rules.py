@@ -52,8 +52,7 @@ STOP_WORDS = frozenset(
     """.split()
 )
 SYMBOL_PATTERN = "[#*$%&|<>]"
-BULLET_LINE_PATTERN = r"\A\s*+[-*•‣◦▪]"
-ELLIPSIS_LINE_PATTERN = r"(\.\.\.|…)\s*+\z"
+BULLETS = list("-*•‣◦▪")
 
 
 def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,38 +104,52 @@ def rule_verdict(
 def text_measures(text: Column, stop_words: Iterable[str] = STOP_WORDS) -> Column:
     """Count in a whole text, as a struct:
 
-    n_words, word_chars     words, and the code points in them
-    n_symbols, n_capitals   markup symbols and upper-case letters
-    n_repeat_words          words in a run of three that occurs more than once
-    n_distinct_words        different words
-    n_stop_words            stop words, also capitalised
-    n_lines, n_dup_lines    lines with a word, and those of them that equal an earlier line
-    n_bullet_lines          lines that start with a bullet
-    n_ellipsis_lines        lines that end with an ellipsis
+    n_words, word_chars       words, and the code points in them
+    n_symbols, n_capitals     markup symbols and upper-case letters
+    n_digits, n_exclamations  digits, and exclamation or question marks
+    n_repeat_words            words in a run of three that occurs more than once
+    n_distinct_words          different words
+    n_stop_words              stop words, also capitalised
+    n_lines, n_dup_lines      lines with a word, and those of them that equal an earlier line
+    n_bullet_lines            lines that start with a bullet
+    n_ellipsis_lines          lines that end with an ellipsis
     """
     text = F.coalesce(text, F.lit(""))
     spellings = sorted({form for word in stop_words for form in (word, word.capitalize())})
 
+    def is_bulleted(line: Column) -> Column:
+        return F.regexp_substr(line, F.lit(r"\S")).isin(BULLETS)
+
+    def trails_off(line: Column) -> Column:
+        trimmed = F.rtrim(F.replace(line, F.lit("\r")))
+        return trimmed.endswith("...") | trimmed.endswith("…")
+
     def measures(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
+        words, lines, marks = parts["words"], parts["lines"], parts["marks"]
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL_PATTERN)),
+            "n_symbols": F.regexp_count(marks, F.lit(SYMBOL_PATTERN)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _count_repeat_words(words),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+            "n_capitals": F.regexp_count(marks, F.lit(r"\p{Lu}")),
+            "n_digits": F.regexp_count(marks, F.lit("[0-9]")),
+            "n_exclamations": F.regexp_count(marks, F.lit("[!?]")),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
             "n_lines": F.size(lines),
-            "n_bullet_lines": F.size(F.filter(lines, lambda x: x.rlike(BULLET_LINE_PATTERN))),
-            "n_ellipsis_lines": F.size(F.filter(lines, lambda x: x.rlike(ELLIPSIS_LINE_PATTERN))),
+            "n_bullet_lines": F.size(F.filter(lines, is_bulleted)),
+            "n_ellipsis_lines": F.size(F.filter(lines, trails_off)),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
-    words = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
-    return computed_once(F.struct(words.alias("words"), lines.alias("lines")), measures)
+    parts = F.struct(
+        F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN)).alias("lines"),
+        # One pass takes out most of the text, and leaves little for each count of characters.
+        F.regexp_replace(text, "[a-z ,.]+", "").alias("marks"),
+    )
+    return computed_once(parts, measures)
 
 
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -159,7 +172,8 @@ def _count_repeat_words(words: Column) -> Column:
     def with_a_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
         def select(ordered: Column) -> Column:
             def has_twin(entry: Column, at: Column) -> Column:
-                return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+                before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+                return (key(entry) == key(before)) | (key(entry) == key(after))
 
             return F.filter(ordered, has_twin)
 
