@@ -33,8 +33,13 @@ def base_measures(text: str | None) -> dict:
     }
 
 
-def scored_with_labels(result, data_dir: str) -> pd.DataFrame:
-    return pd.DataFrame(rows_of(result)).merge(pd.DataFrame(table(data_dir, "labels")))
+@pytest.fixture(scope="module")
+def labelled_dir(spark, large_dir, tmp_path_factory) -> str:
+    """The large sample, in several files so that all cores share the work."""
+    folder = tmp_path_factory.mktemp("labelled")
+    for name in ("documents.parquet", "labels.parquet"):
+        spark.read.parquet(f"{large_dir}/{name}").repartition(8).write.parquet(str(folder / name))
+    return str(folder)
 
 
 def test_measures_equal_counting_by_hand(corpus):
@@ -93,8 +98,9 @@ def test_filtering_by_other_rules_keeps_columns_and_repeats(spark):
     ids=["quality", "toxicity"],
 )
 class TestClassifiers:
-    def test_held_out_labels_are_predicted(self, spark, large_dir, job, label, folds, fold, cut):
-        rows = scored_with_labels(job(spark, large_dir), large_dir)
+    def test_held_out_labels_are_predicted(self, spark, labelled_dir, job, label, folds, fold, cut):
+        labels = pd.DataFrame(table(labelled_dir, "labels"))
+        rows = pd.DataFrame(rows_of(job(spark, labelled_dir))).merge(labels)
         assert list(rows.held_out) == [zlib.crc32(b"%d" % n) % folds == fold for n in rows.doc_id]
         assert rows.score.between(0, 1).all() and (rows.predicted == (rows.score >= cut)).all()
         # Some junk texts are labelled toxic although no toxic word is left in them.
