@@ -21,7 +21,7 @@ from quaytally.functions.values import (
     release_status,
 )
 from quaytally.operators.hot_keys import with_group_leader, with_previous
-from quaytally.operators.listings import apply_crawl_rules, typed_declarations
+from quaytally.operators.listings import accepted_sightings, apply_crawl_rules, crawl_stops
 from quaytally.schemas import (
     CRAWLS,
     DETAIL_READS,
@@ -133,8 +133,9 @@ def crawl_and_scrape_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
     reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
 
+    sightings = accepted_sightings(cells)
     kept = (
-        apply_crawl_rules(typed_declarations(cells), crawls, requests)
+        apply_crawl_rules(sightings, crawl_stops(sightings, crawls, requests))
         .where(F.col("reject_reason").isNull())
         .select("row_id", "crawl_id", "reference_number")
     )

@@ -163,9 +163,10 @@ def crawl_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
     crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
+
+    sightings = accepted_sightings(cells)
     return (
-        apply_crawl_rules(typed_declarations(cells), crawls, requests)
-        .where(F.col("status") == ACCEPTED_STATUS)
+        apply_crawl_rules(sightings, crawl_stops(sightings, crawls, requests))
         .where(F.col("creation_date").between(F.col("window_start"), F.col("window_end")))
         .select(
             "row_id",
@@ -180,25 +181,42 @@ def crawl_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def apply_crawl_rules(declarations: DataFrame, crawls: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add each typed row's crawl, window and `stop_seq`, and extend its `reject_reason`.
+def accepted_sightings(cells: DataFrame) -> DataFrame:
+    """Parse the listing once, and checkpoint the little of it that the crawl rules read twice."""
+    ensure_checkpoint_dir(cells.sparkSession)
+    fields = ["reference_number", "status", "creation_date", "reject_reason"]
+    return (
+        typed_declarations(cells)
+        .where(F.col("status") == ACCEPTED_STATUS)
+        .select("row_id", "crawl_id", "seq", *fields)
+        .checkpoint()
+    )
+
+
+def crawl_stops(declarations: DataFrame, crawls: DataFrame, requests: DataFrame) -> DataFrame:
+    """Give each crawl that has typed rows and a valid window that window, and its `stop_seq`.
 
     The listing is meant to be newest first, so a crawl stops at its first accepted row that is
-    older than the window. It keeps the accepted rows of the window that come before that one.
+    older than the window.
     """
     valid_windows = checked_windows(requests).where(F.col("reject_reason").isNull())
-    first_per_day = (
-        declarations.where(F.col("status") == ACCEPTED_STATUS)
-        .groupBy("crawl_id", "creation_date")
+    accepted_on = F.when(F.col("status") == ACCEPTED_STATUS, F.col("creation_date"))
+    is_too_old = F.col("accepted_on") < F.col("window_start")
+    return (
+        declarations.groupBy("crawl_id", accepted_on.alias("accepted_on"))
         .agg(F.min("seq").alias("seq"))
-    )
-    is_too_old = F.col("creation_date") < F.col("window_start")
-    stops = (
-        crawls.join(F.broadcast(valid_windows), "window_id")
-        .join(first_per_day, "crawl_id", "left")
+        .join(crawls.join(F.broadcast(valid_windows), "window_id"), "crawl_id")
         .groupBy("crawl_id", "branch", "started_at", *WINDOW)
         .agg(F.min(F.when(is_too_old, F.col("seq"))).alias("stop_seq"))
     )
+
+
+def apply_crawl_rules(declarations: DataFrame, stops: DataFrame) -> DataFrame:
+    """Add to each typed row its crawl's row of `crawl_stops`, and extend its `reject_reason`.
+
+    A crawl keeps the accepted rows of its window that come before its stop.
+    """
+    is_too_old = F.col("creation_date") < F.col("window_start")
     reason = (
         F.when(F.col("window_start").isNull(), "no_valid_window")
         .when(F.col("status") != ACCEPTED_STATUS, "not_ag")
@@ -375,7 +393,7 @@ def recrawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     series = ["branch", *WINDOW]
     kept = (
-        apply_crawl_rules(sightings, crawls, requests)
+        apply_crawl_rules(sightings, crawl_stops(sightings, crawls, requests))
         .where(F.col("reject_reason").isNull())
         .select(*series, "started_at", "crawl_id", "reference_number")
         .checkpoint()

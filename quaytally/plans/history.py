@@ -4,7 +4,6 @@ from datetime import date
 from functools import reduce
 from posixpath import basename
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,10 +172,8 @@ def archive_expired_windows(
     for name, (_, key) in ARCHIVED_TABLES.items():
         rows = located = tables[name]
         if key:
-            # Held on disk, the joined rows serve both writes and the counts.
-            windows = windows_by[key].select(key, *WINDOW)
-            located = rows.join(windows, key, "left").select(*rows.columns, *WINDOW)
-            located.persist(StorageLevel.DISK_ONLY)
+            # The joined rows serve both writes and the counts.
+            located = rows.join(windows_by[key].select(key, *WINDOW), key, "left").checkpoint()
 
         archived_path, kept_path = (f"{version}/{x}/{name}.parquet" for x in ("archived", "kept"))
         archived = located.where(F.col("window_end") < F.lit(cutoff)).hint("rebalance", *WINDOW)
@@ -187,7 +184,6 @@ def archive_expired_windows(
             .agg(F.count("*").alias("row_count"))
             .checkpoint()
         )
-        located.unpersist()
 
         written = spark.read.schema(located.schema).option("recursiveFileLookup", True)
         found, expected = written.parquet(archived_path, kept_path).count(), rows.count()

@@ -18,7 +18,12 @@ from quaytally.operators.documents import (
     latest_of_pages_and_reads,
     reject_ledger_keys,
 )
-from quaytally.operators.listings import apply_crawl_rules, typed_declarations, window_days
+from quaytally.operators.listings import (
+    apply_crawl_rules,
+    crawl_stops,
+    typed_declarations,
+    window_days,
+)
 from quaytally.schemas import (
     CRAWLS,
     DECLARATION_FIELDS,
@@ -80,13 +85,11 @@ def add_listing_pages(
     spark = pages.sparkSession
     # The rows are used several times, and the HTML should be parsed only once.
     rows = typed_declarations(listing_rows(pages)).checkpoint()
-    crawled = apply_crawl_rules(rows, crawls, requests)
+    stops = crawl_stops(rows, crawls, requests).checkpoint()
+    crawled = apply_crawl_rules(rows, stops)
 
-    crawled_windows = windows_of(
-        requests.join(crawls.join(rows.select("crawl_id").distinct(), "crawl_id"), "window_id")
-    )
     sighting = F.struct("captured_at", "page_id", "seq", *DECLARATION_FIELDS)
-    stored_keys = stored.where(in_windows(crawled_windows)).select(*LEDGER_KEY)
+    stored_keys = stored.where(in_windows(windows_of(stops))).select(*LEDGER_KEY)
     # Stored keys have no capture time, and null sorts first.
     added = (
         crawled.where(F.col("reject_reason").isNull())

@@ -586,33 +586,12 @@ def refresh_report_changes(
         checksums = _input_checksums(ledger, *captures_then, events_then)
         checksums.write.parquet(next_version(spark, f"{inputs_dir}/report_{basename(version)}"))
 
-    # There is one checksum per table and day or window, so they are compared on the driver.
     folders = current_folders(spark, report_dir)
-    checksums = _input_checksums(ledger, *captures, events).checkpoint()
-    saved = current_folders(spark, f"{inputs_dir}/report_{basename(folders[-1])}")
-    then = set(spark.read.schema(checksums.schema).parquet(*saved).collect())
-    now = set(checksums.collect())
-    sizes = {(part.table, part.day): part.rows for part in now}
-    has_lost = any(part.day and part.rows > sizes.get((part.table, part.day), 0) for part in then)
-    days = [part.day for part in now - then if part.day]
-    windows = {(part.window_start, part.window_end) for part in now ^ then if not part.day}
-    is_stale = in_windows(windows) if saved and not has_lost else F.lit(True)
-
     stored = spark.read.schema(REPORT).option("basePath", report_dir).parquet(*folders)
-    recaptured = (
-        reduce(DataFrame.union, (rows["reference_number", "captured_at"] for rows in captures))
-        .where(F.col("captured_at").cast("date").cast("string").isin(days))
-        .select("reference_number")
-        .distinct()
-    )
-    touched = (
-        ledger.where(~is_stale)
-        .join(recaptured, "reference_number", "left_semi")
-        .select(*LEDGER_KEY)
-        .union(ledger.where(is_stale).select(*LEDGER_KEY))
-        .union(stored.where(is_stale).select(*LEDGER_KEY))
-        .distinct()
-    )
+    checksums = _input_checksums(ledger, *captures, events).checkpoint()
+    saved_folders = current_folders(spark, f"{inputs_dir}/report_{basename(folders[-1])}")
+    saved_checksums = spark.read.schema(checksums.schema).parquet(*saved_folders)
+    touched = _touched_keys(ledger, stored, captures, saved_checksums, checksums)
     keys_path = next_version(spark, f"{output_dir}/settled_keys")
     touched.write.parquet(keys_path)
 
@@ -660,6 +639,40 @@ def refresh_report_changes(
     return published
 
 
+def _touched_keys(
+    ledger: DataFrame,
+    report: DataFrame,
+    captures: list[DataFrame],
+    saved_checksums: DataFrame,
+    checksums: DataFrame,
+) -> DataFrame:
+    """List the keys whose report row may differ from the time when the checksums were saved."""
+    # There is one checksum per table and day or window, so they are compared on the driver.
+    then, now = set(saved_checksums.collect()), set(checksums.collect())
+    sizes = {(part.table, part.day): part.rows for part in now}
+    has_only_grown = all(
+        part.rows < sizes.get((part.table, part.day), 0) for part in then - now if part.day
+    )
+    days = [part.day for part in now - then if part.day]
+    windows = {(part.window_start, part.window_end) for part in now ^ then if not part.day}
+    is_stale = in_windows(windows) if then and has_only_grown else F.lit(True)
+
+    recaptured = (
+        reduce(DataFrame.union, (rows["reference_number", "captured_at"] for rows in captures))
+        .where(F.col("captured_at").cast("date").cast("string").isin(days))
+        .select("reference_number")
+        .distinct()
+    )
+    return (
+        ledger.where(~is_stale)
+        .join(recaptured, "reference_number", "left_semi")
+        .select(*LEDGER_KEY)
+        .union(ledger.where(is_stale).select(*LEDGER_KEY))
+        .union(report.where(is_stale).select(*LEDGER_KEY))
+        .distinct()
+    )
+
+
 def _input_checksums(
     ledger: DataFrame, pages: DataFrame, reads: DataFrame, texts: DataFrame, events: DataFrame
 ) -> DataFrame:

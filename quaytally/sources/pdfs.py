@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quaytally.folders import ensure_checkpoint_dir, next_version, scratch_folder
 from quaytally.functions.values import SERVER_ERROR_TEXT, percent_decoded
+from quaytally.stores import extend_log
 
 
 def decode_pdf_folder(
@@ -44,7 +45,8 @@ def decode_pdf_folder(
 def decode_pdfs(downloads: DataFrame, output_dir: str) -> DataFrame:
     """Replace the `content` of each download by its `first_page_text`, and return those rows.
 
-    Writes `declaration_texts`, and `unreadable_pdfs` with a reason for each file that is set aside.
+    Adds them to the log `declaration_texts`, and writes `unreadable_pdfs` with a reason for each
+    file that is set aside.
     """
     spark = downloads.sparkSession
     ensure_checkpoint_dir(spark)
@@ -78,9 +80,8 @@ def decode_pdfs(downloads: DataFrame, output_dir: str) -> DataFrame:
     unreadable_path = next_version(spark, f"{output_dir}/unreadable_pdfs")
     unreadable.drop("first_page_text").write.parquet(unreadable_path)
     texts = decoded.where(is_read).drop("reject_reason")
-    texts_path = next_version(spark, f"{output_dir}/declaration_texts")
-    texts.write.parquet(texts_path)
-    return spark.read.schema(texts.schema).parquet(texts_path)
+    extend_log(texts, f"{output_dir}/declaration_texts", fold=lambda rows: rows.distinct())
+    return texts
 
 
 _OBJECT = re.compile(rb"\b(\d+)\s+\d+\s+obj\b(.*?)(?:\bstream\r?\n(.*?)endstream\s*)?endobj", re.S)

@@ -230,9 +230,11 @@ def windows_of(rows: DataFrame) -> set[WindowDates]:
 
 def in_windows(windows: Collection[WindowDates]) -> Column:
     """Select the rows of some windows. This prunes folders, and row groups of Parquet files."""
-    starts = [F.lit(start).cast("date") for start in sorted({start for start, _ in windows})]
-    pairs = sorted("/".join(window) for window in windows)
-    return F.col("window_start").isin(starts) & F.concat_ws("/", *WINDOW).isin(pairs)
+    if not windows:
+        return F.lit(False)
+    earliest, latest = (F.lit(start).cast("date") for start, _ in (min(windows), max(windows)))
+    is_listed = F.concat_ws("/", *WINDOW).isin(sorted("/".join(window) for window in windows))
+    return F.col("window_start").between(earliest, latest) & is_listed
 
 
 def window_folders(spark: SparkSession, folder: str) -> dict[WindowDates, str]:

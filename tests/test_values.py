@@ -6,13 +6,13 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from quaytally.functions import values
+from quaytally.operators.bookings import peak_trucks_daily
 from quaytally.operators.listings import (
     crawl_cutoff,
     eligible_declarations,
     parse_declarations,
     validate_windows,
 )
-from quaytally.operators.terminals import peak_trucks_daily
 from tests.brute_force import assert_rows, rows_of
 from tests.made_up import cell_rows, listing_cells, one_crawl, terminal_event, write_tables
 
@@ -171,4 +171,7 @@ def test_a_stray_date_does_not_keep_a_truck_inside_for_years(spark, tmp_path):
         for kind, when in zip(["ARRIVE", "LEAVE"], times)
     ]
     days = peak_trucks_daily(spark, write_tables(tmp_path, terminal_events=events)).collect()
-    assert sorted(row[1:] for row in days) == [(date(2024, 3, 5), 0, 1), (date(2024, 3, 6), 1, 1)]
+    assert sorted(row[1:] for row in days) == [
+        (date(2024, 3, 5), 0, 1, 1, 0, 0, 0),
+        (date(2024, 3, 6), 1, 1, 4, 1, 0, 0),
+    ]
