@@ -28,7 +28,7 @@ ODD_TEXTS = [
     "one",
     "two words",
     "just three words",
-    "Ünïcode\xa0stays ONE word, İ ΣΑΣ 東京 \N{SHIP} é\x85x\x1cy \0",
+    "Ünïcode\xa0stays\u2003ONE word, İ ΣΑΣ 東京 \N{SHIP} e\u0301\x85x\x1cy \0",
     "a line\r\na line\na line\n\n \n \na line",
     "it's <|endoftext|> they'll  pay 1,000.50...\n\n\nNow\n Then ,so .\n",
     "#1 *a* $5 100% & | <b> " * 12,
@@ -72,7 +72,7 @@ def awkward_documents() -> list[tuple]:
     """Give (doc_id, text, source) with odd and very long texts, a hot source and many copies."""
     texts = [*ODD_TEXTS, prose(0, 60_000), *(prose(n, 5 * n) for n in range(1, 90))]
     texts += [prose(500)] * 50 + [None, ""]
-    sources = ["hot", "b", "hot", "Z", None, "\xe9", "hot", "", "\N{SHIP}", "￮"]
+    sources = ["hot", "b", "hot", "Z", None, "\xe9", "hot", "", "\N{SHIP}", "\uffee"]
     return [(7 * n - 300, text, sources[n % len(sources)]) for n, text in enumerate(texts)]
 
 

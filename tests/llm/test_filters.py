@@ -186,7 +186,7 @@ def test_disguised_terms_count_and_exception_phrases_do_not(spark):
     weights = {
         "you GROZZLE, you grozzle!!": 2,
         "gr0zzl3 gr0zz1e 5n!b $nibs": 3,
-        "grоzzlе ｇｒozzle gro​zzle": 3,
+        "gr\u043ezzl\u0435 \uff47\uff52ozzle gro\u200bzzle": 3,
         "grozzles ungrozzle": 0,
         "snibbet": 0.75,
         "wet,\nsock": 2,

@@ -52,7 +52,7 @@ def test_encoding_by_words_equals_encoding_whole_texts(spark, tmp_path, monkeypa
     monkeypatch.setattr(token_files, "BYTES_PER_SLICE", 20_000)
     monkeypatch.setattr(token_files, "MAX_KNOWN_BYTES", 200_000)
     # Made-up texts, built from all that tokenizers treat specially.
-    alphabet = [*"aZs7  \n\n\t\r.,'-\0\x1f\x7f\x85\xa0\xd7\xe9́Σ 　東"]
+    alphabet = [*"aZs7  \n\n\t\r.,'-\0\x1f\x7f\x85\xa0\xd7\xe9\u0301Σ\u2003\u3000東"]
     alphabet += [*"É!#ß÷", "\N{SHIP}", "'ll", "the", "<|endoftext|>"]
     draw = random.Random(6)
     texts = ["".join(draw.choices(alphabet, k=draw.randrange(14))) for _ in range(20_000)]
