@@ -75,7 +75,7 @@ def peak_trucks_daily(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    assumed_stay_minutes: int = 60,
+    assumed_stay_minutes: int = 120,
     max_days_outside: int = MAX_DAYS_OUTSIDE,
 ) -> DataFrame:
     """Find how many trucks were inside each terminal at once, on each day with a gate move.
@@ -165,7 +165,7 @@ def points_statement(
     Adding up the exports would charge overlapping windows twice, so records with the same booking,
     container, event, time and amount are one transaction. Charges are negative. `penalty_points`
     is the part that late and missing trucks caused. Of the `transactions`, `undated` have no
-    credible time, and `unpriced` have no amount that can be read as a number.
+    credible time, and `unpriced` have no readable amount, which is usual for departures.
     """
     events = current_events(spark, data_dir, output_dir)
 

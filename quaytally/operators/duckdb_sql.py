@@ -398,8 +398,8 @@ stays AS MATERIALIZED (
     SELECT terminal AS place, min(moment) FILTER (point_event = 'ARRIVE') AS came_at,
         max(moment) FILTER (point_event = 'LEAVE') AS left_at,
         coalesce(came_at::DATE, left_at::DATE, min(window_start)) AS known_on,
-        coalesce(came_at, left_at - INTERVAL 1 HOUR) AS entered,
-        if(entered < left_at, left_at, entered + INTERVAL 1 HOUR) AS exited
+        coalesce(came_at, left_at - INTERVAL 2 HOUR) AS entered,
+        if(entered < left_at, left_at, entered + INTERVAL 2 HOUR) AS exited
     FROM moves GROUP BY terminal, truck_key
 ), days AS (
     SELECT terminal, moment::DATE AS gate_date FROM moves WHERE moment IS NOT NULL

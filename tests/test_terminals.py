@@ -60,7 +60,8 @@ def test_every_truck_counts_towards_the_peak_or_is_reported(spark, tmp_path):
         move("left first", "ARRIVE", "07-Mar-24 23:30"),
         move("undated", "ARRIVE", None),
     ]
-    days = bookings.peak_trucks_daily(spark, write_tables(tmp_path, terminal_events=events))
+    data_dir = write_tables(tmp_path, terminal_events=events)
+    days = bookings.peak_trucks_daily(spark, data_dir, assumed_stay_minutes=60)
     # Day: overnight trucks, peak, gate moves, and the open, bad and undated stays.
     assert {row.gate_date.day: row[2:] for row in days.collect()} == {
         4: (0, 1, 1, 0, 0, 1),
