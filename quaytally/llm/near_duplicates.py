@@ -43,11 +43,14 @@ ANCHORS = (*combinations(range(3), 2), *combinations(range(3, 7), 2))
 # A text is hashed in stretches of so many shingles, and a task verifies so many batches at a time.
 SHINGLES_PER_STRETCH = 50_000
 BATCHES_PER_CHUNK = 50
-# One fingerprint in so many is used to find the crowded buckets. That affects only the balance.
+# One fingerprint in so many is used to find the crowded buckets, which are first cut into chunks of
+# about this size. That affects only the balance of the work.
 PROBE_INTERVAL = 64
-# Up to this many crowded buckets, at 12 bytes each, are broadcast.
+# Up to this many crowded buckets, at no more than 24 bytes each, are broadcast.
 MAX_BROADCAST_BUCKETS = 1_000_000
 
+LINKS = "node BIGINT, neighbour BIGINT"
+
 
 def group_near_duplicates(
     spark: SparkSession, data_dir: str, *, shingle_words: int = 4, max_distance: int = MAX_DISTANCE
@@ -101,8 +104,7 @@ def near_duplicate_groups(
         .agg(F.min(member).alias("first"))
         .checkpoint()
     )
-    components = connected_components(near_links(nodes, max_distance, bucket_size))
-    linked = nodes.join(components, "node")
+    linked = nodes.join(near_components(nodes, max_distance, bucket_size), "node")
     leaders = (
         with_group_leader(linked, ["component"], F.col("first"))
         .select("node", "leader")
@@ -146,11 +148,12 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
     return fingerprints(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def near_links(nodes: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
-    """Give edges (node, neighbour) that connect the distinct fingerprints as all near pairs would.
+def near_components(nodes: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
+    """Label each distinct fingerprint, or `node`, that is near another with its `component`.
 
-    A bucket of more than about `bucket_size` fingerprints is cut into chunks, and every two chunks
-    form a bucket of their own. So a large family of near copies is verified in full, by many tasks.
+    A bucket of more than about `bucket_size` fingerprints is cut into chunks that are verified
+    apart. Every key cuts differently, so this already unites most of a large family of near copies.
+    A second pass finds all links that the cuts have hidden.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}.")
@@ -162,23 +165,82 @@ def near_links(nodes: DataFrame, max_distance: int, bucket_size: int) -> DataFra
         nodes.where(F.pmod(F.xxhash64("node"), PROBE_INTERVAL) == 0)
         .mapInArrow(list_keys, keys_schema)
         .groupBy("key")
-        .agg(F.ceil(F.count("*") * PROBE_INTERVAL / bucket_size).cast("int").alias("chunks"))
-        .where(F.col("chunks") > 1)
+        .agg(F.count("*").alias("chunks"))
+        .where(F.col("chunks") * PROBE_INTERVAL > bucket_size)
         .checkpoint()
     )
-    if crowded.count() <= MAX_BROADCAST_BUCKETS:
+    crowded_count = crowded.count()
+    if crowded_count <= MAX_BROADCAST_BUCKETS:
         crowded = F.broadcast(crowded)
 
-    chunk, other = F.pmod(F.hash("node"), "chunks"), F.col("other_chunk")
+    keyed = nodes.mapInArrow(list_keys, keys_schema)
+    chunk = F.pmod(F.hash("key", "node"), "chunks")
+    bucket = F.when(chunk.isNull(), F.col("key")).otherwise(F.xxhash64("key", chunk))
+    components = connected_components(
+        keyed.join(crowded, "key", "left")
+        .select(bucket.alias("bucket"), "node")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket", "node")
+        .withColumns({"component": F.col("node"), "is_stray": F.lit(True)})
+        .mapInArrow(partial(_verify, max_distance=max_distance), LINKS)
+    )
+    if not crowded_count:
+        return components
+
+    members = (
+        keyed.join(crowded, "key", "left_semi")
+        .join(components, "node", "left")
+        .select("key", "node", F.coalesce("component", "node").alias("component"))
+        .checkpoint()
+    )
+    links = stray_links(members, max_distance, bucket_size).checkpoint()
+    if links.isEmpty():
+        return components
+
+    merges = connected_components(links)
+    return (
+        components.join(merges.toDF("component", "merged_into"), "component", "left")
+        .select("node", F.coalesce("merged_into", "component").alias("component"))
+        .union(merges.join(components, "node", "left_anti"))
+        .checkpoint()
+    )
+
+
+def stray_links(members: DataFrame, max_distance: int, chunk_size: int) -> DataFrame:
+    """Link the components that have near `members` (key, node, component) in the same bucket.
+
+    Members of one component need no comparison. So only a bucket's strays, those outside its
+    largest component, are compared with the whole bucket, and a bucket without any is skipped.
+    Each chunk of strays meets every other chunk in a tile, which spreads the work over many tasks.
+    """
+    layouts = (
+        members.groupBy("key", "component")
+        .agg(F.count("*").alias("size"))
+        .groupBy("key")
+        .agg(
+            F.max_by("component", F.struct("size", "component")).alias("largest"),
+            F.ceil(F.max("size") / chunk_size).cast("int").alias("main_chunks"),
+            F.ceil((F.sum("size") - F.max("size")) / chunk_size).cast("int").alias("stray_chunks"),
+        )
+        .where(F.col("stray_chunks") > 0)
+        .checkpoint()
+    )
+    if layouts.count() <= MAX_BROADCAST_BUCKETS:
+        layouts = F.broadcast(layouts)
+
+    # The chunks of strays are numbered from 0 up, and those of the largest component from -1 down.
+    is_stray, draw, other = F.col("component") != F.col("largest"), F.hash("node"), F.col("other")
+    main_chunk = -1 - F.pmod(draw, "main_chunks")
+    chunk = F.when(is_stray, F.pmod(draw, "stray_chunks")).otherwise(main_chunk)
+    first_other = F.when(is_stray, -F.col("main_chunks")).otherwise(0)
     tile = F.xxhash64("key", F.least(chunk, other), F.greatest(chunk, other))
     return (
-        nodes.mapInArrow(list_keys, keys_schema)
-        .join(crowded, "key", "left")
-        .withColumn("other_chunk", F.explode_outer(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .select(F.when(other.isNull(), F.col("key")).otherwise(tile).alias("bucket"), "node")
+        members.join(layouts, "key")
+        .withColumn("other", F.explode(F.sequence(first_other, F.col("stray_chunks") - 1)))
+        .select(tile.alias("bucket"), "node", "component", is_stray.alias("is_stray"))
         .repartition("bucket")
-        .sortWithinPartitions("bucket", "node")
-        .mapInArrow(partial(_verify, max_distance=max_distance), "node BIGINT, neighbour BIGINT")
+        .sortWithinPartitions("bucket", F.desc("is_stray"), "node")
+        .mapInArrow(partial(_verify, max_distance=max_distance), LINKS)
     )
 
 
@@ -231,27 +293,27 @@ def _list_keys(
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Link the near fingerprints in each bucket of a sorted partition, a chunk at a time."""
-    buckets = nodes = np.empty(0, np.int64)
+    last_bucket = []
     while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
-        buckets = np.concatenate([buckets, *(batch["bucket"].to_numpy() for batch in chunk)])
-        nodes = np.concatenate([nodes, *(batch["node"].to_numpy() for batch in chunk)])
+        members = pa.Table.from_batches(last_bucket + chunk)
+        buckets = members["bucket"].to_numpy()
         # The last bucket may go on in the next chunk.
         whole = np.searchsorted(buckets, buckets[-1])
-        yield _link_within_buckets(buckets[:whole], nodes[:whole], max_distance)
-        buckets, nodes = buckets[whole:], nodes[whole:]
-    yield _link_within_buckets(buckets, nodes, max_distance)
+        yield _link_within_buckets(members[:whole], max_distance)
+        last_bucket = members[whole:].to_batches()
+    if last_bucket:
+        yield _link_within_buckets(pa.Table.from_batches(last_bucket), max_distance)
 
 
-def _link_within_buckets(
-    buckets: np.ndarray, nodes: np.ndarray, max_distance: int
-) -> pa.RecordBatch:
-    """Compare each row with the later ones of its bucket, and unite those that are near.
+def _link_within_buckets(members: pa.Table, max_distance: int) -> pa.RecordBatch:
+    """Compare each stray with the later rows of its bucket, and unite the components of near ones.
 
-    Each fingerprint gets at most one edge, to the root of its set, so pairs are never listed.
+    Each component gets at most one edge, to the root of its set, so pairs are never listed.
     """
-    distinct, number = np.unique(nodes, return_inverse=True)
-    root, bits = np.arange(len(distinct)), nodes.view(np.uint64)
-    rows, bucket_end = np.arange(len(nodes)), np.searchsorted(buckets, buckets, side="right")
+    buckets, bits = members["bucket"].to_numpy(), members["node"].to_numpy().view(np.uint64)
+    distinct, number = np.unique(members["component"].to_numpy(), return_inverse=True)
+    root, bucket_end = np.arange(len(distinct)), np.searchsorted(buckets, buckets, side="right")
+    rows = np.flatnonzero(members["is_stray"].to_numpy())
     for gap in count(1):
         rows = rows[rows + gap < bucket_end[rows]]
         if not len(rows):

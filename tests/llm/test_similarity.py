@@ -74,7 +74,7 @@ def test_every_change_of_four_bits_leaves_a_shared_key():
     assert is_found.all()
 
 
-@pytest.mark.parametrize("distance, bucket_size", [(4, 100), (2, 1024)])
+@pytest.mark.parametrize("distance, bucket_size", [(4, 100), (2, 1024), (1, 64)])
 def test_crowded_buckets_and_long_chains_lose_no_link(spread_spark, distance, bucket_size):
     draw = random.Random(3)
     centre, chain = draw.getrandbits(64), [draw.getrandbits(64)]
@@ -85,8 +85,30 @@ def test_crowded_buckets_and_long_chains_lose_no_link(spread_spark, distance, bu
 
     ensure_checkpoint_dir(spread_spark)
     table_of_nodes = spread_spark.createDataFrame(pa.table({"node": nodes}))
-    links = near_duplicates.near_links(table_of_nodes, distance, bucket_size).collect()
-    assert components(nodes, links) == components(nodes, near_pairs(nodes, distance))
+    labels = near_duplicates.near_components(table_of_nodes, distance, bucket_size).collect()
+    expected = components(nodes, near_pairs(nodes, distance))
+    assert components(nodes, labels) == expected
+    assert sorted(row.node for row in labels) == sorted(n for n in nodes if len(expected[n]) > 1)
+    sizes = Counter(row.component for row in labels)
+    assert all(sizes[row.component] == len(expected[row.node]) for row in labels)
+
+
+def test_strays_meet_every_chunk_of_their_bucket(spread_spark):
+    draw = random.Random(4)
+    main, loners = ([draw.getrandbits(63) for _ in range(size)] for size in (200, 30))
+    # Each of the first strays is near just one other row, and the last ones are a bit too far.
+    strays = [node ^ 0b1111 for node in main[:30] + loners] + loners
+    strays += [node ^ 0b11111 for node in main[30:40]]
+    rows = [(7, node, main[0]) for node in main] + [(7, node, node) for node in strays]
+    rows += [(8, main[50] ^ 1, main[50] ^ 1)]
+    members = spread_spark.createDataFrame(rows, "key BIGINT, node BIGINT, component BIGINT")
+
+    ensure_checkpoint_dir(spread_spark)
+    links = near_duplicates.stray_links(members, 4, chunk_size=10).collect()
+    expected = [(main[0], node ^ 0b1111) for node in main[:30]]
+    expected += [(node, node ^ 0b1111) for node in loners]
+    labels = {component for _, _, component in rows}
+    assert components(labels, links) == components(labels, expected)
 
 
 def test_one_row_of_each_group_stays_whatever_its_id(spread_spark):
