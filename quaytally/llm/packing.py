@@ -96,12 +96,14 @@ def pack_pieces(
     A piece's `length` has to be between 1 and `sequence_length`. Repeated rows are separate
     pieces. Input columns named like the two new ones are replaced, and all others are kept.
 
-    A bin is finished once it is filled to `full_share`. No task packs more than about `group_size`
-    items: if a group has more leftovers than its part of the next group, the fullest of them are
-    finished as they are, being the least likely to take up another.
+    A bin is finished once it is filled to `full_share`. So that no task packs more than about
+    `group_size` items, a group hands up only its `group_size // fan_in` emptiest bins. The next
+    group saves just as many sequences as it would with all of them: best fit leaves at most one bin
+    of a group half empty, so at most `fan_in` bins can move into another, and whatever would fit a
+    bin that stayed behind also fits one of the emptier ones that are still untouched.
     """
-    if not 2 <= fan_in <= group_size:
-        raise ValueError("fan_in must be between 2 and group_size.")
+    if fan_in < 2 or group_size // fan_in <= fan_in:
+        raise ValueError("fan_in must be at least 2, and less than group_size // fan_in.")
     ensure_checkpoint_dir(pieces.sparkSession)
     # The checkpoint makes the numbers permanent, and saves encoding the texts a second time.
     items = pieces.select(

@@ -131,6 +131,23 @@ def test_best_fit_takes_the_fullest_bin_with_room():
     assert list(filled) == [10, 10, 0, 5, 0, 10]
 
 
+def test_the_emptiest_bins_of_each_group_save_as_many_sequences_as_all_would():
+    def fills(lengths: list[int]) -> list[int]:
+        return sorted(filter(None, packing.best_fit(sorted(lengths, reverse=True), 100)[2]))
+
+    def saved(leftovers: list[int]) -> int:
+        return len(leftovers) - len(fills(leftovers))
+
+    draw, fan_in, total = random.Random(8), 4, 0
+    for _ in range(2000):
+        shortest = draw.choices(range(1, 60), k=fan_in)
+        groups = [fills(draw.choices(range(low, low + 40), k=30)) for low in shortest]
+        saved_by_all = saved([fill for group in groups for fill in group])
+        assert saved([fill for group in groups for fill in group[: fan_in + 1]]) == saved_by_all
+        total += saved_by_all
+    assert total > 500
+
+
 @pytest.mark.parametrize(
     "lengths, most_sequences",
     [([60] * 1000, 1000), (list(range(1, 101)) * 10, 570)],
