@@ -10,10 +10,11 @@ draws would be off by the square root of its length.
 Sizes are counted in words. Texts are read once for that and never shuffled.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.folders import ensure_checkpoint_dir
@@ -26,8 +27,10 @@ Weights = Mapping[str | None, float] | Sequence[float]
 DEFAULT_WEIGHTS = (5, 2, 1)
 # The table of sources is broadcast up to this size.
 MAX_BROADCAST_BYTES = 8 * 2**20
-# Points meet their source on one of at most 2^12 equal cells of the unit interval.
-CELL_BITS = 12
+# Points meet their source on equal cells of the unit interval. There are 2^12 cells, or as many
+# more as it takes to leave a cell with about 64 sources on average.
+MIN_CELL_BITS = 12
+SOURCES_PER_CELL = 64
 
 
 class Mixture(NamedTuple):
@@ -129,11 +132,11 @@ def mix_sources(
 def source_targets(sizes: DataFrame, weights: Weights, budget: float, max_epochs: int) -> DataFrame:
     """Give each source its `source_no`, `source_size` and `target`.
 
-    A target is a common level times the source's weight, or its cap if that is less. With the
-    sources in the order in which they reach their caps, each one implies a level on the assumption
-    that exactly those before it are capped, and the highest of these is the true one.
+    A target is a common level times the source's weight, or its cap if that is less. What the
+    capped sources cannot give is shared out among the others, until the level rises no further.
 
-    The windows here see one row per source.
+    There may be any number of sources, such as one per web site. Only one total for each distinct
+    weight reaches the driver.
     """
     if isinstance(weights, Mapping):
         choices = [F.when(F.col("source").eqNullSafe(name), x) for name, x in weights.items()]
@@ -142,26 +145,39 @@ def source_targets(sizes: DataFrame, weights: Weights, budget: float, max_epochs
         cycle = F.lit([float(x) for x in weights])
         weight = cycle[F.col("source_no") % len(weights)]
 
-    by_name = Window.orderBy(F.asc_nulls_last("source"))
-    by_cap = Window.orderBy(F.try_divide("cap", "weight"), "source_no")
-    everything = Window.partitionBy()
-    total = budget * F.sum("source_size").over(everything)
-    capped = F.sum("cap").over(by_cap.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    weighed = F.sum("weight").over(by_cap.rowsBetween(Window.unboundedPreceding, -1))
-    level = F.try_divide(
-        total - capped + F.col("cap"), F.sum("weight").over(everything) - F.zeroifnull(weighed)
-    )
-    return (
+    totals = (
         sizes.groupBy("source")
         .agg(F.sum("size").alias("source_size"))
-        .withColumn("source_no", F.row_number().over(by_name) - 1)
+        .withColumn("is_unnamed", F.isnull("source"))
+    )
+    sources = (
+        with_offsets(totals, ["is_unnamed", "source"], {"source_no": F.lit(1)})
+        .withColumn("source_no", F.col("source_no").cast("int"))
         .withColumn("weight", F.greatest(weight, F.lit(0.0)))
-        .withColumn("cap", F.sign("weight") * max_epochs * F.col("source_size"))
-        .withColumn("level", level)
-        .withColumn("target", F.least("cap", F.max("level").over(everything) * F.col("weight")))
-        .select("source", "source_no", "source_size", "target")
+        .checkpoint()
     )
 
+    cap, level = max_epochs * F.col("source_size"), 0.0
+    while True:
+        is_capped = level * F.col("weight") > cap
+        tiers = (
+            sources.groupBy("weight")
+            .agg(
+                F.sum("source_size").alias("words"),
+                F.sum(F.when(is_capped, cap).otherwise(0)).alias("capped_words"),
+                F.count_if(~is_capped).alias("open_sources"),
+            )
+            .collect()
+        )
+        rest = budget * sum(tier.words for tier in tiers) - sum(tier.capped_words for tier in tiers)
+        open_weight = math.fsum(tier.weight * tier.open_sources for tier in tiers)
+        if not open_weight or rest / open_weight <= level:
+            break
+        level = rest / open_weight
+
+    target = F.least(cap, level * F.col("weight"))
+    return sources.select("source", "source_no", "source_size", target.alias("target"))
+
 
 def schedule_blocks(sources: DataFrame, block_size: int, seed: int) -> DataFrame:
     """Give a `slot` to each `block` of the sources (source_no, source_size, quota).
@@ -171,15 +187,16 @@ def schedule_blocks(sources: DataFrame, block_size: int, seed: int) -> DataFrame
     Points beyond the total weight leave their slot unused.
     """
     spark = sources.sparkSession
-    up_to_here = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
-    intervals = (
-        sources.where(F.col("quota") > 0)
-        .withColumn("blocks", F.ceil(F.col("quota") / block_size))
-        .withColumn("high", F.sum("blocks").over(up_to_here) - 1)
-        .withColumn("low", F.col("high") - F.col("blocks") + 1)
+    giving = sources.where(F.col("quota") > 0).select(
+        "source_no", "source_size", F.ceil(F.col("quota") / block_size).alias("blocks")
+    )
+    intervals = with_offsets(giving, ["source_no"], {"low": F.col("blocks")}).withColumn(
+        "high", F.col("low") + F.col("blocks") - 1
     )
-    bits = max(1, (intervals.agg(F.max("high")).first()[0] or 0).bit_length())
-    shift = max(0, bits - CELL_BITS)
+    source_count, block_count = giving.agg(F.count("*"), F.sum("blocks")).first()
+    bits = max(1, ((block_count or 1) - 1).bit_length())
+    cell_bits = max(MIN_CELL_BITS, (source_count // SOURCES_PER_CELL).bit_length())
+    shift = max(0, bits - cell_bits)
     cells = intervals.withColumn(
         "cell", F.explode(F.sequence(F.shiftright("low", shift), F.shiftright("high", shift)))
     )
