@@ -20,28 +20,25 @@ def with_previous(
     """Add `previous`: the `carried` columns of the key's row before, or null for its first row.
 
     The rows are cut by range into blocks of even size, so a hot key spans many blocks even if all
-    its rows share one timestamp. Inner rows find their predecessor within the block. Only each
-    block's first and last row of a key meet those of the other blocks.
+    its rows share one timestamp. Each block lends its last row to the next, and so every row finds
+    its predecessor in its own block. Spark ends each range at one of the rows, so no block between
+    two others is empty.
 
     `order` has to identify a row within its key. The result does not depend on where the cuts fall,
     and a retried task sees the same cuts, because they are fixed with the shuffle.
     """
-    values = F.struct(*carried)
+    # The lower 33 bits of the id count a partition's rows, here from the last one backwards.
+    is_last = F.monotonically_increasing_id() % 2**33 == 0
+    own_block = F.spark_partition_id()
     in_block = Window.partitionBy(*keys, "block").orderBy(*order)
-    is_inner = F.lag("block").over(in_block) == F.lead("block").over(in_block)
-    # A key's edge rows share the partition with a null `inner_block`; inner rows stay apart.
-    along_edges = Window.partitionBy(*keys, "inner_block").orderBy(*order)
     return (
         rows.repartitionByRange(*keys, *order)
-        .withColumn("block", F.spark_partition_id())
-        .withColumns(
-            {
-                "previous": F.lag(values).over(in_block),
-                "inner_block": F.when(is_inner, F.col("block")),
-            }
-        )
-        .withColumn("previous", F.coalesce("previous", F.lag(values).over(along_edges)))
-        .drop("block", "inner_block")
+        .sortWithinPartitions(*keys, *order, ascending=False)
+        .withColumns({"own_block": own_block, "lent_to": own_block + is_last.cast("int")})
+        .withColumn("block", F.explode(F.sequence("own_block", "lent_to")))
+        .withColumn("previous", F.lag(F.struct(*carried)).over(in_block))
+        .where(F.col("block") == F.col("own_block"))
+        .drop("own_block", "lent_to", "block")
     )
 
 

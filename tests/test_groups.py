@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
+import pytest
 from pyspark.sql import functions as F
 
 from quaytally.operators import duckdb_sql, groups
@@ -105,6 +106,21 @@ def test_previous_row_is_found_across_the_blocks_of_a_hot_key(spread_spark):
     ]
 
 
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_previous_row_takes_two_shuffles_and_is_found_in_tiny_blocks(spark, capsys, coalesce):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "100")
+    rows = session.range(40).withColumn("key", F.col("id") % 2)
+
+    found = with_previous(rows, ["key"], ["id"], ["id"])
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    steps = found.groupBy(F.col("id") - F.col("previous.id")).count()
+    assert dict(steps.collect()) == {None: 2, 2: 38}
+
+
 def test_group_totals_are_whole_across_salts(spread_spark):
     rows = spread_spark.range(9000).withColumn("key", F.greatest("id", F.lit(8997)))
     totals = with_group_leader(rows, ["key"], F.col("id")).groupBy("leader", "group_size").count()
