@@ -55,7 +55,8 @@ STEM_LENGTHS = range(4, 9)
 MIN_STEM_BRANCHES = 3
 
 _OTHER_SCRIPT = re.compile(r"[\u0370-\u052f]+")
-_INVISIBLE = re.compile(r"[\xad\u200b-\u200d\u2060\ufeff]")
+# Characters without a width: invisible ones, and marks that have merged with no letter.
+_WIDTHLESS = re.compile(r"[\xad\u0300-\u036f\u200b-\u200f\u2060\ufe00-\ufe0f\ufeff]")
 _DIGITS_AND_SIGNS = re.compile(r"[0-9!$@]+")
 _WORD = re.compile(r"[^\W_]+")
 
@@ -115,7 +116,7 @@ def fold(text: str | None) -> str:
     """Reduce a text to its words in plain lower-case letters, with one space between them."""
     text = unicodedata.normalize("NFKC", text or "").casefold()
     if not text.isascii():
-        text = _INVISIBLE.sub("", text)
+        text = _WIDTHLESS.sub("", text)
         text = _OTHER_SCRIPT.sub(lambda run: run[0].translate(HOMOGLYPHS), text)
 
     def as_letters(run: re.Match) -> str:

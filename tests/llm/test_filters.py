@@ -187,6 +187,8 @@ def test_disguised_terms_count_and_exception_phrases_do_not(spark):
         "you GROZZLE, you grozzle!!": 2,
         "gr0zzl3 gr0zz1e 5n!b $nibs": 3,
         "gr\u043ezzl\u0435 \uff47\uff52ozzle gro\u200bzzle": 3,
+        "g\u0336r\u0336ozzle gro\ufe0fz\u200ezle": 2,
+        "SN\u0130BBET": 0.75,
         "grozzles ungrozzle": 0,
         "snibbet": 0.75,
         "wet,\nsock": 2,
