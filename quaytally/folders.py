@@ -14,7 +14,7 @@ from contextlib import closing
 from posixpath import dirname
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 KEPT_LIST = "_kept"
@@ -42,6 +42,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return _create_until_exit(spark, ensure_checkpoint_dir(spark))
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into the shared folder, and read them back.
+
+    Like a checkpoint this outlives any executor. Beyond that, later steps read only the columns
+    that they need, and Spark knows the size, so it broadcasts the rows just while they are few.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def complete_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """List the versions of a table that were written in full, oldest first."""
     return [dirname(marker) for marker in list_paths(spark, f"{table_dir}/version=*/_SUCCESS")]
