@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.folders import ensure_checkpoint_dir
-from quaytally.llm.token_files import document_encoder
+from quaytally.llm.encoding import document_encoder
 
 SEQUENCE_LENGTH = 1024
 TOKENIZER_FILE = "byte_bpe_50k.json"

@@ -5,43 +5,23 @@ the same time. Each stripe has a row index with the range of `doc_id`, and a Blo
 every thousand rows. So reading a few documents skips nearly all data by its metadata alone.
 """
 
-import os
-import re
 import zlib
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from quaytally.folders import next_version, scratch_folder
+from quaytally.llm.encoding import document_encoder
 
 # `part` numbers the files, and `offset` counts the ids before a document within its file.
 TOKEN_ROWS = "doc_id BIGINT, offset BIGINT, n_tokens BIGINT, ids ARRAY<INT>"
 TOKEN_FILES = f"{TOKEN_ROWS}, part INT"
 PART_STARTS = "part INT, part_start BIGINT"
 
-# A task encodes about this much text at a time, and a Python worker remembers this much of words
-# and their ids: some 800,000 words.
-BYTES_PER_SLICE = 8 * 2**20
-MAX_KNOWN_BYTES = 36 * 2**20
-
-# Latin letters, a word of nothing else, and the signs that are cut off the end of such a word.
-LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
-PLAIN_WORD = re.compile(f" ?[{LETTERS}]+")
-SIGNS = "!\"#$%&)*,.:;?"
-# Made-up text with every kind of cut and of plain word.
-PROBE_TEXT = (
-    f"One of the U.S. team's cafés, été 12.5,\nÉtat end.\n\n  It is (as if) 東京 x {LETTERS}\n"
-    f"{LETTERS} the{'the'.join(SIGNS)} "
-)
-
-Encoder = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-
 
 def store_token_ids(
     spark: SparkSession,
@@ -79,15 +59,17 @@ def write_token_files(
     end_id: int,
     *,
     stripe_bytes: int = 32 * 2**20,
+    by_word: bool | None = None,
 ) -> None:
     """Encode `docs` (doc_id, text) into ORC files in a new folder, in ascending order of id.
 
     Every row is stored, repeats too. Null ids come first, and equal ids are ordered by a hash of
-    their text. A null text is empty and gives only `end_id`. Further columns are ignored. The small
-    table `part_starts` is written last, and marks the folder as complete.
+    their text. A null text is empty and gives only `end_id`. Further columns are ignored, and
+    an empty table gives files without rows. The small table `part_starts` is written last, and
+    marks the folder as complete. `document_encoder` explains `by_word`.
     """
     spark = docs.sparkSession
-    encode = document_encoder(spark, tokenizer_file, end_id)
+    encode = document_encoder(spark, tokenizer_file, end_id, by_word)
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
@@ -136,130 +118,3 @@ def read_token_files(spark: SparkSession, files_dir: str) -> DataFrame:
     return tokens.join(F.broadcast(part_starts), "part").select(
         "doc_id", (F.col("part_start") + F.col("offset")).alias("start"), "n_tokens", "ids"
     )
-
-
-def document_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Encoder:
-    """Give a function for tasks that turns batches of (doc_id, text) into (doc_id, ids).
-
-    `tokenizer_file` is a file of the `tokenizers` library on the driver; a relative path starts at
-    the folder in the environment variable TOKENIZER_DIR. No text may be null. No special tokens
-    are added, apart from `end_id` after each document.
-
-    Most tokenizers never merge across words, and a corpus repeats its words. For those, only new
-    words are encoded, which gives the same ids several times faster. A tokenizer for which that
-    changes the ids of a probe text gets whole texts.
-    """
-    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file)
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    spellings = _model_spellings(tokenizer)
-    probe = PROBE_TEXT + " a ".join(map(str, tokenizer.get_added_tokens_decoder().values())) + " a"
-    by_word = _encode_each(tokenizer, _split_words(pa.array([probe]))[0], spellings)
-    whole = _encode_each(tokenizer, pa.array([probe]), spellings=None)
-    if b"".join(by_word.to_pylist()) != whole[0].as_py():
-        spellings = None
-    # A Python worker unpacks a broadcast once, so its known words serve all the tasks that it runs.
-    nothing_known = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.large_binary())}
-    shared = spark.sparkContext.broadcast((tokenizer, nothing_known))
-
-    def encode_slice(texts: pa.Array) -> pa.ListArray:
-        worker_tokenizer, known = shared.value
-        words, first_words = _split_words(texts) if spellings else (texts, range(len(texts) + 1))
-
-        # With the known words in front, the dictionary goes on with exactly the new ones.
-        n_known = len(known["words"])
-        words = pa.concat_arrays([known["words"], words]).dictionary_encode()
-        new_ids = _encode_each(worker_tokenizer, words.dictionary[n_known:], spellings)
-        word_ids = pa.concat_arrays([known["ids"], new_ids])
-        if spellings:
-            # The words that were met last are the rarest, so they are the ones to forget.
-            is_full = words.dictionary.nbytes + word_ids.nbytes > MAX_KNOWN_BYTES
-            n_kept = n_known // 2 if is_full else len(word_ids)
-            known.update(words=words.dictionary[:n_kept], ids=word_ids[:n_kept])
-
-        _, word_starts, id_bytes = word_ids.take(words.indices[n_known:]).buffers()
-        starts = np.frombuffer(word_starts, np.int64)[first_words] // 4
-        ids = np.insert(np.frombuffer(id_bytes, np.int32, starts[-1]), starts[1:], end_id)
-        return pa.ListArray.from_arrays(starts + np.arange(len(starts)), ids)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        for batch in filter(len, batches):
-            # Batches are cut between documents, so that memory follows bytes and not rows.
-            texts = batch["text"].cast(pa.string())
-            offsets = _text_buffers(texts)[0].astype(np.int64)
-            slice_bytes = offsets[-1] // (offsets[-1] // BYTES_PER_SLICE + 1) + 1
-            _, first_rows = np.unique(offsets[:-1] // slice_bytes, return_index=True)
-            for start, end in pairwise([*first_rows, len(texts)]):
-                ids = encode_slice(texts[start:end])
-                pa.default_memory_pool().release_unused()
-                yield pa.record_batch({"doc_id": batch["doc_id"][start:end], "ids": ids})
-
-    return encode
-
-
-def _text_buffers(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """View texts as the offsets at which they start and end, from 0, and their UTF-8 bytes."""
-    _, offset_buffer, byte_buffer = texts.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int32, len(texts) + 1, 4 * texts.offset)
-    return offsets - offsets[0], np.frombuffer(byte_buffer, np.uint8)[offsets[0] : offsets[-1]]
-
-
-def _split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut texts into words without losing a byte, and give the number of each text's first word.
-
-    A cut falls between a visible character and a space or line break, between a letter and one of
-    the `SIGNS`, and after a line break that stands alone. Where in doubt, there is no cut.
-    """
-    offsets, utf8 = _text_buffers(texts)
-    byte, following = utf8[:-1], utf8[1:]
-    # These mark a character's last byte. 0xC3 starts U+00C0 to U+00FF: letters, but for × and ÷.
-    is_letter = ((utf8 | 0x20) >= ord("a")) & ((utf8 | 0x20) <= ord("z"))
-    is_letter[1:] |= (byte == 0xC3) & ((following | 0x20) != 0xB7)
-    is_visible = is_letter | (utf8 > 0x20) & (utf8 < 0x7F)
-    is_sign = np.isin(np.arange(256), list(SIGNS.encode()))
-
-    is_cut = np.zeros(len(utf8) + 1, bool)
-    is_cut[1:-1] = is_visible[:-1] & ((following == ord(" ")) | (following == ord("\n")))
-    is_cut[1:-1] |= is_letter[:-1] & is_sign[following]
-    starts_visible = is_visible[2:] | (utf8[2:] == 0xC3)
-    is_cut[2:-1] |= is_visible[:-2] & (utf8[1:-1] == ord("\n")) & starts_visible
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(utf8))
-    return words, np.searchsorted(cuts, offsets)
-
-
-def _model_spellings(tokenizer: Tokenizer) -> dict[int, str]:
-    """Find out what a tokenizer's preparing steps turn each letter, and a leading space, into."""
-
-    def prepared(text: str) -> str:
-        if tokenizer.normalizer is not None:
-            text = tokenizer.normalizer.normalize_str(text)
-        if tokenizer.pre_tokenizer is not None:
-            text = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
-        return text
-
-    space = prepared(" a").removesuffix(prepared("a"))
-    return str.maketrans({" ": space} | {letter: prepared(letter) for letter in LETTERS})
-
-
-def _encode_each(
-    tokenizer: Tokenizer, texts: pa.StringArray, spellings: dict[int, str] | None
-) -> pa.Array:
-    """Give each text's ids as packed 32-bit integers.
-
-    With `spellings`, a plain word goes straight to the tokenizer's model. The steps before the
-    model would only respell it, and take four fifths of the time.
-    """
-    tokenize, encoded = tokenizer.model.tokenize, []
-    for text in texts.to_numpy(zero_copy_only=False):
-        if spellings and PLAIN_WORD.fullmatch(text):
-            ids = [token.id for token in tokenize(text.translate(spellings))]
-        else:
-            ids = tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        encoded.append(array("i", ids).tobytes())
-    return pa.array(encoded, pa.large_binary())

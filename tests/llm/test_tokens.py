@@ -15,7 +15,7 @@ from pyarrow import orc
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from quaytally.llm import packing, token_files
+from quaytally.llm import encoding, packing, token_files
 from tests.brute_force import assert_rows, table
 from tests.llm.made_up import frame, prose, with_clashing_columns
 
@@ -49,8 +49,10 @@ def test_encoding_by_words_equals_encoding_whole_texts(spark, tmp_path, monkeypa
         tokenizer = Tokenizer.from_str(load_tokenizer("byte_bpe_50k.json").to_str())
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
         tokenizer.save(file := str(tmp_path / file))
-    monkeypatch.setattr(token_files, "BYTES_PER_SLICE", 20_000)
-    monkeypatch.setattr(token_files, "MAX_KNOWN_BYTES", 200_000)
+        with pytest.raises(ValueError, match="other ids for words"):
+            encoding.document_encoder(spark, file, 9, by_word=True)
+    monkeypatch.setattr(encoding, "BYTES_PER_SLICE", 20_000)
+    monkeypatch.setattr(encoding, "MAX_KNOWN_BYTES", 200_000)
     # Made-up texts, built from all that tokenizers treat specially.
     alphabet = [*"aZs7  \n\n\t\r.,'-\0\x1f\x7f\x85\xa0\xd7\xe9\u0301Σ\u2003\u3000東"]
     alphabet += [*"É!#ß÷", "\N{SHIP}", "'ll", "the", "<|endoftext|>"]
@@ -59,7 +61,7 @@ def test_encoding_by_words_equals_encoding_whole_texts(spark, tmp_path, monkeypa
 
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
     empty_texts = pa.record_batch({"doc_id": [1, 2], "text": ["", ""]})
-    encoded = token_files.document_encoder(spark, file, 9)(iter([batch, batch[:0], empty_texts]))
+    encoded = encoding.document_encoder(spark, file, 9)(iter([batch, batch[:0], empty_texts]))
     found = [ids for part in encoded for ids in part["ids"].to_pylist()]
     assert found == [encode(text, file, 9) for text in [*texts, "", ""]]
 
