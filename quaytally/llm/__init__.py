@@ -1,10 +1,11 @@
 """Jobs that turn a corpus of documents into training data for language models.
 
-They filter (`quality_rules`, `quality_ranking`, `toxicity`, `near_duplicates`), arrange (`mixing`,
-`packing`, `sharding`), store (`token_files`, `web_archive`) and search (`search`). Each module has
-operators on DataFrames, and one job that applies them to the tables of a data folder:
+They filter (`quality_rules`, `quality_ranking`, `toxicity`, `near_duplicates`, `minhash`), arrange
+(`mixing`, `packing`, `sharding`), store (`token_files`, `web_archive`) and study (`search`,
+`alignment`, `collocations`). Each module has operators on DataFrames, and one job that applies them
+to the tables of a data folder:
 
-    documents   doc_id, text, source and any further columns
+    documents   doc_id, text, lang, source and any further columns
     labels      doc_id, quality and toxic (0 or 1), for some of the documents
     pages       page_id, url, html
     embeddings  vec_id, embedding

@@ -5,6 +5,9 @@
 
 from quaytally.__main__ import main
 from quaytally.llm import (
+    alignment,
+    collocations,
+    minhash,
     mixing,
     near_duplicates,
     packing,
@@ -22,12 +25,15 @@ JOB_MODULES = [
     quality_ranking,
     toxicity,
     near_duplicates,
+    minhash,
     mixing,
     packing,
     sharding,
     token_files,
     web_archive,
     search,
+    alignment,
+    collocations,
 ]
 
 if __name__ == "__main__":
