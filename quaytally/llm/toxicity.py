@@ -1,8 +1,10 @@
 """Toxicity scores from a weighted lexicon, matched by an Aho-Corasick automaton.
 
-A text is first folded, so that look-alike letters and digits in place of letters hide nothing. One
-pass of the automaton then finds all terms and all exception phrases. The weights of the terms
-outside such phrases are added up and divided by the length of the text.
+A text is first folded, so that look-alike letters and digits in place of letters hide nothing. Some
+characters stay open: a 1 may be an i or an l, an é may be an e, and an @ may be an a or stand
+between two words. The automaton runs on an alphabet that merges all their readings, and each of its
+hits is checked against the folded text. The weights of the terms outside exception phrases are
+added up and divided by the length of the text.
 
 A lexicon can be written by hand, or learned from labelled documents in any language.
 """
@@ -19,16 +21,28 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.folders import ensure_checkpoint_dir
+from quaytally.folders import ensure_checkpoint_dir, staged
 
 # Documents are dealt into folds by the CRC-32 of their id. One fold's labels are never learned.
 FOLDS = 5
 HELD_OUT_FOLD = 0
 
-# Cyrillic and Greek letters, after case folding, and the Latin letters that they look like.
-HOMOGLYPHS = str.maketrans("авекмнорстухѕіјԁαβεικνορτυχ", "abekmhopctyxsijdabeikvoptux")
-# Digits and signs that are typed in place of letters.
-SUBSTITUTES = str.maketrans("0134578!$@", "oieastbisa")
+# Cyrillic and Greek letters, and the Latin letters that they look like. A capital may resemble
+# another letter than its small form does.
+HOMOGLYPHS = {
+    **str.maketrans("АВЕКМНОРСТУХЅІЈавекмнорстухѕіјԁ", "ABEKMHOPCTYXSIJabekmhopctyxsijd"),
+    **str.maketrans("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧαβεικνορτυχ", "ABEZHIKMNOPTYXabeikvoptux"),
+}
+# Digits that are typed in place of a letter.
+SUBSTITUTES = str.maketrans("034578", "oeastb")
+# Characters that can be read as any of these letters. The signs may also end or start a word.
+READINGS = {"1": "il", "!": "il", "$": "s", "@": "a"}
+SIGNS = "!$@"
+# The Latin letters with accents, and those letters without them.
+UNACCENTED = {
+    code: unicodedata.normalize("NFD", chr(code))[0]
+    for code in [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]
+}
 # Harmless English phrases that contain a word which is often an insult.
 EXCEPTION_PHRASES = (
     "dumb waiter",
@@ -56,9 +70,13 @@ MIN_STEM_BRANCHES = 3
 
 _OTHER_SCRIPT = re.compile(r"[\u0370-\u052f]+")
 # Characters without a width: invisible ones, and marks that have merged with no letter.
-_WIDTHLESS = re.compile(r"[\xad\u0300-\u036f\u200b-\u200f\u2060\ufe00-\ufe0f\ufeff]")
-_DIGITS_AND_SIGNS = re.compile(r"[0-9!$@]+")
-_WORD = re.compile(r"[^\W_]+")
+_WIDTHLESS = re.compile(
+    r"[\xad̀-ͯ᪰-᫿᷀-᷿​-‏⁠⃐-⃿︀-️﻿]"
+)
+_DIGITS_AND_SIGNS = re.compile(f"[0-9{SIGNS}]+")
+_SIGN = re.compile(f"[{SIGNS}]")
+_OUTER_SIGNS = re.compile(rf"[{SIGNS}](?:(?<!\S.)[{SIGNS}]*+|[{SIGNS}]*+(?!\S))")
+_WORD = re.compile(rf"[\w{SIGNS}]+")
 
 
 class Lexicon(NamedTuple):
@@ -77,7 +95,8 @@ def score_toxicity(spark: SparkSession, data_dir: str, *, max_examples: int = 10
     """Score every document's toxicity from 0 to 1, and predict 1 from a score of 0.5 on.
 
     The lexicon is learned from at most `max_examples` labelled documents outside the held-out
-    fold. Every input row gives one result row; for a null `doc_id`, `held_out` is null.
+    fold. Every input row gives one result row; for a null `doc_id`, `held_out` is null. An empty
+    table gives no rows.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
@@ -100,7 +119,8 @@ def term_density(text: Column, lexicon: Lexicon) -> Column:
     """Add up the weights of the terms in a text, per word.
 
     Terms match from the start of a word. Where several start at the same word the heaviest counts,
-    and none does if that word is part of an exception phrase.
+    and none does if that word is part of an exception phrase. Added accents hide no term, but a
+    term's own accents have to be there, since they often are all that sets it apart.
     """
 
     @F.pandas_udf("double")
@@ -109,69 +129,86 @@ def term_density(text: Column, lexicon: Lexicon) -> Column:
         for texts in batches:
             yield pd.Series([_density(fold(text), automaton) for text in texts], dtype="float64")
 
-    return densities(F.make_valid_utf8(text)) if lexicon.weights else F.lit(0.0)
+    return densities(F.make_valid_utf8(text)) if any(map(fold, lexicon.weights)) else F.lit(0.0)
 
 
 def fold(text: str | None) -> str:
-    """Reduce a text to its words in plain lower-case letters, with one space between them."""
-    text = unicodedata.normalize("NFKC", text or "").casefold()
+    """Reduce a text to its words in lower-case letters, with one space between them.
+
+    Accents stay, and so do the characters in `READINGS` where they touch a letter.
+    """
+    text = text or ""
     if not text.isascii():
-        text = _WIDTHLESS.sub("", text)
+        text = unicodedata.normalize("NFKD", text)
         text = _OTHER_SCRIPT.sub(lambda run: run[0].translate(HOMOGLYPHS), text)
+        text = _WIDTHLESS.sub("", unicodedata.normalize("NFC", text.casefold()))
+    text = text.casefold().replace("_", " ")
 
     def as_letters(run: re.Match) -> str:
         """Read `1d10t` and `id!ot` as a word, but leave `2024` a number and `no!!` a shout."""
-        follows_letter = text[run.start() - 1 : run.start()].isalpha()
-        precedes_letter = text[run.end() : run.end() + 1].isalpha()
-        if follows_letter and precedes_letter:
+        if text[run.end() : run.end() + 1].isalpha():
             return run[0].translate(SUBSTITUTES)
-        if (follows_letter or precedes_letter) and len(run[0].strip("!")) <= 2:
-            return run[0].replace("!", " ").translate(SUBSTITUTES)
-        if follows_letter or precedes_letter:
-            return re.sub("[!$@]", " ", run[0]).translate(SUBSTITUTES)
-        return run[0]
+        if text[run.start() - 1 : run.start()].isalpha():
+            return run[0].translate(SUBSTITUTES).rstrip("!")
+        return _SIGN.sub(" ", run[0])
 
     return " ".join(_WORD.findall(_DIGITS_AND_SIGNS.sub(as_letters, text)))
 
 
+def _first_reading(folded: str) -> str:
+    for character, letters in READINGS.items():
+        folded = folded.replace(character, letters[0])
+    return folded
+
+
+def _merged(folded: str) -> str:
+    """Write alike all letters that one character can stand for."""
+    plain = folded if folded.isascii() else folded.translate(UNACCENTED)
+    return _first_reading(plain).replace("l", "i")
+
+
 def _compile(lexicon: Lexicon) -> ahocorasick.Automaton:
-    """Build one automaton of all terms and exceptions. Spaces in a pattern mark word borders."""
+    """Build one automaton of all terms and exceptions, the latter without a weight."""
     automaton = ahocorasick.Automaton()
-    lightest_first = sorted(lexicon.weights.items(), key=lambda entry: entry[1])
-    for term, weight in [*lightest_first, *((phrase, None) for phrase in lexicon.exceptions)]:
-        pattern = f" {fold(term)}" if term.endswith("*") else f" {fold(term)} "
-        # A 1 is folded to i, but may have stood for an l.
-        for spelling in (pattern, pattern.replace("l", "i")):
-            automaton.add_word(spelling, (spelling, weight))
+    for term, weight in [*lexicon.weights.items(), *((text, None) for text in lexicon.exceptions)]:
+        if pattern := _first_reading(fold(term)):
+            key = _merged(pattern)
+            automaton.add_word(key, [*automaton.get(key, []), (pattern, term[-1] == "*", weight)])
     automaton.make_automaton()
     return automaton
 
 
 def _density(folded: str, automaton: ahocorasick.Automaton) -> float:
-    heaviest, excused = {}, set()
-    for end, (pattern, weight) in automaton.iter(f" {folded} "):
-        start = end + 1 - len(pattern)
-        if weight is None:
-            excused.update(start + at for at, char in enumerate(pattern[:-1]) if char == " ")
-        else:
-            heaviest[start] = max(weight, heaviest.get(start, 0.0))
-    total = sum(weight for start, weight in heaviest.items() if start not in excused)
+    heaviest, excused, borders = {}, set(), f" {SIGNS}"
+    # The second text finds the phrases that have a sign between their words.
+    for text in {f" {folded} ", _SIGN.sub(" ", f" {folded} ")}:
+        for last, entries in automaton.iter(_merged(text)):
+            for pattern, is_stem, weight in entries:
+                start = last + 1 - len(pattern)
+                if text[start - 1] not in borders or not (is_stem or text[last + 1] in borders):
+                    continue
+                typed = text[start : last + 1]
+                readings = (READINGS.get(at, at + at.translate(UNACCENTED)) for at in typed)
+                if all(wanted in letters for wanted, letters in zip(pattern, readings)):
+                    if weight is None:
+                        excused.update(range(start, last + 1))
+                    else:
+                        heaviest[start] = max(weight, heaviest.get(start, 0.0))
+    total = math.fsum(weight for start, weight in heaviest.items() if start not in excused)
     return total / (folded.count(" ") + 1 + LENGTH_PRIOR)
 
 
-def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_terms: int = 50_000
-) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> Lexicon:
     """Learn words and stems from `docs` (doc_id, text) with `labels` (doc_id, toxic).
 
     A term's weight is the probability that it is toxic, given how its uses divide between toxic
     and clean documents. Harmless words that happen to start with a toxic stem become exceptions.
     The threshold is the density that misjudges the fewest examples.
 
-    At most `max_examples` labelled documents are used, chosen by a hash of their id, and at most
-    `max_terms` terms and as many exceptions are kept. Null labels and null ids are ignored, an id
-    counts once, and of conflicting labels the higher one holds. Without examples of both kinds,
-    the lexicon is empty and every text scores 0.
+    At most `max_examples` labelled documents are used, chosen by a hash of their id. Their words
+    bound the lexicon, and no term or exception is dropped for its size. Null labels and null ids
+    are ignored, an id counts once, and of conflicting labels the higher one holds. Without
+    examples of both kinds, the lexicon is empty and every text scores 0.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     chosen = (
@@ -182,7 +219,11 @@ def learn_lexicon(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    folded = F.pandas_udf(lambda texts: texts.map(fold), "string")
+
+    @F.pandas_udf("string")
+    def folded(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: _first_reading(_OUTER_SIGNS.sub("", fold(text))))
+
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
@@ -208,7 +249,7 @@ def learn_lexicon(
     ]
     by_term = vocabulary.withColumn("term", F.explode(F.array(word, *stems))).dropna(subset="term")
     branch = F.when(F.col("toxic_uses") > 0, F.substr(word, F.length(term), F.lit(1)))
-    terms = (
+    terms = staged(
         by_term.groupBy("term")
         .agg(
             F.sum("toxic_uses").alias("toxic_uses"),
@@ -220,20 +261,10 @@ def learn_lexicon(
         .where(~term.endswith("*") | (F.col("branches") >= MIN_STEM_BRANCHES))
         .select("term", (1 / (1 + F.exp(-PRIOR_LOG_ODDS - evidence))).alias("weight"))
         .where(F.col("weight") >= MIN_WEIGHT)
-        .orderBy(F.desc("weight"), "term")
-        .limit(max_terms)
-        .checkpoint()
-    )
-    harmless = (
-        by_term.where(evidence < 0)
-        .join(F.broadcast(terms), "term", "left_semi")
-        .select("word", "clean_uses")
-        .distinct()
-        .orderBy(F.desc("clean_uses"), "word")
-        .limit(max_terms)
     )
-    exceptions = [*EXCEPTION_PHRASES, *(row.word for row in harmless.collect())]
-    lexicon = Lexicon(dict(terms.collect()), exceptions)
+    harmless = by_term.where(evidence < 0).join(terms, "term", "left_semi").select("word").distinct()
+    exceptions = [*EXCEPTION_PHRASES, *sorted(row.word for row in harmless.collect())]
+    lexicon = Lexicon(dict(sorted(terms.collect())), exceptions)
 
     judged = examples.select(term_density(F.col("text"), lexicon), "is_toxic").collect()
     return lexicon._replace(threshold=_best_threshold(judged) or lexicon.threshold)

@@ -1,8 +1,11 @@
 """Quality rules, the quality classifier and toxicity. All texts and insults here are made up."""
 
+import math
+import random
 import re
+import unicodedata
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -107,6 +110,8 @@ class TestClassifiers:
         held_out = rows[rows.held_out & ~((label == "toxic") & (rows.toxic > rows.quality))]
         recalls = (held_out.predicted == held_out[label]).groupby(held_out[label]).mean()
         assert len(recalls) == 2 and recalls.min() >= 0.97
+        every_row = rows[rows.held_out]
+        assert (every_row.predicted == every_row[label]).groupby(every_row[label]).mean().min() > 0.9
 
     def test_held_out_labels_change_no_score(
         self, spark, sample_dir, tmp_path, job, label, folds, fold, cut
@@ -151,7 +156,57 @@ def test_bradley_terry_recovers_the_weights_behind_noisy_preferences(spark):
     sides = zip(left.tolist(), right.tolist(), left_wins)
     pairs = [(a, b) if wins else (b, a) for a, b, wins in sides] + [(None, [0.0, 0.0, 0.0])]
     preferences = spark.createDataFrame(pairs, "winner ARRAY<DOUBLE>, loser ARRAY<DOUBLE>")
-    assert quality_ranking.fit_bradley_terry(preferences) == pytest.approx(weights, abs=0.15)
+    fitted = quality_ranking.fit_bradley_terry(preferences, max_pairs=20_000)
+    assert fitted == pytest.approx(weights, abs=0.15)
+
+
+def test_features_equal_counting_by_hand(spark):
+    def features(text: str) -> list[float]:
+        base, words = base_measures(text), words_of(text)
+        lines = [line for line in text.split("\n") if words_of(line)]
+        n, chars = len(words), base["word_chars"]
+        stop_words = {form for word in quality_rules.STOP_WORDS for form in (word, word.title())}
+        shares = [
+            (n, n + 50),
+            (n, chars),
+            (base["n_symbols"], chars),
+            (sum(map(str.isupper, text)), chars),
+            (sum(char in "0123456789" for char in text), chars),
+            (text.count("!") + text.count("?"), chars),
+            (sum(word in stop_words for word in words), n),
+            (base["n_repeat_words"], n),
+            (n - len(set(words)), n),
+            (sum(word == following for word, following in zip(words, words[1:])), n),
+            (base["n_dup_lines"], len(lines)),
+            (sum(words_of(line)[0][0] in "-*" for line in lines), len(lines)),
+            (sum(line.rstrip().endswith("...") for line in lines), len(lines)),
+        ]
+        return [part / whole if whole else 0 for part, whole in shares]
+
+    texts = [text or "" for text in made_up.ODD_TEXTS] + [*map(junk, range(8)), prose(1), "- a\n* b"]
+    docs = frame(spark, list(enumerate(texts))).orderBy("doc_id")
+    found = docs.select(quality_ranking.quality_features(F.col("text"))).collect()
+    assert np.array(found)[:, 0] == pytest.approx(np.array([features(text) for text in texts]))
+
+
+def test_the_fit_equals_plain_gradient_descent_on_all_pairs(spark):
+    draw = random.Random(2)
+    pairs = [([draw.random() + 0.2, draw.random()], [draw.random(), 0.6]) for _ in range(150)]
+    differences, weights = [[a - b for a, b in zip(*pair)] for pair in pairs], [0.0, 0.0]
+    for _ in range(1500):
+        misses = [1 / (1 + math.exp(math.fsum(np.multiply(weights, row)))) for row in differences]
+        pull = np.dot(misses, differences) / len(pairs)
+        weights = weights + 8 * (pull - quality_ranking.RIDGE_PENALTY * np.array(weights))
+    preferences = spark.createDataFrame(pairs, "winner ARRAY<DOUBLE>, loser ARRAY<DOUBLE>")
+    assert quality_ranking.fit_bradley_terry(preferences, 150) == pytest.approx(weights, abs=1e-4)
+
+
+def test_more_examples_give_more_pairs(spark, monkeypatch):
+    limits = []
+    monkeypatch.setattr(quality_ranking, "fit_bradley_terry", lambda _, most: limits.append(most))
+    corpus = spark.createDataFrame([(1, [0.5])], "doc_id BIGINT, features ARRAY<DOUBLE>")
+    quality_ranking.fit_quality_model(corpus, frame(spark, [(1, 1)], "labels"), max_examples=10**6)
+    assert limits == [quality_ranking.PAIRS_PER_EXAMPLE * 10**6]
 
 
 def test_the_cut_is_a_quantile_of_the_whole_corpus_and_ties_are_kept(spark):
@@ -180,7 +235,7 @@ def test_a_model_filters_documents_that_it_has_never_seen(spark):
 
 def test_disguised_terms_count_and_exception_phrases_do_not(spark):
     lexicon = Lexicon(
-        {"grozzle": 1.0, "snib*": 0.5, "snibbet": 0.75, "wet sock": 2.0},
+        {"grozzle": 1.0, "snib*": 0.5, "snibbet": 0.75, "wet sock": 2.0, "flil": 4.0, "mal*": 8.0},
         exceptions=["Grozzle-berry pie", "snibling"],
     )
     weights = {
@@ -189,6 +244,11 @@ def test_disguised_terms_count_and_exception_phrases_do_not(spark):
         "gr\u043ezzl\u0435 \uff47\uff52ozzle gro\u200bzzle": 3,
         "g\u0336r\u0336ozzle gro\ufe0fz\u200ezle": 2,
         "SN\u0130BBET": 0.75,
+        "@grozzle grozzle!you $nibbet@grozzle": 3.75,
+        "gr\xf4zzl\xe9 S\u039d\u0399B GRO\u0396\u0396LE": 2.5,
+        "f1il fl1l f111 f!i1": 16,
+        "fiil flll maiden": 0,
+        "wet!sock, but a grozzle@berry pie": 2,
         "grozzles ungrozzle": 0,
         "snibbet": 0.75,
         "wet,\nsock": 2,
@@ -208,7 +268,68 @@ def test_disguised_terms_count_and_exception_phrases_do_not(spark):
 
 
 def test_folding_leaves_numbers_and_punctuation_alone():
-    assert toxicity.fold("In 2024, ¡H3LL0!! it's $5 — Café$$$") == "in 2024 hello it s 5 café"
+    assert toxicity.fold("In 2024, ¡H3LL0!! it's $5 — Café$$$") == "in 2024 hello it s 5 café$$$"
+
+
+@pytest.fixture(scope="module")
+def learned(spark, labelled_dir) -> tuple[Lexicon, pd.DataFrame]:
+    """The lexicon of the large sample, and the held-out documents with their labels."""
+    docs, labels = (spark.read.parquet(f"{labelled_dir}/{t}.parquet") for t in ("documents", "labels"))
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = docs.join(labels.where(is_held_out), "doc_id").select("doc_id", "text", "toxic")
+    return toxicity.learn_lexicon(docs, labels.where(~is_held_out)), held_out.toPandas()
+
+
+DISGUISES = {
+    "none": lambda word: word,
+    "mention": lambda word: f"@{word}",
+    "run_on": lambda word: f"{word}!you",
+    "accents": lambda word: word.translate(str.maketrans("aeiou", "\xe4\xe9\xee\xf6\xfa")),
+    "greek": lambda word: word.upper().translate(str.maketrans("HMNYZ", "ΗΜΝΥΖ")),
+    "digits": lambda word: word[0] + word[1:].translate(str.maketrans("aeilo", "43110")),
+}
+
+
+@pytest.mark.parametrize("disguise", DISGUISES)
+def test_disguises_hide_no_toxic_document_and_raise_no_false_alarm(spark, learned, disguise):
+    lexicon, held_out = learned
+    terms = "|".join(term.replace("*", r"\w*") for term in lexicon.weights)
+    texts = held_out.text.str.replace(
+        rf"(?i)\b(?:{terms})\b", lambda word: DISGUISES[disguise](word[0]), regex=True
+    )
+    docs = frame(spark, list(zip(held_out.toxic, texts)))
+    is_flagged = toxicity.toxicity_score(F.col("text"), lexicon) >= 0.5
+    shares = dict(docs.groupBy("doc_id").agg(F.avg(is_flagged.cast("int"))).collect())
+    assert shares[1] > 0.9 and shares[0] <= 1 / (held_out.toxic == 0).sum() + 1e-9
+
+
+def test_the_automaton_equals_trying_every_term_at_every_word(spark, learned):
+    lexicon, held_out = learned
+    typed_as = defaultdict(str, {"i": "1!", "l": "1!", "s": "$", "a": "@"})
+    for letter in map(chr, range(0xE0, 0x180)):
+        typed_as[unicodedata.normalize("NFD", letter)[0]] += letter
+
+    def spans(term: str, folded: str) -> list[tuple[int, int]]:
+        letters = "".join(f"[{char}{typed_as[char]}]" for char in term.rstrip("*"))
+        end = "" if term.endswith("*") else "(?![^ !$@])"
+        return [found.span(1) for found in re.finditer(f"(?<![^ !$@])(?=({letters}){end})", folded)]
+
+    def density(text: str) -> float:
+        folded, heaviest = toxicity.fold(text), Counter()
+        excused = [range(*span) for phrase in lexicon.exceptions for span in spans(phrase, folded)]
+        for term, weight in lexicon.weights.items():
+            for start, _ in spans(term, folded):
+                if not any(start in phrase for phrase in excused):
+                    heaviest[start] = max(heaviest[start], weight)
+        return heaviest.total() / (max(len(folded.split()), 1) + toxicity.LENGTH_PRIOR)
+
+    draw = random.Random(3)
+    toxic, clean = (held_out.text[held_out.toxic == label].tolist() for label in (1, 0))
+    texts = toxic + clean[:100]
+    texts += [re.sub(r"\w+", lambda w: draw.choice([*DISGUISES.values()])(w[0]), t) for t in toxic]
+    docs = frame(spark, list(enumerate(texts))).orderBy("doc_id")
+    found = [row[0] for row in docs.select(toxicity.term_density(F.col("text"), lexicon)).collect()]
+    assert found == pytest.approx([density(text) for text in texts]) and max(found) > 0.01
 
 
 def test_the_lexicon_learns_words_and_stems_but_not_copied_text(spark):
