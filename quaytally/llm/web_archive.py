@@ -34,7 +34,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quaytally.folders import ensure_checkpoint_dir, next_version, qualified_uri, scratch_folder
+from quaytally.folders import (
+    ensure_checkpoint_dir,
+    next_version,
+    qualified_uri,
+    scratch_folder,
+    staged,
+)
 from quaytally.operators.hot_keys import with_group_leader
 
 # WARC 1.1: the profile of a revisit whose payload is stored elsewhere, the description that opens
@@ -76,7 +82,8 @@ def archive_pages(
 ) -> DataFrame:
     """Write all pages to `web_archive`, then find each one through the index and read it back.
 
-    Returns per page the size and the digest of its full payload, and the kind of its record.
+    Returns per page the size and the digest of its full payload, and the kind of its record. A
+    page that the index does not lead to is an error. An empty table gives no rows.
     """
     output_dir = output_dir or scratch_folder(spark)
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
@@ -85,7 +92,7 @@ def archive_pages(
     write_archive(pages, archive_dir, min_revisit_bytes=min_revisit_bytes)
 
     wanted = pages.select(capture_key(F.col("url"), F.col("page_id")).alias("prefix"))
-    return read_captures(find_captures(wanted, archive_dir), archive_dir).select(
+    return read_captures(require_captures(wanted, archive_dir), archive_dir).select(
         "page_id",
         F.length("payload").cast("bigint").alias("payload_bytes"),
         "payload_digest",
@@ -98,9 +105,9 @@ def url_key(url: Column) -> Column:
     """Turn `https://www.Example.org:443/a?y=1&x=2#top` into `org,example)/a?x=2&y=1`.
 
     The scheme, the user, `www.`, a default port and the fragment do not count. A null or empty
-    address has the key `)/`.
+    address has the key `)/`, and bytes that are not UTF-8 count as replacement characters.
     """
-    address = F.regexp_replace(F.trim(F.coalesce(url, F.lit(""))), r"[\x00-\x20\x7f]", "%20")
+    address = _printable(F.coalesce(url, F.lit("")))
     form = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#:]*)([^/?#]*)/?([^?#]*)\??([^#]*)"
     host, port, path, query = (F.regexp_extract(address, form, part) for part in range(1, 5))
     labels = F.split(F.regexp_replace(F.lower(host), r"^www\.|\.$", ""), r"\.")
@@ -143,7 +150,7 @@ def write_archive(
     page_id, payload = F.col("page_id"), F.coalesce("html", F.lit("")).cast("binary")
     captures = pages.select(
         page_id.cast("bigint"),
-        F.regexp_replace(F.trim(F.make_valid_utf8("url")), r"[\x00-\x20\x7f]", "%20").alias("url"),
+        _printable(F.col("url")).alias("url"),
         F.unhex(F.sha1(payload)).alias("sha1"),
         payload.alias("payload"),
     )
@@ -215,6 +222,17 @@ def find_captures(requests: DataFrame, archive_dir: str) -> DataFrame:
     return lines.withColumn("entry", F.from_json("entry", INDEX_ENTRY)).select("prefix", "entry.*")
 
 
+def require_captures(requests: DataFrame, archive_dir: str) -> DataFrame:
+    """Do as `find_captures` does, but raise a `LookupError` if a prefix finds nothing."""
+    entries = staged(find_captures(requests, archive_dir))
+    prefixes = requests.select("prefix").dropna().distinct()
+    missed = prefixes.join(entries.select("prefix").distinct(), "prefix", "left_anti")
+    count, example = missed.agg(F.count("*"), F.min("prefix")).first()
+    if count:
+        raise LookupError(f"The index has no entry for {count} keys, such as {example!r}.")
+    return entries
+
+
 def read_captures(entries: DataFrame, archive_dir: str) -> DataFrame:
     """Read each index entry's record by its byte range, with the full payload also of revisits.
 
@@ -233,6 +251,10 @@ def read_captures(entries: DataFrame, archive_dir: str) -> DataFrame:
     return _map_rows(in_file_order, partial(_read_records, archive_uri), RECORDS)
 
 
+def _printable(url: Column) -> Column:
+    return F.regexp_replace(F.trim(F.make_valid_utf8(url)), r"[\x00-\x20\x7f]", "%20")
+
+
 def _write_records(
     archive_uri: str, date: str, max_file_bytes: int, pages: Iterator[dict]
 ) -> Iterator[dict]:

@@ -116,3 +116,17 @@ def test_the_files_can_be_read_from_start_to_end_without_the_index(site_archive)
     assert len(parts) > 1 and len(lines) == len(pages) and lines == sorted(lines)
     blocks = sum(len(Path(f"{file}.idx").read_text().splitlines()) for file in index_files)
     assert len(pages) / 4 <= blocks < len(pages) / 4 + len(parts)
+
+
+def test_an_address_that_is_not_utf8_is_found_again(spark, tmp_path):
+    url = F.concat(F.lit("http://a.test/"), F.unhex(F.lit("EDA080")).cast("string"))
+    pages = spark.range(4).toDF("page_id").withColumns({"url": url, "html": F.hex("page_id")})
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    found = web_archive.archive_pages(spark, str(tmp_path)).collect()
+    assert sorted(row.page_id for row in found) == [0, 1, 2, 3]
+
+
+def test_a_required_capture_that_is_missing_is_an_error(spread_spark, site_archive):
+    requests = spread_spark.createDataFrame([("test,z)",), ("test,gone)",)], "prefix STRING")
+    with pytest.raises(LookupError, match="1 keys, such as 'test,gone"):
+        web_archive.require_captures(requests, site_archive[1])
