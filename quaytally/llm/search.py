@@ -5,9 +5,11 @@ segments of l * ((difference of means)^2 + (difference of deviations)^2), and sh
 a tighter bound. As |q - x|^2 = |q|^2 + |x|^2 - 2 q.x, a candidate can only beat a query's k-th best
 score if that bound is small enough. Only the candidates that pass every level are scored exactly.
 
-Queries and candidates are both cut into blocks, and each task searches one block in another, so
-neither side is broadcast or collected. The bounds prune most where neighbouring components are
-alike; the result is exact in any case.
+Queries and candidates are both cut into blocks as large as a task's memory allows, and each task
+searches one block in another, so neither side is broadcast or collected. Every query first gets a
+score to beat from a few seed candidates. Candidates are blocked by their length, and a query never
+travels to a block whose longest vector cannot reach that score. The bounds prune most where
+neighbouring components are alike; the result is exact in any case.
 """
 
 import math
@@ -15,9 +17,16 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quaytally.folders import staged
+
+# The longest candidates, so many of them, are scored first and seed each query's threshold.
+SEEDS = 1024
+# No score is this low, and no seeded threshold is higher than the second value.
+NO_SCORE, HIGHEST_THRESHOLD = -(2**63) + 1, 2**62
 # Bounds are computed for so many queries and candidates at once.
 QUERIES_PER_STEP = 256
 CANDIDATES_PER_STEP = 4096
@@ -71,7 +80,8 @@ def top_inner_products(
     k: int,
     *,
     segment_lengths: Sequence[int] = (16, 4, 2),
-    block_size: int = 16_384,
+    block_bytes: int = 64 * 2**20,
+    counters: Sequence[Accumulator] = (),
 ) -> DataFrame:
     """Return (query_id, rank, vec_id, score) for each query's `k` highest inner products.
 
@@ -79,32 +89,68 @@ def top_inner_products(
     never matches its own id, ties go to the smaller id, and a query with fewer candidates gets them
     all. Rows with a null id, vector or component take no part. Repeated rows count once, and
     queries that share an id share one ranking. A shorter vector is padded with zeros. Vectors so
-    large that a score might not fit 64 bits are refused with an error.
+    large that a score might not fit 64 bits are refused with an error. If either table is empty,
+    so is the result.
+
+    A block's vectors take about `block_bytes`. The `counters`, if given, add up the pairs that meet
+    in a task, and then those that are left after each of the `segment_lengths`.
     """
     if k < 1:
         raise ValueError("k must be positive.")
     is_complete = F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull())
-    queries = queries.where(is_complete).select("vec_id", "vector")
-    candidates = candidates.where(is_complete).select("vec_id", "vector")
-    query_blocks = max(1, math.ceil(queries.count() / block_size))
-    candidate_blocks = max(1, math.ceil(candidates.count() / block_size))
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    queries, candidates = (
+        staged(
+            rows.where(is_complete)
+            .select("vec_id", F.col("vector").cast("ARRAY<BIGINT>"))
+            .distinct()
+            .withColumns({"length": F.sqrt(squares), "draw": F.xxhash64("vec_id", "vector")})
+        )
+        for rows in (queries, candidates)
+    )
+
+    def blocks(rows: DataFrame, cores: int) -> int:
+        count, width = rows.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
+        for_cores = min(cores, count // CANDIDATES_PER_STEP)
+        return max(1, for_cores, math.ceil(8 * count * width / block_bytes))
+
+    query_blocks = blocks(queries, cores=1)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    longest_first = F.desc("length"), "draw"
+    candidates = staged(
+        candidates.repartitionByRange(blocks(candidates, cores), *longest_first).withColumn(
+            "candidate_block", F.spark_partition_id()
+        )
+    )
+    # One number for each block, and the seeds, reach the driver.
+    longest = candidates.groupBy("candidate_block").max("length").orderBy("candidate_block").collect()
+    seeds = candidates.orderBy(*longest_first).limit(max(SEEDS, k + 1)).toArrow()
+    shared = queries.sparkSession.sparkContext.broadcast((seeds, [length for _, length in longest]))
+
+    @F.arrow_udf("threshold BIGINT, blocks INT")
+    def seeded(ids: pa.Array, vectors: pa.Array) -> pa.Array:
+        return _seed_thresholds(ids, vectors, k, *shared.value)
 
-    row_hash = F.xxhash64("vec_id", "vector")
     query_tiles = (
-        queries.distinct()
-        .withColumn("query_block", F.pmod(row_hash, query_blocks).cast("int"))
-        .withColumn("candidate_block", F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1))))
+        queries.withColumn("seeded", seeded("vec_id", "vector"))
+        .select(
+            "vec_id",
+            "vector",
+            "seeded.threshold",
+            F.pmod("draw", query_blocks).cast("int").alias("query_block"),
+            F.posexplode(F.array_repeat(F.lit(0), "seeded.blocks")).alias("candidate_block", "_"),
+        )
         .groupBy("query_block", "candidate_block")
     )
     candidate_tiles = (
-        candidates.distinct()
-        .withColumn("candidate_block", F.pmod(row_hash, candidate_blocks).cast("int"))
+        candidates.select("vec_id", "vector", "candidate_block")
         .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
         .groupBy("query_block", "candidate_block")
     )
 
     def search_tile(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        return _search_tile(query_rows, candidate_rows.sort_by("vec_id"), k, segment_lengths)
+        in_order = candidate_rows.sort_by("vec_id")
+        return _search_tile(query_rows, in_order, k, segment_lengths, counters)
 
     # Spark applies the limit on the rank in every task before the shuffle.
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -116,35 +162,60 @@ def top_inner_products(
     )
 
 
+def _seed_thresholds(
+    ids: pa.Array, vectors: pa.Array, k: int, seeds: pa.Table, longest: list[float]
+) -> pa.StructArray:
+    """Give each query a score that `k` seeds exceed, and the number of blocks that may exceed it."""
+    both = pa.concat_arrays([vectors.cast(seeds["vector"].type), seeds["vector"].combine_chunks()])
+    queries, seed_vectors = np.split(_as_matrix(both, 1).astype(np.float64), [len(ids)])
+    lengths, thresholds = np.linalg.norm(queries, axis=1), np.full(len(ids), NO_SCORE)
+    margins = ROUNDING_MARGIN * lengths * max(longest, default=0) + 1
+    for first in range(0, len(ids) if len(seeds) > k else 0, QUERIES_PER_STEP):
+        rows = slice(first, first + QUERIES_PER_STEP)
+        scores = queries[rows] @ seed_vectors.T
+        scores[ids.to_numpy()[rows, None] == seeds["vec_id"].to_numpy()] = -np.inf
+        safe = np.floor(np.partition(scores, -k)[:, -k] - margins[rows])
+        in_range = safe.clip(-HIGHEST_THRESHOLD, HIGHEST_THRESHOLD).astype(np.int64)
+        thresholds[rows] = np.where(safe < -HIGHEST_THRESHOLD, NO_SCORE, in_range)
+    # No score exceeds the product of the two lengths, and the blocks get ever shorter.
+    shortest_useful = (thresholds - margins) / np.maximum(lengths, 1)
+    blocks = np.searchsorted(np.negative(longest), -shortest_useful, side="right")
+    return pa.StructArray.from_arrays([thresholds, blocks.astype(np.int32)], ["threshold", "blocks"])
+
+
 def _search_tile(
-    query_rows: pa.Table, candidate_rows: pa.Table, k: int, segment_lengths: Sequence[int]
+    query_rows: pa.Table,
+    candidate_rows: pa.Table,
+    k: int,
+    segment_lengths: Sequence[int],
+    counters: Sequence[Accumulator],
 ) -> pa.Table:
-    """Find each query's `k` best among candidates that are sorted by id."""
+    """Find each query's `k` best above its threshold, among candidates that are sorted by id."""
     tile = pa.concat_tables([query_rows, candidate_rows], promote_options="permissive")
     ids = tile["vec_id"].to_numpy().astype(np.int64)
     vectors = _as_matrix(tile["vector"].combine_chunks(), math.lcm(*segment_lengths))
     norms = np.square(vectors, dtype=np.float64).sum(axis=1)
     levels = [segment_statistics(vectors, length) for length in segment_lengths]
+    pairs = [0] * (len(levels) + 1)
 
-    # Queries come first in the matrix. An empty place has the row -1 and loses to every score.
+    # Queries come first in the matrix. An empty place has the row -1 and the query's threshold.
     query_count = query_rows.num_rows
-    best_scores = np.full((query_count, k), -np.iinfo(np.int64).max)
+    best_scores = query_rows["threshold"].to_numpy()[:, None].repeat(k, axis=1)
     best_rows = np.full((query_count, k), -1)
     for first_query in range(0, query_count, QUERIES_PER_STEP):
         active = slice(first_query, min(first_query + QUERIES_PER_STEP, query_count))
-        # Steps start small, since nothing can be pruned until there are scores to beat.
-        start, step = query_count, 16 * k
-        while start < len(ids):
-            rows = np.arange(start, min(start + step, len(ids)))
-            start, step = start + step, min(4 * step, CANDIDATES_PER_STEP)
+        for start in range(query_count, len(ids), CANDIDATES_PER_STEP):
+            rows = np.arange(start, min(start + CANDIDATES_PER_STEP, len(ids)))
             is_alive = ids[active, None] != ids[rows]
-            for statistics in levels:
+            pairs[0] += np.count_nonzero(is_alive)
+            for level, statistics in enumerate(levels, 1):
                 both_norms = norms[active, None] + norms[rows]
                 least_distance = both_norms - 2 * statistics[active] @ statistics[rows].T
                 distance_to_beat = both_norms - 2.0 * best_scores[active, -1:]
                 is_alive &= least_distance - ROUNDING_MARGIN * both_norms < distance_to_beat
                 is_wanted = is_alive.any(axis=0)
                 rows, is_alive = rows[is_wanted], is_alive[:, is_wanted]
+                pairs[level] += np.count_nonzero(is_alive)
             for query, survives in enumerate(is_alive, first_query):
                 survivors = rows[survives]
                 if norms[query] * norms[survivors].max(initial=0) >= 2.0**126:
@@ -155,6 +226,8 @@ def _search_tile(
                 best_scores[query] = scores[top]
                 best_rows[query] = np.concatenate([best_rows[query], survivors])[top]
 
+    for counter, count in zip(counters, pairs):
+        counter.add(int(count))
     is_found = best_rows >= 0
     return pa.table(
         {
@@ -177,7 +250,7 @@ def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
 def _as_matrix(vectors: pa.ListArray, multiple: int) -> np.ndarray:
     """Stack vectors, padded with zeros to a width that is a positive multiple of `multiple`."""
     lengths = vectors.value_lengths().to_numpy()
-    width = max(1, math.ceil(lengths.max() / multiple)) * multiple
+    width = max(1, math.ceil(lengths.max(initial=0) / multiple)) * multiple
     matrix = np.zeros((len(vectors), width), np.int64)
     matrix[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix

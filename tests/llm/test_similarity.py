@@ -167,11 +167,32 @@ def test_search_in_many_blocks_gives_the_same_result(spread_spark):
     embeddings = with_clashing_columns(frame(spread_spark, awkward_embeddings(), "embeddings"))
     vectors = with_clashing_columns(search.quantize(embeddings))
     queries = vectors.where(vectors.vec_id % 50 == 0)
-    result = search.top_inner_products(queries, vectors, 7, segment_lengths=[9, 3], block_size=150)
+    result = search.top_inner_products(queries, vectors, 7, segment_lengths=[9, 3], block_bytes=9000)
     rows = made_up.as_table("embeddings", awkward_embeddings()).to_pylist()
     assert_rows(result, best_matches(rows, k=7))
 
 
+def test_most_pairs_of_clustered_vectors_are_pruned(spark):
+    draw = np.random.default_rng(6)
+    centres = draw.normal(size=(40, 64)).cumsum(axis=1) * draw.random((40, 1)) / 8
+    vectors = centres[draw.integers(40, size=6000)] + draw.normal(size=(6000, 64)) / 50
+    rows = list(enumerate(vectors.tolist()))
+    candidates = search.quantize(frame(spark, rows, "embeddings"))
+    counters = [spark.sparkContext.accumulator(0) for _ in range(4)]
+
+    queries = candidates.where(candidates.vec_id % 50 == 0)
+    result = search.top_inner_products(queries, candidates, 5, block_bytes=10**5, counters=counters)
+    assert_rows(result, best_matches(made_up.as_table("embeddings", rows).to_pylist(), k=5))
+    shares = [counter.value / (120 * 5999) for counter in counters]
+    assert shares == sorted(shares, reverse=True) and shares[0] < 0.5 and 0 < shares[-1] < 0.03
+
+
+def test_a_score_that_may_not_fit_is_refused(spark):
+    vectors = spark.createDataFrame([(n, [2**32, 1]) for n in range(9)], "vec_id INT, vector ARRAY<LONG>")
+    with pytest.raises(Exception, match="may not fit 64 bits"):
+        search.top_inner_products(vectors, vectors, 2).collect()
+
+
 def test_finer_segments_give_tighter_bounds_that_never_exceed_the_distance():
     left, right = np.random.default_rng(5).integers(-99, 99, (2, 1000, 32))
     bounds = [
