@@ -9,16 +9,18 @@ one group is left. Only lengths and ids of pieces take part, never tokens.
 import math
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quaytally.folders import ensure_checkpoint_dir
+from quaytally.folders import staged
 from quaytally.llm.encoding import document_encoder
+from quaytally.operators.hot_keys import with_offsets
 
 SEQUENCE_LENGTH = 1024
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -40,7 +42,8 @@ def pack_documents(
     """Pack all documents into few sequences, and list each piece with its place and checksum."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     pieces = cut_pieces(docs, sequence_length, tokenizer_file, end_id)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), sequence_length)
+    described = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(described, sequence_length, order=["doc_id", "piece"])
 
 
 def cut_pieces(
@@ -48,15 +51,20 @@ def cut_pieces(
     sequence_length: int = SEQUENCE_LENGTH,
     tokenizer_file: str = TOKENIZER_FILE,
     end_id: int = END_ID,
+    *,
+    carried: Sequence[Column] = (),
+    by_word: bool | None = None,
 ) -> DataFrame:
     """Encode `docs` (doc_id, text) and return (doc_id, piece, start, length, ids).
 
     Only a document longer than a sequence is cut, into full pieces after a first one that may be
     shorter. `ids` are little-endian unsigned 32-bit integers and end with `end_id`, which is all
     that a null or empty text has. Every row gives its own pieces, also a repeated one or one with
-    a null id. Further columns are ignored.
+    a null id, and an empty table gives none. Further columns are ignored, apart from those that
+    are `carried` on to each piece. `document_encoder` explains `by_word`.
     """
-    encode = document_encoder(docs.sparkSession, tokenizer_file, end_id)
+    encode = document_encoder(docs.sparkSession, tokenizer_file, end_id, by_word)
+    carried_fields = docs.select(*carried).schema.fields
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in encode(batches):
@@ -76,17 +84,21 @@ def cut_pieces(
                     "start": end - length,
                     "length": length,
                     "ids": pa.Array.from_buffers(pa.binary(), len(row), [None, offsets, id_bytes]),
+                    **{field.name: batch[field.name].take(row) for field in carried_fields},
                 }
             )
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    return docs.select(F.col("doc_id").cast("bigint"), text.alias("text")).mapInArrow(cut, PIECES)
+    texts = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), *carried)
+    return texts.mapInArrow(cut, StructType([*StructType.fromDDL(PIECES), *carried_fields]))
 
 
 def pack_pieces(
     pieces: DataFrame,
     sequence_length: int = SEQUENCE_LENGTH,
     *,
+    order: Sequence[str] = (),
+    keep_order: bool = False,
     full_share: float = 0.99,
     group_size: int = 100_000,
     fan_in: int = 16,
@@ -94,7 +106,12 @@ def pack_pieces(
     """Add to each piece its `sequence_id`, and its `offset` there, which leaves no gaps.
 
     A piece's `length` has to be between 1 and `sequence_length`. Repeated rows are separate
-    pieces. Input columns named like the two new ones are replaced, and all others are kept.
+    pieces. Input columns named like the two new ones are replaced, and all others are kept. An
+    empty table gives no rows.
+
+    Pieces are ranked by the columns in `order` and then by a hash of their row, and a sequence is
+    numbered by the rank of its first piece. So the result does not depend on the partitioning.
+    With `keep_order`, a group is a run of ranks, and the sequences follow the order of the pieces.
 
     A bin is finished once it is filled to `full_share`. So that no task packs more than about
     `group_size` items, a group hands up only its `group_size // fan_in` emptiest bins. The next
@@ -104,11 +121,16 @@ def pack_pieces(
     """
     if fan_in < 2 or group_size // fan_in <= fan_in:
         raise ValueError("fan_in must be at least 2, and less than group_size // fan_in.")
-    ensure_checkpoint_dir(pieces.sparkSession)
-    # The checkpoint makes the numbers permanent, and saves encoding the texts a second time.
-    items = pieces.select(
-        F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("item")
-    ).checkpoint()
+    # Writing the rows makes their numbers permanent, and saves encoding the texts a second time.
+    rows = staged(
+        pieces.select(
+            F.struct("*").alias("piece"),
+            F.struct(*order, F.xxhash64("*").alias("hash")).alias("key"),
+            F.monotonically_increasing_id().alias("row"),
+        )
+    )
+    ranked = with_offsets(rows.select("key", "row", "piece.length"), ["key", "row"], {"item": F.lit(1)})
+    items = staged(ranked.select("item", "row", "length"))
 
     def pack_group(group: pd.DataFrame) -> pd.DataFrame:
         # Equal lengths go in a fixed but scrambled order, which keeps copies of a document apart.
@@ -126,9 +148,11 @@ def pack_pieces(
             bin=group["item"].to_numpy()[bins], offset=offsets, open_length=open_length
         )
 
-    groups = max(1, math.ceil(items.count() / group_size))
-    leaf = F.pmod(F.xxhash64("item"), groups)
-    pending = items.select(leaf.alias("group"), "item", "piece.length")
+    count = max(1, items.count())
+    groups = math.ceil(count / group_size)
+    run = F.floor(F.col("item") / math.ceil(count / groups))
+    leaf = run if keep_order else F.pmod(F.xxhash64("item"), groups)
+    pending = items.select(leaf.alias("group"), "item", "length")
     levels = []
     while True:
         placed = pending.groupBy("group").applyInPandas(pack_group, PLACEMENTS).checkpoint()
@@ -152,7 +176,7 @@ def pack_pieces(
         )
     piece = F.col("piece").withField("sequence_id", F.col("bin"))
     return (
-        items.join(places, "item")
+        rows.join(items.join(places, "item"), "row")
         .select(piece.withField("offset", F.col("offset")).alias("placed"))
         .select("placed.*")
     )

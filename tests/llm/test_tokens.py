@@ -163,6 +163,32 @@ def test_leftover_bins_are_merged_up_a_tree(spread_spark, lengths, most_sequence
     assert max(fills) <= 100 and len(fills) <= most_sequences
 
 
+def test_the_tree_needs_hardly_more_sequences_than_one_best_fit_over_all(spark):
+    draw = random.Random(9)
+    lengths, rooms = [min(int(draw.lognormvariate(5.5, 0.9)) + 1, 1024) for _ in range(3000)], []
+    for length in sorted(lengths, reverse=True):
+        fitting = [at for at, room in enumerate(rooms) if room >= length]
+        if fitting:
+            rooms[min(fitting, key=rooms.__getitem__)] -= length
+        else:
+            rooms.append(1024 - length)
+
+    pieces = spark.createDataFrame(pa.table({"length": lengths}))
+    placed = packing.pack_pieces(pieces, group_size=300, fan_in=4).collect()
+    assert len(rooms) <= len(sequence_fills(placed)) <= 1.01 * len(rooms)
+
+
+def test_sequences_do_not_depend_on_the_partitioning(spark, spread_spark):
+    rows = [(n // 2, n % 2, 1 + n * n % 97) for n in range(600)] + [(None, 0, 5), (7, 0, 3)] * 2
+
+    def packed(session, partitions):
+        pieces = session.createDataFrame(rows, "doc_id LONG, piece INT, length LONG")
+        options = {"order": ["doc_id", "piece"], "group_size": 200, "fan_in": 4}
+        return Counter(packing.pack_pieces(pieces.repartition(partitions), 100, **options).collect())
+
+    assert packed(spark, 2) == packed(spread_spark, 7)
+
+
 def test_small_leftovers_of_all_groups_end_in_one_sequence(spread_spark):
     pieces = spread_spark.createDataFrame(pa.table({"length": [1] * 500}))
     placed = packing.pack_pieces(pieces, 1024, group_size=20, fan_in=4).collect()
