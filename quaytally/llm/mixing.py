@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytally.folders import ensure_checkpoint_dir
+from quaytally.folders import ensure_checkpoint_dir, next_version, scratch_folder
 from quaytally.llm import WORD_PATTERN
 from quaytally.operators.hot_keys import with_offsets
 
@@ -36,8 +36,9 @@ SOURCES_PER_CELL = 64
 class Mixture(NamedTuple):
     """What a mix takes of each document, and where it puts it.
 
-    documents  doc_id, source, size, source_size, target (the source's), taken (repeats counted)
-    spans      slot, position (in the slot's block), doc_id, source, size, first_word, words
+    documents  doc_id, source, size, source_size, target (the source's), taken (repeats counted),
+               first_slot (null if nothing is taken)
+    spans      slot, position (in the slot's block), doc_id, source, size, epoch, first_word, words
 
     Slots order the blocks; their numbers have gaps.
     """
@@ -47,12 +48,24 @@ class Mixture(NamedTuple):
 
 
 def mix_documents(
-    spark: SparkSession, data_dir: str, *, budget: float = 1.0, max_epochs: int = 3, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    budget: float = 1.0,
+    max_epochs: int = 3,
+    seed: int = 0,
 ) -> DataFrame:
-    """Mix the sources by the weights 5, 2, 1 in turn, and say how much each document gives."""
+    """Mix the sources by the weights 5, 2, 1 in turn, and say how much each document gives.
+
+    Writes the spans to `mix` in the order of their slots. The result is read from there.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    mixture = mix_sources(docs, DEFAULT_WEIGHTS, budget=budget, max_epochs=max_epochs, seed=seed)
-    return mixture.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+    spans_dir = next_version(spark, f"{output_dir or scratch_folder(spark)}/mix")
+    mixture = mix_sources(docs, budget=budget, max_epochs=max_epochs, seed=seed, spans_dir=spans_dir)
+    return mixture.documents.select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "first_slot"
+    )
 
 
 def mix_sources(
@@ -63,17 +76,21 @@ def mix_sources(
     max_epochs: int = 3,
     block_size: int = 1024,
     seed: int = 0,
+    spans_dir: str | None = None,
 ) -> Mixture:
     """Mix `docs` (doc_id, source, text) to `budget` times their size, shared out by weight.
 
     Each source gives its target, rounded to a word, and no document more than `max_epochs` times
-    its size. The result depends only on the rows and the seed, not on their partitioning.
+    its size. The result depends only on the rows and the seed, not on their partitioning. The
+    spans are written in slot order, to the new folder `spans_dir` or else to a scratch folder.
 
     A null source is a source of its own and sorts last. A source that a mapping of weights does
     not name gives nothing. Null and empty texts have size 0, and `doc_id` may be null. Rows that
-    are equal in id, source and size count once. Further columns are ignored.
+    are equal in id, source and size count once. Further columns are ignored, and an empty table
+    gives an empty mix.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("bigint")
     sizes = docs.select("doc_id", "source", size.alias("size")).distinct().checkpoint()
 
@@ -97,7 +114,7 @@ def mix_sources(
     strung = with_offsets(
         shuffled,
         order=["draw", "doc_id", "size"],
-        amounts={"start": F.col("size"), "place": F.lit(1)},
+        amounts={"start": F.col("size")},
         keys=["source_no"],
     )
 
@@ -119,14 +136,23 @@ def mix_sources(
             }
         )
         .join(schedule, ["source_no", "block"])
+        .select("slot", "position", "doc_id", "source", "size", "epoch", "first_word", "words")
+    )
+    spans_dir = spans_dir or f"{scratch_folder(spark)}/spans"
+    spans.orderBy("slot", "position").write.parquet(spans_dir)
+    written = spark.read.schema(spans.schema).parquet(spans_dir)
+
+    identity = F.struct("doc_id", "source", "size").alias("identity")
+    taken = written.groupBy(identity).agg(
+        F.sum("words").alias("taken"), F.min("slot").alias("first_slot")
     )
-    taken = spans.groupBy("source_no", "place").agg(F.sum("words").alias("taken"))
-    return Mixture(
-        strung.join(taken, ["source_no", "place"], "left")
+    documents = (
+        shuffled.select(identity, "source_size", "target")
+        .join(taken, "identity", "left")
         .fillna({"taken": 0})
-        .select("doc_id", "source", "size", "source_size", "target", "taken"),
-        spans.select("slot", "position", "doc_id", "source", "size", "first_word", "words"),
+        .select("identity.*", "source_size", "target", "taken", "first_slot")
     )
+    return Mixture(documents, written)
 
 
 def source_targets(sizes: DataFrame, weights: Weights, budget: float, max_epochs: int) -> DataFrame:
@@ -230,20 +256,24 @@ def schedule_blocks(sources: DataFrame, block_size: int, seed: int) -> DataFrame
 def repeat_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Apply a mixture to whole documents: repeat each row of `docs` as often as the mix takes it.
 
-    A source's quota ends inside one document at most, whose last part is rounded to all or none.
-    All columns are kept. Of rows with the same id and source, one stands for all.
+    The rows are sorted as the mix has them: each copy stands where its first span does. A source's
+    quota ends inside one document at most, whose last part is rounded to all or none. All columns
+    are kept. Of rows with the same id and source, one stands for all.
     """
     identity = F.struct("doc_id", "source").alias("identity")
     copies = (
-        mixture.documents.where(F.col("taken") > 0)
-        .groupBy(identity)
-        .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
+        mixture.spans.groupBy(identity, "epoch")
+        .agg(
+            F.min(F.struct("slot", "position")).alias("place"),
+            (2 * F.sum("words") >= F.max("size")).alias("is_taken"),
+        )
+        .where(F.col("is_taken"))
     )
     return (
         docs.select(identity, F.struct("*").alias("document"))
         .dropDuplicates(["identity"])
         .join(copies, "identity")
-        .select("document", F.explode(F.array_repeat(F.lit(0), "copies")))
+        .orderBy("place")
         .select("document.*")
     )
 
