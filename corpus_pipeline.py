@@ -3,59 +3,93 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_DIR corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage takes all that the stage before has kept. Its result is written as Parquet and read
-again, so that a lost executor or a stopped run costs one stage at most.
+again, so that a lost executor or a stopped run costs one stage at most. An empty table stays empty.
 """
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkConf
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaytally.__main__ import SESSION_SETTINGS
 from quaytally.folders import (
     complete_versions,
     ensure_checkpoint_dir,
     next_version,
     scratch_folder,
+    staged,
 )
 from quaytally.llm.mixing import DEFAULT_WEIGHTS, mix_sources, repeat_documents
 from quaytally.llm.near_duplicates import drop_near_duplicates
 from quaytally.llm.packing import cut_pieces, pack_pieces
 from quaytally.llm.quality_ranking import (
-    filter_by_model,
+    document_identity,
+    filter_by_features,
     fit_quality_model,
     is_held_out,
+    measure_documents,
     quality_features,
 )
-from quaytally.llm.quality_rules import DEFAULT_RULES, filter_by_rules
+from quaytally.llm.quality_rules import DEFAULT_RULES, computed_once, rule_verdict
+
+# The rules leave the features of the texts that they have measured in this view of the session.
+# They are found by id and text, so the classifier gives the same result with or without them.
+MEASURED_VIEW = "corpus_pipeline_measured"
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, among them those without a text."""
-    return filter_by_rules(docs, DEFAULT_RULES)
+    """Drop the documents that break a quality rule, among them those without a text.
+
+    Only the text counts. Null ids, repeated rows and further columns pass through as they are.
+    """
+    ensure_checkpoint_dir(spark)
+    text = F.col("text")
+
+    def with_features(verdict: Column) -> Column:
+        features = quality_features(text, measures=verdict)
+        return F.struct(verdict["kept"].alias("kept"), features.alias("features"))
+
+    verdict = computed_once(rule_verdict(text, DEFAULT_RULES), with_features)
+    judged = docs.select(
+        F.struct("*").alias("document"), document_identity(), verdict.alias("verdict")
+    ).checkpoint()
+    staged(judged.select("identity", "verdict.features")).createOrReplaceTempView(MEASURED_VIEW)
+    return judged.where(F.col("verdict.kept")).select("document.*")
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects.
 
     The model and its quantile come from the raw corpus. After the rules there are hardly any poor
-    examples left to learn from, and a quantile of what is left would reject clean documents.
+    examples left to learn from, and a quantile of what is left would reject clean documents. No
+    text is measured a second time. Null ids, repeated rows and further columns pass through.
     """
-    ensure_checkpoint_dir(spark)
     raw = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
 
-    corpus = raw.select("doc_id", quality_features(F.col("text")).alias("features")).checkpoint()
+    known = spark.table(MEASURED_VIEW) if spark.catalog.tableExists(MEASURED_VIEW) else None
+    measured = measure_documents(raw, known)
+    corpus = measured.select("identity.doc_id", "features")
     model = fit_quality_model(corpus, labels.where(~is_held_out(F.col("doc_id"))))
-    return filter_by_model(docs, model)
+    return filter_by_features(docs, measure_documents(docs, measured), model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A null id comes last, and of repeated rows one stays. Further columns are kept.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents, or repeat them up to three times, until each source has its target size."""
+    """Drop documents, or repeat them up to three times, until each source has its target size.
+
+    The rows come in the order of the mix. Of rows with the same id and source, null ones too, one
+    stands for all. Texts without a word are dropped, and further columns are kept.
+    """
     return repeat_documents(docs, mix_sources(docs, DEFAULT_WEIGHTS, budget=1.0, max_epochs=3))
 
 
@@ -63,8 +97,11 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Give every piece of every document, repeats included, its place in a training sequence.
 
     Each piece has its token `ids` and their checksum. `packing.join_sequences` makes rows of them.
+    Sequences are numbered in the order of the documents, and so of the mix. A null id stays null,
+    and a null text gives only the end id. Columns other than `doc_id` do not reach the pieces.
     """
-    return pack_pieces(cut_pieces(docs)).select(
+    pieces = cut_pieces(docs, carried=[_place(docs).alias("place")])
+    return pack_pieces(pieces, order=["place", "piece"], keep_order=True).select(
         "doc_id",
         "piece",
         "start",
@@ -76,6 +113,16 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     )
 
 
+def _place(docs: DataFrame) -> Column:
+    """Give a row's place in the order in which its table was written, or else was computed."""
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    part = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("bigint")
+    return F.struct(part.alias("part"), file["row_index"].alias("row"))
+
+
 STAGES = [
     ("quality_rules", apply_quality_rules),
     ("quality_classifier", apply_quality_classifier),
@@ -106,5 +153,6 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder with the tables documents and labels")
     parser.add_argument("output_dir", help="the folder for the result of each stage")
     arguments = parser.parse_args()
-    builder = SparkSession.builder.appName("corpus_pipeline").config("spark.ui.enabled", "false")
-    run(builder.getOrCreate(), arguments.data_dir, arguments.output_dir)
+    settings = SparkConf().setAppName("corpus_pipeline").setAll(list(SESSION_SETTINGS.items()))
+    session = SparkSession.builder.config(conf=settings).getOrCreate()
+    run(session, arguments.data_dir, arguments.output_dir)

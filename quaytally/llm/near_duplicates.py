@@ -88,7 +88,8 @@ def near_duplicate_groups(
     Returns for every input row, repeats included: `doc_id`, `text_hash`, `fingerprint`,
     `component_id` (the group's smallest id) and `is_first` (the row stands for its group). A null
     id comes last, and the hash of the text decides between equal ids. Texts without a word have
-    the fingerprint 0 and are linked like any other. Further input columns are ignored.
+    the fingerprint 0 and are linked like any other. Further input columns are ignored, and an empty
+    table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     fingerprinted = docs.select(

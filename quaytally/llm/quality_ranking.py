@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.folders import ensure_checkpoint_dir
+from quaytally.folders import ensure_checkpoint_dir, staged
 from quaytally.llm.quality_rules import computed_once, text_measures
 
 # Documents are dealt into folds by the CRC-32 of their id. One fold's labels are never learned.
@@ -26,6 +26,8 @@ KEEP_SCORE = 0.7
 STRENGTH_DECIMALS = 3
 # Keeps the weights finite when the preferences never contradict each other.
 RIDGE_PENALTY = 1e-5
+# Each example of the more frequent kind meets so many of the other kind.
+PAIRS_PER_EXAMPLE = 4
 
 
 class QualityModel(NamedTuple):
@@ -41,7 +43,8 @@ def classify_quality(
     """Score every document's quality from 0 to 1, and predict 1 from a score of 0.7 on.
 
     The model learns from at most `max_examples` labelled documents outside the held-out fold.
-    Every input row gives one result row; for a null `doc_id`, `held_out` is null.
+    Every input row gives one result row; for a null `doc_id`, `held_out` is null. An empty table
+    gives no rows.
     """
     ensure_checkpoint_dir(spark)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -61,13 +64,48 @@ def filter_by_model(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.where(quality_score(quality_features(F.col("text")), model) >= KEEP_SCORE)
 
 
+def measure_documents(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Give each row of `docs` (doc_id, text) its `identity` and `features`, in a written table.
+
+    `known` is an earlier such table. Only the documents that it lacks are measured.
+    """
+    texts = docs.select(document_identity(), "text")
+    measures = "identity", quality_features(F.col("text")).alias("features")
+    if known is None:
+        return staged(texts.select(*measures))
+    found = staged(texts.drop("text").join(known.distinct(), "identity", "left"))
+    unknown = found.where(F.isnull("features"))
+    if unknown.isEmpty():
+        return found
+    return staged(found.dropna().union(texts.join(unknown, "identity", "semi").select(*measures)))
+
+
+def filter_by_features(docs: DataFrame, measured: DataFrame, model: QualityModel) -> DataFrame:
+    """Do as `filter_by_model` does, with the features that `measure_documents` gave for `docs`."""
+    is_rejected = quality_score(F.col("features"), model) < KEEP_SCORE
+    # Read back, the list has a known size. While that is small, the texts are not shuffled.
+    rejected = staged(measured.where(is_rejected).select("identity").distinct())
+    return (
+        docs.select(document_identity(), F.struct("*").alias("document"))
+        .join(rejected, "identity", "left_anti")
+        .select("document.*")
+    )
+
+
+def document_identity() -> Column:
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("identity")
+
+
 def is_held_out(doc_id: Column) -> Column:
     """Tell whether a document's label is reserved for measuring the model."""
     return F.crc32(doc_id.cast("string")) % FOLDS == HELD_OUT_FOLD
 
 
-def quality_features(text: Column) -> Column:
-    """Describe a whole text by an array of numbers from 0 to 1. Null and empty texts give zeros."""
+def quality_features(text: Column, measures: Column | None = None) -> Column:
+    """Describe a whole text by an array of numbers from 0 to 1. Null and empty texts give zeros.
+
+    A caller that has the text's `text_measures` already can pass them in.
+    """
 
     def features(measures: Column) -> Column:
         words, chars, lines = measures["n_words"], measures["word_chars"], measures["n_lines"]
@@ -88,7 +126,7 @@ def quality_features(text: Column) -> Column:
         ]
         return F.array(*(F.zeroifnull(F.try_divide(part, whole)) for part, whole in shares))
 
-    return computed_once(text_measures(text), features)
+    return computed_once(text_measures(text) if measures is None else measures, features)
 
 
 def quality_score(features: Column, model: QualityModel) -> Column:
@@ -124,7 +162,7 @@ def fit_quality_model(
         .limit(max_examples)
         .checkpoint()
     )
-    weights = fit_bradley_terry(preference_pairs(examples))
+    weights = fit_bradley_terry(preference_pairs(examples), PAIRS_PER_EXAMPLE * max_examples)
     if not weights:
         return QualityModel(weights=[], cut=0.0)
 
@@ -139,7 +177,7 @@ def fit_quality_model(
     return QualityModel(weights, cut=corpus.agg(F.percentile(strength, reject_share)).first()[0])
 
 
-def preference_pairs(examples: DataFrame, pairs_per_example: int = 4) -> DataFrame:
+def preference_pairs(examples: DataFrame) -> DataFrame:
     """Pair the features of good examples, as `winner`, with those of poor ones, as `loser`.
 
     `examples` (doc_id, features, is_good) is a bounded sample. Each one of the more frequent kind
@@ -155,7 +193,7 @@ def preference_pairs(examples: DataFrame, pairs_per_example: int = 4) -> DataFra
     )
     frequent = (
         examples.where(F.col("is_good") == good_is_frequent)
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(pairs_per_example))))
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(PAIRS_PER_EXAMPLE))))
         .select(
             F.pmod(F.xxhash64("doc_id", "draw"), rare_count).alias("opponent"),
             F.col("features").alias("winner" if good_is_frequent else "loser"),
@@ -164,7 +202,7 @@ def preference_pairs(examples: DataFrame, pairs_per_example: int = 4) -> DataFra
     return frequent.join(rare, "opponent").select("winner", "loser")
 
 
-def fit_bradley_terry(pairs: DataFrame, max_pairs: int = 200_000) -> list[float]:
+def fit_bradley_terry(pairs: DataFrame, max_pairs: int) -> list[float]:
     """Find the weights under which each `winner` array of features best beats its `loser`.
 
     The pairs may come from labels, from raters or from a judging model. At most `max_pairs` are

@@ -56,7 +56,10 @@ BULLETS = list("-*•‣◦▪")
 
 
 def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document, and say whether the rules keep it and which of them it fails."""
+    """Measure every document, and say whether the rules keep it and which of them it fails.
+
+    Every input row gives one result row, so an empty table gives none.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     checked = docs.select("doc_id", rule_verdict(F.col("text")).alias("verdict"))
     leading = [*BASE_MEASURES, "base_failed", "kept", "failed_rules"]

@@ -92,5 +92,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write all corpus tables into a folder. Those that are not given are empty."""
     for name in SCHEMAS:
-        pq.write_table(as_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        table = as_table(name, tables.get(name, []))
+        if name == "documents":
+            table = table.append_column("lang", pa.nulls(len(table), pa.string()))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

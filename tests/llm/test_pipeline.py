@@ -3,11 +3,16 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from quaytally.llm import (
+    alignment,
+    collocations,
+    minhash,
     mixing,
     near_duplicates,
     packing,
@@ -42,6 +47,12 @@ FIRST_COLUMNS = {
     token_files.store_token_ids: "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids_crc32 BIGINT",
     mixing.mix_documents: """doc_id BIGINT, size BIGINT, source_size BIGINT, target DOUBLE,
         taken BIGINT""",
+    minhash.group_similar_documents: """doc_id BIGINT, n_shingles BIGINT, component_id BIGINT,
+        kept BOOLEAN""",
+    alignment.align_tokenizers: """doc_id BIGINT, n_a BIGINT, n_b BIGINT, n_groups BIGINT,
+        n_links BIGINT, n_best BIGINT, count_sum BIGINT, groups_sha256 STRING""",
+    collocations.mine_collocations: """lang STRING, rank BIGINT, phrase STRING, a BIGINT, l BIGINT,
+        r BIGINT, n BIGINT, score BIGINT""",
     corpus_pipeline.run: PIECES,
 }
 
@@ -70,7 +81,7 @@ def test_clean_documents_reach_the_mix_once_and_a_stopped_run_resumes(
     with stop_during_write("mixing"):
         corpus_pipeline.run(spark, sample_dir, output_dir)
     pieces = corpus_pipeline.run(spark, sample_dir, output_dir).collect()
-    assert len(list(Path(output_dir, "near_duplicates").iterdir())) == 1
+    assert len(list(Path(output_dir, "near_duplicates").glob("version=*"))) == 1
     ruled, ranked, unique, mixed = (
         newest(spark, f"{output_dir}/{name}").collect() for name, _ in corpus_pipeline.STAGES[:4]
     )
@@ -89,6 +100,39 @@ def test_clean_documents_reach_the_mix_once_and_a_stopped_run_resumes(
     assert mixed_size == pytest.approx(sum(sizes[row.doc_id] for row in unique), rel=0.03)
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == copies
 
+    # The stage's files hold the mix in order, and each sequence stands where its first piece does.
+    files = sorted(Path(output_dir).glob("mixing/version=00000002/*.parquet"))
+    in_order = [n for file in files for n in pq.ParquetFile(file).read()["doc_id"].to_pylist()]
+    piece_counts = {piece.doc_id: piece.piece + 1 for piece in sorted(pieces, key=lambda p: p.piece)}
+    ranked_pieces = [(n, piece) for n in in_order for piece in range(piece_counts[n])]
+    assert all(ranked_pieces[p.sequence_id] == p[:2] for p in pieces if p.offset == 0)
+    sources = {row.doc_id: row.source for row in mixed}
+    assert {sources[n] for n in in_order[: len(in_order) // 2]} == set(sources.values())
+
+
+def test_the_classifier_rejects_what_passes_the_rules_and_measures_no_text_again(
+    spark, tmp_path, monkeypatch
+):
+    def number_spam(seed: int) -> str:
+        words = enumerate(prose(seed).split())
+        return " ".join(f"{word} {at * seed}!" if at % 2 else word for at, word in words)
+
+    texts = [prose(n) for n in range(120)] + [*map(junk, range(20)), *map(number_spam, range(1, 41))]
+    labels = [(n, int(n < 120), None) for n in range(160)]
+    data_dir = write_tables(tmp_path, documents=list(enumerate(texts)), labels=labels)
+    raw = spark.read.parquet(f"{data_dir}/documents.parquet")
+
+    ruled = corpus_pipeline.apply_quality_rules(spark, raw, data_dir)
+    assert {row.doc_id for row in ruled.collect()} == {*range(120), *range(140, 180)}
+    with monkeypatch.context() as patch:
+        refusal = F.raise_error("A text was measured again.").cast("ARRAY<DOUBLE>")
+        patch.setattr(quality_ranking, "quality_features", lambda text: refusal)
+        kept = corpus_pipeline.apply_quality_classifier(spark, ruled, data_dir).collect()
+    assert {row.doc_id for row in kept} == set(range(120))
+
+    spark.catalog.dropTempView(corpus_pipeline.MEASURED_VIEW)
+    assert set(corpus_pipeline.apply_quality_classifier(spark, ruled, data_dir).collect()) == set(kept)
+
 
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spread_spark, tmp_path):
     rows = made_up.awkward_documents() + [(1000 + n, junk(n), "b") for n in range(12)]
