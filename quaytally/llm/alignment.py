@@ -11,6 +11,7 @@ encoded once and never shuffled. Only the counts of id pairs are, after each tas
 
 import hashlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import NamedTuple
 from uuid import uuid4
@@ -39,6 +40,12 @@ LINK_SCORES = "n_links BIGINT, n_best BIGINT, count_sum BIGINT"
 
 # An A id, a B id and a row of a batch each take so many bits of one 64-bit number.
 ID_BITS = 21
+# Aligned rows are five times as large as their texts. They are handed to Python, encoded and
+# stored in portions of this size, far below Spark's usual ones.
+PORTION_BYTES = 4 * 2**20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# So many new words are encoded at a time, since each is a Python object on the way.
+WORDS_PER_CALL = 20_000
 # Intervals are handled in runs of about so many tokens, which stay in the processor's cache.
 TOKENS_PER_RUN = 200_000
 # In a group with more links than this, equal ids are merged before they are paired.
@@ -80,21 +87,34 @@ def align_tokenizers(
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
 
     aligned_path = next_version(spark, f"{output_dir}/token_alignments")
-    writer = align_tokens(docs, a_file, b_file).write.option("parquet.enable.dictionary", False)
-    writer.parquet(aligned_path, compression="zstd")
-    aligned = spark.read.schema(ALIGNED).parquet(aligned_path).drop("group_bytes")
     counts_path = next_version(spark, f"{output_dir}/link_counts")
-    count_links(aligned).write.parquet(counts_path)
-
+    layout = {"parquet.enable.dictionary": False, "parquet.block.size": 2 * PORTION_BYTES}
     sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
-    return score_links(aligned, spark.read.parquet(counts_path)).select(
-        "doc_id",
-        *((F.length(packed) / 4).cast("bigint").alias(name) for name, packed in sizes.items()),
-        "n_links",
-        "n_best",
-        "count_sum",
-        groups_digest().alias("groups_sha256"),
-    )
+    with small_batches(spark):
+        writer = align_tokens(docs, a_file, b_file).write.options(**layout)
+        writer.parquet(aligned_path, compression="zstd")
+        aligned = spark.read.schema(ALIGNED).parquet(aligned_path).drop("group_bytes")
+        count_links(aligned).write.parquet(counts_path)
+        described = score_links(aligned, spark.read.parquet(counts_path)).select(
+            "doc_id",
+            *((F.length(packed) / 4).cast("bigint").alias(name) for name, packed in sizes.items()),
+            "n_links",
+            "n_best",
+            "count_sum",
+            groups_digest().alias("groups_sha256"),
+        )
+        return staged(described)
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let what is computed inside hand `PORTION_BYTES` to Python at a time."""
+    usual = spark.conf.get(ARROW_BATCH_SETTING)
+    spark.conf.set(ARROW_BATCH_SETTING, PORTION_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_BATCH_SETTING, usual)
 
 
 def align_tokens(
@@ -134,6 +154,9 @@ def align_tokens(
         processor = SentencePieceProcessor(model_proto=model)
 
         def encode_both(texts: pa.StringArray) -> pa.Array:
+            if len(texts) > WORDS_PER_CALL:
+                calls = range(0, len(texts), WORDS_PER_CALL)
+                return pa.concat_arrays([encode_both(texts.slice(at, WORDS_PER_CALL)) for at in calls])
             a_ids = encoding.encode_each(tokenizer, texts, spellings)
             lists = processor.encode(texts.to_pylist(), num_threads=1)
             pieces = pa.array(lists, pa.list_(pa.int32()))
@@ -142,7 +165,7 @@ def align_tokens(
 
         for batch in batches:
             all_texts = batch["text"].cast(pa.string())
-            for rows in slices(text_buffers(all_texts)[0], encoding.BYTES_PER_SLICE):
+            for rows in slices(text_buffers(all_texts)[0], PORTION_BYTES + 2**20):
                 texts, doc_ids = all_texts[rows], batch["doc_id"][rows]
                 if by_word:
                     starts, ids = encoding.encode_by_word(texts, encode_both, memory_key, inseparable)

@@ -81,7 +81,7 @@ def odd_documents() -> list[tuple]:
     alphabet += ["\N{SHIP}", "'ll", "the", "<|endoftext|>", "<s>", "<unk>", "<0x41>", "s.", "    "]
     draw = random.Random(12)
     texts = ["".join(draw.choices(alphabet, k=draw.randrange(16))) for _ in range(6000)]
-    texts += [*ODD_TEXTS, "lower ▁ block", "▁", "=" * 20_001, "a" * 9_999, "same " * 70]
+    texts += [*ODD_TEXTS, "lower ▁ block", "▁", "er" * 3000, "#" * 9_999, "same " * 70]
     return [*enumerate(texts), (None, prose(1)), (3, prose(1))]
 
 
@@ -92,9 +92,9 @@ def test_results_equal_pairing_the_tokens_of_whole_texts(corpus):
 
 
 def test_odd_texts_in_small_runs_give_the_same(spread_spark, tmp_path, monkeypatch):
-    for name, value in {"TOKENS_PER_RUN": 3000, "PAIRS_PER_BATCH": 1500}.items():
+    for name, value in {"TOKENS_PER_RUN": 3000, "PAIRS_PER_BATCH": 1500, "WORDS_PER_CALL": 999}.items():
         monkeypatch.setattr(alignment, name, value)
-    monkeypatch.setattr(encoding, "BYTES_PER_SLICE", 20_000)
+    monkeypatch.setattr(alignment, "PORTION_BYTES", 50_000)
     docs = odd_documents()
     expected = results_by_hand(docs)
     assert max(row["n_links"] for row in expected) > 1_000_000
