@@ -34,6 +34,9 @@ MISS_CHANCE = 1e-6
 SHINGLES_PER_STRETCH = 256
 # A text counts as at least so many shingles when a family is cut into chunks.
 MIN_TEXT_WEIGHT = 256
+# The list of texts to compare, at 40 bytes each, is broadcast up to this length. Only beyond that
+# are the other texts shuffled, once.
+MAX_BROADCAST_TEXTS = 2_000_000
 
 SKETCH = "digest BINARY, n_shingles BIGINT, signature BINARY"
 
@@ -121,10 +124,12 @@ def similarity_groups(
             F.greatest("n_shingles", F.lit(MIN_TEXT_WEIGHT)).alias("weight"),
         )
     )
+    if wanted.count() <= MAX_BROADCAST_TEXTS:
+        wanted = F.broadcast(wanted)
     components = link_within_groups(
         docs.select(_identity().alias("identity"), text.alias("payload"))
-        .dropDuplicates(["identity"])
         .join(wanted, "identity")
+        .dropDuplicates(["identity"])
         .drop("identity"),
         partial(_compare_sets, shingle_words, min_percent),
         capacity=tile_size * MIN_TEXT_WEIGHT,
@@ -165,7 +170,8 @@ def banding(min_percent: int) -> tuple[int, int]:
 
 
 def _identity() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # Typed as it reads back from a table, so that a join needs no cast and keeps its partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast("STRUCT<doc_id: BIGINT, text_hash: BIGINT>")
 
 
 def _with_roots(components: DataFrame) -> DataFrame:
