@@ -26,7 +26,13 @@ from tokenizers import Tokenizer
 
 from quaytally.folders import next_version, scratch_folder, staged
 from quaytally.llm import encoding
-from quaytally.llm.encoding import pack_numbers, slices, text_buffers, unpack_numbers
+from quaytally.llm.encoding import (
+    encode_by_word,
+    pack_numbers,
+    slices,
+    text_buffers,
+    unpack_numbers,
+)
 
 A_FILE = "byte_bpe_50k.json"
 B_FILE = "piece_bpe_32k.model"
@@ -155,8 +161,9 @@ def align_tokens(
 
         def encode_both(texts: pa.StringArray) -> pa.Array:
             if len(texts) > WORDS_PER_CALL:
-                calls = range(0, len(texts), WORDS_PER_CALL)
-                return pa.concat_arrays([encode_both(texts.slice(at, WORDS_PER_CALL)) for at in calls])
+                firsts = range(0, len(texts), WORDS_PER_CALL)
+                calls = (texts.slice(first, WORDS_PER_CALL) for first in firsts)
+                return pa.concat_arrays([encode_both(words) for words in calls])
             a_ids = encoding.encode_each(tokenizer, texts, spellings)
             lists = processor.encode(texts.to_pylist(), num_threads=1)
             pieces = pa.array(lists, pa.list_(pa.int32()))
@@ -168,7 +175,7 @@ def align_tokens(
             for rows in slices(text_buffers(all_texts)[0], PORTION_BYTES + 2**20):
                 texts, doc_ids = all_texts[rows], batch["doc_id"][rows]
                 if by_word:
-                    starts, ids = encoding.encode_by_word(texts, encode_both, memory_key, inseparable)
+                    starts, ids = encode_by_word(texts, encode_both, memory_key, inseparable)
                 else:
                     starts, ids = unpack_numbers(encode_both(texts))
                 for run in slices(starts, TOKENS_PER_RUN):
@@ -352,7 +359,9 @@ def _group_tokens(
 
 def _on_tokens(compute: Callable[[pa.RecordBatch], pa.Array], kind: str) -> Column:
     @F.arrow_udf(kind)
-    def computed(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
+    def computed(
+        a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array
+    ) -> pa.Array:
         return compute(pa.record_batch([a_ids, b_ids, a_sizes, b_sizes], TOKEN_COLUMNS))
 
     return computed(*TOKEN_COLUMNS)

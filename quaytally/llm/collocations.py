@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -183,7 +183,7 @@ def score_phrases(frequent: DataFrame, covered_percent: int = 100) -> DataFrame:
     """
     phrase, k, size = F.col("phrase"), F.col("k"), F.size(F.split("phrase", " "))
 
-    def words(count):
+    def words(count: Column) -> Column:
         return F.call_function("substring_index", phrase, F.lit(" "), count)
 
     def counts(part: str, name: str) -> DataFrame:
@@ -216,9 +216,8 @@ def score_phrases(frequent: DataFrame, covered_percent: int = 100) -> DataFrame:
 def top_phrases(scored: DataFrame, places: int) -> DataFrame:
     """Rank each language's phrases by score, then occurrences, then bytes, and keep the first."""
     descending = {"low_score": -F.col("score"), "low_count": -F.col("a")}
-    ranked = with_offsets(
-        staged(scored).withColumns(descending), [*descending, "phrase"], {"rank": F.lit(1)}, ["lang"]
-    )
+    ordered = staged(scored).withColumns(descending)
+    ranked = with_offsets(ordered, [*descending, "phrase"], {"rank": F.lit(1)}, ["lang"])
     return ranked.where(F.col("rank") < places).select(
         "lang", (F.col("rank") + 1).alias("rank"), "phrase", "a", "l", "r", "n", "score"
     )
@@ -293,8 +292,8 @@ def _count_fingerprints(
     for batch in blocks:
         for lang, packed, block in zip(batch["lang"], batch["text"], batch["block"].to_pylist()):
             text = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
-            listed = np.concatenate([found for _, found in fingerprinter.ngrams(lang.as_py(), text)])
-            fingerprints, counts = np.unique(listed, return_counts=True)
+            listed = [found for _, found in fingerprinter.ngrams(lang.as_py(), text)]
+            fingerprints, counts = np.unique(np.concatenate(listed), return_counts=True)
             within = fingerprints & (2**fingerprinter.range_bits - 1)
             runs = dict(fingerprinter.runs(fingerprints))
             yield pa.record_batch(
@@ -344,10 +343,11 @@ def _read_phrases(fingerprinter: _Fingerprinter, block: pa.Table, runs: pa.Table
         fingerprints[numbers] = np.concatenate(found)
 
         order = np.argsort(fingerprints)
-        phrases, counts = occurrences.dictionary.take(order).to_pylist(), np.bincount(numbers)[order]
+        phrases = occurrences.dictionary.take(order).to_pylist()
+        counts = np.bincount(numbers)[order]
         for number, run in fingerprinter.runs(fingerprints[order]):
-            values = number, lang, zstandard.compress(b"\n".join(phrases[run]), 1), _pack(counts[run])
-            for column, value in zip(rows.values(), values):
+            joined = zstandard.compress(b"\n".join(phrases[run]), 1)
+            for column, value in zip(rows.values(), [number, lang, joined, _pack(counts[run])]):
                 column.append(value)
     kinds = pa.int64(), pa.string(), pa.binary(), pa.binary()
     return pa.table(rows, pa.schema(zip(rows, kinds)))

@@ -62,7 +62,9 @@ def mix_documents(
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     spans_dir = next_version(spark, f"{output_dir or scratch_folder(spark)}/mix")
-    mixture = mix_sources(docs, budget=budget, max_epochs=max_epochs, seed=seed, spans_dir=spans_dir)
+    mixture = mix_sources(
+        docs, DEFAULT_WEIGHTS, budget=budget, max_epochs=max_epochs, seed=seed, spans_dir=spans_dir
+    )
     return mixture.documents.select(
         "doc_id", "size", "source_size", "target", "taken", "source", "first_slot"
     )

@@ -129,8 +129,8 @@ def pack_pieces(
             F.monotonically_increasing_id().alias("row"),
         )
     )
-    ranked = with_offsets(rows.select("key", "row", "piece.length"), ["key", "row"], {"item": F.lit(1)})
-    items = staged(ranked.select("item", "row", "length"))
+    lengths = rows.select("key", "row", "piece.length")
+    items = staged(with_offsets(lengths, ["key", "row"], {"item": F.lit(1)}).drop("key"))
 
     def pack_group(group: pd.DataFrame) -> pd.DataFrame:
         # Equal lengths go in a fixed but scrambled order, which keeps copies of a document apart.

@@ -123,7 +123,7 @@ def top_inner_products(
         )
     )
     # One number for each block, and the seeds, reach the driver.
-    longest = candidates.groupBy("candidate_block").max("length").orderBy("candidate_block").collect()
+    longest = sorted(candidates.groupBy("candidate_block").max("length").collect())
     seeds = candidates.orderBy(*longest_first).limit(max(SEEDS, k + 1)).toArrow()
     shared = queries.sparkSession.sparkContext.broadcast((seeds, [length for _, length in longest]))
 
@@ -165,7 +165,7 @@ def top_inner_products(
 def _seed_thresholds(
     ids: pa.Array, vectors: pa.Array, k: int, seeds: pa.Table, longest: list[float]
 ) -> pa.StructArray:
-    """Give each query a score that `k` seeds exceed, and the number of blocks that may exceed it."""
+    """Give each query a score that `k` seeds exceed, and the number of blocks that might."""
     both = pa.concat_arrays([vectors.cast(seeds["vector"].type), seeds["vector"].combine_chunks()])
     queries, seed_vectors = np.split(_as_matrix(both, 1).astype(np.float64), [len(ids)])
     lengths, thresholds = np.linalg.norm(queries, axis=1), np.full(len(ids), NO_SCORE)
@@ -180,7 +180,8 @@ def _seed_thresholds(
     # No score exceeds the product of the two lengths, and the blocks get ever shorter.
     shortest_useful = (thresholds - margins) / np.maximum(lengths, 1)
     blocks = np.searchsorted(np.negative(longest), -shortest_useful, side="right")
-    return pa.StructArray.from_arrays([thresholds, blocks.astype(np.int32)], ["threshold", "blocks"])
+    columns = [thresholds, blocks.astype(np.int32)]
+    return pa.StructArray.from_arrays(columns, ["threshold", "blocks"])
 
 
 def _search_tile(

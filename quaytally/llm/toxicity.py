@@ -71,7 +71,8 @@ MIN_STEM_BRANCHES = 3
 _OTHER_SCRIPT = re.compile(r"[\u0370-\u052f]+")
 # Characters without a width: invisible ones, and marks that have merged with no letter.
 _WIDTHLESS = re.compile(
-    r"[\xad̀-ͯ᪰-᫿᷀-᷿​-‏⁠⃐-⃿︀-️﻿]"
+    r"[\xad\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff"
+    r"\u200b-\u200f\u2060\ufe00-\ufe0f\ufeff]"
 )
 _DIGITS_AND_SIGNS = re.compile(f"[0-9{SIGNS}]+")
 _SIGN = re.compile(f"[{SIGNS}]")
@@ -262,8 +263,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000
         .select("term", (1 / (1 + F.exp(-PRIOR_LOG_ODDS - evidence))).alias("weight"))
         .where(F.col("weight") >= MIN_WEIGHT)
     )
-    harmless = by_term.where(evidence < 0).join(terms, "term", "left_semi").select("word").distinct()
-    exceptions = [*EXCEPTION_PHRASES, *sorted(row.word for row in harmless.collect())]
+    harmless = by_term.where(evidence < 0).join(terms, "term", "left_semi").select("word")
+    exceptions = [*EXCEPTION_PHRASES, *sorted(row.word for row in harmless.distinct().collect())]
     lexicon = Lexicon(dict(sorted(terms.collect())), exceptions)
 
     judged = examples.select(term_density(F.col("text"), lexicon), "is_toxic").collect()

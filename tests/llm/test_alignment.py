@@ -77,7 +77,7 @@ def results_by_hand(docs: list[tuple]) -> list[dict]:
 
 def odd_documents() -> list[tuple]:
     # Made-up texts, built from all that either tokenizer treats specially.
-    alphabet = [*"aZs7  \n\n\t\r.,;'-)\"\0\x7f\x85\xa0\xd7\xe9́Σ 東É!#ßﬁ�"]
+    alphabet = [*"aZs7  \n\n\t\r.,;'-)\"\0\x7f\x85\xa0\xd7\xe9\u0301Σ\u2003東É!#ß\ufb01\ufffd"]
     alphabet += ["\N{SHIP}", "'ll", "the", "<|endoftext|>", "<s>", "<unk>", "<0x41>", "s.", "    "]
     draw = random.Random(12)
     texts = ["".join(draw.choices(alphabet, k=draw.randrange(16))) for _ in range(6000)]
@@ -92,7 +92,8 @@ def test_results_equal_pairing_the_tokens_of_whole_texts(corpus):
 
 
 def test_odd_texts_in_small_runs_give_the_same(spread_spark, tmp_path, monkeypatch):
-    for name, value in {"TOKENS_PER_RUN": 3000, "PAIRS_PER_BATCH": 1500, "WORDS_PER_CALL": 999}.items():
+    portions = {"TOKENS_PER_RUN": 3000, "PAIRS_PER_BATCH": 1500, "WORDS_PER_CALL": 999}
+    for name, value in portions.items():
         monkeypatch.setattr(alignment, name, value)
     monkeypatch.setattr(alignment, "PORTION_BYTES", 50_000)
     docs = odd_documents()

@@ -15,11 +15,12 @@ from tests.llm.made_up import ODD_TEXTS, with_clashing_columns
 def counts_by_hand(docs: list[tuple]) -> Counter:
     counts = Counter()
     for lang, text in docs:
+        lang = "und" if lang is None else lang
         for piece in re.split(r"[.,;:!?\n-\r]", (text or "").encode().lower().decode()):
             words = re.findall(r"[^ \t]+", piece)
             for size in range(1, 6):
                 starts = range(len(words) - size + 1)
-                counts.update(("und" if lang is None else lang, *words[at : at + size]) for at in starts)
+                counts.update((lang, *words[at : at + size]) for at in starts)
     return counts
 
 
@@ -51,7 +52,7 @@ def ranking_by_hand(docs: list[tuple], min_count: int, percent: int, places: int
 
 def awkward_corpus() -> list[tuple]:
     draw = random.Random(13)
-    parts = [*"aAbc\xe9\xc9￮\N{SHIP}\0", "a\xa0b", "new york city hall", "of the", "x y"]
+    parts = [*"aAbc\xe9\xc9\uffee\N{SHIP}\0", "a\xa0b", "new york city hall", "of the", "x y"]
     gaps = [" "] * 12 + ["\t", "  ", *".,;:!?\n\v\f\r", " . ", ""]
 
     def text(words: int) -> str:
@@ -98,5 +99,5 @@ def test_phrases_that_share_a_fingerprint_are_told_apart(spark):
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right, n = 3 * 10**12 + 1, 7 * 10**12 + 3, 9 * 10**12 + 7, 10**14 + 9
     rows = [("en", phrase, count, n) for phrase, count in [("p q", a), ("p", left), ("q", right)]]
-    frequent = spark.createDataFrame(rows, "lang STRING, phrase STRING, occurrences LONG, lang_words LONG")
+    frequent = spark.createDataFrame(rows, ["lang", "phrase", "occurrences", "lang_words"])
     assert collocations.score_phrases(frequent).first().score == 1000 * a * n // (left * right)

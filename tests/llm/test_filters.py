@@ -110,8 +110,8 @@ class TestClassifiers:
         held_out = rows[rows.held_out & ~((label == "toxic") & (rows.toxic > rows.quality))]
         recalls = (held_out.predicted == held_out[label]).groupby(held_out[label]).mean()
         assert len(recalls) == 2 and recalls.min() >= 0.97
-        every_row = rows[rows.held_out]
-        assert (every_row.predicted == every_row[label]).groupby(every_row[label]).mean().min() > 0.9
+        whole = rows[rows.held_out]
+        assert (whole.predicted == whole[label]).groupby(whole[label]).mean().min() > 0.9
 
     def test_held_out_labels_change_no_score(
         self, spark, sample_dir, tmp_path, job, label, folds, fold, cut
@@ -183,7 +183,8 @@ def test_features_equal_counting_by_hand(spark):
         ]
         return [part / whole if whole else 0 for part, whole in shares]
 
-    texts = [text or "" for text in made_up.ODD_TEXTS] + [*map(junk, range(8)), prose(1), "- a\n* b"]
+    texts = [text or "" for text in made_up.ODD_TEXTS]
+    texts += [*map(junk, range(8)), prose(1), "- a\n* b"]
     docs = frame(spark, list(enumerate(texts))).orderBy("doc_id")
     found = docs.select(quality_ranking.quality_features(F.col("text"))).collect()
     assert np.array(found)[:, 0] == pytest.approx(np.array([features(text) for text in texts]))
@@ -274,7 +275,8 @@ def test_folding_leaves_numbers_and_punctuation_alone():
 @pytest.fixture(scope="module")
 def learned(spark, labelled_dir) -> tuple[Lexicon, pd.DataFrame]:
     """The lexicon of the large sample, and the held-out documents with their labels."""
-    docs, labels = (spark.read.parquet(f"{labelled_dir}/{t}.parquet") for t in ("documents", "labels"))
+    docs = spark.read.parquet(f"{labelled_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{labelled_dir}/labels.parquet")
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     held_out = docs.join(labels.where(is_held_out), "doc_id").select("doc_id", "text", "toxic")
     return toxicity.learn_lexicon(docs, labels.where(~is_held_out)), held_out.toPandas()

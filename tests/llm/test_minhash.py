@@ -96,6 +96,6 @@ def test_large_and_small_stars_find_the_components_of_chains_and_hubs(spread_spa
     edges += [(draw.randrange(500, 900), draw.randrange(500, 900)) for _ in range(220)]
     reached = components({node for edge in edges for node in edge}, edges)
 
-    found = linking.star_components(spread_spark.createDataFrame(edges, "node LONG, neighbour LONG"))
+    found = linking.star_components(spread_spark.createDataFrame(edges, ["node", "neighbour"]))
     expected = {(node, min(group)) for node, group in reached.items() if node != min(group)}
     assert sorted(found.collect()) == sorted(expected)

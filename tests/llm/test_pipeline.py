@@ -103,7 +103,7 @@ def test_clean_documents_reach_the_mix_once_and_a_stopped_run_resumes(
     # The stage's files hold the mix in order, and each sequence stands where its first piece does.
     files = sorted(Path(output_dir).glob("mixing/version=00000002/*.parquet"))
     in_order = [n for file in files for n in pq.ParquetFile(file).read()["doc_id"].to_pylist()]
-    piece_counts = {piece.doc_id: piece.piece + 1 for piece in sorted(pieces, key=lambda p: p.piece)}
+    piece_counts = {p.doc_id: p.piece + 1 for p in sorted(pieces, key=lambda p: p.piece)}
     ranked_pieces = [(n, piece) for n in in_order for piece in range(piece_counts[n])]
     assert all(ranked_pieces[p.sequence_id] == p[:2] for p in pieces if p.offset == 0)
     sources = {row.doc_id: row.source for row in mixed}
@@ -117,7 +117,7 @@ def test_the_classifier_rejects_what_passes_the_rules_and_measures_no_text_again
         words = enumerate(prose(seed).split())
         return " ".join(f"{word} {at * seed}!" if at % 2 else word for at, word in words)
 
-    texts = [prose(n) for n in range(120)] + [*map(junk, range(20)), *map(number_spam, range(1, 41))]
+    texts = [*map(prose, range(120)), *map(junk, range(20)), *map(number_spam, range(1, 41))]
     labels = [(n, int(n < 120), None) for n in range(160)]
     data_dir = write_tables(tmp_path, documents=list(enumerate(texts)), labels=labels)
     raw = spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -131,7 +131,8 @@ def test_the_classifier_rejects_what_passes_the_rules_and_measures_no_text_again
     assert {row.doc_id for row in kept} == set(range(120))
 
     spark.catalog.dropTempView(corpus_pipeline.MEASURED_VIEW)
-    assert set(corpus_pipeline.apply_quality_classifier(spark, ruled, data_dir).collect()) == set(kept)
+    measured_anew = corpus_pipeline.apply_quality_classifier(spark, ruled, data_dir)
+    assert set(measured_anew.collect()) == set(kept)
 
 
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spread_spark, tmp_path):

@@ -167,7 +167,8 @@ def test_search_in_many_blocks_gives_the_same_result(spread_spark):
     embeddings = with_clashing_columns(frame(spread_spark, awkward_embeddings(), "embeddings"))
     vectors = with_clashing_columns(search.quantize(embeddings))
     queries = vectors.where(vectors.vec_id % 50 == 0)
-    result = search.top_inner_products(queries, vectors, 7, segment_lengths=[9, 3], block_bytes=9000)
+    options = {"segment_lengths": [9, 3], "block_bytes": 9000}
+    result = search.top_inner_products(queries, vectors, 7, **options)
     rows = made_up.as_table("embeddings", awkward_embeddings()).to_pylist()
     assert_rows(result, best_matches(rows, k=7))
 
@@ -188,7 +189,7 @@ def test_most_pairs_of_clustered_vectors_are_pruned(spark):
 
 
 def test_a_score_that_may_not_fit_is_refused(spark):
-    vectors = spark.createDataFrame([(n, [2**32, 1]) for n in range(9)], "vec_id INT, vector ARRAY<LONG>")
+    vectors = spark.createDataFrame([(n, [2**32, 1]) for n in range(9)], ["vec_id", "vector"])
     with pytest.raises(Exception, match="may not fit 64 bits"):
         search.top_inner_products(vectors, vectors, 2).collect()
 

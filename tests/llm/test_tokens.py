@@ -184,7 +184,8 @@ def test_sequences_do_not_depend_on_the_partitioning(spark, spread_spark):
     def packed(session, partitions):
         pieces = session.createDataFrame(rows, "doc_id LONG, piece INT, length LONG")
         options = {"order": ["doc_id", "piece"], "group_size": 200, "fan_in": 4}
-        return Counter(packing.pack_pieces(pieces.repartition(partitions), 100, **options).collect())
+        placed = packing.pack_pieces(pieces.repartition(partitions), 100, **options)
+        return Counter(placed.collect())
 
     assert packed(spark, 2) == packed(spread_spark, 7)
 
