@@ -7,11 +7,12 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from types import ModuleType
+from typing import get_args, get_origin
 
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
-from quaytally.folders import next_version
+from quaytally.folders import next_version, retried
 from quaytally.operators import (
     bookings,
     containers,
@@ -23,15 +24,17 @@ from quaytally.operators import (
     predictions,
     terminals,
 )
-from quaytally.plans import exports, history, ledgers, reports
+from quaytally.plans import exports, history, ledgers, reports, retention, runs
 from quaytally.sources import downloads, pages, pdfs
 from quaytally.streaming import arrivals, ingest, releases
 
 JOB_MODULES = [
+    runs,
     reports,
     ledgers,
     exports,
     history,
+    retention,
     pages,
     downloads,
     pdfs,
@@ -107,8 +110,10 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_
                 if option.annotation is bool:
                     parsing = {"action": argparse.BooleanOptionalAction}
                 else:
-                    kind = option.annotation
+                    kind = (*get_args(option.annotation), option.annotation)[0]
                     parsing = {"type": getattr(kind, "fromisoformat", kind)}
+                    if get_origin(option.annotation) is Sequence:
+                        parsing["nargs"] = "*"
                 flag = f"--{option.name.replace('_', '-')}"
                 command.add_argument(
                     flag, default=option.default, help="default: %(default)s", **parsing
@@ -127,7 +132,7 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_
     if context.master.startswith("local") and not spark.conf.get(SHUFFLE_PARTITIONS, None):
         spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
 
-    result = job(spark, **arguments)
+    result = retried(lambda: job(spark, **arguments))
     if not discard_result:
         result_path = next_version(spark, result_dir)
         result.write.parquet(result_path)

@@ -1,23 +1,40 @@
 """Where jobs put their output, and how a table is replaced without ever being lost.
 
-An output table is a folder of numbered versions, such as `report/version=00000002`. A job writes to
-the next free number, Spark adds `_SUCCESS` once the write is whole, and readers consider only such
-versions. So a job may read the table that it replaces, and a job that stops halfway changes
-nothing. No version is ever overwritten or deleted. A table has one writer at a time.
+An output table is a folder of numbered versions, such as `report/version=00000002`. A job claims
+the next free number and writes to it, `_SUCCESS` is added once the write is whole, and readers
+consider only such versions. So a job may read the table that it replaces, and a job that stops
+halfway changes nothing. No version is ever overwritten or deleted.
 
 A version need not repeat what has not changed. Its file `_kept` then lists the folders of earlier
 versions that are still part of the table.
+
+Such a version must not hide a change that another job has made in the meantime. It is therefore
+written `UNMARKED`, and counts only once `commit_version` has named it as the one successor of the
+version that it was built on. Of two jobs that started from the same version, the second is refused.
 """
 
-from collections.abc import Sequence
-from contextlib import closing
-from posixpath import dirname
+import os
+from collections.abc import Callable, Sequence
+from contextlib import closing, suppress
+from itertools import count
+from pathlib import Path
+from posixpath import basename, dirname
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 KEPT_LIST = "_kept"
+CLAIMS = "_claims"
+# The option that keeps Spark's writers from adding `_SUCCESS` themselves.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+Result = TypeVar("Result")
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job has changed a table since this one read it. This one's change does not count."""
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -63,7 +80,11 @@ def newest_version(spark: SparkSession, table_dir: str) -> str | None:
     """Find a table's last complete version, without looking into any of the earlier ones."""
     versions = _matches(spark, f"{table_dir}/version=*")
     folders = (versions[at].getPath().toString() for at in reversed(range(len(versions))))
-    return next((folder for folder in folders if is_file(spark, f"{folder}/_SUCCESS")), None)
+    newest = next((folder for folder in folders if is_file(spark, f"{folder}/_SUCCESS")), None)
+    # A job may have stopped between winning its commit and marking its version.
+    while versions and (successor := read_text(spark, _successor_claim(table_dir, newest))):
+        newest = f"{versions[0].getPath().getParent().toString()}/{successor}"
+    return newest
 
 
 def current_folders(spark: SparkSession, table_dir: str) -> list[str]:
@@ -74,28 +95,79 @@ def current_folders(spark: SparkSession, table_dir: str) -> list[str]:
 
 def version_folders(spark: SparkSession, version: str) -> list[str]:
     """List the folders that a version keeps from earlier ones, followed by its own."""
-    file_system, path = _resolve(spark, f"{version}/{KEPT_LIST}")
-    if not file_system.exists(path):
-        return [version]
-    with closing(file_system.open(path)) as stream:
-        kept = stream.readAllBytes().decode().splitlines()
+    kept = read_text(spark, f"{version}/{KEPT_LIST}").splitlines()
     return [*(f"{dirname(version)}/{folder}" for folder in kept), version]
 
 
 def next_version(spark: SparkSession, table_dir: str) -> str:
-    """Name the folder for a table's next version. Numbers of broken-off writes are not reused."""
+    """Claim the folder for a table's next version. No number is ever given out twice."""
     versions = _matches(spark, f"{table_dir}/version=*")
     last = version_number(versions[len(versions) - 1].getPath().getName()) if versions else 0
-    return f"{table_dir}/version={last + 1:08d}"
+    names = (f"version={number:08d}" for number in count(last + 1))
+    claimed = next(name for name in names if create_once(spark, f"{table_dir}/{CLAIMS}/{name}"))
+    return f"{table_dir}/{claimed}"
 
 
 def keep_folders(spark: SparkSession, version: str, kept: Sequence[str]) -> None:
     """Start a version that keeps folders of earlier ones. Its own rows are then appended to it."""
     if kept:
-        file_system, path = _resolve(spark, f"{version}/{KEPT_LIST}")
         lines = (folder[folder.rindex("version=") :] + "\n" for folder in kept)
-        with closing(file_system.create(path, False)) as stream:
-            stream.write("".join(lines).encode())
+        create_once(spark, f"{version}/{KEPT_LIST}", "".join(lines))
+
+
+def commit_version(spark: SparkSession, version: str, base: str | None) -> None:
+    """Make a whole, unmarked version the newest of its table, provided that `base` still is."""
+    table_dir = dirname(version)
+    create_folder(spark, version)
+    if not create_once(spark, _successor_claim(table_dir, base), basename(version)):
+        raise ConcurrentWriteError(
+            f"Another job changed {table_dir} while this one was at work. Run this one again."
+        )
+    create_once(spark, f"{version}/_SUCCESS")
+
+
+def retried(work: Callable[[], Result], attempts: int = 3) -> Result:
+    """Do some work anew, from the tables as they then are, if another job gets in between."""
+    for _ in range(attempts - 1):
+        with suppress(ConcurrentWriteError):
+            return work()
+    return work()
+
+
+def create_once(spark: SparkSession, location: str, text: str = "") -> bool:
+    """Create a small file with its whole text in one step, unless it exists. Only one job can."""
+    file_system, path = _resolve(spark, location)
+    suffix = f".{uuid4().hex}"
+    if file_system.getUri().getScheme() == "file":
+        # Hadoop looks first and renames later on a local disk, whereas a link is atomic.
+        target = Path(file_system.makeQualified(path).toUri().getPath())
+        draft = target.with_name(target.name + suffix)
+        target.parent.mkdir(parents=True, exist_ok=True)
+        draft.write_text(text)
+        try:
+            os.link(draft, target)
+        except FileExistsError:
+            return False
+        finally:
+            draft.unlink()
+        return True
+
+    draft = path.suffix(suffix)
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    is_created = not file_system.exists(path) and file_system.rename(draft, path)
+    if not is_created:
+        file_system.delete(draft, False)
+    return is_created
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """Read a small file. One that does not exist is empty."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return ""
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def version_number(version: str) -> int:
@@ -126,6 +198,10 @@ def qualified_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
+def _successor_claim(table_dir: str, base: str | None) -> str:
+    return f"{table_dir}/{CLAIMS}/after_{basename(base) if base else 'nothing'}"
+
+
 def _create_until_exit(spark: SparkSession, parent: str) -> str:
     folder = f"{parent}/quaytally-{uuid4().hex}"
     file_system, path = _resolve(spark, folder)
@@ -142,5 +218,5 @@ def _matches(spark: SparkSession, pattern: str):
 
 def _resolve(spark: SparkSession, location: str):
     """Address a location through Hadoop, so that it may lie on any storage that Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -4,12 +4,13 @@ The placeholder container holds a large share of both declarations and events. E
 therefore reduces at least one side to a few rows per container before the two sides meet.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.folders import ensure_checkpoint_dir
+from quaytally.folders import ensure_checkpoint_dir, next_version, scratch_folder
 from quaytally.functions.values import (
     FULL_CONTAINER,
     PLACEHOLDER_CONTAINER,
@@ -20,8 +21,10 @@ from quaytally.functions.values import (
     listed_containers,
     release_status,
 )
-from quaytally.operators.documents import latest_documents
+from quaytally.incremental import latest_per_reference, of_references, references_of
+from quaytally.operators.documents import current_documents, latest_documents
 from quaytally.operators.hot_keys import with_offsets, with_previous
+from quaytally.operators.listings import chosen_requests
 from quaytally.operators.terminals import ARRIVAL, typed_events
 from quaytally.schemas import (
     DECLARATION_TEXTS,
@@ -31,7 +34,7 @@ from quaytally.schemas import (
     TERMINAL_EVENTS,
     WINDOW,
 )
-from quaytally.stores import current_events, current_ledger, current_texts
+from quaytally.stores import current_events, current_ledger, current_texts, text_folders
 
 # A declaration accounts for arrivals on this many days, counted from its own.
 ARRIVAL_HORIZON_DAYS = 14
@@ -48,11 +51,11 @@ def extract_container_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     `declared_container_counts` and `container_number_checks` show where that is too little.
     """
     texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
-    return latest_containers(texts)
+    return latest_containers(texts).drop("text_time")
 
 
 def latest_containers(texts: DataFrame) -> DataFrame:
-    """Give each reference the `text_id` and `container_number` of its latest text.
+    """Give each reference the `text_id`, `container_number` and `text_time` of its latest text.
 
     The number is taken before the shuffle, so the texts themselves never move.
     """
@@ -61,10 +64,32 @@ def latest_containers(texts: DataFrame) -> DataFrame:
         texts.select("reference_number", F.struct("captured_at", "text_id", number).alias("text"))
         .groupBy("reference_number")
         .agg(F.max("text").alias("latest"))
-        .select("reference_number", "latest.text_id", "latest.container_number")
+        .select(
+            "reference_number",
+            "latest.text_id",
+            "latest.container_number",
+            F.col("latest.captured_at").alias("text_time"),
+        )
     )
 
 
+def current_containers(
+    spark: SparkSession, data_dir: str, output_dir: str | None, references: DataFrame | None = None
+) -> DataFrame:
+    """Give each reference the `container_number` of its latest text or decoded PDF.
+
+    An output folder keeps the result, bucketed by reference, and only new texts are read. Without
+    one, the texts of all but the `references`, if there is such a choice, are skipped.
+    """
+    if output_dir:
+        texts = [(DECLARATION_TEXTS, text_folders(spark, data_dir, output_dir))]
+        table_dir, order = f"{output_dir}/latest_containers", ["text_time", "text_id"]
+        latest = latest_per_reference(spark, table_dir, texts, latest_containers, order)
+    else:
+        latest = latest_containers(of_references(current_texts(spark, data_dir, None), references))
+    return latest.select("reference_number", "container_number")
+
+
 def declared_container_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all containers that each declaration names, and compare them with its declared count.
 
@@ -129,23 +154,30 @@ def container_number_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def container_arrivals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    window_ids: Sequence[int] = (),
 ) -> DataFrame:
     """Look up every arrival of each declared container in the exports of its window.
 
     Repeated arrivals all stay. A container without any gives one row with `found` false. With an
-    output folder, the lookup uses the ledgers and exports that are stored there.
+    output folder, the lookup uses the ledgers and exports that are stored there. With
+    `window_ids`, it reads only those of the windows of these requests.
     """
     ensure_checkpoint_dir(spark)
-    ledger = current_ledger(spark, data_dir, output_dir)
-    texts = current_texts(spark, data_dir, output_dir)
-    events = current_events(spark, data_dir, output_dir)
+    requests = chosen_requests(spark, data_dir, window_ids)
+    ledger = current_ledger(spark, data_dir, output_dir, requests)
+    references = references_of(ledger) if window_ids else None
+    containers = current_containers(spark, data_dir, output_dir, references)
+    events = current_events(spark, data_dir, output_dir, requests)
 
     lookup = [*WINDOW, "container_number"]
     lookups = (
         ledger.select(*LEDGER_KEY)
         .distinct()
-        .join(latest_containers(texts), "reference_number")
+        .join(containers, "reference_number")
         .select(*lookup)
         .where(F.col("container_number").isNotNull())
         .distinct()
@@ -174,7 +206,7 @@ def arrivals_across_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     declared = (
         ledger.groupBy("reference_number")
         .agg(F.min_by("creation_date", F.struct(*WINDOW)).alias("creation_date"))
-        .join(latest_containers(texts).drop("text_id"), "reference_number")
+        .join(latest_containers(texts).drop("text_id", "text_time"), "reference_number")
         .where(F.col("container_number") != "")
     )
     return with_first_arrival(declared, typed_events(records))
@@ -325,6 +357,108 @@ def undeclared_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def allocate_arrivals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    horizon_days: int = ARRIVAL_HORIZON_DAYS,
+    saved_pages: bool = False,
+) -> DataFrame:
+    """Pair the declared full containers with arrivals one to one, and list what is left of both.
+
+    In the report one arrival may clear many shipments. Here every container that a full-container
+    declaration names is a claim, and claims are served by their date and then their reference. Each
+    takes its container's first free arrival within `horizon_days` from its own day on. The outcome
+    is `matched`; for a claim without one `contested` if earlier claims took all, or else
+    `no_arrival`; and for a free arrival `unclaimed`. Writes `allocations` by outcome.
+    """
+    ensure_checkpoint_dir(spark)
+    ledger = current_ledger(spark, data_dir, output_dir)
+    documents = current_documents(spark, data_dir, output_dir, saved_pages)
+    texts = current_texts(spark, data_dir, output_dir)
+    events = current_events(spark, data_dir, output_dir)
+
+    full_containers = documents.where(F.col("container_type") == FULL_CONTAINER)
+    claims = (
+        ledger.groupBy("reference_number")
+        .agg(F.min_by("creation_date", F.struct(*WINDOW)).alias("creation_date"))
+        .join(full_containers, "reference_number", "left_semi")
+        .join(latest_container_lists(texts), "reference_number")
+        .withColumn("container_number", F.explode("containers"))
+        .select("container_number", "reference_number", "creation_date")
+    )
+    arrivals = events.where(F.col("is_arrival")).select(*ARRIVAL).distinct()
+    allocations = match_claims(claims, arrivals, horizon_days)
+
+    path = next_version(spark, f"{output_dir or scratch_folder(spark)}/allocations")
+    allocations.write.partitionBy("outcome").parquet(path)
+    return spark.read.schema(allocations.schema).parquet(path)
+
+
+def match_claims(claims: DataFrame, arrivals: DataFrame, horizon_days: int) -> DataFrame:
+    """Serve `claims` (container_number, reference_number, creation_date) from distinct `arrivals`.
+
+    All spans are equally long, so a container's arrivals are taken in their own order, and the
+    claims of one day get a run of consecutive ones. Only the ends of these runs are worked out one
+    after the other, from counts per day. Claims and arrivals are numbered in ranges of even size
+    and meet on their numbers, so the placeholder container is spread like any other.
+    """
+    by_container = ["container_number"]
+    claims = with_offsets(
+        claims, ["reference_number"], {"turn": F.lit(1)}, [*by_container, "creation_date"]
+    )
+    arrivals = with_offsets(arrivals, ["event_ts", "terminal"], {"place": F.lit(1)}, by_container)
+
+    # The arrivals that a day's claims may take have the places from `low` up to before `high`.
+    calendar = Window.partitionBy(*by_container).orderBy("day")
+    low, high = (
+        F.zeroifnull(F.sum("arrivals").over(calendar.rangeBetween(Window.unboundedPreceding, last)))
+        for last in (-1, horizon_days - 1)
+    )
+    claim_day = F.unix_date("creation_date")
+    arrival_day = F.unix_date(F.col("event_ts").cast("date"))
+    run_type = "STRUCT<day: INT, first: BIGINT, taken: BIGINT, has_arrivals: BOOLEAN>"
+
+    def serve(earlier_runs: Column, day: Column) -> Column:
+        previous = F.try_element_at(earlier_runs, F.lit(-1))
+        first = F.greatest(day["low"], previous["first"] + previous["taken"])
+        taken = F.least(day["claims"], day["high"] - first)
+        run = F.struct(day["day"], first, taken, day["high"] > day["low"])
+        return F.array_append(earlier_runs, run.cast(run_type))
+
+    days = F.sort_array(F.collect_list(F.struct("day", "claims", "low", "high")))
+    runs = (
+        claims.select(*by_container, claim_day.alias("day"), F.lit(1).alias("claim"))
+        .union(arrivals.select(*by_container, arrival_day, F.lit(0)))
+        .groupBy(*by_container, "day")
+        .agg(F.sum("claim").alias("claims"), F.sum(1 - F.col("claim")).alias("arrivals"))
+        .withColumns({"low": low, "high": high})
+        .where(F.col("claims") > 0)
+        .groupBy(*by_container)
+        .agg(F.aggregate(days, F.array().cast(f"ARRAY<{run_type}>"), serve).alias("runs"))
+        .select(*by_container, F.inline("runs"))
+        .withColumn("creation_date", F.date_from_unix_date("day"))
+    )
+
+    # A claim that gets nothing has a negative place, which spreads such claims over all tasks.
+    turn = F.col("turn")
+    place = F.when(turn < F.col("taken"), F.col("first") + turn).otherwise(-1 - turn)
+    outcome = (
+        F.when(F.isnull("reference_number"), "unclaimed")
+        .when(F.isnotnull("event_ts"), "matched")
+        .when(F.col("has_arrivals"), "contested")
+        .otherwise("no_arrival")
+        .alias("outcome")
+    )
+    return (
+        claims.join(runs, [*by_container, "creation_date"])
+        .withColumn("place", place)
+        .join(arrivals, [*by_container, "place"], "full")
+        .select(*by_container, "reference_number", "creation_date", "terminal", "event_ts", outcome)
+    )
+
+
 def container_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest arrived containers that are one typing error away from a number that was not found.
 

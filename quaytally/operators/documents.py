@@ -9,7 +9,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.folders import ensure_checkpoint_dir
+from quaytally.folders import ensure_checkpoint_dir, staged
 from quaytally.functions.values import (
     APPROVED,
     FULL_CONTAINER,
@@ -20,20 +20,25 @@ from quaytally.functions.values import (
     hour_start,
     release_status,
 )
+from quaytally.incremental import latest_per_reference, of_references
 from quaytally.operators.hot_keys import with_group_leader, with_previous
 from quaytally.operators.listings import accepted_sightings, apply_crawl_rules, crawl_stops
 from quaytally.schemas import (
     CRAWLS,
+    DETAIL_PAGES,
     DETAIL_READS,
     LEDGER_ROWS,
     LISTING_CELLS,
     RUN_WINDOWS,
     WINDOW,
 )
-from quaytally.sources.pages import detail_visits
+from quaytally.sources.pages import stored_detail_visits
 
 FORM_FIELDS = ["invoice_number", "container_type", "quantity"]
 DOCUMENT_FIELDS = [*FORM_FIELDS, "release_status", "needs_container"]
+# The order of a reference's reads, and of its reads and saved pages together.
+READ_ORDER = ("captured_at", "read_id")
+VISIT_ORDER = ("captured_at", "is_page", "visit_id")
 
 
 def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_documents(
     visits: DataFrame,
     keys: Sequence[str] = ("reference_number",),
-    order: Sequence[str] = ("captured_at", "read_id"),
+    order: Sequence[str] = READ_ORDER,
 ) -> DataFrame:
     """Take the document of each key's last visit in `order`, even if that visit failed.
 
@@ -94,14 +99,45 @@ def latest_documents(
     )
 
 
-def latest_of_pages_and_reads(pages: DataFrame, reads: DataFrame) -> DataFrame:
+def latest_of_visits(page_visits: DataFrame, reads: DataFrame) -> DataFrame:
     """Take each reference's latest document, saved or read. At equal times the saved page wins."""
-    page_visits = detail_visits(pages).withColumnRenamed("page_id", "visit_id")
-    read_visits = reads.withColumnRenamed("read_id", "visit_id")
-    visits = page_visits.withColumn("is_page", F.lit(True)).unionByName(
-        read_visits.withColumn("is_page", F.lit(False))
-    )
-    return latest_documents(visits, order=["captured_at", "is_page", "visit_id"])
+    saved = page_visits.withColumnRenamed("page_id", "visit_id").withColumn("is_page", F.lit(True))
+    read = reads.withColumnRenamed("read_id", "visit_id").withColumn("is_page", F.lit(False))
+    return latest_documents(saved.unionByName(read), order=VISIT_ORDER)
+
+
+def current_documents(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    saved_pages: bool,
+    references: DataFrame | None = None,
+) -> DataFrame:
+    """Give each reference the document of its latest visit.
+
+    A branch that saves its listing pages saves its detail pages too. So the keys that
+    `crawl_listing_to_ledger` adds have a document only with `saved_pages`.
+
+    An output folder keeps the result, bucketed by reference, and only new captures are read.
+    Without one, the captures of all but the `references`, if there is such a choice, are skipped.
+    """
+    sources = [(DETAIL_READS, [f"{data_dir}/detail_reads.parquet"])]
+    if saved_pages:
+        sources.append((DETAIL_PAGES, [f"{data_dir}/detail_pages.parquet"]))
+
+    def latest(reads: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+        if pages is None:
+            return latest_documents(reads)
+        return latest_of_visits(stored_detail_visits(pages, output_dir), reads)
+
+    if output_dir:
+        table_dir = f"{output_dir}/latest_visits" if saved_pages else f"{output_dir}/latest_reads"
+        order = VISIT_ORDER if saved_pages else READ_ORDER
+        return latest_per_reference(spark, table_dir, sources, latest, order)
+    captures = [spark.read.schema(schema).parquet(*paths) for schema, paths in sources]
+    if references is not None:
+        captures = [staged(of_references(rows, references)) for rows in captures]
+    return latest(*captures)
 
 
 def reject_ledger_keys(keys: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     declared = (
         ledger.groupBy("reference_number")
         .agg(F.min_by("creation_date", F.struct(*WINDOW)).alias("creation_date"))
-        .join(latest_containers(texts).drop("text_id"), "reference_number")
+        .join(latest_containers(texts).drop("text_id", "text_time"), "reference_number")
         .where(F.col("container_number") != "")
     )
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

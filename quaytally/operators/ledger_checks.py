@@ -17,24 +17,26 @@ from quaytally.schemas import (
     LISTING_CELLS,
     WINDOW,
 )
-from quaytally.stores import current_ledger
+from quaytally.stores import current_ledger, in_windows, windows_of
 
 
 def ledger_lookups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every `check` call: is the reference stored in that window, and is it scraped?
 
     The flag is given only if exactly one row matches. With an output folder, the answers come from
-    the ledgers as the jobs on that folder have left them.
+    the ledgers as the jobs on that folder have left them. Only the windows asked about are read.
     """
     calls = spark.read.schema(LEDGER_CALLS).parquet(f"{data_dir}/ledger_calls.parquet")
     ledger = current_ledger(spark, data_dir, output_dir)
 
-    checks = calls.where(F.col("call_type") == "check").select("call_id", *LEDGER_KEY).distinct()
-    stored = ledger.groupBy(*LEDGER_KEY).agg(
-        F.count("*").alias("match_count"), F.bool_or("scraped").alias("scraped")
+    checks = calls.where(F.col("call_type") == "check").select("call_id", *LEDGER_KEY)
+    stored = (
+        ledger.where(in_windows(windows_of(checks)))
+        .groupBy(*LEDGER_KEY)
+        .agg(F.count("*").alias("match_count"), F.bool_or("scraped").alias("scraped"))
     )
     # Once `stored` is rebalanced, adaptive execution can split a key that is checked very often.
-    return checks.join(stored.hint("rebalance"), LEDGER_KEY, "left").select(
+    return checks.distinct().join(stored.hint("rebalance"), LEDGER_KEY, "left").select(
         "call_id",
         *LEDGER_KEY,
         F.coalesce("match_count", F.lit(0)).alias("match_count"),

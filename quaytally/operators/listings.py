@@ -3,13 +3,14 @@
 A crawl reads one branch's listing for one window, newest declaration first and ten rows to a page.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.folders import ensure_checkpoint_dir
+from quaytally.folders import ensure_checkpoint_dir, next_version, scratch_folder
 from quaytally.functions.values import (
     ACCEPTED_STATUS,
     FOLDER_DATE_FORMAT,
@@ -27,7 +28,7 @@ from quaytally.schemas import (
     RUN_WINDOWS,
     WINDOW,
 )
-from quaytally.sources.pages import ROWS_PER_PAGE, listing_rows
+from quaytally.sources.pages import ROWS_PER_PAGE, listing_rows, stored_listing_rows
 
 # A window may end at most a week after its start, so it can hold eight calendar days.
 MAX_WINDOW_SPAN_DAYS = 7
@@ -50,7 +51,7 @@ def validate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
     labels = {
         "day_count": F.greatest(F.col("span_days") + 1, F.lit(0)).cast("bigint"),
-        "folder_name": F.concat_ws(" - ", *(F.date_format(d, FOLDER_DATE_FORMAT) for d in WINDOW)),
+        "folder_name": folder_name(),
         "search_from": F.date_format("window_start", SEARCH_DATE_FORMAT),
         "search_to": F.date_format("window_end", SEARCH_DATE_FORMAT),
     }
@@ -72,6 +73,28 @@ def checked_windows(requests: DataFrame) -> DataFrame:
     )
 
 
+def folder_name() -> Column:
+    """Spell a row's window like `Mar 03 2025 - Mar 10 2025`."""
+    return F.concat_ws(" - ", *(F.date_format(day, FOLDER_DATE_FORMAT) for day in WINDOW))
+
+
+def chosen_requests(
+    spark: SparkSession, data_dir: str, window_ids: Sequence[int]
+) -> DataFrame | None:
+    """Read the requests that a run is limited to, or give None if it names none and is for all.
+
+    An id that is unknown, or whose window is not valid, is an error.
+    """
+    if not window_ids:
+        return None
+    requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
+    chosen = checked_windows(requests).where(F.col("window_id").isin(list(window_ids)))
+    reasons = dict(chosen.select("window_id", "reject_reason").collect())
+    if refused := {at: reason for at in window_ids if (reason := reasons.get(at, "unknown"))}:
+        raise ValueError(f"These requests cannot be served: {refused}")
+    return chosen.select("window_id", *WINDOW)
+
+
 def window_days(requests: DataFrame) -> DataFrame:
     """Spell out each distinct valid window as one row per `day`, so a date joins it by equality.
 
@@ -206,7 +229,7 @@ def crawl_stops(declarations: DataFrame, crawls: DataFrame, requests: DataFrame)
         declarations.groupBy("crawl_id", accepted_on.alias("accepted_on"))
         .agg(F.min("seq").alias("seq"))
         .join(crawls.join(F.broadcast(valid_windows), "window_id"), "crawl_id")
-        .groupBy("crawl_id", "branch", "started_at", *WINDOW)
+        .groupBy("crawl_id", "branch", "started_at", "window_id", *WINDOW)
         .agg(F.min(F.when(is_too_old, F.col("seq"))).alias("stop_seq"))
     )
 
@@ -230,19 +253,97 @@ def apply_crawl_rules(declarations: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
-def crawl_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_resume_points(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Find the crawls that have not reached their stop, and the page at which each must go on.
 
     A crawl goes on at its first missing page. An old row behind such a gap does not finish it.
     """
+    branches = spark.read.schema(BRANCHES).parquet(f"{data_dir}/branches.parquet")
+    unfinished = crawl_progress(spark, data_dir, output_dir).where(~F.col("is_finished"))
+    next_url = F.concat("listing_url", F.col("next_offset").cast("string"))
+    return unfinished.join(branches, "branch", "left").select(
+        "crawl_id", "branch", "pages_read", "next_offset", next_url.alias("next_url")
+    )
+
+
+def plan_listing_crawls(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Cut the requested days that no finished crawl of a branch has covered into new windows.
+
+    A day is due if any request contains it, even one that is too long, and it lies before the day
+    of the latest crawl. A finished crawl covers the days of its window that were over when it
+    started. Each run of open days is cut into windows of eight from its start. Writes
+    `planned_crawls`; nothing is fetched.
+    """
+    crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
+    requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
+    branches = spark.read.schema(BRANCHES).parquet(f"{data_dir}/branches.parquet")
+
+    # Days are counted from 1970. The few dozen requests are merged into spans on the driver.
+    start, end = (F.unix_date(day) for day in WINDOW)
+    day_before = F.unix_date(F.col("started_at").cast("date")) - 1
+    last_due, spans = crawls.agg(F.max(day_before)).first()[0], []
+    due = requests.where(start <= F.lit(last_due)).where(start <= end)
+    for first, last in sorted(due.select(start, F.least(end, F.lit(last_due))).collect()):
+        if spans and first <= spans[-1][1] + 1:
+            spans[-1][1] = max(spans[-1][1], last)
+        else:
+            spans.append([first, last])
+
+    # A branch's set holds each day of the calendar once at most, however often it was crawled.
+    covered = (
+        crawl_progress(spark, data_dir, output_dir)
+        .where(F.col("is_finished") & (start <= day_before))
+        .select("branch", F.explode(F.sequence(start, F.least(end, day_before))).alias("day"))
+        .groupBy("branch")
+        .agg(F.collect_set("day").alias("covered"))
+    )
+    # An open run starts with its span or after a covered day, and ends with it or before one.
+    span, covered_days = F.col("span"), F.coalesce("covered", F.array())
+
+    def open_days(border: Column, step: int) -> Column:
+        beside = F.array_append(F.transform(covered_days, lambda day: day + step), border)
+        in_span = F.filter(beside, lambda day: day.between(span[0], span[1]))
+        return F.sort_array(F.array_except(in_span, covered_days))
+
+    runs = F.arrays_zip(open_days(span[0], 1).alias("first"), open_days(span[1], -1).alias("last"))
+    days = MAX_WINDOW_SPAN_DAYS + 1
+    last_day = F.least(F.col("day") + days - 1, "last")
+    plan = (
+        branches.select("branch", "listing_url")
+        .distinct()
+        .join(covered, "branch", "left")
+        .withColumn("span", F.explode(F.lit(spans).cast("ARRAY<ARRAY<INT>>")))
+        .select("branch", "listing_url", F.inline(runs))
+        .withColumn("day", F.explode(F.sequence("first", "last", F.lit(days))))
+        .withColumns(dict(zip(WINDOW, map(F.date_from_unix_date, ["day", last_day]))))
+        .select(
+            "branch",
+            *WINDOW,
+            (last_day - F.col("day") + 1).cast("bigint").alias("day_count"),
+            folder_name().alias("folder_name"),
+            F.concat("listing_url", F.lit("0")).alias("first_url"),
+        )
+    )
+
+    plan_path = next_version(spark, f"{output_dir or scratch_folder(spark)}/planned_crawls")
+    plan.write.parquet(plan_path)
+    return spark.read.schema(plan.schema).parquet(plan_path)
+
+
+def crawl_progress(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    """Give each crawl of a window with days its `pages_read`, `next_offset` and `is_finished`."""
     cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
     pages = spark.read.schema(LISTING_PAGES).parquet(f"{data_dir}/listing_pages.parquet")
     crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
-    branches = spark.read.schema(BRANCHES).parquet(f"{data_dir}/branches.parquet")
 
     captured = ["crawl_id", "seq", "cells"]
-    rows = typed_declarations(cells.select(*captured).union(listing_rows(pages).select(*captured)))
+    page_rows = stored_listing_rows(pages, output_dir)
+    rows = typed_declarations(cells.select(*captured).union(page_rows.select(*captured)))
     own_page = F.col("seq") - F.pmod("seq", ROWS_PER_PAGE)
     accepted_date = F.when(F.col("status") == ACCEPTED_STATUS, F.col("creation_date"))
     is_read = F.col("is_read")
@@ -264,20 +365,16 @@ def crawl_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     windows = checked_windows(requests).where(F.col("span_days").between(0, MAX_WINDOW_SPAN_DAYS))
     stop_page = F.when(F.col("oldest") < F.col("window_start"), F.col("first_page"))
-    unfinished = (
+    return (
         crawls.join(F.broadcast(windows), "window_id")
         .join(by_oldest_date, "crawl_id")
-        .groupBy("crawl_id", "branch")
+        .groupBy("crawl_id", "branch", "started_at", *WINDOW)
         .agg(
             F.sum("pages_read").alias("pages_read"),
             F.min("first_gap").alias("next_offset"),
             F.min(stop_page).alias("stop_page"),
         )
-        .where(F.col("stop_page").isNull() | (F.col("stop_page") > F.col("next_offset")))
-    )
-    next_url = F.concat("listing_url", F.col("next_offset").cast("string"))
-    return unfinished.join(branches, "branch", "left").select(
-        "crawl_id", "branch", "pages_read", "next_offset", next_url.alias("next_url")
+        .withColumn("is_finished", (F.col("stop_page") <= F.col("next_offset")).eqNullSafe(True))
     )
 
 

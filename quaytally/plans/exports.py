@@ -6,20 +6,22 @@ that has been filed into many times is compacted on the way.
 """
 
 from collections import Counter
+from collections.abc import Sequence
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.folders import (
+    UNMARKED,
+    commit_version,
     ensure_checkpoint_dir,
     keep_folders,
-    newest_version,
     next_version,
     scratch_folder,
 )
 from quaytally.functions.values import LEDGER_FILE_NAME, SEARCH_DATE_FORMAT, folder_window
-from quaytally.operators.listings import MAX_WINDOW_SPAN_DAYS, checked_windows
+from quaytally.operators.listings import MAX_WINDOW_SPAN_DAYS, checked_windows, chosen_requests
 from quaytally.operators.terminals import typed_events
 from quaytally.schemas import (
     BRANCHES,
@@ -32,17 +34,22 @@ from quaytally.schemas import (
 )
 from quaytally.sources.downloads import (
     FINISHED_SUFFIX,
+    LARGE_FILE_BYTES,
     OPTIONAL_COLUMNS,
     describe_exports,
     export_records,
+    open_large_exports,
+    split_records,
 )
 from quaytally.stores import (
+    filed_events,
     filed_slots,
     filing_folders,
+    in_requests,
     in_windows,
+    newest_filing,
     stored_events,
     window_folders,
-    windows_of,
     without_windows,
 )
 
@@ -61,31 +68,46 @@ EXPORT_URL_PATTERN = "https://%s.gate.example/transactions?facility=%s"
 
 
 def land_terminal_exports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    window_ids: Sequence[int] = (),
 ) -> DataFrame:
     """File the finished downloads, a newer one replacing its slot, and return the whole store.
 
-    The first run takes over the records that the `terminal_events` table holds.
+    The first run takes over the records that the `terminal_events` table holds. With `window_ids`,
+    only the downloads for the windows of these requests are filed, and only those are returned.
     """
     output_dir = output_dir or scratch_folder(spark)
+    requests = chosen_requests(spark, data_dir, window_ids)
     downloads = spark.read.schema(EXPORT_FILES).parquet(f"{data_dir}/export_files.parquet")
 
-    earlier = None
-    if not newest_version(spark, f"{output_dir}/events"):
-        earlier = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+    earlier = records_to_take_over(spark, data_dir, output_dir)
+    file_exports(in_requests(downloads, requests), output_dir, earlier)
+    return filed_events(spark, newest_filing(spark, output_dir), requests).select(*RECORD_COLUMNS)
 
-    file_exports(downloads, output_dir, earlier)
-    return stored_events(spark, output_dir).select(*RECORD_COLUMNS)
+
+def records_to_take_over(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame | None:
+    """Give the table `terminal_events` for a store's first filing, and None for any later one."""
+    if newest_filing(spark, output_dir):
+        return None
+    return spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
 
 
 def land_download_folder(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, branch: str = "main"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    branch: str = "main",
+    large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
     """File one branch's `<terminal>.csv` files from window folders, and return the whole store.
 
     Window folders are named like `Mar 03 2025 - Mar 10 2025`. A file's modification time is taken
     as its download time, so a file that was saved again replaces its slot. Files outside such a
-    folder are listed in `stray_files`.
+    folder are listed in `stray_files`. A file above `large_file_bytes` is read by several tasks.
     """
     output_dir = output_dir or scratch_folder(spark)
     files = (
@@ -97,15 +119,18 @@ def land_download_folder(
     file_name = F.substring_index("path", "/", -1)
     exports = files.where(file_name != LEDGER_FILE_NAME).withColumns(folder_window(F.col("path")))
     has_window = F.col("window_start").isNotNull() & F.col("window_end").isNotNull()
-    downloads = exports.where(has_window).select(
+    described = [
         F.xxhash64("path", "modificationTime").alias("export_id"),
         F.lit(branch).alias("branch"),
         F.left(file_name, F.length(file_name) - len(FINISHED_SUFFIX)).alias("terminal"),
         *WINDOW,
         F.col("modificationTime").cast("timestamp_ntz").alias("downloaded_at"),
         file_name.alias("file_name"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
+    ]
+    is_large, text = F.col("length") > large_file_bytes, F.col("content").cast("string")
+    small = exports.where(has_window & ~is_large).select(*described, text.alias("csv_text"))
+    large = exports.where(has_window & is_large).select(*described, F.col("path").alias("location"))
+    downloads = small.unionByName(open_large_exports(large), allowMissingColumns=True)
 
     strays = exports.where(~has_window).select("path")
     strays.write.parquet(next_version(spark, f"{output_dir}/stray_files"))
@@ -119,16 +144,27 @@ def file_exports(downloads: DataFrame, output_dir: str, earlier: DataFrame | Non
     `earlier` are raw records for the first filing to take over. They fill the slots for which they
     are newer than every download. Files that lack a required column are listed in
     `unusable_exports`. The downloads are read twice, to choose and to parse, and never shuffled.
+    Those with a `location` are what `open_large_exports` gave. If nothing is new, nothing is filed.
     """
     spark = downloads.sparkSession
     ensure_checkpoint_dir(spark)
+    filing = newest_filing(spark, output_dir)
     finished = downloads.where(F.col("file_name").endswith(FINISHED_SUFFIX))
     described = describe_exports(finished).checkpoint()
-    unusable = described.where(F.size("missing_columns") > 0)
-    unusable.write.parquet(next_version(spark, f"{output_dir}/unusable_exports"))
-
-    slot_folders, event_folders = filing_folders(spark, output_dir)
-    windows = windows_of(described) if slot_folders else set()
+    is_unusable = F.size("missing_columns") > 0
+    by_window = (
+        described.groupBy(*(F.col(day).cast("string") for day in WINDOW))
+        .agg(F.count("*").alias("files"), F.count_if(is_unusable).alias("unusable"))
+        .collect()
+    )
+    if filing and not by_window:
+        return
+    if any(window.unusable for window in by_window):
+        unusable = described.where(is_unusable)
+        unusable.write.parquet(next_version(spark, f"{output_dir}/unusable_exports"))
+
+    slot_folders, event_folders = filing_folders(spark, filing)
+    windows = {window[:2] for window in by_window if None not in window}
     filings = Counter(window for path in slot_folders for window in window_folders(spark, path))
     crowded = {window for window in windows if filings[window] >= MAX_FILINGS_PER_WINDOW}
 
@@ -138,7 +174,7 @@ def file_exports(downloads: DataFrame, output_dir: str, earlier: DataFrame | Non
     if earlier is not None:
         earlier_slots = earlier.select(*SLOT, "downloaded_at").distinct()
         offers = offers.unionByName(earlier_slots, allowMissingColumns=True)
-    filed = filed_slots(spark, output_dir).where(in_windows(windows))
+    filed = filed_slots(spark, filing).where(in_windows(windows))
     winners = (
         offers.unionByName(filed, allowMissingColumns=True)
         .groupBy(*SLOT)
@@ -150,27 +186,34 @@ def file_exports(downloads: DataFrame, output_dir: str, earlier: DataFrame | Non
     slots_path = next_version(spark, f"{output_dir}/filed_slots")
     keep_folders(spark, slots_path, without_windows(spark, slot_folders, crowded))
     winners.hint("rebalance", *WINDOW).write.partitionBy(*WINDOW).parquet(slots_path, mode="append")
+    if filing and not window_folders(spark, slots_path):
+        return
 
     slots = spark.read.schema(winners.schema).parquet(slots_path)
     download = [*SLOT, "downloaded_at", "export_id"]
     new = slots.where(F.col("is_new")).select(*download).dropna()
-    if described.count() <= MAX_BROADCAST_EXPORTS:
+    if sum(window.files for window in by_window) <= MAX_BROADCAST_EXPORTS:
         records = export_records(finished.join(F.broadcast(new), download, "left_semi"))
     else:
         records = export_records(finished).join(new, download)
     events = typed_events(records).select(*STORED_COLUMNS)
+    if "location" in downloads.columns:
+        large = finished.dropna(subset="location").join(new, download, "left_semi")
+        if (records := split_records(large)) is not None:
+            events = events.unionByName(typed_events(records).select(*STORED_COLUMNS))
     if earlier is not None:
         taken_over = earlier.join(slots.where(F.col("export_id").isNull()), SLOT, "left_semi")
         events = events.unionByName(typed_events(taken_over).select(*STORED_COLUMNS))
     if crowded:
-        in_crowded = stored_events(spark, output_dir).where(in_windows(crowded))
+        in_crowded = filed_events(spark, filing).where(in_windows(crowded))
         carried_on = in_crowded.join(slots.where(F.col("is_new")), SLOT, "left_anti")
         events = events.unionByName(carried_on.select(*STORED_COLUMNS))
 
     events_path = f"{output_dir}/events/{basename(slots_path)}"
     keep_folders(spark, events_path, without_windows(spark, event_folders, crowded))
-    by_folder = events.hint("rebalance", *FOLDERS)
-    by_folder.write.partitionBy(*FOLDERS).parquet(events_path, mode="append")
+    by_folder = events.hint("rebalance", *FOLDERS).write.partitionBy(*FOLDERS)
+    by_folder.options(**UNMARKED).parquet(events_path, mode="append")
+    commit_version(spark, events_path, base=filing)
 
 
 def compact_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,19 +221,22 @@ def compact_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Empty slots stay listed and keep older downloads out. Returns the slots.
     """
-    if len(filing_folders(spark, data_dir)[0]) < 2:
-        return filed_slots(spark, data_dir).drop("version")
+    filing = newest_filing(spark, data_dir)
+    if len(filing_folders(spark, filing)[0]) < 2:
+        return filed_slots(spark, filing).drop("version")
     slots = (
-        filed_slots(spark, data_dir)
+        filed_slots(spark, filing)
         .groupBy(*SLOT)
         .agg(F.max_by(F.struct("downloaded_at", "export_id"), "version").alias("last"))
         .select(*SLOT, "last.*")
     )
-    events = stored_events(spark, data_dir).select(*STORED_COLUMNS).hint("rebalance", *FOLDERS)
+    events = filed_events(spark, filing).select(*STORED_COLUMNS).hint("rebalance", *FOLDERS)
 
     slots_path = next_version(spark, f"{data_dir}/filed_slots")
     slots.hint("rebalance", *WINDOW).write.partitionBy(*WINDOW).parquet(slots_path)
-    events.write.partitionBy(*FOLDERS).parquet(f"{data_dir}/events/{basename(slots_path)}")
+    events_path = f"{data_dir}/events/{basename(slots_path)}"
+    events.write.partitionBy(*FOLDERS).options(**UNMARKED).parquet(events_path)
+    commit_version(spark, events_path, base=filing)
     return spark.read.schema(slots.schema).parquet(slots_path).select(*slots.columns)
 
 
@@ -264,7 +310,7 @@ def export_fetch_manifest(
         downloads.where(F.col("file_name").endswith(FINISHED_SUFFIX))
         .select(*download)
         .union(records.select(*download))
-        .union(filed_slots(spark, output_dir).select(*download))
+        .union(filed_slots(spark, newest_filing(spark, output_dir)).select(*download))
         .groupBy(*SLOT)
         .agg(F.max("downloaded_at").alias("last_downloaded_at"))
     )

@@ -5,21 +5,22 @@ It works out the keys that change, reading only the ledgers of the windows conce
 only the windows in which something did change. A job that stops loses no row.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaytally.folders import ensure_checkpoint_dir, next_version, scratch_folder
 from quaytally.functions.values import ACCEPTED_STATUS, LEDGER_FILE_NAME, RELEASED, folder_window
-from quaytally.operators.containers import latest_containers
-from quaytally.operators.documents import (
-    DOCUMENT_FIELDS,
-    latest_documents,
-    latest_of_pages_and_reads,
-    reject_ledger_keys,
-)
+from quaytally.incremental import references_of
+from quaytally.logs import keep_all
+from quaytally.operators.calls import ANSWER_FIELDS, answer_removes, apply_new_calls
+from quaytally.operators.containers import current_containers
+from quaytally.operators.documents import DOCUMENT_FIELDS, current_documents, reject_ledger_keys
 from quaytally.operators.listings import (
     apply_crawl_rules,
+    chosen_requests,
     crawl_stops,
     typed_declarations,
     window_days,
@@ -27,8 +28,6 @@ from quaytally.operators.listings import (
 from quaytally.schemas import (
     CRAWLS,
     DECLARATION_FIELDS,
-    DETAIL_PAGES,
-    DETAIL_READS,
     LEDGER_CALLS,
     LEDGER_COLUMNS,
     LEDGER_KEY,
@@ -38,17 +37,16 @@ from quaytally.schemas import (
     RUN_WINDOWS,
     WINDOW,
 )
-from quaytally.sources.pages import listing_rows
+from quaytally.sources.pages import stored_listing_rows
 from quaytally.stores import (
-    CALL,
     CRAWL,
     CSV_READ_OPTIONS,
     CSV_WRITE_OPTIONS,
     STORED,
+    Ledgers,
     current_ledger,
-    current_texts,
     in_windows,
-    store_ledger,
+    open_ledgers,
     windows_of,
 )
 
@@ -63,28 +61,28 @@ def crawl_listing_to_ledger(
     """Add the declarations on saved listing pages to the ledger of the window that was crawled.
 
     Writes `ledger`, and `skipped_listing_rows` with the reason for each row that was not added.
-    Returns the resulting ledgers, with `added` true for the new rows.
+    Returns the resulting ledgers, with `added` true for the new rows. A later run on the same
+    output folder parses only the new pages.
     """
     ensure_checkpoint_dir(spark)
-    output_dir = output_dir or scratch_folder(spark)
     pages = spark.read.schema(LISTING_PAGES).parquet(f"{data_dir}/listing_pages.parquet")
     crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
-    stored = current_ledger(spark, data_dir, output_dir)
-    return add_listing_pages(stored, pages, crawls, requests, output_dir)
+    ledgers = open_ledgers(spark, data_dir, output_dir or scratch_folder(spark))
+    return add_listing_rows(ledgers, stored_listing_rows(pages, output_dir), crawls, requests)
 
 
-def add_listing_pages(
-    stored: DataFrame, pages: DataFrame, crawls: DataFrame, requests: DataFrame, output_dir: str
+def add_listing_rows(
+    ledgers: Ledgers, page_rows: DataFrame, crawls: DataFrame, requests: DataFrame
 ) -> DataFrame:
-    """Extend the `stored` ledgers by the rows that the crawls keep, write them, and return them.
+    """Extend the ledgers by the rows of saved pages that the crawls keep, and return them.
 
     All branches share a window's ledger. The first row captured for a key wins even if later ones
     differ, and a stored row comes before them all.
     """
-    spark = pages.sparkSession
+    spark, stored = page_rows.sparkSession, ledgers.rows
     # The rows are used several times, and the HTML should be parsed only once.
-    rows = typed_declarations(listing_rows(pages)).checkpoint()
+    rows = typed_declarations(page_rows).checkpoint()
     stops = crawl_stops(rows, crawls, requests).checkpoint()
     crawled = apply_crawl_rules(rows, stops)
 
@@ -114,8 +112,8 @@ def add_listing_pages(
         .union(added.select(*LEDGER_COLUMNS, "origin", F.lit(True)))
     )
 
-    skipped.write.parquet(next_version(spark, f"{output_dir}/skipped_listing_rows"))
-    store_ledger(ledger, added, output_dir)
+    skipped.write.parquet(next_version(spark, f"{ledgers.output_dir}/skipped_listing_rows"))
+    ledgers.commit(ledger, added)
     return ledger.drop("origin")
 
 
@@ -129,7 +127,8 @@ def backfill_ledger(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or scratch_folder(spark)
     cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
-    stored = current_ledger(spark, data_dir, output_dir).drop("row_id")
+    ledgers = open_ledgers(spark, data_dir, output_dir)
+    stored = ledgers.rows.drop("row_id")
 
     sighting = F.struct("captured_at", "row_id", *DECLARATION_FIELDS)
     stored_keys = stored.where(in_windows(windows_of(requests))).select(*LEDGER_KEY)
@@ -147,25 +146,23 @@ def backfill_ledger(spark: SparkSession, data_dir: str, output_dir: str | None =
         .checkpoint()
     )
 
-    store_ledger(stored.distinct().union(added.select(*stored.columns)), added, output_dir)
+    ledgers.commit(stored.distinct().union(added.select(*stored.columns)), added)
     return added.select(*LEDGER_COLUMNS, "row_id", "refused")
 
 
 def delete_references(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Remove every key that a `remove` call names. Writes `ledger` and returns what remains."""
+    """Remove every key that a `remove` call names. Writes `ledger` and returns what remains.
+
+    A call counts once, so a key that was stored again since an earlier run stays.
+    """
     output_dir = output_dir or scratch_folder(spark)
     calls = spark.read.schema(LEDGER_CALLS).parquet(f"{data_dir}/ledger_calls.parquet")
-    stored = current_ledger(spark, data_dir, output_dir)
-
-    named = calls.where(F.col("call_type") == "remove").select(*LEDGER_KEY)
-    stored_keys = stored.where(in_windows(windows_of(named))).select(*LEDGER_KEY)
-    removed = stored_keys.distinct().join(named.distinct(), LEDGER_KEY)
-    # Once the keys are rebalanced, adaptive execution can split a row that has very many copies.
-    remaining = stored.join(named.distinct().hint("rebalance"), LEDGER_KEY, "left_anti")
+    ledgers = open_ledgers(spark, data_dir, output_dir)
 
-    store_ledger(remaining, removed, output_dir)
+    applied = apply_new_calls(ledgers, calls.where(F.col("call_type") == "remove"), answer_removes)
+    ledgers.commit(applied.rows, applied.changed_keys, *applied.records)
     return current_ledger(spark, data_dir, output_dir).select(*LEDGER_COLUMNS)
 
 
@@ -174,21 +171,21 @@ def replay_ledger_calls(
 ) -> DataFrame:
     """Apply a log of adds and removes to the ledgers in the order in which they were called.
 
-    An add never changes a row that is present, but a key that was removed may be stored again.
-    Writes `refused_adds` and `ledger`. Returns the ledgers with the `call_id` that stored each row.
+    An add never changes a row that is present, but a key that was removed may be stored again. Only
+    the calls that no earlier run has applied count. Commits `ledger` with the records
+    `call_answers` and `refused_adds`. Returns the ledgers with the `call_id` that stored each row.
     """
-    ensure_checkpoint_dir(spark)
-    output_dir = output_dir or scratch_folder(spark)
     calls = spark.read.schema(LEDGER_CALLS).parquet(f"{data_dir}/ledger_calls.parquet")
-    stored = current_ledger(spark, data_dir, output_dir)
-
-    changes = calls.where(F.col("call_type").isin("add", "remove"))
-    answers = answer_calls(changes, stored).checkpoint()
+    ledgers = open_ledgers(spark, data_dir, output_dir or scratch_folder(spark))
 
-    refused = answers.where(F.col("outcome") == "refused")
-    refused_path = next_version(spark, f"{output_dir}/refused_adds")
-    refused.select("call_id", "called_at", *LEDGER_KEY).write.parquet(refused_path)
-    return _apply_answers(answers, stored.distinct(), output_dir).drop("origin")
+    applied = apply_new_calls(ledgers, calls)
+    records, rows = applied.records, applied.rows.distinct()
+    if records:
+        refused = applied.new_answers.where(F.col("outcome") == "refused")
+        listed = refused.select("call_id", "called_at", *LEDGER_KEY)
+        records = [*records, ledgers.extend_record("refused_adds", listed, keep_all)]
+    ledgers.commit(rows, applied.changed_keys, *records)
+    return rows.drop("origin")
 
 
 def answer_ledger_calls(
@@ -196,147 +193,47 @@ def answer_ledger_calls(
 ) -> DataFrame:
     """Answer every add, remove and check from the ledger as all earlier calls have left it.
 
-    Writes `call_answers` and then `ledger`, so a run after a stop gives the same answers, and later
-    lookups see the changes. Returns the answers, which `answer_calls` explains.
+    Commits `ledger` with the record `call_answers`, so later lookups see the changes, and a call
+    that is asked again gets the answer that it got before. `operators.calls` explains the answers.
     """
-    ensure_checkpoint_dir(spark)
-    output_dir = output_dir or scratch_folder(spark)
     calls = spark.read.schema(LEDGER_CALLS).parquet(f"{data_dir}/ledger_calls.parquet")
-    stored = current_ledger(spark, data_dir, output_dir)
-
-    answered = answer_calls(calls, stored).checkpoint()
-    answers = answered.select(
-        "call_id", "call_type", *LEDGER_KEY, "match_count", "scraped", "stored_by", "outcome"
-    )
-
-    answers.write.parquet(next_version(spark, f"{output_dir}/call_answers"))
-    _apply_answers(answered, stored, output_dir)
-    return answers
-
+    ledgers = open_ledgers(spark, data_dir, output_dir or scratch_folder(spark))
 
-def answer_calls(calls: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add to each distinct call what it finds under its key, and its `outcome`.
-
-    `match_count` counts the key's rows just before the call, `scraped` is the flag if there is
-    exactly one, and `stored_by` is the add that stored it, if any did.
-
-    Nothing is replayed one by one. A key holds its `stored` rows until the first remove, and
-    otherwise the first add since the last remove. That deciding call is a maximum over the earlier
-    ones, so it can be found within ranges of even size first, and then from range to range. A key
-    with very many calls is thus spread over many tasks.
-    """
-    kind, order = F.col("call_type"), ["called_at", "call_id"]
-    is_add, is_remove = (kind == "add") & F.col("declaration").isNotNull(), kind == "remove"
-    before = (Window.unboundedPreceding, -1)
-
-    # Most removes up to it, then an add before a remove, and then the earliest: that call decides.
-    in_range = Window.partitionBy(*LEDGER_KEY, "range_id").orderBy(*order)
-    change = F.struct(
-        F.count_if(is_remove).over(in_range).alias("removes"),
-        is_add.alias("is_add"),
-        (-F.row_number().over(in_range)).alias("earliness"),
-        "call_id",
-    )
-    ranges = (
-        calls.distinct()
-        .repartitionByRange(*LEDGER_KEY, *order)
-        .withColumn("range_id", F.spark_partition_id())
-        .withColumn("change", F.when(is_add | is_remove, change))
-        .withColumn("decider_in_range", F.max("change").over(in_range.rowsBetween(*before)))
-        # Both uses below have to see the same cuts.
-        .checkpoint()
-    )
-
-    def across_ranges(name: str) -> Column:
-        removes = F.col(f"{name}.removes") + F.col("earlier_removes")
-        return F.col(name).withField("removes", removes).withField("earliness", -F.col("range_id"))
-
-    earlier_ranges = Window.partitionBy(*LEDGER_KEY).orderBy("range_id").rowsBetween(*before)
-    originals = (
-        stored.where(in_windows(windows_of(ranges)))
-        .groupBy(*LEDGER_KEY)
-        .agg(F.count("*").alias("original_rows"), F.bool_or("scraped").alias("original_flag"))
-    )
-    range_starts = (
-        ranges.groupBy(*LEDGER_KEY, "range_id")
-        .agg(F.max("change").alias("last"))
-        .withColumn("earlier_removes", F.zeroifnull(F.sum("last.removes").over(earlier_ranges)))
-        .withColumn("decider_before_range", F.max(across_ranges("last")).over(earlier_ranges))
-        .join(originals, LEDGER_KEY, "left")
-    )
-
-    decider = F.greatest(F.col("decider_before_range"), across_ranges("decider_in_range"))
-    is_original = F.col("original_rows").isNotNull() & (F.zeroifnull(decider["removes"]) == 0)
-    stored_by = F.when(~is_original & decider["is_add"], decider["call_id"])
-    match_count = F.when(is_original, F.col("original_rows")).otherwise(
-        stored_by.isNotNull().cast("bigint")
-    )
-    is_present = F.col("match_count") > 0
-    outcome = (
-        F.when(kind == "check", F.when(is_present, "cached").otherwise("not_cached"))
-        .when(is_add, F.when(is_present, "refused").otherwise("added"))
-        .when(is_remove, F.when(is_present, "removed").otherwise("not_found"))
-        .otherwise("ignored")
-    )
-    flag = F.when(F.col("match_count") == 1, is_original & F.col("original_flag"))
-    return (
-        ranges.join(range_starts, [*LEDGER_KEY, "range_id"])
-        .withColumns({"match_count": match_count, "stored_by": stored_by})
-        .withColumns({"scraped": flag, "outcome": outcome})
-        .select(*calls.columns, "match_count", "scraped", "stored_by", "outcome")
-    )
-
-
-def _apply_answers(answers: DataFrame, stored: DataFrame, output_dir: str) -> DataFrame:
-    """Store and return the ledgers as each key's last successful add or remove leaves them."""
-    last_changes = (
-        answers.where(F.col("outcome").isin("added", "removed"))
-        .groupBy(*LEDGER_KEY)
-        .agg(F.max(F.struct("called_at", "call_id", "outcome", "declaration")).alias("last"))
-    )
-    added = last_changes.where(F.col("last.outcome") == "added").select(
-        *LEDGER_KEY,
-        "last.declaration.*",
-        F.lit(False).alias("scraped"),
-        F.lit(CALL).alias("origin"),
-        "last.call_id",
-    )
-    # Once the keys are rebalanced, adaptive execution can split a row that has very many copies.
-    changed_keys = last_changes.select(*LEDGER_KEY).hint("rebalance")
-    ledger = (
-        stored.join(changed_keys, LEDGER_KEY, "left_anti")
-        .select(*LEDGER_COLUMNS, "origin")
-        .unionByName(added, allowMissingColumns=True)
-    )
-    store_ledger(ledger, last_changes, output_dir)
-    return ledger
+    applied = apply_new_calls(ledgers, calls)
+    ledgers.commit(applied.rows, applied.changed_keys, *applied.records)
+    asked = applied.all_answers.join(calls.select("call_id").distinct(), "call_id", "left_semi")
+    return asked.select("call_id", "call_type", *LEDGER_KEY, *ANSWER_FIELDS)
 
 
 def process_ledger_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    window_ids: Sequence[int] = (),
 ) -> DataFrame:
     """Check every ledger key against the last visit to its detail page, and prune those that fail.
 
-    Saved pages and browser reads both count as visits; at equal times the page wins. Writes
-    `removed_keys` and then `ledger`. Returns every key with its document or its reason.
+    Saved pages and browser reads both count as visits; at equal times the page wins. With
+    `window_ids`, only the ledgers of these requests are read and changed. Writes `removed_keys` and
+    then `ledger`. Returns every key with its document or its reason.
     """
     ensure_checkpoint_dir(spark)
-    output_dir = output_dir or scratch_folder(spark)
-    pages = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
-    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
-    stored = current_ledger(spark, data_dir, output_dir).distinct()
+    requests = chosen_requests(spark, data_dir, window_ids)
+    ledgers = open_ledgers(spark, data_dir, output_dir or scratch_folder(spark)).within(requests)
+    references = references_of(ledgers.rows) if window_ids else None
+    documents = current_documents(spark, data_dir, output_dir, True, references)
 
-    documents = latest_of_pages_and_reads(pages, reads)
     checked = (
-        reject_ledger_keys(stored.join(documents, "reference_number", "left"))
+        reject_ledger_keys(ledgers.rows.distinct().join(documents, "reference_number", "left"))
         .select(*LEDGER_COLUMNS, "origin", "reject_reason", *DOCUMENT_FIELDS)
         .checkpoint()
     )
 
     is_sound = F.col("reject_reason").isNull()
     removed = checked.where(~is_sound).select(*LEDGER_KEY, "reject_reason")
-    removed.write.parquet(next_version(spark, f"{output_dir}/removed_keys"))
-    store_ledger(checked.where(is_sound), removed, output_dir)
+    removed.write.parquet(next_version(spark, f"{ledgers.output_dir}/removed_keys"))
+    ledgers.commit(checked.where(is_sound), removed)
     return checked.select(*LEDGER_KEY, "reject_reason", *DOCUMENT_FIELDS)
 
 
@@ -394,11 +291,12 @@ def import_ledger_files(
         .select(*LEDGER_COLUMNS, "origin")
         for ending in ("\n", "\r\n")
     )
-    others = current_ledger(spark, None, output_dir).where(~in_windows(windows_of(files)))
+    ledgers = open_ledgers(spark, None, output_dir)
+    others = ledgers.rows.where(~in_windows(windows_of(files)))
 
     strays = files.where(~has_window).select("path")
     strays.write.parquet(next_version(spark, f"{output_dir}/stray_files"))
-    store_ledger(with_lf.union(with_crlf).union(others.drop("row_id")), files, output_dir)
+    ledgers.commit(with_lf.union(with_crlf).union(others.drop("row_id")), files)
     return current_ledger(spark, None, output_dir).select(*LEDGER_COLUMNS)
 
 
@@ -415,10 +313,10 @@ def document_fetch_manifest(
     A page is visited until it shows a release. A PDF is needed while a shipment that has to be
     traced has no container number. Writes `document_fetch_manifest`; nothing is fetched.
     """
-    output_dir = output_dir or scratch_folder(spark)
-    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
-    texts = current_texts(spark, data_dir, output_dir)
     ledger = current_ledger(spark, data_dir, output_dir)
+    documents = current_documents(spark, data_dir, output_dir, saved_pages=False)
+    containers = current_containers(spark, data_dir, output_dir)
+    output_dir = output_dir or scratch_folder(spark)
 
     needs_detail = ~F.col("release_status").eqNullSafe(RELEASED)
     needs_pdf = F.col("needs_container") & (F.coalesce("container_number", F.lit("")) == "")
@@ -428,8 +326,8 @@ def document_fetch_manifest(
         ledger.where(~F.col("scraped"))
         .groupBy("reference_number")
         .agg(F.count_distinct(*WINDOW).alias("window_count"))
-        .join(latest_documents(reads), "reference_number", "left")
-        .join(latest_containers(texts), "reference_number", "left")
+        .join(documents, "reference_number", "left")
+        .join(containers, "reference_number", "left")
         .withColumn("kind", F.explode(kinds))
         .where(F.col("kind").isNotNull())
         .withColumn("url", F.concat(prefix, "reference_number"))

@@ -5,7 +5,9 @@ container that customs has not released also needs a container number with an ar
 of its window. `shipment_outcomes` decides that for all jobs here.
 
 Given an output folder, a job works on the ledgers, exports and decoded PDFs that are stored there.
-Documents come from `detail_reads`, and with `saved_pages` from `detail_pages` as well.
+Documents come from `detail_reads`, and with `saved_pages` from `detail_pages` as well. The output
+folder also keeps each reference's latest document and container, so a later run reads only the
+captures that are new. With `window_ids`, a job covers only the windows of these requests.
 """
 
 from collections.abc import Sequence
@@ -17,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaytally.folders import (
+    UNMARKED,
+    commit_version,
     complete_versions,
     current_folders,
     ensure_checkpoint_dir,
@@ -32,20 +36,23 @@ from quaytally.functions.values import (
     check_digit,
     declared_container,
 )
+from quaytally.incremental import references_of
 from quaytally.operators.containers import (
     ARRIVAL_HORIZON_DAYS,
     PLACEHOLDER_SALTS,
+    current_containers,
     latest_containers,
 )
 from quaytally.operators.documents import (
+    current_documents,
     latest_documents,
-    latest_of_pages_and_reads,
+    latest_of_visits,
     reject_ledger_keys,
 )
-from quaytally.operators.listings import typed_declarations, window_days
+from quaytally.operators.listings import chosen_requests, typed_declarations, window_days
 from quaytally.operators.terminals import typed_events
 from quaytally.plans.exports import file_exports, land_terminal_exports
-from quaytally.plans.ledgers import add_listing_pages, crawl_listing_to_ledger, replay_ledger_calls
+from quaytally.plans.ledgers import add_listing_rows, crawl_listing_to_ledger, replay_ledger_calls
 from quaytally.schemas import (
     CRAWLS,
     DECLARATION_FIELDS,
@@ -62,7 +69,7 @@ from quaytally.schemas import (
     TERMINAL_EVENTS,
     WINDOW,
 )
-from quaytally.sources.pages import detail_visits
+from quaytally.sources.pages import stored_detail_visits, stored_listing_rows
 from quaytally.stores import (
     CSV_READ_OPTIONS,
     STORED_LEDGER,
@@ -70,7 +77,8 @@ from quaytally.stores import (
     current_ledger,
     current_texts,
     in_windows,
-    store_ledger,
+    open_ledgers,
+    store_windows,
     stored_events,
     windows_of,
     without_windows,
@@ -111,53 +119,58 @@ REJECT_REASONS = [
 
 
 def shipment_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, saved_pages: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    saved_pages: bool = False,
+    window_ids: Sequence[int] = (),
 ) -> DataFrame:
     """Report declaration, document, release status, container and arrival for all ledgers.
 
     `checked_date` is the first arrival of a container that had to be traced. Writes `report` by
-    window, and `unreported_keys` with the reason for each key that is left out.
+    window, and `unreported_keys` with the reason for each key that this run leaves out. With
+    `window_ids`, the stored report keeps all other windows, and only the new ones are returned.
     """
     ensure_checkpoint_dir(spark)
-    output_dir = output_dir or scratch_folder(spark)
-    ledger = current_ledger(spark, data_dir, output_dir)
-    documents = current_documents(spark, data_dir, saved_pages)
-    texts = current_texts(spark, data_dir, output_dir)
-    events = current_events(spark, data_dir, output_dir)
-
+    requests = chosen_requests(spark, data_dir, window_ids)
     outcomes = (
-        shipment_outcomes(ledger, documents, texts, events)
+        shipment_outcomes(*current_inputs(spark, data_dir, output_dir, saved_pages, requests))
         .select(*LEDGER_KEY, "report.*", "stage", "reject_reason")
         .hint("rebalance", *WINDOW)
         .checkpoint()
     )
 
-    is_reported = F.col("reject_reason").isNull()
+    output_dir, is_reported = output_dir or scratch_folder(spark), F.col("reject_reason").isNull()
     unreported = outcomes.where(~is_reported).select(*LEDGER_KEY, "stage", "reject_reason")
     unreported.write.parquet(next_version(spark, f"{output_dir}/unreported_keys"))
     report = outcomes.where(is_reported).select(*REPORT_COLUMNS)
-    report_path = next_version(spark, f"{output_dir}/report")
-    report.write.partitionBy(*WINDOW).parquet(report_path)
+    report_path = store_windows(report, f"{output_dir}/report", requests)
     return spark.read.schema(REPORT).parquet(report_path).select(*REPORT_COLUMNS)
 
 
-def current_documents(spark: SparkSession, data_dir: str, saved_pages: bool) -> DataFrame:
-    """Give each reference the document of its latest visit.
-
-    A branch that saves its listing pages saves its detail pages too. So the keys that
-    `crawl_listing_to_ledger` adds have a document only with `saved_pages`.
-    """
-    reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
-    if not saved_pages:
-        return latest_documents(reads)
-    pages = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
-    return latest_of_pages_and_reads(pages, reads)
+def current_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    saved_pages: bool,
+    requests: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Give the ledger, the documents, the containers and the events, as they stand."""
+    ledger = current_ledger(spark, data_dir, output_dir, requests)
+    references = None if requests is None or output_dir else references_of(ledger)
+    return (
+        ledger,
+        current_documents(spark, data_dir, output_dir, saved_pages, references),
+        current_containers(spark, data_dir, output_dir, references),
+        current_events(spark, data_dir, output_dir, requests),
+    )
 
 
 def shipment_outcomes(
     ledger: DataFrame,
     documents: DataFrame,
-    texts: DataFrame,
+    containers: DataFrame,
     events: DataFrame,
     fields: Sequence[str] = SETTLING_FIELDS,
 ) -> DataFrame:
@@ -167,7 +180,7 @@ def shipment_outcomes(
         ledger.groupBy("reference_number")
         .agg(F.collect_set(F.struct(*WINDOW, *fields)).alias("rows"))
         .join(documents, "reference_number", "left")
-        .join(latest_containers(texts), "reference_number", "left")
+        .join(containers.select("reference_number", "container_number"), "reference_number", "left")
         .select("*", F.inline("rows"))
         .drop("rows")
     )
@@ -225,19 +238,24 @@ def settle_shipments(shipments: DataFrame) -> DataFrame:
 
 
 def check_fcl_arrivals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, saved_pages: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    saved_pages: bool = False,
+    window_ids: Sequence[int] = (),
 ) -> DataFrame:
     """Show for each unreleased full-container shipment when its container reached a terminal.
 
     Only the exports of the shipment's own window count, and `arrivals` includes their repeats. A
     shipment without a container number or without an arrival has a `reject_reason`.
     """
-    ledger = current_ledger(spark, data_dir, output_dir)
-    documents = current_documents(spark, data_dir, saved_pages)
-    texts = current_texts(spark, data_dir, output_dir)
-    events = current_events(spark, data_dir, output_dir)
+    requests = chosen_requests(spark, data_dir, window_ids)
+    ledger, documents, containers, events = current_inputs(
+        spark, data_dir, output_dir, saved_pages, requests
+    )
     return (
-        shipment_outcomes(ledger.where(~F.col("scraped")), documents, texts, events)
+        shipment_outcomes(ledger.where(~F.col("scraped")), documents, containers, events)
         .where(F.col("needs_container"))
         .select(
             *LEDGER_KEY,
@@ -277,10 +295,7 @@ def explain_missing_arrivals(
     last one before it.
     """
     ensure_checkpoint_dir(spark)
-    ledger = current_ledger(spark, data_dir, output_dir)
-    documents = current_documents(spark, data_dir, saved_pages)
-    texts = current_texts(spark, data_dir, output_dir)
-    events = current_events(spark, data_dir, output_dir)
+    ledger, documents, containers, events = current_inputs(spark, data_dir, output_dir, saved_pages)
 
     # The events are read once. Even the placeholder is left with one row per window and day.
     kind, number = F.col("point_event"), F.col("container_number")
@@ -298,7 +313,7 @@ def explain_missing_arrivals(
     )
     arrivals = sightings.select("*", "first.*", F.col("day").isNotNull().alias("is_arrival"))
     not_found = (
-        shipment_outcomes(ledger.where(~F.col("scraped")), documents, texts, arrivals)
+        shipment_outcomes(ledger.where(~F.col("scraped")), documents, containers, arrivals)
         .where(F.col("needs_container") & (F.col("reject_reason") == "container_not_found"))
         .select(*LEDGER_KEY, "container_number", "creation_date")
     )
@@ -345,14 +360,11 @@ def window_funnel(
     Each key counts once, under its first reject reason or as reported. A sudden drop in
     `reported_share` points to a failing portal or a missing export.
     """
-    ledger = current_ledger(spark, data_dir, output_dir)
-    documents = current_documents(spark, data_dir, saved_pages)
-    texts = current_texts(spark, data_dir, output_dir)
-    events = current_events(spark, data_dir, output_dir)
+    ledger, documents, containers, events = current_inputs(spark, data_dir, output_dir, saved_pages)
 
     reason = F.col("reject_reason")
     return (
-        shipment_outcomes(ledger, documents, texts, events)
+        shipment_outcomes(ledger, documents, containers, events)
         .groupBy(*WINDOW)
         .agg(
             F.count("*").alias("ledger_keys"),
@@ -377,10 +389,7 @@ def top_waiting_consignees(
     These are the parties to chase first. `at_terminal` counts the waiting shipments that have
     arrived already. Equal counts are ranked by name.
     """
-    ledger = current_ledger(spark, data_dir, output_dir)
-    documents = current_documents(spark, data_dir, saved_pages)
-    texts = current_texts(spark, data_dir, output_dir)
-    events = current_events(spark, data_dir, output_dir)
+    ledger, documents, containers, events = current_inputs(spark, data_dir, output_dir, saved_pages)
 
     unfinished = ledger.where(~F.col("scraped") & F.col("consignee").isNotNull())
     fields = [*SETTLING_FIELDS, "consignee", "number_of_containers"]
@@ -394,7 +403,7 @@ def top_waiting_consignees(
     # many consignees does not end up in one task.
     ranking = Window.partitionBy(*WINDOW).orderBy(F.desc("waiting"), "consignee")
     return (
-        shipment_outcomes(unfinished, documents, texts, events, fields)
+        shipment_outcomes(unfinished, documents, containers, events, fields)
         .where(F.col("needs_container"))
         .groupBy(*WINDOW, "consignee")
         .agg(*(total.alias(name) for name, total in totals.items()))
@@ -413,13 +422,9 @@ def rejected_records(
     `container`. A listing row is a duplicate if it comes first in none of its windows.
     """
     ensure_checkpoint_dir(spark)
-    output_dir = output_dir or scratch_folder(spark)
     cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
-    ledger = current_ledger(spark, data_dir, output_dir)
-    documents = current_documents(spark, data_dir, saved_pages)
-    texts = current_texts(spark, data_dir, output_dir)
-    events = current_events(spark, data_dir, output_dir)
+    ledger, documents, containers, events = current_inputs(spark, data_dir, output_dir, saved_pages)
 
     is_accepted = F.col("status") == ACCEPTED_STATUS
     is_eligible = is_accepted & (F.col("creation_date") == F.col("day"))
@@ -447,7 +452,7 @@ def rejected_records(
         .withColumns({"stage": F.lit("eligibility"), "reject_reason": F.lit("duplicate")})
     )
     rejects = (
-        shipment_outcomes(ledger, documents, texts, events)
+        shipment_outcomes(ledger, documents, containers, events)
         .where(F.col("reject_reason").isNotNull())
         .select("stage", *LEDGER_KEY, "reject_reason")
         .unionByName(ineligible, allowMissingColumns=True)
@@ -455,7 +460,7 @@ def rejected_records(
         .select("stage", "row_id", *LEDGER_KEY, "reject_reason")
     )
 
-    rejects_path = next_version(spark, f"{output_dir}/rejects")
+    rejects_path = next_version(spark, f"{output_dir or scratch_folder(spark)}/rejects")
     rejects.write.partitionBy("stage").parquet(rejects_path)
     return spark.read.schema(rejects.schema).parquet(rejects_path).select(*rejects.columns)
 
@@ -470,14 +475,12 @@ def mark_scraped(
     does not repeat rows. Returns the ledgers with `newly_marked`.
     """
     ensure_checkpoint_dir(spark)
+    _, documents, containers, events = current_inputs(spark, data_dir, output_dir, saved_pages)
     output_dir = output_dir or scratch_folder(spark)
-    ledger = current_ledger(spark, data_dir, output_dir)
-    documents = current_documents(spark, data_dir, saved_pages)
-    texts = current_texts(spark, data_dir, output_dir)
-    events = current_events(spark, data_dir, output_dir)
+    ledgers = open_ledgers(spark, data_dir, output_dir)
 
     outcomes = (
-        shipment_outcomes(ledger, documents, texts, events, ALL_LEDGER_FIELDS)
+        shipment_outcomes(ledgers.rows, documents, containers, events, ALL_LEDGER_FIELDS)
         .select(*LEDGER_COLUMNS, "origin", "report")
         .checkpoint()
     )
@@ -490,7 +493,7 @@ def mark_scraped(
     marked = outcomes.withColumns(flags)
 
     finished.write.parquet(next_version(spark, f"{output_dir}/finished_shipments"))
-    store_ledger(marked, outcomes.where(is_reported), output_dir)
+    ledgers.commit(marked, outcomes.where(is_reported))
     return marked.select(*LEDGER_COLUMNS, "newly_marked")
 
 
@@ -559,6 +562,8 @@ def refresh_report_changes(
     output_dir = output_dir or scratch_folder(spark)
     page_paths = [f"{data_dir}/detail_pages.parquet"] if saved_pages else []
     pages = spark.read.schema(DETAIL_PAGES).parquet(*page_paths)
+    if saved_pages:
+        pages = stored_detail_visits(pages, output_dir)
     reads = spark.read.schema(DETAIL_READS).parquet(f"{data_dir}/detail_reads.parquet")
     ledger = current_ledger(spark, data_dir, output_dir).where(~F.col("scraped"))
     captures = [pages, reads, current_texts(spark, data_dir, output_dir)]
@@ -566,8 +571,8 @@ def refresh_report_changes(
 
     def settle(rows: DataFrame, captured: list[DataFrame], listed: DataFrame) -> DataFrame:
         pages, reads, texts = captured
-        visits = latest_of_pages_and_reads(pages, reads) if saved_pages else latest_documents(reads)
-        outcomes = shipment_outcomes(rows, visits, texts, listed)
+        visits = latest_of_visits(pages, reads) if saved_pages else latest_documents(reads)
+        outcomes = shipment_outcomes(rows, visits, latest_containers(texts), listed)
         return outcomes.where(F.col("reject_reason").isNull()).select(*LEDGER_KEY, "report")
 
     report_dir, inputs_dir = f"{output_dir}/report", f"{output_dir}/report_inputs"
@@ -575,14 +580,8 @@ def refresh_report_changes(
         cutoff = F.lit(first_report_before.isoformat()).cast("timestamp_ntz")
         captures_then = [rows.where(F.col("captured_at") < cutoff) for rows in captures]
         events_then = events.where(F.col("downloaded_at") < cutoff)
-        version = next_version(spark, report_dir)
-        (
-            settle(ledger, captures_then, events_then)
-            .select(*LEDGER_KEY, "report.*")
-            .hint("rebalance", *WINDOW)
-            .write.partitionBy(*WINDOW)
-            .parquet(version)
-        )
+        first_report = settle(ledger, captures_then, events_then).select(*LEDGER_KEY, "report.*")
+        version = store_windows(first_report.hint("rebalance", *WINDOW), report_dir)
         checksums = _input_checksums(ledger, *captures_then, events_then)
         checksums.write.parquet(next_version(spark, f"{inputs_dir}/report_{basename(version)}"))
 
@@ -633,8 +632,10 @@ def refresh_report_changes(
         .union(unchanged_rows.select(*REPORT_COLUMNS))
         .hint("rebalance", *WINDOW)
         .write.partitionBy(*WINDOW)
+        .options(**UNMARKED)
         .parquet(version, mode="append")
     )
+    commit_version(spark, version, base=folders[-1])
     checksums.write.parquet(next_version(spark, f"{inputs_dir}/report_{basename(version)}"))
     return published
 
@@ -705,9 +706,10 @@ def reconcile_from_captures(
     A run starts without ledgers or filed exports and has a folder of its own, `runs/run=N`, with
     `ledger`, the event store, `skipped_listing_rows`, `unreported_keys` and `report`. Starting the
     job after a stop goes on with the unfinished run and skips the stages that it has completed.
+    Only the parsed pages are shared between runs.
     """
     ensure_checkpoint_dir(spark)
-    output_dir = output_dir or scratch_folder(spark)
+    pages_dir, output_dir = output_dir, output_dir or scratch_folder(spark)
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
     crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
     listings = spark.read.schema(LISTING_PAGES).parquet(f"{data_dir}/listing_pages.parquet")
@@ -722,8 +724,8 @@ def reconcile_from_captures(
 
     # Stage 1: listing pages to ledgers.
     if not complete_versions(spark, ledger_dir):
-        no_ledger = current_ledger(spark, None, run_dir)
-        add_listing_pages(no_ledger, listings, crawls, requests, run_dir)
+        no_ledgers = open_ledgers(spark, None, run_dir)
+        add_listing_rows(no_ledgers, stored_listing_rows(listings, pages_dir), crawls, requests)
 
     # Stage 2: downloads to the event store.
     if not complete_versions(spark, f"{run_dir}/events"):
@@ -732,10 +734,11 @@ def reconcile_from_captures(
     # Stage 3: documents and containers. It always starts from the ledgers as stage 1 left them.
     unpruned_path = complete_versions(spark, ledger_dir)[0]
     ledger = spark.read.schema(STORED_LEDGER).options(**CSV_READ_OPTIONS).csv(unpruned_path)
-    documents = latest_documents(detail_visits(details), order=["captured_at", "page_id"])
-    events = stored_events(spark, run_dir)
+    visits = stored_detail_visits(details, pages_dir)
+    documents = latest_documents(visits, order=["captured_at", "page_id"])
+    containers, events = latest_containers(texts), stored_events(spark, run_dir)
     outcomes = (
-        shipment_outcomes(ledger, documents, texts, events, ALL_LEDGER_FIELDS)
+        shipment_outcomes(ledger, documents, containers, events, ALL_LEDGER_FIELDS)
         .select(*LEDGER_COLUMNS, "origin", "report", "stage", "reject_reason")
         .hint("rebalance", *WINDOW)
         .checkpoint()
@@ -744,7 +747,7 @@ def reconcile_from_captures(
     unreported = outcomes.where(is_rejected).select(*LEDGER_KEY, "stage", "reject_reason")
     unreported.write.parquet(next_version(spark, f"{run_dir}/unreported_keys"))
     is_pruned = F.col("stage").eqNullSafe("document")
-    store_ledger(outcomes.where(~is_pruned), outcomes.where(is_pruned), run_dir)
+    open_ledgers(spark, None, run_dir).commit(outcomes.where(~is_pruned), outcomes.where(is_pruned))
 
     # The report comes last and finishes the run.
     report = outcomes.where(~is_rejected).select(*LEDGER_KEY, "report.*")
@@ -760,7 +763,8 @@ def reconcile_current_stores(
 
     The four stages are jobs that can also run alone on the same output folder. Each finished stage
     is noted in `reconciliation_progress`, and a run that was stopped goes on after the last one.
-    Repeating a stage is harmless. Returns what `report_current_stores` returns.
+    Repeating a stage is harmless, as no call is applied twice and no page parsed twice. Returns
+    what `report_current_stores` returns.
     """
     output_dir = output_dir or scratch_folder(spark)
     progress_dir = f"{output_dir}/reconciliation_progress"
@@ -792,14 +796,11 @@ def report_current_stores(
     `origin`, and either its `reject_reason` or its report fields.
     """
     ensure_checkpoint_dir(spark)
+    ledger, documents, containers, events = current_inputs(spark, data_dir, output_dir, True)
     output_dir = output_dir or scratch_folder(spark)
-    ledger = current_ledger(spark, data_dir, output_dir)
-    documents = current_documents(spark, data_dir, saved_pages=True)
-    texts = current_texts(spark, data_dir, output_dir)
-    events = current_events(spark, data_dir, output_dir)
 
     outcomes = (
-        shipment_outcomes(ledger, documents, texts, events, [*SETTLING_FIELDS, "origin"])
+        shipment_outcomes(ledger, documents, containers, events, [*SETTLING_FIELDS, "origin"])
         .select(*LEDGER_KEY, "origin", "stage", "reject_reason", "report.*")
         .hint("rebalance", *WINDOW)
         .checkpoint()
@@ -812,6 +813,6 @@ def report_current_stores(
     )
 
     unreported.write.parquet(next_version(spark, f"{output_dir}/unreported_keys"))
-    report.write.partitionBy(*WINDOW).parquet(next_version(spark, f"{output_dir}/report"))
+    store_windows(report, f"{output_dir}/report")
     counts.write.parquet(next_version(spark, f"{output_dir}/window_counts"))
     return outcomes.drop("stage")

@@ -2,14 +2,22 @@
 
 Spark's CSV reader binds columns by position and takes one header for all files. Here every file is
 a row and is cut up by its own header, with built-in expressions only.
+
+A file that is too large for one task does not become a row. Such files are grouped by their header,
+and each group goes to Spark's CSV reader, which splits a file over many tasks.
 """
 
-from collections.abc import Iterable
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from quaytally.folders import next_version, scratch_folder
+from quaytally.folders import next_version, qualified_uri, scratch_folder
+from quaytally.functions.values import percent_decoded
 from quaytally.schemas import EXPORT_FILES, SLOT
 
 # The columns that an export must have, and what they are called here.
@@ -22,12 +30,18 @@ REQUIRED_COLUMNS = {
 OPTIONAL_COLUMNS = {"Booking": "booking", "Truck": "truck", "Points": "points"}
 # A browser gives a download this ending only once it is complete.
 FINISHED_SUFFIX = ".csv"
+# A file of more bytes than this is read in splits, if its records allow that.
+LARGE_FILE_BYTES = 32 * 2**20
 
 # All quantifiers are possessive, so matching is linear and needs no stack on long records.
 _QUOTED = r'(?:"[^"]*+")*+'
 _FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _FIELD_AND_COMMA = rf"({_QUOTED}[^,]*+),"
+# A line that is one whole record or empty, and that Spark's CSV reader cuts as `_RECORD` does.
+_PLAIN_FIELD = r'(?:(?:"[^"\p{Cntrl}]*+")++|[^",\p{Cntrl}]*+)'
+_PLAIN_LINE = rf"\A(?! ++\r?\z){_PLAIN_FIELD}(?:,{_PLAIN_FIELD})*+\r?\z"
+_SCHEME = r"^\w+:/+"
 
 
 def scan_terminal_exports(
@@ -93,6 +107,70 @@ def export_records(files: DataFrame) -> DataFrame:
     )
 
 
+def open_large_exports(files: DataFrame) -> DataFrame:
+    """Add `csv_text` to a few rows that name a large file by its `location`.
+
+    The files are scanned line by line, in many tasks. One in which every line is a record keeps its
+    location for `split_records`, and gets only its header as text. Any other, such as one with a
+    line break inside a field, cannot be split: it gets its whole text and loses its location.
+    """
+    spark = files.sparkSession
+    # A batch of a terabyte holds some 30,000 such files at most.
+    named = files.collect()
+    line, scanned = F.col("value"), {}
+    if named:
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        scanned = {
+            file.key: file
+            for file in spark.read.text(_patterns(named), lineSep="\n")
+            .select(_file_key(), line, F.when(~line.isin("", "\r"), place).alias("place"))
+            .groupBy("key")
+            .agg(
+                F.min_by(F.rtrim(line, F.lit("\r")), "place").alias("header"),
+                F.bool_and(line.rlike(_PLAIN_LINE)).alias("is_plain"),
+            )
+            .collect()
+        }
+
+    keyed = [(file, _key(spark, file)) for file in named]
+    plain = [(*file, scanned[key].header) for file, key in keyed if scanned[key].is_plain]
+    opened = spark.createDataFrame(plain, f"{files.schema.toNullable().toDDL()}, csv_text STRING")
+    if others := [file for file, key in keyed if not scanned[key].is_plain]:
+        texts = spark.read.text(_patterns(others), wholetext=True).select(_file_key(), line)
+        whole = texts.join(F.broadcast(_keyed(spark, others, files)), "key").drop("key")
+        whole = whole.withColumnRenamed("value", "csv_text").withColumn("location", F.lit(None))
+        opened = opened.unionByName(whole)
+    return opened
+
+
+def split_records(files: DataFrame) -> DataFrame | None:
+    """Do as `export_records` does for opened files with a `location`, but without `record_no`.
+
+    Gives None if none of them has the required columns.
+    """
+    spark, known_columns = files.sparkSession, REQUIRED_COLUMNS | OPTIONAL_COLUMNS
+    positions = _column_positions(F.coalesce("csv_text", F.lit("")), known_columns)
+    described, layouts = files.drop("csv_text"), defaultdict(list)
+    for file, found in files.select(F.struct(*described.columns), positions).collect():
+        if min(found[: len(REQUIRED_COLUMNS)]) >= 0:
+            layouts[tuple(found)].append(file)
+
+    def read(layout: tuple[int, ...], group: list[Row]) -> DataFrame:
+        schema = ", ".join(f"field_{at} STRING" for at in range(max(layout) + 1))
+        fields = {
+            name: F.nullif(f"field_{at}", F.lit("")) if at >= 0 else F.lit(None).cast("string")
+            for name, at in zip(known_columns.values(), layout)
+        }
+        return (
+            spark.read.csv(_patterns(group), schema, header=True, escape='"')
+            .select(_file_key(), *(value.alias(name) for name, value in fields.items()))
+            .join(F.broadcast(_keyed(spark, group, described)), "key")
+            .drop("key")
+        )
+
+    return reduce(DataFrame.union, map(read, layouts, layouts.values())) if layouts else None
+
+
 def describe_exports(files: DataFrame) -> DataFrame:
     """Replace each file's text by `missing_columns`: the required ones that its header lacks."""
     positions = _column_positions(F.coalesce("csv_text", F.lit("")), REQUIRED_COLUMNS)
@@ -102,6 +180,25 @@ def describe_exports(files: DataFrame) -> DataFrame:
     )
 
 
+def _patterns(files: Sequence[Row]) -> list[str]:
+    """Spell the locations so that Spark takes no character of them for a wildcard."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.location) for file in files]
+
+
+def _file_key() -> Column:
+    """Name the file that a row was read from in the way that `_key` does."""
+    return F.regexp_replace(percent_decoded(F.col("_metadata.file_path")), _SCHEME, "").alias("key")
+
+
+def _key(spark: SparkSession, file: Row) -> str:
+    return re.sub(_SCHEME, "", unquote(qualified_uri(spark, file.location)))
+
+
+def _keyed(spark: SparkSession, files: Sequence[Row], like: DataFrame) -> DataFrame:
+    schema = f"{like.schema.toNullable().toDDL()}, key STRING"
+    return spark.createDataFrame([(*file, _key(spark, file)) for file in files], schema)
+
+
 def _column_positions(csv_text: Column, names: Iterable[str]) -> Column:
     """Find each name in a file's header, counting from 0, with -1 for a missing one."""
     header = F.transform(_fields(F.regexp_extract(csv_text, _RECORD, 1)), _unquoted)

@@ -6,6 +6,7 @@ the wanted cell texts and form values come back. A page may even be cut inside a
 """
 
 import re
+from functools import partial
 from html import unescape
 from html.entities import html5
 from xml.etree.ElementTree import Element, SubElement
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.functions.values import SERVER_ERROR_TEXT, WHITE_SPACE
+from quaytally.incremental import parsed_once
 from quaytally.schemas import DETAIL_PAGES, LISTING_PAGES
 
 # Where the portal puts things, counted from 1: the listing grid and its declaration rows, the
@@ -32,28 +34,49 @@ FORM_INPUTS = {
 }
 
 
-def extract_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_listing_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Extract the declaration rows of every saved listing page, with the text of their cells.
 
     Every row in the declaration positions is returned, even a pager, and a page that was saved
-    twice counts twice. `seq` is the row's position in its crawl.
+    twice counts twice. `seq` is the row's position in its crawl. With an output folder, only the
+    pages that `parsed_listing_pages` lacks are parsed.
     """
     pages = spark.read.schema(LISTING_PAGES).parquet(f"{data_dir}/listing_pages.parquet")
-    return listing_rows(pages).select("page_id", "crawl_id", "seq", "cells")
+    return stored_listing_rows(pages, output_dir).select("page_id", "crawl_id", "seq", "cells")
 
 
-def extract_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_detail_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read the error state, the form values and the progress table of every saved detail page.
 
     A missing input or table is null, and an empty one is empty. Later jobs reject a document for
-    the first but not for the second.
+    the first but not for the second. With an output folder, only the pages that
+    `parsed_detail_pages` lacks are parsed.
     """
     pages = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
-    return detail_visits(pages).select(
+    return stored_detail_visits(pages, output_dir).select(
         "page_id", "reference_number", "server_error", *FORM_INPUTS, "release_cells"
     )
 
 
+def stored_listing_rows(pages: DataFrame, output_dir: str | None) -> DataFrame:
+    """Give the `listing_rows` of the pages, parsing each only once per output folder."""
+    if not output_dir:
+        return listing_rows(pages)
+    parse = partial(listing_rows, keep_rowless_pages=True)
+    return parsed_once(pages, parse, f"{output_dir}/parsed_listing_pages").dropna(subset="seq")
+
+
+def stored_detail_visits(pages: DataFrame, output_dir: str | None) -> DataFrame:
+    """Give the `detail_visits` of the pages, parsing each only once per output folder."""
+    if not output_dir:
+        return detail_visits(pages)
+    return parsed_once(pages, detail_visits, f"{output_dir}/parsed_detail_pages")
+
+
 def listing_rows(pages: DataFrame, keep_rowless_pages: bool = False) -> DataFrame:
     """Replace each page by its declaration rows: their `cells`, and their `seq` in the crawl.
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.folders import ensure_checkpoint_dir, next_version, scratch_folder
+from quaytally.logs import extend_log
 from quaytally.functions.values import SERVER_ERROR_TEXT, percent_decoded
-from quaytally.stores import extend_log
 
 
 def decode_pdf_folder(

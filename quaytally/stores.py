@@ -3,6 +3,10 @@
 The ledgers are CSV with a header in `ledger`, in folders by window and by the `origin` of the rows.
 A change writes only the windows that it touches, and keeps the folders of all others.
 
+Some tables have to agree with the ledgers at every moment, such as the calls that were applied to
+them. These are the ledgers' records. A job first writes a new version of each, and then names those
+in the file `_records` of the ledger version. So one commit makes all of them count, or none.
+
 The event store holds the newest export of every slot. Each filing adds one version to two tables:
 `filed_slots` lists the slots that it replaces, and then `events` gets their records. A filing
 counts only once its records are complete, and a slot's records are those of the last filing that
@@ -12,22 +16,30 @@ Until a store has its first version, the input tables `ledger_rows` and `termina
 it. That first version takes them over in full.
 """
 
-from collections.abc import Callable, Collection
-from posixpath import basename
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
+from posixpath import basename, dirname
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaytally.folders import (
+    UNMARKED,
+    commit_version,
+    create_once,
     current_folders,
+    is_file,
     keep_folders,
     list_paths,
     newest_version,
     next_version,
+    read_text,
     version_folders,
-    version_number,
 )
+from quaytally.incremental import read_captures
+from quaytally.logs import write_log
 from quaytally.operators.terminals import typed_events
 from quaytally.schemas import (
     DECLARATION_FIELDS,
@@ -49,6 +61,12 @@ STORED, CRAWL, CALL = "stored", "crawl", "call"
 STORED_LEDGER = f"{LEDGER_ROWS}, origin STRING"
 STREAMED_LEDGER_ROWS = f"{LEDGER_ROWS}, row_id BIGINT"
 
+RECORD_LIST = "_records"
+# The record of rows that a stream has added, until the next change takes them into their windows.
+STREAMED = "streamed_ledger_rows"
+# Marks a ledger version that only has records, and whose rows are still the input table's.
+ON_INPUT_TABLE = "_on_input_table"
+
 _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -83,36 +101,137 @@ STORED_EVENTS = f"""
     event_ts TIMESTAMP_NTZ, is_arrival BOOLEAN, booking STRING, truck STRING, points STRING
 """
 
-# A log merges its latest entries each time that it has gained this many of the same rank.
-LOG_FAN_IN = 8
 
+@dataclass(frozen=True)
+class Ledgers:
+    """The ledgers and their records as one version holds them, and the way to the next version.
+
+    Every row has its `origin`. Streamed rows also carry the `row_id` of their listing row. If
+    another job has committed since `open_ledgers`, a change raises `ConcurrentWriteError`.
+    """
 
-def current_ledger(spark: SparkSession, data_dir: str | None, output_dir: str | None) -> DataFrame:
+    output_dir: str | None
+    version: str | None
+    folders: list[str]
+    records: dict[str, str]
+    rows: DataFrame
+    out_of_scope: DataFrame | None = None
+
+    def within(self, requests: DataFrame | None) -> Self:
+        """Narrow `rows` to the requested windows. A change then leaves all others as they are."""
+        if requests is None:
+            return self
+        others = self.rows.where(~in_windows(windows_of(requests)))
+        return replace(self, rows=in_requests(self.rows, requests), out_of_scope=others)
+
+    def record(self, name: str, schema: str) -> DataFrame:
+        """Read a record as it was committed. It is empty before its first version."""
+        spark = self.rows.sparkSession
+        empty = spark.read.schema(schema).parquet()
+        if name not in self.records:
+            return empty
+        reader = spark.read.schema(schema).option("basePath", f"{self.output_dir}/{name}")
+        return reader.parquet(*version_folders(spark, self.records[name])).select(*empty.columns)
+
+    def extend_record(
+        self,
+        name: str,
+        rows: DataFrame,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> str:
+        """Add rows to a record as `extend_log` does, in a version that a commit has to name."""
+        base = self.records.get(name)
+        folders = version_folders(rows.sparkSession, base) if base else []
+        return write_log(rows, f"{self.output_dir}/{name}", folders, fold, partition_by)
+
+    def commit(self, rows: DataFrame, changed_keys: DataFrame, *record_versions: str) -> None:
+        """Make `rows` the ledgers, given that they differ from these only in `changed_keys`.
+
+        Only the windows of those keys, and of rows that were streamed in, are computed and written:
+        the filter reaches the folders that `rows` reads. A window that lost its last row is simply
+        not kept. If neither a row nor a record changed, nothing is written.
+        """
+        spark, kept, columns = rows.sparkSession, self.folders, [*LEDGER_COLUMNS, "origin"]
+        rows = rows.select(*columns)
+        if self.out_of_scope is not None:
+            rows = rows.union(self.out_of_scope.select(*columns))
+        if kept:
+            streamed = self.record(STREAMED, STREAMED_LEDGER_ROWS)
+            changed = windows_of(changed_keys.select(*WINDOW).union(streamed.select(*WINDOW)))
+            if not changed:
+                return self.commit_records(*record_versions)
+            kept, rows = without_windows(spark, kept, changed), rows.where(in_windows(changed))
+
+        version = next_version(spark, f"{self.output_dir}/ledger")
+        keep_folders(spark, version, kept)
+        # Rebalancing gives a small window one file, and splits a large one over many tasks.
+        (
+            rows.hint("rebalance", *WINDOW)
+            .write.partitionBy(*WINDOW, "origin")
+            .options(**CSV_WRITE_OPTIONS, **UNMARKED)
+            .csv(version, mode="append")
+        )
+        carried = [record for name, record in self.records.items() if name != STREAMED]
+        self._finish(version, [*carried, *record_versions])
+
+    def commit_records(self, *record_versions: str) -> None:
+        """Let new versions of some records count, and keep every stored row."""
+        if record_versions:
+            spark = self.rows.sparkSession
+            version = next_version(spark, f"{self.output_dir}/ledger")
+            keep_folders(spark, version, without_windows(spark, self.folders, set()))
+            if not self.folders:
+                create_once(spark, f"{version}/{ON_INPUT_TABLE}")
+            self._finish(version, [*self.records.values(), *record_versions])
+
+    def _finish(self, version: str, record_versions: list[str]) -> None:
+        spark = self.rows.sparkSession
+        if latest := {basename(dirname(path)): basename(path) for path in record_versions}:
+            lines = (f"{name}/{folder}\n" for name, folder in latest.items())
+            create_once(spark, f"{version}/{RECORD_LIST}", "".join(lines))
+        commit_version(spark, version, base=self.version)
+
+
+def open_ledgers(spark: SparkSession, data_dir: str | None, output_dir: str | None) -> Ledgers:
     """Put together the ledgers as they stand: their stored windows, and what was streamed in since.
 
-    Every row has its `origin`. Streamed rows also carry the `row_id` of their listing row, until
-    the next version takes them over. Without a data folder, a new store starts empty.
+    Without a data folder, a new store starts empty.
     """
-    folders = current_folders(spark, f"{output_dir}/ledger") if output_dir else []
+    version = newest_version(spark, f"{output_dir}/ledger") if output_dir else None
+    has_rows = version and not is_file(spark, f"{version}/{ON_INPUT_TABLE}")
+    folders = version_folders(spark, version) if has_rows else []
     if folders:
         reader = spark.read.schema(STORED_LEDGER).option("basePath", f"{output_dir}/ledger")
         stored = reader.options(**CSV_READ_OPTIONS).csv(folders)
     else:
         paths = [f"{data_dir}/ledger_rows.parquet"] if data_dir else []
         stored = spark.read.schema(LEDGER_ROWS).parquet(*paths).withColumn("origin", F.lit(STORED))
-    ledger = stored.select(*LEDGER_COLUMNS, "origin", F.lit(None).cast("bigint").alias("row_id"))
+    rows = stored.select(*LEDGER_COLUMNS, "origin", F.lit(None).cast("bigint").alias("row_id"))
+
+    ledgers = Ledgers(output_dir, version, folders, committed_records(spark, version), rows)
+    if STREAMED in ledgers.records:
+        streamed = first_streamed_rows(ledgers.record(STREAMED, STREAMED_LEDGER_ROWS))
+        return replace(ledgers, rows=rows.unionByName(streamed.withColumn("origin", F.lit(CRAWL))))
+    return ledgers
+
 
-    batches = current_folders(spark, streamed_rows_dir(spark, output_dir)) if output_dir else []
-    if batches:
-        streamed = first_streamed_rows(spark.read.schema(STREAMED_LEDGER_ROWS).parquet(*batches))
-        ledger = ledger.unionByName(streamed.withColumn("origin", F.lit(CRAWL)))
-    return ledger
+def current_ledger(
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str | None,
+    requests: DataFrame | None = None,
+) -> DataFrame:
+    """Read the rows of the ledgers as they stand, of all windows or of the requested ones."""
+    return in_requests(open_ledgers(spark, data_dir, output_dir).rows, requests)
 
 
-def streamed_rows_dir(spark: SparkSession, output_dir: str) -> str:
-    """Name the log to which a stream adds rows on top of the newest version of the ledgers."""
-    newest = newest_version(spark, f"{output_dir}/ledger") or "version=none"
-    return f"{output_dir}/streamed_ledger_rows/ledger_{basename(newest)}"
+def committed_records(spark: SparkSession, ledger_version: str | None) -> dict[str, str]:
+    """Find the version of each record that counts with a version of the ledgers."""
+    if not ledger_version:
+        return {}
+    lines = read_text(spark, f"{ledger_version}/{RECORD_LIST}").splitlines()
+    return {dirname(line): f"{dirname(dirname(ledger_version))}/{line}" for line in lines}
 
 
 def first_streamed_rows(rows: DataFrame) -> DataFrame:
@@ -121,105 +240,95 @@ def first_streamed_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*LEDGER_KEY).agg(first.alias("first")).select(*LEDGER_KEY, "first.*")
 
 
-def store_ledger(ledger: DataFrame, changed_keys: DataFrame, output_dir: str) -> None:
-    """Make `ledger` the current ledgers, given that it differs from them only in `changed_keys`.
-
-    Only the windows of those keys, and of rows that were streamed in, are computed and written:
-    the filter reaches the folders that `ledger` reads. A window that lost its last row is simply
-    not kept. If nothing changed, nothing is written.
-    """
-    spark, ledger_dir = ledger.sparkSession, f"{output_dir}/ledger"
-    kept = current_folders(spark, ledger_dir)
-    if kept:
-        batches = current_folders(spark, streamed_rows_dir(spark, output_dir))
-        streamed = spark.read.schema(STREAMED_LEDGER_ROWS).parquet(*batches)
-        changed = windows_of(changed_keys.select(*WINDOW).union(streamed.select(*WINDOW)))
-        if not changed:
-            return
-        kept, ledger = without_windows(spark, kept, changed), ledger.where(in_windows(changed))
-
-    version = next_version(spark, ledger_dir)
-    keep_folders(spark, version, kept)
-    # Rebalancing gives a small window one file, and splits a large one over many tasks.
-    (
-        ledger.select(*LEDGER_COLUMNS, "origin")
-        .hint("rebalance", *WINDOW)
-        .write.partitionBy(*WINDOW, "origin")
-        .options(**CSV_WRITE_OPTIONS)
-        .csv(version, mode="append")
-    )
+def newest_filing(spark: SparkSession, output_dir: str | None) -> str | None:
+    return newest_version(spark, f"{output_dir}/events") if output_dir else None
 
 
-def filing_folders(spark: SparkSession, output_dir: str) -> tuple[list[str], list[str]]:
-    """List the folders of `filed_slots` and of `events`, as the last complete filing left them."""
-    filing = newest_version(spark, f"{output_dir}/events")
+def filing_folders(spark: SparkSession, filing: str | None) -> tuple[list[str], list[str]]:
+    """List the folders of `filed_slots` and of `events`, as a complete filing left them."""
     if not filing:
         return [], []
-    slots = f"{output_dir}/filed_slots/{basename(filing)}"
+    slots = f"{dirname(dirname(filing))}/filed_slots/{basename(filing)}"
     return version_folders(spark, slots), version_folders(spark, filing)
 
 
-def filed_slots(spark: SparkSession, output_dir: str) -> DataFrame:
+def filed_slots(spark: SparkSession, filing: str | None) -> DataFrame:
     """List the slots of the filings that are still in use, each with the filing's `version`."""
-    folders, _ = filing_folders(spark, output_dir)
+    folders, _ = filing_folders(spark, filing)
     if not folders:
         return spark.createDataFrame([], FILED_SLOTS).limit(0)
-    reader = spark.read.schema(FILED_SLOTS).option("basePath", f"{output_dir}/filed_slots")
+    reader = spark.read.schema(FILED_SLOTS).option("basePath", dirname(folders[-1]))
     return reader.parquet(*folders)
 
 
-def stored_events(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Merge the filings, leaving out the records of slots that were filed again later."""
-    _, folders = filing_folders(spark, output_dir)
+def filed_events(
+    spark: SparkSession, filing: str | None, requests: DataFrame | None = None
+) -> DataFrame:
+    """Merge a filing with those before it, leaving out the slots that were filed again later."""
+    _, folders = filing_folders(spark, filing)
     if not folders:
         return spark.createDataFrame([], STORED_EVENTS).limit(0)
-    reader = spark.read.schema(STORED_EVENTS).option("basePath", f"{output_dir}/events")
+    reader = spark.read.schema(STORED_EVENTS).option("basePath", dirname(filing))
     # The folder of an empty name reads as null, and a terminal is never null.
-    events = reader.parquet(*folders).fillna({"terminal": ""})
+    events = in_requests(reader.parquet(*folders), requests).fillna({"terminal": ""})
     if len(folders) == 1:
         return events
     replaced = (
-        filed_slots(spark, output_dir)
+        in_requests(filed_slots(spark, filing), requests)
         .withColumn("last_version", F.max("version").over(Window.partitionBy(*SLOT)))
         .where(F.col("version") < F.col("last_version"))
     )
     return events.join(replaced, [*SLOT, "version"], "left_anti")
 
 
-def current_events(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+def stored_events(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read the event store as it stands."""
+    return filed_events(spark, newest_filing(spark, output_dir))
+
+
+def current_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None, requests: DataFrame | None = None
+) -> DataFrame:
     """Take the typed events from the store, or from `terminal_events` while there is no store."""
-    if output_dir and newest_version(spark, f"{output_dir}/events"):
-        return stored_events(spark, output_dir)
+    if filing := newest_filing(spark, output_dir):
+        return filed_events(spark, filing, requests)
     records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
-    return typed_events(records)
+    return typed_events(in_requests(records, requests))
 
 
-def current_texts(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    """Take the table `declaration_texts` together with the PDFs that were decoded here."""
+def text_folders(spark: SparkSession, data_dir: str, output_dir: str | None) -> list[str]:
+    """List the table `declaration_texts` together with the PDFs that were decoded here."""
     decoded = current_folders(spark, f"{output_dir}/declaration_texts") if output_dir else []
-    texts = spark.read.schema(DECLARATION_TEXTS).parquet(f"{data_dir}/declaration_texts.parquet")
-    if decoded:
-        texts = texts.unionByName(spark.read.schema(DECLARATION_TEXTS).parquet(*decoded))
-    return texts
+    return [f"{data_dir}/declaration_texts.parquet", *decoded]
 
 
-def extend_log(rows: DataFrame, table_dir: str, fold: Callable[[DataFrame], DataFrame]) -> None:
-    """Add a batch of rows to a log, whose `current_folders` hold all that was added so far.
+def current_texts(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    return read_captures(spark, DECLARATION_TEXTS, text_folders(spark, data_dir, output_dir))
 
-    Every 8th version also takes in the seven before it, every 64th the 63 before it, and so on,
-    with `fold` dropping the rows that others of them supersede. After n batches the log has about
-    log n folders, and each row has been written about log n times.
-    """
+
+def store_windows(rows: DataFrame, table_dir: str, requests: DataFrame | None = None) -> str:
+    """Write a table by window. With `requests`, only their windows are replaced."""
     spark = rows.sparkSession
-    folders, version = current_folders(spark, table_dir), next_version(spark, table_dir)
-    number, span = version_number(version), 1
-    while number % (span * LOG_FAN_IN) == 0:
-        span *= LOG_FAN_IN
-    kept = [folder for folder in folders if version_number(folder) <= number - span]
-    if merged := folders[len(kept) :]:
-        rows = fold(spark.read.schema(rows.schema).parquet(*merged).union(rows))
-    keep_folders(spark, version, kept)
-    rows.write.parquet(version, mode="append")
+    base = newest_version(spark, table_dir)
+    version, writer = next_version(spark, table_dir), rows.write.partitionBy(*WINDOW)
+    if requests is not None and base:
+        others = without_windows(spark, version_folders(spark, base), windows_of(requests))
+        keep_folders(spark, version, others)
+    writer.options(**UNMARKED).parquet(version, mode="append")
+    commit_version(spark, version, base)
+    return version
+
+
+def in_requests(rows: DataFrame, requests: DataFrame | None) -> DataFrame:
+    """Keep the rows in the windows of some requests, or all rows if there is no such choice.
+
+    There are only a few dozen requests. Spark uses their broadcast to prune partitions dynamically,
+    so the files in a store's other window folders are never opened.
+    """
+    if requests is None:
+        return rows
+    windows = F.broadcast(requests.select(*WINDOW))
+    return rows.join(windows, WINDOW, "left_semi").select(*rows.columns)
 
 
 def windows_of(rows: DataFrame) -> set[WindowDates]:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from quaytally.folders import current_folders, ensure_checkpoint_dir, next_version, scratch_folder
 from quaytally.functions.values import PLACEHOLDER_CONTAINER, declared_container, hour_start
+from quaytally.logs import extend_log
 from quaytally.operators.terminals import ARRIVAL, typed_events
 from quaytally.schemas import DECLARATION_TEXTS, TERMINAL_EVENTS
-from quaytally.stores import extend_log
 from quaytally.streaming.ingest import distinct_stream, plan_batches
 
 # A text matches the arrivals of its container from this many days before it to as many after. The

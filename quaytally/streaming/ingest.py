@@ -5,46 +5,56 @@ those tables: a reference that was deleted from a ledger is accepted again.
 """
 
 import math
-import zlib
 from collections.abc import Iterator
+from functools import partial
 from posixpath import basename
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.folders import (
     count_paths,
     create_folder,
-    current_folders,
     ensure_checkpoint_dir,
     is_file,
     newest_version,
     next_version,
-    qualified_uri,
+    retried,
     scratch_folder,
 )
 from quaytally.functions.values import ACCEPTED_STATUS, percent_decoded
 from quaytally.operators.listings import checked_windows, typed_declarations
-from quaytally.plans.exports import BOOKING_COLUMNS, RECORD_COLUMNS, file_exports
+from quaytally.plans.exports import (
+    BOOKING_COLUMNS,
+    RECORD_COLUMNS,
+    file_exports,
+    records_to_take_over,
+)
 from quaytally.schemas import (
     CRAWLS,
     EXPORT_FILES,
     LEDGER_KEY,
     LISTING_CELLS,
     RUN_WINDOWS,
-    TERMINAL_EVENTS,
+    WINDOW,
+)
+from quaytally.sources.downloads import FINISHED_SUFFIX, LARGE_FILE_BYTES, open_large_exports
+from quaytally.sources.folder_stream import (
+    FILES_PER_PIECE,
+    journal_new_files,
+    list_files,
+    read_journal,
 )
-from quaytally.sources.downloads import FINISHED_SUFFIX
 from quaytally.stores import (
+    STREAMED,
+    Ledgers,
     current_ledger,
-    extend_log,
     first_streamed_rows,
     in_windows,
+    newest_filing,
+    open_ledgers,
     stored_events,
-    streamed_rows_dir,
-    windows_of,
 )
 
 # A backlog is worked off in at least so many batches, so that a stop loses only part of the work.
@@ -54,12 +64,19 @@ MAX_FILES_PER_CORE = 8
 # By default, a stream ignores a file whose modification time is a week behind the newest one's.
 ANY_FILE_AGE = "365000d"
 
-BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# The ledgers' record of accepted listing rows whose window is not known yet.
+WAITING = "waiting_listing_rows"
+WAITING_ROWS = """
+    row_id BIGINT, crawl_id BIGINT, reference_number STRING, status STRING,
+    document_declaration_type STRING, consignee STRING, waybill STRING, number_of_containers BIGINT,
+    document_number STRING, creation_date DATE
+"""
+
 # Where a download lies, as in
 # `branch=north/terminal=quay/2024-03-04_2024-03-10/2024-03-11T120000_17.csv`. The file is named
 # after the time of the download, which may have a fraction of a second, and the export's id.
 DOWNLOAD_PATH = (
-    r"/branch=([^/]*)/terminal=([^/]*)/(\d{4}-\d\d-\d\d)_(\d{4}-\d\d-\d\d)"
+    r"(?:\A|/)branch=([^/]*)/terminal=([^/]*)/(\d{4}-\d\d-\d\d)_(\d{4}-\d\d-\d\d)"
     r"/(\d{4}-\d\d-\d\dT\d\d)(\d\d)(\d\d(?:\.\d+)?)_(-?\d+)\.csv\z"
 )
 
@@ -124,8 +141,11 @@ def stream_terminal_exports(
     folder, options = plan_batches(spark, table_path, EXPORT_FILES, output_dir)
     downloads = spark.readStream.schema(EXPORT_FILES).options(**options).parquet(folder)
 
+    def file_batch(batch: DataFrame, batch_id: int) -> None:
+        retried(lambda: file_exports(batch, output_dir))
+
     (
-        downloads.writeStream.foreachBatch(lambda batch, _: file_exports(batch, output_dir))
+        downloads.writeStream.foreachBatch(file_batch)
         .option("checkpointLocation", f"{output_dir}/checkpoints/terminal_exports")
         .trigger(availableNow=True)
         .start()
@@ -141,25 +161,28 @@ def watch_download_folder(
     *,
     download_dir: str = "",
     files_per_batch: int = 20_000,
+    large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
     """File the CSV downloads that have appeared in a folder, and return the store with bookings.
 
     The folder is `download_dir`, by default `downloads` in the data folder. A file lies in it like
     `branch=north/terminal=quay/2024-03-04_2024-03-10/2024-03-11T120000_17.csv`, which gives its
     slot, its download time and its export id; names may have percent escapes. Until a file has that
-    ending it is ignored, and afterwards it is read once. Finished files that lie elsewhere are
-    listed in `stray_files`. A new store first takes over the table `terminal_events`.
+    ending it is ignored, and afterwards it is read once, by several tasks if it is larger than
+    `large_file_bytes`. Finished files that lie elsewhere, or that have gone before they were read,
+    are listed in `stray_files`. A new store first takes over the table `terminal_events`.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_folder(spark)
     download_dir = download_dir or f"{data_dir}/downloads"
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILES)
-        .options(pathGlobFilter=f"*{FINISHED_SUFFIX}", recursiveFileLookup=True)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .load(download_dir)
-    )
+    journal_dir = f"{output_dir}/checkpoints/download_journal"
+
+    files_per_core = math.ceil(files_per_batch / spark.sparkContext.defaultParallelism)
+    files_per_piece = min(files_per_core, FILES_PER_PIECE)
+    finished = list_files(spark, download_dir).where(F.col("path").endswith(FINISHED_SUFFIX))
+    journal_new_files(finished, journal_dir, files_per_piece)
+    pieces_per_batch = files_per_batch // files_per_piece
+    files = read_journal(spark, download_dir, journal_dir, pieces_per_batch, large_file_bytes)
 
     part = [F.regexp_extract("path", DOWNLOAD_PATH, group) for group in range(9)]
     named_by_path = {
@@ -172,82 +195,67 @@ def watch_download_folder(
     }
     has_slot = F.concat(*(F.col(name).cast("string") for name in named_by_path)).isNotNull()
 
-    def file_downloads(batch: DataFrame, earlier: DataFrame | None = None) -> None:
-        # Opening many small files is slow, so a batch is held for the steps that use it.
-        downloads = batch.select(
-            "path",
-            *(value.alias(name) for name, value in named_by_path.items()),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("content").cast("string").alias("csv_text"),
-        ).persist()
-        try:
-            strays = downloads.where(~has_slot).select("path")
-            strays.write.parquet(next_version(spark, f"{output_dir}/stray_files"))
-            file_exports(downloads.where(has_slot), output_dir, earlier)
-        finally:
-            downloads.unpersist()
-
-    # Spark's readers skip files of no bytes, but such a download empties its slot like any other.
-    empties_dir = f"{output_dir}/empty_downloads"
-    noted = spark.read.schema("path STRING").parquet(*current_folders(spark, empties_dir))
-    empties = _empty_downloads(spark, download_dir).subtract(noted).checkpoint()
-    earlier = None
-    if not newest_version(spark, f"{output_dir}/events"):
-        earlier = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
-    if earlier is not None or not empties.isEmpty():
-        file_downloads(empties.withColumn("content", F.lit("")), earlier)
-        extend_log(empties, empties_dir, fold=lambda paths: paths.distinct())
-
-    (
-        files.writeStream.foreachBatch(lambda batch, _: file_downloads(batch))
-        .option("checkpointLocation", f"{output_dir}/checkpoints/download_folder")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    described = [
+        *(value.alias(name) for name, value in named_by_path.items()),
+        F.substring_index("path", "/", -1).alias("file_name"),
+    ]
+    reason = F.when(F.isnull("size"), "vanished").when(~has_slot, "no_slot")
+    earlier = partial(records_to_take_over, spark, data_dir, output_dir)
+
+    def file_downloads(batch: DataFrame, batch_id: int | None = None) -> None:
+        # Opening many small files is slow, so a batch is read once for the steps that use it.
+        text = F.col("content").cast("string").alias("csv_text")
+        files = batch.select("path", *described, reason.alias("reason"), text).checkpoint()
+        is_stray, is_large = F.isnotnull("reason"), F.isnull("reason") & F.isnull("csv_text")
+        strays, large = files.agg(F.count_if(is_stray), F.count_if(is_large)).first()
+        if strays:
+            listed = files.where(is_stray).select("path", "reason")
+            listed.write.parquet(next_version(spark, f"{output_dir}/stray_files"))
+
+        downloads = files.where(~is_stray & ~is_large).drop("path", "reason")
+        if large:
+            location = F.concat(F.lit(f"{download_dir}/"), "path").alias("location")
+            named = files.where(is_large).select(*named_by_path, "file_name", location)
+            downloads = downloads.unionByName(open_large_exports(named), allowMissingColumns=True)
+
+        retried(lambda: file_exports(downloads, output_dir, earlier()))
+
+    writer = files.writeStream.foreachBatch(file_downloads)
+    query = writer.option("checkpointLocation", f"{output_dir}/checkpoints/download_folder").start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if not newest_filing(spark, output_dir):
+        file_downloads(spark.read.schema(files.schema).parquet())
     return stored_events(spark, output_dir).select(*RECORD_COLUMNS, *BOOKING_COLUMNS)
 
 
-def _empty_downloads(spark: SparkSession, download_dir: str) -> DataFrame:
-    """List the `path` of each finished file of no bytes. Tasks share out the branches' folders."""
-    folder_uri = qualified_uri(spark, download_dir)
-    # Each task lists the top folder for itself, so more tasks would only repeat that.
-    tasks = min(spark.sparkContext.defaultParallelism, 64)
-
-    def list_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shares = {share for batch in batches for share in batch["id"].to_pylist()}
-        storage, folder = FileSystem.from_uri(folder_uri)
-        for entry in storage.get_file_info(FileSelector(folder)):
-            if zlib.crc32(entry.path.encode()) % tasks in shares:
-                files = [entry]
-                if entry.type == FileType.Directory:
-                    files = storage.get_file_info(FileSelector(entry.path, recursive=True))
-                paths = [file.path for file in files if file.is_file and file.size == 0]
-                yield pa.record_batch({"path": pa.array(paths, pa.string())})
-
-    empty_files = spark.range(tasks, numPartitions=tasks).mapInArrow(list_share, "path STRING")
-    return empty_files.where(F.col("path").endswith(FINISHED_SUFFIX))
-
-
 def stream_ledger_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the listing rows that are new since the last run into the ledger of their crawl.
 
     A stored row never changes. Among streamed rows the lowest `row_id` wins, even if its file comes
-    late, so a batch that is repeated after a stop adds nothing. Writes `streamed_ledger_rows`, and
-    `unparsable_listing_rows` by batch. Returns the ledgers, with the `row_id` of each streamed row.
+    late, so a batch that is repeated after a stop adds nothing. A row whose crawl or request is not
+    known yet waits, and every later run tries it again before it takes in new rows.
+
+    Each batch commits the records `streamed_ledger_rows` and `waiting_listing_rows`, and writes
+    `unparsable_listing_rows`. Returns the ledgers, with the `row_id` of each streamed row.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_folder(spark)
-    crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
-    requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
     table_path = f"{data_dir}/listing_cells.parquet"
     folder, options = plan_batches(spark, table_path, LISTING_CELLS, output_dir)
     cells = spark.readStream.schema(LISTING_CELLS).options(**options).parquet(folder)
+    windows = _crawl_windows(spark, data_dir)
 
-    valid_windows = checked_windows(requests).where(F.col("reject_reason").isNull())
-    crawl_windows = crawls.join(F.broadcast(valid_windows), "window_id")
+    def retry_waiting_rows() -> None:
+        ledgers = open_ledgers(spark, data_dir, output_dir)
+        waiting = ledgers.record(WAITING, WAITING_ROWS)
+        known = windows.where(F.col("is_requested"))
+        if WAITING in ledgers.records and not waiting.join(known, "crawl_id", "semi").isEmpty():
+            _take_in(ledgers, waiting.distinct(), windows, replace_waiting=True)
 
     def extend_ledger(rows: DataFrame, batch_id: int) -> None:
         rejects_dir = f"{output_dir}/unparsable_listing_rows/batch={batch_id}"
@@ -256,28 +264,10 @@ def stream_ledger_ingest(
                 "row_id", "crawl_id", "reference_number", "reject_reason"
             )
             unparsable.write.parquet(next_version(spark, rejects_dir))
+        accepted = rows.where(F.col("status") == ACCEPTED_STATUS)
+        retried(lambda: _take_in(open_ledgers(spark, data_dir, output_dir), accepted, windows))
 
-        qualifying = (
-            rows.where(F.col("status") == ACCEPTED_STATUS)
-            .join(crawl_windows, "crawl_id")
-            .where(F.col("creation_date").between(F.col("window_start"), F.col("window_end")))
-            .withColumn("scraped", F.lit(False))
-        )
-        candidates = first_streamed_rows(qualifying).checkpoint()
-        # Only the ledgers of the batch's windows are read. A stored row comes before every id.
-        holders = (
-            current_ledger(spark, data_dir, output_dir)
-            .where(in_windows(windows_of(candidates)))
-            .groupBy(*LEDGER_KEY)
-            .agg(F.min(F.coalesce("row_id", F.lit(-(2**63)))).alias("held_by"))
-        )
-        added = (
-            candidates.join(holders, LEDGER_KEY, "left")
-            .where(F.col("held_by").isNull() | (F.col("row_id") < F.col("held_by")))
-            .drop("held_by")
-        )
-        extend_log(added, streamed_rows_dir(spark, output_dir), fold=first_streamed_rows)
-
+    retried(retry_waiting_rows)
     (
         typed_declarations(cells)
         .writeStream.foreachBatch(extend_ledger)
@@ -287,3 +277,71 @@ def stream_ledger_ingest(
         .awaitTermination()
     )
     return current_ledger(spark, data_dir, output_dir).drop("origin").distinct()
+
+
+def list_waiting_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List the streamed listing rows that wait for their crawl, or for its requested window.
+
+    `waiting_for` is null for a row that the next run of `stream_ledger_ingest` will take in.
+    """
+    waiting = open_ledgers(spark, data_dir, output_dir).record(WAITING, WAITING_ROWS).distinct()
+    is_requested = F.col("is_requested")
+    waiting_for = F.when(is_requested.isNull(), "crawl").when(~is_requested, "window")
+    return waiting.join(_crawl_windows(spark, data_dir), "crawl_id", "left").select(
+        *waiting.columns, waiting_for.alias("waiting_for")
+    )
+
+
+def _crawl_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each crawl whether its window `is_requested`, and give its dates if it is valid."""
+    crawls = spark.read.schema(CRAWLS).parquet(f"{data_dir}/crawls.parquet")
+    requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
+    windows = checked_windows(requests).withColumn("is_requested", F.lit(True))
+    return crawls.join(F.broadcast(windows), "window_id", "left").select(
+        "crawl_id",
+        F.isnotnull("is_requested").alias("is_requested"),
+        *(F.when(F.isnull("reject_reason"), F.col(day)).alias(day) for day in WINDOW),
+    )
+
+
+def _take_in(
+    ledgers: Ledgers, accepted: DataFrame, crawl_windows: DataFrame, replace_waiting: bool = False
+) -> None:
+    """Add accepted rows to their ledgers or to the waiting rows, both in one commit."""
+    has_to_wait = ~F.col("is_requested").eqNullSafe(True)
+    is_in_window = F.col("creation_date").between(F.col("window_start"), F.col("window_end"))
+    columns = ledgers.record(WAITING, WAITING_ROWS).columns
+    rows = (
+        accepted.select(*columns)
+        .join(crawl_windows, "crawl_id", "left")
+        .where(has_to_wait | is_in_window)
+        .checkpoint()
+    )
+    # The rows that have to wait are those without a window.
+    dates = rows.select(*(F.col(day).cast("string") for day in WINDOW))
+    windows = set(map(tuple, dates.distinct().collect()))
+    any_waiting, records = (None, None) in windows, []
+    waiting = rows.where(has_to_wait).select(*columns)
+    if replace_waiting:
+        records.append(next_version(rows.sparkSession, f"{ledgers.output_dir}/{WAITING}"))
+        waiting.write.parquet(records[-1])
+    elif any_waiting:
+        records.append(ledgers.extend_record(WAITING, waiting, fold=lambda log: log.distinct()))
+
+    if windows := windows - {(None, None)}:
+        # Only the ledgers of these windows are read. A stored row comes before every id.
+        holders = (
+            ledgers.rows.where(in_windows(windows))
+            .groupBy(*LEDGER_KEY)
+            .agg(F.min(F.coalesce("row_id", F.lit(-(2**63)))).alias("held_by"))
+        )
+        added = (
+            first_streamed_rows(rows.where(~has_to_wait).withColumn("scraped", F.lit(False)))
+            .join(holders, LEDGER_KEY, "left")
+            .where(F.col("held_by").isNull() | (F.col("row_id") < F.col("held_by")))
+            .drop("held_by")
+        )
+        records.append(ledgers.extend_record(STREAMED, added, fold=first_streamed_rows))
+    ledgers.commit_records(*records)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from quaytally.folders import current_folders, ensure_checkpoint_dir, next_version, scratch_folder
 from quaytally.functions.values import FULL_CONTAINER, RELEASED, hour_start, release_status
+from quaytally.logs import extend_log
 from quaytally.operators.containers import latest_containers
 from quaytally.operators.documents import latest_documents
 from quaytally.plans.reports import settle_shipments, trace_containers
 from quaytally.schemas import DETAIL_READS, LEDGER_KEY
-from quaytally.stores import current_events, current_ledger, current_texts, extend_log
+from quaytally.stores import current_events, current_ledger, current_texts
 from quaytally.streaming.ingest import distinct_stream, plan_batches
 
 OVERDUE_AFTER_DAYS = 14
@@ -171,7 +172,7 @@ def stream_shipment_report(
         ledger.where(~F.col("scraped"))
         .select(*LEDGER_KEY, "status", "document_number", "creation_date", "scraped")
         .distinct()
-        .join(latest_containers(texts).drop("text_id"), "reference_number", "left")
+        .join(latest_containers(texts).drop("text_id", "text_time"), "reference_number", "left")
     )
     traced = (
         trace_containers(unfinished, events)

@@ -93,7 +93,7 @@ def stop_during_write():
             def write_and_stop(writer, path, **options):
                 write(writer, path, **options)
                 if f"/{table}/" in path:
-                    Path(path, "_SUCCESS").unlink()
+                    Path(path, "_SUCCESS").unlink(missing_ok=True)
                     raise InterruptedError("The job was stopped.")
 
             return write_and_stop

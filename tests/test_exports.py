@@ -7,9 +7,13 @@ from datetime import timedelta
 from operator import itemgetter
 from pathlib import Path
 
+import pytest
+
 from quaytally import stores
 from quaytally.plans import exports
 from quaytally.schemas import SLOT
+from quaytally.sources import downloads
+from quaytally.streaming.ingest import watch_download_folder
 from tests import brute_force, made_up
 from tests.brute_force import assert_rows, newest, slot_of, table
 from tests.made_up import EXPORT_HEADER, NOON, WEEK, export_file, terminal_event, write_tables
@@ -75,12 +79,13 @@ def test_a_window_that_is_filed_into_often_is_compacted(spark, tmp_path, output_
         store = exports.land_terminal_exports(spark, data_dir, output_dir)
 
     assert containers_by_branch(store) == [("a", "A"), ("b", "B"), ("north", "QUIET")]
-    for folders in stores.filing_folders(spark, output_dir):
+    filing = stores.newest_filing(spark, output_dir)
+    for folders in stores.filing_folders(spark, filing):
         assert [folder.partition("/version=")[2] for folder in folders] == [
             "00000001/window_start=2024-03-11/window_end=2024-03-17",
             "00000003",
         ]
-    assert stores.filed_slots(spark, output_dir).count() == 4
+    assert stores.filed_slots(spark, filing).count() == 4
 
 
 def test_the_fetch_manifest_takes_another_address(spark, tmp_path):
@@ -113,6 +118,40 @@ def test_downloads_are_filed_from_window_folders(spark, tmp_path, output_dir):
     assert newest(spark, f"{output_dir}/stray_files").first().path.endswith("/stray.csv")
 
 
+@pytest.mark.parametrize("way", ["landed", "watched"])
+def test_a_large_export_is_read_by_several_tasks_with_the_same_rows(spark, tmp_path, way):
+    # Made-up exports, with all that a record can hold and still be one line.
+    records = ['A{0},ARRIVE,5-Mar-24 4:07,"a,""b"" "', '"",BOOK', "", ' B ,,x,\\,"",more', "#{0}"]
+    lines = [records[n % 5].format(n) for n in range(3000)]
+    header = "Container,Point Event,Event Date,Truck"
+    texts = {
+        "plain": "\n".join([header, *lines]),
+        "crlf [1]": "\N{BYTE ORDER MARK}\r\n" + "\r\n".join([header, *lines, ""]),
+        "turned": "\n".join(['Event Date,"Container",Point Event', *lines]),
+        "broken_line": "\n".join([header, 'C,"two\nlines"', " ", *lines]),
+        "unusable": "\n".join(["Container", *lines]),
+        "small": f"{header}\nS,LEAVE",
+    }
+    for at, (terminal, text) in enumerate(texts.items()):
+        slot = f"branch=main/terminal={terminal}/2024-03-04_2024-03-10/2024-03-11T120000_{at}.csv"
+        name = f"Mar 04 2024 - Mar 10 2024/{terminal}.csv" if way == "landed" else slot
+        (tmp_path / "downloads" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "downloads" / name).write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "9k")
+
+    if way == "landed":
+        store = exports.land_download_folder(session, f"{tmp_path}/downloads", large_file_bytes=99)
+    else:
+        store = watch_download_folder(session, made_up.write_tables(tmp_path), large_file_bytes=99)
+    files = [made_up.export_file(0, texts[name], terminal=name, branch="main") for name in texts]
+    assert_rows(store.drop("export_id"), brute_force.landed_events(files, filed=[]))
+
+    located = [(str(path),) for path in tmp_path.rglob("*.csv") if "plain" in str(path)]
+    opened = downloads.open_large_exports(session.createDataFrame(located, "location STRING"))
+    assert downloads.split_records(opened).rdd.getNumPartitions() > 4
+
+
 def test_revision_diff_equals_counting_both_sides(session_and_data):
     spark, data_dir = session_and_data
     columns = [*SLOT, "container_number", "point_event", "event_ts"]

@@ -14,10 +14,10 @@ from quaytally.folders import (
     ensure_checkpoint_dir,
     next_version,
 )
+from quaytally.logs import extend_log
 from quaytally.operators import containers, ledger_checks, listings
 from quaytally.plans import reports
 from quaytally.sources import pages
-from quaytally.stores import extend_log
 from tests import made_up
 from tests.brute_force import newest
 

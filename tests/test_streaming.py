@@ -12,6 +12,7 @@ from quaytally.__main__ import SESSION_SETTINGS
 from quaytally.folders import complete_versions
 from quaytally.plans.duckdb_sql import SHIPMENT_REPORT
 from quaytally.plans.ledgers import delete_references
+from quaytally.sources import folder_stream
 from quaytally.streaming import arrivals, duckdb_sql, ingest, releases
 from tests import brute_force, made_up
 from tests.brute_force import assert_rows, ledger_key, newest, rows_of, run_sql, table
@@ -199,6 +200,83 @@ def test_a_download_folder_is_watched(spark, tmp_path, output_dir, stop_during_w
     assert {row.export_id for row in unusable} == {3, 4}
 
 
+def test_the_folder_stream_gives_each_file_once_and_keeps_no_name_on_the_driver(
+    spark, tmp_path, stop_during_write
+):
+    watched, checkpoint = tmp_path / "a folder", tmp_path / "checkpoint"
+    journal_dir = str(tmp_path / "journal")
+    contents = {f"{'deep/' * (n % 5)}é {n}.csv": b"x" * n for n in range(14)}
+    batches = []
+
+    def save(paths):
+        for path in paths:
+            (watched / path).parent.mkdir(parents=True, exist_ok=True)
+            (watched / path).write_bytes(contents[path])
+            os.utime(watched / path, (0, 86_400))
+        listed = folder_stream.list_files(spark, str(watched))
+        folder_stream.journal_new_files(listed, journal_dir, files_per_piece=2)
+
+    def stream(fail_at=None):
+        def take(batch, batch_id):
+            if batch_id == fail_at:
+                raise InterruptedError("The job was stopped.")
+            batches.append(batch.collect())
+
+        files = folder_stream.read_journal(spark, str(watched), journal_dir, 2, max_file_bytes=12)
+        query = files.writeStream.foreachBatch(take).start(checkpointLocation=str(checkpoint))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    paths = list(contents)
+    save(paths[:9])
+    with pytest.raises(Exception, match="was stopped"):
+        stream(fail_at=1)
+    with stop_during_write("listings"):
+        save(paths[9:])
+    save([])
+    (watched / paths[10]).unlink()
+    stream()
+
+    expected = {path: (path, len(content), content) for path, content in contents.items()}
+    expected |= {paths[10]: (paths[10], None, None), paths[13]: (paths[13], 13, None)}
+    assert sorted(row for batch in batches for row in batch) == sorted(expected.values())
+    assert max(map(len, batches)) <= 4
+    assert not any(b".csv" in file.read_bytes() for file in checkpoint.rglob("*") if file.is_file())
+
+
+def test_rows_wait_for_a_late_crawl_or_request_and_then_count_as_timely(
+    cluster_spark, awkward_dir, tmp_path, output_dir, stop_during_write
+):
+    tables = {name: table(awkward_dir, name) for name in made_up.TABLES}
+    early = {"crawls": tables["crawls"][::2], "run_windows": tables["run_windows"][1:]}
+    data_dir = made_up.write_tables(tmp_path, **tables | early)
+    ledger = ingest.stream_ledger_ingest(cluster_spark, data_dir, output_dir)
+    assert_rows(ledger, run_sql(data_dir, duckdb_sql.INGESTED_LEDGERS))
+
+    def waiting_by_hand(crawls: list[dict], run_windows: list[dict], **_) -> list[dict]:
+        window_ids = {crawl["crawl_id"]: crawl["window_id"] for crawl in crawls}
+        requested = {request["window_id"] for request in run_windows}
+        return [
+            {**row, **fields, "waiting_for": "window" if row["crawl_id"] in window_ids else "crawl"}
+            for row in tables["listing_cells"]
+            if (fields := brute_force.declaration(row["cells"])) and fields["status"] == "AG"
+            if window_ids.get(row["crawl_id"]) not in requested
+        ]
+
+    waiting = ingest.list_waiting_rows(cluster_spark, data_dir, output_dir)
+    assert_rows(waiting, waiting_by_hand(**early))
+
+    made_up.write_tables(tmp_path, **tables)
+    with stop_during_write("streamed_ledger_rows"):
+        ingest.stream_ledger_ingest(cluster_spark, data_dir, output_dir)
+    ledger = ingest.stream_ledger_ingest(cluster_spark, data_dir, output_dir)
+    assert_rows(ledger, run_sql(awkward_dir, duckdb_sql.INGESTED_LEDGERS))
+    waiting = ingest.list_waiting_rows(cluster_spark, data_dir, output_dir)
+    assert_rows(waiting, waiting_by_hand(**tables))
+
+
 def test_a_batch_that_fails_while_writing_is_counted_once(
     cluster_spark, awkward_dir, output_dir, stop_during_write
 ):
