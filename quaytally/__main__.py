@@ -74,11 +74,12 @@ SESSION_SETTINGS = {
 
 
 def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
-    """Collect the jobs: the functions that need nothing but a session and an input folder."""
+    """Collect the jobs: the public functions that need only a session and an input folder."""
     jobs = {}
     for module in modules:
         for name, function in vars(module).items():
-            if inspect.isfunction(function) and function.__module__ == module.__name__:
+            is_own = inspect.isfunction(function) and function.__module__ == module.__name__
+            if is_own and not name.startswith("_"):
                 parameters = inspect.signature(function).parameters.values()
                 if [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]:
                     jobs[name] = function

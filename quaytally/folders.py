@@ -84,6 +84,7 @@ def newest_version(spark: SparkSession, table_dir: str) -> str | None:
     # A job may have stopped between winning its commit and marking its version.
     while versions and (successor := read_text(spark, _successor_claim(table_dir, newest))):
         newest = f"{versions[0].getPath().getParent().toString()}/{successor}"
+        create_once(spark, f"{newest}/_SUCCESS")
     return newest
 
 

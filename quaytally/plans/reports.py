@@ -723,12 +723,12 @@ def reconcile_from_captures(
     ledger_dir = f"{run_dir}/ledger"
 
     # Stage 1: listing pages to ledgers.
-    if not complete_versions(spark, ledger_dir):
+    if not newest_version(spark, ledger_dir):
         no_ledgers = open_ledgers(spark, None, run_dir)
         add_listing_rows(no_ledgers, stored_listing_rows(listings, pages_dir), crawls, requests)
 
     # Stage 2: downloads to the event store.
-    if not complete_versions(spark, f"{run_dir}/events"):
+    if not newest_version(spark, f"{run_dir}/events"):
         file_exports(downloads, run_dir)
 
     # Stage 3: documents and containers. It always starts from the ledgers as stage 1 left them.

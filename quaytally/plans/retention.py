@@ -10,13 +10,7 @@ from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaytally.folders import (
-    complete_versions,
-    list_paths,
-    newest_version,
-    version_folders,
-    version_number,
-)
+from quaytally.folders import complete_versions, list_paths, version_folders, version_number
 from quaytally.stores import committed_records, window_folders
 
 # Every version of these tables tells of a run of its own, and none replaces another.
@@ -56,7 +50,7 @@ def list_expired_folders(
         for version in list_paths(spark, f"{data_dir}/{pattern}/version=*"):
             tables.setdefault(dirname(version), []).append(version)
 
-    committed = {table_dir: _committed_versions(spark, table_dir) for table_dir in tables}
+    committed = {table_dir: complete_versions(spark, table_dir) for table_dir in tables}
     kept = {table_dir: versions[-keep_versions:] for table_dir, versions in committed.items()}
     # A table that counts through another has just the versions that the other's name.
     named, still_named = _named_versions(spark, committed), _named_versions(spark, kept)
@@ -84,10 +78,6 @@ def list_expired_folders(
     return spark.createDataFrame(sorted(expired), EXPIRED_FOLDERS)
 
 
-def _committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    return sorted({*complete_versions(spark, table_dir), newest_version(spark, table_dir)} - {None})
-
-
 def _named_versions(spark: SparkSession, versions: dict[str, list[str]]) -> dict[str, list[str]]:
     """Find the records that some ledger versions name, and the slots of some filings, by table."""
     named = defaultdict(list)

@@ -79,7 +79,8 @@ def test_answers_equal_carrying_the_calls_out_one_by_one(session_and_data, outpu
     assert len({answer["outcome"] for answer in answers}) == 7
 
     assert_rows(ledgers.answer_ledger_calls(spark, data_dir, output_dir), answers)
-    assert_rows(newest(spark, f"{output_dir}/call_answers"), answers)
+    recorded = [{**answer, "is_late": False, "applied_on": 0} for answer in answers]
+    assert_rows(newest(spark, f"{output_dir}/call_answers"), recorded)
     assert_rows(stored(spark, data_dir, output_dir), ledger)
 
 
