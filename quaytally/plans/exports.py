@@ -144,7 +144,7 @@ def file_exports(downloads: DataFrame, output_dir: str, earlier: DataFrame | Non
     `earlier` are raw records for the first filing to take over. They fill the slots for which they
     are newer than every download. Files that lack a required column are listed in
     `unusable_exports`. The downloads are read twice, to choose and to parse, and never shuffled.
-    Those with a `location` are what `open_large_exports` gave. If nothing is new, nothing is filed.
+    A download may come as `open_large_exports` gives it. If nothing is new, nothing is filed.
     """
     spark = downloads.sparkSession
     ensure_checkpoint_dir(spark)
@@ -160,7 +160,7 @@ def file_exports(downloads: DataFrame, output_dir: str, earlier: DataFrame | Non
     if filing and not by_window:
         return
     if any(window.unusable for window in by_window):
-        unusable = described.where(is_unusable)
+        unusable = described.where(is_unusable).distinct()
         unusable.write.parquet(next_version(spark, f"{output_dir}/unusable_exports"))
 
     slot_folders, event_folders = filing_folders(spark, filing)

@@ -4,7 +4,8 @@ Spark's CSV reader binds columns by position and takes one header for all files.
 a row and is cut up by its own header, with built-in expressions only.
 
 A file that is too large for one task does not become a row. Such files are grouped by their header,
-and each group goes to Spark's CSV reader, which splits a file over many tasks.
+and each group goes to Spark's CSV reader, which splits a file over many tasks. That reader cannot
+split a file with line breaks inside its fields, so such a file is cut into chunks of whole records.
 """
 
 import re
@@ -16,8 +17,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from quaytally.folders import next_version, qualified_uri, scratch_folder
+from quaytally.folders import ensure_checkpoint_dir, next_version, qualified_uri, scratch_folder
 from quaytally.functions.values import percent_decoded
+from quaytally.operators.hot_keys import with_offsets
 from quaytally.schemas import EXPORT_FILES, SLOT
 
 # The columns that an export must have, and what they are called here.
@@ -30,8 +32,9 @@ REQUIRED_COLUMNS = {
 OPTIONAL_COLUMNS = {"Booking": "booking", "Truck": "truck", "Points": "points"}
 # A browser gives a download this ending only once it is complete.
 FINISHED_SUFFIX = ".csv"
-# A file of more bytes than this is read in splits, if its records allow that.
+# A file of more bytes than this is read by several tasks, if need be in chunks of so many records.
 LARGE_FILE_BYTES = 32 * 2**20
+RECORDS_PER_CHUNK = 50_000
 
 # All quantifiers are possessive, so matching is linear and needs no stack on long records.
 _QUOTED = r'(?:"[^"]*+")*+'
@@ -41,6 +44,9 @@ _FIELD_AND_COMMA = rf"({_QUOTED}[^,]*+),"
 # A line that is one whole record or empty, and that Spark's CSV reader cuts as `_RECORD` does.
 _PLAIN_FIELD = r'(?:(?:"[^"\p{Cntrl}]*+")++|[^",\p{Cntrl}]*+)'
 _PLAIN_LINE = rf"\A(?! ++\r?\z){_PLAIN_FIELD}(?:,{_PLAIN_FIELD})*+\r?\z"
+# A record in which quotes stand only around whole fields.
+_SOUND_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\r?\z"
 _SCHEME = r"^\w+:/+"
 
 
@@ -110,36 +116,31 @@ def export_records(files: DataFrame) -> DataFrame:
 def open_large_exports(files: DataFrame) -> DataFrame:
     """Add `csv_text` to a few rows that name a large file by its `location`.
 
-    The files are scanned line by line, in many tasks. One in which every line is a record keeps its
-    location for `split_records`, and gets only its header as text. Any other, such as one with a
-    line break inside a field, cannot be split: it gets its whole text and loses its location.
+    The files are scanned line by line, in many tasks. One in which every line is a plain record
+    keeps its location for `split_records`, and gets only its header as text. Any other loses its
+    location, and becomes one row per chunk of its records.
     """
     spark = files.sparkSession
     # A batch of a terabyte holds some 30,000 such files at most.
-    named = files.collect()
-    line, scanned = F.col("value"), {}
+    named = {_key(spark, file): file for file in files.collect()}
+    scanned = []
     if named:
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        scanned = {
-            file.key: file
-            for file in spark.read.text(_patterns(named), lineSep="\n")
-            .select(_file_key(), line, F.when(~line.isin("", "\r"), place).alias("place"))
+        line = F.col("line")
+        scanned = (
+            _lines(spark, named.values())
             .groupBy("key")
             .agg(
-                F.min_by(F.rtrim(line, F.lit("\r")), "place").alias("header"),
+                F.min_by(line, F.when(~line.isin("", "\r"), F.col("place"))).alias("header"),
                 F.bool_and(line.rlike(_PLAIN_LINE)).alias("is_plain"),
             )
             .collect()
-        }
+        )
 
-    keyed = [(file, _key(spark, file)) for file in named]
-    plain = [(*file, scanned[key].header) for file, key in keyed if scanned[key].is_plain]
+    plain = [(*named[key], f"{header or ''}\n") for key, header, is_plain in scanned if is_plain]
     opened = spark.createDataFrame(plain, f"{files.schema.toNullable().toDDL()}, csv_text STRING")
-    if others := [file for file, key in keyed if not scanned[key].is_plain]:
-        texts = spark.read.text(_patterns(others), wholetext=True).select(_file_key(), line)
-        whole = texts.join(F.broadcast(_keyed(spark, others, files)), "key").drop("key")
-        whole = whole.withColumnRenamed("value", "csv_text").withColumn("location", F.lit(None))
-        opened = opened.unionByName(whole)
+    if others := [named[key] for key, _, is_plain in scanned if not is_plain]:
+        chunks = _chunks(spark, others).join(F.broadcast(_keyed(spark, others, files)), "key")
+        opened = opened.unionByName(chunks.drop("key").withColumn("location", F.lit(None)))
     return opened
 
 
@@ -180,7 +181,55 @@ def describe_exports(files: DataFrame) -> DataFrame:
     )
 
 
-def _patterns(files: Sequence[Row]) -> list[str]:
+def _lines(spark: SparkSession, files: Iterable[Row]) -> DataFrame:
+    """Read files in splits, as the `key` of a file, a `line` and its `place` in the file."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = spark.read.text(_patterns(files), lineSep="\n")
+    return lines.select(_file_key(), F.col("value").alias("line"), place)
+
+
+def _chunks(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
+    """Cut files into (key, csv_text): the header, followed by some of the records.
+
+    Lines with an odd number of quotes open and close a record in turn. So a running count of such
+    lines tells each line which record it belongs to. If quotes stand anywhere but around whole
+    fields, or the header is more than a line, that does not hold, and the file stays one chunk.
+    """
+    ensure_checkpoint_dir(spark)
+    line, odd_before = F.col("line"), F.col("odd_before")
+    is_odd = F.regexp_count(line, F.lit('"')) % 2
+    counts = {"line_no": F.lit(1), "odd_before": is_odd}
+    lines = with_offsets(_lines(spark, files), ["place"], counts, ["key"]).checkpoint()
+
+    opening, closing = (F.repeat(F.lit('"'), odd % 2) for odd in (odd_before, odd_before + is_odd))
+    first = F.min(F.when(~line.isin("", "\r"), F.struct("line_no", "line")))
+    is_sound = (
+        F.bool_and(F.concat(opening, line, closing).rlike(_SOUND_RECORD))
+        & (F.sum(is_odd) % 2 == 0)
+        & first["line"].rlike(_SOUND_RECORD)
+    )
+    headers = lines.groupBy("key").agg(first.alias("header"), is_sound.alias("is_sound"))
+    sound = headers.where(F.col("is_sound")).checkpoint()
+
+    is_part = (odd_before % 2 == 1) | (is_odd == 1)
+    record_no = F.when(is_part, F.floor(odd_before / 2)).otherwise(F.col("line_no"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    chunks = (
+        lines.join(F.broadcast(sound), "key")
+        .where(F.col("line_no") >= F.col("header.line_no"))
+        .withColumn("line", F.when(F.col("line_no") > F.col("header.line_no"), line).otherwise(""))
+        .groupBy("key", "header", is_part, F.floor(record_no / RECORDS_PER_CHUNK))
+        .agg(F.concat_ws("\n", "header.line", in_order, F.lit("")).alias("csv_text"))
+        .select("key", "csv_text")
+    )
+    sound_keys = {file.key for file in sound.select("key").collect()}
+    if broken := [file for file in files if _key(spark, file) not in sound_keys]:
+        whole = spark.read.text(_patterns(broken), wholetext=True)
+        chunks = chunks.union(whole.select(_file_key(), "value"))
+    return chunks
+
+
+def _patterns(files: Iterable[Row]) -> list[str]:
     """Spell the locations so that Spark takes no character of them for a wildcard."""
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.location) for file in files]
 

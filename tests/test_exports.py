@@ -119,16 +119,21 @@ def test_downloads_are_filed_from_window_folders(spark, tmp_path, output_dir):
 
 
 @pytest.mark.parametrize("way", ["landed", "watched"])
-def test_a_large_export_is_read_by_several_tasks_with_the_same_rows(spark, tmp_path, way):
+def test_a_large_export_is_read_by_several_tasks_with_the_same_rows(
+    spark, tmp_path, monkeypatch, way
+):
+    monkeypatch.setattr(downloads, "RECORDS_PER_CHUNK", 400)
     # Made-up exports, with all that a record can hold and still be one line.
     records = ['A{0},ARRIVE,5-Mar-24 4:07,"a,""b"" "', '"",BOOK', "", ' B ,,x,\\,"",more', "#{0}"]
     lines = [records[n % 5].format(n) for n in range(3000)]
+    long_records = ['"two\nlines",LEAVE', 'C,"\r\n\n,""\n",,"and\nmore"', "D,\t"]
     header = "Container,Point Event,Event Date,Truck"
     texts = {
         "plain": "\n".join([header, *lines]),
         "crlf [1]": "\N{BYTE ORDER MARK}\r\n" + "\r\n".join([header, *lines, ""]),
         "turned": "\n".join(['Event Date,"Container",Point Event', *lines]),
-        "broken_line": "\n".join([header, 'C,"two\nlines"', " ", *lines]),
+        "long_fields": "\r\n".join(["", header, *long_records * 500, " ", *lines]),
+        "stray_quote": "\n".join([header, *lines, '5" pipe,BOOK', *long_records, "\tend"]),
         "unusable": "\n".join(["Container", *lines]),
         "small": f"{header}\nS,LEAVE",
     }
@@ -147,9 +152,12 @@ def test_a_large_export_is_read_by_several_tasks_with_the_same_rows(spark, tmp_p
     files = [made_up.export_file(0, texts[name], terminal=name, branch="main") for name in texts]
     assert_rows(store.drop("export_id"), brute_force.landed_events(files, filed=[]))
 
-    located = [(str(path),) for path in tmp_path.rglob("*.csv") if "plain" in str(path)]
-    opened = downloads.open_large_exports(session.createDataFrame(located, "location STRING"))
-    assert downloads.split_records(opened).rdd.getNumPartitions() > 4
+    def opened(terminal: str):
+        located = [(str(path),) for path in tmp_path.rglob("*.csv") if terminal in str(path)]
+        return downloads.open_large_exports(session.createDataFrame(located, "location STRING"))
+
+    assert downloads.split_records(opened("plain")).rdd.getNumPartitions() > 4
+    assert opened("long_fields").count() > 10 and opened("stray_quote").count() == 1
 
 
 def test_revision_diff_equals_counting_both_sides(session_and_data):
