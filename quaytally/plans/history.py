@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from quaytally import schemas
 from quaytally.folders import ensure_checkpoint_dir, next_version, scratch_folder
 from quaytally.functions.values import PLACEHOLDER_CONTAINER, release_status
+from quaytally.operators.calls import ANSWERS, CALL_ANSWERS
 from quaytally.operators.containers import ARRIVAL_HORIZON_DAYS, latest_container_lists
 from quaytally.operators.hot_keys import with_offsets
 from quaytally.operators.listings import declaration_history
 from quaytally.operators.terminals import EVENT, typed_events
 from quaytally.schemas import LEDGER_KEY, WINDOW
+from quaytally.stores import filed_events, newest_filing, open_ledgers
 
 # Entries with the same time stand in this order.
 TIMELINE_SOURCES = ["ledger", "listing", "customs", "gate"]
@@ -139,6 +141,10 @@ def archive_expired_windows(
     in which a ledger row or call has their reference, so they stay while a newer window needs them.
     Rows without a window stay too. The input is not changed.
 
+    If the output folder has ledgers or an event store, these stand for `ledger_rows` and
+    `terminal_events`. Calls that those ledgers have applied are archived whatever their window, so
+    that what is kept is a state from which a new output folder can go on.
+
     Each run writes a new version of `archives`, with the folders `archived`, by table and window,
     and `kept`, which jobs can use as a data folder. The version counts once the same version of
     `archive_counts` exists, which is written only if the files hold exactly as many rows as the
@@ -152,6 +158,11 @@ def archive_expired_windows(
         name: spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
         for name, (schema, _) in ARCHIVED_TABLES.items()
     }
+    ledgers = open_ledgers(spark, data_dir, output_dir)
+    tables["ledger_rows"] = ledgers.rows.select(*tables["ledger_rows"].columns)
+    if filing := newest_filing(spark, output_dir):
+        events = filed_events(spark, filing).withColumnRenamed("container_number", "container")
+        tables["terminal_events"] = events.select(*tables["terminal_events"].columns)
 
     windows_by = {
         "crawl_id": crawls.join(requests.dropna(subset=WINDOW), "window_id"),
@@ -167,16 +178,22 @@ def archive_expired_windows(
     }
 
     version = next_version(spark, f"{output_dir}/archives")
-    is_archived = F.coalesce(F.col("window_end") < F.lit(cutoff), F.lit(False))
+    is_expired = F.col("window_end") < F.lit(cutoff)
     all_counts = []
     for name, (_, key) in ARCHIVED_TABLES.items():
         rows = located = tables[name]
+        to_archive = is_expired
+        if name == "ledger_calls" and ANSWERS in ledgers.records:
+            applied = ledgers.record(ANSWERS, CALL_ANSWERS).select("call_id", "applied_on")
+            located = rows.join(applied, "call_id", "left").checkpoint()
+            to_archive = is_expired | F.isnotnull("applied_on")
+        is_archived = F.coalesce(to_archive, F.lit(False))
         if key:
             # The joined rows serve both writes and the counts.
             located = rows.join(windows_by[key].select(key, *WINDOW), key, "left").checkpoint()
 
         archived_path, kept_path = (f"{version}/{x}/{name}.parquet" for x in ("archived", "kept"))
-        archived = located.where(F.col("window_end") < F.lit(cutoff)).hint("rebalance", *WINDOW)
+        archived = located.where(to_archive).hint("rebalance", *WINDOW)
         archived.write.partitionBy(*WINDOW).parquet(archived_path)
         located.where(~is_archived).select(*rows.columns).write.parquet(kept_path)
         counts = (

@@ -88,6 +88,8 @@ def run_window_requests(
     is_chosen = F.col("window_id").isin(list(window_ids)) if window_ids else F.lit(True)
     requests = spark.read.schema(RUN_WINDOWS).parquet(f"{data_dir}/run_windows.parquet")
     requests = checked_windows(requests.where(is_chosen))
+    if unknown := set(window_ids) - {request.window_id for request in requests.collect()}:
+        raise ValueError(f"These requests are not known: {sorted(unknown)}")
 
     # There are only a few dozen requests. The n-th ones of all windows are served together.
     served = open_ledgers(spark, data_dir, output_dir).record(SERVED, SERVED_REQUESTS)

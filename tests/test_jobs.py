@@ -153,3 +153,12 @@ def test_the_command_line_runs_a_job_with_its_options(spark, sample_dir, output_
     main(["top_waiting_consignees", sample_dir, output_dir, "--places", "2"])
     result = newest(spark, f"{output_dir}/results/top_waiting_consignees")
     assert {row.place for row in result.collect()} == {1, 2}
+
+
+def test_the_command_line_takes_a_list_of_requests(spark, awkward_dir, output_dir, monkeypatch):
+    monkeypatch.setattr("quaytally.__main__.SESSION_SETTINGS", {})
+    main(["container_arrivals", awkward_dir, output_dir, "--window-ids", "0", "3"])
+    result = newest(spark, f"{output_dir}/results/container_arrivals")
+    assert {row.window_start.day for row in result.collect()} == {4, 11}
+    with pytest.raises(ValueError, match=r"not known: \[99\]"):
+        main(["run_window_requests", awkward_dir, output_dir, "--window-ids", "99"])

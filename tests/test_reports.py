@@ -11,7 +11,7 @@ from quaytally.folders import complete_versions
 from quaytally.operators.containers import container_arrivals
 from quaytally.plans import duckdb_sql, history, reports
 from quaytally.plans.exports import land_terminal_exports
-from quaytally.plans.ledgers import backfill_ledger
+from quaytally.plans.ledgers import backfill_ledger, replay_ledger_calls
 from quaytally.stores import current_ledger
 from tests import brute_force, made_up
 from tests.brute_force import assert_rows, ledger_key, newest, rows_of, run_sql, table
@@ -217,6 +217,19 @@ def test_an_archive_loses_no_row_and_leaves_the_newer_report_as_it_was(
     assert_rows(reports.shipment_report(spark, f"{archive_dir}/kept"), newer)
 
 
+def test_an_archive_of_the_stores_keeps_a_state_to_go_on_from(spark, awkward_dir, output_dir):
+    replay_ledger_calls(spark, awkward_dir, output_dir)
+    land_terminal_exports(spark, awkward_dir, output_dir)
+    report = rows_of(reports.shipment_report(spark, awkward_dir, output_dir))
+
+    cutoff = date(2024, 3, 17)
+    history.archive_expired_windows(spark, awkward_dir, output_dir, cutoff=cutoff)
+    kept_dir = f"{output_dir}/archives/version=00000001/kept"
+    newer = [row for row in report if row["window_end"] >= cutoff]
+    assert newer and spark.read.parquet(f"{kept_dir}/ledger_calls.parquet").isEmpty()
+    assert_rows(reports.shipment_report(spark, kept_dir), newer)
+
+
 def test_the_whole_run_reports_or_rejects_every_key(session_and_data, tmp_path, output_dir):
     spark, data_dir = session_and_data
     extracted_dir = extracted_by_hand(data_dir, tmp_path)
