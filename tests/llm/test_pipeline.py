@@ -75,6 +75,20 @@ def test_empty_tables_give_an_empty_result_with_all_columns(results_on_empty_tab
     assert columns[: len(expected)] == expected and rows == []
 
 
+@pytest.mark.parametrize(
+    "job, expected",
+    [
+        (minhash.group_similar_documents, [(1, 0, 1, True), (2, 0, 2, True)]),
+        (alignment.align_tokenizers, [(1, *[0] * 6, ""), (2, *[0] * 6, "")]),
+        (collocations.mine_collocations, []),
+    ],
+    ids=["minhash", "alignment", "collocations"],
+)
+def test_a_corpus_without_any_text_has_a_defined_result(spark, tmp_path, job, expected):
+    data_dir = write_tables(tmp_path, documents=[(1, None), (2, "")])
+    assert sorted(job(spark, data_dir).collect()) == expected
+
+
 def test_clean_documents_reach_the_mix_once_and_a_stopped_run_resumes(
     spark, sample_dir, output_dir, stop_during_write
 ):
