@@ -6,11 +6,12 @@ which is where both tokenizers cut. Within a group every A token is linked with
 links let a model be distilled into, or moved over to, another vocabulary.
 
 A is a byte-level tokenizer of the `tokenizers` library, and B a SentencePiece model. Texts are
-encoded once and never shuffled. Only the counts of id pairs are, after each task has summed them.
+encoded once and never shuffled. Only the counts of id pairs are, after each task has summed them,
+and in a very large corpus the links of pairs that are too rare for a broadcast of bounded size.
 """
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
 from typing import NamedTuple
@@ -42,7 +43,11 @@ B_FILE = "piece_bpe_32k.model"
 TOKEN_COLUMNS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
 PACKED_COLUMNS = [*TOKEN_COLUMNS, "group_bytes"]
 ALIGNED = "doc_id BIGINT, " + ", ".join(f"{name} BINARY" for name in PACKED_COLUMNS)
-LINK_SCORES = "n_links BIGINT, n_best BIGINT, count_sum BIGINT"
+SCORE_COLUMNS = ["n_links", "n_best", "count_sum"]
+# What the broadcast pairs add to a row's scores, and how often the row holds each other pair.
+PARTIAL_SCORES = """
+    n_links BIGINT, n_best BIGINT, count_sum BIGINT, rare ARRAY<STRUCT<pair: BIGINT, n: BIGINT>>
+"""
 
 # An A id, a B id and a row of a batch each take so many bits of one 64-bit number.
 ID_BITS = 21
@@ -58,7 +63,7 @@ TOKENS_PER_RUN = 200_000
 MAX_PLAIN_LINKS = 256
 # A task sums up the counts of id pairs until it holds this many.
 PAIRS_PER_BATCH = 3_000_000
-# The counts of up to this many id pairs, at 17 bytes each, are broadcast. More are joined.
+# The counts of at most so many of the most common id pairs, at 17 bytes each, are broadcast.
 MAX_BROADCAST_PAIRS = 4_000_000
 
 # Appended to a SentencePiece model, this message sets `normalizer_spec.add_dummy_prefix` to false.
@@ -83,6 +88,7 @@ def align_tokenizers(
     *,
     a_file: str = A_FILE,
     b_file: str = B_FILE,
+    max_broadcast_pairs: int = MAX_BROADCAST_PAIRS,
 ) -> DataFrame:
     """Align two tokenizers on all documents, and say how usual each document's links are.
 
@@ -101,15 +107,14 @@ def align_tokenizers(
         writer.parquet(aligned_path, compression="zstd")
         aligned = spark.read.schema(ALIGNED).parquet(aligned_path).drop("group_bytes")
         count_links(aligned).write.parquet(counts_path)
-        described = score_links(aligned, spark.read.parquet(counts_path)).select(
+        described = [
             "doc_id",
             *((F.length(packed) / 4).cast("bigint").alias(name) for name, packed in sizes.items()),
-            "n_links",
-            "n_best",
-            "count_sum",
             groups_digest().alias("groups_sha256"),
-        )
-        return staged(described)
+        ]
+        counts = spark.read.parquet(counts_path)
+        scored = score_links(aligned, counts, max_broadcast_pairs, described)
+        return staged(scored.select("doc_id", *sizes, *SCORE_COLUMNS, "groups_sha256"))
 
 
 @contextmanager
@@ -230,44 +235,50 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
 
 def score_links(
-    aligned: DataFrame, counts: DataFrame, max_broadcast_pairs: int = MAX_BROADCAST_PAIRS
+    aligned: DataFrame,
+    counts: DataFrame,
+    max_broadcast_pairs: int = MAX_BROADCAST_PAIRS,
+    columns: Sequence[Column | str] = ("*",),
 ) -> DataFrame:
-    """Add to each aligned row `n_links`, `n_best` (links of a best pair) and their `count_sum`.
+    """Give each aligned row's `columns`, `n_links`, `n_best` (links of a best pair), `count_sum`.
 
     `counts` is what `count_links` gave, perhaps for another corpus. An unknown pair counts 0.
+
+    The most common pairs are broadcast and looked up where the tokens lie, which settles nearly all
+    links. Only the links of the remaining pairs are joined. As those are the rare ones, that join
+    has no hot key. `max_broadcast_pairs` moves work between the two and changes no result.
     """
     pair = F.shiftleft(F.col("a_id").cast("bigint"), ID_BITS) + F.col("b_id")
-    counts = counts.select(pair.alias("pair"), "documents", "is_best")
-    if counts.count() <= max_broadcast_pairs:
-        known = counts.toArrow().sort_by("pair")
-        # A last entry above all pairs answers for those that are not known.
-        ends = {"pair": 2 ** (2 * ID_BITS), "documents": 0, "is_best": False}
-        table = [np.append(known[name].to_numpy(), end) for name, end in ends.items()]
-        shared = aligned.sparkSession.sparkContext.broadcast(table)
-        scores = _on_tokens(lambda batch: _look_up_links(batch, *shared.value), LINK_SCORES)
-        return aligned.withColumn("scores", scores).select(*aligned.columns, "scores.*")
-
-    def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for links in _distinct_links(batch):
-                rows = batch["row"][links.rows].take(links.row_numbers)
-                yield pa.record_batch({"row": rows, "pair": links.pairs, "n": links.occurrences})
-
-    numbered = staged(aligned.withColumn("row", F.monotonically_increasing_id()))
-    totals = {
-        "n_links": F.col("n"),
-        "n_best": F.when(F.col("is_best"), F.col("n")),
-        "count_sum": F.col("n") * F.col("documents"),
-    }
-    # Adaptive execution splits the pairs that nearly every document holds.
-    scores = (
-        numbered.select("row", *TOKEN_COLUMNS)
-        .mapInArrow(list_links, "row BIGINT, pair BIGINT, n BIGINT")
-        .join(counts, "pair", "left")
+    common, rare = _split_by_frequency(
+        counts.select(pair.alias("pair"), "documents", "is_best"), max_broadcast_pairs
+    )
+    known = common.toArrow().sort_by("pair")
+    # A last entry above all pairs answers for those that are not known.
+    ends = {"pair": 2 ** (2 * ID_BITS), "documents": 0, "is_best": False}
+    table = [np.append(known[name].to_numpy(), end) for name, end in ends.items()]
+    shared = aligned.sparkSession.sparkContext.broadcast(table)
+    scores = _on_tokens(lambda batch: _look_up_links(batch, *shared.value), PARTIAL_SCORES)
+    scored = aligned.select(F.struct(*columns).alias("kept"), scores.alias("scores"))
+    if rare is None:
+        return scored.select("kept.*", *(f"scores.{name}" for name in SCORE_COLUMNS))
+
+    row = F.monotonically_increasing_id().alias("row")
+    numbered = staged(scored.select(row, "kept", "scores.*"))
+    rest = (
+        numbered.select("row", F.inline("rare"))
+        .join(rare, "pair")
         .groupBy("row")
-        .agg(*(F.sum(part).alias(name) for name, part in totals.items()))
+        .agg(
+            F.sum(F.when(F.col("is_best"), F.col("n"))).alias("rare_best"),
+            F.sum(F.col("n") * F.col("documents")).alias("rare_sum"),
+        )
+    )
+    return numbered.join(rest, "row", "left").select(
+        "kept.*",
+        "n_links",
+        (F.col("n_best") + F.zeroifnull("rare_best")).alias("n_best"),
+        (F.col("count_sum") + F.zeroifnull("rare_sum")).alias("count_sum"),
     )
-    return numbered.join(scores, "row", "left").fillna(0, list(totals)).drop("row")
 
 
 def groups_digest() -> Column:
@@ -357,6 +368,19 @@ def _group_tokens(
     return [pack_numbers(*column).cast(pa.binary()) for column in packed]
 
 
+def _split_by_frequency(counts: DataFrame, max_common: int) -> tuple[DataFrame, DataFrame | None]:
+    """Part the most common pairs, `max_common` at most, from the others, if there are any."""
+    # Eight levels to each doubling give a histogram of 505 rows at most.
+    level = F.floor(8 * F.log2("documents"))
+    histogram = counts.groupBy(level.alias("level")).count().collect()
+    held = 0
+    for own_level, pairs in sorted(histogram, reverse=True):
+        held += pairs
+        if held > max_common:
+            return counts.where(level > own_level), counts.where(level <= own_level)
+    return counts, None
+
+
 def _on_tokens(compute: Callable[[pa.RecordBatch], pa.Array], kind: str) -> Column:
     @F.arrow_udf(kind)
     def computed(
@@ -399,15 +423,25 @@ def _distinct_links(batch: pa.RecordBatch) -> Iterator[_Links]:
 def _look_up_links(
     batch: pa.RecordBatch, pairs: np.ndarray, documents: np.ndarray, is_best: np.ndarray
 ) -> pa.StructArray:
-    scores = np.zeros((3, batch.num_rows), np.int64)
+    """Give each row its `PARTIAL_SCORES` from the sorted `pairs` and what is known of them."""
+    scores, unknown = np.zeros((3, batch.num_rows), np.int64), [np.empty((3, 0), np.int64)]
     for links in _distinct_links(batch):
         distinct, repeats = _sum_equal(links.pairs, np.ones(len(links.pairs), np.int64))
         places = np.searchsorted(pairs, distinct)
-        places[pairs[places] != distinct] = len(pairs) - 1
+        is_unknown = pairs[places] != distinct
+        places[is_unknown] = len(pairs) - 1
         factors = 1, is_best[places].repeat(repeats), documents[places].repeat(repeats)
         for score, factor in zip(scores, factors):
             np.add.at(score[links.rows], links.row_numbers, links.occurrences * factor)
-    return pa.StructArray.from_arrays(list(scores), ["n_links", "n_best", "count_sum"])
+        at = np.flatnonzero(is_unknown.repeat(repeats))
+        rows = links.rows.start + links.row_numbers[at]
+        unknown.append(np.stack([rows, links.pairs[at], links.occurrences[at]]))
+
+    listed = np.concatenate(unknown, axis=1)
+    rows, *fields = listed[:, np.argsort(listed[0], kind="stable")]
+    starts = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
+    rare = pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(fields, ["pair", "n"]))
+    return pa.StructArray.from_arrays([*scores, rare], [*SCORE_COLUMNS, "rare"])
 
 
 def _merge_counts(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

@@ -99,8 +99,10 @@ def test_odd_texts_in_small_runs_give_the_same(spread_spark, tmp_path, monkeypat
     docs = odd_documents()
     expected = results_by_hand(docs)
     assert max(row["n_links"] for row in expected) > 1_000_000
-    result = alignment.align_tokenizers(spread_spark, write_tables(tmp_path, documents=docs))
-    assert_rows(result, expected)
+    data_dir = write_tables(tmp_path, documents=docs)
+    assert_rows(alignment.align_tokenizers(spread_spark, data_dir), expected)
+    partly_joined = alignment.align_tokenizers(spread_spark, data_dir, max_broadcast_pairs=200)
+    assert_rows(partly_joined, expected)
 
 
 @pytest.mark.parametrize("by_word", [True, False])
@@ -121,10 +123,21 @@ def test_the_aligned_table_holds_ids_and_spans(spread_spark, by_word):
 def test_joined_counts_score_like_broadcast_ones_also_for_unknown_pairs(spread_spark):
     aligned = alignment.align_tokens(frame(spread_spark, odd_documents()[5500:])).checkpoint()
     counts = alignment.count_links(aligned.where(F.col("doc_id") % 2 == 0)).checkpoint()
-    joined, broadcast = (
-        Counter(alignment.score_links(aligned, counts, limit).collect()) for limit in (0, 10**6)
+    aligned = aligned.withColumns({name: F.lit(7) for name in ("row", "kept", "scores", "rare")})
+    joined, mixed, broadcast = (
+        Counter(alignment.score_links(aligned, counts, limit).collect()) for limit in (0, 60, 10**6)
     )
-    assert joined == broadcast and any(row.count_sum < row.n_links for row in joined)
+    assert joined == mixed == broadcast and any(row.count_sum < row.n_links for row in joined)
+    assert {(row["row"], row.kept, row.scores, row.rare) for row in mixed} == {(7, 7, 7, 7)}
+
+
+@pytest.mark.parametrize("limit, common", [(0, 0), (2, 1), (3, 3), (6, 4), (7, 7)])
+def test_only_the_most_common_pairs_are_broadcast_and_never_too_many(spark, limit, common):
+    documents = [10**12, 500, 500, 2, 1, 1, 1]
+    counts = spark.createDataFrame(list(enumerate(documents)), "pair BIGINT, documents BIGINT")
+    broadcast, joined = alignment._split_by_frequency(counts, limit)
+    assert sorted(row.pair for row in broadcast.collect()) == [*range(common)]
+    assert (joined.count() if joined else 0) == len(documents) - common
 
 
 def test_a_text_that_is_not_utf8_has_no_tokens(spark):
