@@ -12,6 +12,11 @@ the frequent ones are ever spelled out.
 
 Fingerprints travel in packed runs, one row for each block and range of fingerprints. Even the
 most frequent phrase is one entry per block, and nothing is broadcast or collected.
+
+Blocks and ranges both grow in number with the corpus, so a run would in the end hold a single
+fingerprint. Long before that, runs take two steps instead. A block writes one for each sector of
+about sqrt(ranges) ranges, and a relay merges those of a bundle of blocks and cuts them by range.
+The pointers then lead back from the range to the bundle, and from the bundle to the block.
 """
 
 import math
@@ -24,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -40,8 +45,13 @@ BASE = 0x9E3779B97F4A7C15
 BLOCK_BYTES = 4 * 2**20
 # A range has 2^RANGE_BITS fingerprints, and at least four times as many as it gets n-grams.
 RANGE_BITS = 23
+# Up to so many ranges, or about 40 GB of text, a block's runs go straight to their ranges.
+MAX_FAN_OUT = 2**14
 
 BLOCKS = "lang STRING, n_words BIGINT, text BINARY"
+RUNS = "range BIGINT, block BIGINT, fingerprints BINARY, counts BINARY"
+POINTERS = "block BIGINT, range BIGINT, fingerprints BINARY"
+SPELLED_RUNS = "range BIGINT, block BIGINT, lang STRING, phrases BINARY, counts BINARY"
 PHRASES = "lang STRING, phrase BINARY, occurrences BIGINT"
 _SPACE, _BREAK = b" \n"
 _NORMAL_FORM = bytes.maketrans(
@@ -113,6 +123,7 @@ def frequent_phrases(
     *,
     block_bytes: int = BLOCK_BYTES,
     range_bits: int = RANGE_BITS,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Count the phrases of 1 to `max_words` words that `docs` (lang, text) hold `min_count` times.
 
@@ -121,7 +132,7 @@ def frequent_phrases(
 
     A null language is `und`, a null text is empty, and a repeated row counts again. Texts of any
     length count in full. Further columns are ignored, and an empty table gives no rows.
-    `block_bytes` and `range_bits` only balance the work.
+    `block_bytes`, `range_bits` and `max_fan_out` only balance the work.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -138,34 +149,46 @@ def frequent_phrases(
     totals = staged(blocks.groupBy("lang").agg(F.sum("n_words").alias("lang_words")))
     ngrams = max_words * totals.agg(F.zeroifnull(F.sum("lang_words"))).first()[0]
     ranges = max(math.ceil(4 * ngrams / 2**range_bits), spark.sparkContext.defaultParallelism)
-    fingerprinter = partial(_Fingerprinter, max_words, ranges, range_bits)
+    # A sector has 2^sector_bits ranges, and there are as many bundles. So a relay gets as many
+    # n-grams as a range does. Without relays, a sector is a range and all blocks are one bundle.
+    sector_bits = ranges.bit_length() // 2 if ranges > max_fan_out else 0
+    sectors = math.ceil(ranges / 2**sector_bits)
+    fingerprinter = partial(_Fingerprinter, max_words, sectors, range_bits + sector_bits)
+
+    def relays(runs: DataFrame) -> GroupedData:
+        bundle = F.pmod(F.xxhash64("block"), F.lit(2**sector_bits))
+        return _grouped(runs.withColumn("bundle", bundle), "range", "bundle")
+
+    def point_back(runs: DataFrame) -> DataFrame:
+        return _grouped(runs, "range").applyInArrow(
+            lambda own: _keep_frequent(own, range_bits, min_count), POINTERS
+        )
 
-    # Left to itself, adaptive execution would size the tasks by their packed bytes.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pointed_back = (
-        blocks.mapInArrow(
-            partial(_count_fingerprints, fingerprinter),
-            "range BIGINT, block BIGINT, fingerprints BINARY, counts BINARY",
+    def spell_out(pointers: DataFrame) -> DataFrame:
+        together = _grouped(blocks, "block").cogroup(_grouped(pointers, "block"))
+        return together.applyInArrow(
+            lambda block, own: _read_phrases(fingerprinter(), block, own), SPELLED_RUNS
         )
-        .repartition(tasks, "range")
-        .groupBy("range")
-        .applyInArrow(
-            lambda runs: _keep_frequent(runs, range_bits, min_count),
-            "block BIGINT, range BIGINT, fingerprints BINARY",
+
+    runs = blocks.mapInArrow(partial(_count_fingerprints, fingerprinter), RUNS)
+    if sector_bits:
+        merged = relays(runs).applyInArrow(lambda own: _merge(own, range_bits, sector_bits), RUNS)
+        to_bundles = point_back(merged).withColumn("sector", F.shiftright("range", sector_bits))
+        together = relays(runs).cogroup(_grouped(to_bundles, "sector", "block"))
+        to_blocks = together.applyInArrow(
+            lambda own, frequent: _hand_back(own, frequent, range_bits, sector_bits), POINTERS
         )
-    )
-    phrases = (
-        blocks.repartition(tasks, "block")
-        .groupBy("block")
-        .cogroup(pointed_back.repartition(tasks, "block").groupBy("block"))
-        .applyInArrow(
-            lambda block, runs: _read_phrases(fingerprinter(), block, runs),
-            "range BIGINT, lang STRING, phrases BINARY, counts BINARY",
+        phrases = (
+            relays(spell_out(to_blocks))
+            .applyInArrow(lambda own: _add_up_phrases(own, min_count=1), PHRASES)
+            .groupBy("lang", "phrase")
+            .agg(F.sum("occurrences").alias("occurrences"))
+            .where(F.col("occurrences") >= min_count)
+        )
+    else:
+        phrases = _grouped(spell_out(point_back(runs)), "range").applyInArrow(
+            lambda own: _add_up_phrases(own, min_count), PHRASES
         )
-        .repartition(tasks, "range")
-        .groupBy("range")
-        .applyInArrow(lambda runs: _add_up_phrases(runs, min_count), PHRASES)
-    )
     return (
         staged(phrases)
         .join(totals, "lang")
@@ -251,11 +274,18 @@ class _Fingerprinter:
             yield firsts, hashes.view(np.int64) // ((2**63 >> self.range_bits) // self.ranges + 1)
             firsts = firsts[goes_on[firsts + more_words]]
 
-    def runs(self, fingerprints: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """Cut sorted fingerprints into the ranges that they belong to."""
-        numbers = fingerprints >> self.range_bits
-        borders = np.flatnonzero(np.diff(numbers, prepend=-1, append=-1)).tolist()
-        return ((int(numbers[start]), slice(start, stop)) for start, stop in pairwise(borders))
+
+def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
+    # Left to itself, adaptive execution would size the tasks by their packed bytes.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys).groupBy(*keys)
+
+
+def _cut_by_range(fingerprints: np.ndarray, range_bits: int) -> Iterator[tuple[int, slice]]:
+    """Cut sorted fingerprints into the ranges that they belong to."""
+    numbers = fingerprints >> range_bits
+    borders = np.flatnonzero(np.diff(numbers, prepend=-1, append=-1)).tolist()
+    return ((int(numbers[start]), slice(start, stop)) for start, stop in pairwise(borders))
 
 
 def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,16 +324,31 @@ def _count_fingerprints(
             text = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
             listed = [found for _, found in fingerprinter.ngrams(lang.as_py(), text)]
             fingerprints, counts = np.unique(np.concatenate(listed), return_counts=True)
-            within = fingerprints & (2**fingerprinter.range_bits - 1)
-            runs = dict(fingerprinter.runs(fingerprints))
-            yield pa.record_batch(
-                {
-                    "range": list(runs),
-                    "block": [block] * len(runs),
-                    "fingerprints": [_pack_sorted(within[run]) for run in runs.values()],
-                    "counts": [_pack(counts[run]) for run in runs.values()],
-                }
-            )
+            yield _as_runs(block, fingerprints, counts, fingerprinter.range_bits)
+
+
+def _as_runs(
+    block: int, fingerprints: np.ndarray, counts: np.ndarray, range_bits: int
+) -> pa.RecordBatch:
+    """Pack sorted fingerprints and their counts into one row for each range."""
+    within, runs = fingerprints & (2**range_bits - 1), dict(_cut_by_range(fingerprints, range_bits))
+    return pa.record_batch(
+        {
+            "range": list(runs),
+            "block": [block] * len(runs),
+            "fingerprints": [_pack_sorted(within[run]) for run in runs.values()],
+            "counts": [_pack(counts[run]) for run in runs.values()],
+        }
+    )
+
+
+def _merge(runs: pa.Table, range_bits: int, sector_bits: int) -> pa.Table:
+    """Add up a bundle's counts in one sector, and cut them into runs that point to the bundle."""
+    listed = _whole_fingerprints(runs, range_bits + sector_bits)
+    fingerprints, places = np.unique(listed, return_inverse=True)
+    counts = np.zeros(len(fingerprints), np.int64)
+    np.add.at(counts, places, np.concatenate([*map(_unpack, runs["counts"].to_pylist())]))
+    return pa.table(_as_runs(runs["bundle"][0].as_py(), fingerprints, counts, range_bits))
 
 
 def _keep_frequent(runs: pa.Table, range_bits: int, min_count: int) -> pa.Table:
@@ -312,22 +357,37 @@ def _keep_frequent(runs: pa.Table, range_bits: int, min_count: int) -> pa.Table:
     totals = np.zeros(2**range_bits, np.uint32)
     for fingerprints, counts in zip(listed, runs["counts"].to_pylist()):
         totals[fingerprints] = np.minimum(totals[fingerprints] + _unpack(counts), min_count)
-    frequent = [fingerprints[totals[fingerprints] >= min_count] for fingerprints in listed]
+    return _as_pointers(runs, [own[totals[own] >= min_count] for own in listed])
+
+
+def _hand_back(runs: pa.Table, frequent: pa.Table, range_bits: int, sector_bits: int) -> pa.Table:
+    """Leave each block of a bundle those of the bundle's `frequent` fingerprints that it holds."""
+    listed = [_unpack(packed).cumsum() for packed in runs["fingerprints"].to_pylist()]
+    wanted = _whole_fingerprints(frequent, range_bits) & (2 ** (range_bits + sector_bits) - 1)
+    masks = np.split(np.isin(np.concatenate(listed), wanted), np.cumsum([*map(len, listed)]))
+    return _as_pointers(runs, [own[is_wanted] for own, is_wanted in zip(listed, masks)])
+
+
+def _as_pointers(runs: pa.Table, frequent: list[np.ndarray]) -> pa.Table:
     packed = pa.array(map(_pack_sorted, frequent), pa.binary())
     kept = runs.select(["block", "range"]).append_column("fingerprints", packed)
     return kept.filter([len(fingerprints) > 0 for fingerprints in frequent])
 
 
+def _whole_fingerprints(runs: pa.Table, range_bits: int) -> np.ndarray:
+    """Unpack the fingerprints of some runs, each with the number of its range in front."""
+    in_ranges = zip(runs["range"].to_pylist(), runs["fingerprints"].to_pylist())
+    listed = ((number << range_bits) + _unpack(run).cumsum() for number, run in in_ranges)
+    return np.concatenate([np.empty(0, np.int64), *listed])
+
+
 def _read_phrases(fingerprinter: _Fingerprinter, block: pa.Table, runs: pa.Table) -> pa.Table:
     """Read every occurrence of the frequent fingerprints from a block, and count it by its text."""
-    rows = {"range": [], "lang": [], "phrases": [], "counts": []}
+    rows = {"range": [], "block": [], "lang": [], "phrases": [], "counts": []}
     if runs.num_rows:
-        lang, packed = block["lang"][0].as_py(), block["text"][0].as_py()
+        block_id, lang, packed = (block[name][0].as_py() for name in ("block", "lang", "text"))
         text = np.frombuffer(zstandard.decompress(packed), np.uint8)
-        in_ranges = zip(runs["range"].to_pylist(), runs["fingerprints"].to_pylist())
-        wanted = np.concatenate(
-            [(at << fingerprinter.range_bits) + _unpack(run).cumsum() for at, run in in_ranges]
-        )
+        wanted = _whole_fingerprints(runs, fingerprinter.range_bits)
         whole = pa.array([text.tobytes().replace(b"\n", b" ")], pa.large_binary())
         words, space = pc.split_pattern(whole, b" ").values, pa.scalar(b" ", pa.large_binary())
 
@@ -345,11 +405,12 @@ def _read_phrases(fingerprinter: _Fingerprinter, block: pa.Table, runs: pa.Table
         order = np.argsort(fingerprints)
         phrases = occurrences.dictionary.take(order).to_pylist()
         counts = np.bincount(numbers)[order]
-        for number, run in fingerprinter.runs(fingerprints[order]):
+        for number, run in _cut_by_range(fingerprints[order], fingerprinter.range_bits):
             joined = zstandard.compress(b"\n".join(phrases[run]), 1)
-            for column, value in zip(rows.values(), [number, lang, joined, _pack(counts[run])]):
+            row = [number, block_id, lang, joined, _pack(counts[run])]
+            for column, value in zip(rows.values(), row):
                 column.append(value)
-    kinds = pa.int64(), pa.string(), pa.binary(), pa.binary()
+    kinds = pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary()
     return pa.table(rows, pa.schema(zip(rows, kinds)))
 
 
@@ -368,8 +429,10 @@ def _add_up_phrases(runs: pa.Table, min_count: int) -> pa.Table:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 32-bit numbers byte plane by byte plane, as their upper bytes are mostly zero."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Compress numbers byte plane by byte plane, as their upper bytes are mostly zero."""
+    width = 8 if numbers.max(initial=0) >= 2**32 else 4
+    planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def _pack_sorted(numbers: np.ndarray) -> bytes:
@@ -377,5 +440,5 @@ def _pack_sorted(numbers: np.ndarray) -> bytes:
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return planes.T.copy().view("<u4").ravel().astype(np.int64)
+    width, planes = packed[0], np.frombuffer(zstandard.decompress(packed[1:]), np.uint8)
+    return planes.reshape(width, -1).T.copy().view(f"<u{width}").ravel().astype(np.int64)

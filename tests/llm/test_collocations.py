@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pytest
 
 from quaytally.llm import collocations
@@ -96,6 +97,27 @@ def test_phrases_that_share_a_fingerprint_are_told_apart(spark):
     assert found["en", word, "x"] == 4 and ("en", twin, "x") not in found
 
 
+@pytest.mark.parametrize("range_bits", [13, 23])
+def test_relayed_runs_give_the_same_counts(spread_spark, range_bits):
+    docs = awkward_corpus()
+    frequent = collocations.frequent_phrases(
+        as_frame(spread_spark, docs), 5, 6, block_bytes=9000, range_bits=range_bits, max_fan_out=0
+    )
+    found = [((row.lang, *row.phrase.split(" ")), row.occurrences) for row in frequent.collect()]
+    assert sorted(found) == sorted(item for item in counts_by_hand(docs).items() if item[1] >= 6)
+
+
+def test_relays_take_a_corpus_without_a_frequent_phrase(spark):
+    docs = as_frame(spark, [("en", "one two"), (None, None)])
+    assert collocations.frequent_phrases(docs, max_fan_out=0).isEmpty()
+
+
+@pytest.mark.parametrize("numbers", [[], [0, 1, 2**32 - 1], [3, 2**32, 2**40 + 5]])
+def test_packed_numbers_come_back_at_any_width(numbers):
+    packed = collocations._pack(np.array(numbers, np.int64))
+    assert collocations._unpack(packed).tolist() == numbers
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right, n = 3 * 10**12 + 1, 7 * 10**12 + 3, 9 * 10**12 + 7, 10**14 + 9
     rows = [("en", phrase, count, n) for phrase, count in [("p q", a), ("p", left), ("q", right)]]
