@@ -62,7 +62,7 @@ STORED_LEDGER = f"{LEDGER_ROWS}, origin STRING"
 STREAMED_LEDGER_ROWS = f"{LEDGER_ROWS}, row_id BIGINT"
 
 RECORD_LIST = "_records"
-# The record of rows that a stream has added, until the next change takes them into their windows.
+# The record of rows that a stream has added, until a change takes them into their windows.
 STREAMED = "streamed_ledger_rows"
 # Marks a ledger version that only has records, and whose rows are still the input table's.
 ON_INPUT_TABLE = "_on_input_table"
@@ -115,14 +115,17 @@ class Ledgers:
     folders: list[str]
     records: dict[str, str]
     rows: DataFrame
+    scope: Collection[WindowDates] | None = None
     out_of_scope: DataFrame | None = None
 
     def within(self, requests: DataFrame | None) -> Self:
         """Narrow `rows` to the requested windows. A change then leaves all others as they are."""
         if requests is None:
             return self
-        others = self.rows.where(~in_windows(windows_of(requests)))
-        return replace(self, rows=in_requests(self.rows, requests), out_of_scope=others)
+        scope = windows_of(requests)
+        others = self.rows.where(~in_windows(scope))
+        rows = in_requests(self.rows, requests)
+        return replace(self, rows=rows, scope=scope, out_of_scope=others)
 
     def record(self, name: str, schema: str) -> DataFrame:
         """Read a record as it was committed. It is empty before its first version."""
@@ -149,19 +152,25 @@ class Ledgers:
         """Make `rows` the ledgers, given that they differ from these only in `changed_keys`.
 
         Only the windows of those keys, and of rows that were streamed in, are computed and written:
-        the filter reaches the folders that `rows` reads. A window that lost its last row is simply
-        not kept. If neither a row nor a record changed, nothing is written.
+        the filter reaches the folders that `rows` reads. Rows streamed into windows out of scope
+        stay in their record. A window that lost its last row is simply not kept. If neither a row
+        nor a record changed, nothing is written.
         """
         spark, kept, columns = rows.sparkSession, self.folders, [*LEDGER_COLUMNS, "origin"]
         rows = rows.select(*columns)
-        if self.out_of_scope is not None:
-            rows = rows.union(self.out_of_scope.select(*columns))
+        carried = [record for name, record in self.records.items() if name != STREAMED]
         if kept:
-            streamed = self.record(STREAMED, STREAMED_LEDGER_ROWS)
-            changed = windows_of(changed_keys.select(*WINDOW).union(streamed.select(*WINDOW)))
+            streamed = self._streamed_windows()
+            left = set() if self.scope is None else streamed.difference(self.scope)
+            changed = windows_of(changed_keys) | (streamed - left)
             if not changed:
                 return self.commit_records(*record_versions)
+            if left:
+                is_whole = left == streamed
+                carried.append(self.records[STREAMED] if is_whole else self._keep_streamed(left))
             kept, rows = without_windows(spark, kept, changed), rows.where(in_windows(changed))
+        elif self.out_of_scope is not None:
+            rows = rows.union(self.out_of_scope.select(*columns))
 
         version = next_version(spark, f"{self.output_dir}/ledger")
         keep_folders(spark, version, kept)
@@ -172,7 +181,6 @@ class Ledgers:
             .options(**CSV_WRITE_OPTIONS, **UNMARKED)
             .csv(version, mode="append")
         )
-        carried = [record for name, record in self.records.items() if name != STREAMED]
         self._finish(version, [*carried, *record_versions])
 
     def commit_records(self, *record_versions: str) -> None:
@@ -185,6 +193,16 @@ class Ledgers:
                 create_once(spark, f"{version}/{ON_INPUT_TABLE}")
             self._finish(version, [*self.records.values(), *record_versions])
 
+    def _streamed_windows(self) -> set[WindowDates]:
+        if STREAMED not in self.records:
+            return set()
+        return windows_of(self.record(STREAMED, STREAMED_LEDGER_ROWS))
+
+    def _keep_streamed(self, windows: Collection[WindowDates]) -> str:
+        """Start the record of streamed rows anew, with only those of some windows."""
+        rows = self.record(STREAMED, STREAMED_LEDGER_ROWS).where(in_windows(windows))
+        return write_log(rows, f"{self.output_dir}/{STREAMED}", folders=[], fold=None)
+
     def _finish(self, version: str, record_versions: list[str]) -> None:
         spark = self.rows.sparkSession
         if latest := {basename(dirname(path)): basename(path) for path in record_versions}:
