@@ -105,7 +105,8 @@ class JournalReader(DataSourceStreamReader):
     """Offers the journal batch by batch.
 
     Spark asks for the next offset without saying where it stands. So the end of every batch that it
-    plans is noted beside the journal, and a restarted stream goes on from there.
+    plans is noted beside the journal, and a restarted stream goes on from there. The notes lie in
+    one folder per listing, and only those of the last one are ever read.
     """
 
     def __init__(self, options: dict[str, str]):
@@ -117,8 +118,8 @@ class JournalReader(DataSourceStreamReader):
         return {"listing": 0, "pieces": 0}
 
     def latestOffset(self) -> dict[str, int]:
-        noted = ([*map(int, name.split("_"))] for name in self._names("planned"))
-        listing, done = max(noted, default=[0, 0])
+        listing = max(map(int, self._names("planned")), default=0)
+        done = max(map(int, self._names(f"planned/{listing}")), default=0)
         for number in self._listings(listing):
             first, count = done * (number == listing), len(self._pieces(number))
             if first < count:
@@ -127,7 +128,9 @@ class JournalReader(DataSourceStreamReader):
 
     def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[InputPartition]:
         storage, journal = FileSystem.from_uri(self.journal_uri)
-        storage.open_output_stream(f"{journal}/planned/{end['listing']}_{end['pieces']}").close()
+        notes = f"{journal}/planned/{end['listing']}"
+        storage.create_dir(notes)
+        storage.open_output_stream(f"{notes}/{end['pieces']}").close()
         pieces = []
         for number in self._listings(start["listing"]):
             if number <= end["listing"]:
