@@ -193,6 +193,12 @@ def create_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def absolute_location(spark: SparkSession, location: str) -> str:
+    """Spell a location so that a job with another working folder finds it too."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """Spell a location out as Spark understands it, for libraries that open files themselves."""
     file_system, path = _resolve(spark, location)

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.folders import ensure_checkpoint_dir, next_version, scratch_folder
+from quaytally.folders import ensure_checkpoint_dir, newest_version, next_version, scratch_folder
 from quaytally.functions.values import (
     FULL_CONTAINER,
     PLACEHOLDER_CONTAINER,
@@ -78,15 +78,16 @@ def current_containers(
 ) -> DataFrame:
     """Give each reference the `container_number` of its latest text or decoded PDF.
 
-    An output folder keeps the result, bucketed by reference, and only new texts are read. Without
-    one, the texts of all but the `references`, if there is such a choice, are skipped.
+    An output folder keeps the result, bucketed by reference, and only new texts are read. A run for
+    some `references` does not start that table, but skips the texts of all others.
     """
-    if output_dir:
+    table_dir, order = f"{output_dir}/latest_containers", ["text_time", "text_id"]
+    if output_dir and (references is None or newest_version(spark, table_dir)):
         texts = [(DECLARATION_TEXTS, text_folders(spark, data_dir, output_dir))]
-        table_dir, order = f"{output_dir}/latest_containers", ["text_time", "text_id"]
         latest = latest_per_reference(spark, table_dir, texts, latest_containers, order)
     else:
-        latest = latest_containers(of_references(current_texts(spark, data_dir, None), references))
+        texts = current_texts(spark, data_dir, output_dir)
+        latest = latest_containers(of_references(texts, references))
     return latest.select("reference_number", "container_number")
 
 

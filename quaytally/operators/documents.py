@@ -9,7 +9,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.folders import ensure_checkpoint_dir, staged
+from quaytally.folders import ensure_checkpoint_dir, newest_version, staged
 from quaytally.functions.values import (
     APPROVED,
     FULL_CONTAINER,
@@ -118,8 +118,8 @@ def current_documents(
     A branch that saves its listing pages saves its detail pages too. So the keys that
     `crawl_listing_to_ledger` adds have a document only with `saved_pages`.
 
-    An output folder keeps the result, bucketed by reference, and only new captures are read.
-    Without one, the captures of all but the `references`, if there is such a choice, are skipped.
+    An output folder keeps the result, bucketed by reference, and only new captures are read. A run
+    for some `references` does not start that table, but skips the captures of all others.
     """
     sources = [(DETAIL_READS, [f"{data_dir}/detail_reads.parquet"])]
     if saved_pages:
@@ -130,8 +130,8 @@ def current_documents(
             return latest_documents(reads)
         return latest_of_visits(stored_detail_visits(pages, output_dir), reads)
 
-    if output_dir:
-        table_dir = f"{output_dir}/latest_visits" if saved_pages else f"{output_dir}/latest_reads"
+    table_dir = f"{output_dir}/latest_visits" if saved_pages else f"{output_dir}/latest_reads"
+    if output_dir and (references is None or newest_version(spark, table_dir)):
         order = VISIT_ORDER if saved_pages else READ_ORDER
         return latest_per_reference(spark, table_dir, sources, latest, order)
     captures = [spark.read.schema(schema).parquet(*paths) for schema, paths in sources]

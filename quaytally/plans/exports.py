@@ -42,14 +42,17 @@ from quaytally.sources.downloads import (
     split_records,
 )
 from quaytally.stores import (
+    current_events,
     filed_events,
     filed_slots,
     filing_folders,
     in_requests,
     in_windows,
+    input_table,
     newest_filing,
     stored_events,
     window_folders,
+    windows_of,
     without_windows,
 )
 
@@ -77,22 +80,14 @@ def land_terminal_exports(
     """File the finished downloads, a newer one replacing its slot, and return the whole store.
 
     The first run takes over the records that the `terminal_events` table holds. With `window_ids`,
-    only the downloads for the windows of these requests are filed, and only those are returned.
+    only the windows of these requests are taken over, filed into and returned.
     """
     output_dir = output_dir or scratch_folder(spark)
     requests = chosen_requests(spark, data_dir, window_ids)
     downloads = spark.read.schema(EXPORT_FILES).parquet(f"{data_dir}/export_files.parquet")
 
-    earlier = records_to_take_over(spark, data_dir, output_dir)
-    file_exports(in_requests(downloads, requests), output_dir, earlier)
-    return filed_events(spark, newest_filing(spark, output_dir), requests).select(*RECORD_COLUMNS)
-
-
-def records_to_take_over(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame | None:
-    """Give the table `terminal_events` for a store's first filing, and None for any later one."""
-    if newest_filing(spark, output_dir):
-        return None
-    return spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
+    file_exports(downloads, output_dir, data_dir, requests)
+    return current_events(spark, data_dir, output_dir, requests).select(*RECORD_COLUMNS)
 
 
 def land_download_folder(
@@ -138,18 +133,26 @@ def land_download_folder(
     return stored_events(spark, output_dir).select(*RECORD_COLUMNS)
 
 
-def file_exports(downloads: DataFrame, output_dir: str, earlier: DataFrame | None = None) -> None:
+def file_exports(
+    downloads: DataFrame,
+    output_dir: str,
+    data_dir: str | None = None,
+    requests: DataFrame | None = None,
+) -> None:
     """Add one filing, with each slot's latest finished download unless a newer one is filed.
 
-    `earlier` are raw records for the first filing to take over. They fill the slots for which they
-    are newer than every download. Files that lack a required column are listed in
-    `unusable_exports`. The downloads are read twice, to choose and to parse, and never shuffled.
-    A download may come as `open_large_exports` gives it. If nothing is new, nothing is filed.
+    With `data_dir`, a new store starts from the `terminal_events` there. Those records fill the
+    slots for which they are newer than every download. With `requests`, no other window is filed
+    into or taken over.
+
+    Files that lack a required column are listed in `unusable_exports`. The downloads are read
+    twice, to choose and to parse, and never shuffled. A download may come as `open_large_exports`
+    gives it. If nothing is new, nothing is filed.
     """
     spark = downloads.sparkSession
     ensure_checkpoint_dir(spark)
     filing = newest_filing(spark, output_dir)
-    finished = downloads.where(F.col("file_name").endswith(FINISHED_SUFFIX))
+    finished = in_requests(downloads, requests).where(F.col("file_name").endswith(FINISHED_SUFFIX))
     described = describe_exports(finished).checkpoint()
     is_unusable = F.size("missing_columns") > 0
     by_window = (
@@ -163,6 +166,12 @@ def file_exports(downloads: DataFrame, output_dir: str, earlier: DataFrame | Non
         unusable = described.where(is_unusable).distinct()
         unusable.write.parquet(next_version(spark, f"{output_dir}/unusable_exports"))
 
+    table = input_table(spark, filing, data_dir and f"{data_dir}/terminal_events.parquet")
+    earlier = scope = None
+    if table and table.location:
+        scope = None if requests is None else windows_of(requests)
+        earlier = table.rows(spark, TERMINAL_EVENTS, scope)
+
     slot_folders, event_folders = filing_folders(spark, filing)
     windows = {window[:2] for window in by_window if None not in window}
     filings = Counter(window for path in slot_folders for window in window_folders(spark, path))
@@ -211,6 +220,8 @@ def file_exports(downloads: DataFrame, output_dir: str, earlier: DataFrame | Non
 
     events_path = f"{output_dir}/events/{basename(slots_path)}"
     keep_folders(spark, events_path, without_windows(spark, event_folders, crowded))
+    if scope is not None:
+        table.note_in(spark, events_path, scope)
     by_folder = events.hint("rebalance", *FOLDERS).write.partitionBy(*FOLDERS)
     by_folder.options(**UNMARKED).parquet(events_path, mode="append")
     commit_version(spark, events_path, base=filing)
@@ -236,6 +247,8 @@ def compact_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     slots.hint("rebalance", *WINDOW).write.partitionBy(*WINDOW).parquet(slots_path)
     events_path = f"{data_dir}/events/{basename(slots_path)}"
     events.write.partitionBy(*FOLDERS).options(**UNMARKED).parquet(events_path)
+    if table := input_table(spark, filing, None):
+        table.note_in(spark, events_path)
     commit_version(spark, events_path, base=filing)
     return spark.read.schema(slots.schema).parquet(slots_path).select(*slots.columns)
 

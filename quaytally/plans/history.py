@@ -16,7 +16,7 @@ from quaytally.operators.hot_keys import with_offsets
 from quaytally.operators.listings import declaration_history
 from quaytally.operators.terminals import EVENT, typed_events
 from quaytally.schemas import LEDGER_KEY, WINDOW
-from quaytally.stores import filed_events, newest_filing, open_ledgers
+from quaytally.stores import current_events, newest_filing, open_ledgers
 
 # Entries with the same time stand in this order.
 TIMELINE_SOURCES = ["ledger", "listing", "customs", "gate"]
@@ -160,8 +160,9 @@ def archive_expired_windows(
     }
     ledgers = open_ledgers(spark, data_dir, output_dir)
     tables["ledger_rows"] = ledgers.rows.select(*tables["ledger_rows"].columns)
-    if filing := newest_filing(spark, output_dir):
-        events = filed_events(spark, filing).withColumnRenamed("container_number", "container")
+    if newest_filing(spark, output_dir):
+        events = current_events(spark, data_dir, output_dir)
+        events = events.withColumnRenamed("container_number", "container")
         tables["terminal_events"] = events.select(*tables["terminal_events"].columns)
 
     windows_by = {

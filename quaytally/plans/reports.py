@@ -158,7 +158,7 @@ def current_inputs(
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Give the ledger, the documents, the containers and the events, as they stand."""
     ledger = current_ledger(spark, data_dir, output_dir, requests)
-    references = None if requests is None or output_dir else references_of(ledger)
+    references = None if requests is None else references_of(ledger)
     return (
         ledger,
         current_documents(spark, data_dir, output_dir, saved_pages, references),

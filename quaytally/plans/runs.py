@@ -44,6 +44,7 @@ from quaytally.stores import (
     CRAWL,
     Ledgers,
     current_events,
+    current_ledger,
     current_texts,
     in_windows,
     open_ledgers,
@@ -99,7 +100,7 @@ def run_window_requests(
         waves[turns[tuple(window)]].append(window_id)
         turns[tuple(window)] += 1
     if waves:
-        _serve_requests(spark, data_dir, output_dir, list(waves.values()))
+        _serve_requests(spark, data_dir, output_dir, list(waves.values()), bool(window_ids))
 
     refused = requests.dropna(subset="reject_reason").select("window_id", *WINDOW, "reject_reason")
     refused.write.parquet(next_version(spark, f"{output_dir}/refused_requests"))
@@ -112,14 +113,22 @@ def run_window_requests(
 
 
 def _serve_requests(
-    spark: SparkSession, data_dir: str, output_dir: str, waves: list[list[int]]
+    spark: SparkSession, data_dir: str, output_dir: str, waves: list[list[int]], is_choice: bool
 ) -> None:
-    """Serve waves of requests, in each of which no two have the same dates."""
+    """Serve waves of requests, in each of which no two have the same dates.
+
+    For a choice of requests, only the pages and texts of their own references are parsed.
+    """
     window_ids = [window_id for wave in waves for window_id in wave]
     land_terminal_exports(spark, data_dir, output_dir, window_ids=window_ids)
     sightings = _first_sightings(spark, data_dir, output_dir, window_ids)
-    documents = current_documents(spark, data_dir, output_dir, saved_pages=True)
-    containers = current_containers(spark, data_dir, output_dir)
+    references = None
+    if is_choice:
+        chosen = chosen_requests(spark, data_dir, window_ids)
+        stored = current_ledger(spark, data_dir, output_dir, chosen)
+        references = references_of(stored.select(*LEDGER_KEY).union(sightings.select(*LEDGER_KEY)))
+    documents = current_documents(spark, data_dir, output_dir, True, references)
+    containers = current_containers(spark, data_dir, output_dir, references)
 
     for wave in waves:
         requests = chosen_requests(spark, data_dir, wave)

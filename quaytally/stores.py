@@ -12,12 +12,14 @@ The event store holds the newest export of every slot. Each filing adds one vers
 counts only once its records are complete, and a slot's records are those of the last filing that
 lists it. So an export without records still empties its slot, and a stop harms no slot.
 
-Until a store has its first version, the input tables `ledger_rows` and `terminal_events` stand for
-it. That first version takes them over in full.
+A store starts as its input table, `ledger_rows` or `terminal_events`. A change for some windows
+takes over only those, and notes in its version that the table still stands for the others. The
+first change that is not limited to some windows takes over the rest.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from posixpath import basename, dirname
 from typing import Self
 from uuid import uuid4
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from quaytally.folders import (
     UNMARKED,
+    absolute_location,
     commit_version,
     create_once,
     current_folders,
@@ -64,7 +67,7 @@ STREAMED_LEDGER_ROWS = f"{LEDGER_ROWS}, row_id BIGINT"
 RECORD_LIST = "_records"
 # The record of rows that a stream has added, until a change takes them into their windows.
 STREAMED = "streamed_ledger_rows"
-# Marks a ledger version that only has records, and whose rows are still the input table's.
+# Marks a version that lacks some windows. It names the input table, and then the windows it has.
 ON_INPUT_TABLE = "_on_input_table"
 
 _CSV_DIALECT = {
@@ -102,6 +105,42 @@ STORED_EVENTS = f"""
 """
 
 
+@dataclass(frozen=True)
+class InputTable:
+    """The input table that stands for the windows which a store has not `taken_over` yet."""
+
+    location: str | None
+    taken_over: frozenset[WindowDates] = frozenset()
+
+    def rows(self, spark: SparkSession, schema: str, scope: set[WindowDates] | None) -> DataFrame:
+        """Read the windows that the table stands for. If `scope` has none, no file is opened."""
+        rows = spark.read.schema(schema).parquet(*([self.location] if self.location else []))
+        if scope is not None:
+            return rows.where(in_windows(scope - self.taken_over))
+        return rows.where(~in_windows(self.taken_over)) if self.taken_over else rows
+
+    def note_in(self, spark: SparkSession, version: str, taken: Iterable[WindowDates] = ()) -> None:
+        """Let the table go on standing for what a new version lacks, which has `taken` more."""
+        location = absolute_location(spark, self.location) if self.location else ""
+        lines = [location, *map("/".join, sorted(self.taken_over.union(taken)))]
+        create_once(spark, f"{version}/{ON_INPUT_TABLE}", "".join(f"{line}\n" for line in lines))
+
+
+def input_table(
+    spark: SparkSession, version: str | None, location: str | None
+) -> InputTable | None:
+    """Find what a version of a store still leaves to the input table, or None if nothing.
+
+    The table is looked for at `location`, and without one where the version's writer had it.
+    """
+    if not version:
+        return InputTable(location)
+    if not is_file(spark, f"{version}/{ON_INPUT_TABLE}"):
+        return None
+    noted, *windows = read_text(spark, f"{version}/{ON_INPUT_TABLE}").splitlines() or [""]
+    return InputTable(location or noted, frozenset(tuple(line.split("/")) for line in windows))
+
+
 @dataclass(frozen=True)
 class Ledgers:
     """The ledgers and their records as one version holds them, and the way to the next version.
@@ -110,26 +149,41 @@ class Ledgers:
     another job has committed since `open_ledgers`, a change raises `ConcurrentWriteError`.
     """
 
+    spark: SparkSession
     output_dir: str | None
     version: str | None
     folders: list[str]
     records: dict[str, str]
-    rows: DataFrame
-    scope: Collection[WindowDates] | None = None
-    out_of_scope: DataFrame | None = None
+    input_table: InputTable | None
+    requests: DataFrame | None = None
+    scope: set[WindowDates] | None = None
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Put together the stored windows, the input table's others, and the streamed rows."""
+        parts, no_row_id = [], F.lit(None).cast("bigint").alias("row_id")
+        if self.folders:
+            reader = self.spark.read.schema(STORED_LEDGER).options(**CSV_READ_OPTIONS)
+            stored = reader.option("basePath", f"{self.output_dir}/ledger").csv(self.folders)
+            stored = in_requests(stored, self.requests)
+            parts.append(stored.select(*LEDGER_COLUMNS, "origin", no_row_id))
+        if self.input_table:
+            given = self.input_table.rows(self.spark, LEDGER_ROWS, self.scope)
+            parts.append(given.select(*LEDGER_COLUMNS, F.lit(STORED).alias("origin"), no_row_id))
+        if STREAMED in self.records:
+            streamed = in_requests(self.record(STREAMED, STREAMED_LEDGER_ROWS), self.requests)
+            parts.append(first_streamed_rows(streamed).withColumn("origin", F.lit(CRAWL)))
+        return reduce(DataFrame.unionByName, parts)
 
     def within(self, requests: DataFrame | None) -> Self:
         """Narrow `rows` to the requested windows. A change then leaves all others as they are."""
         if requests is None:
             return self
-        scope = windows_of(requests)
-        others = self.rows.where(~in_windows(scope))
-        rows = in_requests(self.rows, requests)
-        return replace(self, rows=rows, scope=scope, out_of_scope=others)
+        return replace(self, requests=requests, scope=windows_of(requests))
 
     def record(self, name: str, schema: str) -> DataFrame:
         """Read a record as it was committed. It is empty before its first version."""
-        spark = self.rows.sparkSession
+        spark = self.spark
         empty = spark.read.schema(schema).parquet()
         if name not in self.records:
             return empty
@@ -152,28 +206,34 @@ class Ledgers:
         """Make `rows` the ledgers, given that they differ from these only in `changed_keys`.
 
         Only the windows of those keys, and of rows that were streamed in, are computed and written:
-        the filter reaches the folders that `rows` reads. Rows streamed into windows out of scope
-        stay in their record. A window that lost its last row is simply not kept. If neither a row
-        nor a record changed, nothing is written.
+        the filter reaches the folders that `rows` reads. Windows in scope that the input table
+        stood for are taken over with them. Rows streamed into windows out of scope stay in their
+        record. A window that lost its last row is simply not kept. If neither a row nor a record
+        changed, nothing is written.
         """
-        spark, kept, columns = rows.sparkSession, self.folders, [*LEDGER_COLUMNS, "origin"]
-        rows = rows.select(*columns)
+        spark, kept, table, scope = self.spark, self.folders, self.input_table, self.scope
+        rows = rows.select(*LEDGER_COLUMNS, "origin")
         carried = [record for name, record in self.records.items() if name != STREAMED]
-        if kept:
+        if kept or scope is not None:
             streamed = self._streamed_windows()
-            left = set() if self.scope is None else streamed.difference(self.scope)
+            left = set() if scope is None else streamed - scope
             changed = windows_of(changed_keys) | (streamed - left)
+            if table and scope is not None:
+                changed |= scope - table.taken_over
             if not changed:
                 return self.commit_records(*record_versions)
             if left:
                 is_whole = left == streamed
                 carried.append(self.records[STREAMED] if is_whole else self._keep_streamed(left))
-            kept, rows = without_windows(spark, kept, changed), rows.where(in_windows(changed))
-        elif self.out_of_scope is not None:
-            rows = rows.union(self.out_of_scope.select(*columns))
+            is_written = in_windows(changed)
+            if table and scope is None:
+                is_written |= ~in_windows(table.taken_over)
+            kept, rows = without_windows(spark, kept, changed), rows.where(is_written)
 
         version = next_version(spark, f"{self.output_dir}/ledger")
         keep_folders(spark, version, kept)
+        if table and scope is not None:
+            table.note_in(spark, version, scope)
         # Rebalancing gives a small window one file, and splits a large one over many tasks.
         (
             rows.hint("rebalance", *WINDOW)
@@ -186,11 +246,11 @@ class Ledgers:
     def commit_records(self, *record_versions: str) -> None:
         """Let new versions of some records count, and keep every stored row."""
         if record_versions:
-            spark = self.rows.sparkSession
+            spark = self.spark
             version = next_version(spark, f"{self.output_dir}/ledger")
             keep_folders(spark, version, without_windows(spark, self.folders, set()))
-            if not self.folders:
-                create_once(spark, f"{version}/{ON_INPUT_TABLE}")
+            if self.input_table:
+                self.input_table.note_in(spark, version)
             self._finish(version, [*self.records.values(), *record_versions])
 
     def _streamed_windows(self) -> set[WindowDates]:
@@ -204,7 +264,7 @@ class Ledgers:
         return write_log(rows, f"{self.output_dir}/{STREAMED}", folders=[], fold=None)
 
     def _finish(self, version: str, record_versions: list[str]) -> None:
-        spark = self.rows.sparkSession
+        spark = self.spark
         if latest := {basename(dirname(path)): basename(path) for path in record_versions}:
             lines = (f"{name}/{folder}\n" for name, folder in latest.items())
             create_once(spark, f"{version}/{RECORD_LIST}", "".join(lines))
@@ -212,26 +272,11 @@ class Ledgers:
 
 
 def open_ledgers(spark: SparkSession, data_dir: str | None, output_dir: str | None) -> Ledgers:
-    """Put together the ledgers as they stand: their stored windows, and what was streamed in since.
-
-    Without a data folder, a new store starts empty.
-    """
+    """Open the newest version of the ledgers. Without a data folder, a new store starts empty."""
     version = newest_version(spark, f"{output_dir}/ledger") if output_dir else None
-    has_rows = version and not is_file(spark, f"{version}/{ON_INPUT_TABLE}")
-    folders = version_folders(spark, version) if has_rows else []
-    if folders:
-        reader = spark.read.schema(STORED_LEDGER).option("basePath", f"{output_dir}/ledger")
-        stored = reader.options(**CSV_READ_OPTIONS).csv(folders)
-    else:
-        paths = [f"{data_dir}/ledger_rows.parquet"] if data_dir else []
-        stored = spark.read.schema(LEDGER_ROWS).parquet(*paths).withColumn("origin", F.lit(STORED))
-    rows = stored.select(*LEDGER_COLUMNS, "origin", F.lit(None).cast("bigint").alias("row_id"))
-
-    ledgers = Ledgers(output_dir, version, folders, committed_records(spark, version), rows)
-    if STREAMED in ledgers.records:
-        streamed = first_streamed_rows(ledgers.record(STREAMED, STREAMED_LEDGER_ROWS))
-        return replace(ledgers, rows=rows.unionByName(streamed.withColumn("origin", F.lit(CRAWL))))
-    return ledgers
+    table = input_table(spark, version, data_dir and f"{data_dir}/ledger_rows.parquet")
+    folders = version_folders(spark, version) if not table or table.taken_over else []
+    return Ledgers(spark, output_dir, version, folders, committed_records(spark, version), table)
 
 
 def current_ledger(
@@ -241,7 +286,7 @@ def current_ledger(
     requests: DataFrame | None = None,
 ) -> DataFrame:
     """Read the rows of the ledgers as they stand, of all windows or of the requested ones."""
-    return in_requests(open_ledgers(spark, data_dir, output_dir).rows, requests)
+    return open_ledgers(spark, data_dir, output_dir).within(requests).rows
 
 
 def committed_records(spark: SparkSession, ledger_version: str | None) -> dict[str, str]:
@@ -300,18 +345,27 @@ def filed_events(
 
 
 def stored_events(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Read the event store as it stands."""
-    return filed_events(spark, newest_filing(spark, output_dir))
+    """Read the event store as it stands. Before its first filing it is empty."""
+    return current_events(spark, None, output_dir)
 
 
 def current_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None, requests: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str | None,
+    requests: DataFrame | None = None,
 ) -> DataFrame:
-    """Take the typed events from the store, or from `terminal_events` while there is no store."""
-    if filing := newest_filing(spark, output_dir):
+    """Take the typed events from the store, and from `terminal_events` those that it lacks."""
+    filing = newest_filing(spark, output_dir)
+    table = input_table(spark, filing, data_dir and f"{data_dir}/terminal_events.parquet")
+    if not (table and table.location):
         return filed_events(spark, filing, requests)
-    records = spark.read.schema(TERMINAL_EVENTS).parquet(f"{data_dir}/terminal_events.parquet")
-    return typed_events(in_requests(records, requests))
+    scope = None if requests is None else windows_of(requests)
+    given = typed_events(table.rows(spark, TERMINAL_EVENTS, scope))
+    if not filing:
+        return given
+    filed = filed_events(spark, filing, requests)
+    return filed.unionByName(given, allowMissingColumns=True).select(*filed.columns)
 
 
 def text_folders(spark: SparkSession, data_dir: str, output_dir: str | None) -> list[str]:

@@ -6,7 +6,6 @@ those tables: a reference that was deleted from a ledger is accepted again.
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from posixpath import basename
 
 import pyarrow as pa
@@ -25,12 +24,7 @@ from quaytally.folders import (
 )
 from quaytally.functions.values import ACCEPTED_STATUS, percent_decoded
 from quaytally.operators.listings import checked_windows, typed_declarations
-from quaytally.plans.exports import (
-    BOOKING_COLUMNS,
-    RECORD_COLUMNS,
-    file_exports,
-    records_to_take_over,
-)
+from quaytally.plans.exports import BOOKING_COLUMNS, RECORD_COLUMNS, file_exports
 from quaytally.schemas import (
     CRAWLS,
     EXPORT_FILES,
@@ -200,7 +194,6 @@ def watch_download_folder(
         F.substring_index("path", "/", -1).alias("file_name"),
     ]
     reason = F.when(F.isnull("size"), "vanished").when(~has_slot, "no_slot")
-    earlier = partial(records_to_take_over, spark, data_dir, output_dir)
 
     def file_downloads(batch: DataFrame, batch_id: int | None = None) -> None:
         # Opening many small files is slow, so a batch is read once for the steps that use it.
@@ -218,7 +211,7 @@ def watch_download_folder(
             named = files.where(is_large).select(*named_by_path, "file_name", location)
             downloads = downloads.unionByName(open_large_exports(named), allowMissingColumns=True)
 
-        retried(lambda: file_exports(downloads, output_dir, earlier()))
+        retried(lambda: file_exports(downloads, output_dir, data_dir))
 
     writer = files.writeStream.foreachBatch(file_downloads)
     query = writer.option("checkpointLocation", f"{output_dir}/checkpoints/download_folder").start()
