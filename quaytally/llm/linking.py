@@ -20,12 +20,21 @@ from quaytally.folders import staged
 # Takes the payloads of a tile, and gives a function that tells which other rows are near a row.
 Comparer = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
+# Takes some nodes, and gives (node, part) so that no link that matters runs between two parts.
+Divider = Callable[[DataFrame], DataFrame]
+
 # A task hands its edges back once it holds this many.
 EDGES_PER_BATCH = 200_000
+# A group whose strays fill more chunks than this is divided before they are compared.
+MAX_STRAY_CHUNKS = 32
 
 
 def link_within_groups(
-    members: DataFrame, comparer: Comparer, capacity: int, cuts: int = 1
+    members: DataFrame,
+    comparer: Comparer,
+    capacity: int,
+    cuts: int = 1,
+    divider: Divider | None = None,
 ) -> DataFrame:
     """Give (node, component) for chains of near `members` (group, node, weight, payload).
 
@@ -35,6 +44,9 @@ def link_within_groups(
     A group that weighs more than `capacity` is cut into chunks, in `cuts` different ways, and that
     already unites most of a large family. Members of one component need no comparison, so only the
     strays outside the group's largest component then meet the whole group, chunk by chunk.
+
+    That work grows with the square of the strays. So a group with very many is first given to the
+    `divider`, and only members of the same part meet. A member without a part meets none.
     """
     members = staged(members.withColumn("weight", F.least("weight", F.lit(capacity // 2))))
 
@@ -63,19 +75,35 @@ def link_within_groups(
         .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    layouts = staged(
-        labelled.groupBy("group", "component")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("group")
-        .agg(
-            F.max_by("component", F.struct("weight", "component")).alias("largest"),
-            chunks(F.max("weight")).alias("main_chunks"),
-            chunks(F.sum("weight") - F.max("weight")).alias("stray_chunks"),
+
+    def lay_out(labelled: DataFrame) -> DataFrame:
+        return staged(
+            labelled.groupBy("group", "component")
+            .agg(F.sum("weight").alias("weight"))
+            .groupBy("group")
+            .agg(
+                F.max_by("component", F.struct("weight", "component")).alias("largest"),
+                chunks(F.max("weight")).alias("main_chunks"),
+                chunks(F.sum("weight") - F.max("weight")).alias("stray_chunks"),
+            )
+            .where(F.col("stray_chunks") > 0)
         )
-        .where(F.col("stray_chunks") > 0)
-    )
-    if layouts.isEmpty():
+
+    layouts = lay_out(labelled)
+    most_chunks = layouts.agg(F.max("stray_chunks")).first()[0]
+    if not most_chunks:
         return components
+    if divider and most_chunks > MAX_STRAY_CHUNKS:
+        is_tangled = F.col("stray_chunks") > MAX_STRAY_CHUNKS
+        tangled = labelled.join(layouts.where(is_tangled), "group", "left_semi")
+        divided = (
+            tangled.join(divider(tangled.select("node").distinct()), "node")
+            .withColumn("group", F.xxhash64("group", "part"))
+            .drop("part")
+        )
+        others = labelled.join(layouts.where(~is_tangled), "group", "left_semi")
+        labelled = staged(others.unionByName(divided))
+        layouts = lay_out(labelled)
 
     # The chunks of strays are numbered from 0 up, and those of the largest component from -1 down.
     is_stray, draw, other = F.col("component") != F.col("largest"), F.hash("node"), F.col("other")

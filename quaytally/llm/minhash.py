@@ -10,6 +10,9 @@ Jaccard similarity (Broder, 1997). A signature holds one byte of each of many su
 
 So no link is ever false. Bands and agreement are chosen such that each of them loses a link that
 lies exactly on the threshold with a probability of `MISS_CHANCE` at most, and closer ones far less.
+
+Pages that fill one template with texts of their own share bands and families without being linked.
+Where very many do, `parts_by_rare_shingles` divides them first, so they are not all compared.
 """
 
 import math
@@ -19,12 +22,12 @@ from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from quaytally.folders import staged
-from quaytally.llm.linking import link_within_groups
+from quaytally.llm.linking import link_within_groups, star_components
 
 HASH_FUNCTIONS = 256
 HASH_SEED = 42
@@ -100,6 +103,23 @@ def similarity_groups(
         .withColumn("node", F.monotonically_increasing_id())
     )
 
+    def with_texts(chosen: DataFrame) -> DataFrame:
+        """Add each chosen node's `n_shingles`, and its text as `payload`."""
+        identity = F.struct("first.doc_id", "first.text_hash").alias("identity")
+        wanted = staged(chosen.join(nodes, "node").select(*chosen.columns, "n_shingles", identity))
+        if wanted.count() <= MAX_BROADCAST_TEXTS:
+            wanted = F.broadcast(wanted)
+        return (
+            docs.select(_identity().alias("identity"), text.alias("payload"))
+            .join(wanted, "identity")
+            .dropDuplicates(["identity"])
+            .drop("identity")
+        )
+
+    def divide(tangled: DataFrame) -> DataFrame:
+        texts = with_texts(tangled).select("node", F.col("payload").alias("text"))
+        return parts_by_rare_shingles(texts, shingle_words, min_percent)
+
     band = F.substring("signature", F.col("band") * band_length + 1, band_length)
     buckets = nodes.withColumn(
         "band", F.explode(F.sequence(F.lit(0), F.lit(HASH_FUNCTIONS // band_length - 1)))
@@ -112,28 +132,18 @@ def similarity_groups(
         .select("group", "node", F.lit(1).alias("weight"), F.col("signature").alias("payload")),
         partial(_compare_signatures, min_agreement),
         capacity=tile_size,
+        divider=divide,
     )
 
-    wanted = staged(
-        _with_roots(families)
-        .join(nodes, "node")
-        .select(
-            F.struct("first.doc_id", "first.text_hash").alias("identity"),
-            F.col("component").alias("group"),
-            "node",
-            F.greatest("n_shingles", F.lit(MIN_TEXT_WEIGHT)).alias("weight"),
-        )
-    )
-    if wanted.count() <= MAX_BROADCAST_TEXTS:
-        wanted = F.broadcast(wanted)
+    weight = F.greatest("n_shingles", F.lit(MIN_TEXT_WEIGHT)).alias("weight")
     components = link_within_groups(
-        docs.select(_identity().alias("identity"), text.alias("payload"))
-        .join(wanted, "identity")
-        .dropDuplicates(["identity"])
-        .drop("identity"),
+        with_texts(_with_roots(families).toDF("node", "group")).select(
+            "group", "node", weight, "payload"
+        ),
         partial(_compare_sets, shingle_words, min_percent),
         capacity=tile_size * MIN_TEXT_WEIGHT,
         cuts=2,
+        divider=divide,
     )
 
     linked = _with_roots(components).join(nodes, "node")
@@ -152,6 +162,42 @@ def similarity_groups(
     )
 
 
+def parts_by_rare_shingles(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Give `texts` (node, text) parts (node, part) so that two linked ones have the same.
+
+    This is the prefix filter of Xiao et al. (2008). Order all shingles, the rarest first.
+    Two sets of similarity t have at least t of the larger one in common, and 2t / (1 + t) of the
+    smaller one. So the first shingle that they share has that much of either set from it onwards.
+    Texts are tied together only by shingles that stand so early, which those of a template do not.
+
+    No pairs are listed, and the work grows with the number of shingles. A text that is tied to no
+    other has no link and gets no part, nor does a null or empty one.
+    """
+    hashes = _shingle_hashes(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), shingle_words)
+    held = staged(texts.select("node", hashes.alias("hashes"))).select(
+        "node", F.size("hashes").cast("bigint").alias("size"), F.explode("hashes").alias("shingle")
+    )
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+
+    # Counted from the most common shingle, so those that no other text holds need not be there.
+    from_the_end = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    onwards, size = F.col("onwards"), F.col("size")
+    # Once the small sides are rebalanced, adaptive execution can split a shingle that most hold.
+    early = staged(
+        held.join(shared.hint("rebalance"), "shingle")
+        .withColumn("onwards", F.row_number().over(from_the_end).cast("bigint"))
+        .where(100 * onwards >= min_percent * size)
+        .drop("holders")
+    )
+    anchors = (
+        early.where((100 + min_percent) * onwards >= 2 * min_percent * size)
+        .groupBy("shingle")
+        .agg(F.min("node").alias("neighbour"))
+    )
+    ties = early.join(anchors.hint("rebalance"), "shingle").select("node", "neighbour")
+    return _with_roots(star_components(ties)).toDF("node", "part")
+
+
 def banding(min_percent: int) -> tuple[int, int]:
     """Choose the longest band, and the most agreeing minima, that keep within `MISS_CHANCE`."""
     if not 10 <= min_percent <= 100:
@@ -183,6 +229,19 @@ def _shingles(words: list[bytes], shingle_words: int) -> set[bytes]:
     return set(map(b" ".join, zip(*columns)))
 
 
+def _shingle_hashes(utf8: Column, shingle_words: int) -> Column:
+    def hashes(utf8: bytes) -> np.ndarray:
+        shingles = _shingles(utf8.lower().split(), shingle_words)
+        return np.fromiter(map(xxh3_64_intdigest, shingles), np.uint64).view(np.int64)
+
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([hashes(text.as_py()) for text in texts], pa.list_(pa.int64()))
+
+    return hashed(utf8)
+
+
 def _sketch(utf8: Column, shingle_words: int) -> Column:
     """Describe a text by a digest of its words, the size of its set, and its signature.
 

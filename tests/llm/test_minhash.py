@@ -70,6 +70,45 @@ def test_a_family_that_spans_many_tiles_loses_no_link(spread_spark):
     assert_rows(groups.select("doc_id", "n_shingles", "component_id"), expected)
 
 
+def filled_template(page: int, own_words: int) -> str:
+    own = (f"page{page}.{at}" for at in range(own_words))
+    return " ".join([*(f"template{at}" for at in range(204)), *own])
+
+
+def test_rare_shingles_part_the_pages_of_a_template_but_no_linked_texts(spread_spark):
+    pages = [filled_template(page, 20 + page % 60) for page in range(120)]
+    copies = [f"{page} more" for page in pages[:30]]
+    # Each pair lies exactly on the threshold, with one text inside the other or both of one size.
+    words = [[f"w{pair}.{at}" for at in range(104)] for pair in range(2)]
+    inside, shifted = [words[0], words[0][:89]], [words[1][:41], words[1][3:44]]
+    texts = [*pages, *copies, *map(" ".join, inside + shifted), None, ""]
+    docs = list(enumerate(texts))
+
+    rows = spread_spark.createDataFrame(docs, "node BIGINT, text STRING")
+    parts = dict(minhash.parts_by_rare_shingles(rows, 5, 85).collect())
+    groups = {row["doc_id"]: row["component_id"] for row in groups_by_hand(docs)}
+    sizes = Counter(groups.values())
+    assert Counter(sizes.values())[2] == 32
+    assert parts == {node: first for node, first in groups.items() if sizes[first] > 1}
+
+
+def test_the_pages_of_a_template_are_divided_and_lose_no_link(spread_spark, monkeypatch):
+    pages = [filled_template(page, 20 + page % 40) for page in range(150)]
+    texts = [*pages, *(f"{page} more" for page in pages[::5])]
+    docs, calls, divide = list(enumerate(texts)), [], minhash.parts_by_rare_shingles
+
+    def watched(*arguments):
+        calls.append(arguments)
+        return divide(*arguments)
+
+    monkeypatch.setattr(minhash, "parts_by_rare_shingles", watched)
+    monkeypatch.setattr(linking, "MAX_STRAY_CHUNKS", 1)
+    groups = minhash.similarity_groups(frame(spread_spark, docs), tile_size=8)
+    assert_rows(groups.select("doc_id", "n_shingles", "component_id"), groups_by_hand(docs))
+    # Both crowded buckets and crowded families were divided.
+    assert len(calls) == 2
+
+
 def test_repeats_null_ids_and_other_columns_have_a_defined_result(spread_spark):
     docs = [(5, prose(1))] * 2 + [(None, prose(1) + " more"), (None, prose(2)), (5, prose(3))]
     docs += [(7, prose(3).upper()), (8, None), (9, ""), (9, ""), (10, "A b"), (11, "a\tB")]
