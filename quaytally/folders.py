@@ -171,8 +171,9 @@ def read_text(spark: SparkSession, location: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def version_number(version: str) -> int:
-    return int(version.rpartition("=")[2])
+def version_number(folder: str) -> int:
+    """Give the number of a version, or of the version that a folder lies in."""
+    return int(folder.rpartition("version=")[2].partition("/")[0])
 
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:

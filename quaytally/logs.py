@@ -32,7 +32,10 @@ def write_log(
     fold: Callable[[DataFrame], DataFrame] | None,
     partition_by: Sequence[str] = (),
 ) -> str:
-    """Write the version of a log that follows on `folders`. Without a `fold`, none is merged."""
+    """Write the version of a log that follows on `folders`. Without a `fold`, none is merged.
+
+    With `partition_by`, the rows lie in folders by these columns, and `folders` may name such ones.
+    """
     spark = rows.sparkSession
     version = next_version(spark, table_dir)
     number, span = version_number(version), 1
@@ -40,7 +43,13 @@ def write_log(
         span *= LOG_FAN_IN
     kept = [folder for folder in folders if version_number(folder) <= number - span]
     if merged := folders[len(kept) :]:
-        rows = fold(spark.read.schema(rows.schema).parquet(*merged).union(rows))
+        reader = spark.read.schema(rows.schema)
+        if partition_by:
+            reader = reader.option("basePath", table_dir)
+        rows = fold(reader.parquet(*merged).select(*rows.columns).union(rows))
+    if partition_by and fold:
+        # Rebalancing gives a small folder one file, and splits a large one over many tasks.
+        rows = rows.hint("rebalance", *partition_by)
     keep_folders(spark, version, kept)
     rows.write.partitionBy(*partition_by).parquet(version, mode="append")
     return version

@@ -65,7 +65,7 @@ STORED_LEDGER = f"{LEDGER_ROWS}, origin STRING"
 STREAMED_LEDGER_ROWS = f"{LEDGER_ROWS}, row_id BIGINT"
 
 RECORD_LIST = "_records"
-# The record of rows that a stream has added, until a change takes them into their windows.
+# The record of rows that a stream has added, in folders by window, until a change takes them in.
 STREAMED = "streamed_ledger_rows"
 # Marks a version that lacks some windows. It names the input table, and then the windows it has.
 ON_INPUT_TABLE = "_on_input_table"
@@ -188,7 +188,7 @@ class Ledgers:
         if name not in self.records:
             return empty
         reader = spark.read.schema(schema).option("basePath", f"{self.output_dir}/{name}")
-        return reader.parquet(*version_folders(spark, self.records[name])).select(*empty.columns)
+        return reader.parquet(*self._record_folders(name)).select(*empty.columns)
 
     def extend_record(
         self,
@@ -198,9 +198,8 @@ class Ledgers:
         partition_by: Sequence[str] = (),
     ) -> str:
         """Add rows to a record as `extend_log` does, in a version that a commit has to name."""
-        base = self.records.get(name)
-        folders = version_folders(rows.sparkSession, base) if base else []
-        return write_log(rows, f"{self.output_dir}/{name}", folders, fold, partition_by)
+        table_dir = f"{self.output_dir}/{name}"
+        return write_log(rows, table_dir, self._record_folders(name), fold, partition_by)
 
     def commit(self, rows: DataFrame, changed_keys: DataFrame, *record_versions: str) -> None:
         """Make `rows` the ledgers, given that they differ from these only in `changed_keys`.
@@ -224,7 +223,7 @@ class Ledgers:
                 return self.commit_records(*record_versions)
             if left:
                 is_whole = left == streamed
-                carried.append(self.records[STREAMED] if is_whole else self._keep_streamed(left))
+                carried.append(self.records[STREAMED] if is_whole else self._drop_streamed(scope))
             is_written = in_windows(changed)
             if table and scope is None:
                 is_written |= ~in_windows(table.taken_over)
@@ -253,15 +252,19 @@ class Ledgers:
                 self.input_table.note_in(spark, version)
             self._finish(version, [*self.records.values(), *record_versions])
 
+    def _record_folders(self, name: str) -> list[str]:
+        return version_folders(self.spark, self.records[name]) if name in self.records else []
+
     def _streamed_windows(self) -> set[WindowDates]:
-        if STREAMED not in self.records:
-            return set()
-        return windows_of(self.record(STREAMED, STREAMED_LEDGER_ROWS))
-
-    def _keep_streamed(self, windows: Collection[WindowDates]) -> str:
-        """Start the record of streamed rows anew, with only those of some windows."""
-        rows = self.record(STREAMED, STREAMED_LEDGER_ROWS).where(in_windows(windows))
-        return write_log(rows, f"{self.output_dir}/{STREAMED}", folders=[], fold=None)
+        folders = self._record_folders(STREAMED)
+        return {window for folder in folders for window in window_folders(self.spark, folder)}
+
+    def _drop_streamed(self, windows: set[WindowDates]) -> str:
+        """Make a version of the streamed rows that only keeps the other windows' folders."""
+        version = next_version(self.spark, f"{self.output_dir}/{STREAMED}")
+        kept = without_windows(self.spark, self._record_folders(STREAMED), windows)
+        keep_folders(self.spark, version, kept)
+        return version
 
     def _finish(self, version: str, record_versions: list[str]) -> None:
         spark = self.spark

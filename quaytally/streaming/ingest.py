@@ -336,5 +336,5 @@ def _take_in(
             .where(F.col("held_by").isNull() | (F.col("row_id") < F.col("held_by")))
             .drop("held_by")
         )
-        records.append(ledgers.extend_record(STREAMED, added, fold=first_streamed_rows))
+        records.append(ledgers.extend_record(STREAMED, added, first_streamed_rows, WINDOW))
     ledgers.commit_records(*records)

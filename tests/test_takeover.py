@@ -3,9 +3,17 @@
 from datetime import timedelta
 from pathlib import Path
 
-from quaytally.folders import complete_versions
+from quaytally import logs
+from quaytally.folders import complete_versions, version_folders
 from quaytally.plans import exports, ledgers, runs
-from quaytally.stores import ON_INPUT_TABLE, current_events, current_ledger, stored_events
+from quaytally.schemas import WINDOW
+from quaytally.stores import (
+    ON_INPUT_TABLE,
+    current_events,
+    current_ledger,
+    stored_events,
+    without_windows,
+)
 from tests import made_up
 from tests.brute_force import assert_rows, newest, rows_of
 from tests.made_up import NEXT_WEEK, NOON, WEEK, ledger_call, ledger_row, write_tables
@@ -79,6 +87,20 @@ def test_an_emptied_week_stays_empty_and_a_change_for_all_takes_over_the_rest(
     assert values(current_ledger(spark, None, output_dir), "reference_number") == ["R2", "R3"]
 
 
+def test_a_log_by_window_folds_only_the_windows_that_it_still_keeps(spark, output_dir, monkeypatch):
+    def extend(folders: list[str], *rows: dict) -> list[str]:
+        batch = spark.createDataFrame(rows)
+        version = logs.write_log(batch, output_dir, folders, logs.keep_all, WINDOW)
+        return version_folders(spark, version)
+
+    monkeypatch.setattr(logs, "LOG_FAN_IN", 2)
+    first = extend([], {"name": "taken in", **WEEK}, {"name": "kept", **NEXT_WEEK})
+    rest = without_windows(spark, first, {("2024-03-04", "2024-03-10")})
+    (folded,) = extend(rest, {"name": "new", **WEEK})
+    expected = [{"name": "kept", **NEXT_WEEK}, {"name": "new", **WEEK}]
+    assert_rows(spark.read.parquet(folded), expected)
+
+
 def test_filing_week_by_week_gives_the_store_of_filing_at_once(spark, tmp_path, output_dir):
     def download(export_id: int, days: int, **changes) -> dict:
         text = f"{made_up.EXPORT_HEADER}NEW{export_id},ARRIVE,11-Mar-24 12:00"
