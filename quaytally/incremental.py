@@ -22,7 +22,7 @@ from quaytally.folders import (
     staged,
     version_folders,
 )
-from quaytally.logs import extend_log, keep_all
+from quaytally.logs import keep_all, write_log
 
 REFERENCE = "reference_number"
 
@@ -32,27 +32,38 @@ def parsed_once(
 ) -> DataFrame:
     """Give what `parse` makes of the pages, of which it sees only those that the log lacks.
 
-    `parse` has to keep `page_id` and give every page at least one row. The new pages are found by
-    their ids alone, so the HTML of the others is never shuffled.
+    `parse` has to keep `page_id` and give every page at least one row. A new version builds on the
+    folders in which its pages were looked up. So if two jobs parse at once, some pages of one may
+    have to be parsed again later, but none ever stands in the log twice.
     """
     spark = pages.sparkSession
     folders = current_folders(spark, table_dir)
     if not folders:
         parsed = parse(pages)
-        return spark.read.schema(parsed.schema).parquet(extend_log(parsed, table_dir, keep_all))
-
-    known_ids = spark.read.schema("page_id BIGINT").parquet(*folders)
-    new_ids = staged(pages.select("page_id").join(known_ids, "page_id", "left_anti"))
-    lowest, highest = new_ids.agg(F.min("page_id"), F.max("page_id")).first()
-    if lowest is not None:
-        # Ids mostly rise, so their range lets the scan skip the files of older pages.
-        in_range = pages.where(F.col("page_id").between(lowest, highest))
-        new_pages = staged(in_range.join(new_ids, "page_id", "left_semi"))
-        folders = version_folders(spark, extend_log(parse(new_pages), table_dir, keep_all))
+        return spark.read.schema(parsed.schema).parquet(write_log(parsed, table_dir, [], keep_all))
+
+    new_pages = unseen_rows(pages, spark.read.schema("page_id BIGINT").parquet(*folders), "page_id")
+    if not new_pages.isEmpty():
+        folders = version_folders(spark, write_log(parse(new_pages), table_dir, folders, keep_all))
     stored = spark.read.schema(parse(pages.limit(0)).schema).parquet(*folders)
     return stored.join(pages.select("page_id"), "page_id", "left_semi")
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame, id_column: str) -> DataFrame:
+    """Keep the rows, copies included, whose id is not among those `seen`. Ids are never null.
+
+    They are found by their distinct ids alone. Ids mostly rise, so their range lets the scan skip
+    the files of older rows, and while they are few, no other column is shuffled.
+    """
+    ids = rows.select(id_column).distinct()
+    new_ids = staged(ids.join(seen.select(id_column), id_column, "left_anti"))
+    lowest, highest = new_ids.agg(F.min(id_column), F.max(id_column)).first()
+    if lowest is None:
+        return rows.limit(0)
+    in_range = rows.where(F.col(id_column).between(lowest, highest))
+    return staged(in_range.join(new_ids, id_column, "left_semi").select(*rows.columns))
+
+
 def latest_per_reference(
     spark: SparkSession,
     table_dir: str,

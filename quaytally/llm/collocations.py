@@ -3,7 +3,8 @@
 Nearly all n-grams of a corpus are rare, so they are counted as Rabin-Karp fingerprints, and only
 the frequent ones are ever spelled out.
 
-1. The texts of each language are strung into blocks of a few megabytes, which are stored.
+1. The texts of each language are strung into blocks of a few megabytes, which are stored. A
+   longer text spreads over many blocks, even if it has no punctuation.
 2. Prefix polynomials over a block's bytes give the fingerprint of each n-gram by one subtraction.
 3. A shuffle adds up the counts of each fingerprint. Each count points to the block that holds its
    occurrences, and the fingerprints that reach the threshold follow these pointers back.
@@ -20,6 +21,7 @@ The pointers then lead back from the range to the bundle, and from the bundle to
 """
 
 import math
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -142,7 +144,7 @@ def frequent_phrases(
             F.coalesce(F.make_valid_utf8("lang"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
             F.coalesce("text", F.lit("")).cast("binary").alias("text"),
         )
-        .mapInArrow(partial(_cut_blocks, block_bytes), BLOCKS)
+        .mapInArrow(partial(_cut_blocks, block_bytes, max_words), BLOCKS)
         .withColumn("block", F.monotonically_increasing_id())
         .checkpoint()
     )
@@ -253,8 +255,10 @@ class _Fingerprinter:
         self.max_words, self.ranges, self.range_bits = max_words, ranges, range_bits
         self.powers = self.inverse_powers = np.empty(0, np.uint64)
 
-    def ngrams(self, lang: str, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Give for each length the first words of the n-grams, and their fingerprints."""
+    def ngrams(
+        self, lang: str, text: np.ndarray, n_words: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Give for each length which of the first `n_words` start n-grams, and the fingerprints."""
         if len(self.powers) <= len(text):
             self.powers, self.inverse_powers = (
                 np.cumprod(np.full(len(text) * 9 // 8 + 1, base, np.uint64))
@@ -267,7 +271,7 @@ class _Fingerprinter:
         np.cumsum(prefixes, out=prefixes)
         before, through, unshift = prefixes[starts], prefixes[ends], self.inverse_powers[starts]
 
-        firsts, salt = np.arange(len(starts)), np.uint64(xxh3_64_intdigest(lang.encode()))
+        firsts, salt = np.arange(n_words), np.uint64(xxh3_64_intdigest(lang.encode()))
         for more_words in range(self.max_words):
             hashes = (through[firsts + more_words] - before[firsts]) * unshift[firsts] + salt
             hashes = (hashes ^ hashes >> 32) * np.uint64(BASE) >> 1
@@ -288,8 +292,15 @@ def _cut_by_range(fingerprints: np.ndarray, range_bits: int) -> Iterator[tuple[i
     return ((int(numbers[start]), slice(start, stop)) for start, stop in pairwise(borders))
 
 
-def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """String each language's texts together, and cut them into blocks between two pieces."""
+def _cut_blocks(
+    block_bytes: int, max_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """String each language's texts together, and cut them into blocks between two words.
+
+    An n-gram belongs to the block of its first word. So a block that ends within a piece also holds
+    the few words that its last n-grams reach, but does not count them among its `n_words`.
+    """
+    border = re.compile(rb"[^ \n]*(?P<reached>(?: ++[^ \n]+){0,%d})" % (max_words - 1))
     for batch in batches:
         rows = pa.table({"lang": batch["lang"], "row": np.arange(batch.num_rows)})
         for lang, numbers in zip(*rows.group_by("lang").aggregate([("row", "list")]).columns):
@@ -297,12 +308,13 @@ def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             joined, start = b"\n".join([*texts, b""]).translate(_NORMAL_FORM), 0
             size = len(joined) // math.ceil(len(joined) / block_bytes)
             while start < len(joined):
-                stop = joined.index(b"\n", min(start + size, len(joined) - 1)) + 1
-                n_words, text = _squeeze(np.frombuffer(joined, np.uint8)[start:stop].copy())
-                if n_words:
+                cut = border.match(joined, start + size)
+                closed = bytearray(joined[start : cut.end()] + b"\n")
+                all_words, text = _squeeze(np.frombuffer(closed, np.uint8))
+                if n_words := all_words - len(cut["reached"].split()):
                     packed = zstandard.compress(text.tobytes(), 1)
                     yield pa.record_batch({"lang": [lang], "n_words": [n_words], "text": [packed]})
-                start = stop
+                start = cut.start("reached")
 
 
 def _squeeze(text: np.ndarray) -> tuple[int, np.ndarray]:
@@ -320,11 +332,12 @@ def _count_fingerprints(
 ) -> Iterator[pa.RecordBatch]:
     fingerprinter = new_fingerprinter()
     for batch in blocks:
-        for lang, packed, block in zip(batch["lang"], batch["text"], batch["block"].to_pylist()):
-            text = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
-            listed = [found for _, found in fingerprinter.ngrams(lang.as_py(), text)]
+        for block in batch.to_pylist():
+            text = np.frombuffer(zstandard.decompress(block["text"]), np.uint8)
+            ngrams = fingerprinter.ngrams(block["lang"], text, block["n_words"])
+            listed = [found for _, found in ngrams]
             fingerprints, counts = np.unique(np.concatenate(listed), return_counts=True)
-            yield _as_runs(block, fingerprints, counts, fingerprinter.range_bits)
+            yield _as_runs(block["block"], fingerprints, counts, fingerprinter.range_bits)
 
 
 def _as_runs(
@@ -392,7 +405,8 @@ def _read_phrases(fingerprinter: _Fingerprinter, block: pa.Table, runs: pa.Table
         words, space = pc.split_pattern(whole, b" ").values, pa.scalar(b" ", pa.large_binary())
 
         spelled, found = [], []
-        for more_words, (firsts, fingerprints) in enumerate(fingerprinter.ngrams(lang, text)):
+        ngrams = fingerprinter.ngrams(lang, text, block["n_words"][0].as_py())
+        for more_words, (firsts, fingerprints) in enumerate(ngrams):
             hits = np.flatnonzero(pc.is_in(fingerprints, pa.array(wanted)))
             columns = (words.take(firsts[hits] + at) for at in range(more_words + 1))
             spelled.append(pc.binary_join_element_wise(*columns, space))

@@ -4,7 +4,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from quaytally.folders import current_folders, keep_folders, next_version, version_number
+from quaytally.folders import (
+    UNMARKED,
+    commit_version,
+    current_folders,
+    keep_folders,
+    newest_version,
+    next_version,
+    retried,
+    version_folders,
+    version_number,
+)
 
 # A log merges its latest entries each time that it has gained this many of the same rank.
 LOG_FAN_IN = 8
@@ -25,12 +35,32 @@ def extend_log(rows: DataFrame, table_dir: str, fold: Callable[[DataFrame], Data
     return write_log(rows, table_dir, current_folders(rows.sparkSession, table_dir), fold)
 
 
+def extend_shared_log(
+    rows: DataFrame, table_dir: str, fold: Callable[[DataFrame], DataFrame]
+) -> str:
+    """Do as `extend_log` does for a log that several jobs may add to at once.
+
+    A job that another has overtaken adds its rows to that one's version, so neither loses any.
+    """
+    spark = rows.sparkSession
+
+    def add_to_newest() -> str:
+        base = newest_version(spark, table_dir)
+        folders = version_folders(spark, base) if base else []
+        version = write_log(rows, table_dir, folders, fold, **UNMARKED)
+        commit_version(spark, version, base)
+        return version
+
+    return retried(add_to_newest)
+
+
 def write_log(
     rows: DataFrame,
     table_dir: str,
     folders: list[str],
     fold: Callable[[DataFrame], DataFrame] | None,
     partition_by: Sequence[str] = (),
+    **options: str,
 ) -> str:
     """Write the version of a log that follows on `folders`. Without a `fold`, none is merged.
 
@@ -51,5 +81,5 @@ def write_log(
         # Rebalancing gives a small folder one file, and splits a large one over many tasks.
         rows = rows.hint("rebalance", *partition_by)
     keep_folders(spark, version, kept)
-    rows.write.partitionBy(*partition_by).parquet(version, mode="append")
+    rows.write.partitionBy(*partition_by).options(**options).parquet(version, mode="append")
     return version

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaytally.folders import ensure_checkpoint_dir, version_number
+from quaytally.incremental import unseen_rows
 from quaytally.logs import keep_all
 from quaytally.schemas import LEDGER_COLUMNS, LEDGER_KEY
 from quaytally.stores import CALL, Ledgers, in_windows, windows_of
@@ -63,7 +64,7 @@ def apply_new_calls(
         )
         added_by = F.when(F.col("origin") == CALL, F.col("last_add")).alias("call_id")
         stored = stored.join(history, LEDGER_KEY, "left").select(*stored.columns, added_by)
-        new = calls.join(earlier.select("call_id"), "call_id", "left_anti").checkpoint()
+        new = unseen_rows(calls, earlier, "call_id")
         answered = (
             answer(new, stored)
             .join(history.where(in_windows(windows_of(new))), LEDGER_KEY, "left")

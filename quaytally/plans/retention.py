@@ -5,12 +5,14 @@ The work is a listing of versions and window folders, and does not grow with the
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import chain
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quaytally.folders import complete_versions, list_paths, version_folders, version_number
+from quaytally.sources.folder_stream import finished_listings
 from quaytally.stores import committed_records, window_folders
 
 # Every version of these tables tells of a run of its own, and none replaces another.
@@ -40,6 +42,9 @@ def list_expired_folders(
     needed as long as a kept version of the ledgers or the events names them. A version of which
     only some windows are needed is listed window by window.
 
+    The tables of a run from the raw captures expire once `keep_versions` later ones have finished,
+    and a listing of the download folder once its stream has gone on to a later one.
+
     A version above the newest that counts may be a write in progress, and is never listed. Nor are
     the records of runs, or the streams' own checkpoints.
     """
@@ -75,9 +80,27 @@ def list_expired_folders(
         reports = kept.get(f"{dirname(dirname(folder))}/report", [])
         if reports and version_number(folder) < version_number(reports[0]):
             expired.append(("report_inputs", version_number(folder), folder))
+
+    for notes in list_paths(spark, f"{data_dir}/checkpoints/*/planned"):
+        for folder, listing in finished_listings(spark, dirname(notes)).items():
+            expired.append((basename(dirname(folder)), listing, folder))
+    expired += _replaced_runs(spark, data_dir, keep_versions)
     return spark.createDataFrame(sorted(expired), EXPIRED_FOLDERS)
 
 
+def _replaced_runs(spark: SparkSession, data_dir: str, keep: int) -> Iterator[tuple[str, int, str]]:
+    """List the tables of the runs before the last `keep` finished ones, which built them anew."""
+    folders = list_paths(spark, f"{data_dir}/runs/run=*")
+    runs = {int(folder.rpartition("=")[2]): folder for folder in folders}
+    finished = [run for run in sorted(runs) if complete_versions(spark, f"{runs[run]}/report")]
+    oldest_kept = min(finished[-keep:], default=0)
+    for run, folder in runs.items():
+        if run < oldest_kept:
+            for table_dir in list_paths(spark, f"{folder}/*"):
+                if basename(table_dir) not in RECORDS_OF_RUNS:
+                    yield "runs", run, table_dir
+
+
 def _named_versions(spark: SparkSession, versions: dict[str, list[str]]) -> dict[str, list[str]]:
     """Find the records that some ledger versions name, and the slots of some filings, by table."""
     named = defaultdict(list)

@@ -12,6 +12,7 @@ driver holds the names of one listing's pieces, and nothing that grows with the
 
 from collections.abc import Iterator
 from functools import partial
+from posixpath import basename
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -23,6 +24,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from quaytally.folders import (
     create_folder,
     current_folders,
+    list_paths,
     newest_version,
     next_version,
     qualified_uri,
@@ -89,6 +91,19 @@ def read_journal(
     )
 
 
+def finished_listings(spark: SparkSession, journal_dir: str) -> dict[str, int]:
+    """Find the folders of a journal that its stream never comes back to, each with its listing.
+
+    A batch is planned only once the one before it is committed. So all listings before that of the
+    last planned batch are done with, and the log of known files has their paths.
+    """
+    notes = {path: int(basename(path)) for path in list_paths(spark, f"{journal_dir}/planned/*")}
+    listings = list_paths(spark, f"{journal_dir}/listings/version=*")
+    folders = notes | {path: version_number(path) for path in listings}
+    last_planned = max(notes.values(), default=0)
+    return {path: number for path, number in folders.items() if number < last_planned}
+
+
 class JournalSource(DataSource):
     @classmethod
     def name(cls) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.folders import ensure_checkpoint_dir, next_version, scratch_folder
-from quaytally.logs import extend_log
+from quaytally.logs import extend_shared_log
 from quaytally.functions.values import SERVER_ERROR_TEXT, percent_decoded
 
 
@@ -80,7 +80,7 @@ def decode_pdfs(downloads: DataFrame, output_dir: str) -> DataFrame:
     unreadable_path = next_version(spark, f"{output_dir}/unreadable_pdfs")
     unreadable.drop("first_page_text").write.parquet(unreadable_path)
     texts = decoded.where(is_read).drop("reject_reason")
-    extend_log(texts, f"{output_dir}/declaration_texts", fold=lambda rows: rows.distinct())
+    extend_shared_log(texts, f"{output_dir}/declaration_texts", fold=lambda rows: rows.distinct())
     return texts
 
 

@@ -6,7 +6,9 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
 from quaytally.llm import collocations
 from tests.brute_force import assert_rows
@@ -107,6 +109,26 @@ def test_relayed_runs_give_the_same_counts(spread_spark, range_bits):
     assert sorted(found) == sorted(item for item in counts_by_hand(docs).items() if item[1] >= 6)
 
 
+@pytest.mark.parametrize("block_bytes, max_words", [(1, 5), (23, 3)])
+def test_a_phrase_counts_once_wherever_a_block_ends(spark, block_bytes, max_words):
+    docs = [*awkward_corpus()[:8], ("en", " a  b\tc   d e f g  . h "), ("en", "la " * 30)]
+    frequent = collocations.frequent_phrases(
+        as_frame(spark, docs), max_words, 1, block_bytes=block_bytes
+    )
+    found = [((row.lang, *row.phrase.split(" ")), row.occurrences) for row in frequent.collect()]
+    counts = counts_by_hand(docs)
+    assert sorted(found) == sorted(item for item in counts.items() if len(item[0]) <= max_words + 1)
+    for lang, n in frequent.select("lang", "lang_words").distinct().collect():
+        assert n == sum(count for key, count in counts.items() if key[:-1] == (lang,))
+
+
+def test_a_long_text_without_punctuation_spreads_over_blocks_of_bounded_size():
+    batch = pa.record_batch({"lang": ["en"], "text": [b"word " * 100_000]})
+    blocks = pa.Table.from_batches(collocations._cut_blocks(10_000, 5, [batch])).to_pylist()
+    assert sum(block["n_words"] for block in blocks) == 100_000
+    assert max(len(zstandard.decompress(block["text"])) for block in blocks) <= 10_000 + 5 * 5
+
+
 def test_relays_take_a_corpus_without_a_frequent_phrase(spark):
     docs = as_frame(spark, [("en", "one two"), (None, None)])
     assert collocations.frequent_phrases(docs, max_fan_out=0).isEmpty()
