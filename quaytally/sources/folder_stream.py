@@ -10,18 +10,22 @@ batch that is run again has exactly the same files. Each task reads the files of
 driver holds the names of one listing's pieces, and nothing that grows with the files before them.
 """
 
+import math
+import os
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
 from posixpath import basename
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from quaytally.folders import (
+    absolute_location,
     create_folder,
     current_folders,
     list_paths,
@@ -43,6 +47,11 @@ SPREAD_LEVELS = 2
 FILES_PER_PIECE = 500
 # A task hands files to Spark once it holds this many bytes of them.
 BYTES_PER_BATCH = 8 * 2**20
+# The same for the names that it lists.
+NAMES_PER_BATCH = 10_000
+# A folder that is read as a whole gets a task for every so many files, or bytes.
+FILES_PER_TASK = 20_000
+BYTES_PER_TASK = 128 * 2**20
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +65,37 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return entries
 
 
+def is_listable(spark: SparkSession, location: str) -> bool:
+    """Tell whether a location is a folder, on a storage that tasks can open without Hadoop."""
+    try:
+        storage, folder = FileSystem.from_uri(qualified_uri(spark, location))
+        return storage.get_file_info(folder).type == FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def read_files(files: DataFrame, folder: str) -> DataFrame:
+    """Read the listed `files` of a folder on the executors. No name passes through the driver.
+
+    Gives the whole `path`, `modificationTime` and `content`, as Spark's `binaryFile` source does.
+    """
+    spark, files = files.sparkSession, staged(files)
+    count, size = files.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    cores = spark.sparkContext.defaultParallelism
+    tasks = math.ceil(max(cores, count / FILES_PER_TASK, size / BYTES_PER_TASK))
+    open_files = partial(_open_files, qualified_uri(spark, folder))
+    root = F.lit(absolute_location(spark, folder).rstrip("/"))
+    return (
+        files.repartition(tasks, "path")
+        .mapInArrow(open_files, "path STRING, modified BIGINT, content BINARY")
+        .select(
+            F.concat_ws("/", root, "path").alias("path"),
+            F.timestamp_millis("modified").alias("modificationTime"),
+            "content",
+        )
+    )
+
+
 def journal_new_files(files: DataFrame, journal_dir: str, files_per_piece: int) -> None:
     """Add those of the listed `files` that the journal has never had as its next listing.
 
@@ -203,16 +243,50 @@ def _open_folders(
     for batch in batches:
         rows = []
         for entry in batch.to_pylist():
-            if entry["size"] >= 0:
-                rows.append(entry)
-                continue
-            selector = FileSelector(f"{root}/{entry['path']}".rstrip("/"), recursive=recursive)
-            rows += [
-                {"path": found.path[len(root) + 1 :], "size": found.size if found.is_file else -1}
-                for found in storage.get_file_info(selector)
-                if found.is_file or (found.type == FileType.Directory and not recursive)
-            ]
-            if len(rows) >= 10_000:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows = []
+            path, is_folder = entry["path"], entry["size"] < 0
+            for found in _entries(storage, root, path, recursive) if is_folder else [entry]:
+                rows.append(found)
+                if len(rows) >= NAMES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows = []
         yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _entries(storage: FileSystem, root: str, folder: str, recursive: bool) -> Iterator[dict]:
+    """List a folder. Arrow gives all names at once, so a mounted disk is asked name by name."""
+    location = f"{root}/{folder}".rstrip("/")
+    if not isinstance(storage, LocalFileSystem):
+        for found in storage.get_file_info(FileSelector(location, recursive=recursive)):
+            if found.is_file or (found.type == FileType.Directory and not recursive):
+                size = found.size if found.is_file else -1
+                yield {"path": found.path[len(root) + 1 :], "size": size}
+        return
+    with os.scandir(location) as entries:
+        for found in entries:
+            path = found.path[len(root) + 1 :]
+            # A download may be renamed while its folder is listed.
+            with suppress(FileNotFoundError):
+                if found.is_file():
+                    yield {"path": path, "size": found.stat().st_size}
+                elif found.is_dir() and recursive:
+                    yield from _entries(storage, root, path, recursive)
+                elif found.is_dir():
+                    yield {"path": path, "size": -1}
+
+
+def _open_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each listed file its content, and the time of its last change in milliseconds."""
+    storage, root = FileSystem.from_uri(root_uri)
+    schema = pa.schema({"path": pa.string(), "modified": pa.int64(), "content": pa.binary()})
+    rows, held = [], 0
+    for batch in batches:
+        paths = batch["path"].to_pylist()
+        for path, found in zip(paths, storage.get_file_info([f"{root}/{path}" for path in paths])):
+            with storage.open_input_file(found.path) as file:
+                content = file.read()
+            rows.append({"path": path, "modified": found.mtime_ns // 10**6, "content": content})
+            held += len(content)
+            if held >= BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, held = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)

@@ -7,8 +7,12 @@ import zlib
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from quaytally.operators.containers import container_arrivals
 from quaytally.operators.listings import crawl_resume_points, listing_page_health
+from quaytally.sources import folder_stream, pdfs
 from quaytally.sources.downloads import export_layout_history, scan_terminal_exports
 from quaytally.sources.pages import extract_detail_pages, extract_listing_rows, listing_rows
 from quaytally.sources.pdfs import decode_pdf_folder
@@ -253,3 +257,34 @@ def test_pdf_folder_gives_first_pages_and_sets_other_files_aside(spark, tmp_path
 
     data_dir = write_tables(tmp_path, ledger_rows=[ledger_row("R1")])
     assert container_arrivals(spark, data_dir, output_dir).first().container_number == "B(2)"
+
+
+def test_pdfs_are_read_as_spark_reads_them_without_a_listing_on_the_driver(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    folder = tmp_path / "caf\xe9 100%"
+    names = ["R1.pdf", "a/b/c/d/R 2 (1).PDF", "_day=1/R%2F3.pdf", "_R4.pdf", ".a/R5.pdf", "R6.txt"]
+    for name in names:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(name)
+    (folder / "empty.pdf").touch()
+    monkeypatch.setattr(pdfs, "decode_pdfs", lambda downloads, _: downloads)
+
+    downloads = decode_pdf_folder(spark, str(folder), output_dir)
+    assert not [name for name in downloads.inputFiles() if name.lower().endswith(".pdf")]
+    options = {"pathGlobFilter": "*.[pP][dD][fF]", "recursiveFileLookup": True}
+    expected = spark.read.load(str(folder), "binaryFile", **options).select(
+        F.xxhash64("path"), F.col("modificationTime").cast("timestamp_ntz"), "content"
+    )
+    assert sorted(downloads.drop("reference_number").collect()) == sorted(expected.collect())
+    assert {row.reference_number for row in downloads.collect()} == {"R1", "R 2", "R/3"}
+    assert decode_pdf_folder(spark, f"{folder}/R*", output_dir).first().reference_number == "R1"
+
+
+def test_one_large_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_stream, "NAMES_PER_BATCH", 4)
+    for number in range(10):
+        (tmp_path / f"R{number}.pdf").touch()
+    root = pa.RecordBatch.from_pylist([{"path": "", "size": -1}])
+    batches = folder_stream._open_folders(tmp_path.as_uri(), False, iter([root]))
+    assert [batch.num_rows for batch in batches] == [4, 4, 2]
