@@ -2,14 +2,16 @@
 
 `quaytally.stores` describes the store. A filing costs as much as is new: it reads only the slots of
 the windows that its downloads are for, and writes only the exports that win their slot. A window
-that has been filed into many times is compacted on the way.
+that has been filed into many times has its smaller filings merged on the way.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.folders import (
@@ -19,6 +21,7 @@ from quaytally.folders import (
     keep_folders,
     next_version,
     scratch_folder,
+    version_number,
 )
 from quaytally.functions.values import LEDGER_FILE_NAME, SEARCH_DATE_FORMAT, folder_window
 from quaytally.operators.listings import MAX_WINDOW_SPAN_DAYS, checked_windows, chosen_requests
@@ -42,8 +45,10 @@ from quaytally.sources.downloads import (
     split_records,
 )
 from quaytally.stores import (
+    WindowDates,
     current_events,
     filed_events,
+    filed_records,
     filed_slots,
     filing_folders,
     in_requests,
@@ -173,7 +178,8 @@ def file_exports(
         earlier = table.rows(spark, TERMINAL_EVENTS, scope)
 
     slot_folders, event_folders = filing_folders(spark, filing)
-    windows = {window[:2] for window in by_window if None not in window}
+    are_few = sum(window.files for window in by_window) <= MAX_BROADCAST_EXPORTS
+    windows = {window[:2]: window.files for window in by_window if None not in window}
     filings = Counter(window for path in slot_folders for window in window_folders(spark, path))
     crowded = {window for window in windows if filings[window] >= MAX_FILINGS_PER_WINDOW}
 
@@ -184,16 +190,21 @@ def file_exports(
         earlier_slots = earlier.select(*SLOT, "downloaded_at").distinct()
         offers = offers.unionByName(earlier_slots, allowMissingColumns=True)
     filed = filed_slots(spark, filing).where(in_windows(windows))
+    merged_from = _merge_starts(filed, {window: windows[window] for window in crowded})
+    is_merged = _in_merged(merged_from)
+    if filing and are_few and earlier is None and not crowded:
+        filed = filed.join(F.broadcast(described.select(*SLOT)), SLOT, "left_semi")
     winners = (
         offers.unionByName(filed, allowMissingColumns=True)
         .groupBy(*SLOT)
         .agg(F.max(F.struct("downloaded_at", "export_id", "version")).alias("newest"))
-        .withColumn("is_new", F.col("newest.version").isNull())
-        .where(F.col("is_new") | in_windows(crowded))
-        .select(*SLOT, "newest.downloaded_at", "newest.export_id", "is_new")
+        .select(*SLOT, "newest.*")
+        .withColumn("is_new", F.col("version").isNull())
+        .where(F.col("is_new") | is_merged)
+        .withColumnRenamed("version", "carried_from")
     )
     slots_path = next_version(spark, f"{output_dir}/filed_slots")
-    keep_folders(spark, slots_path, without_windows(spark, slot_folders, crowded))
+    keep_folders(spark, slots_path, _unmerged(spark, slot_folders, merged_from))
     winners.hint("rebalance", *WINDOW).write.partitionBy(*WINDOW).parquet(slots_path, mode="append")
     if filing and not window_folders(spark, slots_path):
         return
@@ -201,7 +212,7 @@ def file_exports(
     slots = spark.read.schema(winners.schema).parquet(slots_path)
     download = [*SLOT, "downloaded_at", "export_id"]
     new = slots.where(F.col("is_new")).select(*download).dropna()
-    if sum(window.files for window in by_window) <= MAX_BROADCAST_EXPORTS:
+    if are_few:
         records = export_records(finished.join(F.broadcast(new), download, "left_semi"))
     else:
         records = export_records(finished).join(new, download)
@@ -214,12 +225,14 @@ def file_exports(
         taken_over = earlier.join(slots.where(F.col("export_id").isNull()), SLOT, "left_semi")
         events = events.unionByName(typed_events(taken_over).select(*STORED_COLUMNS))
     if crowded:
-        in_crowded = filed_events(spark, filing).where(in_windows(crowded))
-        carried_on = in_crowded.join(slots.where(F.col("is_new")), SLOT, "left_anti")
+        # The hint spreads the records evenly, as in `filed_events`.
+        carried = slots.select(*SLOT, F.col("carried_from").alias("version")).hint("shuffle_hash")
+        in_merged = filed_records(spark, filing).where(is_merged)
+        carried_on = in_merged.join(carried, [*SLOT, "version"], "left_semi")
         events = events.unionByName(carried_on.select(*STORED_COLUMNS))
 
     events_path = f"{output_dir}/events/{basename(slots_path)}"
-    keep_folders(spark, events_path, without_windows(spark, event_folders, crowded))
+    keep_folders(spark, events_path, _unmerged(spark, event_folders, merged_from))
     if scope is not None:
         table.note_in(spark, events_path, scope)
     by_folder = events.hint("rebalance", *FOLDERS).write.partitionBy(*FOLDERS)
@@ -227,6 +240,49 @@ def file_exports(
     commit_version(spark, events_path, base=filing)
 
 
+def _merge_starts(filed: DataFrame, new_files: dict[WindowDates, int]) -> dict[WindowDates, int]:
+    """Choose for each of some windows the version from which on its filings join the new one.
+
+    A filing stays while it has more slots than all later ones together. So a long run of small
+    batches does not write the whole window over and over.
+    """
+    if not new_files:
+        return {}
+    days = [F.col(day).cast("string") for day in WINDOW]
+    counts = filed.where(in_windows(new_files)).groupBy(*days, "version").count()
+    sizes, starts = defaultdict(dict), {}
+    for *window, version, size in counts.collect():
+        sizes[tuple(window)][version] = size
+    for window, by_version in sizes.items():
+        later = sum(by_version.values()) + new_files[window]
+        for version in sorted(by_version)[:MAX_FILINGS_PER_WINDOW]:
+            starts[window], later = version, later - by_version[version]
+            if by_version[version] <= later:
+                break
+    return starts
+
+
+def _in_merged(merged_from: dict[WindowDates, int]) -> Column:
+    """Select the rows of the filings that are merged. This prunes the folders of all others."""
+    windows = defaultdict(list)
+    for window, version in merged_from.items():
+        windows[version].append(window)
+    parts = (in_windows(some) & (F.col("version") >= first) for first, some in windows.items())
+    return reduce(or_, parts, F.lit(False))
+
+
+def _unmerged(
+    spark: SparkSession, folders: list[str], merged_from: dict[WindowDates, int]
+) -> list[str]:
+    """Take the filings that are merged out of a table's folders."""
+    remaining = []
+    for folder in folders:
+        number = version_number(folder)
+        merged = {window for window, first in merged_from.items() if first <= number}
+        remaining += without_windows(spark, [folder], merged)
+    return remaining
+
+
 def compact_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """File all that the store in `data_dir` holds once more, so that older filings can be expired.
 

@@ -327,24 +327,33 @@ def filed_slots(spark: SparkSession, filing: str | None) -> DataFrame:
     return reader.parquet(*folders)
 
 
-def filed_events(
+def filed_records(
     spark: SparkSession, filing: str | None, requests: DataFrame | None = None
 ) -> DataFrame:
-    """Merge a filing with those before it, leaving out the slots that were filed again later."""
+    """Read the records of the filings that are still in use, even those that were replaced."""
     _, folders = filing_folders(spark, filing)
     if not folders:
         return spark.createDataFrame([], STORED_EVENTS).limit(0)
     reader = spark.read.schema(STORED_EVENTS).option("basePath", dirname(filing))
     # The folder of an empty name reads as null, and a terminal is never null.
-    events = in_requests(reader.parquet(*folders), requests).fillna({"terminal": ""})
-    if len(folders) == 1:
+    return in_requests(reader.parquet(*folders), requests).fillna({"terminal": ""})
+
+
+def filed_events(
+    spark: SparkSession, filing: str | None, requests: DataFrame | None = None
+) -> DataFrame:
+    """Merge a filing with those before it, leaving out the slots that were filed again later."""
+    events = filed_records(spark, filing, requests)
+    if len(filing_folders(spark, filing)[1]) < 2:
         return events
     replaced = (
         in_requests(filed_slots(spark, filing), requests)
         .withColumn("last_version", F.max("version").over(Window.partitionBy(*SLOT)))
         .where(F.col("version") < F.col("last_version"))
     )
-    return events.join(replaced, [*SLOT, "version"], "left_anti")
+    # Without the hint, Spark may shuffle the records and only then choose a broadcast. It then
+    # deals them out by the files that they came from, and one task gets most of a large filing.
+    return events.join(replaced.hint("shuffle_hash"), [*SLOT, "version"], "left_anti")
 
 
 def stored_events(spark: SparkSession, output_dir: str) -> DataFrame:

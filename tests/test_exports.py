@@ -88,6 +88,43 @@ def test_a_window_that_is_filed_into_often_is_compacted(spark, tmp_path, output_
     assert stores.filed_slots(spark, filing).count() == 4
 
 
+def test_small_filings_are_merged_without_writing_a_large_one_again(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    monkeypatch.setattr(exports, "MAX_FILINGS_PER_WINDOW", 2)
+    filed = [terminal_event("OLD", branch=branch) for branch in "abcdefg"]
+    downloads = [("a", "A", 2), ("b", "", 2), ("c", "C", 2), ("c", "D", 3), ("b", "LATE", 1)]
+    for export_id, (branch, records, hours) in enumerate(downloads):
+        moment = NOON + hours * HOUR
+        file = export_file(export_id, EXPORT_HEADER + records, branch=branch, downloaded_at=moment)
+        data_dir = write_tables(tmp_path, terminal_events=filed, export_files=[file])
+        store = exports.land_terminal_exports(spark, data_dir, output_dir)
+
+    untouched = [(branch, "OLD") for branch in "defg"]
+    assert containers_by_branch(store) == [("a", "A"), ("c", "D"), *untouched]
+    for folders in stores.filing_folders(spark, stores.newest_filing(spark, output_dir)):
+        assert [folder.partition("/version=")[2] for folder in folders] == ["00000001", "00000005"]
+
+
+def test_shuffled_records_are_dealt_out_by_slot_and_not_by_their_files(spark, tmp_path, output_dir):
+    # As in a large store, the replaced slots turn out to be few only after the shuffle.
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10m")
+    filed = [terminal_event("OLD", branch=branch) for branch in "abcdefgh"]
+    files = [
+        export_file(at, EXPORT_HEADER + "NEW", branch=branch, downloaded_at=NOON + HOUR)
+        for at, branch in enumerate("bcdefgh")
+    ]
+    for downloads in ([], files):
+        data_dir = write_tables(tmp_path, terminal_events=filed, export_files=downloads)
+        store = exports.land_terminal_exports(session, data_dir, output_dir)
+
+    assert sorted(row.container_number for row in store.collect()) == ["NEW"] * 7 + ["OLD"]
+    plan = store._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan and "AQEShuffleRead local" not in plan
+
+
 def test_the_fetch_manifest_takes_another_address(spark, tmp_path):
     branch = {"branch": "north", "listing_url": "", "terminals": ["Quay"]}
     data_dir = write_tables(tmp_path, **made_up.one_crawl(), branches=[branch])
