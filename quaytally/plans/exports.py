@@ -215,14 +215,20 @@ def file_exports(
     if are_few:
         records = export_records(finished.join(F.broadcast(new), download, "left_semi"))
     else:
-        records = export_records(finished).join(new, download)
+        records = export_records(finished).join(new.hint("shuffle_hash"), download)
     events = typed_events(records).select(*STORED_COLUMNS)
     if "location" in downloads.columns:
         large = finished.dropna(subset="location").join(new, download, "left_semi")
         if (records := split_records(large)) is not None:
             events = events.unionByName(typed_events(records).select(*STORED_COLUMNS))
     if earlier is not None:
-        taken_over = earlier.join(slots.where(F.col("export_id").isNull()), SLOT, "left_semi")
+        # In a new store, only a download can take a slot from the earlier records. While those are
+        # few, the records are shuffled just once, into their folders.
+        if are_few and not filing:
+            taken_over = earlier.dropna(subset=SLOT).join(F.broadcast(new), SLOT, "left_anti")
+        else:
+            unbeaten = slots.where(F.col("export_id").isNull()).hint("shuffle_hash")
+            taken_over = earlier.join(unbeaten, SLOT, "left_semi")
         events = events.unionByName(typed_events(taken_over).select(*STORED_COLUMNS))
     if crowded:
         # The hint spreads the records evenly, as in `filed_events`.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quaytally.folders import ensure_checkpoint_dir, next_version, scratch_folder
+from quaytally.folders import ensure_checkpoint_dir, next_version, scratch_folder, staged
 from quaytally.functions.values import ACCEPTED_STATUS, LEDGER_FILE_NAME, RELEASED, folder_window
 from quaytally.incremental import references_of
 from quaytally.logs import keep_all
@@ -82,7 +82,7 @@ def add_listing_rows(
     """
     spark, stored = page_rows.sparkSession, ledgers.rows
     # The rows are used several times, and the HTML should be parsed only once.
-    rows = typed_declarations(page_rows).checkpoint()
+    rows = staged(typed_declarations(page_rows))
     stops = crawl_stops(rows, crawls, requests).checkpoint()
     crawled = apply_crawl_rules(rows, stops)
 

@@ -51,6 +51,7 @@ from quaytally.operators.documents import (
 )
 from quaytally.operators.listings import chosen_requests, typed_declarations, window_days
 from quaytally.operators.terminals import typed_events
+from quaytally.overlap import meanwhile
 from quaytally.plans.exports import file_exports, land_terminal_exports
 from quaytally.plans.ledgers import add_listing_rows, crawl_listing_to_ledger, replay_ledger_calls
 from quaytally.schemas import (
@@ -765,6 +766,8 @@ def reconcile_current_stores(
     is noted in `reconciliation_progress`, and a run that was stopped goes on after the last one.
     Repeating a stage is harmless, as no call is applied twice and no page parsed twice. Returns
     what `report_current_stores` returns.
+
+    Documents and containers depend on neither store, and are updated beside the first stages.
     """
     output_dir = output_dir or scratch_folder(spark)
     progress_dir = f"{output_dir}/reconciliation_progress"
@@ -777,13 +780,22 @@ def reconcile_current_stores(
         land_terminal_exports,
         report_current_stores,
     ]
-    for number in range(progress.next_stage if progress else 0, len(stages)):
-        result = stages[number](spark, data_dir, output_dir)
-        note = spark.range(1).select(
-            F.lit(stages[number].__name__).alias("finished"),
-            F.lit((number + 1) % len(stages)).alias("next_stage"),
-        )
-        note.write.parquet(next_version(spark, progress_dir))
+    first, arguments = progress.next_stage if progress else 0, (spark, data_dir, output_dir)
+    with meanwhile(spark) as start:
+        lookups = [
+            start(current_documents, *arguments, saved_pages=True),
+            start(current_containers, *arguments),
+        ]
+        for number, stage in enumerate(stages[first:], first):
+            if stage is report_current_stores:
+                for lookup in lookups:
+                    lookup.result()
+            result = stage(*arguments)
+            note = spark.range(1, numPartitions=1).select(
+                F.lit(stage.__name__).alias("finished"),
+                F.lit((number + 1) % len(stages)).alias("next_stage"),
+            )
+            note.write.parquet(next_version(spark, progress_dir))
     return result
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quaytally.operators.containers import container_arrivals
 from quaytally.operators.listings import crawl_resume_points, listing_page_health
 from quaytally.sources import folder_stream, pdfs
+from quaytally.sources import pages as saved_pages
 from quaytally.sources.downloads import export_layout_history, scan_terminal_exports
 from quaytally.sources.pages import extract_detail_pages, extract_listing_rows, listing_rows
 from quaytally.sources.pdfs import decode_pdf_folder
@@ -99,6 +100,15 @@ def test_a_page_that_is_cut_inside_a_character_is_still_read(spark):
     assert row.cells == ["caf\N{REPLACEMENT CHARACTER}"]
 
 
+def test_bare_cells_are_taken_in_one_step_and_keep_their_texts():
+    row = "<tr><td>a &amp;lt; b</td><td></TD><TD> c\x1c\xa0d </td><td>&am<!-- -->p;<br>e"
+    assert saved_pages._MARKUP.match(row).end() == row.index("&am<")
+    document, _ = saved_pages._parse_page(f"{row}<table>{row}</td></tr>{row}</table>{row}")
+    rows = saved_pages._find(document, saved_pages._steps("/html/body/table/tbody/tr"))
+    texts = [list(map(saved_pages._text, cells)) for cells in rows]
+    assert texts == [["a &lt; b", "", "c\x1c d", "&amp; e"]] * 2
+
+
 def test_page_health_puts_every_page_into_one_class(session_and_data):
     spark, data_dir = session_and_data
     days = defaultdict(Counter)
