@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.folders import ensure_checkpoint_dir, next_version, scratch_folder, staged
+from quaytally.functions.values import ACCEPTED_STATUS
 from quaytally.incremental import of_references, references_of
 from quaytally.logs import keep_all
 from quaytally.operators.calls import apply_new_calls
@@ -24,6 +25,7 @@ from quaytally.operators.listings import (
     crawl_stops,
     typed_declarations,
 )
+from quaytally.overlap import meanwhile
 from quaytally.plans.exports import land_terminal_exports
 from quaytally.plans.reports import ALL_LEDGER_FIELDS, REPORT, REPORT_FIELDS, shipment_outcomes
 from quaytally.schemas import (
@@ -117,18 +119,21 @@ def _serve_requests(
 ) -> None:
     """Serve waves of requests, in each of which no two have the same dates.
 
-    For a choice of requests, only the pages and texts of their own references are parsed.
+    Exports, crawls, documents and containers are prepared side by side, once for all waves. For a
+    choice of requests, only the pages and texts of their own references are parsed.
     """
     window_ids = [window_id for wave in waves for window_id in wave]
-    land_terminal_exports(spark, data_dir, output_dir, window_ids=window_ids)
-    sightings = _first_sightings(spark, data_dir, output_dir, window_ids)
-    references = None
-    if is_choice:
-        chosen = chosen_requests(spark, data_dir, window_ids)
-        stored = current_ledger(spark, data_dir, output_dir, chosen)
-        references = references_of(stored.select(*LEDGER_KEY).union(sightings.select(*LEDGER_KEY)))
-    documents = current_documents(spark, data_dir, output_dir, True, references)
-    containers = current_containers(spark, data_dir, output_dir, references)
+    with meanwhile(spark) as start:
+        start(land_terminal_exports, spark, data_dir, output_dir, window_ids=window_ids)
+        crawling = start(_first_sightings, spark, data_dir, output_dir, window_ids)
+        references = None
+        if is_choice:
+            chosen = chosen_requests(spark, data_dir, window_ids)
+            keys = current_ledger(spark, data_dir, output_dir, chosen).select(*LEDGER_KEY)
+            references = references_of(keys.union(crawling.result().select(*LEDGER_KEY)))
+        visiting = start(current_documents, spark, data_dir, output_dir, True, references)
+        containers = current_containers(spark, data_dir, output_dir, references)
+    sightings, documents = crawling.result(), visiting.result()
 
     for wave in waves:
         requests = chosen_requests(spark, data_dir, wave)
@@ -179,15 +184,15 @@ def _first_sightings(
     saved = stored_listing_rows(own_pages, output_dir).select(*captured, F.lit(False), "page_id")
     read = own_cells.select(*captured, F.lit(True).alias("is_read"), F.col("row_id").alias("id"))
 
-    rows = typed_declarations(read.union(saved)).checkpoint()
+    # Only an accepted row can be kept or can stop a crawl.
+    rows = staged(typed_declarations(read.union(saved)).where(F.col("status") == ACCEPTED_STATUS))
     first = F.min(F.struct("captured_at", "is_read", "id", "seq", *DECLARATION_FIELDS))
-    return (
+    return staged(
         apply_crawl_rules(rows, crawl_stops(rows, crawls, requests))
         .where(F.isnull("reject_reason"))
         .groupBy("window_id", *LEDGER_KEY)
         .agg(first.alias("first"))
         .select("window_id", *LEDGER_KEY, *(f"first.{name}" for name in DECLARATION_FIELDS))
-        .checkpoint()
     )
 
 

@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # The same plans run on several sets of tables, and compiling them takes most of the time.
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
+        # Plans are printed in full. Cut short, they lose a filter once column ids have grown long.
+        .config("spark.sql.maxMetadataStringLength", "1000")
         # The clocks of this zone skip an hour on 2024-03-10, which no result may show.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

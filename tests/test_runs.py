@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from itertools import pairwise
 from operator import itemgetter
 from pathlib import Path
+from threading import Barrier
 
 from quaytally.operators import containers, listings
 from quaytally.operators import duckdb_sql as operators_sql
@@ -134,6 +135,25 @@ def test_requests_can_be_served_apart_and_resume_after_a_stop(
     assert list(Path(output_dir).glob("request_outcomes/*/window_id=2/fate=reported/*.parquet"))
 
 
+def test_the_inputs_of_requests_are_prepared_side_by_side(spark, tmp_path, output_dir, monkeypatch):
+    steps = ["land_terminal_exports", "_first_sightings", "current_documents", "current_containers"]
+    all_running = Barrier(len(steps), timeout=30)
+
+    def once_all_run(step):
+        def waiting(*args, **options):
+            all_running.wait()
+            return step(*args, **options)
+
+        return waiting
+
+    for name in steps:
+        monkeypatch.setattr(runs, name, once_all_run(getattr(runs, name)))
+    cells = made_up.cell_rows(made_up.listing_cells("R-3"))
+    data_dir = write_tables(tmp_path, **made_up.one_crawl(), listing_cells=cells)
+    (row,) = runs.run_window_requests(spark, data_dir, output_dir).collect()
+    assert (row.reference_number, row.added, row.reject_reason) == ("R3", True, "missing_page")
+
+
 def test_three_runs_equal_carrying_them_out_one_by_one(spark, sample_dir, tmp_path, output_dir):
     cutoffs = [datetime(2024, 2, 1), datetime(2024, 3, 15)]
     expected, ledger = runs_by_hand(sample_dir, tmp_path / "by_hand", cutoffs)
