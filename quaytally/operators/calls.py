@@ -56,20 +56,19 @@ def apply_new_calls(
     stored, answer = ledgers.rows.drop("row_id"), answer or answer_calls
     if ANSWERS in ledgers.records:
         as_applied = F.when(F.col("outcome") == "added", F.struct("applied_on", *CALL_ORDER))
-        # Once this is rebalanced, adaptive execution can split a key of very many rows or calls.
-        history = (
-            earlier.groupBy(*LEDGER_KEY)
-            .agg(F.max(order).alias("last_call"), F.max(as_applied)["call_id"].alias("last_add"))
-            .hint("rebalance")
+        history = earlier.groupBy(*LEDGER_KEY).agg(
+            F.max(order).alias("last_call"), F.max(as_applied)["call_id"].alias("last_add")
         )
-        added_by = F.when(F.col("origin") == CALL, F.col("last_add")).alias("call_id")
-        stored = stored.join(history, LEDGER_KEY, "left").select(*stored.columns, added_by)
         new = unseen_rows(calls, earlier, "call_id")
+        # The new calls look twice at the history of their windows, which is summed up only once.
+        called_history = history.where(in_windows(windows_of(new))).checkpoint()
         answered = (
-            answer(new, stored)
-            .join(history.where(in_windows(windows_of(new))), LEDGER_KEY, "left")
+            answer(new, _with_adding_call(stored, called_history))
+            .join(called_history, LEDGER_KEY, "left")
             .withColumn("is_late", (order < F.col("last_call")).eqNullSafe(True))
         )
+        # Once this is rebalanced, adaptive execution can split a key of very many rows.
+        stored = _with_adding_call(stored, history.hint("rebalance"))
     else:
         stored = stored.withColumn("call_id", F.lit(None).cast("bigint"))
         answered = answer(calls, stored).withColumn("is_late", F.lit(False))
@@ -77,10 +76,12 @@ def apply_new_calls(
     answered = answered.withColumn("applied_on", F.lit(applied_on)).checkpoint()
     answers = answered.select(*earlier.columns)
 
+    # Every use of `rows` or `changed_keys` starts from these.
     last_changes = (
         answered.where(F.col("outcome").isin("added", "removed"))
         .groupBy(*LEDGER_KEY)
         .agg(F.max(F.struct(*CALL_ORDER, "outcome", "declaration")).alias("last"))
+        .checkpoint()
     )
     added = last_changes.where(F.col("last.outcome") == "added").select(
         *LEDGER_KEY,
@@ -89,8 +90,7 @@ def apply_new_calls(
         F.lit(CALL).alias("origin"),
         "last.call_id",
     )
-    # Once the keys are rebalanced, adaptive execution can split a row that has very many copies.
-    changed_keys = last_changes.select(*LEDGER_KEY).hint("rebalance")
+    changed_keys = last_changes.select(*LEDGER_KEY)
     kept = stored.join(changed_keys, LEDGER_KEY, "left_anti")
     rows = kept.select(*LEDGER_COLUMNS, "origin", "call_id").unionByName(added)
 
@@ -185,6 +185,12 @@ def answer_removes(calls: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _with_adding_call(stored: DataFrame, history: DataFrame) -> DataFrame:
+    """Give each row that a call has stored the `call_id` of its key's last add."""
+    added_by = F.when(F.col("origin") == CALL, F.col("last_add")).alias("call_id")
+    return stored.join(history, LEDGER_KEY, "left").select(*stored.columns, added_by)
+
+
 def _originals(stored: DataFrame, calls: DataFrame) -> DataFrame:
     """Sum up each key's rows before the calls, reading only the windows that they name."""
     return (

@@ -6,6 +6,7 @@ a stop, either all of a run counts or none of it, and starting the job again goe
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ from quaytally.operators.listings import (
     crawl_stops,
     typed_declarations,
 )
+from quaytally.operators.terminals import ARRIVAL
 from quaytally.overlap import meanwhile
 from quaytally.plans.exports import land_terminal_exports
 from quaytally.plans.reports import ALL_LEDGER_FIELDS, REPORT, REPORT_FIELDS, shipment_outcomes
@@ -45,6 +47,7 @@ from quaytally.sources.pages import stored_detail_visits, stored_listing_rows
 from quaytally.stores import (
     CRAWL,
     Ledgers,
+    WindowDates,
     current_events,
     current_ledger,
     current_texts,
@@ -196,6 +199,30 @@ def _first_sightings(
     )
 
 
+@dataclass
+class SharedArrivals:
+    """The arrivals that several runs in a row look up, taken from the events only once."""
+
+    windows: set[WindowDates] = field(default_factory=set)
+    rows: DataFrame | None = None
+
+    def covering(
+        self, windows: set[WindowDates], events: DataFrame, later_calls: DataFrame
+    ) -> DataFrame:
+        """Give the arrivals of `windows`, and of those in which a later call may open a key.
+
+        The events are read again only if another job has opened a key in yet another window.
+        """
+        if self.rows is None or not windows <= self.windows:
+            self.windows = windows | windows_of(later_calls.where(F.col("call_type") == "add"))
+            self.rows = (
+                events.where(F.col("is_arrival") & in_windows(self.windows))
+                .select(*WINDOW, "downloaded_at", *ARRIVAL, "is_arrival")
+                .checkpoint()
+            )
+        return self.rows
+
+
 def reconcile_incrementally(
     spark: SparkSession,
     data_dir: str,
@@ -206,13 +233,16 @@ def reconcile_incrementally(
     """Catch up in steps: one run up to each of the `cutoffs`, and a last one on all captures.
 
     Each is a run of `reconcile_up_to`. A cutoff that an earlier run has reached is skipped, so the
-    job resumes after a stop. Returns the keys that every run so far has judged.
+    job resumes after a stop. Its runs share one reading of the terminal events. Returns the keys
+    that every run so far has judged.
     """
     output_dir = output_dir or scratch_folder(spark)
     runs = open_ledgers(spark, data_dir, output_dir).record(RUNS, RUN_ROWS).collect()
     reached = max((run.cutoff or datetime.max for run in runs), default=datetime.min)
-    for cutoff in [*(cutoff for cutoff in sorted(set(cutoffs)) if cutoff > reached), None]:
-        reconcile_up_to(spark, data_dir, output_dir, cutoff=cutoff)
+    pending = [cutoff for cutoff in sorted(set(cutoffs)) if cutoff > reached]
+    shared = SharedArrivals() if pending else None
+    for cutoff in [*pending, None]:
+        reconcile_up_to(spark, data_dir, output_dir, shared, cutoff=cutoff)
     return _judged_keys(open_ledgers(spark, data_dir, output_dir))
 
 
@@ -220,6 +250,7 @@ def reconcile_up_to(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    shared: SharedArrivals | None = None,
     *,
     cutoff: datetime | None = None,
 ) -> DataFrame:
@@ -229,6 +260,8 @@ def reconcile_up_to(
     key that is not flagged. A key that is reported gets its flag, and only a remove and an add can
     open it again. A key with an unusable page leaves the ledger, and any other waits for the next
     run. All go to `run_outcomes`, in folders by run and fate, and this run's are returned.
+
+    Runs that are given the same `shared` take their arrivals from the first one's reading.
     """
     ensure_checkpoint_dir(spark)
     output_dir = output_dir or scratch_folder(spark)
@@ -245,14 +278,18 @@ def reconcile_up_to(
         return rows.where(F.col(time) < moment) if cutoff else rows
 
     applied = apply_new_calls(ledgers, seen(calls, "called_at"))
-    unflagged = applied.rows.where(~F.col("scraped")).checkpoint()
+    # Without `call_id`, the rows need no look at the earlier calls.
+    unflagged = applied.rows.where(~F.col("scraped")).drop("call_id").checkpoint()
 
     # Finished shipments cost nothing more: only the captures and windows of open keys go on.
     references = references_of(unflagged)
     visits = of_references(stored_detail_visits(seen(pages), output_dir), references)
     documents = latest_of_visits(visits, of_references(seen(reads), references))
     containers = latest_containers(of_references(seen(texts), references))
-    listed = seen(events, "downloaded_at").where(in_windows(windows_of(unflagged)))
+    windows = windows_of(unflagged)
+    if shared:
+        events = shared.covering(windows, events, calls.where(F.col("called_at") >= moment))
+    listed = seen(events, "downloaded_at").where(in_windows(windows))
 
     fate, run_no = F.col("fate"), F.lit(ledgers.record(RUNS, RUN_ROWS).count() + 1).cast("bigint")
     outcomes = (

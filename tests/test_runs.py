@@ -1,6 +1,7 @@
 """Runs that follow each other on the same stores, against carrying them out one by one."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from itertools import pairwise
@@ -12,7 +13,7 @@ from quaytally.operators import containers, listings
 from quaytally.operators import duckdb_sql as operators_sql
 from quaytally.plans import duckdb_sql, runs
 from quaytally.plans.reports import REPORT_FIELDS
-from quaytally.stores import current_ledger
+from quaytally.stores import current_events, current_ledger, windows_of
 from tests import brute_force, made_up
 from tests.brute_force import assert_rows, ledger_key, newest, rows_of, run_sql, table
 from tests.made_up import ledger_row, write_tables
@@ -186,6 +187,61 @@ def test_runs_resume_after_a_stop_and_one_more_changes_nothing(
     assert_rows(stored(spark, awkward_dir, output_dir), ledger)
 
 
+def test_runs_in_a_row_read_the_events_once_and_the_earlier_calls_once_each(
+    spread_spark, tmp_path, output_dir, capsys, monkeypatch
+):
+    cutoff, later = datetime(2024, 3, 12), datetime(2024, 3, 20)
+    names, week_two = ["EARLY", "LATE", "UNDATED", "ADDED"], made_up.NEXT_WEEK
+    data_dir = write_tables(
+        tmp_path,
+        ledger_rows=[ledger_row(name) for name in ["EARLY", "EARLY", "LATE", "UNDATED"]],
+        ledger_calls=[
+            made_up.ledger_call(1, "check", "EARLY"),
+            *[made_up.ledger_call(2, "add", "ADDED", called_at=later, **week_two)] * 2,
+            made_up.ledger_call(3, "add", "BLANK", called_at=later, declaration=None),
+        ],
+        detail_reads=[made_up.detail_read(n, x, release_cells=[]) for n, x in enumerate(names)],
+        declaration_texts=[
+            made_up.declaration_text(n, x, f"Container No {x}") for n, x in enumerate(names)
+        ],
+        terminal_events=[
+            *[made_up.terminal_event("EARLY")] * 2,
+            made_up.terminal_event("LATE", downloaded_at=later),
+            made_up.terminal_event("LATE", None),
+            made_up.terminal_event("UNDATED", downloaded_at=None),
+            made_up.terminal_event("ADDED", **week_two),
+            made_up.terminal_event(None),
+        ],
+    )
+    frame = type(spread_spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+
+    result = runs.reconcile_incrementally(spread_spark, data_dir, output_dir, cutoffs=[cutoff])
+    assert sorted(map(tuple, result["run_no", "reference_number", "reject_reason"].collect())) == [
+        (1, "EARLY", None),
+        (1, "LATE", "container_not_found"),
+        (1, "UNDATED", "container_not_found"),
+        (2, "ADDED", None),
+        (2, "LATE", None),
+        (2, "UNDATED", None),
+    ]
+    scanned = re.findall(r"FileScan .*/(terminal_events|call_answers)\b", capsys.readouterr().out)
+    assert scanned == ["terminal_events", "call_answers"]
+
+
+def test_shared_arrivals_take_in_a_window_that_no_call_announced(spark, tmp_path):
+    listed = [made_up.terminal_event("A"), made_up.terminal_event("B", **made_up.NEXT_WEEK)]
+    data_dir = write_tables(tmp_path, terminal_events=listed)
+    events = current_events(spark, data_dir, None)
+    no_calls = spark.read.parquet(f"{data_dir}/ledger_calls.parquet")
+    both, shared = windows_of(events), runs.SharedArrivals()
+
+    found = [shared.covering(windows, events, no_calls) for windows in (set(), {min(both)}, both)]
+    assert [rows.count() for rows in found] == [0, 1, 2]
+    assert shared.covering({max(both)}, events, no_calls) is found[-1]
+
+
 def allocations_by_hand(data_dir: str) -> list[dict]:
     documents = run_sql(data_dir, operators_sql.CLASSIFY_DOCUMENTS)
     full = {row["reference_number"] for row in documents if row["container_type"] == "FCL"}
