Cut only hot references into ranges in shipment_timeline

Symptom: Every reference paid for the guard against hot keys: its listing sightings and its timeline entries were cut by range, shuffled again for a window, and stitched together in further shuffles.
Evidence: On 0.07 GB the query wrote 289 MB of shuffle, of which declaration_history took 141 MB and numbering the entries 49 MB.
Fix: Rows are counted per reference first. A reference with up to 10,000 takes one shuffle and a plain window, and only larger ones are cut into ranges as before. declaration_history gains the same when it runs alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 719 -> 635 s, shuffle 2.83 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.54 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 373 -> 273 MB; at 6 GB of input CPU 2535 -> 2153 s, shuffle 17.91 -> 10.42 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 3.23 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 856 -> 537 MB; with hot keys, at 1 GB of input CPU 751 -> 645 s, shuffle 2.77 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.54 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 373 -> 273 MB.

@@ -10,8 +10,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaytally.folders import staged
+
 # The number of pieces into which a group is split at most.
 SALTS = 1024
+# A key with no more rows than this is a small part of any task that gets it whole.
+HOT_KEY_ROWS = 10_000
+
+
+def split_hot_keys(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Give the rows of the ordinary keys, and those of the keys with more than `HOT_KEY_ROWS`.
+
+    A plain window serves the former in one shuffle, so only the latter need the further shuffles of
+    a cut by range. Written out, the hot keys are broadcast for as long as they are few.
+
+    No key may be null. The rows are read three times, so checkpoint them first if they are costly.
+    """
+    sizes = rows.groupBy(*keys).count()
+    hot_keys = staged(sizes.where(F.col("count") > HOT_KEY_ROWS).select(*keys))
+    return rows.join(hot_keys, keys, "left_anti"), rows.join(hot_keys, keys, "left_semi")
 
 
 def with_previous(

@@ -18,7 +18,7 @@ from quaytally.functions.values import (
     SERVER_ERROR_TEXT,
     WHITE_SPACE,
 )
-from quaytally.operators.hot_keys import with_previous
+from quaytally.operators.hot_keys import split_hot_keys, with_previous
 from quaytally.schemas import (
     BRANCHES,
     CRAWLS,
@@ -411,32 +411,52 @@ def listing_page_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def declaration_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each declaration's versions from repeated crawls, with the time that each was current.
 
-    A version is a run of consecutive sightings with equal fields. The sightings are cut by range
-    into blocks of even size, so that a reference with very many spans several tasks. Versions are
-    found per block and then stitched together across the cuts.
+    A version is a run of consecutive sightings with equal fields. A reference's sightings are
+    shuffled once, to one task, unless it has very many.
     """
     ensure_checkpoint_dir(spark)
     cells = spark.read.schema(LISTING_CELLS).parquet(f"{data_dir}/listing_cells.parquet")
 
-    fields = F.col("fields")
-    in_block = Window.partitionBy("reference_number", "block")
-    by_sighting = in_block.orderBy("captured_at", "row_id")
-    runs = (
+    sightings = (
         typed_declarations(cells)
         .where(F.col("reject_reason").isNull())
         .withColumn("fields", F.struct(*DECLARATION_FIELDS))
         .select("reference_number", "captured_at", "row_id", "fields")
-        .repartitionByRange("reference_number", "captured_at", "row_id")
-        .withColumn("block", F.spark_partition_id())
-        .withColumn("is_change", ~fields.eqNullSafe(F.lag(fields).over(by_sighting)))
+        .checkpoint()
+    )
+    ordinary, hot = split_hot_keys(sightings, ["reference_number"])
+    return (
+        _equal_runs(ordinary, ["reference_number"])
+        .withColumnRenamed("run_no", "version_no")
+        .unionByName(_versions_across_blocks(hot))
+        .select("reference_number", "version_no", "fields.*", "valid_from", "valid_to", "sightings")
+    )
+
+
+def _equal_runs(sightings: DataFrame, keys: list[str]) -> DataFrame:
+    """Sum up each key's runs of consecutive sightings with equal `fields`, numbered from 1."""
+    fields, by_key = F.col("fields"), Window.partitionBy(*keys)
+    by_sighting = by_key.orderBy("captured_at", "row_id")
+    return (
+        sightings.withColumn("is_change", ~fields.eqNullSafe(F.lag(fields).over(by_sighting)))
         .withColumn("run_no", F.count_if("is_change").over(by_sighting))
-        .groupBy("reference_number", "block", "run_no", "fields")
+        .groupBy(*keys, "run_no", "fields")
         .agg(F.min("captured_at").alias("valid_from"), F.count("*").alias("sightings"))
-        .withColumn("valid_to", F.lead("valid_from").over(in_block.orderBy("run_no")))
-        # Both uses below have to see the same cuts.
-        .checkpoint()
+        .withColumn("valid_to", F.lead("valid_from").over(by_key.orderBy("run_no")))
     )
 
+
+def _versions_across_blocks(sightings: DataFrame) -> DataFrame:
+    """Find the versions of references whose sightings have to span several tasks.
+
+    The sightings are cut by range into blocks of even size. Versions are found per block and then
+    stitched together across the cuts.
+    """
+    ranges = sightings.repartitionByRange("reference_number", "captured_at", "row_id")
+    blocks = ranges.withColumn("block", F.spark_partition_id())
+    # Both uses below have to see the same cuts.
+    runs = _equal_runs(blocks, ["reference_number", "block"]).checkpoint()
+
     # A block's first run continues the last one of the block before it if their fields are equal.
     by_block = Window.partitionBy("reference_number").orderBy("block")
     continues = F.col("first_fields").eqNullSafe(F.lag("last_fields").over(by_block))
@@ -466,7 +486,6 @@ def declaration_history(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max_by(F.coalesce("valid_to", "next_block_from"), "block").alias("valid_to"),
             F.sum("sightings").alias("sightings"),
         )
-        .select("reference_number", "version_no", "fields.*", "valid_from", "valid_to", "sightings")
     )
 
 

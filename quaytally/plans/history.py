@@ -4,7 +4,7 @@ from datetime import date
 from functools import reduce
 from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaytally import schemas
@@ -12,7 +12,7 @@ from quaytally.folders import ensure_checkpoint_dir, next_version, scratch_folde
 from quaytally.functions.values import PLACEHOLDER_CONTAINER, release_status
 from quaytally.operators.calls import ANSWERS, CALL_ANSWERS
 from quaytally.operators.containers import ARRIVAL_HORIZON_DAYS, latest_container_lists
-from quaytally.operators.hot_keys import with_offsets
+from quaytally.operators.hot_keys import split_hot_keys, with_offsets
 from quaytally.operators.listings import declaration_history
 from quaytally.operators.terminals import EVENT, typed_events
 from quaytally.schemas import LEDGER_KEY, WINDOW
@@ -70,13 +70,15 @@ def shipment_timeline(
         F.lit("ledger").alias("source"),
         F.col("status").alias("detail"),
     )
-    from_listing = versions.join(declarations, "reference_number", "left_semi").select(
+    listed = versions.select(
         "reference_number",
         F.col("valid_from").alias("happened_at"),
         F.lit("listing").alias("source"),
         F.col("status").alias("detail"),
         "version_no",
     )
+    # Computed first, the versions need no memory in the tasks that sort for the join.
+    from_listing = listed.checkpoint().join(declarations, "reference_number", "left_semi")
     from_customs = (
         reads.where(~F.col("server_error"))
         .groupBy("reference_number", release_status(F.col("release_cells")).alias("detail"))
@@ -113,17 +115,22 @@ def shipment_timeline(
         )
     )
 
-    # Numbering samples the entries before it cuts them into ranges, so they are computed first.
+    # Each reference's entries are counted before they are numbered, so they are computed first.
     entries = (
         from_ledger.unionByName(from_listing, allowMissingColumns=True)
         .unionByName(from_customs, allowMissingColumns=True)
         .unionByName(from_gates, allowMissingColumns=True)
+        .dropna(subset="reference_number")
         .withColumn("source_no", F.array_position(F.lit(TIMELINE_SOURCES), F.col("source")))
         .checkpoint()
     )
     details = ["detail", "terminal", "container_number"]
     order = ["happened_at", "source_no", "version_no", *details]
-    numbered = with_offsets(entries, order, {"earlier": F.lit(1)}, keys=["reference_number"])
+    ordinary, hot = split_hot_keys(entries, ["reference_number"])
+    in_order = Window.partitionBy("reference_number").orderBy(*order)
+    numbered = ordinary.withColumn("earlier", F.row_number().over(in_order) - 1).unionByName(
+        with_offsets(hot, order, {"earlier": F.lit(1)}, keys=["reference_number"])
+    )
     step_no = (F.col("earlier") + 1).alias("step_no")
     return numbered.select("reference_number", step_no, "happened_at", "source", *details)
 

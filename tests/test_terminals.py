@@ -3,16 +3,20 @@
 All containers, bookings and damaged dates here are made up.
 """
 
-from datetime import date, datetime
+import re
+from datetime import date, datetime, timedelta
 
-from quaytally.operators import bookings
+from quaytally.operators import bookings, hot_keys
 from quaytally.operators.containers import customs_hold_days
+from quaytally.operators.duckdb_sql import DECLARATION_HISTORY
+from quaytally.operators.listings import declaration_history
 from quaytally.operators.terminals import terminal_event_history
+from quaytally.plans.duckdb_sql import SHIPMENT_TIMELINE
 from quaytally.plans.exports import land_terminal_exports
 from quaytally.plans.history import shipment_timeline
 from quaytally.plans.reports import explain_missing_arrivals
 from tests import made_up
-from tests.brute_force import newest
+from tests.brute_force import assert_rows, newest, run_sql
 from tests.made_up import (
     NEXT_WEEK,
     declaration_text,
@@ -192,3 +196,58 @@ def test_a_timeline_orders_its_sources_and_follows_all_containers(spark, tmp_pat
         (5, made_up.NOON, "customs", "Released"),
         (6, datetime(2024, 3, 18, 23, 59), "gate", "BOOK"),
     ]
+
+
+def test_only_a_hot_reference_is_cut_into_ranges(spread_spark, tmp_path, monkeypatch):
+    statuses = [("R-1", "AG" if n % 50 < 35 else "PN") for n in range(400)]
+    statuses += [("R-2", status) for status in ("PN", "PN", "AG", "PN")]
+    times = [datetime(2024, 3, 5) + timedelta(minutes=n) for n in range(300)]
+    data_dir = write_tables(
+        tmp_path,
+        ledger_rows=[ledger_row("R1"), ledger_row("R2")],
+        listing_cells=made_up.cell_rows(*(made_up.listing_cells(*seen) for seen in statuses)),
+        declaration_texts=[declaration_text(1, "R1", "AAAU0000001")],
+        terminal_events=[terminal_event("AAAU0000001", f"{at:%d-%b-%y %H:%M}") for at in times],
+    )
+    frame, cut = type(spread_spark.range(0)), []
+    by_range = frame.repartitionByRange
+
+    def noting_references(rows, *columns):
+        cut.append({row.reference_number for row in rows.collect()})
+        return by_range(rows, *columns)
+
+    monkeypatch.setattr(frame, "repartitionByRange", noting_references)
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 100)
+    assert_rows(shipment_timeline(spread_spark, data_dir), run_sql(data_dir, SHIPMENT_TIMELINE))
+    assert cut == [{"R1"}, {"R1"}]
+    assert_rows(declaration_history(spread_spark, data_dir), run_sql(data_dir, DECLARATION_HISTORY))
+
+
+def test_the_versions_of_ordinary_references_take_one_shuffle(spark, tmp_path, capsys):
+    cells = made_up.cell_rows(*(made_up.listing_cells(status=x) for x in ("PN", "AG")))
+    versions = declaration_history(spark, write_tables(tmp_path, listing_cells=cells))
+    assert len(versions.collect()) == 2
+    versions.explain()
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    # The sightings are compared in this very plan, so no shuffle for that came before it.
+    assert "lag(fields" in final_plan
+    assert len(re.findall("ShuffleQueryStage", final_plan)) == 1
+
+
+def test_a_timeline_keeps_undated_entries_and_skips_copies_and_null_references(spark, tmp_path):
+    cells = made_up.cell_rows(made_up.listing_cells(), None)
+    data_dir = write_tables(
+        tmp_path,
+        ledger_rows=[*[ledger_row("R1", creation_date=None, status=None)] * 2, ledger_row(None)],
+        listing_cells=cells * 2,
+        detail_reads=[detail_read(1, "R1"), detail_read(1, "R1"), detail_read(2, None)],
+        declaration_texts=[declaration_text(1, "R1", None)],
+    )
+    timeline = shipment_timeline(spark, data_dir)
+    assert dict(timeline.dtypes)["step_no"] == "bigint"
+    assert sorted(row[:5] for row in timeline.collect()) == [
+        ("R1", 1, None, "ledger", None),
+        ("R1", 2, made_up.NOON, "listing", "AG"),
+        ("R1", 3, made_up.NOON, "customs", "Released"),
+    ]
+    assert shipment_timeline(spark, write_tables(tmp_path / "empty")).collect() == []
