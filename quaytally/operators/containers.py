Shuffle fewer variants in container_typo_candidates

Symptom: Every arrived container number was shuffled twelve times, whole and without each of its characters, to meet the far fewer numbers that were not found.
Evidence: On 0.04 GB the join of these variants took 5.43 million rows and 137 of the query's 158 MB of shuffle, 120 MB of it for arrived numbers.
Fix: Numbers meet on patterns with three characters blanked out, four for an arrived number, and what stood in the gaps tells the kind of edit. The pairs returned are the same. The notes record the measurements.
Effect: at 1 GB of input CPU 417 -> 400 s, shuffle 1.85 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 344 -> 319 MB; at 6 GB of input CPU 1420 -> 1092 s, shuffle 11.14 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 403 -> 386 s, shuffle 1.67 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 310 -> 302 MB.

@@ -42,6 +42,9 @@ ARRIVAL_HORIZON_DAYS = 14
 MIN_REUSE_DAYS = 7
 # In a join, the declarations that name the placeholder are spread over this many keys.
 PLACEHOLDER_SALTS = 64
+# Near spellings meet if they agree outside a gap this wide. Wider gaps mean fewer rows to shuffle,
+# but each further digit lets ten times as many numbers meet that are not one edit apart.
+TYPO_GAP = 3
 
 
 def extract_container_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,9 +466,10 @@ def match_claims(claims: DataFrame, arrivals: DataFrame, horizon_days: int) -> D
 def container_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest arrived containers that are one typing error away from a number that was not found.
 
-    Two numbers one edit apart become equal when one character at most is dropped from each. So each
-    number is listed whole and without each of its characters, and the lists are joined by equality.
-    The positions of the dropped characters then tell the kind of edit.
+    Two numbers one edit apart agree outside a short gap. So an arrived number is listed once for
+    every `TYPO_GAP` characters, with these blanked out, and a missing one with the same gaps for
+    each length that one edit can give it. The lists are joined by equality, and what stood in the
+    gaps then tells the kind of edit.
     """
     ensure_checkpoint_dir(spark)
     ledger = spark.read.schema(LEDGER_ROWS).parquet(f"{data_dir}/ledger_rows.parquet")
@@ -493,41 +497,68 @@ def container_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     longest = numbers.agg(
         F.max(F.when(has_arrived, F.length(plain))), F.max(F.when(~has_arrived, F.length(plain)))
     ).first()
-    position = F.col("position")
-    variants = (
-        numbers.where(F.length(plain).between(1, min(length or 0 for length in longest) + 1))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(plain))))
-        .withColumns(
-            {
-                "rest": F.concat(F.left(plain, position - 1), F.substr(plain, position + 1)),
-                "dropped": F.substr(plain, position, F.lit(1)),
-            }
-        )
-    )
-
-    typed_at, seen_at = F.col("typed.position"), F.col("seen.position")
-    same_character = F.col("typed.dropped") == F.col("seen.dropped")
+    length = F.length(plain)
+    numbers = numbers.where(length.between(1, min(most or 0 for most in longest) + 1))
+
+    start, size, reading = F.col("start"), F.col("size"), F.col("reading")
+    starts = F.sequence(F.lit(1), size, F.lit(TYPO_GAP))
+    pattern, in_gap = _cut_gap(plain, start, size)
+    arrived_gaps = (
+        numbers.where(has_arrived)
+        .withColumn("size", length)
+        .withColumn("start", F.explode(starts))
+        .select(*WINDOW, pattern, "container_number", in_gap.alias("seen"))
+        .withColumnRenamed("container_number", "candidate")
+    )
+
+    # A swap across the edge of two gaps lies in neither, so the second gets a swapped reading too.
+    both_readings = F.array_distinct(F.array(plain, _swapped(plain, start - 1)))
+    readings = F.when((size == length) & (start > 1), both_readings).otherwise(F.array(plain))
+    pattern, in_gap = _cut_gap(reading, start, size)
+    inner_swaps = F.array(*(_swapped(in_gap, F.lit(at)) for at in range(1, TYPO_GAP)))
+    swaps = F.when(reading != plain, F.array(in_gap)).when(size == length, inner_swaps)
+    missing_gaps = (
+        numbers.where(~has_arrived)
+        .withColumn("size", F.explode(F.sequence(F.greatest(length - 1, F.lit(1)), length + 1)))
+        .withColumn("start", F.explode(starts))
+        .withColumn("reading", F.explode(readings))
+        .withColumns({"typed": F.when(reading == plain, in_gap), "swaps": swaps})
+        .select(*WINDOW, pattern, "container_number", "typed", "swaps")
+    )
+
+    typed, seen = F.col("typed"), F.col("seen")
+    growth = F.length(seen) - F.length(typed)
+    one_character = F.when(growth > 0, "insert").when(growth < 0, "delete").otherwise("replace")
     edit_kind = (
-        F.when((typed_at == 0) & (seen_at == 0), "format")
-        .when(typed_at == 0, "insert")
-        .when(seen_at == 0, "delete")
-        .when((seen_at == typed_at) & ~same_character, "replace")
-        .when((seen_at == typed_at + 1) & same_character, "swap")
-    )
-    # Repeated characters let a pair meet more than once. Swapping two equal ones is no edit, and
-    # such a pair also meets as `format`, which sorts first.
+        F.when(typed == seen, "format")
+        .when(F.levenshtein(typed, seen) == 1, one_character)
+        .when(F.array_contains("swaps", seen), "swap")
+    )
+    # Equal forms meet in every gap, and repeated characters let other pairs meet more than once.
     return (
-        variants.where(~has_arrived)
-        .alias("typed")
-        .join(variants.where(has_arrived).alias("seen"), ["rest", *WINDOW])
+        missing_gaps.join(arrived_gaps, ["pattern", *WINDOW])
         .where(edit_kind.isNotNull())
-        .groupBy(
-            *WINDOW, "typed.container_number", F.col("seen.container_number").alias("candidate")
-        )
-        .agg(F.min(edit_kind).alias("edit_kind"))
+        .select(*WINDOW, "container_number", "candidate", edit_kind.alias("edit_kind"))
+        .distinct()
     )
 
 
+def _cut_gap(text: Column, start: Column, size: Column) -> tuple[Column, Column]:
+    """Give a `pattern` of `size` characters with a gap of stars at `start`, and what it hides.
+
+    The pattern keeps both ends of the text, so the gap takes up any difference in length.
+    """
+    width = F.least(F.lit(TYPO_GAP), size - start + 1)
+    end = F.right(text, size - start + 1 - width)
+    pattern = F.concat(F.left(text, start - 1), F.repeat(F.lit("*"), width), end)
+    return pattern.alias("pattern"), F.substr(text, start, width + F.length(text) - size)
+
+
+def _swapped(text: Column, at: Column) -> Column:
+    """Swap the character at a position with the next one, if there is one."""
+    return F.overlay(text, F.reverse(F.substr(text, at, F.lit(2))), at)
+
+
 def double_declared_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag full containers that two declarations claim within a week.
 
